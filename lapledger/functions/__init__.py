@@ -1,0 +1,21 @@
+"""Scalar and aggregate expressions.
+
+Each function takes and returns Spark SQL text, so it composes with others inside `selectExpr`,
+`where` or `named`, and always runs as built-in code on the JVM.
+"""
+
+from lapledger.functions.columns import listed, named, ordered_list
+from lapledger.functions.numbers import percent, rounded
+from lapledger.functions.text import clock_seconds, is_digits, last_word, race_label
+
+__all__ = [
+    "clock_seconds",
+    "is_digits",
+    "last_word",
+    "listed",
+    "named",
+    "ordered_list",
+    "percent",
+    "race_label",
+    "rounded",
+]

@@ -1,0 +1,23 @@
+"""Naming and nesting of expressions."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def named(**expressions: str) -> list[Column]:
+    """Turn `name="sql"` pairs into columns for `select` or `agg`."""
+    return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
+
+
+def listed(items: Iterable[object]) -> str:
+    """Join columns or numbers into a comma-separated SQL list."""
+    return ", ".join(map(str, items))
+
+
+def ordered_list(item: str, *order: str) -> str:
+    """Aggregate `item` into an array sorted by `order`. Null items keep their place."""
+    return f"sort_array(collect_list(struct({listed(order)}, {item} AS item))).item"

@@ -1,0 +1,33 @@
+"""Percentages and rounding."""
+
+from __future__ import annotations
+
+# Multiplying by 2^27 + 1 splits a double into two halves whose products are exact (Dekker, 1971).
+_SPLITTER = 2**27 + 1
+# From here on every double is a whole number.
+_WHOLE_FROM = 2**53
+# The largest power of ten that multiplies such a half exactly.
+_MAX_PLACES = 7
+
+
+def percent(part: str, whole: str) -> str:
+    """`part` as a percentage of `whole`, null when `whole` is 0."""
+    return f"(try_divide({part}, {whole}) * 100)"
+
+
+def rounded(value: str, places: int) -> str:
+    """Round a double half-to-even on its exact binary value, as Python's `round` does.
+
+    Spark's `round` and `bround` start from the shortest decimal text of a double, so they see
+    2.675 as a tie although the stored number is just below it. Here a scaled value that lands on
+    a half is pushed to the side on which the exact product lies.
+    """
+    if not 0 <= places <= _MAX_PLACES:
+        raise ValueError(f"places must be between 0 and {_MAX_PLACES}")
+    x, scale = f"({value})", f"{10**places}D"
+    scaled = f"({x} * {scale})"
+    high = f"({x} * {_SPLITTER}D - ({x} * {_SPLITTER}D - {x}))"
+    product_error = f"{high} * {scale} - {scaled} + ({x} - {high}) * {scale}"
+    push = f"if(abs({scaled} % 1) = 0.5D, signum({product_error}) / 2, 0D)"
+    # Adding zero turns -0.0 into 0.0.
+    return f"if(abs({scaled}) < {_WHOLE_FROM}D, rint({scaled} + {push}) / {scale} + 0D, {x})"

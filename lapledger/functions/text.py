@@ -1,0 +1,41 @@
+"""Reading places, lap times and labels out of free text."""
+
+from __future__ import annotations
+
+_SPACE = r"\p{IsWhite_Space}"
+_NOT_SPACE = r"\P{IsWhite_Space}"
+
+# \z rather than $, which would also match before a final line break.
+_DIGITS = r"\A[0-9]+\z"
+_CLOCK = rf"\A{_SPACE}*+((?:[0-9]++:)?[0-9]++\.[0-9]++){_SPACE}*+\z"
+_LAST_WORD = rf"(?<!{_NOT_SPACE})({_NOT_SPACE}++){_SPACE}*+\z"
+
+# The part of a race name that chart labels leave out.
+_RACE_SUFFIX = " Grand Prix"
+
+
+def is_digits(text: str) -> str:
+    """True when `text` is nothing but ASCII digits. Never null."""
+    return f"coalesce({text} RLIKE r'{_DIGITS}', false)"
+
+
+def clock_seconds(text: str) -> str:
+    """Seconds in a `[minutes:]seconds.thousandths` time, or null for any other text.
+
+    The digits after the point are a count of thousandths, so `1:23.4` is 83.004.
+    """
+    clock = f"nullif(regexp_extract({text}, r'{_CLOCK}'), '')"
+    minutes = f"substring_index(substring_index('0:' || {clock}, ':', -2), ':', 1)"
+    seconds = f"substring_index(substring_index({clock}, '.', 1), ':', -1)"
+    thousandths = f"substring_index({clock}, '.', -1)"
+    return f"(double({minutes}) * 60 + double({seconds}) + double({thousandths}) / 1000)"
+
+
+def last_word(text: str) -> str:
+    """The final word of `text`, split on Unicode white space. Null if there is none."""
+    return f"nullif(regexp_extract({text}, r'{_LAST_WORD}'), '')"
+
+
+def race_label(name: str) -> str:
+    """A race name shortened for a chart axis."""
+    return f"replace({name}, '{_RACE_SUFFIX}', '')"

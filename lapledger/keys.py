@@ -1,0 +1,16 @@
+"""The grains that the tables are grouped and joined at."""
+
+# One driver in one race.
+CAR = ["race_id", "driver_id"]
+
+# One lap of one car.
+LAP = ["race_id", "driver_id", "lap"]
+
+# The cars that one constructor runs in one race.
+TEAM = ["race_id", "constructor_id"]
+
+# One driver in one year.
+SEASON = ["year", "driver_id"]
+
+# One constructor in one year.
+TEAM_SEASON = ["year", "constructor_id"]

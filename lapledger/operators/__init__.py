@@ -1,0 +1,8 @@
+"""The metrics, as functions from an archive or from other metrics to a DataFrame.
+
+Terms used throughout:
+
+* an *entry* is a result whose race, status and constructor are known;
+* a *car* is one driver in one race;
+* a *season* is a calendar year, in which many races may share a round.
+"""

@@ -1,0 +1,97 @@
+"""Where the archive's sources disagree with each other, and which eras they cover."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+
+from lapledger.functions import named
+from lapledger.keys import CAR, SEASON
+from lapledger.operators.entries import measures, race_entries
+from lapledger.operators.lookups import with_calendar
+from lapledger.operators.qualifying import qualifying_rows
+from lapledger.operators.slams import car_lap_records, race_lap_records
+from lapledger.sources.archive import Archive
+
+
+def classification_audit(entries: DataFrame) -> DataFrame:
+    """Non-finishers that carry a `position`, and the net gain one would get by trusting it."""
+    return entries.groupBy(*SEASON).agg(
+        *named(conflicts="count_if(NOT classified AND position IS NOT NULL)"),
+        *measures("net_gain"),
+        *named(naive_net_gain="coalesce(sum(bigint(grid) - position), 0)"),
+    )
+
+
+def pole_audit(archive: Archive) -> DataFrame:
+    """Per season and driver, starts from the first slot against first places in qualifying.
+
+    A pole is `kept` or `forfeited` by the fastest qualifier, `inherited` by another one, or
+    `unrecorded` when the driver has no qualifying row. Each race counts once.
+    """
+    poles = race_entries(archive).where("grid = 1").selectExpr("year", *CAR, "true AS pole")
+    qualified = qualifying_rows(archive).selectExpr("year", *CAR, "position <=> 1 AS quickest")
+    return (
+        poles.unionByName(qualified, allowMissingColumns=True)
+        .groupBy("year", *CAR)
+        .agg(*named(pole="count(pole) > 0", quickest="bool_or(quickest)"))
+        .where("pole OR quickest")
+        .groupBy(*SEASON)
+        .agg(
+            *named(
+                poles="count_if(pole)",
+                fastest="count_if(quickest)",
+                kept="count_if(pole AND quickest)",
+                forfeited="count_if(quickest AND NOT pole)",
+                inherited="count_if(pole AND NOT quickest)",
+                unrecorded="count_if(pole AND quickest IS NULL)",
+            )
+        )
+    )
+
+
+def fastest_lap_audit(archive: Archive, since: int) -> DataFrame:
+    """Per race, the fastest lap in the lap table against the drivers the results rank first."""
+    timed = (
+        race_lap_records(car_lap_records(archive.lap_times))
+        .selectExpr("race_id", "fastest.driver_id AS lap_driver_id")
+        .where("lap_driver_id IS NOT NULL")
+    )
+    ranked = (
+        archive.results.where("rank = 1")
+        .groupBy("race_id")
+        .agg(*named(ranked="sort_array(collect_set(driver_id))"))
+    )
+    return with_calendar(timed.join(ranked, "race_id", "full"), archive.races, since).selectExpr(
+        "race_id",
+        "year",
+        "lap_driver_id",
+        "coalesce(ranked, array()) AS ranked",
+        """CASE WHEN ranked IS NULL THEN 'laps_only'
+                WHEN lap_driver_id IS NULL THEN 'rank_only'
+                WHEN array_contains(ranked, lap_driver_id) THEN 'agree'
+                ELSE 'differ' END AS verdict""",
+    )
+
+
+def era_coverage(archive: Archive) -> DataFrame:
+    """Per calendar year, its races and how many of them each source has rows for."""
+    sources = {
+        "with_results": archive.results,
+        "with_qualifying": archive.qualifying,
+        "with_laps": archive.lap_times,
+        "with_pit_stops": archive.pit_stops,
+        "with_sprint": archive.sprint_results,
+        "with_standings": archive.driver_standings,
+        "with_rank": archive.results.where("rank = 1"),
+    }
+    bits = {name: 1 << n for n, name in enumerate(sources)}
+    sightings = (rows.selectExpr("race_id", f"{bits[name]} AS source") for name, rows in sources.items())
+    covered = reduce(DataFrame.union, sightings).groupBy("race_id").agg(*named(seen="bit_or(source)"))
+    counts = {name: f"count_if(seen & {bit} != 0)" for name, bit in bits.items()}
+    return (
+        archive.races.join(covered, "race_id", "left")
+        .groupBy("year")
+        .agg(*named(races="count(*)", **counts))
+    )

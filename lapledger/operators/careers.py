@@ -1,0 +1,127 @@
+"""Whole careers, and comparing them across eras."""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+
+from lapledger.functions import listed, named, percent, rounded
+from lapledger.keys import SEASON
+from lapledger.operators.entries import measures
+from lapledger.operators.lookups import with_names
+from lapledger.settings import Settings
+
+
+class Axis(NamedTuple):
+    """One measure of a career profile, with the caption and unit a chart shows for it."""
+
+    key: str
+    label: str
+    unit: str
+
+
+# The measures that exist for every era, from the commonest achievement to the rarest.
+PROFILE_AXES = (
+    Axis("starts", "Starts", ""),
+    Axis("points", "Points finishes", "%"),
+    Axis("podium", "Podium rate", "%"),
+    Axis("pole", "Pole rate", "%"),
+    Axis("win", "Win rate", "%"),
+    Axis("titles", "Titles", ""),
+)
+
+# Each career rate and the count it is taken from. Retirements stay in the denominator.
+RATES = {"points": "points_finishes", "podium": "podiums", "pole": "poles", "win": "wins"}
+
+
+def career_totals(entries: DataFrame, sprints: DataFrame, led: DataFrame) -> DataFrame:
+    """Career counts and points per driver, from entries, `sprint_points` and `laps_led`.
+
+    All sprint points count. Laps led count only in seasons the driver has an entry in.
+    """
+    counts = ("races", "wins", "podiums", "poles", "fastest_laps")
+    from_entries = (*counts, "race_points", "wins_from_pole")
+    sprint_totals = sprints.groupBy("driver_id").agg(*named(sprint_points="sum(sprint_points)"))
+    return (
+        entries.groupBy(*SEASON)
+        .agg(*measures(*from_entries))
+        .join(led, SEASON, "left")
+        .groupBy("driver_id")
+        .agg(*named(**{name: f"sum({name})" for name in (*from_entries, "laps_led")}))
+        .join(sprint_totals, "driver_id", "left")
+        .selectExpr(
+            "driver_id",
+            *counts,
+            "race_points + coalesce(sprint_points, 0) AS points",
+            "coalesce(laps_led, 0) AS laps_led",
+            "wins_from_pole",
+            "wins - wins_from_pole AS wins_off_pole",
+        )
+    )
+
+
+def wins_by_grid(entries: DataFrame) -> DataFrame:
+    """Wins per driver and starting slot. Wins without a slot are left out."""
+    wins = entries.where("finish = 1 AND grid IS NOT NULL")
+    return wins.groupBy("driver_id", "grid").agg(*named(wins="count(*)"))
+
+
+def top_finish_rate(entries: DataFrame, places: int) -> DataFrame:
+    """Each driver's finishes in the first `places`, which no points system has a say in."""
+    return (
+        entries.groupBy("driver_id")
+        .agg(*named(starts="count(*)", top_finishes=f"count_if(finish <= {places})"))
+        .select("*", *named(pct=percent("top_finishes", "starts")))
+    )
+
+
+def career_rates(entries: DataFrame) -> DataFrame:
+    """Per driver: starts, wins, first and last year, and the `RATES` as unrounded percentages."""
+    return (
+        entries.groupBy("driver_id")
+        .agg(
+            *measures(*RATES.values()),
+            *named(starts="count(*)", first_year="min(year)", last_year="max(year)"),
+        )
+        .select("*", *named(**{rate: percent(count, "starts") for rate, count in RATES.items()}))
+    )
+
+
+def regular_profiles(entries: DataFrame, min_entries: int) -> DataFrame:
+    """The `RATES` of the drivers with enough entries for them to mean something."""
+    return career_rates(entries).where(f"starts >= {min_entries}").select("driver_id", *RATES)
+
+
+def leading_winners(entries: DataFrame, n: int) -> DataFrame:
+    """The `career_rates` of the `n` drivers with most wins; the lower id on a tie."""
+    winners = career_rates(entries).where("wins > 0")
+    return winners.orderBy("wins", "driver_id", ascending=[False, True]).limit(n)
+
+
+def driver_profiles(
+    entries: DataFrame, champions: DataFrame, drivers: DataFrame, settings: Settings
+) -> DataFrame:
+    """The leading winners on the `PROFILE_AXES`, placed by their win rate as it is shown."""
+    winners = leading_winners(entries, settings.top_winners).join(champions, "driver_id", "left")
+    shown = {rate: rounded(rate, 1) for rate in ("win", "pole", "podium", "points")}
+    # The window sees only the leading winners.
+    place = f"row_number() OVER (ORDER BY {shown['win']} DESC, wins DESC, driver_id)"
+    return with_names(winners, drivers, settings.focus).select(
+        "driver_id",
+        *named(place=place),
+        "driver",
+        "last",
+        "starts",
+        *named(span="first_year || '\N{EN DASH}' || last_year", era="first_year"),
+        "is_focus",
+        *named(**shown, titles="coalesce(titles, 0)"),
+    )
+
+
+def axis_shares(profiles: DataFrame) -> DataFrame:
+    """Each profile measure as a share of the best on its axis, null where the best is 0."""
+    axes = listed(f"'{a.key}', {n}, double({a.key})" for n, a in enumerate(PROFILE_AXES, 1))
+    return profiles.selectExpr(
+        "driver_id", f"stack({len(PROFILE_AXES)}, {axes}) AS (axis, axis_order, value)"
+    ).selectExpr("*", "try_divide(value, max(value) OVER (PARTITION BY axis)) AS share")

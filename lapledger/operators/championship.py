@@ -1,0 +1,100 @@
+"""Points through a season, final standings and titles."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lapledger.functions import listed, named, ordered_list
+from lapledger.keys import CAR, SEASON
+from lapledger.operators.lookups import in_scope, race_labels, with_calendar
+from lapledger.settings import Settings
+from lapledger.sources.archive import Archive
+
+# The window sees one row per calendar round, however many races share a round.
+_SEASON_SO_FAR = f"OVER (PARTITION BY {listed(SEASON)} ORDER BY round)"
+
+
+def points_ledger(archive: Archive) -> DataFrame:
+    """Every award of points in a known race, with `is_sprint` telling the two kinds apart."""
+    races = archive.results.selectExpr(*CAR, "points", "false AS is_sprint")
+    sprints = archive.sprint_results.selectExpr(*CAR, "points", "true AS is_sprint")
+    return with_calendar(races.unionByName(sprints), archive.races)
+
+
+def running_points(ledger: DataFrame) -> DataFrame:
+    """Points per round a driver took part in, and their season total up to it as `cum`."""
+    return _round_points(ledger).selectExpr("*", f"sum(points) {_SEASON_SO_FAR} AS cum")
+
+
+def dense_running_points(ledger: DataFrame, races: DataFrame) -> DataFrame:
+    """Each driver's season total at every calendar round, missed and future ones included."""
+    # One row per year, however large the archive.
+    calendars = F.broadcast(races.groupBy("year").agg(*named(rounds="collect_set(round)")))
+    return (
+        _points_by_round(ledger)
+        .join(calendars, "year")
+        .selectExpr(*SEASON, "explode(rounds) AS round", "scored")
+        .selectExpr(*SEASON, "round", f"sum(coalesce(scored[round], 0)) {_SEASON_SO_FAR} AS cum")
+    )
+
+
+def title_fight(archive: Archive, settings: Settings) -> DataFrame:
+    """One row per contender with aligned lists of the season's rounds, labels and totals."""
+    scored = _points_by_round(
+        in_scope(points_ledger(archive), settings.contenders, settings.title_year)
+    )
+    surnames = in_scope(archive.drivers, settings.contenders)
+    total_by = "aggregate(slice(rounds, 1, i + 1), 0D, (total, r) -> total + coalesce(scored[r], 0))"
+    return (
+        race_labels(in_scope(archive.races, year=settings.title_year))
+        .agg(*named(rounds="sort_array(collect_list(round))", races=ordered_list("race", "round")))
+        .selectExpr("*", f"posexplode(array({listed(settings.contenders)})) AS (slot, driver_id)")
+        .join(scored, "driver_id", "left")
+        .join(surnames, "driver_id", "left")
+        .selectExpr(
+            "slot + 1 AS slot",
+            "bigint(driver_id) AS driver_id",
+            "surname AS driver",
+            f"driver_id = {settings.focus} AS is_focus",
+            "rounds",
+            "races",
+            f"transform(rounds, (round, i) -> {total_by}) AS cum",
+        )
+    )
+
+
+def _round_points(ledger: DataFrame) -> DataFrame:
+    return ledger.groupBy(*SEASON, "round").agg(*named(points="sum(points)"))
+
+
+def _points_by_round(ledger: DataFrame) -> DataFrame:
+    """One row per season and driver, with `scored` mapping each round to its points."""
+    scored = "map_from_entries(collect_list(struct(round, points)))"
+    return _round_points(ledger).groupBy(*SEASON).agg(*named(scored=scored))
+
+
+def final_standings(archive: Archive) -> DataFrame:
+    """The standings after each season's last round that has any, finished season or not."""
+    published = with_calendar(archive.driver_standings.select("race_id").distinct(), archive.races)
+    # One row per year, however large the archive.
+    last_rounds = F.broadcast(published.groupBy("year").agg(*named(round="max(round)")))
+    finales = archive.races.join(last_rounds, ["year", "round"], "left_semi")
+    return with_calendar(archive.driver_standings, finales).select(
+        "standing_id", "year", "round", *CAR, "position"
+    )
+
+
+def champion_years(standings: DataFrame) -> DataFrame:
+    """From `final_standings`, each champion's titles and the year of each.
+
+    The current leader of an unfinished season counts as its champion.
+    """
+    years = f"flatten({ordered_list('array_repeat(year, int(titles))', 'year')})"
+    return (
+        standings.where("position = 1")
+        .groupBy(*SEASON)
+        .agg(*named(titles="count(*)"))
+        .groupBy("driver_id")
+        .agg(*named(titles="sum(titles)", years=years))
+    )

@@ -1,0 +1,81 @@
+"""Race entries: results joined to their race, status and team, and classified."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+
+from lapledger.functions import is_digits, named
+from lapledger.operators.lookups import with_calendar
+from lapledger.sources.archive import Archive
+
+# What each measure means over a group of entries. Every table that shows one takes it from here.
+_MEASURES = {
+    "races": "count(*)",
+    "wins": "count_if(finish = 1)",
+    "podiums": "count_if(finish <= 3)",
+    # A pole is a start from the first grid slot, whoever was fastest in qualifying.
+    "poles": "count_if(grid = 1)",
+    "wins_from_pole": "count_if(finish = 1 AND grid = 1)",
+    "points_finishes": "count_if(points > 0)",
+    "dnf": "count_if(NOT classified)",
+    "fastest_laps": "count_if(fastest_lap)",
+    "race_points": "sum(points)",
+    "net_gain": "coalesce(sum(gain), 0)",
+    "avg_grid": "avg(grid)",
+    "avg_finish": "avg(finish)",
+}
+
+
+def measures(*names: str) -> list[Column]:
+    """The named measures as aggregate columns over entries."""
+    return named(**{name: _MEASURES[name] for name in names})
+
+
+def race_entries(archive: Archive) -> DataFrame:
+    """One row per result whose race, status and constructor are known.
+
+    Whether a car finished is read from `position_text`, because some seasons give retired cars a
+    number in `position` too. Grid slot 0 stands for a pit-lane start and becomes null.
+    """
+    teams = archive.constructors.selectExpr("constructor_id", "name AS team")
+    return (
+        with_calendar(archive.results, archive.races)
+        .join(archive.status_codes, "status_id")
+        .join(teams, "constructor_id")
+        .selectExpr(
+            "* EXCEPT (grid, position_text, rank)",
+            "nullif(grid, 0) AS grid",
+            f"{is_digits('position_text')} AS classified",
+            "if(classified, try_cast(position_text AS int), NULL) AS finish",
+            "rank <=> 1 AS fastest_lap",
+            "position_text <=> '1' AS won",
+        )
+        .selectExpr("*", "try_subtract(grid, finish) AS gain")
+    )
+
+
+def scored_years(entries: DataFrame, since: int) -> DataFrame:
+    """The seasons from `since` on that have results, each with the date the data runs through."""
+    return (
+        entries.groupBy("year")
+        .agg(*named(through="max(date)"))
+        .agg(*named(years="collect_list(year)", through="max(through)"))
+        .selectExpr("explode(years) AS year", "through")
+        .where(f"year >= {since}")
+    )
+
+
+def retirement_causes(entries: DataFrame) -> DataFrame:
+    """Non-finishes per decade and status, as shares of the decade's non-finishes and entries."""
+    # The window sees one row per status code.
+    decade = "OVER (PARTITION BY decade)"
+    return (
+        entries.groupBy(*named(decade="year - pmod(year, 10)"), "status_id", "status")
+        .agg(*measures("races", "dnf"))
+        .selectExpr(
+            "* EXCEPT (races)",
+            f"try_divide(dnf, sum(dnf) {decade}) * 100 AS pct_of_dnf",
+            f"dnf / sum(races) {decade} * 100 AS pct_of_entries",
+        )
+        .where("dnf > 0")
+    )

@@ -1,0 +1,121 @@
+"""Rows of the raw tables that a lookup would drop or a count would take twice."""
+
+from __future__ import annotations
+
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+
+from lapledger.functions import listed, named
+from lapledger.keys import CAR, LAP
+from lapledger.sources.archive import Archive
+from lapledger.sources.schemas import TABLES
+from lapledger.sources.workspace import store
+
+
+class Lookup(NamedTuple):
+    """An id that facts point to, and the check that fails when its table lacks it."""
+
+    column: str
+    table: str
+    check: str
+
+
+class Fact(NamedTuple):
+    """The columns that should identify a row, and the table's own row id if it has one."""
+
+    key: list[str]
+    row_id: str | None
+
+
+LOOKUPS = (
+    Lookup("race_id", "races", "unknown_race"),
+    Lookup("driver_id", "drivers", "unknown_driver"),
+    Lookup("constructor_id", "constructors", "unknown_constructor"),
+    Lookup("status_id", "status_codes", "unknown_status"),
+)
+
+FACTS = {
+    "results": Fact(CAR, "result_id"),
+    "qualifying": Fact(CAR, "qualify_id"),
+    "lap_times": Fact(LAP, None),
+    "pit_stops": Fact([*CAR, "stop"], None),
+    "sprint_results": Fact(CAR, "sprint_id"),
+    "driver_standings": Fact(CAR, "standing_id"),
+}
+
+REPEATED_KEY = "repeated_key"
+
+
+def failing_rows(archive: Archive) -> DataFrame:
+    """Each failure as `table_name`, `check_name`, the `row` as JSON and its number of `copies`.
+
+    The checks are independent, so one row may be listed under several.
+    """
+    # The unknown ids are usually few. Once stored, their size is known, and while it is small
+    # Spark broadcasts them instead of shuffling each fact table by each of its ids.
+    unknown = store(_unknown_ids(archive), "unknown-ids")
+    failures = []
+    for table in FACTS:
+        rows = archive.table(table).select(*TABLES[table])
+        orphans = _by_reference(rows, table).join(unknown, ["lookup", "id"])
+        for failed in (orphans.selectExpr("*", "1L AS copies"), _repeats(rows, FACTS[table])):
+            row = f"to_json(struct({listed(TABLES[table])}), map('ignoreNullFields', 'false'))"
+            failures.append(
+                failed.selectExpr(f"'{table}' AS table_name", "check_name", f"{row} AS row", "copies")
+            )
+    return reduce(DataFrame.union, failures)
+
+
+def failure_counts(archive: Archive, failures: DataFrame) -> DataFrame:
+    """One row per table and check, also when nothing failed it, with rows seen and rows failed."""
+    checklists = []
+    for table in FACTS:
+        checks = [lookup.check for lookup in _lookups_of(table).values()] + [REPEATED_KEY]
+        checklists.append(
+            archive.table(table)
+            .selectExpr(f"'{table}' AS table_name", "count(*) AS n_rows")
+            .selectExpr("*", f"explode(array({listed(map(repr, checks))})) AS check_name")
+        )
+    keys = ["table_name", "check_name"]
+    failed = failures.groupBy(*keys).agg(*named(n_failed="sum(copies)"))
+    return reduce(DataFrame.union, checklists).join(failed, keys, "left").fillna(0, "n_failed")
+
+
+def _lookups_of(table: str) -> dict[int, Lookup]:
+    return {n: lookup for n, lookup in enumerate(LOOKUPS) if lookup.column in TABLES[table]}
+
+
+def _by_reference(rows: DataFrame, table: str) -> DataFrame:
+    """Each row once per id it holds, with the number of the `lookup` and the `id`."""
+    references = [f"{n}, {lookup.column}" for n, lookup in _lookups_of(table).items()]
+    return rows.selectExpr("*", f"stack({len(references)}, {listed(references)}) AS (lookup, id)")
+
+
+def _unknown_ids(archive: Archive) -> DataFrame:
+    def ids_in(tables: list[str]) -> DataFrame:
+        ids = (_by_reference(archive.table(table), table).select("lookup", "id") for table in tables)
+        return reduce(DataFrame.union, ids)
+
+    known = ids_in([lookup.table for lookup in LOOKUPS])
+    checks = f"array({listed(repr(lookup.check) for lookup in LOOKUPS)})"
+    return (
+        ids_in(list(FACTS))
+        .distinct()
+        .join(known.selectExpr("*", "true AS known"), ["lookup", "id"], "left")
+        .where("known IS NULL")
+        .selectExpr("lookup", "id", f"{checks}[lookup] AS check_name")
+    )
+
+
+def _repeats(rows: DataFrame, fact: Fact) -> DataFrame:
+    """The rows beyond the first of each key."""
+    if fact.row_id is None:
+        # Rows that share a key are exact copies, so they are kept once with their number.
+        surplus = rows.groupBy(*rows.columns).agg(*named(copies="count(*) - 1")).where("copies > 0")
+    else:
+        firsts = rows.groupBy(*fact.key).agg(*named(first_id=f"min({fact.row_id})", n="count(*)"))
+        later = rows.join(firsts.where("n > 1"), fact.key).where(f"{fact.row_id} > first_id")
+        surplus = later.selectExpr("*", "1L AS copies")
+    return surplus.selectExpr("*", f"'{REPEATED_KEY}' AS check_name")

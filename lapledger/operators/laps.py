@@ -1,0 +1,94 @@
+"""Lap sequences: each car's laps in order, with its pit stops.
+
+The lap table is by far the largest, so it is shuffled once, into one row per car that holds the
+car's laps as a sorted array. The arrays are built before the shuffle, which drops the repeated
+keys from it, and every later join meets one row per car instead of one per lap. An array is as
+long as a race, whatever the size of the archive or the share of one driver in it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from lapledger.functions import listed, named
+from lapledger.keys import CAR, LAP
+from lapledger.operators.sequences import repeat_rows
+
+# No race is this long, so a car with more rows is being flooded with resent laps.
+MAX_ROWS_PER_CAR = 50_000
+
+# A change of position is the car's own doing only if no pit stop had a part in it.
+ON_TRACK = "prev_position IS NOT NULL AND NOT pit_in AND NOT pit_out"
+
+
+def pit_laps(pit_stops: DataFrame) -> DataFrame:
+    """One row per car that stopped, with its distinct in-laps in order as `pit_laps`."""
+    return pit_stops.groupBy(*CAR).agg(*named(pit_laps="sort_array(collect_set(lap))"))
+
+
+def with_pit_laps(cars: DataFrame, pit_stops: DataFrame) -> DataFrame:
+    """Add `pit_laps`, which is empty for a car that never stopped."""
+    # Both sides arrive partitioned by car, and a hash join spares sorting the lap arrays.
+    stops = pit_laps(pit_stops).hint("shuffle_hash")
+    return cars.join(stops, CAR, "left").selectExpr(
+        "* EXCEPT (pit_laps)", "coalesce(pit_laps, array()) AS pit_laps"
+    )
+
+
+def car_laps(lap_times: DataFrame, *fields: str) -> DataFrame:
+    """One row per car with `laps`: its distinct laps in order, each with `lap` and `fields`."""
+    laps = f"sort_array(collect_set(struct({listed(['lap', *fields])})))"
+    return lap_times.groupBy(*CAR).agg(*named(laps=laps))
+
+
+def lap_steps(cars: DataFrame) -> DataFrame:
+    """Unroll cars with `laps` and `pit_laps` into one row per lap, beside the row before it.
+
+    The row before counts even across missing laps: after a stop on lap 2, lap 5 is the out-lap if
+    laps 3 and 4 were not recorded.
+    """
+    return cars.selectExpr("*", "posexplode(laps) AS (slot, this)").selectExpr(
+        "* EXCEPT (laps, pit_laps, slot, this)",
+        "this.*",
+        "array_contains(pit_laps, this.lap) AS pit_in",
+        "coalesce(array_contains(pit_laps, get(laps, slot - 1).lap), false) AS pit_out",
+        "get(laps, slot - 1).position AS prev_position",
+        "get(laps, slot - 1).lap AS prev_lap",
+    )
+
+
+def flagged_laps(
+    lap_times: DataFrame, pit_stops: DataFrame, max_rows_per_car: int = MAX_ROWS_PER_CAR
+) -> DataFrame:
+    """`lap_steps` for every lap row, with the copies of a resent lap following one another.
+
+    Keeping the copies lifts the bound on a car's array, so the rows per car are counted first.
+    If any car has too many, copies are counted rather than gathered, and put back afterwards.
+    """
+    flooded = lap_times.groupBy(*CAR).count().where(f"count > {max_rows_per_car}")
+    if flooded.isEmpty():
+        laps = "sort_array(collect_list(struct(lap, position)))"
+        return lap_steps(with_pit_laps(lap_times.groupBy(*CAR).agg(*named(laps=laps)), pit_stops))
+
+    originals = lap_steps(with_pit_laps(car_laps(lap_times, "position"), pit_stops))
+    resent = lap_times.groupBy(*LAP, "position").agg(*named(copies="count(*) - 1"))
+    copies = with_pit_laps(resent.where("copies > 0"), pit_stops).selectExpr(
+        "* EXCEPT (pit_laps)",
+        "array_contains(pit_laps, lap) AS pit_in",
+        "pit_in AS pit_out",
+        "position AS prev_position",
+        "lap AS prev_lap",
+    )
+    return originals.unionByName(repeat_rows(copies, "copies"))
+
+
+def clean_deltas(steps: DataFrame) -> DataFrame:
+    """Places gained or lost on each lap that is neither an in-lap nor an out-lap."""
+    return steps.where(ON_TRACK).select(
+        *LAP,
+        *named(
+            delta="prev_position - position",
+            gained="if(delta < 0, 0, delta)",
+            lost="if(delta > 0, 0, -delta)",
+        ),
+    )

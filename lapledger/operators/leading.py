@@ -1,0 +1,76 @@
+"""Laps in the lead."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lapledger.functions import named, percent, rounded
+from lapledger.keys import CAR, SEASON
+from lapledger.operators.lookups import with_calendar, with_names
+from lapledger.operators.sequences import top_per_group
+from lapledger.settings import Settings
+from lapledger.sources.archive import Archive
+
+
+def car_laps_led(lap_times: DataFrame) -> DataFrame:
+    """Lap rows in first place per car. Resent rows and joint leaders all count."""
+    return lap_times.where("position = 1").groupBy(*CAR).agg(*named(laps_led="count(*)"))
+
+
+def laps_led(archive: Archive, since: int) -> DataFrame:
+    """Laps led per season and driver, for those who led any."""
+    cars = with_calendar(car_laps_led(archive.lap_times), archive.races, since)
+    return cars.groupBy(*SEASON).agg(*named(laps_led="sum(laps_led)"))
+
+
+def with_season_lead_laps(rows: DataFrame, led: DataFrame) -> DataFrame:
+    """Add `season_lead_laps`, the laps led by anyone in the row's year, or null if none were."""
+    # One row per year, however large the archive.
+    totals = led.groupBy("year").agg(*named(season_lead_laps="sum(laps_led)"))
+    return rows.join(F.broadcast(totals), "year", "left")
+
+
+def lead_shares(led: DataFrame) -> DataFrame:
+    """Laps led as a percentage of the season's, so that long and short seasons compare."""
+    share = rounded(percent("laps_led", "season_lead_laps"), 1)
+    return with_season_lead_laps(led, led).select("*", *named(pct=share))
+
+
+def top_lap_leaders(
+    led: DataFrame, years: DataFrame, drivers: DataFrame, settings: Settings
+) -> DataFrame:
+    """The drivers who led most laps in each of `years`."""
+    order = "laps_led DESC, driver_id"
+    leaders = top_per_group(lead_shares(led), "year", order, settings.top_lap_leaders)
+    return with_names(leaders.join(years, "year", "left_semi"), drivers, settings.focus).select(
+        "year", "place", "driver_id", "driver", "laps_led", "pct", "is_focus"
+    )
+
+
+def lead_spells(archive: Archive) -> DataFrame:
+    """Every unbroken run of laps that one driver led, numbered within its race."""
+    lengths = archive.lap_times.groupBy("race_id").agg(*named(n_laps="max(lap)"))
+    spells = (
+        archive.lap_times.where("position = 1")
+        .groupBy(*CAR)
+        .agg(*named(led="sort_array(collect_set(lap))"))
+        .select(
+            *CAR,
+            *named(
+                first_lap="filter(led, (lap, i) -> NOT get(led, i - 1) <=> lap - 1L)",
+                last_lap="filter(led, (lap, i) -> NOT get(led, i + 1) <=> lap + 1L)",
+            ),
+        )
+        .selectExpr(*CAR, "inline(arrays_zip(first_lap, last_lap))")
+    )
+    return spells.join(with_calendar(lengths, archive.races), "race_id").selectExpr(
+        "race_id",
+        "row_number() OVER (PARTITION BY race_id ORDER BY first_lap, driver_id) AS spell",
+        "year",
+        "driver_id",
+        "first_lap",
+        "last_lap",
+        "last_lap - first_lap + 1 AS laps",
+        "last_lap = n_laps AS to_flag",
+    )

@@ -1,0 +1,54 @@
+"""The calendar and the driver names, and attaching them to facts.
+
+Both tables grow with the archive, so neither is hinted for broadcast: Spark broadcasts them while
+they are under its size threshold and shuffles them beyond it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from lapledger.functions import last_word, listed, named, race_label
+
+
+def with_calendar(facts: DataFrame, races: DataFrame, since: int | None = None) -> DataFrame:
+    """Add `year`, `round`, `date` and `race`. Unknown races and those before `since` drop out."""
+    calendar = races.selectExpr("race_id", "year", "round", "date", "name AS race")
+    if since is not None:
+        calendar = calendar.where(f"year >= {since}")
+    return facts.join(calendar, "race_id")
+
+
+def in_scope(
+    facts: DataFrame,
+    drivers: Sequence[int] | None = None,
+    year: int | None = None,
+    rounds: tuple[int, int] | None = None,
+) -> DataFrame:
+    """Keep the dated facts of some drivers, one season or an inclusive range of rounds."""
+    if drivers is not None:
+        facts = facts.where(f"driver_id IN ({listed(drivers)})" if drivers else "false")
+    if year is not None:
+        facts = facts.where(f"year = {year}")
+    if rounds is not None:
+        facts = facts.where(f"round BETWEEN {rounds[0]} AND {rounds[1]}")
+    return facts
+
+
+def race_labels(races: DataFrame) -> DataFrame:
+    """One short label per year and round, taken from the race with the lowest id."""
+    return races.groupBy("year", "round").agg(*named(race=race_label("min_by(name, race_id)")))
+
+
+def driver_names(drivers: DataFrame) -> DataFrame:
+    """Each driver's display name, and its final word as a short label."""
+    names = drivers.selectExpr("driver_id", "forename || ' ' || surname AS driver")
+    return names.select("*", *named(last=last_word("driver")))
+
+
+def with_names(rows: DataFrame, drivers: DataFrame, focus: int) -> DataFrame:
+    """Add `driver` and `last`, null for an unknown driver, and mark the focus driver."""
+    labelled = rows.join(driver_names(drivers), "driver_id", "left")
+    return labelled.selectExpr("*", f"driver_id = {focus} AS is_focus")

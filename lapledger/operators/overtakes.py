@@ -1,0 +1,115 @@
+"""Places gained and lost on track.
+
+The archive records no overtakes. Changes of position between successive laps stand in for them,
+leaving out every in-lap and out-lap. A rival's slow lap still looks like a pass.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lapledger.functions import named, rounded
+from lapledger.keys import CAR, SEASON
+from lapledger.operators.entries import measures
+from lapledger.operators.laps import ON_TRACK, car_laps, flagged_laps, lap_steps, with_pit_laps
+from lapledger.operators.lookups import with_calendar, with_names
+from lapledger.operators.sequences import running_totals, top_per_group
+from lapledger.settings import Settings
+from lapledger.sources.archive import Archive
+
+
+def gained_and_lost() -> list[Column]:
+    """The on-track places `gained` and `lost`, as aggregate columns over lap steps."""
+    return named(
+        gained=f"sum(if({ON_TRACK}, greatest(prev_position - position, 0), 0))",
+        lost=f"sum(if({ON_TRACK}, greatest(position - prev_position, 0), 0))",
+    )
+
+
+def places_moved(archive: Archive, since: int) -> DataFrame:
+    """Places gained and lost per season and driver, and the races they have laps in."""
+    cars = (
+        flagged_laps(archive.lap_times, archive.pit_stops)
+        .groupBy(*CAR)
+        .agg(*gained_and_lost(), *named(raced=f"bool_or({ON_TRACK})"))
+    )
+    return (
+        with_calendar(cars, archive.races, since)
+        .groupBy(*SEASON)
+        .agg(*named(gained="sum(gained)", lost="sum(lost)", starts="count(*)", raced="max(raced)"))
+        .where("raced")
+        .drop("raced")
+    )
+
+
+def overtake_pool(moved: DataFrame, entries: DataFrame, min_starts: int) -> DataFrame:
+    """The regular starters of each season, with places gained per place lost and mean grid slot."""
+    grids = entries.groupBy(*SEASON).agg(*measures("avg_grid"))
+    return (
+        moved.where(f"starts >= {min_starts}")
+        .selectExpr("*", "try_divide(gained, lost) AS ratio")
+        .join(grids, SEASON, "left")
+    )
+
+
+def ranked_by_gain(pool: DataFrame) -> DataFrame:
+    """Add each driver's `place` by places gained, and the size of the season's `pool`.
+
+    `pool` is read more than once, so pass it in materialised.
+    """
+    # One row per year, however large the archive.
+    sizes = F.broadcast(pool.groupBy("year").agg(*named(pool="count(*)")))
+    best_first = pool.selectExpr("*", "-gained AS level")
+    ranked = running_totals(best_first, "year", ["level"], ["driver_id"], place="1")
+    return ranked.join(sizes, "year").select(*pool.columns, "place", "pool")
+
+
+def leaders_by_volume(ranked: DataFrame, drivers: DataFrame, settings: Settings) -> DataFrame:
+    """The biggest gainers of each season, and the focus driver wherever they stand."""
+    shown = ranked.where(f"place <= {settings.top_by_volume} OR driver_id = {settings.focus}")
+    return _leaderboard(shown, drivers, settings.focus)
+
+
+def leaders_by_ratio(pool: DataFrame, drivers: DataFrame, settings: Settings) -> DataFrame:
+    """The drivers of each season who gained most places for each one they lost."""
+    shown = top_per_group(pool, "year", "ratio DESC NULLS LAST, driver_id", settings.top_by_ratio)
+    return _leaderboard(shown, drivers, settings.focus)
+
+
+def _leaderboard(shown: DataFrame, drivers: DataFrame, focus: int) -> DataFrame:
+    return with_names(shown, drivers, focus).selectExpr(
+        "year",
+        "bigint(place) AS place",
+        "driver_id",
+        "driver",
+        "gained",
+        "lost",
+        f"{rounded('ratio', 2)} AS ratio",
+        f"{rounded('avg_grid', 1)} AS avg_grid",
+        "is_focus",
+    )
+
+
+def gain_breakdown(archive: Archive, since: int) -> DataFrame:
+    """Net places per season and driver, split into the start, racing laps and pit cycles."""
+    steps = lap_steps(with_pit_laps(car_laps(archive.lap_times, "position"), archive.pit_stops))
+    cars = steps.groupBy(*CAR).agg(
+        *named(
+            opening_position="max(if(lap = 1, position, NULL))",
+            track_net="sum(if(pit_in OR pit_out, 0, prev_position - position))",
+            pit_net="sum(if(pit_in OR pit_out, prev_position - position, 0))",
+        )
+    )
+    grids = archive.results.groupBy(*CAR).agg(*named(grid="min_by(nullif(grid, 0), result_id)"))
+    return (
+        with_calendar(cars.join(grids, CAR, "left"), archive.races, since)
+        .groupBy(*SEASON)
+        .agg(
+            *named(
+                start_net="coalesce(sum(grid - opening_position), 0)",
+                track_net="coalesce(sum(track_net), 0)",
+                pit_net="coalesce(sum(pit_net), 0)",
+            )
+        )
+    )

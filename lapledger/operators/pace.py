@@ -1,0 +1,103 @@
+"""Race pace: the race trace, stints and lap times against the teammate."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from lapledger.functions import listed, named
+from lapledger.keys import CAR, LAP
+from lapledger.operators.laps import car_laps, with_pit_laps
+from lapledger.operators.lookups import with_calendar
+from lapledger.operators.teammates import teammate_links
+from lapledger.sources.archive import Archive
+
+
+def _clean(laps: str) -> str:
+    """The timed laps that show a car's pace: not the standing start, an in-lap or an out-lap."""
+    return f"""filter({laps}, l -> l.lap > 1 AND l.milliseconds IS NOT NULL
+        AND NOT array_contains(pit_laps, l.lap) AND NOT array_contains(pit_laps, l.lap - 1))"""
+
+
+def _timed_cars(archive: Archive) -> DataFrame:
+    return with_pit_laps(car_laps(archive.lap_times, "milliseconds"), archive.pit_stops)
+
+
+def race_trace(lap_times: DataFrame) -> DataFrame:
+    """Each car's elapsed time after every lap, and its gaps to the leader and the car ahead.
+
+    From a car's first missing or untimed lap on, its elapsed time is unknown and stays null.
+    """
+    so_far = f"OVER (PARTITION BY {listed(CAR)} ORDER BY lap ROWS UNBOUNDED PRECEDING)"
+    road_order = "PARTITION BY race_id, lap ORDER BY elapsed_ms NULLS LAST, driver_id"
+    return (
+        car_laps(lap_times, "milliseconds")
+        .selectExpr(*CAR, "inline(laps)")
+        .selectExpr(*LAP, "if(lap >= 1, milliseconds, NULL) AS counted")
+        .selectExpr(*LAP, f"if(count(counted) {so_far} = lap, sum(counted) {so_far}, NULL) AS elapsed_ms")
+        .selectExpr(
+            "*",
+            f"elapsed_ms - first(elapsed_ms) OVER ({road_order} ROWS UNBOUNDED PRECEDING) AS gap_ms",
+            f"elapsed_ms - lag(elapsed_ms) OVER ({road_order}) AS interval_ms",
+        )
+    )
+
+
+def stint_pace(archive: Archive) -> DataFrame:
+    """Each car's stints between pit stops, with the best and the median of their clean laps.
+
+    An in-lap closes its stint.
+    """
+    in_stint = """coalesce(l.lap > get(pit_laps, stint - 2), true)
+        AND coalesce(l.lap <= get(pit_laps, stint - 1), true)"""
+    middle_two = "double(get(times, shiftright(size(times) - 1, 1))) + get(times, shiftright(size(times), 1))"
+    stints = f"transform(sequence(1, size(pit_laps) + 1), stint -> filter(laps, l -> {in_stint}))"
+    return (
+        _timed_cars(archive)
+        .selectExpr(*CAR, "pit_laps", f"posexplode({stints}) AS (stops, run)")
+        .where("size(run) > 0")
+        .selectExpr("*", f"sort_array({_clean('run')}.milliseconds) AS times")
+        .selectExpr(
+            *CAR,
+            "stops + 1 AS stint",
+            "run[0].lap AS first_lap",
+            "element_at(run, -1).lap AS last_lap",
+            "bigint(size(run)) AS laps",
+            "bigint(size(times)) AS clean_laps",
+            "get(times, 0) AS best_ms",
+            f"({middle_two}) / 2 AS median_ms",
+        )
+    )
+
+
+def teammate_race_pace(archive: Archive) -> DataFrame:
+    """Per season and pair of teammates, the median gap on laps both ran cleanly.
+
+    Each pair is worked out in one direction and mirrored. Spark's exact `median` merges per-task
+    counts of each distinct value; gaps are whole milliseconds, so that state follows their spread
+    rather than the number of laps.
+    """
+    pairs = teammate_links(with_calendar(archive.results, archive.races), "race_id", "year")
+    cars = _timed_cars(archive).selectExpr(*CAR, f"{_clean('laps')} AS own")
+    mates = cars.selectExpr("race_id", "driver_id AS mate_id", "map_from_entries(own) AS theirs")
+    gaps = "array_compact(transform(own, l -> l.milliseconds - theirs[l.lap]))"
+    return (
+        cars.join(pairs.where("driver_id < mate_id"), CAR)
+        .join(mates, ["race_id", "mate_id"])
+        .selectExpr("year", "driver_id", "mate_id", f"posexplode({gaps}) AS (nth, gap)")
+        .groupBy("year", "driver_id", "mate_id")
+        .agg(
+            *named(
+                races="count_if(nth = 0)",
+                laps="count(*)",
+                faster="count_if(gap < 0)",
+                slower="count_if(gap > 0)",
+                median_gap="median(gap)",
+            )
+        )
+        .selectExpr(
+            "year",
+            """stack(2, driver_id, mate_id, races, laps, faster, median_gap,
+                        mate_id, driver_id, races, laps, slower, 0 - median_gap)
+               AS (driver_id, mate_id, races, laps, faster, median_gap_ms)""",
+        )
+    )

@@ -1,0 +1,53 @@
+"""Who passed whom on which lap."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from lapledger.functions import named
+from lapledger.operators.laps import ON_TRACK, car_laps, lap_steps, with_pit_laps
+from lapledger.operators.lookups import with_calendar
+from lapledger.sources.archive import Archive
+
+
+def on_track_passes(archive: Archive) -> DataFrame:
+    """One row for each car that another got ahead of during a lap which both raced.
+
+    A car races a lap if it has a position on that lap and the one before, and pitted on neither.
+
+    Cars are not compared pair by pair. The field is sorted as it began the lap and as it ended it,
+    and a car that changed slot looks only at the slots it moved through: at who began there if it
+    climbed, and at who ended there if it fell. That meets every pass exactly once, and the slots
+    looked at number at most twice the passes (Diaconis and Graham, 1977).
+    """
+    steps = lap_steps(with_pit_laps(car_laps(archive.lap_times, "position"), archive.pit_stops))
+    fields = (
+        steps.where(f"{ON_TRACK} AND position IS NOT NULL AND prev_lap = lap - 1L")
+        .groupBy("race_id", "lap")
+        .agg(
+            *named(
+                cars="collect_list(struct(prev_position, position, driver_id))",
+                changed="bool_or(position != prev_position)",
+            )
+        )
+        .where("changed")
+        .selectExpr("race_id", "lap", "sort_array(cars) AS began")
+        # For each slot at the end of the lap, the slot its car began in.
+        .selectExpr("*", "sort_array(transform(began, (car, i) -> struct(car.position, i))).i AS ended")
+    )
+    moved_through = "sequence(least(to_slot, from_slot + 1), greatest(from_slot, to_slot) - 1)"
+    passes = (
+        fields.selectExpr("*", "posexplode(ended) AS (to_slot, from_slot)")
+        .where("to_slot < from_slot OR to_slot > from_slot + 1")
+        .selectExpr("*", f"explode({moved_through}) AS slot")
+        .selectExpr(
+            "race_id",
+            "lap",
+            "began[if(to_slot < from_slot, from_slot, ended[slot])] AS passer",
+            "began[if(to_slot < from_slot, slot, from_slot)] AS passed",
+        )
+        .where("passer.prev_position > passed.prev_position AND passer.position < passed.position")
+    )
+    return with_calendar(passes, archive.races).selectExpr(
+        "race_id", "lap", "passer.driver_id", "passed.driver_id AS passed_id", "year", "passer.position"
+    )

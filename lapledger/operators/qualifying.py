@@ -1,0 +1,31 @@
+"""Qualifying times and places of single cars."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from lapledger.functions import clock_seconds, listed, named
+from lapledger.keys import SEASON
+from lapledger.operators.lookups import with_calendar
+from lapledger.sources.archive import Archive
+
+# The knock-out sessions, in the order they are run.
+SESSIONS = ("q1", "q2", "q3")
+
+
+def qualifying_rows(archive: Archive) -> DataFrame:
+    """The qualifying rows of known races, with their calendar columns."""
+    return with_calendar(archive.qualifying, archive.races)
+
+
+def with_seconds(rows: DataFrame) -> DataFrame:
+    """Add each session's time in seconds (`q1s`, `q2s`, `q3s`) and the `best` of them."""
+    seconds = {f"{session}s": clock_seconds(session) for session in SESSIONS}
+    return rows.select("*", *named(**seconds)).selectExpr("*", f"least({listed(seconds)}) AS best")
+
+
+def qualifying_summary(rows: DataFrame) -> DataFrame:
+    """First places and mean place in qualifying, per season and driver."""
+    return rows.groupBy(*SEASON).agg(
+        *named(fastest_quali="count_if(position = 1)", avg_quali="avg(position)")
+    )

@@ -1,0 +1,193 @@
+"""Season summaries of drivers and teams."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from lapledger.functions import listed, named, percent, rounded
+from lapledger.keys import CAR, SEASON, TEAM_SEASON
+from lapledger.operators import teammates
+from lapledger.operators.entries import measures, race_entries
+from lapledger.operators.leading import car_laps_led, with_season_lead_laps
+from lapledger.operators.lookups import with_calendar
+from lapledger.operators.qualifying import qualifying_rows, qualifying_summary
+from lapledger.sources.archive import Archive
+
+
+def sprint_points(archive: Archive) -> DataFrame:
+    """Sprint points per season and driver."""
+    sprints = with_calendar(archive.sprint_results, archive.races)
+    return sprints.groupBy(*SEASON).agg(*named(sprint_points="sum(points)"))
+
+
+def season_results(entries: DataFrame) -> DataFrame:
+    """Race results per season and driver. `team` names every team they drove for."""
+    totals = ("races", "wins", "podiums", "poles", "dnf", "fastest_laps", "race_points")
+    return (
+        entries.groupBy(*SEASON)
+        .agg(
+            *named(team="array_join(sort_array(collect_set(team)), ' / ')"),
+            *measures(*totals, "avg_grid", "avg_finish", "net_gain"),
+        )
+        .selectExpr(
+            *SEASON,
+            "team",
+            *totals,
+            f"{rounded(percent('races - dnf', 'races'), 1)} AS finish_rate",
+            f"{rounded('avg_grid', 2)} AS avg_grid",
+            f"{rounded('avg_finish', 2)} AS avg_finish",
+            "net_gain",
+        )
+    )
+
+
+def season_table(archive: Archive, led: DataFrame, moved: DataFrame, since: int) -> DataFrame:
+    """Results, sprint, lap and teammate measures for every season a driver entered.
+
+    `led` and `moved` are `laps_led` and `places_moved`. They come from the lap table, so callers
+    that need them elsewhere too compute them once. Every part is reduced to one row per season
+    and driver before it is joined, which leaves the joins neither skewed nor in need of a shuffle.
+    """
+    recent = archive.replace(races=archive.races.where(f"year >= {since}"))
+    qualifying = qualifying_rows(recent)
+    gaps = teammates.same_session_gaps(teammates.fastest_teammate(qualifying))
+    table = season_results(race_entries(recent))
+    for part in (
+        sprint_points(recent),
+        qualifying_summary(qualifying),
+        teammates.teammate_records(qualifying, archive.drivers),
+        teammates.median_gaps(gaps),
+        led,
+        moved,
+    ):
+        table = table.join(part, SEASON, "left")
+
+    share_led = rounded(percent("laps_led", "season_lead_laps"), 1)
+    return with_season_lead_laps(table, led).selectExpr(
+        *SEASON,
+        "team",
+        "races",
+        "wins",
+        "podiums",
+        "poles",
+        "coalesce(fastest_quali, 0) AS fastest_quali",
+        "race_points + coalesce(sprint_points, 0) AS points",
+        "race_points",
+        "coalesce(sprint_points, 0) AS sprint_points",
+        "dnf",
+        "finish_rate",
+        "avg_grid",
+        "avg_finish",
+        f"{rounded('avg_quali', 2)} AS avg_quali",
+        "net_gain",
+        "fastest_laps",
+        "coalesce(laps_led, 0) AS laps_led",
+        "coalesce(season_lead_laps, 0) AS season_lead_laps",
+        f"coalesce({share_led}, 0) AS pct_laps_led",
+        "coalesce(gained, 0) AS gained",
+        "coalesce(lost, 0) AS lost",
+        f"{rounded('try_divide(gained, lost)', 2)} AS gain_ratio",
+        "coalesce(h2h_n, 0) AS h2h_n",
+        "coalesce(h2h_won, 0) AS h2h_won",
+        "h2h_pct",
+        "coalesce(teammates, array()) AS teammates",
+        f"{rounded('gap_median', 3)} AS quali_gap_s",
+        "coalesce(gap_n, 0) AS quali_gap_n",
+        f"{rounded('gap_best_median', 3)} AS quali_gap_best_s",
+    )
+
+
+def season_split(archive: Archive, segments: Sequence[tuple[int, int]], since: int) -> DataFrame:
+    """Each season a driver entered, in one row per range of rounds, numbered from 1 in `half`.
+
+    A range the driver sat out still has its row. Points include sprints.
+    """
+    ranges = listed(f"{n}, {first}, {last}" for n, (first, last) in enumerate(segments, 1))
+    each_range = f"stack({len(segments)}, {ranges}) AS (half, first_round, last_round)"
+    keys = [*SEASON, "half"]
+
+    def by_range(facts: DataFrame) -> DataFrame:
+        return facts.selectExpr("*", each_range).where("round BETWEEN first_round AND last_round")
+
+    entries = race_entries(archive).where(f"year >= {since}")
+    counts = ("races", "wins", "podiums", "dnf")
+    results = (
+        by_range(entries)
+        .groupBy(*keys)
+        .agg(*measures(*counts, "race_points", "avg_finish", "avg_grid"))
+    )
+    extras = _summed_extras(by_range(with_calendar(_car_extras(archive), archive.races, since)), keys)
+    return (
+        entries.select(*SEASON)
+        .distinct()
+        .selectExpr("*", each_range)
+        .join(results, keys, "left")
+        .join(extras, keys, "left")
+        .fillna(0, [*counts, "race_points", "sprint_points", "laps_led"])
+        .selectExpr(
+            *keys,
+            *counts,
+            f"{rounded('race_points + sprint_points', 1)} AS points",
+            f"{rounded('avg_finish', 2)} AS avg_finish",
+            f"{rounded('avg_grid', 2)} AS avg_grid",
+            "laps_led",
+        )
+    )
+
+
+def season_trends(archive: Archive, since: int) -> DataFrame:
+    """Win rate and teammate head-to-head per season, with their change on the year before.
+
+    Wins that fall while the head-to-head holds point to the car rather than the driver.
+    """
+    recent = archive.replace(races=archive.races.where(f"year >= {since}"))
+    records = teammates.head_to_head(teammates.seat_places(qualifying_rows(recent)))
+    # The window sees one row per year.
+    last_year = "OVER (PARTITION BY driver_id ORDER BY year RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
+    return (
+        race_entries(recent)
+        .groupBy(*SEASON)
+        .agg(*measures("races", "wins"))
+        .join(records, SEASON, "left")
+        .select(*SEASON, *named(win_pct=percent("wins", "races"), h2h_pct=percent("h2h_won", "h2h_n")))
+        .selectExpr(
+            "*",
+            f"win_pct - max(win_pct) {last_year} AS win_change",
+            f"h2h_pct - max(h2h_pct) {last_year} AS h2h_change",
+        )
+    )
+
+
+def team_season_table(archive: Archive) -> DataFrame:
+    """Results, sprint points and laps led per season and constructor.
+
+    Sprint and lap rows name no team. They go to the team of the car's first entry.
+    """
+    entries = race_entries(archive)
+    seats = entries.groupBy(*CAR).agg(
+        *named(year="min(year)", constructor_id="min_by(constructor_id, result_id)")
+    )
+    extras = _summed_extras(seats.join(_car_extras(archive), CAR), TEAM_SEASON)
+    return (
+        entries.groupBy(*TEAM_SEASON, "team")
+        .agg(
+            *named(entries="count(*)", drivers="count(DISTINCT driver_id)"),
+            *measures("wins", "podiums", "poles", "dnf", "race_points"),
+        )
+        .join(extras, TEAM_SEASON, "left")
+        .fillna(0, ["sprint_points", "laps_led"])
+    )
+
+
+def _car_extras(archive: Archive) -> DataFrame:
+    """What a car earns outside its race result: rows of `sprint_points` or of `laps_led`."""
+    sprints = archive.sprint_results.selectExpr(*CAR, "points AS sprint_points")
+    return sprints.unionByName(car_laps_led(archive.lap_times), allowMissingColumns=True)
+
+
+def _summed_extras(extras: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return extras.groupBy(*keys).agg(
+        *named(sprint_points="sum(sprint_points)", laps_led="sum(laps_led)")
+    )

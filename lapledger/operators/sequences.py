@@ -1,0 +1,74 @@
+"""Ordered work within groups that may be too large for one task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from lapledger.functions import listed, named
+
+_RUNNING = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+
+
+def top_per_group(rows: DataFrame, group: str, order: str, k: int) -> DataFrame:
+    """The first `k` rows of each group, numbered from 1 in `place`.
+
+    Spark applies the limit to each input partition before the shuffle, so the size of a group
+    does not matter.
+    """
+    place = f"row_number() OVER (PARTITION BY {group} ORDER BY {order})"
+    return rows.select("*", *named(place=place)).where(f"place <= {k}")
+
+
+def running_totals(
+    rows: DataFrame, group: str, block: Sequence[str], order: Sequence[str], **amounts: str
+) -> DataFrame:
+    """Add running sums of whole-number `amounts` per group, in order of `block`, then `order`.
+
+    A plain window would sort a whole group in one task. Here each block is summed by itself, and
+    only one row per block meets the rest of its group to learn what came before it. The `block`
+    columns must not be null. An amount of "1" numbers the rows.
+    """
+    keys = [group, *block]
+    across_blocks = f"OVER (PARTITION BY {group} ORDER BY {listed(block)} {_RUNNING})"
+    within_block = f"OVER (PARTITION BY {listed(keys)} ORDER BY {listed(order)} {_RUNNING})"
+    carried = {f"{name}_before": f"sum({name}) {across_blocks} - {name}" for name in amounts}
+    totals = {name: f"{name}_before + sum({sql}) {within_block}" for name, sql in amounts.items()}
+    offsets = (
+        rows.groupBy(*keys)
+        .agg(*named(**{name: f"sum({sql})" for name, sql in amounts.items()}))
+        .select(*keys, *named(**carried))
+    )
+    return rows.join(offsets, keys).select("*", *named(**totals)).drop(*carried)
+
+
+def trailing_windows(
+    rows: DataFrame, group: str, width: int, block_rows: int = 10_000, **aggregates: str
+) -> DataFrame:
+    """Add `aggregates` over each row and the `width - 1` before it in its group.
+
+    `rows` needs a `seq` column that numbers each group without gaps. Groups are cut into blocks
+    of `block_rows`, and the last rows of each block are lent to the next one as its lead-in.
+    """
+    size = max(block_rows, width)
+    frame = f"OVER (PARTITION BY {group}, block ORDER BY seq ROWS {width - 1} PRECEDING)"
+    blocks = f"explode(sequence(seq DIV {size}, (seq + {width - 1}) DIV {size}))"
+    return (
+        rows.select("*", *named(block=blocks))
+        .select("*", *named(**{name: f"{sql} {frame}" for name, sql in aggregates.items()}))
+        .where(f"block = seq DIV {size}")
+        .drop("block")
+    )
+
+
+def repeat_rows(rows: DataFrame, times: str, chunk_rows: int = 10_000) -> DataFrame:
+    """Repeat each row as often as its positive `times` column says, spread over many tasks."""
+    columns = [column for column in rows.columns if column != times]
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        rows.select("*", *named(chunk=f"explode(sequence(0L, {times} - 1, {chunk_rows}))"))
+        .repartition(partitions, *columns, "chunk")
+        .select("*", *named(copy=f"explode(sequence(1L, least({times} - chunk, {chunk_rows})))"))
+        .select(*columns)
+    )

@@ -1,0 +1,65 @@
+"""Approximate statistics of the lap table, from summaries of bounded size that can be merged."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from lapledger.functions import named
+from lapledger.keys import CAR, SEASON
+from lapledger.operators.lookups import with_calendar
+from lapledger.sources.archive import Archive
+
+# A quantile is off by at most one part in this many, measured by rank.
+QUANTILE_ACCURACY = 1000
+# 2^16 HyperLogLog registers take 32 KiB and have a standard error of 0.4%.
+HLL_LOG_REGISTERS = 16
+
+
+def deficit_quantiles(archive: Archive) -> DataFrame:
+    """Per season and driver, quantiles of the time lost to each race's fastest lap."""
+    timed = archive.lap_times.where("milliseconds IS NOT NULL")
+    fastest = timed.groupBy("race_id").agg(*named(fastest_ms="min(milliseconds)"))
+    deficit = "double(milliseconds - fastest_ms)"
+    quantiles = f"percentile_approx({deficit}, array(0.1D, 0.5D, 0.9D), {QUANTILE_ACCURACY})"
+    return (
+        timed.join(with_calendar(fastest, archive.races), "race_id")
+        .groupBy(*SEASON)
+        .agg(*named(laps="count(*)", quantiles=quantiles))
+        .select(
+            *SEASON,
+            "laps",
+            *named(p10_ms="quantiles[0]", p50_ms="quantiles[1]", p90_ms="quantiles[2]"),
+        )
+    )
+
+
+def season_sketches(archive: Archive) -> DataFrame:
+    """One row per season: its lap rows, and sketches of its distinct drivers and starts."""
+    cars = archive.lap_times.groupBy(*CAR).agg(*named(lap_rows="count(*)"))
+    return (
+        with_calendar(cars, archive.races)
+        .groupBy("year")
+        .agg(
+            *named(
+                lap_rows="sum(lap_rows)",
+                drivers=f"hll_sketch_agg(driver_id, {HLL_LOG_REGISTERS})",
+                starts=f"hll_sketch_agg(xxhash64(race_id, driver_id), {HLL_LOG_REGISTERS})",
+            )
+        )
+    )
+
+
+def period_estimates(sketches: DataFrame) -> DataFrame:
+    """Merge `season_sketches` into distinct counts per year, per decade and overall."""
+    periods = "stack(3, 'year', year, 'decade', year - pmod(year, 10), 'all', 0)"
+    return (
+        sketches.selectExpr("*", f"{periods} AS (level, period)")
+        .groupBy("level", "period")
+        .agg(
+            *named(
+                lap_rows="sum(lap_rows)",
+                drivers="hll_sketch_estimate(hll_union_agg(drivers))",
+                starts="hll_sketch_estimate(hll_union_agg(starts))",
+            )
+        )
+    )

@@ -1,0 +1,169 @@
+"""Grand slams: pole, win, fastest lap and every lap led in one race.
+
+The fastest lap comes from the lap table, which reaches back two decades further than the
+fastest-lap rank in the results.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from lapledger.functions import named, ordered_list, race_label
+from lapledger.keys import CAR, SEASON
+from lapledger.operators.entries import race_entries
+from lapledger.operators.lookups import with_names
+from lapledger.operators.sequences import running_totals
+from lapledger.settings import Settings
+from lapledger.sources.archive import Archive
+
+# Lap numbers are 32-bit, and so is any lap time under 24 days.
+_INT_LIMIT = 2**31
+
+_SWEEP = "won AND pole AND led_all AND fastest"
+
+
+def car_lap_records(lap_times: DataFrame) -> DataFrame:
+    """Per car: its last lap, its best time and the first lap with it, and its rows in the lead.
+
+    `lap_times` may be a stream.
+    """
+    # Time and lap number packed into one bigint order as the pair does. Unlike a struct, that
+    # keeps the pass over all laps a hash aggregation, with no sort.
+    in_range = f"BETWEEN {-_INT_LIMIT} AND {_INT_LIMIT - 1}"
+    packed = f"shiftleft(milliseconds, 32) + (lap + {_INT_LIMIT})"
+    unpacked = f"int(pmod(best_packed, {2 * _INT_LIMIT}) - {_INT_LIMIT})"
+    return (
+        lap_times.groupBy(*CAR)
+        .agg(
+            *named(
+                last_lap="max(lap)",
+                best_ms="min(milliseconds)",
+                best_packed=f"min(if(milliseconds {in_range}, {packed}, NULL))",
+                any_best_lap="min_by(lap, milliseconds)",
+                lead_rows="count_if(position = 1)",
+                first_lead="min(if(position = 1, lap, NULL))",
+                last_lead="max(if(position = 1, lap, NULL))",
+            )
+        )
+        .selectExpr(
+            "* EXCEPT (best_packed, any_best_lap)",
+            f"if(best_ms {in_range}, {unpacked}, any_best_lap) AS best_lap",
+        )
+    )
+
+
+def race_lap_records(cars: DataFrame) -> DataFrame:
+    """From `car_lap_records`, each race's `n_laps`, its `fastest` lap and who `led_throughout`.
+
+    A tie for the fastest lap goes to the earlier lap, then to the lower driver id. Lead rows are
+    counted as they are, so a missing or a resent lead lap rules a driver out.
+    """
+    best = "struct(best_ms AS milliseconds, best_lap AS lap, driver_id, lead_rows)"
+    unbroken_lead = "first_lead = 1 AND last_lead = lead_rows"
+    return (
+        cars.groupBy("race_id")
+        .agg(
+            *named(
+                n_laps="max(last_lap)",
+                fastest=f"min({best}) FILTER (WHERE best_ms IS NOT NULL)",
+                leaders=f"collect_list(struct(driver_id, last_lead)) FILTER (WHERE {unbroken_lead})",
+            )
+        )
+        .selectExpr(
+            "* EXCEPT (leaders)",
+            "filter(leaders, car -> car.last_lead = n_laps).driver_id AS led_throughout",
+        )
+    )
+
+
+def slam_flags(archive: Archive, settings: Settings) -> DataFrame:
+    """Every entry of the lap-timing era with each condition of a slam. Missing data is false.
+
+    A race stopped after a few laps is easy to lead throughout, so a `short_race` gives no slam.
+    """
+    records = race_lap_records(car_lap_records(archive.lap_times))
+    return (
+        race_entries(archive)
+        .where(f"year >= {settings.slam_since}")
+        .join(records, "race_id", "left")
+        .selectExpr(
+            "result_id",
+            *CAR,
+            "year",
+            "date",
+            "race",
+            "n_laps",
+            "won",
+            "grid <=> 1 AS pole",
+            "coalesce(array_contains(led_throughout, driver_id), false) AS led_all",
+            "fastest.driver_id <=> driver_id AS fastest",
+            f"coalesce(n_laps < {settings.slam_min_laps}, false) AS short_race",
+        )
+        .selectExpr("*", f"{_SWEEP} AND NOT short_race AS slam")
+    )
+
+
+def clean_sweeps(archive: Archive, settings: Settings) -> DataFrame:
+    """The entries that meet all four conditions. `slam` says if the race was long enough."""
+    sweeps = slam_flags(archive, settings).where(_SWEEP)
+    return sweeps.selectExpr("result_id", *CAR, "year", "date", "race", "n_laps AS laps", "slam")
+
+
+def excluded_slams(sweeps: DataFrame) -> DataFrame:
+    """The clean sweeps that do not count because the race was too short."""
+    return sweeps.where("NOT slam").drop("slam")
+
+
+def driver_slams(sweeps: DataFrame) -> DataFrame:
+    """Every slam, numbered by date within its driver's career. Reads `sweeps` twice."""
+    slams = sweeps.where("slam")
+    numbered = running_totals(slams, "driver_id", ["date"], ["race_id", "result_id"], seq="1")
+    return numbered.select("driver_id", "seq", "result_id", "year", "date", "race", "laps")
+
+
+def slam_summary(sweeps: DataFrame, archive: Archive, settings: Settings) -> DataFrame:
+    """One row: the number of slams, and of seasons in which one could have been seen."""
+    seasons = race_entries(archive).where(f"year >= {settings.slam_since}").select("year")
+    return (
+        seasons.distinct()
+        .unionByName(sweeps.select("slam"), allowMissingColumns=True)
+        .selectExpr(
+            f"{settings.slam_min_laps} AS min_laps",
+            f"{settings.slam_since} AS since",
+            "count_if(slam) AS total",
+            "count(year) AS seasons_covered",
+        )
+    )
+
+
+def slam_leaders(sweeps: DataFrame, archive: Archive, settings: Settings) -> DataFrame:
+    """The drivers with most slams, each slam in date order, and the career it took.
+
+    `starts` counts all of a driver's result rows, whether or not they are entries.
+    """
+    slam = f"struct(year, {race_label('race')} AS race)"
+    leaders = (
+        sweeps.where("slam")
+        .groupBy("driver_id")
+        .agg(*named(slams="count(*)", won=ordered_list(slam, "date", "race_id", "result_id")))
+        .orderBy("slams", "driver_id", ascending=[False, True])
+        .limit(settings.top_slam_holders)
+        .selectExpr("*", "row_number() OVER (ORDER BY slams DESC, driver_id) AS place")
+    )
+    starts = archive.results.groupBy("driver_id").agg(*named(starts="count(*)"))
+    entered = race_entries(archive).select(*SEASON).distinct()
+    seasons = entered.groupBy("driver_id").agg(*named(seasons="count(*)"))
+    careers = leaders.join(starts, "driver_id").join(seasons, "driver_id")
+    return with_names(careers, archive.drivers, settings.focus).selectExpr(
+        "place",
+        "driver_id",
+        "driver",
+        "slams",
+        "array_min(won.year) AS first_year",
+        "array_max(won.year) AS last_year",
+        "starts",
+        "seasons",
+        "won.year AS slam_years",
+        "won.race AS slam_races",
+        "is_focus",
+    )

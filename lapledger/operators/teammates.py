@@ -1,0 +1,200 @@
+"""Qualifying against teammates: the same car on the same day, so the driver is the difference.
+
+The measures are defined over pairs of rows: two different drivers, one race, one constructor.
+Only `teammate_pairs` lists those pairs. The rest first fold a driver's resent rows into one and
+then look across the team with windows, so their work stays linear in the number of rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from lapledger.functions import listed, named, percent
+from lapledger.keys import CAR, SEASON, TEAM
+from lapledger.operators.lookups import driver_names
+from lapledger.operators.qualifying import SESSIONS, with_seconds
+
+_SAME_TEAM = f"PARTITION BY {listed(TEAM)}"
+_SAME_SEAT = f"{_SAME_TEAM}, driver_id"
+
+
+def teammate_pairs(rows: DataFrame) -> DataFrame:
+    """Every qualifying row beside each row of the team's other drivers, in both directions."""
+    mates = rows.selectExpr(
+        *TEAM, "qualify_id AS mate_qualify_id", "driver_id AS mate_id", "position AS mate_position"
+    )
+    return (
+        rows.join(mates, TEAM)
+        .where("driver_id != mate_id")
+        .selectExpr(
+            "qualify_id",
+            "mate_qualify_id",
+            "race_id",
+            "year",
+            "constructor_id",
+            "driver_id",
+            "mate_id",
+            "position",
+            "mate_position",
+            "coalesce(mate_position > position, false) AS ahead",
+        )
+    )
+
+
+def teammate_links(rows: DataFrame, *within: str) -> DataFrame:
+    """Who shared a team with whom, once per direction and per value of the `within` columns.
+
+    `within` names columns that a race has one value of, such as `year`.
+    """
+    return (
+        rows.groupBy(*dict.fromkeys([*TEAM, *within]))
+        .agg(*named(lineup="collect_set(driver_id)"))
+        .selectExpr(*within, "explode(lineup) AS driver_id", "lineup")
+        .selectExpr(*within, "driver_id", "explode(array_remove(lineup, driver_id)) AS mate_id")
+        .distinct()
+    )
+
+
+def seat_places(rows: DataFrame) -> DataFrame:
+    """Fold qualifying rows that repeat a race, team, driver and place into one, counted in `n`."""
+    return rows.groupBy("year", *TEAM, "driver_id", "position").agg(*named(n="count(*)"))
+
+
+def head_to_head(places: DataFrame) -> DataFrame:
+    """From `seat_places`, the pairs of each season and driver and those the driver was ahead in.
+
+    A tie or a missing place on either side is a pair that nobody won.
+    """
+    behind = "ORDER BY bigint(position) DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return (
+        places.select(
+            "*",
+            *named(
+                mates=f"sum(n) OVER ({_SAME_TEAM}) - sum(n) OVER ({_SAME_SEAT})",
+                team_behind=f"coalesce(sum(n) OVER ({_SAME_TEAM} {behind}), 0)",
+                own_behind=f"coalesce(sum(n) OVER ({_SAME_SEAT} {behind}), 0)",
+            ),
+        )
+        .where("mates > 0")
+        .groupBy(*SEASON)
+        .agg(
+            *named(
+                h2h_n="sum(n * mates)",
+                h2h_won="sum(if(position IS NULL, 0, n * (team_behind - own_behind)))",
+            )
+        )
+    )
+
+
+def teammate_records(rows: DataFrame, drivers: DataFrame) -> DataFrame:
+    """The head-to-head with its whole percentage and the sorted, distinct teammate names."""
+    names = driver_names(drivers).selectExpr("driver_id AS mate_id", "driver")
+    teammates = (
+        teammate_links(rows, "year")
+        .join(names, "mate_id")
+        .groupBy(*SEASON)
+        .agg(*named(teammates="sort_array(collect_set(driver))"))
+    )
+    return (
+        head_to_head(seat_places(rows))
+        .join(teammates, SEASON, "left")
+        .selectExpr(
+            "* EXCEPT (teammates)",
+            f"int(rint({percent('h2h_won', 'h2h_n')})) AS h2h_pct",
+            "coalesce(teammates, array()) AS teammates",
+        )
+    )
+
+
+def fastest_teammate(rows: DataFrame) -> DataFrame:
+    """Each car's qualifying times beside its fastest teammate's, where both set any time.
+
+    Teammate rows rank by best time, then driver and row id. Every time is taken from the first
+    row in that ranking that has it, so a session the fastest teammate missed is filled from a
+    slower one. A driver's own rows rank by the fastest teammate they had, then by row id.
+    """
+    times = {**{session: f"{session}s" for session in SESSIONS}, "best": "best"}
+
+    # Per seat and time: the driver's own value, and what the seat offers its teammates.
+    per_seat = {}
+    for name, seconds in times.items():
+        timed = f"FILTER (WHERE {seconds} IS NOT NULL)"
+        offer = f"struct(best, driver_id, qualify_id, {seconds} AS seconds)"
+        per_seat[f"own_{name}"] = f"min_by({seconds}, qualify_id) {timed}"
+        per_seat[f"offer_{name}"] = f"min({offer}) {timed}"
+    seats = with_seconds(rows).groupBy(*TEAM, "driver_id", "year").agg(*named(**per_seat))
+
+    best_offers = {f"mate_{name}": _least_of_other_seats(f"offer_{name}") for name in times}
+    paired = seats.select("*", *named(**best_offers)).where(
+        "own_best IS NOT NULL AND mate_best IS NOT NULL"
+    )
+
+    # A driver may be listed for two teams in one race.
+    per_car = {"mate_id": "min(mate_best).driver_id"}
+    for name in times:
+        own = f"own_{name}"
+        per_car[own] = f"min_by({own}, mate_best) FILTER (WHERE {own} IS NOT NULL)"
+    for name in times:
+        per_car[f"mate_{name}"] = f"min(mate_{name}).seconds"
+    return paired.groupBy(*CAR, "year").agg(*named(**per_car))
+
+
+def _least_of_other_seats(column: str) -> str:
+    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    sides = (
+        f"min({column}) OVER ({_SAME_TEAM} ORDER BY driver_id {direction} {earlier})"
+        for direction in ("ASC", "DESC")
+    )
+    return f"least({listed(sides)})"
+
+
+def same_session_gaps(weekends: DataFrame) -> DataFrame:
+    """From `fastest_teammate`, the gap in the deepest session both cars ran. Negative is faster.
+
+    The gap between best laps is given too. It flatters a driver whose teammate went out early,
+    since later sessions are run on a faster track.
+    """
+    gaps = {session: f"own_{session} - mate_{session}" for session in reversed(SESSIONS)}
+    shared = (f"if({gap} IS NULL, NULL, '{session}')" for session, gap in gaps.items())
+    return weekends.select(
+        *CAR,
+        "year",
+        *named(
+            session=f"coalesce({listed(shared)})",
+            gap=f"coalesce({listed(gaps.values())})",
+            gap_best_of_weekend="own_best - mate_best",
+        ),
+    )
+
+
+def median_gaps(gaps: DataFrame) -> DataFrame:
+    """Exact season medians of both gaps, over the weekends that had a shared session.
+
+    Spark's `median` merges per-task counts of each distinct value. Times come in thousandths of a
+    second, so that state follows the spread of the gaps rather than the number of weekends.
+    """
+    return (
+        gaps.where("gap IS NOT NULL")
+        .groupBy(*SEASON)
+        .agg(
+            *named(
+                gap_n="count(*)",
+                gap_median="median(gap)",
+                gap_best_median="median(gap_best_of_weekend)",
+            )
+        )
+    )
+
+
+def deeper_session_rates(weekends: DataFrame) -> DataFrame:
+    """From `fastest_teammate`, how often a driver set a time in a later session than any mate."""
+
+    def depth(side: str) -> str:
+        reached = (f"nvl2({side}_{session}, {n}, 0)" for n, session in enumerate(SESSIONS, 1))
+        return f"greatest({listed(reached)})"
+
+    return (
+        weekends.groupBy(*SEASON)
+        .agg(*named(weekends="count(*)", deeper=f"count_if({depth('own')} > {depth('mate')})"))
+        .select("*", *named(pct=percent("deeper", "weekends")))
+    )

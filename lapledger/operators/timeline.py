@@ -1,0 +1,95 @@
+"""Each driver's entries in calendar order: the race strip, form, streaks and comebacks."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from lapledger.functions import listed, named
+from lapledger.operators.sequences import running_totals, top_per_group, trailing_windows
+
+# What an entry must achieve to extend each kind of streak.
+STREAK_KINDS = {"win": "finish = 1", "podium": "finish <= 3", "finish": "classified"}
+
+
+def along_career(entries: DataFrame, **amounts: str) -> DataFrame:
+    """Number each driver's entries in `seq`, and add running sums of `amounts` in that order.
+
+    The order is year, round, race and result. Dates play no part, so a postponed race keeps its
+    place. A long career is worked on one calendar round at a time, never in a single task.
+    """
+    return running_totals(
+        entries, "driver_id", ["year", "round"], ["race_id", "result_id"], seq="1", **amounts
+    )
+
+
+def race_timeline(entries: DataFrame) -> DataFrame:
+    """Every entry with its number in the driver's career. Points leave out sprints."""
+    return along_career(entries).select(
+        "driver_id",
+        "seq",
+        "result_id",
+        "year",
+        "round",
+        "race",
+        "grid",
+        "finish",
+        "points",
+        "status",
+        "classified",
+    )
+
+
+def rolling_form(entries: DataFrame, width: int) -> DataFrame:
+    """Points, retirements and mean finish over each entry and the `width - 1` before it."""
+    recent = trailing_windows(
+        along_career(entries),
+        "driver_id",
+        width,
+        n="count(*)",
+        recent_points="sum(points)",
+        dnf="count_if(NOT classified)",
+        avg_finish="avg(finish)",
+    )
+    return recent.select(
+        "result_id",
+        "driver_id",
+        "year",
+        "round",
+        *named(n="int(n)", points="recent_points", dnf="int(dnf)"),
+        "avg_finish",
+    )
+
+
+def longest_streaks(entries: DataFrame) -> DataFrame:
+    """Each driver's longest run of wins, of podiums and of finishes; the earliest on a tie.
+
+    The entries of one run are those with the same number of failures before them.
+    """
+    failures = {f"{kind}_breaks": f"if({test}, 0, 1)" for kind, test in STREAK_KINDS.items()}
+    runs = listed(f"'{kind}', if({test}, {kind}_breaks, NULL)" for kind, test in STREAK_KINDS.items())
+    longest = "max_by(struct(length, first_result_id, last_result_id), struct(length, -run))"
+    return (
+        along_career(entries, **failures)
+        .selectExpr(
+            "driver_id", "seq", "result_id", f"stack({len(STREAK_KINDS)}, {runs}) AS (kind, run)"
+        )
+        .where("run IS NOT NULL")
+        .groupBy("driver_id", "kind", "run")
+        .agg(
+            *named(
+                length="count(*)",
+                first_result_id="min_by(result_id, seq)",
+                last_result_id="max_by(result_id, seq)",
+            )
+        )
+        .groupBy("driver_id", "kind")
+        .agg(*named(longest=longest))
+        .select("driver_id", "kind", "longest.*")
+    )
+
+
+def comebacks(entries: DataFrame, k: int) -> DataFrame:
+    """Each driver's `k` biggest climbs from grid to finish. A climb need not be positive."""
+    climbs = entries.where("gain IS NOT NULL")
+    best = top_per_group(climbs, "driver_id", "gain DESC, year, round, race_id, result_id", k)
+    return best.select("driver_id", "place", "result_id", "year", "race", "grid", "finish", "gain")

@@ -1,0 +1,116 @@
+"""Plans that check the archive before its figures are trusted."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lapledger.operators import audits, integrity
+from lapledger.operators.entries import race_entries
+from lapledger.plans.definitions import ENTRIES
+from lapledger.plans.slams import FASTEST_LAP_HOLDER_SQL
+from lapledger.settings import DEFAULTS, Settings
+from lapledger.sources.archive import Archive
+from lapledger.sources.versions import publish_table
+from lapledger.sources.workspace import scratch_folder
+
+
+def source_integrity_audit(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Counts of the raw rows that lookups would drop or that would be counted twice.
+
+    The failing rows are published to `output` as a quarantine. The source tables stay as they are.
+    """
+    archive = Archive.from_parquet(spark, data_dir)
+    failures = integrity.failing_rows(archive)
+    quarantine = publish_table(failures, output or scratch_folder(spark, "quarantine"))
+    return integrity.failure_counts(archive, quarantine)
+
+
+def _checks(table: str, key: str, **lookups: str) -> str:
+    failed = {"repeated_key": f"count(*) - count(DISTINCT ({key}))"}
+    for kind, known in {"race": "races", "driver": "drivers", **lookups}.items():
+        failed[f"unknown_{kind}"] = (
+            f"count(*) FILTER ({kind}_id NOT IN (SELECT {kind}_id FROM {known}))"
+        )
+    return " UNION ALL ".join(
+        f"""SELECT '{table}' AS table_name, '{check}' AS check_name, count(*) AS n_rows,
+                   {count} AS n_failed FROM {table}"""
+        for check, count in failed.items()
+    )
+
+
+SOURCE_INTEGRITY_AUDIT_SQL = f"""
+{_checks("results", "race_id, driver_id", constructor="constructors", status="status_codes")}
+UNION ALL {_checks("qualifying", "race_id, driver_id", constructor="constructors")}
+UNION ALL {_checks("lap_times", "race_id, driver_id, lap")}
+UNION ALL {_checks("pit_stops", "race_id, driver_id, stop")}
+UNION ALL {_checks("sprint_results", "race_id, driver_id")}
+UNION ALL {_checks("driver_standings", "race_id, driver_id")}"""
+
+
+def classification_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where retirements carry a finishing position, and how that would distort places gained."""
+    return audits.classification_audit(race_entries(Archive.from_parquet(spark, data_dir)))
+
+
+CLASSIFICATION_AUDIT_SQL = f"""
+WITH {ENTRIES}
+SELECT year, driver_id, count(position) FILTER (NOT classified) AS conflicts,
+       coalesce(sum(grid - finish), 0)::BIGINT AS net_gain,
+       coalesce(sum(grid - position), 0)::BIGINT AS naive_net_gain
+FROM entries GROUP BY year, driver_id"""
+
+
+def pole_definition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two meanings of pole reconciled: first on the grid, and first in qualifying."""
+    return audits.pole_audit(Archive.from_parquet(spark, data_dir))
+
+
+POLE_DEFINITION_AUDIT_SQL = f"""
+WITH {ENTRIES},
+on_pole AS (SELECT DISTINCT race_id, driver_id, true AS pole FROM entries WHERE grid = 1),
+on_top AS (SELECT DISTINCT race_id, driver_id, true AS top FROM qualifying WHERE position = 1),
+took_part AS (SELECT DISTINCT race_id, driver_id, true AS ran FROM qualifying)
+SELECT year, driver_id, count(pole) AS poles, count(top) AS fastest,
+       count(*) FILTER (pole AND top) AS kept, count(*) FILTER (pole IS NULL) AS forfeited,
+       count(*) FILTER (top IS NULL AND ran) AS inherited,
+       count(*) FILTER (ran IS NULL) AS unrecorded
+FROM on_pole FULL JOIN on_top USING (race_id, driver_id)
+LEFT JOIN took_part USING (race_id, driver_id) JOIN races USING (race_id)
+GROUP BY year, driver_id"""
+
+
+def fastest_lap_reconciliation(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The fastest lap derived from lap times against the one the results record, race by race."""
+    return audits.fastest_lap_audit(Archive.from_parquet(spark, data_dir), settings.slam_since)
+
+
+FASTEST_LAP_RECONCILIATION_SQL = f"""
+WITH ranks AS (
+    SELECT race_id, list(DISTINCT driver_id ORDER BY driver_id) AS ids
+    FROM results WHERE rank = 1 GROUP BY race_id)
+SELECT race_id, races.year, driver_id AS lap_driver_id, coalesce(ids, []) AS ranked,
+       CASE WHEN ids IS NULL THEN 'laps_only' WHEN driver_id IS NULL THEN 'rank_only'
+            WHEN list_contains(ids, driver_id) THEN 'agree' ELSE 'differ' END AS verdict
+FROM races LEFT JOIN ({FASTEST_LAP_HOLDER_SQL}) USING (race_id) LEFT JOIN ranks USING (race_id)
+WHERE races.year >= 1982 AND (driver_id IS NOT NULL OR ids IS NOT NULL)"""
+
+
+def era_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many races each source covers per season, to judge what compares across eras."""
+    return audits.era_coverage(Archive.from_parquet(spark, data_dir))
+
+
+ERA_COVERAGE_SQL = """
+SELECT year, count(*) AS races,
+       count(*) FILTER (race_id IN (SELECT race_id FROM results)) AS with_results,
+       count(*) FILTER (race_id IN (SELECT race_id FROM qualifying)) AS with_qualifying,
+       count(*) FILTER (race_id IN (SELECT race_id FROM lap_times)) AS with_laps,
+       count(*) FILTER (race_id IN (SELECT race_id FROM pit_stops)) AS with_pit_stops,
+       count(*) FILTER (race_id IN (SELECT race_id FROM sprint_results)) AS with_sprint,
+       count(*) FILTER (race_id IN (SELECT race_id FROM driver_standings)) AS with_standings,
+       count(*) FILTER (race_id IN (SELECT race_id FROM results WHERE rank = 1)) AS with_rank
+FROM races GROUP BY year"""

@@ -1,0 +1,101 @@
+"""Plans over whole careers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lapledger.operators import careers
+from lapledger.operators.championship import champion_years, final_standings
+from lapledger.operators.entries import race_entries
+from lapledger.operators.leading import laps_led
+from lapledger.operators.seasons import sprint_points
+from lapledger.plans.championship import CHAMPION_YEARS_SQL
+from lapledger.plans.definitions import ENTRIES, NAMES, half_even
+from lapledger.settings import DEFAULTS, Settings
+from lapledger.sources.archive import Archive
+
+
+def career_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every driver's races, wins, podiums, poles, points and laps led."""
+    archive = Archive.from_parquet(spark, data_dir)
+    led = laps_led(archive, settings.start_year)
+    return careers.career_totals(race_entries(archive), sprint_points(archive), led)
+
+
+CAREER_TOTALS_SQL = f"""
+WITH {ENTRIES}
+SELECT driver_id, count(*) AS races, count(*) FILTER (finish = 1) AS wins,
+       count(*) FILTER (finish <= 3) AS podiums, count(*) FILTER (grid = 1) AS poles,
+       count(*) FILTER (rank = 1) AS fastest_laps,
+       sum(points) + (SELECT coalesce(sum(points), 0) FROM sprint_results JOIN races USING (race_id)
+                      WHERE driver_id = e.driver_id) AS points,
+       (SELECT count(*) FROM lap_times JOIN races USING (race_id)
+        SEMI JOIN entries USING (year, driver_id)
+        WHERE position = 1 AND year >= 2015 AND driver_id = e.driver_id) AS laps_led,
+       count(*) FILTER (finish = 1 AND grid = 1) AS wins_from_pole,
+       count(*) FILTER (finish = 1 AND grid IS DISTINCT FROM 1) AS wins_off_pole
+FROM entries e GROUP BY driver_id"""
+
+
+def wins_by_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driver's wins by starting slot."""
+    return careers.wins_by_grid(race_entries(Archive.from_parquet(spark, data_dir)))
+
+
+WINS_BY_GRID_SQL = f"""
+WITH {ENTRIES}
+SELECT driver_id, grid, count(*) AS wins FROM entries
+WHERE finish = 1 AND grid IS NOT NULL GROUP BY driver_id, grid"""
+
+
+def top_six_finish_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driver's share of top-six finishes, which compares across points systems."""
+    entries = race_entries(Archive.from_parquet(spark, data_dir))
+    return careers.top_finish_rate(entries, 6).withColumnRenamed("top_finishes", "top_six")
+
+
+TOP_SIX_FINISH_RATE_SQL = f"""
+WITH {ENTRIES}
+SELECT driver_id, count(*) AS starts, count(*) FILTER (finish <= 6) AS top_six,
+       top_six / starts * 100 AS pct
+FROM entries GROUP BY driver_id"""
+
+
+def driver_profiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The leading race winners of all time, on measures that exist in every era."""
+    archive = Archive.from_parquet(spark, data_dir)
+    champions = champion_years(final_standings(archive))
+    return careers.driver_profiles(race_entries(archive), champions, archive.drivers, settings)
+
+
+def _rate(condition: str) -> str:
+    return half_even(f"count(*) FILTER ({condition}) / count(*) * 100", 1)
+
+
+DRIVER_PROFILES_SQL = f"""
+WITH {ENTRIES}, {NAMES},
+winners AS (
+    SELECT driver_id, count(*) FILTER (finish = 1) AS wins, count(*) AS starts,
+           min(year) || chr(8211) || max(year) AS span, min(year) AS era,
+           {_rate("finish = 1")} AS win, {_rate("grid = 1")} AS pole,
+           {_rate("finish <= 3")} AS podium, {_rate("points > 0")} AS points
+    FROM entries GROUP BY driver_id HAVING wins > 0 ORDER BY wins DESC, driver_id LIMIT 30)
+SELECT driver_id, row_number() OVER (ORDER BY win DESC, wins DESC, driver_id)::INT AS place,
+       driver, last, starts, span, era, driver_id = 830 AS is_focus, win, pole, podium, points,
+       coalesce(titles, 0) AS titles
+FROM winners LEFT JOIN names USING (driver_id) LEFT JOIN ({CHAMPION_YEARS_SQL}) USING (driver_id)"""
+
+
+def profile_axis_shares(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each leading winner's six profile measures as shares of the group's best."""
+    return careers.axis_shares(driver_profiles(spark, data_dir, settings))
+
+
+PROFILE_AXIS_SHARES_SQL = f"""
+SELECT *, value / nullif(max(value) OVER (PARTITION BY axis), 0) AS share
+FROM (SELECT driver_id, unnest(['starts', 'points', 'podium', 'pole', 'win', 'titles']) AS axis,
+             unnest([1, 2, 3, 4, 5, 6]) AS axis_order,
+             unnest([starts, points, podium, pole, win, titles]::DOUBLE[]) AS value
+      FROM ({DRIVER_PROFILES_SQL}))"""

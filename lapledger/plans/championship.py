@@ -1,0 +1,81 @@
+"""Plans over championship points and titles."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lapledger.operators import championship
+from lapledger.plans.definitions import LEDGER
+from lapledger.plans.results import RACE_LABELS_SQL
+from lapledger.settings import DEFAULTS, Settings
+from lapledger.sources.archive import Archive
+
+
+def running_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Race and sprint points per round, accumulated over each driver's season."""
+    archive = Archive.from_parquet(spark, data_dir)
+    return championship.running_points(championship.points_ledger(archive))
+
+
+RUNNING_POINTS_SQL = f"""
+WITH {LEDGER}
+SELECT year, driver_id, round, sum(points) AS points,
+       sum(sum(points)) OVER (PARTITION BY year, driver_id ORDER BY round) AS cum
+FROM ledger GROUP BY year, driver_id, round"""
+
+
+def dense_running_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every driver's total at every calendar round, carried across missed and future rounds."""
+    archive = Archive.from_parquet(spark, data_dir)
+    return championship.dense_running_points(championship.points_ledger(archive), archive.races)
+
+
+DENSE_RUNNING_POINTS_SQL = f"""
+WITH {LEDGER}
+SELECT year, driver_id, calendar.round,
+       coalesce(sum(points) FILTER (ledger.round <= calendar.round), 0) AS cum
+FROM ledger JOIN (SELECT DISTINCT year, round FROM races) calendar USING (year)
+GROUP BY year, driver_id, calendar.round"""
+
+
+def title_fight(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The title contenders' totals round by round, as aligned series for one season."""
+    return championship.title_fight(Archive.from_parquet(spark, data_dir), settings)
+
+
+TITLE_FIGHT_SQL = f"""
+WITH {LEDGER},
+contenders(slot, driver_id) AS (VALUES (1, 830::BIGINT), (2, 846), (3, 857)),
+series AS (
+    SELECT slot, round, race,
+           (SELECT coalesce(sum(points), 0) FROM ledger
+            WHERE year = 2025 AND driver_id = c.driver_id AND round <= labels.round) AS cum
+    FROM contenders c, ({RACE_LABELS_SQL}) labels WHERE year = 2025),
+lists AS (
+    SELECT slot, list(round ORDER BY round) AS rounds, list(race ORDER BY round) AS labels,
+           list(cum ORDER BY round) AS cum
+    FROM series GROUP BY slot)
+SELECT slot, driver_id, surname AS driver, driver_id = 830 AS is_focus,
+       coalesce(rounds, []) AS rounds, coalesce(labels, []) AS races, coalesce(cum, []) AS cum
+FROM contenders LEFT JOIN drivers USING (driver_id) LEFT JOIN lists USING (slot)"""
+
+
+def final_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each season's last published championship table."""
+    return championship.final_standings(Archive.from_parquet(spark, data_dir))
+
+
+FINAL_STANDINGS_SQL = """
+SELECT standing_id, year, round, race_id, driver_id, position
+FROM driver_standings JOIN races USING (race_id)
+QUALIFY round = max(round) OVER (PARTITION BY year)"""
+
+
+def champion_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each champion's number of titles and the years they were won."""
+    return championship.champion_years(final_standings(spark, data_dir))
+
+
+CHAMPION_YEARS_SQL = f"""
+SELECT driver_id, count(*) AS titles, list(year ORDER BY year) AS years
+FROM ({FINAL_STANDINGS_SQL}) WHERE position = 1 GROUP BY driver_id"""

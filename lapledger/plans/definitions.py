@@ -1,0 +1,72 @@
+"""Terms that the reference SQL of several plans shares.
+
+Beside most plans stands a `*_SQL` constant: the same result at the default settings, written for
+DuckDB in the plainest form there is, with all pairs listed and no care for scale. The tests hold
+each plan to it. Nothing here is used when a job runs.
+"""
+
+from __future__ import annotations
+
+
+def half_even(value: str, places: int) -> str:
+    """Round on the exact value of a double, as C's printf does."""
+    return f"(printf('%.{places}f', ({value})::DOUBLE)::DOUBLE + 0)"
+
+
+_SPACE = r"\s\x{0b}\x{85}\pZ"
+
+
+def _seconds(text: str) -> str:
+    clock = rf"^[{_SPACE}]*(?:([0-9]+):)?([0-9]+)\.([0-9]+)[{_SPACE}]*$"
+    minutes, seconds, thousandths = (
+        f"nullif(regexp_extract({text}, '{clock}', {group}), '')::DOUBLE" for group in (1, 2, 3)
+    )
+    return f"(coalesce({minutes}, 0) * 60 + {seconds}) + {thousandths} / 1000"
+
+
+NAMES = f"""names AS (
+    SELECT driver_id, forename || ' ' || surname AS driver,
+           regexp_extract_all(forename || ' ' || surname, '[^{_SPACE}]+')[-1] AS last
+    FROM drivers)"""
+
+ENTRIES = """entries AS (
+    SELECT result_id, race_id, driver_id, constructor_id, status_id, year, round, date,
+           races.name AS race, status, constructors.name AS team,
+           position, position_text, points, rank, nullif(grid, 0) AS grid,
+           coalesce(regexp_full_match(position_text, '[0-9]+'), false) AS classified,
+           CASE WHEN classified THEN try_cast(position_text AS INT) END AS finish
+    FROM results
+    JOIN races USING (race_id)
+    JOIN status_codes USING (status_id)
+    JOIN constructors USING (constructor_id))"""
+
+CAREER_ORDER = "PARTITION BY driver_id ORDER BY year, round, race_id, result_id"
+
+LEDGER = """ledger AS (
+    SELECT year, round, race_id, driver_id, points, is_sprint
+    FROM (SELECT race_id, driver_id, points, false AS is_sprint FROM results
+          UNION ALL SELECT race_id, driver_id, points, true FROM sprint_results)
+    JOIN races USING (race_id))"""
+
+PIT_LAPS = "pit_laps AS (SELECT DISTINCT race_id, driver_id, lap, true AS pitted FROM pit_stops)"
+
+# Each lap once, with whether the car pitted on it and on the lap numbered one lower.
+DISTINCT_LAPS = f"""{PIT_LAPS}, distinct_laps AS (
+    SELECT l.*, now.pitted IS NOT NULL AS pit_in, earlier.pitted IS NOT NULL AS after_stop
+    FROM (SELECT DISTINCT race_id, driver_id, lap, position, milliseconds FROM lap_times) l
+    LEFT JOIN pit_laps now USING (race_id, driver_id, lap)
+    LEFT JOIN pit_laps earlier
+      ON (earlier.race_id, earlier.driver_id, earlier.lap) = (l.race_id, l.driver_id, l.lap - 1))"""
+
+QUALIFYING_TIMES = f"""times AS (
+    SELECT qualify_id, race_id, year, constructor_id, driver_id, position,
+           {_seconds("q1")} AS q1s, {_seconds("q2")} AS q2s, {_seconds("q3")} AS q3s,
+           least(q1s, q2s, q3s) AS best
+    FROM qualifying JOIN races USING (race_id))"""
+
+PAIRS = f"""{QUALIFYING_TIMES}, pairs AS (
+    SELECT own.*, mate.qualify_id AS mate_qualify_id, mate.driver_id AS mate_id,
+           mate.position AS mate_position, coalesce(mate.position > own.position, false) AS ahead,
+           mate.q1s AS m1s, mate.q2s AS m2s, mate.q3s AS m3s, mate.best AS m_best
+    FROM times own JOIN times mate USING (race_id, constructor_id)
+    WHERE own.driver_id != mate.driver_id)"""

@@ -1,0 +1,219 @@
+"""Plans over positions lap by lap: leading, places gained and lost, and passes."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lapledger.keys import LAP, SEASON
+from lapledger.operators import laps, leading, overtakes, passes
+from lapledger.operators.entries import race_entries, scored_years
+from lapledger.operators.lookups import in_scope, with_calendar
+from lapledger.plans.definitions import DISTINCT_LAPS, ENTRIES, NAMES, PIT_LAPS, half_even
+from lapledger.settings import DEFAULTS, Settings
+from lapledger.sources.archive import Archive
+from lapledger.sources.workspace import materialize
+
+
+def scoped_laps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The laps of chosen drivers in one season and range of rounds, with calendar details."""
+    archive = Archive.from_parquet(spark, data_dir)
+    return in_scope(
+        with_calendar(archive.lap_times, archive.races),
+        settings.extract_drivers,
+        settings.extract_year,
+        settings.extract_rounds,
+    ).select(*LAP, "position", "milliseconds", "year", "round", "date", "race")
+
+
+SCOPED_LAPS_SQL = """
+SELECT race_id, driver_id, lap, position, milliseconds, year, round, date, name AS race
+FROM lap_times JOIN races USING (race_id)
+WHERE driver_id IN (830, 846, 857) AND year = 2025 AND round BETWEEN 13 AND 24"""
+
+
+def pit_lap_flags(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every lap marked as in-lap or out-lap, with the car's previous position."""
+    archive = Archive.from_parquet(spark, data_dir)
+    steps = laps.flagged_laps(archive.lap_times, archive.pit_stops)
+    return with_calendar(steps, archive.races, settings.start_year).select(
+        "year", *LAP, "position", "pit_in", "pit_out", "prev_position"
+    )
+
+
+PIT_LAP_FLAGS_SQL = f"""
+WITH {PIT_LAPS}
+SELECT year, race_id, driver_id, lap, position, pitted IS NOT NULL AS pit_in,
+       lag(pitted) OVER car IS NOT NULL AS pit_out, lag(position) OVER car AS prev_position
+FROM lap_times JOIN races USING (race_id) LEFT JOIN pit_laps USING (race_id, driver_id, lap)
+WHERE year >= 2015 WINDOW car AS (PARTITION BY race_id, driver_id ORDER BY lap)"""
+
+
+def clean_lap_deltas(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The places gained or lost on each lap, leaving out in-laps and out-laps."""
+    archive = Archive.from_parquet(spark, data_dir)
+    deltas = laps.clean_deltas(laps.flagged_laps(archive.lap_times, archive.pit_stops))
+    return with_calendar(deltas, archive.races, settings.start_year).select("year", *deltas.columns)
+
+
+CLEAN_LAP_DELTAS_SQL = f"""
+SELECT year, race_id, driver_id, lap, prev_position - position AS delta,
+       (abs(delta) + delta) // 2 AS gained, (abs(delta) - delta) // 2 AS lost
+FROM ({PIT_LAP_FLAGS_SQL}) WHERE prev_position IS NOT NULL AND NOT pit_in AND NOT pit_out"""
+
+
+def laps_led_share(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each driver's laps in the lead per season, and their share of all lead laps."""
+    archive = Archive.from_parquet(spark, data_dir)
+    return leading.lead_shares(leading.laps_led(archive, settings.start_year))
+
+
+LAPS_LED_SHARE_SQL = f"""
+SELECT *, {half_even("laps_led / season_lead_laps * 100", 1)} AS pct
+FROM (SELECT year, driver_id, count(*) AS laps_led,
+             (sum(count(*)) OVER (PARTITION BY year))::BIGINT AS season_lead_laps
+      FROM lap_times JOIN races USING (race_id)
+      WHERE year >= 2015 AND position = 1 GROUP BY year, driver_id)"""
+
+
+def top_lap_leaders(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The drivers who led most laps in each season that has results."""
+    archive = Archive.from_parquet(spark, data_dir)
+    led = leading.laps_led(archive, settings.start_year)
+    years = scored_years(race_entries(archive), settings.start_year)
+    return leading.top_lap_leaders(led, years, archive.drivers, settings)
+
+
+TOP_LAP_LEADERS_SQL = f"""
+WITH {ENTRIES}, {NAMES}
+SELECT year, row_number() OVER (PARTITION BY year ORDER BY laps_led DESC, driver_id)::INT AS place,
+       driver_id, driver, laps_led, pct, driver_id = 830 AS is_focus
+FROM ({LAPS_LED_SHARE_SQL}) LEFT JOIN names USING (driver_id)
+WHERE year IN (SELECT year FROM entries) QUALIFY place <= 5"""
+
+
+def lead_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every race cut into unbroken spells in the lead."""
+    return leading.lead_spells(Archive.from_parquet(spark, data_dir))
+
+
+LEAD_SPELLS_SQL = """
+WITH led AS (
+    SELECT *, lap - row_number() OVER (PARTITION BY race_id, driver_id ORDER BY lap) AS run
+    FROM (SELECT DISTINCT race_id, driver_id, lap FROM lap_times WHERE position = 1)),
+spells AS (
+    SELECT race_id, driver_id, min(lap) AS first_lap, max(lap) AS last_lap, count(*)::INT AS laps
+    FROM led GROUP BY race_id, driver_id, run),
+lengths AS (SELECT race_id, max(lap) AS n_laps FROM lap_times GROUP BY race_id)
+SELECT race_id,
+       row_number() OVER (PARTITION BY race_id ORDER BY first_lap, driver_id)::INT AS spell,
+       year, driver_id, first_lap, last_lap, laps, last_lap = n_laps AS to_flag
+FROM spells JOIN races USING (race_id) JOIN lengths USING (race_id)"""
+
+
+def places_moved(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The places each driver gained and lost on track per season, as a proxy for overtakes."""
+    return overtakes.places_moved(Archive.from_parquet(spark, data_dir), settings.start_year)
+
+
+PLACES_MOVED_SQL = f"""
+SELECT * FROM (
+    SELECT year, driver_id, coalesce(sum(gained), 0)::BIGINT AS gained,
+           coalesce(sum(lost), 0)::BIGINT AS lost
+    FROM ({CLEAN_LAP_DELTAS_SQL}) GROUP BY year, driver_id)
+JOIN (SELECT year, driver_id, count(DISTINCT race_id) AS starts
+      FROM lap_times JOIN races USING (race_id) GROUP BY year, driver_id) USING (year, driver_id)"""
+
+
+def _pool(archive: Archive, settings: Settings) -> DataFrame:
+    moved = overtakes.places_moved(archive, settings.start_year)
+    return overtakes.overtake_pool(moved, race_entries(archive), settings.min_starts)
+
+
+def overtake_pool(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each season's regular starters ranked by places gained, with ratio and mean grid slot."""
+    pool = materialize(_pool(Archive.from_parquet(spark, data_dir), settings))
+    return overtakes.ranked_by_gain(pool).select(
+        *SEASON, "gained", "lost", "starts", "ratio", "avg_grid", "place", "pool"
+    )
+
+
+OVERTAKE_POOL_SQL = f"""
+WITH {ENTRIES},
+grids AS (SELECT year, driver_id, avg(grid) AS avg_grid FROM entries GROUP BY year, driver_id)
+SELECT year, driver_id, gained, lost, starts, gained / nullif(lost, 0) AS ratio, avg_grid,
+       row_number() OVER (PARTITION BY year ORDER BY gained DESC, driver_id) AS place,
+       count(*) OVER (PARTITION BY year) AS pool
+FROM ({PLACES_MOVED_SQL}) LEFT JOIN grids USING (year, driver_id) WHERE starts >= 10"""
+
+_LEADERBOARD = f"""driver_id, driver, gained, lost, {half_even("p.ratio", 2)} AS ratio,
+    {half_even("avg_grid", 1)} AS avg_grid, driver_id = 830 AS is_focus
+FROM ({OVERTAKE_POOL_SQL}) p LEFT JOIN names USING (driver_id)"""
+
+
+def overtakes_by_volume(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each season's biggest gainers of places on track, always showing the focus driver."""
+    archive = Archive.from_parquet(spark, data_dir)
+    ranked = overtakes.ranked_by_gain(materialize(_pool(archive, settings)))
+    return overtakes.leaders_by_volume(ranked, archive.drivers, settings)
+
+
+OVERTAKES_BY_VOLUME_SQL = f"""
+WITH {NAMES} SELECT year, place, {_LEADERBOARD} WHERE place <= 10 OR driver_id = 830"""
+
+
+def overtakes_by_ratio(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each season's drivers with most places gained per place lost."""
+    archive = Archive.from_parquet(spark, data_dir)
+    return overtakes.leaders_by_ratio(_pool(archive, settings), archive.drivers, settings)
+
+
+OVERTAKES_BY_RATIO_SQL = f"""
+WITH {NAMES}
+SELECT * FROM (
+    SELECT year,
+           row_number() OVER (PARTITION BY year ORDER BY p.ratio DESC NULLS LAST, driver_id) AS place,
+           {_LEADERBOARD})
+WHERE place <= 8"""
+
+
+def gain_breakdown(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each driver's net places per season, split into the start, racing laps and pit cycles."""
+    return overtakes.gain_breakdown(Archive.from_parquet(spark, data_dir), settings.start_year)
+
+
+GAIN_BREAKDOWN_SQL = f"""
+WITH {DISTINCT_LAPS},
+grids AS (
+    SELECT race_id, driver_id, nullif(grid, 0) AS grid FROM results
+    QUALIFY row_number() OVER (PARTITION BY race_id, driver_id ORDER BY result_id) = 1),
+steps AS (
+    SELECT *, lag(position) OVER car - position AS step, pit_in OR lag(pit_in) OVER car AS in_pits
+    FROM distinct_laps WINDOW car AS (PARTITION BY race_id, driver_id ORDER BY lap))
+SELECT year, driver_id,
+       coalesce(sum(grid - position) FILTER (lap = 1), 0)::BIGINT AS start_net,
+       coalesce(sum(step) FILTER (NOT in_pits), 0)::BIGINT AS track_net,
+       coalesce(sum(step) FILTER (in_pits), 0)::BIGINT AS pit_net
+FROM steps JOIN races USING (race_id) LEFT JOIN grids USING (race_id, driver_id)
+WHERE year >= 2015 GROUP BY year, driver_id"""
+
+
+def on_track_passes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who passed whom on which lap, leaving out swaps caused by pit stops or retirements."""
+    return passes.on_track_passes(Archive.from_parquet(spark, data_dir))
+
+
+ON_TRACK_PASSES_SQL = f"""
+WITH {DISTINCT_LAPS},
+racing AS (
+    SELECT now.*, earlier.position AS was
+    FROM distinct_laps now JOIN distinct_laps earlier USING (race_id, driver_id)
+    WHERE earlier.lap = now.lap - 1 AND NOT now.pit_in AND NOT now.after_stop)
+SELECT race_id, lap, a.driver_id, b.driver_id AS passed_id, year, a.position
+FROM racing a JOIN racing b USING (race_id, lap) JOIN races USING (race_id)
+WHERE a.was > b.was AND a.position < b.position"""

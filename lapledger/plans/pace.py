@@ -1,0 +1,84 @@
+"""Plans over lap times: the race trace, stints, teammate pace and sketches of the lap table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lapledger.operators import pace, sketches
+from lapledger.plans.definitions import DISTINCT_LAPS
+from lapledger.sources.archive import Archive
+from lapledger.sources.versions import publish_table
+from lapledger.sources.workspace import scratch_folder
+
+_CLEAN = "lap > 1 AND milliseconds IS NOT NULL AND NOT pit_in AND NOT after_stop"
+
+
+def gap_to_leader(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every car's elapsed time on every lap, and its gaps to the leader and the car ahead."""
+    return pace.race_trace(Archive.from_parquet(spark, data_dir).lap_times)
+
+
+GAP_TO_LEADER_SQL = f"""
+WITH {DISTINCT_LAPS},
+elapsed AS (
+    SELECT race_id, driver_id, lap,
+           CASE WHEN count(milliseconds) FILTER (lap >= 1) OVER car = lap
+                THEN sum(milliseconds) FILTER (lap >= 1) OVER car END::BIGINT AS elapsed_ms
+    FROM distinct_laps WINDOW car AS (PARTITION BY race_id, driver_id ORDER BY lap))
+SELECT *, elapsed_ms - min(elapsed_ms) OVER (PARTITION BY race_id, lap) AS gap_ms,
+       elapsed_ms - lag(elapsed_ms) OVER (PARTITION BY race_id, lap
+                                          ORDER BY elapsed_ms NULLS LAST, driver_id) AS interval_ms
+FROM elapsed"""
+
+
+def stint_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each car's race split into stints between pit stops, with its pace in each."""
+    return pace.stint_pace(Archive.from_parquet(spark, data_dir))
+
+
+STINT_PACE_SQL = f"""
+WITH {DISTINCT_LAPS},
+stinted AS (
+    SELECT *, CASE WHEN {_CLEAN} THEN milliseconds END AS clean_ms,
+           (SELECT count(*) + 1 FROM pit_laps p
+            WHERE p.race_id = l.race_id AND p.driver_id = l.driver_id AND p.lap < l.lap) AS stint
+    FROM distinct_laps l)
+SELECT race_id, driver_id, stint::INT AS stint, min(lap) AS first_lap, max(lap) AS last_lap,
+       count(*) AS laps, count(clean_ms) AS clean_laps, min(clean_ms) AS best_ms,
+       median(clean_ms::DOUBLE) AS median_ms
+FROM stinted GROUP BY race_id, driver_id, stint"""
+
+
+def teammate_race_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The median lap-time gap between teammates per season, on laps both ran cleanly."""
+    return pace.teammate_race_pace(Archive.from_parquet(spark, data_dir))
+
+
+TEAMMATE_RACE_PACE_SQL = f"""
+WITH {DISTINCT_LAPS},
+clean AS (SELECT * FROM distinct_laps WHERE {_CLEAN}),
+mates AS (
+    SELECT DISTINCT race_id, a.driver_id, b.driver_id AS mate_id
+    FROM results a JOIN results b USING (race_id, constructor_id) WHERE a.driver_id != b.driver_id),
+gaps AS (
+    SELECT mates.*, own.milliseconds - mate.milliseconds AS gap
+    FROM mates JOIN clean own USING (race_id, driver_id)
+    JOIN clean mate ON (mate.race_id, mate.driver_id, mate.lap) = (own.race_id, mate_id, own.lap))
+SELECT year, driver_id, mate_id, count(DISTINCT race_id) AS races, count(*) AS laps,
+       count(*) FILTER (gap < 0) AS faster, median(gap::DOUBLE) AS median_gap_ms
+FROM gaps JOIN races USING (race_id) GROUP BY year, driver_id, mate_id"""
+
+
+def lap_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spread of each driver's pace per season, as estimated quantiles of time lost."""
+    return sketches.deficit_quantiles(Archive.from_parquet(spark, data_dir))
+
+
+def lap_starts_estimate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Estimated distinct drivers and starts per season, decade and overall.
+
+    One small summary per season is published to `output`, and every estimate is made from those.
+    """
+    summaries = sketches.season_sketches(Archive.from_parquet(spark, data_dir))
+    stored = publish_table(summaries, output or scratch_folder(spark, "season-sketches"))
+    return sketches.period_estimates(stored)

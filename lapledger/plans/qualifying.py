@@ -1,0 +1,129 @@
+"""Plans over qualifying, alone and against teammates."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lapledger.operators import qualifying, teammates
+from lapledger.plans.definitions import NAMES, PAIRS, QUALIFYING_TIMES, half_even
+from lapledger.sources.archive import Archive
+
+
+def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qualifying.qualifying_rows(Archive.from_parquet(spark, data_dir))
+
+
+def qualifying_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The qualifying time texts as seconds, with each car's best of the weekend."""
+    return qualifying.with_seconds(_rows(spark, data_dir)).select(
+        "qualify_id", "race_id", "year", "driver_id", "q1s", "q2s", "q3s", "best"
+    )
+
+
+QUALIFYING_SECONDS_SQL = f"""
+WITH {QUALIFYING_TIMES} SELECT qualify_id, race_id, year, driver_id, q1s, q2s, q3s, best FROM times"""
+
+
+def qualifying_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driver's first places and mean place in qualifying per season."""
+    return qualifying.qualifying_summary(_rows(spark, data_dir))
+
+
+QUALIFYING_SUMMARY_SQL = """
+SELECT year, driver_id, count(*) FILTER (position = 1) AS fastest_quali, avg(position) AS avg_quali
+FROM qualifying JOIN races USING (race_id) GROUP BY year, driver_id"""
+
+
+def teammate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every qualifying result beside those of the team's other cars, with who was ahead."""
+    return teammates.teammate_pairs(_rows(spark, data_dir))
+
+
+TEAMMATE_PAIRS_SQL = f"""
+WITH {PAIRS}
+SELECT qualify_id, mate_qualify_id, race_id, year, constructor_id, driver_id, mate_id, position,
+       mate_position, ahead
+FROM pairs"""
+
+
+def teammate_h2h(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driver's qualifying record against teammates per season."""
+    archive = Archive.from_parquet(spark, data_dir)
+    return teammates.teammate_records(qualifying.qualifying_rows(archive), archive.drivers)
+
+
+TEAMMATE_H2H_SQL = f"""
+WITH {PAIRS}, {NAMES}
+SELECT year, pairs.driver_id, count(*) AS h2h_n, count(*) FILTER (ahead) AS h2h_won,
+       {half_even("h2h_won / h2h_n * 100", 0)}::INT AS h2h_pct,
+       list_sort(list_distinct(list(driver))) AS teammates
+FROM pairs LEFT JOIN names ON names.driver_id = mate_id GROUP BY year, pairs.driver_id"""
+
+
+def fastest_teammate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driver's qualifying times beside their fastest teammate's, weekend by weekend."""
+    return teammates.fastest_teammate(_rows(spark, data_dir))
+
+
+def _first_set(time: str) -> str:
+    order = "m_best, mate_id, mate_qualify_id, qualify_id"
+    return f"first({time} ORDER BY {order}) FILTER ({time} IS NOT NULL)"
+
+
+FASTEST_TEAMMATE_SQL = f"""
+WITH {PAIRS}
+SELECT race_id, driver_id, year, {_first_set("mate_id")} AS mate_id,
+       {_first_set("q1s")} AS own_q1, {_first_set("q2s")} AS own_q2,
+       {_first_set("q3s")} AS own_q3, {_first_set("best")} AS own_best,
+       {_first_set("m1s")} AS mate_q1, {_first_set("m2s")} AS mate_q2,
+       {_first_set("m3s")} AS mate_q3, {_first_set("m_best")} AS mate_best
+FROM pairs WHERE best IS NOT NULL AND m_best IS NOT NULL GROUP BY race_id, driver_id, year"""
+
+
+def same_session_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each weekend's qualifying gap to the teammate, in the deepest session both cars ran."""
+    return teammates.same_session_gaps(fastest_teammate(spark, data_dir))
+
+
+SAME_SESSION_GAP_SQL = f"""
+SELECT race_id, driver_id, year,
+       CASE WHEN own_q3 IS NOT NULL AND mate_q3 IS NOT NULL THEN 'q3'
+            WHEN own_q2 IS NOT NULL AND mate_q2 IS NOT NULL THEN 'q2'
+            WHEN own_q1 IS NOT NULL AND mate_q1 IS NOT NULL THEN 'q1' END AS session,
+       CASE session WHEN 'q3' THEN own_q3 - mate_q3 WHEN 'q2' THEN own_q2 - mate_q2
+                    WHEN 'q1' THEN own_q1 - mate_q1 END AS gap,
+       own_best - mate_best AS gap_best_of_weekend
+FROM ({FASTEST_TEAMMATE_SQL})"""
+
+
+def qualifying_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driver's median qualifying gap per season, like for like and by best lap."""
+    return teammates.median_gaps(same_session_gap(spark, data_dir))
+
+
+def _median(value: str) -> str:
+    ordered = f"list({value} ORDER BY {value})"
+    return f"({ordered}[(count(*) + 1) // 2] + {ordered}[count(*) // 2 + 1]) / 2"
+
+
+QUALIFYING_GAP_SQL = f"""
+SELECT year, driver_id, count(*) AS gap_n, {_median("gap")} AS gap_median,
+       {_median("gap_best_of_weekend")} AS gap_best_median
+FROM ({SAME_SESSION_GAP_SQL}) WHERE gap IS NOT NULL GROUP BY year, driver_id"""
+
+
+def deeper_session_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each driver set a time in a later qualifying session than any teammate."""
+    return teammates.deeper_session_rates(fastest_teammate(spark, data_dir))
+
+
+DEEPER_SESSION_RATE_SQL = f"""
+WITH {PAIRS},
+depths AS (
+    SELECT year, driver_id,
+           max(CASE WHEN q3s IS NOT NULL THEN 3 WHEN q2s IS NOT NULL THEN 2 ELSE 1 END) AS own,
+           max(CASE WHEN m3s IS NOT NULL THEN 3 WHEN m2s IS NOT NULL THEN 2 ELSE 1 END) AS mate
+    FROM pairs WHERE best IS NOT NULL AND m_best IS NOT NULL GROUP BY year, driver_id, race_id)
+SELECT year, driver_id, count(*) AS weekends, count(*) FILTER (own > mate) AS deeper,
+       deeper / weekends * 100 AS pct
+FROM depths GROUP BY year, driver_id"""

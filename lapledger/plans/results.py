@@ -1,0 +1,148 @@
+"""Plans over single race entries, the calendar and the driver list."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lapledger.operators import entries, lookups, timeline
+from lapledger.plans.definitions import CAREER_ORDER, ENTRIES, NAMES
+from lapledger.settings import DEFAULTS, Settings
+from lapledger.sources.archive import Archive
+
+
+def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return entries.race_entries(Archive.from_parquet(spark, data_dir))
+
+
+def result_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every result with its race, status and team, its finish and the places it gained."""
+    return _entries(spark, data_dir).select(
+        "result_id",
+        "race_id",
+        "driver_id",
+        "year",
+        "round",
+        "date",
+        "race",
+        "status",
+        "team",
+        "classified",
+        "finish",
+        "grid",
+        "gain",
+        "points",
+        "fastest_lap",
+        "won",
+    )
+
+
+RESULT_ENTRIES_SQL = f"""
+WITH {ENTRIES}
+SELECT result_id, race_id, driver_id, year, round, date, race, status, team, classified, finish,
+       grid, grid - finish AS gain, points, coalesce(rank = 1, false) AS fastest_lap,
+       coalesce(position_text = '1', false) AS won
+FROM entries"""
+
+
+def scored_years(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The seasons that have results, and the date the data runs through."""
+    return entries.scored_years(_entries(spark, data_dir), settings.start_year)
+
+
+SCORED_YEARS_SQL = f"""
+WITH {ENTRIES}
+SELECT DISTINCT year, (SELECT max(date) FROM entries) AS through FROM entries WHERE year >= 2015"""
+
+
+def driver_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The display name and short label of every driver."""
+    return lookups.driver_names(Archive.from_parquet(spark, data_dir).drivers)
+
+
+DRIVER_NAMES_SQL = f"WITH {NAMES} SELECT * FROM names"
+
+
+def race_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One short chart label for each round of the calendar."""
+    return lookups.race_labels(Archive.from_parquet(spark, data_dir).races)
+
+
+RACE_LABELS_SQL = """
+SELECT year, round, replace(name, ' Grand Prix', '') AS race FROM races
+QUALIFY row_number() OVER (PARTITION BY year, round ORDER BY race_id) = 1"""
+
+
+def race_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every driver's entries, numbered in calendar order."""
+    return timeline.race_timeline(_entries(spark, data_dir))
+
+
+RACE_TIMELINE_SQL = f"""
+WITH {ENTRIES}
+SELECT driver_id, row_number() OVER ({CAREER_ORDER}) AS seq, result_id, year, round, race, grid,
+       finish, points, status, classified
+FROM entries"""
+
+
+def comebacks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each driver's biggest climbs from grid to finish."""
+    return timeline.comebacks(_entries(spark, data_dir), settings.top_comebacks)
+
+
+COMEBACKS_SQL = f"""
+WITH {ENTRIES}
+SELECT driver_id,
+       row_number() OVER (PARTITION BY driver_id
+                          ORDER BY grid - finish DESC, year, round, race_id, result_id)::INT AS place,
+       result_id, year, race, grid, finish, grid - finish AS gain
+FROM entries WHERE grid - finish IS NOT NULL QUALIFY place <= 8"""
+
+
+def driver_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driver's longest runs of wins, podiums and classified finishes."""
+    return timeline.longest_streaks(_entries(spark, data_dir))
+
+
+DRIVER_STREAKS_SQL = f"""
+WITH {ENTRIES},
+numbered AS (SELECT *, row_number() OVER ({CAREER_ORDER}) AS seq FROM entries),
+hits AS (
+    SELECT *, seq - row_number() OVER (PARTITION BY driver_id, kind ORDER BY seq) AS run
+    FROM (SELECT *, 'win' AS kind FROM numbered WHERE finish = 1
+          UNION ALL SELECT *, 'podium' FROM numbered WHERE finish <= 3
+          UNION ALL SELECT *, 'finish' FROM numbered WHERE classified))
+SELECT driver_id, kind, count(*) AS length, arg_min(result_id, seq) AS first_result_id,
+       arg_max(result_id, seq) AS last_result_id
+FROM hits GROUP BY driver_id, kind, run
+QUALIFY row_number() OVER (PARTITION BY driver_id, kind ORDER BY count(*) DESC, min(seq)) = 1"""
+
+
+def rolling_form(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every driver's form over their last few entries, along the whole career."""
+    return timeline.rolling_form(_entries(spark, data_dir), settings.form_entries)
+
+
+ROLLING_FORM_SQL = f"""
+WITH {ENTRIES}
+SELECT result_id, driver_id, year, round, (count(*) OVER recent)::INT AS n,
+       sum(points) OVER recent AS points,
+       (count(*) FILTER (NOT classified) OVER recent)::INT AS dnf,
+       avg(finish) OVER recent AS avg_finish
+FROM entries WINDOW recent AS ({CAREER_ORDER} ROWS 4 PRECEDING)"""
+
+
+def retirement_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-finishes by decade and cause, to show how far finishing rates reflect an era."""
+    return entries.retirement_causes(_entries(spark, data_dir))
+
+
+RETIREMENT_CAUSES_SQL = f"""
+WITH {ENTRIES},
+dated AS (SELECT *, year // 10 * 10 AS decade FROM entries),
+decades AS (
+    SELECT decade, count(*) AS all_entries, count(*) FILTER (NOT classified) AS all_dnf
+    FROM dated GROUP BY decade)
+SELECT decade, status_id, status, count(*) AS dnf, count(*) / all_dnf * 100 AS pct_of_dnf,
+       count(*) / all_entries * 100 AS pct_of_entries
+FROM dated JOIN decades USING (decade) WHERE NOT classified
+GROUP BY decade, status_id, status, all_dnf, all_entries"""

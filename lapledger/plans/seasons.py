@@ -1,0 +1,146 @@
+"""Plans that summarise the seasons of drivers and teams."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lapledger.operators import seasons
+from lapledger.operators.entries import race_entries
+from lapledger.operators.leading import laps_led
+from lapledger.operators.overtakes import places_moved
+from lapledger.plans.definitions import ENTRIES, half_even
+from lapledger.plans.laps import LAPS_LED_SHARE_SQL, PLACES_MOVED_SQL
+from lapledger.plans.qualifying import QUALIFYING_GAP_SQL, QUALIFYING_SUMMARY_SQL, TEAMMATE_H2H_SQL
+from lapledger.settings import DEFAULTS, Settings
+from lapledger.sources.archive import Archive
+from lapledger.sources.versions import publish_table
+from lapledger.sources.workspace import scratch_folder
+
+
+def sprint_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driver's sprint points per season."""
+    return seasons.sprint_points(Archive.from_parquet(spark, data_dir))
+
+
+SPRINT_POINTS_SQL = """
+SELECT year, driver_id, sum(points) AS sprint_points
+FROM sprint_results JOIN races USING (race_id) GROUP BY year, driver_id"""
+
+
+def season_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driver's wins, podiums, poles, retirements, points and averages per season."""
+    return seasons.season_results(race_entries(Archive.from_parquet(spark, data_dir)))
+
+
+SEASON_RESULTS_SQL = f"""
+WITH {ENTRIES}
+SELECT year, driver_id, string_agg(DISTINCT team, ' / ' ORDER BY team) AS team, count(*) AS races,
+       count(*) FILTER (finish = 1) AS wins, count(*) FILTER (finish <= 3) AS podiums,
+       count(*) FILTER (grid = 1) AS poles, count(*) FILTER (NOT classified) AS dnf,
+       count(*) FILTER (rank = 1) AS fastest_laps, sum(points) AS race_points,
+       {half_even("count(*) FILTER (classified) / count(*) * 100", 1)} AS finish_rate,
+       {half_even("sum(grid) / count(grid)", 2)} AS avg_grid,
+       {half_even("sum(finish) / count(finish)", 2)} AS avg_finish,
+       coalesce(sum(grid - finish), 0)::BIGINT AS net_gain
+FROM entries GROUP BY year, driver_id"""
+
+
+def season_table(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
+    """Results, sprint, lap and teammate measures for every driver and season.
+
+    The table is published to `output` in place of the earlier build, and returned as stored.
+    """
+    archive, since = Archive.from_parquet(spark, data_dir), settings.start_year
+    led, moved = laps_led(archive, since), places_moved(archive, since)
+    table = seasons.season_table(archive, led, moved, since)
+    return publish_table(table, output or scratch_folder(spark, "season-table"))
+
+
+SEASON_TABLE_SQL = f"""
+WITH led AS ({LAPS_LED_SHARE_SQL})
+SELECT year, driver_id, team, r.races, wins, podiums, poles,
+       coalesce(fastest_quali, 0) AS fastest_quali,
+       race_points + coalesce(sprint_points, 0) AS points, race_points,
+       coalesce(sprint_points, 0) AS sprint_points, dnf, finish_rate, avg_grid, avg_finish,
+       {half_even("avg_quali", 2)} AS avg_quali, net_gain, fastest_laps,
+       coalesce(laps_led, 0) AS laps_led,
+       (SELECT coalesce(sum(laps_led), 0)::BIGINT FROM led WHERE year = r.year) AS season_lead_laps,
+       coalesce(pct, 0) AS pct_laps_led, coalesce(gained, 0) AS gained, coalesce(lost, 0) AS lost,
+       {half_even("gained / nullif(lost, 0)", 2)} AS gain_ratio,
+       coalesce(h2h_n, 0) AS h2h_n, coalesce(h2h_won, 0) AS h2h_won, h2h_pct,
+       coalesce(teammates, []) AS teammates, {half_even("gap_median", 3)} AS quali_gap_s,
+       coalesce(gap_n, 0) AS quali_gap_n, {half_even("gap_best_median", 3)} AS quali_gap_best_s
+FROM ({SEASON_RESULTS_SQL}) r
+LEFT JOIN ({SPRINT_POINTS_SQL}) USING (year, driver_id)
+LEFT JOIN ({QUALIFYING_SUMMARY_SQL}) USING (year, driver_id)
+LEFT JOIN led USING (year, driver_id)
+LEFT JOIN ({PLACES_MOVED_SQL}) USING (year, driver_id)
+LEFT JOIN ({TEAMMATE_H2H_SQL}) USING (year, driver_id)
+LEFT JOIN ({QUALIFYING_GAP_SQL}) USING (year, driver_id)
+WHERE year >= 2015"""
+
+
+def season_split(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The first and the second half of each driver's season, side by side."""
+    archive = Archive.from_parquet(spark, data_dir)
+    return seasons.season_split(archive, settings.segments, settings.start_year)
+
+
+_IN_HALF = """year = h.year AND driver_id = h.driver_id
+    AND round BETWEEN h.half * 12 - 11 AND h.half * 12"""
+
+_HALF_POINTS = f"""coalesce(sum(e.points), 0) + (
+    SELECT coalesce(sum(points), 0) FROM sprint_results JOIN races USING (race_id) WHERE {_IN_HALF})"""
+
+SEASON_SPLIT_SQL = f"""
+WITH {ENTRIES},
+halves AS (SELECT DISTINCT year, driver_id, unnest([1, 2]) AS half FROM entries WHERE year >= 2015)
+SELECT h.year, h.driver_id, half, count(result_id) AS races, count(*) FILTER (finish = 1) AS wins,
+       count(*) FILTER (finish <= 3) AS podiums, count(*) FILTER (NOT classified) AS dnf,
+       {half_even(_HALF_POINTS, 1)} AS points,
+       {half_even("sum(finish) / count(finish)", 2)} AS avg_finish,
+       {half_even("sum(grid) / count(grid)", 2)} AS avg_grid,
+       (SELECT count(*) FROM lap_times JOIN races USING (race_id)
+        WHERE position = 1 AND {_IN_HALF}) AS laps_led
+FROM halves h LEFT JOIN entries e
+  ON e.year = h.year AND e.driver_id = h.driver_id AND e.round BETWEEN half * 12 - 11 AND half * 12
+GROUP BY h.year, h.driver_id, half"""
+
+
+def season_trends(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Change in win rate beside change in head-to-head, to tell a car's decline from a driver's."""
+    return seasons.season_trends(Archive.from_parquet(spark, data_dir), settings.start_year)
+
+
+SEASON_TRENDS_SQL = f"""
+WITH rates AS (
+    SELECT year, driver_id, wins / r.races * 100 AS win_pct, h2h_won / h2h_n * 100 AS h2h_pct
+    FROM ({SEASON_RESULTS_SQL}) r LEFT JOIN ({TEAMMATE_H2H_SQL}) USING (year, driver_id)
+    WHERE year >= 2015)
+SELECT now.*, now.win_pct - earlier.win_pct AS win_change,
+       now.h2h_pct - earlier.h2h_pct AS h2h_change
+FROM rates now
+LEFT JOIN rates earlier ON earlier.driver_id = now.driver_id AND earlier.year = now.year - 1"""
+
+
+def team_season_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's season, from its drivers' results, sprints and laps."""
+    return seasons.team_season_table(Archive.from_parquet(spark, data_dir))
+
+
+TEAM_SEASON_TABLE_SQL = f"""
+WITH {ENTRIES},
+seats AS (
+    SELECT race_id, driver_id, year, constructor_id FROM entries
+    QUALIFY row_number() OVER (PARTITION BY race_id, driver_id ORDER BY result_id) = 1)
+SELECT year, constructor_id, team, count(*) AS entries, count(DISTINCT driver_id) AS drivers,
+       count(*) FILTER (finish = 1) AS wins, count(*) FILTER (finish <= 3) AS podiums,
+       count(*) FILTER (grid = 1) AS poles, count(*) FILTER (NOT classified) AS dnf,
+       sum(points) AS race_points,
+       (SELECT coalesce(sum(points), 0) FROM sprint_results JOIN seats USING (race_id, driver_id)
+        WHERE year = e.year AND constructor_id = e.constructor_id) AS sprint_points,
+       (SELECT count(*) FROM lap_times JOIN seats USING (race_id, driver_id)
+        WHERE position = 1 AND year = e.year AND constructor_id = e.constructor_id) AS laps_led
+FROM entries e GROUP BY year, constructor_id, team"""

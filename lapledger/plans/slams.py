@@ -1,0 +1,135 @@
+"""Plans over grand slams and their ingredients."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lapledger.operators import slams
+from lapledger.operators.lookups import with_calendar
+from lapledger.plans.definitions import ENTRIES, NAMES
+from lapledger.settings import DEFAULTS, Settings
+from lapledger.sources.archive import Archive
+from lapledger.sources.workspace import materialize
+
+
+def _race_records(spark: SparkSession, data_dir: str, since: int) -> DataFrame:
+    archive = Archive.from_parquet(spark, data_dir)
+    records = slams.race_lap_records(slams.car_lap_records(archive.lap_times))
+    return with_calendar(records, archive.races, since)
+
+
+_LENGTHS = """lengths AS (
+    SELECT race_id, year, max(lap) AS n_laps FROM lap_times JOIN races USING (race_id)
+    WHERE year >= 1982 GROUP BY race_id, year)"""
+
+
+def fastest_lap_holder(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each race's length and fastest lap, from the lap table."""
+    return _race_records(spark, data_dir, settings.slam_since).select(
+        "race_id", "year", "n_laps", "fastest.driver_id", "fastest.lap", "fastest.milliseconds"
+    )
+
+
+FASTEST_LAP_HOLDER_SQL = f"""
+WITH {_LENGTHS},
+quickest AS (
+    SELECT * FROM lap_times WHERE milliseconds IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY race_id ORDER BY milliseconds, lap, driver_id) = 1)
+SELECT race_id, year, n_laps, driver_id, lap, milliseconds
+FROM lengths LEFT JOIN quickest USING (race_id)"""
+
+
+def led_every_lap(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The drivers who led a race from its first lap to its last."""
+    return _race_records(spark, data_dir, settings.slam_since).selectExpr(
+        "race_id", "explode(led_throughout) AS driver_id", "year", "n_laps"
+    )
+
+
+LED_EVERY_LAP_SQL = f"""
+WITH {_LENGTHS}
+SELECT race_id, driver_id, year, n_laps FROM lap_times JOIN lengths USING (race_id)
+WHERE position = 1 GROUP BY race_id, driver_id, year, n_laps
+HAVING count(*) = n_laps AND min(lap) = 1 AND max(lap) = n_laps"""
+
+
+def slam_flags(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every entry tested for a grand slam: pole, win, fastest lap and every lap led."""
+    return slams.slam_flags(Archive.from_parquet(spark, data_dir), settings).drop("date", "race")
+
+
+SLAM_FLAGS_SQL = f"""
+WITH {ENTRIES}
+SELECT result_id, e.race_id, e.driver_id, e.year, holder.n_laps,
+       coalesce(position_text = '1', false) AS won, coalesce(grid = 1, false) AS pole,
+       leader.driver_id IS NOT NULL AS led_all,
+       coalesce(holder.driver_id = e.driver_id, false) AS fastest,
+       coalesce(holder.n_laps < 20, false) AS short_race,
+       won AND pole AND led_all AND fastest AND NOT short_race AS slam
+FROM entries e
+LEFT JOIN ({FASTEST_LAP_HOLDER_SQL}) holder ON holder.race_id = e.race_id
+LEFT JOIN ({LED_EVERY_LAP_SQL}) leader
+  ON leader.race_id = e.race_id AND leader.driver_id = e.driver_id
+WHERE e.year >= 1982"""
+
+_SWEEPS = f"""sweeps AS (
+    SELECT result_id, race_id, driver_id, f.year, date, name AS race, n_laps AS laps, slam
+    FROM ({SLAM_FLAGS_SQL}) f JOIN races USING (race_id)
+    WHERE won AND pole AND led_all AND fastest)"""
+
+
+def slam_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The number of grand slams in the lap-timing era, and of seasons that era covers."""
+    archive = Archive.from_parquet(spark, data_dir)
+    return slams.slam_summary(slams.clean_sweeps(archive, settings), archive, settings)
+
+
+SLAM_SUMMARY_SQL = f"""
+SELECT 20 AS min_laps, 1982 AS since, count(*) FILTER (slam) AS total,
+       count(DISTINCT year) AS seasons_covered
+FROM ({SLAM_FLAGS_SQL})"""
+
+
+def slam_leaders(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The drivers with most grand slams, with career context and each slam in date order."""
+    archive = Archive.from_parquet(spark, data_dir)
+    return slams.slam_leaders(slams.clean_sweeps(archive, settings), archive, settings)
+
+
+SLAM_LEADERS_SQL = f"""
+WITH {ENTRIES}, {NAMES}, {_SWEEPS}
+SELECT row_number() OVER (ORDER BY count(*) DESC, driver_id)::INT AS place, driver_id, driver,
+       count(*) AS slams, min(year) AS first_year, max(year) AS last_year,
+       (SELECT count(*) FROM results WHERE driver_id = s.driver_id) AS starts,
+       (SELECT count(DISTINCT year) FROM entries WHERE driver_id = s.driver_id) AS seasons,
+       list(year ORDER BY date, race_id, result_id) AS slam_years,
+       list(replace(race, ' Grand Prix', '') ORDER BY date, race_id, result_id) AS slam_races,
+       driver_id = 830 AS is_focus
+FROM sweeps s LEFT JOIN names USING (driver_id)
+WHERE slam GROUP BY driver_id, driver QUALIFY place <= 8"""
+
+
+def driver_slams(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every driver's grand slams in date order."""
+    sweeps = slams.clean_sweeps(Archive.from_parquet(spark, data_dir), settings)
+    return slams.driver_slams(materialize(sweeps))
+
+
+DRIVER_SLAMS_SQL = f"""
+WITH {_SWEEPS}
+SELECT driver_id,
+       row_number() OVER (PARTITION BY driver_id ORDER BY date, race_id, result_id) AS seq,
+       result_id, year, date, race, laps
+FROM sweeps WHERE slam"""
+
+
+def excluded_slams(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The would-be grand slams that do not count because the race was too short."""
+    return slams.excluded_slams(slams.clean_sweeps(Archive.from_parquet(spark, data_dir), settings))
+
+
+EXCLUDED_SLAMS_SQL = f"""
+WITH {_SWEEPS}
+SELECT result_id, race_id, driver_id, year, date, race, laps FROM sweeps WHERE laps < 20"""

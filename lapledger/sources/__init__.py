@@ -1,0 +1 @@
+"""Reading the archive, and storing what is derived from it."""

@@ -1,0 +1,39 @@
+"""The ten raw tables as one object."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from functools import cache
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lapledger.sources.schemas import TABLES, schema_of
+
+
+class Archive:
+    """Gives each table as an attribute, such as `archive.results`, and opens it on first use.
+
+    `load` maps a table name to its DataFrame, so `Archive(spark.table)` reads from a catalog.
+    """
+
+    def __init__(self, load: Callable[[str], DataFrame]) -> None:
+        self.table = cache(load)
+
+    @classmethod
+    def from_parquet(cls, spark: SparkSession, folder: str) -> Archive:
+        """Open a folder that holds `<table>.parquet` for each table, as a file or a folder."""
+        return cls(lambda name: spark.read.schema(schema_of(name)).parquet(table_path(folder, name)))
+
+    def replace(self, **tables: DataFrame) -> Archive:
+        """The same archive with some tables swapped, for instance for filtered ones."""
+        return Archive(lambda name: tables[name] if name in tables else self.table(name))
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in TABLES:
+            raise AttributeError(f"the archive has no table {name!r}")
+        return self.table(name)
+
+
+def table_path(folder: str, table: str) -> str:
+    """Where a Parquet archive keeps one table."""
+    return f"{folder}/{table}.parquet"

@@ -1,0 +1,70 @@
+"""Column names and types of the ten archive tables."""
+
+from __future__ import annotations
+
+TABLES: dict[str, dict[str, str]] = {
+    "races": {
+        "race_id": "bigint",
+        "year": "int",
+        "round": "int",
+        "name": "string",
+        "date": "date",
+    },
+    "drivers": {"driver_id": "bigint", "forename": "string", "surname": "string"},
+    "constructors": {"constructor_id": "bigint", "name": "string"},
+    "status_codes": {"status_id": "bigint", "status": "string"},
+    "results": {
+        "result_id": "bigint",
+        "race_id": "bigint",
+        "driver_id": "bigint",
+        "constructor_id": "bigint",
+        "status_id": "bigint",
+        "grid": "int",
+        "position": "int",
+        "position_text": "string",
+        "points": "double",
+        "rank": "int",
+    },
+    "qualifying": {
+        "qualify_id": "bigint",
+        "race_id": "bigint",
+        "driver_id": "bigint",
+        "constructor_id": "bigint",
+        "position": "int",
+        "q1": "string",
+        "q2": "string",
+        "q3": "string",
+    },
+    "lap_times": {
+        "race_id": "bigint",
+        "driver_id": "bigint",
+        "lap": "int",
+        "position": "int",
+        "time_text": "string",
+        "milliseconds": "bigint",
+    },
+    "pit_stops": {
+        "race_id": "bigint",
+        "driver_id": "bigint",
+        "stop": "int",
+        "lap": "int",
+        "milliseconds": "bigint",
+    },
+    "sprint_results": {
+        "sprint_id": "bigint",
+        "race_id": "bigint",
+        "driver_id": "bigint",
+        "points": "double",
+    },
+    "driver_standings": {
+        "standing_id": "bigint",
+        "race_id": "bigint",
+        "driver_id": "bigint",
+        "position": "int",
+    },
+}
+
+
+def schema_of(table: str) -> str:
+    """The table's schema as DDL text, for `spark.read.schema`."""
+    return ", ".join(f"`{column}` {kind}" for column, kind in TABLES[table].items())

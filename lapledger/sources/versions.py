@@ -1,0 +1,76 @@
+"""All-or-nothing output folders.
+
+Every write goes to a new `version=N/attempt=M` folder and counts only once a marker file has been
+added to it. A run that stops half-way therefore changes nothing that readers see, a rerun
+supersedes it, and no file is ever renamed or removed, which also suits object stores.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lapledger.sources import files
+
+# Marker files: the version stands alone, or it adds to the versions before it.
+_WHOLE = "_COMMITTED_WHOLE"
+_INCREMENT = "_COMMITTED_INCREMENT"
+
+_ATTEMPT = re.compile(r"/version=(\d+)/attempt=(\d+)$")
+
+
+class Version(NamedTuple):
+    """One finished write."""
+
+    number: int
+    attempt: int
+    path: str
+    whole: bool
+
+
+def committed(spark: SparkSession, folder: str) -> list[Version]:
+    """The finished versions in `folder`, oldest first, each by its latest finished attempt."""
+    attempts = []
+    for marker in files.matching(spark, folder, "version=*/attempt=*/_COMMITTED_*"):
+        path, name = marker.rsplit("/", 1)
+        number, attempt = map(int, _ATTEMPT.search(path).groups())
+        attempts.append(Version(number, attempt, path, name == _WHOLE))
+    return list({version.number: version for version in sorted(attempts)}.values())
+
+
+@contextmanager
+def writing(spark: SparkSession, folder: str, number: int, whole: bool) -> Iterator[str]:
+    """Yield an unused path for version `number`, and commit it if the block succeeds."""
+    earlier = files.matching(spark, folder, f"version={number}/attempt=*")
+    attempt = 1 + max((int(_ATTEMPT.search(path).group(2)) for path in earlier), default=0)
+    path = f"{folder}/version={number}/attempt={attempt}"
+    yield path
+    files.touch(spark, f"{path}/{_WHOLE if whole else _INCREMENT}")
+
+
+@contextmanager
+def publishing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Yield a path whose contents replace the current build of `folder` if the block succeeds."""
+    number = 1 + max((version.number for version in committed(spark, folder)), default=0)
+    with writing(spark, folder, number, whole=True) as path:
+        yield path
+
+
+def current_build(spark: SparkSession, folder: str) -> str:
+    """The path of the build last published to `folder`."""
+    versions = committed(spark, folder)
+    if not versions:
+        raise FileNotFoundError(f"nothing has been published to {folder}")
+    return versions[-1].path
+
+
+def publish_table(frame: DataFrame, folder: str) -> DataFrame:
+    """Publish `frame` as Parquet in place of the earlier build, and return the stored rows."""
+    spark = frame.sparkSession
+    with publishing(spark, folder) as path:
+        frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
