@@ -1,0 +1 @@
+"""Batch jobs that take in source files or deliveries and keep stored outputs."""

@@ -1,0 +1,126 @@
+"""One JSON document for every driver, published in a single run."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lapledger.functions import named
+from lapledger.operators.championship import champion_years, final_standings
+from lapledger.operators.documents import PAGE_ENTRIES, personal_sections, timeline_pages
+from lapledger.operators.entries import race_entries
+from lapledger.operators.leading import laps_led
+from lapledger.operators.lookups import driver_names
+from lapledger.operators.overtakes import places_moved
+from lapledger.settings import DEFAULTS, Settings
+from lapledger.sources.archive import Archive
+from lapledger.sources.versions import current_build, publishing
+from lapledger.sources.workspace import store_all
+
+_TIMELINE = """array<struct<seq bigint, result_id bigint, year int, round int, race string,
+    grid int, finish int, points double, status string, classified boolean>>"""
+
+DOCUMENT_SCHEMA = f"""
+    driver_id bigint,
+    driver string,
+    career struct<races bigint, wins bigint, podiums bigint, poles bigint, fastest_laps bigint,
+        points double, laps_led bigint, wins_from_pole bigint, wins_off_pole bigint>,
+    seasons array<struct<year int, team string, races bigint, wins bigint, podiums bigint,
+        poles bigint, fastest_quali bigint, points double, race_points double,
+        sprint_points double, dnf bigint, finish_rate double, avg_grid double, avg_finish double,
+        avg_quali double, net_gain bigint, fastest_laps bigint, laps_led bigint,
+        season_lead_laps bigint, pct_laps_led double, gained bigint, lost bigint,
+        gain_ratio double, h2h_n bigint, h2h_won bigint, h2h_pct int, teammates array<string>,
+        quali_gap_s double, quali_gap_n bigint, quali_gap_best_s double>>,
+    timeline {_TIMELINE},
+    comebacks array<struct<place int, result_id bigint, year int, race string, grid int,
+        finish int, gain int>>,
+    champion_years array<int>,
+    wins_by_grid map<string, bigint>"""
+
+CONTINUATION_SCHEMA = f"driver_id bigint, page bigint, timeline {_TIMELINE}"
+
+
+def export_driver_reports(
+    spark: SparkSession,
+    archive: Archive,
+    output: str,
+    settings: Settings = DEFAULTS,
+    page_entries: int = PAGE_ENTRIES,
+) -> None:
+    """Publish a document per driver with an entry, one per line, in place of the earlier export.
+
+    A timeline of more than `page_entries` would make a document that neither this job nor its
+    reader could hold in memory. It carries on, in order, in the build's `continuations` folder.
+    """
+    entries, since = race_entries(archive), settings.start_year
+
+    def sections() -> DataFrame:
+        led, moved = laps_led(archive, since), places_moved(archive, since)
+        champions = champion_years(final_standings(archive))
+        drivers = entries.select("driver_id").distinct()
+        return personal_sections(drivers, archive, entries, led, moved, champions, settings)
+
+    parts = store_all(spark, sections=sections, pages=lambda: timeline_pages(entries, page_entries))
+    documents = (
+        parts["pages"]
+        .where("page = 0")
+        .join(parts["sections"], "driver_id")
+        .join(driver_names(archive.drivers), "driver_id", "left")
+        .select(
+            "driver_id",
+            "driver",
+            "career",
+            "seasons",
+            "timeline",
+            "comebacks",
+            "champion_years",
+            "wins_by_grid",
+        )
+    )
+    with publishing(spark, output) as folder:
+        documents.write.json(f"{folder}/documents", ignoreNullFields=False)
+        continuations = parts["pages"].where("page > 0")
+        continuations.write.json(f"{folder}/continuations", ignoreNullFields=False)
+
+
+def read_documents(spark: SparkSession, output: str) -> tuple[DataFrame, DataFrame]:
+    """The documents of the current export, and the continuations of their timelines."""
+    folder = current_build(spark, output)
+    return (
+        spark.read.json(f"{folder}/documents", DOCUMENT_SCHEMA, mode="FAILFAST"),
+        spark.read.json(f"{folder}/continuations", CONTINUATION_SCHEMA, mode="FAILFAST"),
+    )
+
+
+def export_manifest(spark: SparkSession, output: str) -> DataFrame:
+    """One row per published document with the sizes of its sections, taken from the files."""
+    documents, continuations = read_documents(spark, output)
+    first_pages = documents.selectExpr("*", "0L AS page")
+    pages = first_pages.unionByName(continuations, allowMissingColumns=True).select(
+        "driver_id",
+        "driver",
+        "page",
+        *named(
+            seasons="array_size(seasons)",
+            entries="array_size(timeline)",
+            first_race="timeline[0].race",
+            last_race="element_at(timeline, -1).race",
+            null_finishes="array_size(timeline) - array_size(array_compact(timeline.finish))",
+            comebacks="array_size(comebacks)",
+            titles="array_size(champion_years)",
+            grid_slots="array_size(map_keys(wins_by_grid))",
+        ),
+    )
+    return pages.groupBy("driver_id").agg(
+        *named(
+            driver="max(driver)",
+            seasons="sum(seasons)",
+            entries="sum(entries)",
+            first_race="min_by(first_race, page)",
+            last_race="max_by(last_race, page)",
+            null_finishes="sum(null_finishes)",
+            comebacks="sum(comebacks)",
+            titles="sum(titles)",
+            grid_slots="sum(grid_slots)",
+        )
+    )

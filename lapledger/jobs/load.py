@@ -1,0 +1,38 @@
+"""Loading the source CSV files into a typed Parquet archive."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lapledger.operators.profiling import column_profile
+from lapledger.parallel import concurrently
+from lapledger.sources.archive import Archive, table_path
+from lapledger.sources.csv_files import open_csv_archive
+from lapledger.sources.schemas import TABLES
+from lapledger.sources.versions import publishing
+
+
+def load_archive(
+    spark: SparkSession, source: str, output: str, line_breaks: bool = True
+) -> DataFrame:
+    """Load the CSV files in `source`, and return a profile of the tables as they were stored.
+
+    The ten tables replace the earlier load of `output` together or not at all. The folder that
+    `current_build` then gives is the `data_dir` for every plan.
+    """
+    archive = open_csv_archive(spark, source, line_breaks)
+    with publishing(spark, output) as folder:
+        stored = write_archive(spark, archive, folder)
+    return column_profile(stored)
+
+
+def write_archive(spark: SparkSession, archive: Archive, folder: str) -> Archive:
+    """Write all ten tables to a new Parquet archive, and open that."""
+
+    def write(table: str) -> None:
+        archive.table(table).write.parquet(table_path(folder, table))
+
+    concurrently(spark, {table: partial(write, table) for table in TABLES})
+    return Archive.from_parquet(spark, folder)

@@ -1,0 +1,85 @@
+"""Season totals that are kept current by deliveries of results, without rebuilding history."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lapledger.keys import SEASON
+from lapledger.operators.entries import measures
+from lapledger.sources.batch_tables import UpsertTable
+
+_TOTALS = ["races", "wins", "podiums", "dnf", "race_points"]
+
+
+class SeasonTotals:
+    """The entries received so far and their totals per season and driver, stored in `folder`."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.entries = UpsertTable(
+            spark,
+            f"{folder}/entries",
+            "year int, driver_id bigint, result_id bigint, finish int, classified boolean,"
+            " points double, withdrawn boolean",
+            key=[*SEASON, "result_id"],
+            partition_by=["year"],
+        )
+        self.totals = UpsertTable(
+            spark,
+            f"{folder}/totals",
+            "year int, driver_id bigint, races bigint, wins bigint, podiums bigint, dnf bigint,"
+            " race_points double, last_delivery int",
+            key=SEASON,
+        )
+
+    def merge(self, entries: DataFrame, delivery: int) -> None:
+        """Upsert a delivery of entries by `result_id`, and update the seasons it touches.
+
+        Deliveries are numbered in the order they arrive. One that is merged already is ignored,
+        and one that was interrupted starts over, so a rerun neither loses nor doubles rows.
+        """
+        merged = self.totals.batches()
+        if delivery in merged:
+            return
+        self._check_order(delivery, merged)
+        changes = self.entries.write(self._changes(entries, delivery), delivery)
+        self.totals.write(self._totals_touched_by(changes, delivery), delivery)
+
+    def current(self) -> DataFrame:
+        """The stored totals, each with the last delivery that touched it."""
+        return self.totals.read().where("races > 0")
+
+    def _check_order(self, delivery: int, merged: list[int]) -> None:
+        latest = max(self.entries.batches(), default=delivery)
+        if latest > delivery:
+            raise ValueError(f"delivery {delivery} cannot follow delivery {latest}")
+        if latest < delivery and latest not in merged:
+            raise ValueError(f"delivery {latest} was interrupted and must be merged again first")
+
+    def _changes(self, entries: DataFrame, delivery: int) -> DataFrame:
+        """The delivered entries, and a withdrawal for each that moved to another driver or year."""
+        delivered = entries.selectExpr(
+            *SEASON, "result_id", "finish", "classified", "points", "false AS withdrawn"
+        ).dropDuplicates(["result_id"])
+        homes = delivered.selectExpr("result_id", "year AS new_year", "driver_id AS new_driver_id")
+        moved = (
+            self.entries.read(before=delivery)
+            .join(homes, "result_id")
+            .where("NOT withdrawn AND (year != new_year OR driver_id != new_driver_id)")
+            .selectExpr("* EXCEPT (withdrawn, new_year, new_driver_id)", "true AS withdrawn")
+        )
+        return delivered.unionByName(moved)
+
+    def _totals_touched_by(self, changes: DataFrame, delivery: int) -> DataFrame:
+        touched = changes.select(*SEASON).distinct()
+        # One value per year. As literals they keep the folders of all other years unread.
+        years = [row.year for row in changes.select("year").distinct().collect()]
+        totals = (
+            self.entries.read()
+            .where(F.col("year").isin(years))
+            .where("NOT withdrawn")
+            .groupBy(*SEASON)
+            .agg(*measures(*_TOTALS))
+        )
+        updated = touched.join(totals, SEASON, "left").fillna(0, _TOTALS)
+        return updated.withColumn("last_delivery", F.lit(delivery))

@@ -1,0 +1,150 @@
+"""The whole build: from the ten source CSV files to one published JSON report."""
+
+from __future__ import annotations
+
+import logging
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lapledger.functions import listed, named
+from lapledger.jobs.load import write_archive
+from lapledger.operators.documents import record
+from lapledger.operators.report import Report, assemble_report
+from lapledger.settings import DEFAULTS, Settings
+from lapledger.sources import files
+from lapledger.sources.csv_files import open_csv_archive
+from lapledger.sources.versions import current_build, publishing
+from lapledger.sources.workspace import materialize, scratch_folder
+
+_log = logging.getLogger(__name__)
+
+_LIST = "json_array_length({})"
+_MAP = "array_size(json_object_keys({}))"
+
+# The sections of a report, and how the size of each is read off its JSON text.
+_SECTION_SIZES = {
+    "meta": "1",
+    "career": "1",
+    "seasons": _LIST,
+    "comebacks": _LIST,
+    "champion_years": _LIST,
+    "wins_by_grid": _MAP,
+    "rivals": _MAP,
+    "profile_axes": _LIST,
+    "driver_profiles": _LIST,
+    "title": "json_array_length(get_json_object({}, '$.drivers'))",
+    "split": _LIST,
+    "overtakes_by_volume": _LIST,
+    "overtakes_by_ratio": _LIST,
+    "overtakes_rank": "{}",
+    "overtakes_pool": "{}",
+    "overtakes_year": "{}",
+    "grand_slams": "json_array_length(get_json_object({}, '$.leaders'))",
+    "timeline": _LIST,
+}
+
+
+@dataclass(frozen=True)
+class RunSummary:
+    """What a build found for the focus driver, and the two files it published."""
+
+    first_season: int | None
+    last_season: int | None
+    races: int
+    wins: int
+    poles: int
+    indented: str
+    compact: str
+
+    def __str__(self) -> str:
+        span = "none" if self.first_season is None else f"{self.first_season} to {self.last_season}"
+        return f"{self.races} races, {self.wins} wins, {self.poles} poles; seasons: {span}"
+
+
+def build_report(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    settings: Settings = DEFAULTS,
+    line_breaks: bool = True,
+) -> RunSummary:
+    """Read the CSV files in `source` and publish the focus driver's report to `output`.
+
+    The report is written indented, for reading, and compact, for embedding in a page. The two
+    replace the earlier build together. If a file or a needed column is missing, `SourceError` says
+    which, and nothing is published.
+    """
+    raw = open_csv_archive(spark, source, line_breaks)
+    # Several sections read each table, so the text is parsed only once.
+    archive = write_archive(spark, raw, scratch_folder(spark, "report-tables"))
+    report = assemble_report(spark, archive, settings)
+    text = materialize(_json_pieces(report).repartition(1).sortWithinPartitions("piece"))
+    figures = report.sections.select(
+        *named(first_season="array_min(seasons.year)", last_season="array_max(seasons.year)"),
+        "career.races",
+        "career.wins",
+        "career.poles",
+    ).first()
+    paths = {}
+    with publishing(spark, output) as folder:
+        for form in ("indented", "compact"):
+            # The text writer ends each row with a separator. Every piece ends in a closing brace,
+            # so that brace serves as the separator and nothing is added to the JSON.
+            unclosed = text.selectExpr(f"left({form}, length({form}) - 1)")
+            unclosed.write.text(f"{folder}/{form}", lineSep="}")
+            (paths[form],) = files.matching(spark, f"{folder}/{form}", "part-*")
+    summary = RunSummary(**figures.asDict(), **paths)
+    _log.info("published the report on driver %d: %s", settings.focus, summary)
+    return summary
+
+
+def _json_pieces(report: Report) -> DataFrame:
+    """The JSON text in both forms, cut into rows to be written in order of `piece`.
+
+    Each timeline item is a piece of its own, so no task ever holds a whole career in memory.
+    """
+
+    def as_json(rows: DataFrame) -> dict[str, str]:
+        return {
+            form: f"to_json({record(rows)}, map('ignoreNullFields', 'false', 'pretty', '{pretty}'))"
+            for form, pretty in (("indented", "true"), ("compact", "false"))
+        }
+
+    # The sections, less the brace that closes the report. The last of them is an object.
+    head = report.sections.select(*named(**as_json(report.sections))).select(
+        *named(
+            piece="0L",
+            indented="left(indented, length(indented) - 2)",
+            compact="left(compact, length(compact) - 1)",
+        )
+    )
+    items = report.timeline.select("seq", *named(**as_json(report.timeline))).select(
+        *named(
+            piece="seq",
+            indented=r"""if(seq = 1, ',\n  "timeline" : [ ', ', ') || replace(indented, '\n', '\n  ')""",
+            compact="""if(seq = 1, ',"timeline":[', ',') || compact""",
+        )
+    )
+    tail = report.sections.select(
+        *named(
+            piece="career.races + 1",
+            indented=r"""if(career.races = 0, ',\n  "timeline" : [', '') || ' ]\n}'""",
+            compact="""if(career.races = 0, ',"timeline":[', '') || ']}'""",
+        )
+    )
+    return head.union(items).union(tail)
+
+
+def read_report(spark: SparkSession, output: str) -> DataFrame:
+    """The current report in `output`, one row per `section` with its size `n` and JSON `body`.
+
+    The size of a list or map is its number of elements, and that of a number is the number itself.
+    """
+    schema = listed(f"{section} string" for section in _SECTION_SIZES)
+    report = spark.read.json(f"{current_build(spark, output)}/compact", schema, mode="FAILFAST")
+    rows = listed(
+        f"'{section}', bigint({size.format(section)}), coalesce({section}, 'null')"
+        for section, size in _SECTION_SIZES.items()
+    )
+    return report.selectExpr(f"stack({len(_SECTION_SIZES)}, {rows}) AS (section, n, body)")

@@ -1,0 +1,67 @@
+"""The personal sections of a report, nested into one row per driver."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from lapledger.functions import listed, named, ordered_list
+from lapledger.operators import careers, seasons, timeline
+from lapledger.settings import Settings
+from lapledger.sources.archive import Archive
+
+# A timeline grows with the career, so it is nested in pages of about 40 MB of JSON at most.
+PAGE_ENTRIES = 250_000
+
+
+def record(rows: DataFrame, *without: str) -> str:
+    """A struct of the columns of `rows`, leaving out those named."""
+    return f"struct({listed(f'`{column}`' for column in rows.columns if column not in without)})"
+
+
+def timeline_pages(entries: DataFrame, page_entries: int = PAGE_ENTRIES) -> DataFrame:
+    """Each driver's timeline as lists of at most `page_entries`, numbered from 0 in `page`."""
+    strip = timeline.race_timeline(entries)
+    return strip.groupBy("driver_id", *named(page=f"(seq - 1) DIV {page_entries}")).agg(
+        *named(timeline=ordered_list(record(strip, "driver_id"), "seq"))
+    )
+
+
+def personal_sections(
+    drivers: DataFrame,
+    archive: Archive,
+    entries: DataFrame,
+    led: DataFrame,
+    moved: DataFrame,
+    champions: DataFrame,
+    settings: Settings,
+) -> DataFrame:
+    """For each `driver_id` in `drivers`: career, seasons, comebacks, titles and wins by grid slot.
+
+    A section without rows is empty, never null.
+    """
+
+    def per_driver(rows: DataFrame, name: str, order: str) -> DataFrame:
+        items = ordered_list(record(rows, "driver_id"), order)
+        return rows.groupBy("driver_id").agg(*named(**{name: items}))
+
+    entered = careers.career_totals(entries, seasons.sprint_points(archive), led)
+    totals = drivers.join(entered, "driver_id", "left").fillna(0)
+    table = seasons.season_table(archive, entries, led, moved, settings.start_year)
+    sections = totals.select("driver_id", *named(career=record(totals, "driver_id")))
+    for section in (
+        per_driver(table, "seasons", "year"),
+        per_driver(timeline.comebacks(entries, settings.top_comebacks), "comebacks", "place"),
+        per_driver(careers.wins_by_grid(entries), "wins_by_grid", "grid"),
+        champions,
+    ):
+        sections = sections.join(section, "driver_id", "left")
+    return sections.select(
+        "driver_id",
+        "career",
+        *named(
+            seasons="coalesce(seasons, array())",
+            comebacks="coalesce(comebacks, array())",
+            champion_years="coalesce(years, array())",
+            wins_by_grid="map_from_entries(coalesce(wins_by_grid, array()))",
+        ),
+    )

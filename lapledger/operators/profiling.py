@@ -1,0 +1,57 @@
+"""A column-by-column profile of the archive."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+
+from lapledger.functions import listed, named
+from lapledger.sources.archive import Archive
+from lapledger.sources.schemas import TABLES
+
+_COLUMNS = [(table, name, kind) for table in TABLES for name, kind in TABLES[table].items()]
+
+
+def column_profile(archive: Archive) -> DataFrame:
+    """Per table and column: rows, nulls, exact distinct values and, for text, characters.
+
+    Every table is read once. Its cells are counted by value before the shuffle, so a column that
+    is mostly one value costs little, and a column of unique ids is spread over all tasks.
+    """
+    cells = reduce(DataFrame.union, (_cells(archive.table(table), table) for table in TABLES))
+    counts = (
+        cells.groupBy("column_id", "number", "text")
+        .count()
+        .groupBy("column_id")
+        .agg(
+            *named(
+                n_rows="sum(count)",
+                n_null="sum(if(number IS NULL AND text IS NULL, count, 0))",
+                n_distinct="count(number) + count(text)",
+                n_chars="sum(count * char_length(text))",
+            )
+        )
+    )
+    # Listing the columns separately keeps the rows of a table that is empty.
+    columns = listed(f"{n}, '{t}', '{name}', '{kind}'" for n, (t, name, kind) in enumerate(_COLUMNS))
+    catalogue = cells.sparkSession.sql(
+        f"SELECT stack({len(_COLUMNS)}, {columns}) AS (column_id, table_name, column_name, kind)"
+    )
+    return (
+        catalogue.join(counts, "column_id", "left")
+        .fillna(0)
+        .selectExpr("* EXCEPT (column_id, kind, n_chars)", "if(kind = 'string', n_chars, NULL) AS n_chars")
+    )
+
+
+def _cells(rows: DataFrame, table: str) -> DataFrame:
+    """One row per cell: the `column_id` and the value, as a `number` if it is whole, else as `text`."""
+    cells = [
+        f"{n}, bigint(`{name}`), string(NULL)"
+        if kind in ("int", "bigint")
+        else f"{n}, bigint(NULL), string(`{name}`)"
+        for n, (owner, name, kind) in enumerate(_COLUMNS)
+        if owner == table
+    ]
+    return rows.selectExpr(f"stack({len(cells)}, {listed(cells)}) AS (column_id, number, text)")

@@ -1,0 +1,190 @@
+"""The sections of the report on the focus driver."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from functools import partial, reduce
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lapledger.functions import listed, named, ordered_list
+from lapledger.keys import TEAM
+from lapledger.operators import careers, championship, leading, overtakes, seasons, slams
+from lapledger.operators.documents import personal_sections, record
+from lapledger.operators.entries import race_entries, scored_years
+from lapledger.operators.lookups import driver_names, in_scope
+from lapledger.operators.timeline import race_timeline
+from lapledger.settings import Settings
+from lapledger.sources.archive import Archive
+from lapledger.sources.workspace import materialize, store_all
+
+
+class Report(NamedTuple):
+    """A report in two parts, because the timeline grows with the career and the rest barely does."""
+
+    # One row with a column for each section but the timeline.
+    sections: DataFrame
+    # One row per entry, numbered in `seq`.
+    timeline: DataFrame
+
+    def as_row(self) -> DataFrame:
+        """The whole report as a single nested row, which has to fit in one task's memory."""
+        return _side_by_side([self.sections, _as_list(self.timeline, "timeline", "seq")])
+
+
+def assemble_report(spark: SparkSession, archive: Archive, settings: Settings) -> Report:
+    """Compute every section. Lists are in rank or calendar order, and empty rather than null."""
+    builder = _Sections(spark, archive, settings)
+    built = store_all(
+        spark,
+        meta=builder.meta,
+        personal=builder.personal,
+        rivals=builder.rivals,
+        profiles=builder.profiles,
+        title=builder.title,
+        split=builder.split,
+        overtakes=builder.overtakes,
+        grand_slams=builder.grand_slams,
+    )
+    timeline = race_timeline(builder.own(builder.entries)).drop("driver_id")
+    return Report(_side_by_side(built.values()), timeline)
+
+
+class _Sections:
+    """Stores what several sections share, then gives each section as a frame of one row."""
+
+    def __init__(self, spark: SparkSession, archive: Archive, settings: Settings) -> None:
+        self.spark = spark
+        self.archive = archive
+        self.settings = settings
+        entries = race_entries(archive)
+        shared = store_all(
+            spark,
+            entries=lambda: entries,
+            led=lambda: leading.laps_led(archive, settings.start_year),
+            moved=self._places_moved,
+            sweeps=lambda: slams.clean_sweeps(entries, archive.lap_times, settings),
+            champions=lambda: championship.champion_years(championship.final_standings(archive)),
+        )
+        self.entries, self.led, self.moved, self.sweeps, self.champions = shared.values()
+
+    def own(self, rows: DataFrame) -> DataFrame:
+        return in_scope(rows, drivers=[self.settings.focus])
+
+    def _places_moved(self) -> DataFrame:
+        """Sequence only the laps that are shown: the focus driver's, and one season of the rest."""
+        laps = self.archive.lap_times
+        season = in_scope(self.archive.races, year=self.settings.overtake_year)
+        rest = laps.where(f"driver_id != {self.settings.focus}").join(season, "race_id", "left_semi")
+        shown = self.archive.replace(lap_times=self.own(laps).unionByName(rest))
+        return overtakes.places_moved(shown, self.settings.start_year)
+
+    def meta(self) -> DataFrame:
+        name = driver_names(self.own(self.archive.drivers)).select("driver")
+        facts = _side_by_side([name, self.entries.agg(*named(through="max(date)"))])
+        source = F.lit(self.settings.source_label).alias("source")
+        return facts.select(F.struct(source, "driver", "through").alias("meta"))
+
+    def personal(self) -> DataFrame:
+        qualifying = self.archive.qualifying
+        own_teams = self.archive.replace(
+            qualifying=qualifying.join(self.own(qualifying), TEAM, "left_semi"),
+            sprint_results=self.own(self.archive.sprint_results),
+        )
+        focus = self.spark.sql(f"SELECT {self.settings.focus}L AS driver_id")
+        entries, champions = self.own(self.entries), self.champions
+        return personal_sections(
+            focus, own_teams, entries, self.led, self.moved, champions, self.settings
+        ).drop("driver_id")
+
+    def rivals(self) -> DataFrame:
+        years = scored_years(self.entries, self.settings.start_year).select("year")
+        leaders = leading.top_lap_leaders(self.led, years, self.archive.drivers, self.settings)
+        lists = leaders.groupBy("year").agg(*named(top=ordered_list(record(leaders, "year"), "place")))
+        by_year = ordered_list("struct(year, coalesce(top, array()))", "year")
+        return years.join(lists, "year", "left").agg(*named(rivals=f"map_from_entries({by_year})"))
+
+    def profiles(self) -> DataFrame:
+        drivers = self.archive.drivers
+        profiles = careers.driver_profiles(self.entries, self.champions, drivers, self.settings)
+        axes = listed(
+            f"struct('{axis.key}' AS key, '{axis.label}' AS label, '{axis.unit}' AS unit)"
+            for axis in careers.PROFILE_AXES
+        )
+        return _as_list(profiles, "driver_profiles", "place").selectExpr(
+            f"array({axes}) AS profile_axes", "*"
+        )
+
+    def title(self) -> DataFrame:
+        fight = championship.title_fight(self.archive, self.settings)
+        contenders = ordered_list(record(fight, "rounds", "races"), "slot")
+        title = fight.agg(
+            *named(
+                year=str(self.settings.title_year),
+                rounds="first(rounds)",
+                races="first(races)",
+                drivers=contenders,
+            )
+        )
+        return title.select(*named(title=record(title)))
+
+    def split(self) -> DataFrame:
+        year, segments = self.settings.split_year, self.settings.segments
+        season = self.spark.sql(f"SELECT {year} AS year, {self.settings.focus}L AS driver_id")
+        own = self.archive.replace(
+            sprint_results=self.own(self.archive.sprint_results),
+            lap_times=self.own(self.archive.lap_times),
+        )
+        labels = listed(f"'Rounds {first}\N{EN DASH}{last}'" for first, last in segments)
+        halves = seasons.season_split(own, self.own(self.entries), season, segments).selectExpr(
+            f"element_at(array({labels}), half) AS label", "* EXCEPT (driver_id)"
+        )
+        return _as_list(halves, "split", "half")
+
+    def overtakes(self) -> DataFrame:
+        settings, drivers = self.settings, self.archive.drivers
+        moved = in_scope(self.moved, year=settings.overtake_year)
+        pool = overtakes.overtake_pool(moved, self.entries, settings.min_starts)
+        ranked = materialize(overtakes.ranked_by_gain(pool))
+        by_volume = overtakes.leaders_by_volume(ranked, drivers, settings)
+        by_ratio = overtakes.leaders_by_ratio(ranked.drop("place"), drivers, settings)
+        standing = ranked.agg(
+            *named(
+                overtakes_rank=f"max(place) FILTER (WHERE driver_id = {settings.focus})",
+                overtakes_pool="count(*)",
+                overtakes_year=str(settings.overtake_year),
+            )
+        )
+        return _side_by_side(
+            [
+                _as_list(by_volume, "overtakes_by_volume", "place"),
+                _as_list(by_ratio, "overtakes_by_ratio", "place"),
+                standing,
+            ]
+        )
+
+    def grand_slams(self) -> DataFrame:
+        leaders = slams.slam_leaders(self.sweeps, self.entries, self.archive, self.settings)
+        own = slams.driver_slams(self.own(self.sweeps)).drop("driver_id")
+        parts = _side_by_side(
+            [
+                slams.slam_summary(self.sweeps, self.entries, self.settings),
+                _as_list(leaders, "leaders", "place"),
+                _as_list(own, "focus_slams", "seq"),
+                _as_list(slams.excluded_slams(self.sweeps), "excluded", "date", "race_id", "result_id"),
+            ]
+        )
+        return parts.select(*named(grand_slams=record(parts)))
+
+
+def _as_list(rows: DataFrame, name: str, *order: str) -> DataFrame:
+    """One row whose column `name` holds all `rows` in order."""
+    return rows.agg(*named(**{name: ordered_list(record(rows), *order)}))
+
+
+def _side_by_side(frames: Iterable[DataFrame]) -> DataFrame:
+    """One row with the columns of all `frames`, each of which has at most one row."""
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+    return stacked.agg(*named(**{column: f"first(`{column}`, true)" for column in stacked.columns}))

@@ -43,7 +43,9 @@ def season_results(entries: DataFrame) -> DataFrame:
     )
 
 
-def season_table(archive: Archive, led: DataFrame, moved: DataFrame, since: int) -> DataFrame:
+def season_table(
+    archive: Archive, entries: DataFrame, led: DataFrame, moved: DataFrame, since: int
+) -> DataFrame:
     """Results, sprint, lap and teammate measures for every season a driver entered.
 
     `led` and `moved` are `laps_led` and `places_moved`. They come from the lap table, so callers
@@ -53,7 +55,7 @@ def season_table(archive: Archive, led: DataFrame, moved: DataFrame, since: int)
     recent = archive.replace(races=archive.races.where(f"year >= {since}"))
     qualifying = qualifying_rows(recent)
     gaps = teammates.same_session_gaps(teammates.fastest_teammate(qualifying))
-    table = season_results(race_entries(recent))
+    table = season_results(entries.where(f"year >= {since}"))
     for part in (
         sprint_points(recent),
         qualifying_summary(qualifying),
@@ -99,8 +101,10 @@ def season_table(archive: Archive, led: DataFrame, moved: DataFrame, since: int)
     )
 
 
-def season_split(archive: Archive, segments: Sequence[tuple[int, int]], since: int) -> DataFrame:
-    """Each season a driver entered, in one row per range of rounds, numbered from 1 in `half`.
+def season_split(
+    archive: Archive, entries: DataFrame, seasons: DataFrame, segments: Sequence[tuple[int, int]]
+) -> DataFrame:
+    """Each year and driver of `seasons` in one row per range of rounds, numbered in `half`.
 
     A range the driver sat out still has its row. Points include sprints.
     """
@@ -111,18 +115,15 @@ def season_split(archive: Archive, segments: Sequence[tuple[int, int]], since: i
     def by_range(facts: DataFrame) -> DataFrame:
         return facts.selectExpr("*", each_range).where("round BETWEEN first_round AND last_round")
 
-    entries = race_entries(archive).where(f"year >= {since}")
     counts = ("races", "wins", "podiums", "dnf")
     results = (
         by_range(entries)
         .groupBy(*keys)
         .agg(*measures(*counts, "race_points", "avg_finish", "avg_grid"))
     )
-    extras = _summed_extras(by_range(with_calendar(_car_extras(archive), archive.races, since)), keys)
+    extras = _summed_extras(by_range(with_calendar(_car_extras(archive), archive.races)), keys)
     return (
-        entries.select(*SEASON)
-        .distinct()
-        .selectExpr("*", each_range)
+        seasons.selectExpr(*SEASON, each_range)
         .join(results, keys, "left")
         .join(extras, keys, "left")
         .fillna(0, [*counts, "race_points", "sprint_points", "laps_led"])

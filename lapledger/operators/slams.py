@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 
 from lapledger.functions import named, ordered_list, race_label
 from lapledger.keys import CAR, SEASON
-from lapledger.operators.entries import race_entries
 from lapledger.operators.lookups import with_names
 from lapledger.operators.sequences import running_totals
 from lapledger.settings import Settings
@@ -76,15 +75,14 @@ def race_lap_records(cars: DataFrame) -> DataFrame:
     )
 
 
-def slam_flags(archive: Archive, settings: Settings) -> DataFrame:
+def slam_flags(entries: DataFrame, lap_times: DataFrame, settings: Settings) -> DataFrame:
     """Every entry of the lap-timing era with each condition of a slam. Missing data is false.
 
     A race stopped after a few laps is easy to lead throughout, so a `short_race` gives no slam.
     """
-    records = race_lap_records(car_lap_records(archive.lap_times))
+    records = race_lap_records(car_lap_records(lap_times))
     return (
-        race_entries(archive)
-        .where(f"year >= {settings.slam_since}")
+        entries.where(f"year >= {settings.slam_since}")
         .join(records, "race_id", "left")
         .selectExpr(
             "result_id",
@@ -103,9 +101,9 @@ def slam_flags(archive: Archive, settings: Settings) -> DataFrame:
     )
 
 
-def clean_sweeps(archive: Archive, settings: Settings) -> DataFrame:
+def clean_sweeps(entries: DataFrame, lap_times: DataFrame, settings: Settings) -> DataFrame:
     """The entries that meet all four conditions. `slam` says if the race was long enough."""
-    sweeps = slam_flags(archive, settings).where(_SWEEP)
+    sweeps = slam_flags(entries, lap_times, settings).where(_SWEEP)
     return sweeps.selectExpr("result_id", *CAR, "year", "date", "race", "n_laps AS laps", "slam")
 
 
@@ -121,9 +119,9 @@ def driver_slams(sweeps: DataFrame) -> DataFrame:
     return numbered.select("driver_id", "seq", "result_id", "year", "date", "race", "laps")
 
 
-def slam_summary(sweeps: DataFrame, archive: Archive, settings: Settings) -> DataFrame:
+def slam_summary(sweeps: DataFrame, entries: DataFrame, settings: Settings) -> DataFrame:
     """One row: the number of slams, and of seasons in which one could have been seen."""
-    seasons = race_entries(archive).where(f"year >= {settings.slam_since}").select("year")
+    seasons = entries.where(f"year >= {settings.slam_since}").select("year")
     return (
         seasons.distinct()
         .unionByName(sweeps.select("slam"), allowMissingColumns=True)
@@ -136,7 +134,9 @@ def slam_summary(sweeps: DataFrame, archive: Archive, settings: Settings) -> Dat
     )
 
 
-def slam_leaders(sweeps: DataFrame, archive: Archive, settings: Settings) -> DataFrame:
+def slam_leaders(
+    sweeps: DataFrame, entries: DataFrame, archive: Archive, settings: Settings
+) -> DataFrame:
     """The drivers with most slams, each slam in date order, and the career it took.
 
     `starts` counts all of a driver's result rows, whether or not they are entries.
@@ -151,7 +151,7 @@ def slam_leaders(sweeps: DataFrame, archive: Archive, settings: Settings) -> Dat
         .selectExpr("*", "row_number() OVER (ORDER BY slams DESC, driver_id) AS place")
     )
     starts = archive.results.groupBy("driver_id").agg(*named(starts="count(*)"))
-    entered = race_entries(archive).select(*SEASON).distinct()
+    entered = entries.select(*SEASON).distinct()
     seasons = entered.groupBy("driver_id").agg(*named(seasons="count(*)"))
     careers = leaders.join(starts, "driver_id").join(seasons, "driver_id")
     return with_names(careers, archive.drivers, settings.focus).selectExpr(

@@ -1,0 +1,39 @@
+"""Plans that nest the metrics into reports."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lapledger.jobs.driver_reports import export_driver_reports, export_manifest
+from lapledger.operators.report import assemble_report
+from lapledger.plans.championship import CHAMPION_YEARS_SQL
+from lapledger.plans.definitions import ENTRIES, NAMES
+from lapledger.settings import DEFAULTS, Settings
+from lapledger.sources.archive import Archive
+from lapledger.sources.workspace import scratch_folder
+
+
+def report_payload(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every section of the focus driver's report in one typed, nested row."""
+    return assemble_report(spark, Archive.from_parquet(spark, data_dir), settings).as_row()
+
+
+def driver_reports_export(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
+    """One JSON document per driver, published to `output`, and a manifest of what was written."""
+    output = output or scratch_folder(spark, "driver-reports")
+    export_driver_reports(spark, Archive.from_parquet(spark, data_dir), output, settings)
+    return export_manifest(spark, output)
+
+
+DRIVER_REPORTS_EXPORT_SQL = f"""
+WITH {ENTRIES}, {NAMES}
+SELECT driver_id, driver, count(DISTINCT year) FILTER (year >= 2015) AS seasons,
+       count(*) AS entries, first(race ORDER BY year, round, race_id, result_id) AS first_race,
+       last(race ORDER BY year, round, race_id, result_id) AS last_race,
+       count(*) - count(finish) AS null_finishes, least(count(grid - finish), 8) AS comebacks,
+       coalesce(any_value(titles), 0) AS titles,
+       count(DISTINCT grid) FILTER (finish = 1) AS grid_slots
+FROM entries LEFT JOIN names USING (driver_id) LEFT JOIN ({CHAMPION_YEARS_SQL}) USING (driver_id)
+GROUP BY driver_id, driver"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapledger.keys import SEASON
 from lapledger.operators import seasons
 from lapledger.operators.entries import race_entries
 from lapledger.operators.leading import laps_led
@@ -54,7 +55,7 @@ def season_table(
     """
     archive, since = Archive.from_parquet(spark, data_dir), settings.start_year
     led, moved = laps_led(archive, since), places_moved(archive, since)
-    table = seasons.season_table(archive, led, moved, since)
+    table = seasons.season_table(archive, race_entries(archive), led, moved, since)
     return publish_table(table, output or scratch_folder(spark, "season-table"))
 
 
@@ -85,7 +86,9 @@ WHERE year >= 2015"""
 def season_split(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The first and the second half of each driver's season, side by side."""
     archive = Archive.from_parquet(spark, data_dir)
-    return seasons.season_split(archive, settings.segments, settings.start_year)
+    entries = race_entries(archive).where(f"year >= {settings.start_year}")
+    entered = entries.select(*SEASON).distinct()
+    return seasons.season_split(archive, entries, entered, settings.segments)
 
 
 _IN_HALF = """year = h.year AND driver_id = h.driver_id

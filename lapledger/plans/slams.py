@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lapledger.operators import slams
+from lapledger.operators.entries import race_entries
 from lapledger.operators.lookups import with_calendar
 from lapledger.plans.definitions import ENTRIES, NAMES
 from lapledger.settings import DEFAULTS, Settings
@@ -57,7 +58,8 @@ HAVING count(*) = n_laps AND min(lap) = 1 AND max(lap) = n_laps"""
 
 def slam_flags(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every entry tested for a grand slam: pole, win, fastest lap and every lap led."""
-    return slams.slam_flags(Archive.from_parquet(spark, data_dir), settings).drop("date", "race")
+    archive = Archive.from_parquet(spark, data_dir)
+    return slams.slam_flags(race_entries(archive), archive.lap_times, settings).drop("date", "race")
 
 
 SLAM_FLAGS_SQL = f"""
@@ -83,7 +85,9 @@ _SWEEPS = f"""sweeps AS (
 def slam_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The number of grand slams in the lap-timing era, and of seasons that era covers."""
     archive = Archive.from_parquet(spark, data_dir)
-    return slams.slam_summary(slams.clean_sweeps(archive, settings), archive, settings)
+    entries = race_entries(archive)
+    sweeps = slams.clean_sweeps(entries, archive.lap_times, settings)
+    return slams.slam_summary(sweeps, entries, settings)
 
 
 SLAM_SUMMARY_SQL = f"""
@@ -95,7 +99,9 @@ FROM ({SLAM_FLAGS_SQL})"""
 def slam_leaders(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The drivers with most grand slams, with career context and each slam in date order."""
     archive = Archive.from_parquet(spark, data_dir)
-    return slams.slam_leaders(slams.clean_sweeps(archive, settings), archive, settings)
+    entries = race_entries(archive)
+    sweeps = slams.clean_sweeps(entries, archive.lap_times, settings)
+    return slams.slam_leaders(sweeps, entries, archive, settings)
 
 
 SLAM_LEADERS_SQL = f"""
@@ -113,7 +119,8 @@ WHERE slam GROUP BY driver_id, driver QUALIFY place <= 8"""
 
 def driver_slams(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every driver's grand slams in date order."""
-    sweeps = slams.clean_sweeps(Archive.from_parquet(spark, data_dir), settings)
+    archive = Archive.from_parquet(spark, data_dir)
+    sweeps = slams.clean_sweeps(race_entries(archive), archive.lap_times, settings)
     return slams.driver_slams(materialize(sweeps))
 
 
@@ -127,7 +134,9 @@ FROM sweeps WHERE slam"""
 
 def excluded_slams(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The would-be grand slams that do not count because the race was too short."""
-    return slams.excluded_slams(slams.clean_sweeps(Archive.from_parquet(spark, data_dir), settings))
+    archive = Archive.from_parquet(spark, data_dir)
+    sweeps = slams.clean_sweeps(race_entries(archive), archive.lap_times, settings)
+    return slams.excluded_slams(sweeps)
 
 
 EXCLUDED_SLAMS_SQL = f"""

@@ -1,0 +1,101 @@
+"""Parquet tables that change by numbered batches, exactly once however often a batch is retried.
+
+Each batch is one committed version of the table's folder. A retry supersedes the earlier attempt
+at the same number, and a job that reads `before` its own batch sees the same input every time.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from lapledger.functions import listed
+from lapledger.sources import versions
+from lapledger.sources.versions import Version
+
+
+class AppendTable:
+    """A table to which each batch adds rows."""
+
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, partition_by: Sequence[str] = ()
+    ) -> None:
+        self.spark = spark
+        self.folder = folder
+        self.schema = schema
+        self.partition_by = partition_by
+        self._fields = StructType.fromDDL(schema)
+
+    def batches(self) -> list[int]:
+        """The numbers of the batches stored so far, in order."""
+        return [version.number for version in versions.committed(self.spark, self.folder)]
+
+    def write(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store `rows` as the given batch, and return them as stored."""
+        return self._scan([self._commit(rows, batch, whole=False)]).drop("version")
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was before a given batch."""
+        return self._scan([version.path for version in self._live(before)]).drop("version")
+
+    def _commit(self, rows: DataFrame, batch: int, whole: bool) -> str:
+        rows = rows.to(self._fields)
+        if self.partition_by:
+            # Gives few files per partition folder, and spreads a large one over many tasks.
+            rows = rows.hint("rebalance", *self.partition_by)
+        with versions.writing(self.spark, self.folder, batch, whole) as path:
+            rows.write.partitionBy(*self.partition_by).parquet(path)
+        return path
+
+    def _live(self, before: int | None) -> list[Version]:
+        """The versions that make up the table: the last whole one and all after it."""
+        live: list[Version] = []
+        for version in versions.committed(self.spark, self.folder):
+            if before is None or version.number < before:
+                live = [version] if version.whole else [*live, version]
+        return live
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        """The rows under `paths`, with the `version` each came from."""
+        reader = self.spark.read.schema(f"{self.schema}, version bigint, attempt int")
+        rows = reader.option("basePath", self.folder).parquet(*paths) if paths else reader.parquet()
+        return rows.select(*self._fields.names, "version")
+
+
+class UpsertTable(AppendTable):
+    """A table in which each batch replaces the rows that have the same `key`.
+
+    A batch stores only the rows it changes, and reading picks the latest row of each key. Every
+    `fold_after` batches the table is written out whole, which bounds what a read has to merge.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        key: Sequence[str],
+        partition_by: Sequence[str] = (),
+        fold_after: int = 32,
+    ) -> None:
+        super().__init__(spark, folder, schema, partition_by)
+        self.key = key
+        self.fold_after = fold_after
+
+    def write(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Upsert `rows`, at most one per key, as the given batch, and return them as stored."""
+        stored = super().write(rows, batch)
+        if len(self._live(before=batch + 1)) > self.fold_after:
+            self._commit(self.read(before=batch + 1), batch, whole=True)
+        return stored
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The latest row of each key. Filters on key columns reach the files."""
+        paths = [version.path for version in self._live(before)]
+        rows = self._scan(paths)
+        if len(paths) > 1:
+            age = f"row_number() OVER (PARTITION BY {listed(self.key)} ORDER BY version DESC)"
+            rows = rows.selectExpr("*", f"{age} AS age").where("age = 1")
+        return rows.drop("version", "age")

@@ -1,0 +1,134 @@
+"""The archive's exchange format: one headered UTF-8 CSV per table, with camelCase headers."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lapledger.functions import listed, named
+from lapledger.parallel import concurrently
+from lapledger.sources import files
+from lapledger.sources.archive import Archive
+from lapledger.sources.schemas import TABLES
+
+NULL_MARKER = r"\N"
+
+# Field texts that mean "no value": the archive's marker and those that other tools leave behind.
+NULL_TOKENS = (
+    NULL_MARKER,
+    "NA",
+    "N/A",
+    "n/a",
+    "<NA>",
+    "#NA",
+    "#N/A",
+    "#N/A N/A",
+    "NULL",
+    "null",
+    "None",
+    "NaN",
+    "nan",
+    "-NaN",
+    "-nan",
+    "1.#IND",
+    "-1.#IND",
+    "1.#QNAN",
+    "-1.#QNAN",
+)
+
+# Tables whose file goes by another name.
+_FILE_NAMES = {"status_codes": "status"}
+
+# Headers that some editions of the files use in place of the camelCase column name.
+_OTHER_HEADERS = {"time_text": "time", "sprint_id": "resultId", "standing_id": "driverStandingsId"}
+
+# Quotes are escaped by doubling, and white space is part of a field.
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
+class SourceError(ValueError):
+    """A source file, or a column that is needed from it, is missing."""
+
+
+def csv_path(folder: str, table: str) -> str:
+    """Where a CSV archive keeps one table, as a file or as a folder of parts."""
+    return f"{folder}/{_FILE_NAMES.get(table, table)}.csv"
+
+
+def header_of(column: str) -> str:
+    """The CSV header of a column: `race_id` is `raceId`."""
+    first, *rest = column.split("_")
+    return first + "".join(word.capitalize() for word in rest)
+
+
+def read_csv_table(spark: SparkSession, path: str, table: str, line_breaks: bool = True) -> DataFrame:
+    """Read one table by header name into its declared types.
+
+    Columns may come in any order, and extra ones are ignored. A field that does not fit its type
+    becomes null and its row stays.
+
+    Spark cannot split a file whose fields may hold line breaks, so large tables should come as
+    many parts. Passing `line_breaks=False` for files known to have none makes any file splittable.
+    """
+    if not files.exists(spark, path):
+        raise SourceError(f"table {table}: there is no file {path}")
+    # Spark binds a declared CSV schema by position, so the fields are read as text and cast by
+    # name. Without `enforceSchema`, a part whose header differs from the first is an error.
+    raw = spark.read.options(**_DIALECT, multiLine=line_breaks, enforceSchema=False).csv(path)
+    present = set(raw.columns)
+    headers = {}
+    for column in TABLES[table]:
+        candidates = (header_of(column), _OTHER_HEADERS.get(column))
+        headers[column] = next((header for header in candidates if header in present), None)
+    missing = [header_of(column) for column, header in headers.items() if header is None]
+    if missing:
+        raise SourceError(f"table {table}: {path} has no column {listed(missing)}")
+    typed = {column: _typed(headers[column], kind) for column, kind in TABLES[table].items()}
+    return raw.select(*named(**typed))
+
+
+def _typed(header: str, kind: str) -> str:
+    tokens = listed(f"r'{token}'" for token in NULL_TOKENS)
+    field = f"`{header}`"
+    value = f"try_cast({field} AS {kind})"
+    if kind in ("int", "bigint"):
+        # Tools that hold a nullable integer as a float write 3 as 3.0.
+        value = rf"coalesce({value}, try_cast(regexp_replace({field}, r'\.0+$', '') AS {kind}))"
+    return f"if({field} IN ('', {tokens}), NULL, {value})"
+
+
+def open_csv_archive(spark: SparkSession, folder: str, line_breaks: bool = True) -> Archive:
+    """Open all ten tables, or raise one `SourceError` that names everything that is missing."""
+
+    def attempt(table: str) -> DataFrame | SourceError:
+        try:
+            return read_csv_table(spark, csv_path(folder, table), table, line_breaks)
+        except SourceError as error:
+            return error
+
+    opened = concurrently(spark, {table: partial(attempt, table) for table in TABLES})
+    problems = [str(outcome) for outcome in opened.values() if isinstance(outcome, SourceError)]
+    if problems:
+        raise SourceError("\n".join(problems))
+    return Archive(opened.__getitem__)
+
+
+def write_csv_table(frame: DataFrame, path: str) -> None:
+    """Write `frame` to the new folder `path` in the exchange format."""
+    headered = frame.toDF(*map(header_of, frame.columns))
+    headered.write.options(**_DIALECT, nullValue=NULL_MARKER).csv(path)
+
+
+def write_csv_archive(spark: SparkSession, archive: Archive, folder: str) -> None:
+    """Write all ten tables to `folder` in the exchange format."""
+
+    def write(table: str) -> None:
+        write_csv_table(archive.table(table), csv_path(folder, table))
+
+    concurrently(spark, {table: partial(write, table) for table in TABLES})

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapledger.parallel import concurrently
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -44,3 +48,12 @@ def store(frame: DataFrame, label: str) -> DataFrame:
     path = scratch_folder(spark, label)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def store_all(spark: SparkSession, **builders: Callable[[], DataFrame]) -> dict[str, DataFrame]:
+    """Build and `store` several independent frames side by side."""
+
+    def build(label: str) -> DataFrame:
+        return store(builders[label](), label)
+
+    return concurrently(spark, {label: partial(build, label) for label in builders})

@@ -1,0 +1,20 @@
+"""Structured Streaming jobs that keep stored tables current as rows arrive."""
+
+from lapledger.streaming.base import LiveJob, read_feed
+from lapledger.streaming.head_to_head import LiveHeadToHead
+from lapledger.streaming.lap_ingest import LapIngest
+from lapledger.streaming.laps_led import LiveLapsLed
+from lapledger.streaming.places_moved import LivePlacesMoved
+from lapledger.streaming.points_table import LivePointsTable
+from lapledger.streaming.slam_watch import SlamWatch
+
+__all__ = [
+    "LapIngest",
+    "LiveHeadToHead",
+    "LiveJob",
+    "LiveLapsLed",
+    "LivePlacesMoved",
+    "LivePointsTable",
+    "SlamWatch",
+    "read_feed",
+]

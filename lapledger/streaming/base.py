@@ -1,0 +1,95 @@
+"""What the live jobs have in common."""
+
+from __future__ import annotations
+
+from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from typing import ClassVar
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from lapledger.settings import DEFAULTS, Settings
+from lapledger.sources.archive import Archive
+from lapledger.sources.schemas import schema_of
+
+# The feeds carry no event time and no row is too late, so there is no watermark and state is
+# never dropped. RocksDB keeps it on disk rather than on the executors' heaps.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def read_feed(
+    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Stream the Parquet files that appear anywhere under `folder` as rows of `table`."""
+    reader = spark.readStream.schema(schema_of(table)).option("recursiveFileLookup", True)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
+
+
+class LiveJob(ABC):
+    """Follows one or two feeds and keeps a table in `folder` current, along with its progress.
+
+    In `archive`, the tables named in `FEEDS` are streams and the rest are static. A job may be
+    stopped at any point and started again on the same folder. Its table does not depend on that,
+    nor on the order of the rows or how they were cut into batches.
+    """
+
+    FEEDS: ClassVar[tuple[str, ...]]
+
+    def __init__(
+        self, spark: SparkSession, archive: Archive, folder: str, settings: Settings = DEFAULTS
+    ) -> None:
+        self.spark = spark
+        self.archive = archive
+        self.folder = folder
+        self.settings = settings
+
+    @abstractmethod
+    def updates(self) -> DataFrame:
+        """The stream of new or changed rows."""
+
+    @abstractmethod
+    def store(self, updates: DataFrame, batch: int) -> None:
+        """Apply one batch of `updates` to the stored table. Applying it twice changes nothing."""
+
+    @abstractmethod
+    def current(self) -> DataFrame:
+        """The result so far, read from storage."""
+
+    def start(self, interval: str | None = None) -> StreamingQuery:
+        """Run a batch every `interval`, such as "10 seconds", or without one until caught up."""
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        writer = (
+            self.updates()
+            .writeStream.outputMode("update")
+            .option("checkpointLocation", f"{self.folder}/progress")
+            .trigger(**trigger)
+            .foreachBatch(self.store)
+        )
+        with _unless_configured(self.spark, _STATE_STORE):
+            return writer.start()
+
+    def catch_up(self) -> None:
+        """Process everything that has arrived since the saved progress, then stop."""
+        self.start().awaitTermination()
+
+
+@contextmanager
+def _unless_configured(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply the `defaults` that the session has no value for, while a query copies its settings."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

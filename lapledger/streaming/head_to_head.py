@@ -1,0 +1,59 @@
+"""The teammate head-to-head, live."""
+
+from __future__ import annotations
+
+from functools import cached_property
+
+from pyspark.sql import DataFrame
+
+from lapledger.functions import named
+from lapledger.keys import SEASON, TEAM
+from lapledger.operators.qualifying import qualifying_rows
+from lapledger.operators.teammates import head_to_head, seat_places
+from lapledger.sources.batch_tables import AppendTable, UpsertTable
+from lapledger.streaming.base import LiveJob
+
+
+class LiveHeadToHead(LiveJob):
+    """Keeps the qualifying head-to-head current, however far apart a team's cars arrive.
+
+    The teams that a batch touches are counted with and without its rows, and the difference is
+    added to the totals. That takes each pair exactly once, and no pair is ever listed or kept.
+    """
+
+    FEEDS = ("qualifying",)
+
+    @cached_property
+    def places(self) -> AppendTable:
+        """The qualifying places seen so far."""
+        schema = (
+            "year int, race_id bigint, constructor_id bigint, driver_id bigint, position int,"
+            " n bigint"
+        )
+        return AppendTable(self.spark, f"{self.folder}/places", schema)
+
+    @cached_property
+    def totals(self) -> UpsertTable:
+        """Pairs and pairs won per season and driver."""
+        schema = "year int, driver_id bigint, h2h_n bigint, h2h_won bigint"
+        return UpsertTable(self.spark, f"{self.folder}/totals", schema, key=SEASON)
+
+    def updates(self) -> DataFrame:
+        return qualifying_rows(self.archive)
+
+    def store(self, updates: DataFrame, batch: int) -> None:
+        arrived = self.places.write(seat_places(updates), batch)
+        waiting = self.places.read(before=batch).join(arrived, TEAM, "left_semi")
+        with_batch = head_to_head(waiting.unionByName(arrived)).selectExpr("*", "true AS touched")
+        without = head_to_head(waiting).selectExpr(*SEASON, "-h2h_n", "-h2h_won", "true")
+        so_far = self.totals.read(before=batch).join(arrived, "year", "left_semi")
+        totals = (
+            with_batch.union(without)
+            .union(so_far.selectExpr("*", "false"))
+            .groupBy(*SEASON)
+            .agg(*named(h2h_n="sum(h2h_n)", h2h_won="sum(h2h_won)", touched="bool_or(touched)"))
+        )
+        self.totals.write(totals.where("touched"), batch)
+
+    def current(self) -> DataFrame:
+        return self.totals.read()

@@ -1,0 +1,79 @@
+"""Taking the live lap feed into a stored table."""
+
+from __future__ import annotations
+
+from functools import cached_property
+
+from pyspark.sql import DataFrame
+
+from lapledger.functions import named
+from lapledger.keys import LAP
+from lapledger.sources.batch_tables import AppendTable
+from lapledger.sources.schemas import schema_of
+from lapledger.streaming.base import LiveJob
+
+
+class LapIngest(LiveJob):
+    """Stores each lap once: by season if its race is known, else in quarantine.
+
+    A copy may come at any time, so remembering laps in streaming state would grow a second table
+    as large as the first. Instead, each batch is checked against the stored laps of its own
+    seasons and range of races.
+    """
+
+    FEEDS = ("lap_times",)
+
+    @cached_property
+    def laps(self) -> AppendTable:
+        """The laps of known races, laid out by year."""
+        schema = f"{schema_of('lap_times')}, year int"
+        return AppendTable(self.spark, f"{self.folder}/laps", schema, partition_by=["year"])
+
+    @cached_property
+    def quarantine(self) -> AppendTable:
+        """The laps of unknown races."""
+        return AppendTable(self.spark, f"{self.folder}/quarantine", schema_of("lap_times"))
+
+    def updates(self) -> DataFrame:
+        seasons = self.archive.races.select("race_id", "year")
+        return self.archive.lap_times.join(seasons, "race_id", "left")
+
+    def store(self, updates: DataFrame, batch: int) -> None:
+        # One row per year. As literals they let the scan skip other folders and row groups.
+        spans = updates.groupBy("year").agg(*named(low="min(race_id)", high="max(race_id)")).collect()
+        races = {span.year: f"race_id BETWEEN {span.low} AND {span.high}" for span in spans}
+        unknown = races.pop(None, "false")
+        known = " OR ".join(f"year = {year} AND {span}" for year, span in races.items()) or "false"
+        _append_new(self.laps, updates.where("year IS NOT NULL"), known, batch)
+        _append_new(self.quarantine, updates.where("year IS NULL"), unknown, batch)
+
+    def current(self) -> DataFrame:
+        """One row per race with what has been written for it, and where."""
+        stored = self.laps.read().selectExpr("*", "'stored' AS outcome")
+        set_aside = self.quarantine.read().selectExpr("*", "'quarantined' AS outcome")
+        return (
+            stored.unionByName(set_aside, allowMissingColumns=True)
+            .groupBy("race_id", "outcome", "year")
+            .agg(
+                *named(
+                    laps="count(*)",
+                    drivers="count(DISTINCT driver_id)",
+                    untimed="count_if(milliseconds IS NULL)",
+                    total_ms="coalesce(sum(milliseconds), 0)",
+                )
+            )
+        )
+
+
+def _append_new(table: AppendTable, laps: DataFrame, scope: str, batch: int) -> None:
+    """Append the `laps` that the table lacks, looking for them only among its rows in `scope`."""
+    held = table.read(before=batch).where(scope)
+    table.write(laps.dropDuplicates(LAP).join(held, LAP, "left_anti"), batch)
+
+
+# What `current` gives once every row has arrived, for DuckDB.
+INGESTED_LAPS_SQL = """
+SELECT race_id, if(year IS NULL, 'quarantined', 'stored') AS outcome, year, count(*) AS laps,
+       count(DISTINCT driver_id) AS drivers, count(*) - count(milliseconds) AS untimed,
+       coalesce(sum(milliseconds), 0)::BIGINT AS total_ms
+FROM (SELECT DISTINCT * FROM lap_times) LEFT JOIN races USING (race_id) GROUP BY race_id, year"""

@@ -1,0 +1,38 @@
+"""Laps led per season, live."""
+
+from __future__ import annotations
+
+from functools import cached_property
+
+from pyspark.sql import DataFrame
+
+from lapledger.functions import named
+from lapledger.keys import SEASON
+from lapledger.operators.leading import lead_shares
+from lapledger.operators.lookups import with_calendar
+from lapledger.sources.batch_tables import UpsertTable
+from lapledger.streaming.base import LiveJob
+
+
+class LiveLapsLed(LiveJob):
+    """Keeps each season's laps-led table current. The state is one counter per season and leader."""
+
+    FEEDS = ("lap_times",)
+
+    @cached_property
+    def totals(self) -> UpsertTable:
+        """Laps led per season and driver."""
+        schema = "year int, driver_id bigint, laps_led bigint"
+        return UpsertTable(self.spark, f"{self.folder}/totals", schema, key=SEASON)
+
+    def updates(self) -> DataFrame:
+        leading = self.archive.lap_times.where("position = 1")
+        dated = with_calendar(leading, self.archive.races, self.settings.start_year)
+        return dated.groupBy(*SEASON).agg(*named(laps_led="count(*)"))
+
+    def store(self, updates: DataFrame, batch: int) -> None:
+        self.totals.write(updates, batch)
+
+    def current(self) -> DataFrame:
+        # One more lead lap changes every share of its season, so shares are worked out on reading.
+        return lead_shares(self.totals.read())

@@ -1,0 +1,64 @@
+"""Places gained and lost per car, live."""
+
+from __future__ import annotations
+
+from functools import cached_property
+
+from pyspark.sql import DataFrame
+
+from lapledger.functions import named
+from lapledger.keys import CAR
+from lapledger.operators.laps import car_laps, lap_steps, with_pit_laps
+from lapledger.operators.lookups import with_calendar
+from lapledger.operators.overtakes import gained_and_lost
+from lapledger.sources.batch_tables import UpsertTable
+from lapledger.streaming.base import LiveJob
+
+
+class LivePlacesMoved(LiveJob):
+    """Keeps each car's on-track places current from laps that come late and out of order.
+
+    The state holds each car's distinct laps. A late lap turns one step into two, so a car's totals
+    are worked out again from all its laps whenever one arrives.
+    """
+
+    FEEDS = ("lap_times",)
+
+    @cached_property
+    def cars(self) -> UpsertTable:
+        """The totals of each car."""
+        schema = (
+            "race_id bigint, driver_id bigint, year int, laps bigint, gained bigint, lost bigint,"
+            " last_position int"
+        )
+        return UpsertTable(self.spark, f"{self.folder}/cars", schema, key=CAR)
+
+    def updates(self) -> DataFrame:
+        return car_laps(self.archive.lap_times, "position")
+
+    def store(self, updates: DataFrame, batch: int) -> None:
+        totals = (
+            lap_steps(with_pit_laps(updates, self.archive.pit_stops))
+            .groupBy(*CAR)
+            .agg(*gained_and_lost(), *named(laps="count(*)", last_position="max_by(position, lap)"))
+        )
+        self.cars.write(with_calendar(totals, self.archive.races, self.settings.start_year), batch)
+
+    def current(self) -> DataFrame:
+        return self.cars.read()
+
+
+# What `current` gives once every row has arrived, for DuckDB.
+CAR_PLACES_MOVED_SQL = """
+WITH laps AS (
+    SELECT DISTINCT race_id, driver_id, lap, position, stop IS NOT NULL AS pitted
+    FROM lap_times LEFT JOIN pit_stops USING (race_id, driver_id, lap)),
+steps AS (
+    SELECT *, CASE WHEN NOT pitted AND NOT lag(pitted) OVER car
+                   THEN lag(position) OVER car - position END AS step
+    FROM laps WINDOW car AS (PARTITION BY race_id, driver_id ORDER BY lap))
+SELECT race_id, driver_id, year, count(*) AS laps,
+       coalesce(sum(step) FILTER (step > 0), 0)::BIGINT AS gained,
+       coalesce(sum(-step) FILTER (step < 0), 0)::BIGINT AS lost,
+       last(position ORDER BY lap) AS last_position
+FROM steps JOIN races USING (race_id) WHERE year >= 2015 GROUP BY race_id, driver_id, year"""

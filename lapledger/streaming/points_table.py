@@ -1,0 +1,57 @@
+"""The points table, live."""
+
+from __future__ import annotations
+
+from functools import cached_property
+
+from pyspark.sql import DataFrame
+
+from lapledger.functions import named
+from lapledger.keys import SEASON
+from lapledger.operators.championship import points_ledger
+from lapledger.sources.batch_tables import UpsertTable
+from lapledger.streaming.base import LiveJob
+
+
+class LivePointsTable(LiveJob):
+    """Keeps season points current from race and sprint results. The state is one row of it each."""
+
+    FEEDS = ("results", "sprint_results")
+
+    @cached_property
+    def points(self) -> UpsertTable:
+        """Points and the latest round per season and driver."""
+        schema = (
+            "year int, driver_id bigint, race_points double, sprint_points double, points double,"
+            " last_round int"
+        )
+        return UpsertTable(self.spark, f"{self.folder}/points", schema, key=SEASON)
+
+    def updates(self) -> DataFrame:
+        return (
+            points_ledger(self.archive)
+            .groupBy(*SEASON)
+            .agg(
+                *named(
+                    race_points="sum(if(is_sprint, 0, points))",
+                    sprint_points="sum(if(is_sprint, points, 0))",
+                    last_round="max(round)",
+                )
+            )
+            .selectExpr("*", "race_points + sprint_points AS points")
+        )
+
+    def store(self, updates: DataFrame, batch: int) -> None:
+        self.points.write(updates, batch)
+
+    def current(self) -> DataFrame:
+        return self.points.read()
+
+
+# What `current` gives once every row has arrived, for DuckDB.
+POINTS_TABLE_SQL = """
+SELECT year, driver_id, sum(race) AS race_points, sum(sprint) AS sprint_points,
+       sum(race + sprint) AS points, max(round) AS last_round
+FROM (SELECT race_id, driver_id, points AS race, 0 AS sprint FROM results
+      UNION ALL SELECT race_id, driver_id, 0, points FROM sprint_results)
+JOIN races USING (race_id) GROUP BY year, driver_id"""

@@ -1,0 +1,82 @@
+"""Drivers on course for a grand slam, live."""
+
+from __future__ import annotations
+
+from functools import cached_property
+
+from pyspark.sql import DataFrame
+
+from lapledger.functions import named
+from lapledger.keys import CAR
+from lapledger.operators.lookups import with_calendar
+from lapledger.operators.slams import car_lap_records, race_lap_records
+from lapledger.sources.batch_tables import UpsertTable
+from lapledger.streaming.base import LiveJob
+
+
+class SlamWatch(LiveJob):
+    """Flags the races in which the holder of the fastest lap has led every lap so far.
+
+    The state is a few numbers per car. Each race that a batch touches is judged again from all its
+    cars, which withdraws a flag that a later lap disproves.
+    """
+
+    FEEDS = ("lap_times",)
+
+    @cached_property
+    def cars(self) -> UpsertTable:
+        """The lap record of each car."""
+        schema = (
+            "race_id bigint, driver_id bigint, last_lap int, best_ms bigint, best_lap int,"
+            " lead_rows bigint, first_lead int, last_lead int"
+        )
+        return UpsertTable(self.spark, f"{self.folder}/cars", schema, key=CAR)
+
+    @cached_property
+    def races(self) -> UpsertTable:
+        """The verdict on each race."""
+        schema = (
+            "race_id bigint, n_laps int, fastest_driver_id bigint, fastest_ms bigint,"
+            " lead_rows bigint, on_course boolean"
+        )
+        return UpsertTable(self.spark, f"{self.folder}/races", schema, key=["race_id"])
+
+    def updates(self) -> DataFrame:
+        return car_lap_records(self.archive.lap_times)
+
+    def store(self, updates: DataFrame, batch: int) -> None:
+        touched = self.cars.write(updates, batch)
+        records = race_lap_records(self.cars.read().join(touched, "race_id", "left_semi"))
+        on_course = (
+            f"n_laps >= {self.settings.slam_min_laps}"
+            " AND array_contains(led_throughout, fastest.driver_id)"
+        )
+        verdicts = with_calendar(records, self.archive.races, self.settings.slam_since).select(
+            "race_id",
+            "n_laps",
+            *named(
+                fastest_driver_id="fastest.driver_id",
+                fastest_ms="fastest.milliseconds",
+                lead_rows="coalesce(fastest.lead_rows, 0)",
+                on_course=f"coalesce({on_course}, false)",
+            ),
+        )
+        self.races.write(verdicts, batch)
+
+    def current(self) -> DataFrame:
+        return self.races.read()
+
+
+# What `current` gives once every row has arrived, for DuckDB.
+SLAM_WATCH_SQL = """
+WITH lengths AS (SELECT race_id, max(lap) AS n_laps FROM lap_times GROUP BY race_id),
+quickest AS (
+    SELECT race_id, driver_id, milliseconds FROM lap_times WHERE milliseconds IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY race_id ORDER BY milliseconds, lap, driver_id) = 1),
+led AS (SELECT race_id, driver_id, lap FROM lap_times WHERE position = 1)
+SELECT race_id, n_laps, driver_id AS fastest_driver_id, milliseconds AS fastest_ms,
+       count(lap) AS lead_rows,
+       n_laps >= 20 AND count(lap) = n_laps AND min(lap) = 1 AND max(lap) = n_laps AS on_course
+FROM lengths JOIN races USING (race_id) LEFT JOIN quickest USING (race_id)
+LEFT JOIN led USING (race_id, driver_id)
+WHERE year >= 1982 GROUP BY race_id, n_laps, driver_id, milliseconds"""
