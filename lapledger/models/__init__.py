@@ -1,0 +1 @@
+"""Networks, ratings and learned models, for comparisons that no single table can make."""

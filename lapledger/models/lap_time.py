@@ -1,0 +1,86 @@
+"""The expected time of a car's next lap.
+
+A lap is predicted as the car's recent pace times a factor that is learned for each *situation*:
+where the lap stands in a pit cycle, and how disturbed the laps before it were. Factors are
+medians, so a lap of an hour under a red flag weighs no more than any other.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lapledger.functions import listed, named
+from lapledger.keys import CAR, LAP
+from lapledger.operators.laps import car_laps, with_pit_laps
+from lapledger.sources.archive import Archive
+
+# Recent pace is the best of this many laps, enough to reach back past a safety car.
+PACE_LAPS = 5
+# A lap this much slower than recent pace was neutralised rather than raced.
+NEUTRALISED = 1.2
+# Factors are learned to this precision and up to this size, which bounds the values to count.
+FACTOR_STEP = 0.0005
+MAX_FACTOR = 8
+# A situation seen less often than this borrows the factor of its place in the pit cycle.
+MIN_EXAMPLES = 5
+
+_PIT_CYCLE = {
+    "in_lap": "array_contains(pit_laps, lap)",
+    "out_lap": "array_contains(pit_laps, lap - 1)",
+    "after_start": "lap = 2",
+}
+_SITUATION = {
+    **_PIT_CYCLE,
+    "after_out_lap": "array_contains(pit_laps, lap - 2)",
+    # How far the last lap was off the pace, in doublings from 0.4% to 100%.
+    "off_pace": "int(floor(log2(least(greatest(try_divide(previous_ms, pace_ms) - 1, 1 / 256), 1))))",
+    "neutralised_2_ago": f"coalesce(ms_2_ago > {NEUTRALISED}D * pace_ms, false)",
+    "neutralised_3_ago": f"coalesce(ms_3_ago > {NEUTRALISED}D * pace_ms, false)",
+}
+
+
+def lap_examples(archive: Archive, races: DataFrame) -> DataFrame:
+    """Each timed lap of `races` that follows a timed lap, with what was known as it began.
+
+    That is the car's earlier laps, and its pit stops up to and including this lap.
+    """
+    timed = archive.lap_times.where("milliseconds IS NOT NULL")
+    cars = car_laps(timed, "milliseconds").join(races, "race_id", "left_semi")
+    earlier = {f"ms_{n}_ago": f"get(laps, slot - {n}).milliseconds" for n in range(1, PACE_LAPS + 1)}
+    return (
+        with_pit_laps(cars, archive.pit_stops)
+        .selectExpr("*", "posexplode(laps) AS (slot, this)")
+        .where("get(laps, slot - 1).lap = this.lap - 1L")
+        .select(*CAR, "this.lap", "pit_laps", *named(actual_ms="this.milliseconds", **earlier))
+        .selectExpr("*", "ms_1_ago AS previous_ms", f"least({listed(earlier)}) AS pace_ms")
+        .select(*LAP, "previous_ms", "actual_ms", "pace_ms", *named(**_SITUATION))
+    )
+
+
+def learn_factors(examples: DataFrame) -> DataFrame:
+    """The median factor per situation, and per place in the pit cycle where `off_pace` is null."""
+    factor = f"least(greatest(actual_ms / pace_ms, 0), {MAX_FACTOR})"
+    counts = (
+        examples.where("pace_ms > 0")
+        .groupBy(*_SITUATION, *named(steps=f"int(rint({factor} / {FACTOR_STEP}D))"))
+        .count()
+    )
+    return (
+        counts.groupingSets([list(_SITUATION), list(_PIT_CYCLE)], *_SITUATION)
+        .agg(*named(factor=f"percentile(steps, 0.5, count) * {FACTOR_STEP}D", seen="sum(count)"))
+        .where(f"seen >= {MIN_EXAMPLES}")
+    )
+
+
+def predict(examples: DataFrame, factors: DataFrame) -> DataFrame:
+    """Add `predicted_ms`. Where nothing has been learned, it is the time of the lap before."""
+    # There are at most 576 situations, however large the archive.
+    exact = F.broadcast(factors.select(*_SITUATION, "factor"))
+    rough = F.broadcast(factors.where("off_pace IS NULL").selectExpr(*_PIT_CYCLE, "factor AS rough"))
+    predicted = "coalesce(pace_ms * factor, pace_ms * rough, previous_ms)"
+    return (
+        examples.join(exact, list(_SITUATION), "left")
+        .join(rough, list(_PIT_CYCLE), "left")
+        .select(*LAP, "previous_ms", "actual_ms", *named(predicted_ms=predicted))
+    )

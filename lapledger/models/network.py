@@ -1,0 +1,84 @@
+"""The network that links drivers who have shared a team in a race."""
+
+from __future__ import annotations
+
+from functools import reduce
+from itertools import count
+
+from pyspark.sql import DataFrame
+
+from lapledger.functions import named
+from lapledger.models.iteration import checkpoint_measuring, join_side
+from lapledger.operators.teammates import teammate_links
+
+
+def _links(results: DataFrame) -> tuple[DataFrame, int]:
+    """Each link in both directions and one from each driver to themselves, and the driver count."""
+    selves = results.selectExpr("driver_id", "driver_id AS mate_id").distinct()
+    links, size = checkpoint_measuring(
+        teammate_links(results).union(selves), drivers="count_if(driver_id = mate_id)"
+    )
+    return links, size["drivers"]
+
+
+def components(results: DataFrame) -> DataFrame:
+    """Each driver's network, named by its lowest driver id, and their number of direct teammates.
+
+    Every driver points to a `parent` with a lower id. In each pass, a driver and their parent both
+    adopt the lowest grandparent among the driver's teammates (FastSV; Zhang, Azad and Hu, 2020).
+    Chains halve as they go, so the passes grow with the logarithm of a network's length.
+    """
+    links, drivers = _links(results)
+    forest = links.groupBy("driver_id").agg(*named(parent="min(mate_id)"))
+    changed = True
+    while changed:
+
+        def parents(of: str, called: str, forest: DataFrame = forest) -> DataFrame:
+            return join_side(forest.selectExpr(f"driver_id AS {of}", f"parent AS {called}"), drivers)
+
+        hooked = (
+            links.join(parents("driver_id", "own"), "driver_id")
+            .join(parents("mate_id", "theirs"), "mate_id")
+            .join(parents("theirs", "offer"), "theirs")
+            .selectExpr("explode(array(driver_id, own)) AS driver_id", "offer", "own != theirs AS apart")
+            .groupBy("driver_id")
+            .agg(*named(parent="min(offer)", apart="bool_or(apart)"))
+        )
+        forest, measured = checkpoint_measuring(hooked, apart="bool_or(apart)")
+        changed = measured["apart"]
+
+    members = forest.selectExpr("driver_id", "parent AS network_id")
+    sizes = members.groupBy("network_id").agg(*named(network_size="count(*)"))
+    degrees = links.groupBy("driver_id").agg(*named(teammates="count(*) - 1"))
+    return (
+        members.join(join_side(sizes, drivers), "network_id")
+        .join(join_side(degrees, drivers), "driver_id")
+        .select("driver_id", "network_id", "network_size", "teammates")
+    )
+
+
+def distances(results: DataFrame, origin: int) -> DataFrame:
+    """The fewest links from `origin` to each driver, and the lowest id one link nearer.
+
+    A breadth-first search. Links run both ways, so a driver met again can only belong to the last
+    two layers, and the work of a pass does not grow with the drivers already reached.
+    """
+    links, drivers = _links(results)
+    everyone = links.where("driver_id = mate_id").select("driver_id")
+    start = everyone.where(f"driver_id = {origin}").selectExpr("*", "0 AS hops", "bigint(NULL) AS via_id")
+    layers, sizes = [start], [1]
+    for hops in count(1):
+        recent = join_side(reduce(DataFrame.union, layers[-2:]), sum(sizes[-2:]))
+        reached = (
+            links.join(join_side(layers[-1], sizes[-1]), "driver_id", "left_semi")
+            .groupBy("mate_id")
+            .agg(*named(hops=str(hops), via_id="min(driver_id)"))
+            .withColumnRenamed("mate_id", "driver_id")
+            .join(recent, "driver_id", "left_anti")
+        )
+        layer, size = checkpoint_measuring(reached, drivers="count(*)")
+        if not size["drivers"]:
+            break
+        layers.append(layer)
+        sizes.append(size["drivers"])
+    return everyone.join(join_side(reduce(DataFrame.union, layers), drivers), "driver_id", "left")

@@ -1,0 +1,77 @@
+"""The chance of a podium, from what is known before the start."""
+
+from __future__ import annotations
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import DataFrame
+
+from lapledger.functions import named
+from lapledger.keys import CAR
+from lapledger.models.iteration import checkpoint_measuring
+from lapledger.operators.entries import measures, race_entries
+from lapledger.sources.archive import Archive
+
+# Form is the podium rate over this many earlier rounds, after one imagined podium in four starts.
+FORM_ROUNDS = 20
+
+# A car without a grid slot starts from behind the field, and one without a qualifying place is
+# taken to have qualified where it starts.
+FEATURES = {
+    "log_start": "ln(start)",
+    "log_qualified": "ln(coalesce(qualified, start))",
+    "log_field": "ln(field)",
+    "starts_on_pole": "double(start = 1)",
+    "starts_in_top_three": "double(start <= 3)",
+    "has_no_slot": "double(grid IS NULL)",
+    "driver_log_odds": "driver_form",
+    "team_log_odds": "team_form",
+}
+
+
+def podium_features(archive: Archive) -> DataFrame:
+    """Every entry with the `FEATURES`, none of which uses an outcome of its own or a later round."""
+    entries = race_entries(archive)
+    fields = archive.results.groupBy("race_id").agg(*named(field="greatest(max(grid), 1L)"))
+    qualified = archive.qualifying.where("position > 0").groupBy(*CAR)
+    return (
+        entries.join(_form(entries, "driver_id", "driver_form"), ["driver_id", "year", "round"])
+        .join(_form(entries, "constructor_id", "team_form"), ["constructor_id", "year", "round"])
+        .join(fields, "race_id")
+        .join(qualified.agg(*named(qualified="min(position)")), CAR, "left")
+        .selectExpr("*", "if(grid > 0, grid, field + 1) AS start")
+        .select("result_id", *CAR, "year", *named(podium="coalesce(finish <= 3, false)", **FEATURES))
+    )
+
+
+def _form(entries: DataFrame, whose: str, name: str) -> DataFrame:
+    """The log odds of a podium for a driver or a team going into each round."""
+    # The window sees one row per calendar round, however many races share a round.
+    earlier = f"""OVER (PARTITION BY {whose} ORDER BY year, round
+        ROWS BETWEEN {FORM_ROUNDS} PRECEDING AND 1 PRECEDING)"""
+    hits = f"coalesce(sum(podiums) {earlier}, 0) + 1"
+    misses = f"coalesce(sum(races - podiums) {earlier}, 0) + 3"
+    return (
+        entries.groupBy(whose, "year", "round")
+        .agg(*measures("races", "podiums"))
+        .selectExpr(whose, "year", "round", f"ln(({hits}) / ({misses})) AS {name}")
+    )
+
+
+def podium_chances(features: DataFrame, score_from: int) -> DataFrame:
+    """Fit a logistic regression on the years before `score_from`, and score the rest."""
+    past = f"year < {score_from}"
+    features, seen = checkpoint_measuring(
+        features, entries=f"count_if({past})", podiums=f"count_if({past} AND podium)"
+    )
+    if 0 < seen["podiums"] < seen["entries"]:
+        training = features.where(past).selectExpr(*FEATURES, "double(podium) AS label")
+        vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(training)
+        model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(vectors)
+        terms = [f"{weight}D * {name}" for name, weight in zip(FEATURES, model.coefficients)]
+        chance = f"1 / (1 + exp(-({model.intercept}D + {' + '.join(terms)})))"
+    else:
+        # With one outcome or none there is nothing to tell apart, only a smoothed rate.
+        chance = f"{seen['podiums'] + 1} / {seen['entries'] + 2}"
+    scored = features.where(f"NOT {past}")
+    return scored.select("result_id", *CAR, "year", "podium", *named(probability=chance))

@@ -1,0 +1,161 @@
+"""Ratings that allow for whom a driver was up against."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lapledger.functions import clock_seconds, listed, named
+from lapledger.keys import CAR, TEAM, TEAM_SEASON
+from lapledger.models.iteration import STATE, FixedPoint
+from lapledger.operators.teammates import seat_places
+from lapledger.sources.workspace import materialize
+
+# The chance that the walk behind `dominance_scores` follows a defeat rather than jumping.
+DAMPING = 0.85
+
+
+def teammate_duels(qualifying: DataFrame) -> DataFrame:
+    """Per driver and teammate, the qualifying `duels` that had a winner and the driver's `wins`."""
+    places = seat_places(qualifying.where("position IS NOT NULL"))
+    mates = places.selectExpr(*TEAM, "driver_id AS mate_id", "position AS theirs", "n AS mate_n")
+    return (
+        places.join(mates, TEAM)
+        .where("driver_id != mate_id AND position != theirs")
+        .groupBy("driver_id", "mate_id")
+        .agg(*named(duels="sum(n * mate_n)", wins="sum(if(position < theirs, n * mate_n, 0))"))
+    )
+
+
+def teammate_strength(duels: DataFrame, tolerance: float = 0.015) -> DataFrame:
+    """A Bradley-Terry rating per driver: strength s beats strength t with chance s / (s + t).
+
+    Everyone also wins one and loses one imagined duel against strength 1, which keeps the rating
+    of an unbeaten driver finite. The result is accepted once each driver's expected wins are within
+    `tolerance` of their actual ones. The update is that of Newman (2023), on log strengths.
+    """
+
+    def sweep(sides: DataFrame) -> DataFrame:
+        # The window sees the two sides of one pair.
+        theirs = "exp(sum(value) OVER (PARTITION BY low_id, high_id) - value)"
+        imagined = "1 / (exp(value) + 1)"
+        return (
+            sides.selectExpr("*", "exp(value) AS own", f"{theirs} AS theirs")
+            .groupBy(*STATE)
+            .agg(
+                *named(
+                    target=f"""ln((sum(wins * theirs / (own + theirs)) + {imagined})
+                                / (sum((duels - wins) / (own + theirs)) + {imagined}))""",
+                    expected=f"sum(duels * own / (own + theirs)) + 2 * exp(value) * {imagined}",
+                    duels="sum(duels)",
+                    wins="sum(wins)",
+                )
+            )
+        )
+
+    pairs = duels.selectExpr(
+        "*", "least(driver_id, mate_id) AS low_id", "greatest(driver_id, mate_id) AS high_id"
+    )
+    misfit = "max(abs(expected / (wins + 1) - 1))"
+    solver = FixedPoint(sweep, misfit, tolerance, step=1.0, momentum=0.3)
+    solved = solver.solve(_laid_out(pairs, ["low_id", "high_id"]), start=0)
+    return solved.selectExpr("driver_id", "duels", "wins", "exp(value) AS strength")
+
+
+def dominance_scores(entries: DataFrame, tolerance: float = 0.0009) -> DataFrame:
+    """PageRank over defeats: a driver passes their score on to those who finished ahead of them.
+
+    The defeats of a race are never listed. Each driver puts the same amount on each of their
+    defeats, so what a driver receives in a race is a running sum over the places behind theirs.
+
+    The scores solve x = 1 + DAMPING * (what x passes on), scaled to sum to 1. The inverse of that
+    system has no negative entry, so the spread of its residuals bounds the relative error of every
+    score, and the sweeps stop once that is within `tolerance`.
+    """
+    by_place = "PARTITION BY race_id ORDER BY place DESC"
+    behind = f"OVER ({by_place} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    places = materialize(
+        entries.where("finish IS NOT NULL")
+        .groupBy(*CAR)
+        .agg(*named(place="bigint(min(finish))"))
+        .selectExpr(
+            "*",
+            f"count(*) {behind} AS beaten",
+            f"count(*) OVER (PARTITION BY race_id) - count(*) OVER ({by_place}) AS beaten_by",
+        )
+    )
+    records = places.groupBy("driver_id").agg(
+        *named(victories="sum(beaten)", defeats="sum(beaten_by)")
+    )
+
+    def sweep(finishers: DataFrame) -> DataFrame:
+        return (
+            finishers.selectExpr(*STATE, f"sum(value * per_defeat) {behind} AS received")
+            .groupBy(*STATE)
+            .agg(*named(target="1 + coalesce(sum(received), 0)"))
+        )
+
+    weighted = places.join(records, "driver_id").selectExpr(
+        *CAR, "place", f"coalesce(try_divide({DAMPING}D, defeats), 0) AS per_defeat"
+    )
+    spread = "(max(target - value) - min(target - value)) / greatest(1 - max(target - value), 0.1)"
+    solver = FixedPoint(sweep, spread, tolerance, step=1.27, momentum=0.27)
+    solved = solver.solve(_laid_out(weighted, ["race_id"], F.desc("place")), start=1 / (1 - DAMPING))
+    total = solved.agg(F.sum("value")).scalar()
+    scores = solved.select("driver_id", (F.col("value") / total).alias("score"))
+    return records.join(scores, "driver_id")
+
+
+def driver_car_effects(qualifying: DataFrame, tolerance: float = 0.009) -> DataFrame:
+    """Split first-session pace into a part per driver and a part per team and season.
+
+    Pace is the percentage by which a time exceeds the median of its race. The effects minimise the
+    squared residuals plus their own squares, which shrinks those seen rarely towards 0.
+
+    Given the drivers' effects, each car's has a closed form, so only the drivers' are iterated. The
+    penalty makes the loss at least as curved as a unit bowl; it is therefore above its minimum by at
+    most the squared half-gradient, and the sweeps stop once that is within `tolerance` of it.
+    """
+    times = qualifying.select("*", *named(seconds=clock_seconds("q1"))).where("seconds > 0")
+    medians = times.groupBy("race_id").agg(*named(typical="median(seconds)"))
+    seats = materialize(
+        times.join(medians, "race_id")
+        .selectExpr("*", "(seconds / typical - 1) * 100 AS deficit")
+        .groupBy(*TEAM_SEASON, "driver_id")
+        .agg(*named(n="count(*)", mean="avg(deficit)", scatter="var_pop(deficit) * count(*)"))
+    )
+
+    def with_car_effect(rows: DataFrame) -> DataFrame:
+        # The window sees one row per driver of a team's season.
+        car = f"OVER (PARTITION BY {listed(TEAM_SEASON)})"
+        return rows.selectExpr(
+            "*",
+            f"sum(n * (mean - value)) {car} / (sum(n) {car} + 1) AS car_effect",
+            f"count(*) {car} AS car_seats",
+        )
+
+    def sweep(rows: DataFrame) -> DataFrame:
+        seat_loss = "scatter + n * pow(mean - value - car_effect, 2) + pow(car_effect, 2) / car_seats"
+        return (
+            with_car_effect(rows)
+            .groupBy(*STATE)
+            .agg(
+                *named(
+                    target="sum(n * (mean - car_effect)) / (sum(n) + 1)",
+                    slope="sum(n * (mean - value - car_effect)) - value",
+                    loss=f"sum({seat_loss}) + pow(value, 2)",
+                )
+            )
+        )
+
+    excess = "try_divide(sum(pow(slope, 2)), sum(loss))"
+    solver = FixedPoint(sweep, excess, tolerance, step=1.6, momentum=0.5)
+    solved = solver.solve(_laid_out(seats, TEAM_SEASON), start=0)
+    return with_car_effect(seats.join(solved, "driver_id")).selectExpr(
+        *TEAM_SEASON, "driver_id", "n", "value AS driver_effect", "car_effect"
+    )
+
+
+def _laid_out(facts: DataFrame, group: list[str], *order) -> DataFrame:
+    """Arrange facts as a sweep's window needs them, so that a broadcast sweep moves none of them."""
+    return facts.repartition(*group).sortWithinPartitions(*group, *order)

@@ -1,0 +1,102 @@
+"""Drivers with similar careers: nearest neighbours and career types."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import DataFrame
+
+from lapledger.functions import listed, named, ordered_list
+from lapledger.models.iteration import checkpoint_measuring
+from lapledger.operators.careers import RATES
+from lapledger.operators.sequences import top_per_group
+from lapledger.sources.workspace import materialize
+
+# Rates lie between 0 and 100. The grid of level 0 is one cell that holds them all, and each
+# further level halves the side of a cell.
+_HIGHEST_RATE = 100
+_WHOLE_SIDE = 128
+_FINEST_LEVEL = 12
+
+_DISTANCE = f"sqrt({' + '.join(f'pow({rate} - other_{rate}, 2)' for rate in RATES)})"
+
+
+def _index(value: str) -> str:
+    return f"bigint({value} * shiftleft(1, level) / {_WHOLE_SIDE})"
+
+
+def _cell(indices: Iterable[str]) -> str:
+    """One number for a `level` and a cell's index along each rate."""
+    key = "bigint(level)"
+    for index in indices:
+        key = f"shiftleft({key}, {_FINEST_LEVEL}) + {index}"
+    return key
+
+
+def nearest_profiles(profiles: DataFrame, k: int) -> DataFrame:
+    """For each driver, the `k` others whose rates are nearest. The search is exact.
+
+    Drivers with equal rates share one search. It first looks in the smallest grid cell around them
+    that holds enough drivers, which gives a radius the true neighbours must lie within, and then in
+    the few cells of about that size which the radius reaches. Crowded regions get small cells and
+    sparse ones large cells, so the comparisons grow with the number of drivers, not its square.
+    """
+    profiles = materialize(profiles)
+    # Ties are interchangeable, so k + 1 drivers can stand for any number with the same rates.
+    stand_ins = materialize(top_per_group(profiles, listed(RATES), "driver_id", k + 1))
+    gridded = stand_ins.selectExpr("*", f"explode(sequence(0, {_FINEST_LEVEL})) AS level").select(
+        "*", *named(cell=_cell(map(_index, RATES)))
+    )
+    others = gridded.select(
+        "cell", *named(similar_id="driver_id", **{f"other_{rate}": rate for rate in RATES})
+    )
+
+    def nearest_in(cells: DataFrame, within: str) -> DataFrame:
+        compared = cells.join(others, "cell").select("*", *named(distance=_DISTANCE)).where(within)
+        return top_per_group(compared, "driver_id", "distance, similar_id", k + 1)
+
+    roomy = gridded.groupBy("cell").count().where(f"count > {k} OR cell = 0")
+    # Finer levels have higher cell numbers.
+    home = gridded.where("place = 1").join(roomy, "cell").groupBy("driver_id", *RATES)
+    radii = (
+        nearest_in(home.agg(*named(cell="max(cell)")), "true")
+        .groupBy("driver_id", *RATES)
+        .agg(*named(radius="max(distance) + 1e-9"))
+    )
+    neighbours = (
+        nearest_in(_cells_in_reach(radii), "distance <= radius")
+        .groupBy(*RATES)
+        .agg(*named(nearest=ordered_list("struct(similar_id, distance)", "place")))
+    )
+    not_self = f"slice(filter(nearest, other -> other.similar_id != driver_id), 1, {k})"
+    return (
+        profiles.join(neighbours, list(RATES))
+        .selectExpr("driver_id", f"posexplode({not_self}) AS (slot, other)")
+        .selectExpr("driver_id", "slot + 1 AS place", "other.*")
+    )
+
+
+def _cells_in_reach(points: DataFrame) -> DataFrame:
+    """Each point once per cell within its `radius`, on a grid coarse enough for three per axis."""
+    level = f"least(greatest(int(log2({_WHOLE_SIDE} / radius)), 0), {_FINEST_LEVEL})"
+    cells = points.select("*", *named(level=level))
+    for rate in RATES:
+        low = _index(f"greatest({rate} - radius, 0)")
+        high = _index(f"least({rate} + radius, {_HIGHEST_RATE})")
+        cells = cells.selectExpr("*", f"explode(sequence({low}, {high})) AS {rate}_index")
+    return cells.select(*points.columns, *named(cell=_cell(f"{rate}_index" for rate in RATES)))
+
+
+def career_types(profiles: DataFrame, k: int, seed: int = 0) -> DataFrame:
+    """Add each driver's k-means `cluster` of rates, numbered from the least successful type."""
+    profiles, size = checkpoint_measuring(profiles, drivers="count(*)")
+    if k == 1 or not size["drivers"]:
+        return profiles.selectExpr("*", "0 AS cluster")
+    points = VectorAssembler(inputCols=list(RATES), outputCol="features").transform(profiles)
+    model = KMeans(k=k, seed=seed, tol=0.1).fit(points)
+    success = [centre.sum() for centre in model.clusterCenters()]
+    in_order = sorted(range(len(success)), key=success.__getitem__)
+    cluster = f"int(array_position(array({listed(in_order)}), prediction)) - 1"
+    return model.transform(points).select(*profiles.columns, *named(cluster=cluster))

@@ -1,0 +1,50 @@
+"""Plans that learn from the archive."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lapledger.models import lap_time, podium, ratings, similarity
+from lapledger.operators.careers import regular_profiles
+from lapledger.operators.entries import race_entries
+from lapledger.operators.qualifying import qualifying_rows
+from lapledger.settings import DEFAULTS, Settings
+from lapledger.sources.archive import Archive
+from lapledger.sources.workspace import materialize
+
+
+def _profiles(spark: SparkSession, data_dir: str, min_entries: int) -> DataFrame:
+    return regular_profiles(race_entries(Archive.from_parquet(spark, data_dir)), min_entries)
+
+
+def similar_drivers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """For every regular driver, the drivers with the most similar career profile."""
+    profiles = _profiles(spark, data_dir, settings.min_entries)
+    return similarity.nearest_profiles(profiles, settings.top_similar)
+
+
+def driver_profile_clusters(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Career types, learned from the profile rates of all regular drivers."""
+    profiles = _profiles(spark, data_dir, settings.min_entries)
+    return similarity.career_types(profiles, settings.career_types)
+
+
+def podium_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Recent entries with their chance of a podium, to show who beat expectations."""
+    features = podium.podium_features(Archive.from_parquet(spark, data_dir))
+    return podium.podium_chances(features, settings.score_from)
+
+
+def lap_time_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Recent laps with their expected time, so that unusually slow ones stand out."""
+    archive = Archive.from_parquet(spark, data_dir)
+    past = lap_time.lap_examples(archive, archive.races.where(f"year < {settings.score_from}"))
+    recent = lap_time.lap_examples(archive, archive.races.where(f"year >= {settings.score_from}"))
+    return lap_time.predict(recent, materialize(lap_time.learn_factors(past)))
+
+
+def driver_car_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of qualifying pace belongs to each driver, and to each team's car of a season."""
+    return ratings.driver_car_effects(qualifying_rows(Archive.from_parquet(spark, data_dir)))

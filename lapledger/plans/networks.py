@@ -1,0 +1,58 @@
+"""Plans over the network of teammates and rivals."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lapledger.models import network, ratings
+from lapledger.operators.entries import race_entries
+from lapledger.operators.qualifying import qualifying_rows
+from lapledger.settings import DEFAULTS, Settings
+from lapledger.sources.archive import Archive
+
+_LINKS = """links AS (
+    SELECT DISTINCT a.driver_id, b.driver_id AS mate_id
+    FROM results a JOIN results b USING (race_id, constructor_id) WHERE a.driver_id != b.driver_id)"""
+
+
+def teammate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Networks of drivers joined by chains of teammates, within which comparisons carry over."""
+    return network.components(Archive.from_parquet(spark, data_dir).results)
+
+
+TEAMMATE_COMPONENTS_SQL = f"""
+WITH RECURSIVE {_LINKS},
+reach(driver_id, other_id) AS (
+    SELECT DISTINCT driver_id, driver_id FROM results
+    UNION SELECT reach.driver_id, mate_id FROM reach JOIN links ON links.driver_id = other_id)
+SELECT driver_id, min(other_id) AS network_id, count(*) AS network_size,
+       (SELECT count(*) FROM links WHERE driver_id = reach.driver_id) AS teammates
+FROM reach GROUP BY driver_id"""
+
+
+def teammate_distance(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The shortest chain of teammates from the focus driver to every other driver."""
+    return network.distances(Archive.from_parquet(spark, data_dir).results, settings.focus)
+
+
+TEAMMATE_DISTANCE_SQL = f"""
+WITH RECURSIVE {_LINKS},
+reached(driver_id, hops, via_id) USING KEY (driver_id) AS (
+    SELECT DISTINCT driver_id, 0, NULL::BIGINT FROM results WHERE driver_id = 830
+    UNION ALL
+    SELECT mate_id, min(hops) + 1, min(driver_id) FROM reached JOIN links USING (driver_id)
+    WHERE mate_id NOT IN (SELECT driver_id FROM recurring.reached) GROUP BY mate_id)
+SELECT * FROM (SELECT DISTINCT driver_id FROM results) LEFT JOIN reached USING (driver_id)"""
+
+
+def teammate_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One rating per driver from all qualifying duels, allowing for the teammates' quality."""
+    qualifying = qualifying_rows(Archive.from_parquet(spark, data_dir))
+    return ratings.teammate_strength(ratings.teammate_duels(qualifying))
+
+
+def driver_dominance_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drivers ranked by whom they finished ahead of, so that beating the strong counts for more."""
+    return ratings.dominance_scores(race_entries(Archive.from_parquet(spark, data_dir)))

@@ -54,6 +54,9 @@ class Settings:
     top_similar: int = 5
     career_types: int = 5
 
+    # The prediction models learn from the years before this one, and score the rest.
+    score_from: int = 2025
+
     def __post_init__(self) -> None:
         for field in fields(self):
             if field.name != "source_label":
