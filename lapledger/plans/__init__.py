@@ -1 +1,50 @@
-"""Plans."""
+"""Ready-made queries. Each takes a session and the folder of a Parquet archive.
+
+A plan only wires operators together. Those with parameters also take `settings`, and those that
+keep something on storage take an `output` folder, which defaults to a new one in the shared folder.
+"""
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from lapledger.plans import (
+    audits,
+    careers,
+    championship,
+    laps,
+    learning,
+    networks,
+    pace,
+    qualifying,
+    reports,
+    results,
+    seasons,
+    slams,
+)
+
+_TOPICS = (
+    seasons,
+    results,
+    laps,
+    pace,
+    qualifying,
+    championship,
+    careers,
+    slams,
+    audits,
+    networks,
+    learning,
+    reports,
+)
+
+# Every public function of a topic module is a plan.
+PLANS: dict[str, Callable[..., DataFrame]] = {
+    name: plan
+    for topic in _TOPICS
+    for name, plan in vars(topic).items()
+    if inspect.isfunction(plan) and plan.__module__ == topic.__name__ and not name.startswith("_")
+}

@@ -6,19 +6,35 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join key even where the next step then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+# Read when Spark starts.
+_AT_START = {
     # Lets Spark release the checkpoints of earlier iterations of the rating and network jobs.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.sql.session.timeZone": "UTC",
+    # A report has more stages than the default cache of generated code can hold.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
+# Applied only where the cluster or the caller has not chosen a value.
+_PREFERRED = {
+    # Split a hot join key even where the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Adaptive execution describes the whole plan after every stage.
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 def start_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("lapledger").config(map={**RECOMMENDED, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("lapledger").config(map={**_AT_START, **(conf or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    set_defaults(spark, _PREFERRED)
+    return spark
+
+
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply those `defaults` that the session has no value for, and return their names."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset

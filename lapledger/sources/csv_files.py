@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from lapledger.functions import listed, named
@@ -80,7 +81,13 @@ def read_csv_table(spark: SparkSession, path: str, table: str, line_breaks: bool
         raise SourceError(f"table {table}: there is no file {path}")
     # Spark binds a declared CSV schema by position, so the fields are read as text and cast by
     # name. Without `enforceSchema`, a part whose header differs from the first is an error.
-    raw = spark.read.options(**_DIALECT, multiLine=line_breaks, enforceSchema=False).csv(path)
+    reader = spark.read.options(**_DIALECT, multiLine=line_breaks, enforceSchema=False)
+    try:
+        raw = reader.csv(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        raise SourceError(f"table {table}: there is no file in {path}") from error
     present = set(raw.columns)
     headers = {}
     for column in TABLES[table]:

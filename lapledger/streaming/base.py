@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from lapledger.session import set_defaults
 from lapledger.settings import DEFAULTS, Settings
 from lapledger.sources.archive import Archive
 from lapledger.sources.schemas import schema_of
@@ -74,22 +73,14 @@ class LiveJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self.store)
         )
-        with _unless_configured(self.spark, _STATE_STORE):
+        # A query copies the session's settings as it starts, so they can be put back at once.
+        borrowed = set_defaults(self.spark, _STATE_STORE)
+        try:
             return writer.start()
+        finally:
+            for key in borrowed:
+                self.spark.conf.unset(key)
 
     def catch_up(self) -> None:
         """Process everything that has arrived since the saved progress, then stop."""
         self.start().awaitTermination()
-
-
-@contextmanager
-def _unless_configured(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply the `defaults` that the session has no value for, while a query copies its settings."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from typing import Any
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from lapledger.sources.archive import table_path
 from lapledger.sources.schemas import TABLES
@@ -29,6 +33,13 @@ def sql_rows(sql: str, data_dir: str) -> list[tuple]:
         return connection.sql(sql).fetchall()
 
 
+def frame_of(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
+    """A DataFrame of literal rows. Going through Arrow spares starting Python workers."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+    return spark.createDataFrame(table)
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The frame's rows, or some of its columns, as tuples in a fixed order."""
     chosen = frame.select(*columns) if columns else frame

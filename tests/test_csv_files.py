@@ -1,0 +1,106 @@
+"""The CSV exchange format and the load job. The awkward texts are made up for the tests."""
+
+from __future__ import annotations
+
+import itertools
+
+import pytest
+
+from lapledger import Archive
+from lapledger.jobs.load import load_archive
+from lapledger.sources.csv_files import (
+    NULL_TOKENS,
+    SourceError,
+    open_csv_archive,
+    read_csv_table,
+    write_csv_archive,
+    write_csv_table,
+)
+from lapledger.sources.schemas import TABLES, schema_of
+from lapledger.sources.versions import current_build
+from tests.comparing import assert_same_rows, frame_of, rows_of, sql_rows
+
+
+def as_loaded(value):
+    return None if value in ("", *NULL_TOKENS) else value
+
+
+def test_any_text_survives_a_round_trip(spark, tmp_path):
+    alphabet = ['"', ",", "\n", "\r", "\\", " ", "\t", "#", "'", "é", "\U0001f3c1", "N"]
+    texts = ["".join(text) for n in (1, 2, 3) for text in itertools.product(alphabet, repeat=n)]
+    texts += [*NULL_TOKENS, " NA", "na", "", None, "long " * 10_000]
+    rows = [(n, text, text) for n, text in enumerate(texts)]
+    path = str(tmp_path / "drivers.csv")
+
+    write_csv_table(frame_of(spark, schema_of("drivers"), rows), path)
+
+    assert rows_of(read_csv_table(spark, path, "drivers")) == [
+        tuple(map(as_loaded, row)) for row in rows
+    ]
+
+
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_columns_are_found_by_header_and_bad_numbers_become_null(spark, tmp_path, line_breaks):
+    path = tmp_path / "lap_times.csv"
+    path.write_bytes(
+        "\ufeffmilliseconds,extra,time,position,lap,driverId,raceId\r\n"
+        '83456,"a, b",1:23.456,3.0,1,830,5000000000\r\n'
+        "\\N,,N/A,PL,2,830,5000000000\r\n"
+        "1.5,x, 1:23 ,99999999999,3,830,5000000000\r\n".encode()
+    )
+
+    table = read_csv_table(spark, str(path), "lap_times", line_breaks)
+
+    assert table.dtypes == list(TABLES["lap_times"].items())
+    assert rows_of(table) == [
+        (5_000_000_000, 830, 1, 3, "1:23.456", 83456),
+        (5_000_000_000, 830, 2, None, None, None),
+        (5_000_000_000, 830, 3, None, " 1:23 ", None),
+    ]
+
+
+def test_parts_whose_headers_differ_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("statusId,status\n1,Ran\n")
+    (tmp_path / "b.csv").write_text("status,statusId\nSpun,2\n")
+
+    with pytest.raises(Exception, match="header|FAILED_READ_FILE"):
+        read_csv_table(spark, str(tmp_path), "status_codes").collect()
+
+
+def test_everything_that_is_missing_is_named_at_once(spark, tmp_path):
+    (tmp_path / "drivers.csv").write_text("driverId,surname\n1,Orl\n")
+    (tmp_path / "status.csv").write_text("statusId,status\n")
+    (tmp_path / "pit_stops.csv").write_text("")
+    (tmp_path / "races.csv").mkdir()
+
+    with pytest.raises(SourceError) as raised:
+        open_csv_archive(spark, str(tmp_path))
+
+    message = str(raised.value)
+    assert "drivers.csv has no column forename" in message
+    assert "pit_stops.csv has no column raceId" in message
+    assert "races.csv" in message
+    assert "results.csv" in message
+    assert "status.csv" not in message
+
+
+def test_a_load_stores_every_row_and_replaces_the_last(spark, empty_dir, awkward_dir, tmp_path):
+    output = str(tmp_path / "archive")
+    for name, data_dir in (("first", empty_dir), ("second", awkward_dir)):
+        source = str(tmp_path / name)
+        write_csv_archive(spark, Archive.from_parquet(spark, data_dir), source)
+
+        profile = rows_of(load_archive(spark, source, output))
+
+        expected = []
+        for table, columns in TABLES.items():
+            everything = f"SELECT * FROM {table}"
+            rows = [tuple(map(as_loaded, row)) for row in sql_rows(everything, data_dir)]
+            stored = Archive.from_parquet(spark, current_build(spark, output)).table(table)
+            assert_same_rows(rows_of(stored), rows)
+            for n, (column, kind) in enumerate(columns.items()):
+                values = [row[n] for row in rows if row[n] is not None]
+                chars = sum(map(len, values)) if kind == "string" else None
+                nulls = len(rows) - len(values)
+                expected.append((table, column, len(rows), nulls, len(set(values)), chars))
+        assert_same_rows(profile, expected)

@@ -1,0 +1,88 @@
+"""Scalar expressions, against Python and against hand-worked values."""
+
+from __future__ import annotations
+
+import math
+
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from lapledger.functions import clock_seconds, is_digits, last_word, race_label, rounded
+from tests.comparing import frame_of
+
+
+def evaluate(spark, expression, kind, values):
+    rows = frame_of(spark, f"n int, x {kind}", list(enumerate(values)))
+    return [value for _, value in sorted(rows.selectExpr("n", expression).collect())]
+
+
+@pytest.mark.parametrize("places", [0, 1, 2, 3])
+def test_rounding_agrees_with_python_at_and_beside_every_tie(spark, places):
+    ties = [(2 * n + 1) / (2 * 10**places) for n in range(-1500, 1500)]
+    values = [math.nextafter(tie, side) for tie in ties for side in (-math.inf, tie, math.inf)]
+
+    assert evaluate(spark, rounded("x", places), "double", values) == [
+        round(value, places) for value in values
+    ]
+
+
+@settings(max_examples=10, deadline=None, database=None)
+@given(values=st.lists(st.floats(allow_nan=False), min_size=50, max_size=200))
+def test_rounding_agrees_with_python_on_any_double(spark, values):
+    assert evaluate(spark, rounded("x", 2), "double", values) == [round(x, 2) for x in values]
+
+
+def test_rounding_keeps_null_and_gives_no_negative_zero(spark):
+    nothing, zero = evaluate(spark, rounded("x", 1), "double", [None, -0.01])
+
+    assert nothing is None
+    assert math.copysign(1, zero) == 1
+
+
+def test_clock_times(spark):
+    cases = {
+        "1:23.456": 83.456,
+        "59.999": 59.999,
+        "1:23.4": 83.004,
+        "0:01.2500": 3.5,
+        " \t1:23.456\xa0\n": 83.456,
+        "99999999999999999999:00.000": 6e21,
+        "1:23": None,
+        "1:02:03.456": None,
+        "1:23,456": None,
+        "x1.5": None,
+        "1:23.456\nnote": None,
+        "١.٥": None,
+        "": None,
+        None: None,
+    }
+    assert evaluate(spark, clock_seconds("x"), "string", cases) == list(cases.values())
+
+
+def test_only_ascii_digits_are_digits(spark):
+    digits, others = ["3", "03", "9" * 30], [" 3", "3\n", "-1", "3.0", "R", "٣", "", None]
+
+    assert all(evaluate(spark, is_digits("x"), "string", digits))
+    assert set(evaluate(spark, is_digits("x"), "string", others)) == {False}
+
+
+def test_last_word(spark):
+    cases = {
+        "Ana van Orl": "Orl",
+        "Ana Orl, Jr.": "Jr.",
+        "Ana de\xa0Orl \u2003": "Orl",
+        "Ana Orl\n": "Orl",
+        " \xa0": None,
+    }
+    assert evaluate(spark, last_word("x"), "string", cases) == list(cases.values())
+
+
+def test_race_labels_drop_the_suffix_in_one_pass(spark):
+    cases = {
+        "Orl Grand Prix Grand Prix": "Orl",
+        "Grand Prix of Orl": "Grand Prix of Orl",
+        "Orl grand prix": "Orl grand prix",
+        "Orl Grand Grand Prix Prix": "Orl Grand Prix",
+    }
+    assert evaluate(spark, race_label("x"), "string", cases) == list(cases.values())

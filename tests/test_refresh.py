@@ -1,0 +1,65 @@
+"""Merging deliveries of results into stored season totals."""
+
+from __future__ import annotations
+
+import pytest
+
+from lapledger.jobs.refresh import SeasonTotals
+from tests.comparing import frame_of, rows_of
+
+ENTRIES = "result_id bigint, year int, driver_id bigint, finish int, points double"
+
+
+def delivery(spark, *rows):
+    return frame_of(spark, ENTRIES, rows).selectExpr("*", "finish IS NOT NULL AS classified")
+
+
+@pytest.fixture
+def totals(spark, tmp_path):
+    store = SeasonTotals(spark, str(tmp_path))
+    first = [(1, 2024, 1, 1, 25.0), (2, 2025, 1, None, 0.0), (3, 2025, 2, 3, 15.0)]
+    store.merge(delivery(spark, *first), 1)
+    return store
+
+
+def test_overlapping_and_corrected_entries_count_once(spark, totals):
+    second = delivery(spark, (2, 2025, 1, 2, 18.0), *2 * [(4, 2025, 1, None, 0.0)])
+
+    totals.merge(second, 2)
+    totals.merge(second, 2)
+
+    assert rows_of(totals.current()) == [
+        (2024, 1, 1, 1, 1, 0, 25.0, 1),
+        (2025, 1, 2, 0, 1, 1, 18.0, 2),
+        (2025, 2, 1, 0, 1, 0, 15.0, 1),
+    ]
+
+
+def test_an_entry_can_move_to_another_season_and_back(spark, totals):
+    totals.merge(delivery(spark, (1, 2025, 2, 1, 25.0)), 2)
+    assert rows_of(totals.current(), "year", "driver_id", "races") == [(2025, 1, 1), (2025, 2, 2)]
+
+    totals.merge(delivery(spark, (1, 2024, 1, 1, 25.0)), 3)
+    assert rows_of(totals.current(), "year", "driver_id", "races") == [
+        (2024, 1, 1),
+        (2025, 1, 1),
+        (2025, 2, 1),
+    ]
+
+
+def test_an_interrupted_delivery_must_be_finished_first(spark, totals, monkeypatch):
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    second = delivery(spark, (4, 2024, 1, 1, 25.0))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(totals.totals, "write", stop)
+        totals.merge(second, 2)
+    with pytest.raises(ValueError, match="interrupted"):
+        totals.merge(delivery(spark), 3)
+    with pytest.raises(ValueError, match="cannot follow"):
+        totals.merge(delivery(spark), 0)
+
+    totals.merge(second, 2)
+
+    assert rows_of(totals.current().where("year = 2024"), "wins", "last_delivery") == [(2, 2)]

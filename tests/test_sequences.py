@@ -1,0 +1,60 @@
+"""The split-up versions of ordered work give what one pass over the whole group gives."""
+
+from __future__ import annotations
+
+import random
+from collections import Counter
+
+from lapledger.operators.sequences import (
+    repeat_rows,
+    running_totals,
+    top_per_group,
+    trailing_windows,
+)
+from tests.comparing import frame_of, rows_of
+
+
+def test_running_totals_carry_across_blocks(spark):
+    rng = random.Random(1)
+    rows = [(rng.choice("aaab"), rng.randint(-3, 3), n, rng.randint(-5, 5)) for n in range(200)]
+    expected, seq, total = [], Counter(), Counter()
+    for owner, block, n, amount in sorted(rows):
+        seq[owner] += 1
+        total[owner] += amount
+        expected.append((owner, block, n, amount, seq[owner], total[owner]))
+
+    frame = frame_of(spark, "owner string, block int, n int, amount int", rows)
+    totals = running_totals(frame, "owner", ["block"], ["n"], seq="1", total="amount")
+
+    assert rows_of(totals) == expected
+
+
+def test_trailing_windows_reach_into_the_block_before(spark):
+    rows = [(owner, seq, seq * seq) for owner, n in (("a", 23), ("b", 2)) for seq in range(1, n + 1)]
+    frame = frame_of(spark, "owner string, seq bigint, amount int", rows)
+
+    recent = trailing_windows(frame, "owner", 3, block_rows=4, total="sum(amount)")
+
+    assert rows_of(recent, "owner", "seq", "total") == [
+        (owner, seq, sum(n * n for n in range(max(seq - 2, 1), seq + 1))) for owner, seq, _ in rows
+    ]
+
+
+def test_repeated_rows_are_spread_over_tasks(spark):
+    frame = frame_of(spark, "owner string, times bigint", [("hot", 1003), ("one", 1), ("ten", 10)])
+
+    repeated = repeat_rows(frame, "times", chunk_rows=10).selectExpr("*", "spark_partition_id()")
+
+    rows = rows_of(repeated)
+    assert Counter(owner for owner, _ in rows) == {"hot": 1003, "one": 1, "ten": 10}
+    assert max(Counter(rows).values()) < 1003 / 3
+
+
+def test_top_rows_are_limited_before_the_shuffle(spark, capsys):
+    frame = spark.range(100).selectExpr("id", "id < 90 AS owner")
+
+    top = top_per_group(frame, "owner", "id DESC", 2)
+
+    top.explain()
+    assert "Partial" in capsys.readouterr().out.split("Exchange")[-1]
+    assert rows_of(top, "id", "place") == [(88, 2), (89, 1), (98, 2), (99, 1)]

@@ -1,0 +1,97 @@
+"""The live jobs end where a batch run would, whatever the order, batching or restarts."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.errors import StreamingQueryException
+
+from lapledger import Archive, Settings, streaming
+from lapledger.plans.laps import LAPS_LED_SHARE_SQL
+from lapledger.plans.qualifying import TEAMMATE_H2H_SQL
+from lapledger.streaming.lap_ingest import INGESTED_LAPS_SQL
+from lapledger.streaming.places_moved import CAR_PLACES_MOVED_SQL
+from lapledger.streaming.points_table import POINTS_TABLE_SQL
+from lapledger.streaming.slam_watch import SLAM_WATCH_SQL
+from tests.archives import awkward_tables, laps, write_table
+from tests.comparing import assert_matches_sql, rows_of
+
+REFERENCE_SQL = {
+    streaming.LapIngest: INGESTED_LAPS_SQL,
+    streaming.LiveLapsLed: LAPS_LED_SHARE_SQL,
+    streaming.LivePlacesMoved: CAR_PLACES_MOVED_SQL,
+    streaming.LivePointsTable: POINTS_TABLE_SQL,
+    streaming.SlamWatch: SLAM_WATCH_SQL,
+    streaming.LiveHeadToHead: f"SELECT year, driver_id, h2h_n, h2h_won FROM ({TEAMMATE_H2H_SQL})",
+}
+
+
+class Fed:
+    """A live job together with the inbox that a test drops its rows into."""
+
+    def __init__(self, spark, job_type, data_dir, folder, **settings):
+        self.inbox, self.files = folder / "inbox", 0
+        feeds = {}
+        for table in job_type.FEEDS:
+            (self.inbox / table).mkdir(parents=True)
+            feeds[table] = streaming.read_feed(spark, str(self.inbox / table), table, 1)
+        archive = Archive.from_parquet(spark, data_dir).replace(**feeds)
+        self.job = job_type(spark, archive, str(folder / "output"), Settings(**settings))
+
+    def deliver(self, **tables):
+        for table in self.job.FEEDS:
+            self.files += 1
+            write_table(self.inbox / table / f"{self.files}.parquet", table, tables[table])
+
+    def after(self, **tables):
+        self.deliver(**tables)
+        self.job.catch_up()
+        return self.job.current()
+
+
+@pytest.mark.parametrize("job_type", REFERENCE_SQL)
+def test_a_crash_between_storing_and_saving_progress_changes_nothing(
+    spark, awkward_dir, tmp_path, monkeypatch, job_type
+):
+    fed = Fed(spark, job_type, awkward_dir, tmp_path)
+    shuffled = awkward_tables()
+    for part in range(3):
+        fed.deliver(**{table: rows[part::3] for table, rows in shuffled.items()})
+
+    def store_then_crash(updates, batch):
+        job_type.store(fed.job, updates, batch)
+        if batch == 1:
+            raise RuntimeError("made-up crash")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        patch.setattr(fed.job, "store", store_then_crash)
+        fed.job.catch_up()
+    fed.job.catch_up()
+
+    assert_matches_sql(fed.job.current(), REFERENCE_SQL[job_type], awkward_dir)
+
+
+@pytest.mark.parametrize("job_type", REFERENCE_SQL)
+def test_a_job_that_has_seen_nothing_has_an_empty_table(spark, empty_dir, tmp_path, job_type):
+    job = Fed(spark, job_type, empty_dir, tmp_path).job
+
+    job.catch_up()
+
+    assert_matches_sql(job.current(), REFERENCE_SQL[job_type], empty_dir)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_late_lap_revises_the_places_of_its_car(spark, archive_of, tmp_path):
+    fed = Fed(spark, streaming.LivePlacesMoved, archive_of(), tmp_path)
+    first, late, last = laps([5, 9, 4])
+    shown = ("laps", "gained", "lost", "last_position")
+
+    assert rows_of(fed.after(lap_times=[first, last]), *shown) == [(2, 1, 0, 4)]
+    assert rows_of(fed.after(lap_times=[late, first]), *shown) == [(3, 5, 4, 4)]
+
+
+def test_a_faster_lap_by_a_rival_withdraws_the_slam_flag(spark, archive_of, tmp_path):
+    fed = Fed(spark, streaming.SlamWatch, archive_of(), tmp_path, slam_min_laps=2)
+    shown = ("fastest_driver_id", "on_course")
+
+    assert rows_of(fed.after(lap_times=laps([1, 1], [9, 8], driver_id=1)), *shown) == [(1, True)]
+    assert rows_of(fed.after(lap_times=laps([2, 2], [9, 7], driver_id=2)), *shown) == [(2, False)]
