@@ -1,4 +1,4 @@
-"""Percentages and rounding."""
+"""Percentages, medians and rounding."""
 
 from __future__ import annotations
 
@@ -15,6 +15,13 @@ def percent(part: str, whole: str) -> str:
     return f"(try_divide({part}, {whole}) * 100)"
 
 
+def sorted_median(values: str) -> str:
+    """The median of a sorted array without nulls, or null if it is empty."""
+    lower = f"get({values}, shiftright(size({values}) - 1, 1))"
+    upper = f"get({values}, shiftright(size({values}), 1))"
+    return f"((double({lower}) + {upper}) / 2)"
+
+
 def rounded(value: str, places: int) -> str:
     """Round a double half-to-even on its exact binary value, as Python's `round` does.
 

@@ -3,18 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Any
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from lapledger.functions import named
-from lapledger.sources.workspace import materialize
-
-# A table of a few numbers per driver is broadcast up to this many rows, some tens of megabytes.
-BROADCAST_ROWS = 500_000
+from lapledger.sources.workspace import join_side, materialize, materialize_measuring
 
 # Lineage is cut, and progress measured, once per this many sweeps.
 SWEEPS_PER_CHECK = 4
@@ -24,28 +19,14 @@ MAX_CHECKS = 500
 STATE = ["driver_id", "value", "previous"]
 
 
-def checkpoint_measuring(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint `frame` to the shared folder, taking `aggregates` of it in the same pass."""
-    observation = Observation()
-    saved = materialize(frame.observe(observation, *named(**aggregates)))
-    return saved, observation.get
-
-
-def join_side(frame: DataFrame, rows: int) -> DataFrame:
-    """Broadcast a narrow frame if its counted `rows` allow, and else leave it to be shuffled.
-
-    In the shuffled join, adaptive execution splits the partition of a driver with many rows.
-    """
-    return F.broadcast(frame) if rows <= BROADCAST_ROWS else frame
-
-
 @dataclass(frozen=True)
 class FixedPoint:
     """An equation with one unknown `value` per driver, solved by sweeping over a table of facts.
 
-    `sweep` gets the facts joined to the `STATE`. It returns one row per driver with the `STATE`, the
-    `target` that the equation asks of the value, and whatever else `error` or the caller needs.
-    `error` is an aggregate over those rows that bounds how far the values are from a solution.
+    `sweep` gets the facts joined to the `STATE`, and relates the drivers of each `group` of facts
+    with a window in the given `order`. It returns one row per driver with the `STATE`, the `target`
+    that the equation asks of the value, and whatever else `error` or the caller needs. `error` is
+    an aggregate over those rows that bounds how far the values are from a solution.
 
     Each value moves `step` times the way to its target, plus `momentum` times its last move. If
     that stops paying off, the solver falls back to half steps without momentum: slower, but safe.
@@ -56,20 +37,24 @@ class FixedPoint:
     tolerance: float
     step: float
     momentum: float
+    group: Sequence[str]
+    order: Sequence[str] = ()
 
     def solve(self, facts: DataFrame, start: float) -> DataFrame:
         """Sweep from `start` until `error` is within `tolerance`, and return the last sweep."""
-        facts = facts.persist()
+        # Cached as the sweep's window needs them, the facts never move while the state is broadcast.
+        facts = materialize(facts).repartition(*self.group)
+        facts = facts.sortWithinPartitions(*self.group, *self.order).persist()
         try:
             first = facts.select("driver_id").distinct()
             first = first.select("*", *named(value=f"{start}D", previous=f"{start}D"))
-            state, size = checkpoint_measuring(first, drivers="count(*)")
+            state, size = materialize_measuring(first, drivers="count(*)")
             step, momentum, least_error = self.step, self.momentum, math.inf
             for _ in range(MAX_CHECKS):
                 for _ in range(SWEEPS_PER_CHECK):
                     swept = self.sweep(facts.join(join_side(state, size["drivers"]), "driver_id"))
                     state = _advance(swept, step, momentum)
-                swept, measured = checkpoint_measuring(swept, error=f"coalesce({self.error}, 0)")
+                swept, measured = materialize_measuring(swept, error=f"coalesce({self.error}, 0)")
                 if measured["error"] <= self.tolerance:
                     return swept
                 if measured["error"] >= least_error:

@@ -7,8 +7,9 @@ medians, so a lap of an hour under a red flag weighs no more than any other.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lapledger.functions import listed, named
 from lapledger.keys import CAR, LAP
@@ -25,19 +26,18 @@ MAX_FACTOR = 8
 # A situation seen less often than this borrows the factor of its place in the pit cycle.
 MIN_EXAMPLES = 5
 
-_PIT_CYCLE = {
-    "in_lap": "array_contains(pit_laps, lap)",
-    "out_lap": "array_contains(pit_laps, lap - 1)",
-    "after_start": "lap = 2",
-}
-_SITUATION = {
-    **_PIT_CYCLE,
-    "after_out_lap": "array_contains(pit_laps, lap - 2)",
-    # How far the last lap was off the pace, in doublings from 0.4% to 100%.
-    "off_pace": "int(floor(log2(least(greatest(try_divide(previous_ms, pace_ms) - 1, 1 / 256), 1))))",
-    "neutralised_2_ago": f"coalesce(ms_2_ago > {NEUTRALISED}D * pace_ms, false)",
-    "neutralised_3_ago": f"coalesce(ms_3_ago > {NEUTRALISED}D * pace_ms, false)",
-}
+# A situation is numbered by these signs, one bit each from the lowest up, and the step above them.
+_PIT_CYCLE = ("array_contains(pit_laps, lap)", "array_contains(pit_laps, lap - 1)", "lap = 2")
+_SIGNS = (
+    *_PIT_CYCLE,
+    "array_contains(pit_laps, lap - 2)",
+    f"ms_2_ago > {NEUTRALISED}D * pace_ms",
+    f"ms_3_ago > {NEUTRALISED}D * pace_ms",
+)
+# How far the last lap was off the pace, in doublings from 0.4% (step 0) to 100% (step 8).
+_STEP = "int(log2(least(greatest(256 * (try_divide(previous_ms, pace_ms) - 1), 1), 256)))"
+_SITUATIONS = 9 << len(_SIGNS)
+_PIT_CYCLES = 1 << len(_PIT_CYCLE)
 
 
 def lap_examples(archive: Archive, races: DataFrame) -> DataFrame:
@@ -48,39 +48,37 @@ def lap_examples(archive: Archive, races: DataFrame) -> DataFrame:
     timed = archive.lap_times.where("milliseconds IS NOT NULL")
     cars = car_laps(timed, "milliseconds").join(races, "race_id", "left_semi")
     earlier = {f"ms_{n}_ago": f"get(laps, slot - {n}).milliseconds" for n in range(1, PACE_LAPS + 1)}
+    bits = " + ".join(f"if({sign}, {1 << n}, 0)" for n, sign in enumerate(_SIGNS))
+    situation = f"{bits} + shiftleft({_STEP}, {len(_SIGNS)})"
     return (
         with_pit_laps(cars, archive.pit_stops)
         .selectExpr("*", "posexplode(laps) AS (slot, this)")
         .where("get(laps, slot - 1).lap = this.lap - 1L")
         .select(*CAR, "this.lap", "pit_laps", *named(actual_ms="this.milliseconds", **earlier))
         .selectExpr("*", "ms_1_ago AS previous_ms", f"least({listed(earlier)}) AS pace_ms")
-        .select(*LAP, "previous_ms", "actual_ms", "pace_ms", *named(**_SITUATION))
+        .select(*LAP, "previous_ms", "actual_ms", "pace_ms", *named(situation=situation))
     )
 
 
-def learn_factors(examples: DataFrame) -> DataFrame:
-    """The median factor per situation, and per place in the pit cycle where `off_pace` is null."""
+def learn_factors(examples: DataFrame) -> list[float | None]:
+    """The median factor of each of the 576 situations, or None where there is nothing to go by."""
     factor = f"least(greatest(actual_ms / pace_ms, 0), {MAX_FACTOR})"
-    counts = (
+    learned = (
         examples.where("pace_ms > 0")
-        .groupBy(*_SITUATION, *named(steps=f"int(rint({factor} / {FACTOR_STEP}D))"))
+        .groupBy("situation", *named(steps=f"int(rint({factor} / {FACTOR_STEP}D))"))
         .count()
-    )
-    return (
-        counts.groupingSets([list(_SITUATION), list(_PIT_CYCLE)], *_SITUATION)
+        .selectExpr("*", f"situation & {_PIT_CYCLES - 1} AS pit_cycle")
+        .rollup("pit_cycle", "situation")
         .agg(*named(factor=f"percentile(steps, 0.5, count) * {FACTOR_STEP}D", seen="sum(count)"))
         .where(f"seen >= {MIN_EXAMPLES}")
     )
+    factors = {(row.pit_cycle, row.situation): row.factor for row in learned.collect()}
+    cycles = ((situation & (_PIT_CYCLES - 1), situation) for situation in range(_SITUATIONS))
+    return [factors.get((cycle, n), factors.get((cycle, None))) for cycle, n in cycles]
 
 
-def predict(examples: DataFrame, factors: DataFrame) -> DataFrame:
+def predict(examples: DataFrame, factors: Sequence[float | None]) -> DataFrame:
     """Add `predicted_ms`. Where nothing has been learned, it is the time of the lap before."""
-    # There are at most 576 situations, however large the archive.
-    exact = F.broadcast(factors.select(*_SITUATION, "factor"))
-    rough = F.broadcast(factors.where("off_pace IS NULL").selectExpr(*_PIT_CYCLE, "factor AS rough"))
-    predicted = "coalesce(pace_ms * factor, pace_ms * rough, previous_ms)"
-    return (
-        examples.join(exact, list(_SITUATION), "left")
-        .join(rough, list(_PIT_CYCLE), "left")
-        .select(*LAP, "previous_ms", "actual_ms", *named(predicted_ms=predicted))
-    )
+    table = listed("double(NULL)" if factor is None else f"{factor}D" for factor in factors)
+    predicted = f"coalesce(pace_ms * array({table})[situation], previous_ms)"
+    return examples.select(*LAP, "previous_ms", "actual_ms", *named(predicted_ms=predicted))

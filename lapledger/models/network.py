@@ -8,14 +8,14 @@ from itertools import count
 from pyspark.sql import DataFrame
 
 from lapledger.functions import named
-from lapledger.models.iteration import checkpoint_measuring, join_side
 from lapledger.operators.teammates import teammate_links
+from lapledger.sources.workspace import join_side, materialize_measuring
 
 
 def _links(results: DataFrame) -> tuple[DataFrame, int]:
     """Each link in both directions and one from each driver to themselves, and the driver count."""
     selves = results.selectExpr("driver_id", "driver_id AS mate_id").distinct()
-    links, size = checkpoint_measuring(
+    links, size = materialize_measuring(
         teammate_links(results).union(selves), drivers="count_if(driver_id = mate_id)"
     )
     return links, size["drivers"]
@@ -30,22 +30,10 @@ def components(results: DataFrame) -> DataFrame:
     """
     links, drivers = _links(results)
     forest = links.groupBy("driver_id").agg(*named(parent="min(mate_id)"))
-    changed = True
-    while changed:
-
-        def parents(of: str, called: str, forest: DataFrame = forest) -> DataFrame:
-            return join_side(forest.selectExpr(f"driver_id AS {of}", f"parent AS {called}"), drivers)
-
-        hooked = (
-            links.join(parents("driver_id", "own"), "driver_id")
-            .join(parents("mate_id", "theirs"), "mate_id")
-            .join(parents("theirs", "offer"), "theirs")
-            .selectExpr("explode(array(driver_id, own)) AS driver_id", "offer", "own != theirs AS apart")
-            .groupBy("driver_id")
-            .agg(*named(parent="min(offer)", apart="bool_or(apart)"))
-        )
-        forest, measured = checkpoint_measuring(hooked, apart="bool_or(apart)")
-        changed = measured["apart"]
+    apart = True
+    while apart:
+        forest, seen = materialize_measuring(_hook(links, forest, drivers), apart="bool_or(apart)")
+        apart = seen["apart"]
 
     members = forest.selectExpr("driver_id", "parent AS network_id")
     sizes = members.groupBy("network_id").agg(*named(network_size="count(*)"))
@@ -57,6 +45,22 @@ def components(results: DataFrame) -> DataFrame:
     )
 
 
+def _hook(links: DataFrame, forest: DataFrame, drivers: int) -> DataFrame:
+    """One pass. `apart` tells whether a link still joined drivers with different parents."""
+
+    def parents(of: str, called: str) -> DataFrame:
+        return join_side(forest.selectExpr(f"driver_id AS {of}", f"parent AS {called}"), drivers)
+
+    return (
+        links.join(parents("driver_id", "own"), "driver_id")
+        .join(parents("mate_id", "theirs"), "mate_id")
+        .join(parents("theirs", "offer"), "theirs")
+        .selectExpr("explode(array(driver_id, own)) AS driver_id", "own", "theirs", "offer")
+        .groupBy("driver_id")
+        .agg(*named(parent="min(offer)", apart="bool_or(own != theirs)"))
+    )
+
+
 def distances(results: DataFrame, origin: int) -> DataFrame:
     """The fewest links from `origin` to each driver, and the lowest id one link nearer.
 
@@ -76,7 +80,7 @@ def distances(results: DataFrame, origin: int) -> DataFrame:
             .withColumnRenamed("mate_id", "driver_id")
             .join(recent, "driver_id", "left_anti")
         )
-        layer, size = checkpoint_measuring(reached, drivers="count(*)")
+        layer, size = materialize_measuring(reached, drivers="count(*)")
         if not size["drivers"]:
             break
         layers.append(layer)

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 
 from lapledger.functions import named
 from lapledger.keys import CAR
-from lapledger.models.iteration import checkpoint_measuring
 from lapledger.operators.entries import measures, race_entries
 from lapledger.sources.archive import Archive
+from lapledger.sources.workspace import materialize_measuring
 
 # Form is the podium rate over this many earlier rounds, after one imagined podium in four starts.
 FORM_ROUNDS = 20
@@ -61,7 +61,7 @@ def _form(entries: DataFrame, whose: str, name: str) -> DataFrame:
 def podium_chances(features: DataFrame, score_from: int) -> DataFrame:
     """Fit a logistic regression on the years before `score_from`, and score the rest."""
     past = f"year < {score_from}"
-    features, seen = checkpoint_measuring(
+    features, seen = materialize_measuring(
         features, entries=f"count_if({past})", podiums=f"count_if({past} AND podium)"
     )
     if 0 < seen["podiums"] < seen["entries"]:

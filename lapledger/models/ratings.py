@@ -27,7 +27,7 @@ def teammate_duels(qualifying: DataFrame) -> DataFrame:
     )
 
 
-def teammate_strength(duels: DataFrame, tolerance: float = 0.015) -> DataFrame:
+def teammate_strength(duels: DataFrame, tolerance: float = 0.019) -> DataFrame:
     """A Bradley-Terry rating per driver: strength s beats strength t with chance s / (s + t).
 
     Everyone also wins one and loses one imagined duel against strength 1, which keeps the rating
@@ -57,8 +57,8 @@ def teammate_strength(duels: DataFrame, tolerance: float = 0.015) -> DataFrame:
         "*", "least(driver_id, mate_id) AS low_id", "greatest(driver_id, mate_id) AS high_id"
     )
     misfit = "max(abs(expected / (wins + 1) - 1))"
-    solver = FixedPoint(sweep, misfit, tolerance, step=1.0, momentum=0.3)
-    solved = solver.solve(_laid_out(pairs, ["low_id", "high_id"]), start=0)
+    solver = FixedPoint(sweep, misfit, tolerance, step=1, momentum=0.3, group=["low_id", "high_id"])
+    solved = solver.solve(pairs, start=0)
     return solved.selectExpr("driver_id", "duels", "wins", "exp(value) AS strength")
 
 
@@ -72,12 +72,12 @@ def dominance_scores(entries: DataFrame, tolerance: float = 0.0009) -> DataFrame
     system has no negative entry, so the spread of its residuals bounds the relative error of every
     score, and the sweeps stop once that is within `tolerance`.
     """
-    by_place = "PARTITION BY race_id ORDER BY place DESC"
+    by_place = "PARTITION BY race_id ORDER BY merit"
     behind = f"OVER ({by_place} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     places = materialize(
         entries.where("finish IS NOT NULL")
         .groupBy(*CAR)
-        .agg(*named(place="bigint(min(finish))"))
+        .agg(*named(merit="-bigint(min(finish))"))
         .selectExpr(
             "*",
             f"count(*) {behind} AS beaten",
@@ -96,11 +96,13 @@ def dominance_scores(entries: DataFrame, tolerance: float = 0.0009) -> DataFrame
         )
 
     weighted = places.join(records, "driver_id").selectExpr(
-        *CAR, "place", f"coalesce(try_divide({DAMPING}D, defeats), 0) AS per_defeat"
+        *CAR, "merit", f"coalesce(try_divide({DAMPING}D, defeats), 0) AS per_defeat"
     )
     spread = "(max(target - value) - min(target - value)) / greatest(1 - max(target - value), 0.1)"
-    solver = FixedPoint(sweep, spread, tolerance, step=1.27, momentum=0.27)
-    solved = solver.solve(_laid_out(weighted, ["race_id"], F.desc("place")), start=1 / (1 - DAMPING))
+    solver = FixedPoint(
+        sweep, spread, tolerance, step=1.27, momentum=0.27, group=["race_id"], order=["merit"]
+    )
+    solved = solver.solve(weighted, start=1 / (1 - DAMPING))
     total = solved.agg(F.sum("value")).scalar()
     scores = solved.select("driver_id", (F.col("value") / total).alias("score"))
     return records.join(scores, "driver_id")
@@ -149,13 +151,8 @@ def driver_car_effects(qualifying: DataFrame, tolerance: float = 0.009) -> DataF
         )
 
     excess = "try_divide(sum(pow(slope, 2)), sum(loss))"
-    solver = FixedPoint(sweep, excess, tolerance, step=1.6, momentum=0.5)
-    solved = solver.solve(_laid_out(seats, TEAM_SEASON), start=0)
+    solver = FixedPoint(sweep, excess, tolerance, step=1.6, momentum=0.5, group=TEAM_SEASON)
+    solved = solver.solve(seats, start=0)
     return with_car_effect(seats.join(solved, "driver_id")).selectExpr(
         *TEAM_SEASON, "driver_id", "n", "value AS driver_effect", "car_effect"
     )
-
-
-def _laid_out(facts: DataFrame, group: list[str], *order) -> DataFrame:
-    """Arrange facts as a sweep's window needs them, so that a broadcast sweep moves none of them."""
-    return facts.repartition(*group).sortWithinPartitions(*group, *order)

@@ -9,10 +9,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
 from lapledger.functions import listed, named, ordered_list
-from lapledger.models.iteration import checkpoint_measuring
 from lapledger.operators.careers import RATES
 from lapledger.operators.sequences import top_per_group
-from lapledger.sources.workspace import materialize
+from lapledger.sources.workspace import materialize, materialize_measuring
 
 # Rates lie between 0 and 100. The grid of level 0 is one cell that holds them all, and each
 # further level halves the side of a cell.
@@ -91,7 +90,7 @@ def _cells_in_reach(points: DataFrame) -> DataFrame:
 
 def career_types(profiles: DataFrame, k: int, seed: int = 0) -> DataFrame:
     """Add each driver's k-means `cluster` of rates, numbered from the least successful type."""
-    profiles, size = checkpoint_measuring(profiles, drivers="count(*)")
+    profiles, size = materialize_measuring(profiles, drivers="count(*)")
     if k == 1 or not size["drivers"]:
         return profiles.selectExpr("*", "0 AS cluster")
     points = VectorAssembler(inputCols=list(RATES), outputCol="features").transform(profiles)

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from lapledger.functions import listed, named
-from lapledger.keys import CAR, LAP
+from lapledger.keys import CAR
+from lapledger.operators.repeats import HAS_REPEATS, bitmaps
 from lapledger.sources.archive import Archive
 from lapledger.sources.schemas import TABLES
-from lapledger.sources.workspace import store
+from lapledger.sources.workspace import store_all
 
 
 class Lookup(NamedTuple):
@@ -23,10 +24,10 @@ class Lookup(NamedTuple):
 
 
 class Fact(NamedTuple):
-    """The columns that should identify a row, and the table's own row id if it has one."""
+    """A fact table has one row per car and a `row_id`, or one per car and value of a `counter`."""
 
-    key: list[str]
-    row_id: str | None
+    row_id: str | None = None
+    counter: str | None = None
 
 
 LOOKUPS = (
@@ -37,12 +38,12 @@ LOOKUPS = (
 )
 
 FACTS = {
-    "results": Fact(CAR, "result_id"),
-    "qualifying": Fact(CAR, "qualify_id"),
-    "lap_times": Fact(LAP, None),
-    "pit_stops": Fact([*CAR, "stop"], None),
-    "sprint_results": Fact(CAR, "sprint_id"),
-    "driver_standings": Fact(CAR, "standing_id"),
+    "results": Fact(row_id="result_id"),
+    "qualifying": Fact(row_id="qualify_id"),
+    "lap_times": Fact(counter="lap"),
+    "pit_stops": Fact(counter="stop"),
+    "sprint_results": Fact(row_id="sprint_id"),
+    "driver_standings": Fact(row_id="standing_id"),
 }
 
 REPEATED_KEY = "repeated_key"
@@ -53,18 +54,22 @@ def failing_rows(archive: Archive) -> DataFrame:
 
     The checks are independent, so one row may be listed under several.
     """
-    # The unknown ids are usually few. Once stored, their size is known, and while it is small
-    # Spark broadcasts them instead of shuffling each fact table by each of its ids.
-    unknown = store(_unknown_ids(archive), "unknown-ids")
+    # Unknown ids and cars with repeats are usually few. Once stored, their size is known, and while
+    # it is small Spark broadcasts them instead of shuffling each fact table once per check.
+    suspects = store_all(
+        archive.races.sparkSession,
+        unknown_ids=partial(_unknown_ids, archive),
+        **{table: partial(_repeating_cars, archive.table(table), FACTS[table]) for table in FACTS},
+    )
     failures = []
-    for table in FACTS:
+    for table, fact in FACTS.items():
         rows = archive.table(table).select(*TABLES[table])
-        orphans = _by_reference(rows, table).join(unknown, ["lookup", "id"])
-        for failed in (orphans.selectExpr("*", "1L AS copies"), _repeats(rows, FACTS[table])):
-            row = f"to_json(struct({listed(TABLES[table])}), map('ignoreNullFields', 'false'))"
-            failures.append(
-                failed.selectExpr(f"'{table}' AS table_name", "check_name", f"{row} AS row", "copies")
-            )
+        orphans = _by_reference(rows, table).join(suspects["unknown_ids"], ["lookup", "id"])
+        repeats = _repeats(rows, suspects[table], fact)
+        name = f"'{table}' AS table_name"
+        row = f"to_json(struct({listed(rows.columns)}), map('ignoreNullFields', 'false')) AS row"
+        failures.append(orphans.selectExpr(name, "check_name", row, "1L AS copies"))
+        failures.append(repeats.selectExpr(name, f"'{REPEATED_KEY}'", row, "copies"))
     return reduce(DataFrame.union, failures)
 
 
@@ -109,13 +114,17 @@ def _unknown_ids(archive: Archive) -> DataFrame:
     )
 
 
-def _repeats(rows: DataFrame, fact: Fact) -> DataFrame:
-    """The rows beyond the first of each key."""
-    if fact.row_id is None:
+def _repeating_cars(rows: DataFrame, fact: Fact) -> DataFrame:
+    if fact.counter:
+        return bitmaps(rows, fact.counter).where(HAS_REPEATS).select(*CAR)
+    cars = rows.groupBy(*CAR).agg(*named(first_id=f"min({fact.row_id})", n="count(*)"))
+    return cars.where("n > 1")
+
+
+def _repeats(rows: DataFrame, cars: DataFrame, fact: Fact) -> DataFrame:
+    """The rows of the `_repeating_cars` beyond the first of each key."""
+    if fact.counter:
         # Rows that share a key are exact copies, so they are kept once with their number.
-        surplus = rows.groupBy(*rows.columns).agg(*named(copies="count(*) - 1")).where("copies > 0")
-    else:
-        firsts = rows.groupBy(*fact.key).agg(*named(first_id=f"min({fact.row_id})", n="count(*)"))
-        later = rows.join(firsts.where("n > 1"), fact.key).where(f"{fact.row_id} > first_id")
-        surplus = later.selectExpr("*", "1L AS copies")
-    return surplus.selectExpr("*", f"'{REPEATED_KEY}' AS check_name")
+        versions = rows.join(cars, CAR, "left_semi").groupBy(*rows.columns)
+        return versions.agg(*named(copies="count(*) - 1")).where("copies > 0")
+    return rows.join(cars, CAR).where(f"{fact.row_id} > first_id").selectExpr("*", "1L AS copies")

@@ -1,10 +1,14 @@
-"""Race pace: the race trace, stints and lap times against the teammate."""
+"""Race pace: the race trace, stints and lap times against the teammate.
+
+A *clean* lap shows a car's pace: it has a time, and is not the standing start, an in-lap or an
+out-lap.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from lapledger.functions import listed, named
+from lapledger.functions import listed, named, sorted_median
 from lapledger.keys import CAR, LAP
 from lapledger.operators.laps import car_laps, with_pit_laps
 from lapledger.operators.lookups import with_calendar
@@ -12,14 +16,8 @@ from lapledger.operators.teammates import teammate_links
 from lapledger.sources.archive import Archive
 
 
-def _clean(laps: str) -> str:
-    """The timed laps that show a car's pace: not the standing start, an in-lap or an out-lap."""
-    return f"""filter({laps}, l -> l.lap > 1 AND l.milliseconds IS NOT NULL
-        AND NOT array_contains(pit_laps, l.lap) AND NOT array_contains(pit_laps, l.lap - 1))"""
-
-
-def _timed_cars(archive: Archive) -> DataFrame:
-    return with_pit_laps(car_laps(archive.lap_times, "milliseconds"), archive.pit_stops)
+def _timed_cars(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
+    return with_pit_laps(car_laps(lap_times, "milliseconds"), pit_stops)
 
 
 def race_trace(lap_times: DataFrame) -> DataFrame:
@@ -47,24 +45,33 @@ def stint_pace(archive: Archive) -> DataFrame:
 
     An in-lap closes its stint.
     """
-    in_stint = """coalesce(l.lap > get(pit_laps, stint - 2), true)
-        AND coalesce(l.lap <= get(pit_laps, stint - 1), true)"""
-    middle_two = "double(get(times, shiftright(size(times) - 1, 1))) + get(times, shiftright(size(times), 1))"
-    stints = f"transform(sequence(1, size(pit_laps) + 1), stint -> filter(laps, l -> {in_stint}))"
+    # How many of the car's laps lie up to a stop. They are only counted if the in-lap is missing.
+    laps_up_to = """if(array_contains(laps.lap, stop), int(array_position(laps.lap, stop)),
+        size(filter(laps, l -> l.lap <= stop)))"""
+    cuts = f"concat(array(0), transform(pit_laps, stop -> {laps_up_to}), array(size(laps)))"
+    clean = "filter(run, l -> l.lap > out_lap AND NOT l.lap <=> in_lap AND l.milliseconds IS NOT NULL)"
     return (
-        _timed_cars(archive)
-        .selectExpr(*CAR, "pit_laps", f"posexplode({stints}) AS (stops, run)")
-        .where("size(run) > 0")
-        .selectExpr("*", f"sort_array({_clean('run')}.milliseconds) AS times")
+        _timed_cars(archive.lap_times, archive.pit_stops)
+        .selectExpr("*", f"{cuts} AS cuts")
+        .selectExpr("*", "explode(sequence(1, size(cuts) - 1)) AS stint")
+        .where("cuts[stint] > cuts[stint - 1]")
         .selectExpr(
             *CAR,
-            "stops + 1 AS stint",
+            "stint",
+            "slice(laps, cuts[stint - 1] + 1, cuts[stint] - cuts[stint - 1]) AS run",
+            "greatest(get(pit_laps, stint - 2) + 1, 1) AS out_lap",
+            "get(pit_laps, stint - 1) AS in_lap",
+        )
+        .selectExpr("*", f"sort_array({clean}.milliseconds) AS times")
+        .selectExpr(
+            *CAR,
+            "stint",
             "run[0].lap AS first_lap",
             "element_at(run, -1).lap AS last_lap",
             "bigint(size(run)) AS laps",
             "bigint(size(times)) AS clean_laps",
             "get(times, 0) AS best_ms",
-            f"({middle_two}) / 2 AS median_ms",
+            f"{sorted_median('times')} AS median_ms",
         )
     )
 
@@ -77,18 +84,25 @@ def teammate_race_pace(archive: Archive) -> DataFrame:
     rather than the number of laps.
     """
     pairs = teammate_links(with_calendar(archive.results, archive.races), "race_id", "year")
-    cars = _timed_cars(archive).selectExpr(*CAR, f"{_clean('laps')} AS own")
-    mates = cars.selectExpr("race_id", "driver_id AS mate_id", "map_from_entries(own) AS theirs")
-    gaps = "array_compact(transform(own, l -> l.milliseconds - theirs[l.lap]))"
+    timed = archive.lap_times.where("lap > 1 AND milliseconds IS NOT NULL")
+    cars = _timed_cars(timed, archive.pit_stops)
+    mates = cars.selectExpr(
+        "race_id", "driver_id AS mate_id", "pit_laps AS mate_stops", "map_from_entries(laps) AS theirs"
+    )
+    gap = """if(array_contains(stops, l.lap) OR array_contains(stops, l.lap - 1),
+        NULL, l.milliseconds - theirs[l.lap])"""
     return (
-        cars.join(pairs.where("driver_id < mate_id"), CAR)
+        cars.join(pairs.where("driver_id < mate_id").hint("shuffle_hash"), CAR)
         .join(mates, ["race_id", "mate_id"])
-        .selectExpr("year", "driver_id", "mate_id", f"posexplode({gaps}) AS (nth, gap)")
-        .groupBy("year", "driver_id", "mate_id")
+        .selectExpr("*", "concat(pit_laps, mate_stops) AS stops")
+        .where(f"exists(laps, l -> {gap} IS NOT NULL)")
+        .selectExpr("*", "posexplode(laps) AS (nth, l)")
+        .selectExpr("year", "driver_id", "mate_id", "nth", f"{gap} AS gap")
+        .groupBy("driver_id", "mate_id", "year")
         .agg(
             *named(
                 races="count_if(nth = 0)",
-                laps="count(*)",
+                laps="count(gap)",
                 faster="count_if(gap < 0)",
                 slower="count_if(gap > 0)",
                 median_gap="median(gap)",

@@ -1,0 +1,29 @@
+"""Finding resent laps or stops without grouping by each of them.
+
+Every number of a car's `counter`, such as its lap, sets one bit of a 64-bit word. Rows are then
+summed up per car and word, which shuffles about one row per car instead of the whole table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from lapledger.functions import named
+from lapledger.keys import CAR
+
+WORD = [*CAR, "word"]
+
+# True for a row of `bitmaps` that stands for more rows than numbers.
+HAS_REPEATS = "n > bit_count(seen)"
+
+
+def with_bits(rows: DataFrame, counter: str) -> DataFrame:
+    """Add the `word` and the `bit` in it that stand for each row's `counter`."""
+    return rows.select(
+        "*", *named(word=f"shiftright({counter}, 6)", bit=f"shiftleft(1L, {counter} & 63)")
+    )
+
+
+def bitmaps(rows: DataFrame, counter: str) -> DataFrame:
+    """Per car and word, the number of rows `n` and the bits `seen`."""
+    return with_bits(rows, counter).groupBy(*WORD).agg(*named(n="count(*)", seen="bit_or(bit)"))

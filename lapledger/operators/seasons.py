@@ -26,7 +26,7 @@ def season_results(entries: DataFrame) -> DataFrame:
     """Race results per season and driver. `team` names every team they drove for."""
     totals = ("races", "wins", "podiums", "poles", "dnf", "fastest_laps", "race_points")
     return (
-        entries.groupBy(*SEASON)
+        entries.groupBy("driver_id", "year")
         .agg(
             *named(team="array_join(sort_array(collect_set(team)), ' / ')"),
             *measures(*totals, "avg_grid", "avg_finish", "net_gain"),
@@ -64,7 +64,7 @@ def season_table(
         led,
         moved,
     ):
-        table = table.join(part, SEASON, "left")
+        table = table.join(part.hint("merge"), SEASON, "left")
 
     share_led = rounded(percent("laps_led", "season_lead_laps"), 1)
     return with_season_lead_laps(table, led).selectExpr(

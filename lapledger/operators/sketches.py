@@ -8,9 +8,10 @@ from lapledger.functions import named
 from lapledger.keys import CAR, SEASON
 from lapledger.operators.lookups import with_calendar
 from lapledger.sources.archive import Archive
+from lapledger.sources.workspace import join_side, materialize_measuring
 
 # A quantile is off by at most one part in this many, measured by rank.
-QUANTILE_ACCURACY = 1000
+QUANTILE_ACCURACY = 250
 # 2^16 HyperLogLog registers take 32 KiB and have a standard error of 0.4%.
 HLL_LOG_REGISTERS = 16
 
@@ -18,12 +19,16 @@ HLL_LOG_REGISTERS = 16
 def deficit_quantiles(archive: Archive) -> DataFrame:
     """Per season and driver, quantiles of the time lost to each race's fastest lap."""
     timed = archive.lap_times.where("milliseconds IS NOT NULL")
-    fastest = timed.groupBy("race_id").agg(*named(fastest_ms="min(milliseconds)"))
+    bests = timed.groupBy("race_id").agg(*named(fastest_ms="min(milliseconds)"))
+    fastest, size = materialize_measuring(
+        with_calendar(bests, archive.races).select(*bests.columns, "year"), races="count(*)"
+    )
     deficit = "double(milliseconds - fastest_ms)"
     quantiles = f"percentile_approx({deficit}, array(0.1D, 0.5D, 0.9D), {QUANTILE_ACCURACY})"
     return (
-        timed.join(with_calendar(fastest, archive.races), "race_id")
-        .groupBy(*SEASON)
+        timed.join(join_side(fastest, size["races"]), "race_id")
+        # Spark sorts the input of such an aggregate, and is quickest when the first key varies most.
+        .groupBy("driver_id", "year")
         .agg(*named(laps="count(*)", quantiles=quantiles))
         .select(
             *SEASON,

@@ -122,7 +122,10 @@ def fastest_teammate(rows: DataFrame) -> DataFrame:
         offer = f"struct(best, driver_id, qualify_id, {seconds} AS seconds)"
         per_seat[f"own_{name}"] = f"min_by({seconds}, qualify_id) {timed}"
         per_seat[f"offer_{name}"] = f"min({offer}) {timed}"
-    seats = with_seconds(rows).groupBy(*TEAM, "driver_id", "year").agg(*named(**per_seat))
+    seat = [*TEAM, "driver_id", "year"]
+    # Of the rows that repeat a seat's times, only the first can ever rank first.
+    distinct = rows.groupBy(*seat, *SESSIONS).agg(*named(qualify_id="min(qualify_id)"))
+    seats = with_seconds(distinct).repartition(*TEAM).groupBy(*seat).agg(*named(**per_seat))
 
     best_offers = {f"mate_{name}": _least_of_other_seats(f"offer_{name}") for name in times}
     paired = seats.select("*", *named(**best_offers)).where(

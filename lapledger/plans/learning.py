@@ -10,7 +10,6 @@ from lapledger.operators.entries import race_entries
 from lapledger.operators.qualifying import qualifying_rows
 from lapledger.settings import DEFAULTS, Settings
 from lapledger.sources.archive import Archive
-from lapledger.sources.workspace import materialize
 
 
 def _profiles(spark: SparkSession, data_dir: str, min_entries: int) -> DataFrame:
@@ -42,7 +41,7 @@ def lap_time_model(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     archive = Archive.from_parquet(spark, data_dir)
     past = lap_time.lap_examples(archive, archive.races.where(f"year < {settings.score_from}"))
     recent = lap_time.lap_examples(archive, archive.races.where(f"year >= {settings.score_from}"))
-    return lap_time.predict(recent, materialize(lap_time.learn_factors(past)))
+    return lap_time.predict(recent, lap_time.learn_factors(past))
 
 
 def driver_car_effects(spark: SparkSession, data_dir: str) -> DataFrame:

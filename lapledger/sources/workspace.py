@@ -6,13 +6,19 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from lapledger.functions import named
 from lapledger.parallel import concurrently
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A table of a few numbers per row is broadcast up to this many rows, some tens of megabytes.
+BROADCAST_ROWS = 500_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
@@ -42,6 +48,21 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_measuring(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize` a frame, and take `aggregates` of it in the same pass."""
+    observation = Observation()
+    saved = materialize(frame.observe(observation, *named(**aggregates)))
+    return saved, observation.get
+
+
+def join_side(frame: DataFrame, rows: int) -> DataFrame:
+    """Broadcast a narrow frame if its counted `rows` allow, and else leave it to be shuffled.
+
+    In the shuffled join, adaptive execution splits the partition of a key with many rows.
+    """
+    return F.broadcast(frame) if rows <= BROADCAST_ROWS else frame
+
+
 def store(frame: DataFrame, label: str) -> DataFrame:
     """Like `materialize`, but as a Parquet table, whose true size later joins are planned by."""
     spark = frame.sparkSession

@@ -5,54 +5,76 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lapledger.functions import named
 from lapledger.keys import LAP
+from lapledger.operators.repeats import HAS_REPEATS, WORD, bitmaps, with_bits
 from lapledger.sources.batch_tables import AppendTable
 from lapledger.sources.schemas import schema_of
+from lapledger.sources.workspace import join_side
 from lapledger.streaming.base import LiveJob
 
 
 class LapIngest(LiveJob):
-    """Stores each lap once: by season if its race is known, else in quarantine.
+    """Writes each lap once: under its season if its race is known, else to quarantine.
 
     A copy may come at any time, so remembering laps in streaming state would grow a second table
-    as large as the first. Instead, each batch is checked against the stored laps of its own
-    seasons and range of races.
+    as large as the first. Instead, an index keeps one bit per lap. Only the cars for which it shows
+    a repeat have their laps compared; all other laps go straight to storage.
     """
 
     FEEDS = ("lap_times",)
 
     @cached_property
     def laps(self) -> AppendTable:
-        """The laps of known races, laid out by year."""
-        schema = f"{schema_of('lap_times')}, year int"
-        return AppendTable(self.spark, f"{self.folder}/laps", schema, partition_by=["year"])
+        """The laps, in the folders `outcome=stored/year=...` and `outcome=quarantined`."""
+        schema = f"{schema_of('lap_times')}, outcome string, year int"
+        return AppendTable(self.spark, f"{self.folder}/laps", schema, ["outcome", "year"])
 
     @cached_property
-    def quarantine(self) -> AppendTable:
-        """The laps of unknown races."""
-        return AppendTable(self.spark, f"{self.folder}/quarantine", schema_of("lap_times"))
+    def index(self) -> AppendTable:
+        """The `bitmaps` of the laps that each batch brought."""
+        schema = "race_id bigint, driver_id bigint, word int, n bigint, seen bigint"
+        return AppendTable(self.spark, f"{self.folder}/index", schema)
 
     def updates(self) -> DataFrame:
-        seasons = self.archive.races.select("race_id", "year")
-        return self.archive.lap_times.join(seasons, "race_id", "left")
+        return self.archive.lap_times
 
     def store(self, updates: DataFrame, batch: int) -> None:
-        # One row per year. As literals they let the scan skip other folders and row groups.
-        spans = updates.groupBy("year").agg(*named(low="min(race_id)", high="max(race_id)")).collect()
-        races = {span.year: f"race_id BETWEEN {span.low} AND {span.high}" for span in spans}
-        unknown = races.pop(None, "false")
-        known = " OR ".join(f"year = {year} AND {span}" for year, span in races.items()) or "false"
-        _append_new(self.laps, updates.where("year IS NOT NULL"), known, batch)
-        _append_new(self.quarantine, updates.where("year IS NULL"), unknown, batch)
+        suspects = self._suspects(self.index.write(bitmaps(updates, "lap"), batch), batch)
+        rows = with_bits(updates, "lap")
+        checked = rows.join(suspects, WORD).where("held & bit = 0").drop("held").dropDuplicates(LAP)
+        new = (
+            rows.join(suspects, WORD, "left_anti")
+            .unionByName(checked)
+            .join(self.archive.races, "race_id", "left")
+            .selectExpr("*", "if(year IS NULL, 'quarantined', 'stored') AS outcome")
+        )
+        self.laps.write(new, batch)
+
+    def _suspects(self, arrived: DataFrame, batch: int) -> DataFrame:
+        """The `arrived` words that repeat a lap, with the laps `held` from earlier batches."""
+        extent = named(low="min(race_id)", high="max(race_id)", words="count(*)")
+        low, high, words = arrived.agg(*extent).first()
+        held = (
+            self.index.read(before=batch)
+            # As literals, the bounds let the scan skip the files of races that are long over.
+            .where(F.col("race_id").between(low, high))
+            .groupBy(*WORD)
+            .agg(*named(held="bit_or(seen)"))
+        )
+        suspects = (
+            arrived.join(held, WORD, "left")
+            .where(f"{HAS_REPEATS} OR seen & held != 0")
+            .selectExpr(*WORD, "coalesce(held, 0) AS held")
+        )
+        return join_side(suspects, words)
 
     def current(self) -> DataFrame:
         """One row per race with what has been written for it, and where."""
-        stored = self.laps.read().selectExpr("*", "'stored' AS outcome")
-        set_aside = self.quarantine.read().selectExpr("*", "'quarantined' AS outcome")
         return (
-            stored.unionByName(set_aside, allowMissingColumns=True)
+            self.laps.read()
             .groupBy("race_id", "outcome", "year")
             .agg(
                 *named(
@@ -65,12 +87,6 @@ class LapIngest(LiveJob):
         )
 
 
-def _append_new(table: AppendTable, laps: DataFrame, scope: str, batch: int) -> None:
-    """Append the `laps` that the table lacks, looking for them only among its rows in `scope`."""
-    held = table.read(before=batch).where(scope)
-    table.write(laps.dropDuplicates(LAP).join(held, LAP, "left_anti"), batch)
-
-
 # What `current` gives once every row has arrived, for DuckDB.
 INGESTED_LAPS_SQL = """
 SELECT race_id, if(year IS NULL, 'quarantined', 'stored') AS outcome, year, count(*) AS laps,

@@ -10,9 +10,10 @@ import numpy as np
 import pytest
 
 from lapledger import Archive, Settings
-from lapledger.models import iteration, lap_time, podium, ratings, similarity
+from lapledger.models import lap_time, podium, ratings, similarity
 from lapledger.plans import learning, networks, pace
 from lapledger.plans.definitions import ENTRIES, PAIRS, QUALIFYING_TIMES
+from lapledger.sources import workspace
 from tests.archives import laps
 from tests.comparing import assert_matches_sql, assert_same_rows, frame_of, rows_of, sql_rows
 
@@ -32,7 +33,7 @@ def data_dir(request):
 
 
 def test_a_long_chain_of_teammates_is_one_network_without_broadcasts(spark, archive_of, monkeypatch):
-    monkeypatch.setattr(iteration, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(workspace, "BROADCAST_ROWS", 0)
     chain = random.Random(3).sample(range(-100, 100), 120)
     results = [{"race_id": n // 2, "driver_id": chain[(n + 1) // 2]} for n in range(238)]
     data = archive_of(results=[*results, {"race_id": 999, "driver_id": 999}])
