@@ -108,7 +108,10 @@ def _refresh(spark: SparkSession, args: argparse.Namespace, _: Settings) -> None
 def _follow(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Run a live job from its saved progress, and print the first rows of its table."""
     job_type = LIVE_JOBS[args.job]
-    feeds = {name: streaming.read_feed(spark, f"{args.inbox}/{name}", name) for name in job_type.FEEDS}
+    feeds = {
+        table: streaming.read_feed(spark, f"{args.inbox}/{table}", table)
+        for table in job_type.FEEDS
+    }
     archive = Archive.from_parquet(spark, _archive_folder(spark, args.data)).replace(**feeds)
     job = job_type(spark, archive, args.output, settings)
     job.start(args.every).awaitTermination()

@@ -5,7 +5,7 @@ Each function takes and returns Spark SQL text, so it composes with others insid
 """
 
 from lapledger.functions.columns import listed, named, ordered_list
-from lapledger.functions.numbers import percent, rounded, sorted_median
+from lapledger.functions.numbers import percent, rounded, runs_in, sorted_median
 from lapledger.functions.text import clock_seconds, is_digits, last_word, race_label
 
 __all__ = [
@@ -18,5 +18,6 @@ __all__ = [
     "percent",
     "race_label",
     "rounded",
+    "runs_in",
     "sorted_median",
 ]

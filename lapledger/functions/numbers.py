@@ -1,4 +1,4 @@
-"""Percentages, medians and rounding."""
+"""Percentages, medians, runs and rounding."""
 
 from __future__ import annotations
 
@@ -22,6 +22,13 @@ def sorted_median(values: str) -> str:
     return f"((double({lower}) + {upper}) / 2)"
 
 
+def runs_in(numbers: str) -> str:
+    """The runs of consecutive numbers in a sorted array without repeats, as `first` and `last`."""
+    firsts = f"filter({numbers}, (n, i) -> NOT get({numbers}, i - 1) <=> n - 1L)"
+    lasts = f"filter({numbers}, (n, i) -> NOT get({numbers}, i + 1) <=> n + 1L)"
+    return f"zip_with({firsts}, {lasts}, (a, b) -> struct(a AS first, b AS last))"
+
+
 def rounded(value: str, places: int) -> str:
     """Round a double half-to-even on its exact binary value, as Python's `round` does.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from lapledger.functions import named
 from lapledger.operators.championship import champion_years, final_standings
@@ -14,7 +15,7 @@ from lapledger.operators.overtakes import places_moved
 from lapledger.settings import DEFAULTS, Settings
 from lapledger.sources.archive import Archive
 from lapledger.sources.versions import current_build, publishing
-from lapledger.sources.workspace import store_all
+from lapledger.sources.workspace import store_all, temporary_folder
 
 _TIMELINE = """array<struct<seq bigint, result_id bigint, year int, round int, race string,
     grid int, finish int, points double, status string, classified boolean>>"""
@@ -52,35 +53,27 @@ def export_driver_reports(
     A timeline of more than `page_entries` would make a document that neither this job nor its
     reader could hold in memory. It carries on, in order, in the build's `continuations` folder.
     """
-    entries, since = race_entries(archive), settings.start_year
-
-    def sections() -> DataFrame:
-        led, moved = laps_led(archive, since), places_moved(archive, since)
-        champions = champion_years(final_standings(archive))
-        drivers = entries.select("driver_id").distinct()
-        return personal_sections(drivers, archive, entries, led, moved, champions, settings)
-
-    parts = store_all(spark, sections=sections, pages=lambda: timeline_pages(entries, page_entries))
-    documents = (
-        parts["pages"]
-        .where("page = 0")
-        .join(parts["sections"], "driver_id")
-        .join(driver_names(archive.drivers), "driver_id", "left")
-        .select(
-            "driver_id",
-            "driver",
-            "career",
-            "seasons",
-            "timeline",
-            "comebacks",
-            "champion_years",
-            "wins_by_grid",
+    with temporary_folder(spark, "driver-reports") as scratch, publishing(spark, output) as folder:
+        inputs = store_all(
+            spark,
+            scratch,
+            entries=lambda: race_entries(archive),
+            led=lambda: laps_led(archive, settings.start_year),
+            moved=lambda: places_moved(archive, settings.start_year),
+            champions=lambda: champion_years(final_standings(archive)),
+            pages=lambda: timeline_pages(race_entries(archive), page_entries),
+        )
+        pages = inputs.pop("pages")
+        first_pages = pages.where("page = 0")
+        drivers = first_pages.select("driver_id")
+        documents = (
+            personal_sections(drivers, archive, settings=settings, **inputs)
+            .join(first_pages.hint("merge"), "driver_id")
+            .join(driver_names(archive.drivers), "driver_id", "left")
+            .select(*StructType.fromDDL(DOCUMENT_SCHEMA).names)
         )
-    )
-    with publishing(spark, output) as folder:
         documents.write.json(f"{folder}/documents", ignoreNullFields=False)
-        continuations = parts["pages"].where("page > 0")
-        continuations.write.json(f"{folder}/continuations", ignoreNullFields=False)
+        pages.where("page > 0").write.json(f"{folder}/continuations", ignoreNullFields=False)
 
 
 def read_documents(spark: SparkSession, output: str) -> tuple[DataFrame, DataFrame]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from lapledger.functions import listed, named
 from lapledger.jobs.load import write_archive
@@ -15,7 +15,7 @@ from lapledger.settings import DEFAULTS, Settings
 from lapledger.sources import files
 from lapledger.sources.csv_files import open_csv_archive
 from lapledger.sources.versions import current_build, publishing
-from lapledger.sources.workspace import materialize, scratch_folder
+from lapledger.sources.workspace import materialize, temporary_folder
 
 _log = logging.getLogger(__name__)
 
@@ -76,9 +76,17 @@ def build_report(
     which, and nothing is published.
     """
     raw = open_csv_archive(spark, source, line_breaks)
-    # Several sections read each table, so the text is parsed only once.
-    archive = write_archive(spark, raw, scratch_folder(spark, "report-tables"))
-    report = assemble_report(spark, archive, settings)
+    with temporary_folder(spark, "report") as scratch:
+        # Several sections read each table, so the text is parsed only once.
+        archive = write_archive(spark, raw, f"{scratch}/tables")
+        summary = publish_report(spark, assemble_report(spark, archive, settings, scratch), output)
+    _log.info("published the report on driver %d: %s", settings.focus, summary)
+    return summary
+
+
+def publish_report(spark: SparkSession, report: Report, output: str) -> RunSummary:
+    """Write `report` as one indented and one compact JSON file, in place of the earlier build."""
+    # One file has one writer. It streams the pieces through a sort that can spill to disk.
     text = materialize(_json_pieces(report).repartition(1).sortWithinPartitions("piece"))
     figures = report.sections.select(
         *named(first_season="array_min(seasons.year)", last_season="array_max(seasons.year)"),
@@ -94,9 +102,7 @@ def build_report(
             unclosed = text.selectExpr(f"left({form}, length({form}) - 1)")
             unclosed.write.text(f"{folder}/{form}", lineSep="}")
             (paths[form],) = files.matching(spark, f"{folder}/{form}", "part-*")
-    summary = RunSummary(**figures.asDict(), **paths)
-    _log.info("published the report on driver %d: %s", settings.focus, summary)
-    return summary
+    return RunSummary(**figures.asDict(), **paths)
 
 
 def _json_pieces(report: Report) -> DataFrame:
@@ -105,33 +111,29 @@ def _json_pieces(report: Report) -> DataFrame:
     Each timeline item is a piece of its own, so no task ever holds a whole career in memory.
     """
 
-    def as_json(rows: DataFrame) -> dict[str, str]:
-        return {
-            form: f"to_json({record(rows)}, map('ignoreNullFields', 'false', 'pretty', '{pretty}'))"
-            for form, pretty in (("indented", "true"), ("compact", "false"))
-        }
+    def as_json(rows: DataFrame) -> list[Column]:
+        options = "map('ignoreNullFields', 'false', 'pretty', '{}')"
+        return named(
+            indented=f"to_json({record(rows)}, {options.format('true')})",
+            compact=f"to_json({record(rows)}, {options.format('false')})",
+        )
 
+    open_indented, open_compact = r"""',\n  "timeline" : [ '""", """',"timeline":['"""
     # The sections, less the brace that closes the report. The last of them is an object.
-    head = report.sections.select(*named(**as_json(report.sections))).select(
-        *named(
-            piece="0L",
-            indented="left(indented, length(indented) - 2)",
-            compact="left(compact, length(compact) - 1)",
-        )
+    head = report.sections.select(*as_json(report.sections)).selectExpr(
+        "0L AS piece",
+        "left(indented, length(indented) - 2) AS indented",
+        "left(compact, length(compact) - 1) AS compact",
     )
-    items = report.timeline.select("seq", *named(**as_json(report.timeline))).select(
-        *named(
-            piece="seq",
-            indented=r"""if(seq = 1, ',\n  "timeline" : [ ', ', ') || replace(indented, '\n', '\n  ')""",
-            compact="""if(seq = 1, ',"timeline":[', ',') || compact""",
-        )
+    items = report.timeline.select("seq", *as_json(report.timeline)).selectExpr(
+        "seq",
+        rf"if(seq = 1, {open_indented}, ', ') || replace(indented, '\n', '\n  ')",
+        f"if(seq = 1, {open_compact}, ',') || compact",
     )
-    tail = report.sections.select(
-        *named(
-            piece="career.races + 1",
-            indented=r"""if(career.races = 0, ',\n  "timeline" : [', '') || ' ]\n}'""",
-            compact="""if(career.races = 0, ',"timeline":[', '') || ']}'""",
-        )
+    tail = report.sections.selectExpr(
+        "career.races + 1",
+        rf"if(career.races = 0, {open_indented}, ' ') || ']\n}}'",
+        f"if(career.races = 0, {open_compact}, '') || ']}}'",
     )
     return head.union(items).union(tail)
 

@@ -15,6 +15,12 @@ from lapledger.sources.workspace import join_side, materialize, materialize_meas
 SWEEPS_PER_CHECK = 4
 MAX_CHECKS = 500
 
+# Below this, starting a task for each sweep costs more than its share of the facts.
+MIN_ROWS_PER_TASK = 25_000
+
+# Without momentum, going this part of the way to the target never overshoots into divergence.
+SAFE_STEP = 0.5
+
 # The columns that a sweep receives for each driver, and groups its result by.
 STATE = ["driver_id", "value", "previous"]
 
@@ -28,8 +34,8 @@ class FixedPoint:
     that the equation asks of the value, and whatever else `error` or the caller needs. `error` is
     an aggregate over those rows that bounds how far the values are from a solution.
 
-    Each value moves `step` times the way to its target, plus `momentum` times its last move. If
-    that stops paying off, the solver falls back to half steps without momentum: slower, but safe.
+    Each value moves `step` times the way to its target, plus `momentum` times its last move.
+    Whenever a check shows no progress, both are eased towards the slow but safe iteration.
     """
 
     sweep: Callable[[DataFrame], DataFrame]
@@ -42,9 +48,7 @@ class FixedPoint:
 
     def solve(self, facts: DataFrame, start: float) -> DataFrame:
         """Sweep from `start` until `error` is within `tolerance`, and return the last sweep."""
-        # Cached as the sweep's window needs them, the facts never move while the state is broadcast.
-        facts = materialize(facts).repartition(*self.group)
-        facts = facts.sortWithinPartitions(*self.group, *self.order).persist()
+        facts = self._laid_out(facts).persist()
         try:
             first = facts.select("driver_id").distinct()
             first = first.select("*", *named(value=f"{start}D", previous=f"{start}D"))
@@ -58,13 +62,20 @@ class FixedPoint:
                 if measured["error"] <= self.tolerance:
                     return swept
                 if measured["error"] >= least_error:
-                    step, momentum = 0.5, 0.0
+                    step, momentum = (step + SAFE_STEP) / 2, momentum / 2
                 least_error = min(least_error, measured["error"])
                 state = _advance(swept, step, momentum)
         finally:
             facts.unpersist()
         raise RuntimeError(f"the error is still {least_error}, above {self.tolerance}")
 
+    def _laid_out(self, facts: DataFrame) -> DataFrame:
+        """The facts as the sweep's window needs them, so that a broadcast state moves none."""
+        facts, size = materialize_measuring(facts, rows="count(*)")
+        most = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = min(2 + size["rows"] // MIN_ROWS_PER_TASK, most)
+        return facts.repartition(tasks, *self.group).sortWithinPartitions(*self.group, *self.order)
+
 
 def _advance(swept: DataFrame, step: float, momentum: float) -> DataFrame:
     moved = f"value + {step}D * (target - value) + {momentum}D * (value - previous)"

@@ -45,9 +45,11 @@ def lap_examples(archive: Archive, races: DataFrame) -> DataFrame:
 
     That is the car's earlier laps, and its pit stops up to and including this lap.
     """
-    timed = archive.lap_times.where("milliseconds IS NOT NULL")
-    cars = car_laps(timed, "milliseconds").join(races, "race_id", "left_semi")
-    earlier = {f"ms_{n}_ago": f"get(laps, slot - {n}).milliseconds" for n in range(1, PACE_LAPS + 1)}
+    timed = archive.lap_times.where("milliseconds IS NOT NULL").join(races, "race_id", "left_semi")
+    cars = car_laps(timed, "milliseconds")
+    earlier = {
+        f"ms_{n}_ago": f"get(laps, slot - {n}).milliseconds" for n in range(1, PACE_LAPS + 1)
+    }
     bits = " + ".join(f"if({sign}, {1 << n}, 0)" for n, sign in enumerate(_SIGNS))
     situation = f"{bits} + shiftleft({_STEP}, {len(_SIGNS)})"
     return (

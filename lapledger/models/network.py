@@ -69,8 +69,8 @@ def distances(results: DataFrame, origin: int) -> DataFrame:
     """
     links, drivers = _links(results)
     everyone = links.where("driver_id = mate_id").select("driver_id")
-    start = everyone.where(f"driver_id = {origin}").selectExpr("*", "0 AS hops", "bigint(NULL) AS via_id")
-    layers, sizes = [start], [1]
+    start = everyone.where(f"driver_id = {origin}")
+    layers, sizes = [start.selectExpr("*", "0 AS hops", "bigint(NULL) AS via_id")], [1]
     for hops in count(1):
         recent = join_side(reduce(DataFrame.union, layers[-2:]), sum(sizes[-2:]))
         reached = (

@@ -30,7 +30,7 @@ FEATURES = {
 
 
 def podium_features(archive: Archive) -> DataFrame:
-    """Every entry with the `FEATURES`, none of which uses an outcome of its own or a later round."""
+    """Every entry with the `FEATURES`. None uses an outcome of its own or a later round."""
     entries = race_entries(archive)
     fields = archive.results.groupBy("race_id").agg(*named(field="greatest(max(grid), 1L)"))
     qualified = archive.qualifying.where("position > 0").groupBy(*CAR)
@@ -40,7 +40,8 @@ def podium_features(archive: Archive) -> DataFrame:
         .join(fields, "race_id")
         .join(qualified.agg(*named(qualified="min(position)")), CAR, "left")
         .selectExpr("*", "if(grid > 0, grid, field + 1) AS start")
-        .select("result_id", *CAR, "year", *named(podium="coalesce(finish <= 3, false)", **FEATURES))
+        .selectExpr("*", "coalesce(finish <= 3, false) AS podium")
+        .select("result_id", *CAR, "year", "podium", *named(**FEATURES))
     )
 
 
@@ -66,8 +67,8 @@ def podium_chances(features: DataFrame, score_from: int) -> DataFrame:
     )
     if 0 < seen["podiums"] < seen["entries"]:
         training = features.where(past).selectExpr(*FEATURES, "double(podium) AS label")
-        vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(training)
-        model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(vectors)
+        assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+        model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(assembler.transform(training))
         terms = [f"{weight}D * {name}" for name, weight in zip(FEATURES, model.coefficients)]
         chance = f"1 / (1 + exp(-({model.intercept}D + {' + '.join(terms)})))"
     else:

@@ -115,8 +115,8 @@ def driver_car_effects(qualifying: DataFrame, tolerance: float = 0.009) -> DataF
     squared residuals plus their own squares, which shrinks those seen rarely towards 0.
 
     Given the drivers' effects, each car's has a closed form, so only the drivers' are iterated. The
-    penalty makes the loss at least as curved as a unit bowl; it is therefore above its minimum by at
-    most the squared half-gradient, and the sweeps stop once that is within `tolerance` of it.
+    penalty makes the loss strongly convex, so it exceeds its minimum by at most the sum of squared
+    slopes, and the sweeps stop once that is within `tolerance` of the loss.
     """
     times = qualifying.select("*", *named(seconds=clock_seconds("q1"))).where("seconds > 0")
     medians = times.groupBy("race_id").agg(*named(typical="median(seconds)"))
@@ -137,7 +137,7 @@ def driver_car_effects(qualifying: DataFrame, tolerance: float = 0.009) -> DataF
         )
 
     def sweep(rows: DataFrame) -> DataFrame:
-        seat_loss = "scatter + n * pow(mean - value - car_effect, 2) + pow(car_effect, 2) / car_seats"
+        residuals = "scatter + n * pow(mean - value - car_effect, 2)"
         return (
             with_car_effect(rows)
             .groupBy(*STATE)
@@ -145,7 +145,7 @@ def driver_car_effects(qualifying: DataFrame, tolerance: float = 0.009) -> DataF
                 *named(
                     target="sum(n * (mean - car_effect)) / (sum(n) + 1)",
                     slope="sum(n * (mean - value - car_effect)) - value",
-                    loss=f"sum({seat_loss}) + pow(value, 2)",
+                    loss=f"sum({residuals} + pow(car_effect, 2) / car_seats) + pow(value, 2)",
                 )
             )
         )

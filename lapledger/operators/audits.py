@@ -75,6 +75,32 @@ def fastest_lap_audit(archive: Archive, since: int) -> DataFrame:
     )
 
 
+def finish_order_audit(archive: Archive) -> DataFrame:
+    """The finishers whose result differs from their position on the last lap they completed.
+
+    A positive `moved` is a promotion. For a car that ran the `full_distance`, a move points to a
+    penalty after the race or to an error in one of the sources.
+    """
+    last_laps = archive.lap_times.groupBy(*CAR).agg(
+        *named(last_lap="max(lap)", on_road="max_by(position, lap)")
+    )
+    lengths = archive.lap_times.groupBy("race_id").agg(*named(n_laps="max(lap)"))
+    return (
+        race_entries(archive)
+        .join(last_laps, CAR)
+        .where("finish != on_road")
+        .join(lengths, "race_id")
+        .select(
+            "result_id",
+            *CAR,
+            "year",
+            "on_road",
+            "finish",
+            *named(moved="on_road - finish", full_distance="last_lap = n_laps"),
+        )
+    )
+
+
 def era_coverage(archive: Archive) -> DataFrame:
     """Per calendar year, its races and how many of them each source has rows for."""
     sources = {
@@ -87,8 +113,8 @@ def era_coverage(archive: Archive) -> DataFrame:
         "with_rank": archive.results.where("rank = 1"),
     }
     bits = {name: 1 << n for n, name in enumerate(sources)}
-    sightings = (rows.selectExpr("race_id", f"{bits[name]} AS source") for name, rows in sources.items())
-    covered = reduce(DataFrame.union, sightings).groupBy("race_id").agg(*named(seen="bit_or(source)"))
+    marked = [rows.selectExpr("race_id", f"{bits[name]} AS bit") for name, rows in sources.items()]
+    covered = reduce(DataFrame.union, marked).groupBy("race_id").agg(*named(seen="bit_or(bit)"))
     counts = {name: f"count_if(seen & {bit} != 0)" for name, bit in bits.items()}
     return (
         archive.races.join(covered, "race_id", "left")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -76,6 +77,16 @@ def top_finish_rate(entries: DataFrame, places: int) -> DataFrame:
     )
 
 
+def rescored_careers(entries: DataFrame, points_table: Sequence[int]) -> DataFrame:
+    """Each driver's race points as awarded, and as one `points_table` for all eras would give."""
+    by_table = f"coalesce(get(array({listed(points_table)}), finish - 1), 0)"
+    return (
+        entries.groupBy("driver_id")
+        .agg(*named(starts="count(*)", awarded="sum(points)", rescored=f"sum({by_table})"))
+        .selectExpr("*", "rescored / starts AS rescored_per_start")
+    )
+
+
 def career_rates(entries: DataFrame) -> DataFrame:
     """Per driver: starts, wins, first and last year, and the `RATES` as unrounded percentages."""
     return (

@@ -45,7 +45,7 @@ def title_fight(archive: Archive, settings: Settings) -> DataFrame:
         in_scope(points_ledger(archive), settings.contenders, settings.title_year)
     )
     surnames = in_scope(archive.drivers, settings.contenders)
-    total_by = "aggregate(slice(rounds, 1, i + 1), 0D, (total, r) -> total + coalesce(scored[r], 0))"
+    total_by = "aggregate(slice(rounds, 1, i + 1), 0D, (cum, r) -> cum + coalesce(scored[r], 0))"
     return (
         race_labels(in_scope(archive.races, year=settings.title_year))
         .agg(*named(rounds="sort_array(collect_list(round))", races=ordered_list("race", "round")))
@@ -98,3 +98,28 @@ def champion_years(standings: DataFrame) -> DataFrame:
         .groupBy("driver_id")
         .agg(*named(titles="sum(titles)", years=years))
     )
+
+
+def standings_progress(archive: Archive) -> DataFrame:
+    """Per season and driver: the rounds they led the standings, and the range of their places.
+
+    A driver who is in several tables after one round counts with their best place.
+    """
+    placed = archive.driver_standings.where("position IS NOT NULL")
+    return (
+        with_calendar(placed, archive.races)
+        .groupBy(*SEASON, "round")
+        .agg(*named(place="min(position)"))
+        .groupBy(*SEASON)
+        .agg(
+            *named(
+                rounds_listed="count(*)",
+                rounds_led="count_if(place = 1)",
+                first_round_led="min(if(place = 1, round, NULL))",
+                last_round_led="max(if(place = 1, round, NULL))",
+                best_place="min(place)",
+                worst_place="max(place)",
+                last_place="max_by(place, round)",
+            )
+        )
+    )

@@ -54,7 +54,7 @@ def personal_sections(
         per_driver(careers.wins_by_grid(entries), "wins_by_grid", "grid"),
         champions,
     ):
-        sections = sections.join(section, "driver_id", "left")
+        sections = sections.join(section.hint("merge"), "driver_id", "left")
     return sections.select(
         "driver_id",
         "career",

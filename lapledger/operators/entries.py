@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 
 from lapledger.functions import is_digits, named
+from lapledger.keys import CAR
 from lapledger.operators.lookups import with_calendar
 from lapledger.sources.archive import Archive
 
@@ -54,6 +55,13 @@ def race_entries(archive: Archive) -> DataFrame:
     )
 
 
+def car_teams(entries: DataFrame) -> DataFrame:
+    """The year and team of each car's first entry, for sprints, laps and stops, which name none."""
+    return entries.groupBy(*CAR).agg(
+        *named(year="min(year)", constructor_id="min_by(constructor_id, result_id)")
+    )
+
+
 def scored_years(entries: DataFrame, since: int) -> DataFrame:
     """The seasons from `since` on that have results, each with the date the data runs through."""
     return (

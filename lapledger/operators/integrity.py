@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lapledger.functions import listed, named
 from lapledger.keys import CAR
@@ -49,22 +49,24 @@ FACTS = {
 REPEATED_KEY = "repeated_key"
 
 
-def failing_rows(archive: Archive) -> DataFrame:
+def failing_rows(spark: SparkSession, archive: Archive, scratch: str) -> DataFrame:
     """Each failure as `table_name`, `check_name`, the `row` as JSON and its number of `copies`.
 
-    The checks are independent, so one row may be listed under several.
+    The checks are independent, so one row may be listed under several. The result depends on
+    tables that are written to the new folder `scratch`.
     """
     # Unknown ids and cars with repeats are usually few. Once stored, their size is known, and while
     # it is small Spark broadcasts them instead of shuffling each fact table once per check.
     suspects = store_all(
-        archive.races.sparkSession,
+        spark,
+        scratch,
         unknown_ids=partial(_unknown_ids, archive),
         **{table: partial(_repeating_cars, archive.table(table), FACTS[table]) for table in FACTS},
     )
     failures = []
     for table, fact in FACTS.items():
         rows = archive.table(table).select(*TABLES[table])
-        orphans = _by_reference(rows, table).join(suspects["unknown_ids"], ["lookup", "id"])
+        orphans = _per_lookup(rows, table).join(suspects["unknown_ids"], ["lookup", "id"])
         repeats = _repeats(rows, suspects[table], fact)
         name = f"'{table}' AS table_name"
         row = f"to_json(struct({listed(rows.columns)}), map('ignoreNullFields', 'false')) AS row"
@@ -92,15 +94,15 @@ def _lookups_of(table: str) -> dict[int, Lookup]:
     return {n: lookup for n, lookup in enumerate(LOOKUPS) if lookup.column in TABLES[table]}
 
 
-def _by_reference(rows: DataFrame, table: str) -> DataFrame:
+def _per_lookup(rows: DataFrame, table: str) -> DataFrame:
     """Each row once per id it holds, with the number of the `lookup` and the `id`."""
-    references = [f"{n}, {lookup.column}" for n, lookup in _lookups_of(table).items()]
-    return rows.selectExpr("*", f"stack({len(references)}, {listed(references)}) AS (lookup, id)")
+    ids = [f"{n}, {lookup.column}" for n, lookup in _lookups_of(table).items()]
+    return rows.selectExpr("*", f"stack({len(ids)}, {listed(ids)}) AS (lookup, id)")
 
 
 def _unknown_ids(archive: Archive) -> DataFrame:
     def ids_in(tables: list[str]) -> DataFrame:
-        ids = (_by_reference(archive.table(table), table).select("lookup", "id") for table in tables)
+        ids = (_per_lookup(archive.table(name), name).select("lookup", "id") for name in tables)
         return reduce(DataFrame.union, ids)
 
     known = ids_in([lookup.table for lookup in LOOKUPS])

@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame
 
 from lapledger.functions import listed, named
 from lapledger.keys import CAR, LAP
+from lapledger.operators.lookups import with_calendar
 from lapledger.operators.sequences import repeat_rows
+from lapledger.sources.archive import Archive
+from lapledger.sources.workspace import materialize_measuring
 
 # No race is this long, so a car with more rows is being flooded with resent laps.
 MAX_ROWS_PER_CAR = 50_000
@@ -58,33 +61,42 @@ def lap_steps(cars: DataFrame) -> DataFrame:
 
 
 def flagged_laps(
-    lap_times: DataFrame, pit_stops: DataFrame, max_rows_per_car: int = MAX_ROWS_PER_CAR
+    archive: Archive, since: int, max_rows_per_car: int = MAX_ROWS_PER_CAR
 ) -> DataFrame:
-    """`lap_steps` for every lap row, with the copies of a resent lap following one another.
+    """`lap_steps` with `year` for every lap row from `since` on. Copies follow one another.
 
     Keeping the copies lifts the bound on a car's array, so the rows per car are counted first.
     If any car has too many, copies are counted rather than gathered, and put back afterwards.
     """
-    flooded = lap_times.groupBy(*CAR).count().where(f"count > {max_rows_per_car}")
-    if flooded.isEmpty():
+    lap_times = archive.lap_times
+    # The calendar is joined to this list of cars, so the laps need no second shuffle, by race.
+    counted = with_calendar(lap_times.groupBy(*CAR).count(), archive.races, since)
+    roster, seen = materialize_measuring(counted.select(*CAR, "year", "count"), most="max(count)")
+
+    def in_context(cars: DataFrame) -> DataFrame:
+        dated = cars.join(roster.drop("count").hint("shuffle_hash"), CAR)
+        return with_pit_laps(dated, archive.pit_stops)
+
+    if (seen["most"] or 0) <= max_rows_per_car:
         laps = "sort_array(collect_list(struct(lap, position)))"
-        return lap_steps(with_pit_laps(lap_times.groupBy(*CAR).agg(*named(laps=laps)), pit_stops))
+        return lap_steps(in_context(lap_times.groupBy(*CAR).agg(*named(laps=laps))))
 
-    originals = lap_steps(with_pit_laps(car_laps(lap_times, "position"), pit_stops))
     resent = lap_times.groupBy(*LAP, "position").agg(*named(copies="count(*) - 1"))
-    copies = with_pit_laps(resent.where("copies > 0"), pit_stops).selectExpr(
+    copies = in_context(resent.where("copies > 0")).selectExpr(
         "* EXCEPT (pit_laps)",
         "array_contains(pit_laps, lap) AS pit_in",
         "pit_in AS pit_out",
         "position AS prev_position",
         "lap AS prev_lap",
     )
+    originals = lap_steps(in_context(car_laps(lap_times, "position")))
     return originals.unionByName(repeat_rows(copies, "copies"))
 
 
 def clean_deltas(steps: DataFrame) -> DataFrame:
-    """Places gained or lost on each lap that is neither an in-lap nor an out-lap."""
+    """From `flagged_laps`, the places won or lost on each lap but the in-laps and out-laps."""
     return steps.where(ON_TRACK).select(
+        "year",
         *LAP,
         *named(
             delta="prev_position - position",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.functions import named, percent, rounded
+from lapledger.functions import named, percent, rounded, runs_in
 from lapledger.keys import CAR, SEASON
 from lapledger.operators.lookups import with_calendar, with_names
 from lapledger.operators.sequences import top_per_group
@@ -55,14 +55,7 @@ def lead_spells(archive: Archive) -> DataFrame:
         archive.lap_times.where("position = 1")
         .groupBy(*CAR)
         .agg(*named(led="sort_array(collect_set(lap))"))
-        .select(
-            *CAR,
-            *named(
-                first_lap="filter(led, (lap, i) -> NOT get(led, i - 1) <=> lap - 1L)",
-                last_lap="filter(led, (lap, i) -> NOT get(led, i + 1) <=> lap + 1L)",
-            ),
-        )
-        .selectExpr(*CAR, "inline(arrays_zip(first_lap, last_lap))")
+        .selectExpr(*CAR, f"inline({runs_in('led')}) AS (first_lap, last_lap)")
     )
     return spells.join(with_calendar(lengths, archive.races), "race_id").selectExpr(
         "race_id",

@@ -29,13 +29,10 @@ def gained_and_lost() -> list[Column]:
 
 def places_moved(archive: Archive, since: int) -> DataFrame:
     """Places gained and lost per season and driver, and the races they have laps in."""
-    cars = (
-        flagged_laps(archive.lap_times, archive.pit_stops)
-        .groupBy(*CAR)
-        .agg(*gained_and_lost(), *named(raced=f"bool_or({ON_TRACK})"))
-    )
     return (
-        with_calendar(cars, archive.races, since)
+        flagged_laps(archive, since)
+        .groupBy(*CAR, "year")
+        .agg(*gained_and_lost(), *named(raced=f"bool_or({ON_TRACK})"))
         .groupBy(*SEASON)
         .agg(*named(gained="sum(gained)", lost="sum(lost)", starts="count(*)", raced="max(raced)"))
         .where("raced")

@@ -26,16 +26,17 @@ def race_trace(lap_times: DataFrame) -> DataFrame:
     From a car's first missing or untimed lap on, its elapsed time is unknown and stays null.
     """
     so_far = f"OVER (PARTITION BY {listed(CAR)} ORDER BY lap ROWS UNBOUNDED PRECEDING)"
-    road_order = "PARTITION BY race_id, lap ORDER BY elapsed_ms NULLS LAST, driver_id"
+    elapsed = f"if(count(counted) {so_far} = lap, sum(counted) {so_far}, NULL)"
+    on_road = "PARTITION BY race_id, lap ORDER BY elapsed_ms NULLS LAST, driver_id"
     return (
         car_laps(lap_times, "milliseconds")
         .selectExpr(*CAR, "inline(laps)")
         .selectExpr(*LAP, "if(lap >= 1, milliseconds, NULL) AS counted")
-        .selectExpr(*LAP, f"if(count(counted) {so_far} = lap, sum(counted) {so_far}, NULL) AS elapsed_ms")
+        .selectExpr(*LAP, f"{elapsed} AS elapsed_ms")
         .selectExpr(
             "*",
-            f"elapsed_ms - first(elapsed_ms) OVER ({road_order} ROWS UNBOUNDED PRECEDING) AS gap_ms",
-            f"elapsed_ms - lag(elapsed_ms) OVER ({road_order}) AS interval_ms",
+            f"elapsed_ms - first(elapsed_ms) OVER ({on_road} ROWS UNBOUNDED PRECEDING) AS gap_ms",
+            f"elapsed_ms - lag(elapsed_ms) OVER ({on_road}) AS interval_ms",
         )
     )
 
@@ -49,7 +50,7 @@ def stint_pace(archive: Archive) -> DataFrame:
     laps_up_to = """if(array_contains(laps.lap, stop), int(array_position(laps.lap, stop)),
         size(filter(laps, l -> l.lap <= stop)))"""
     cuts = f"concat(array(0), transform(pit_laps, stop -> {laps_up_to}), array(size(laps)))"
-    clean = "filter(run, l -> l.lap > out_lap AND NOT l.lap <=> in_lap AND l.milliseconds IS NOT NULL)"
+    clean = "l.lap > out_lap AND NOT l.lap <=> in_lap AND l.milliseconds IS NOT NULL"
     return (
         _timed_cars(archive.lap_times, archive.pit_stops)
         .selectExpr("*", f"{cuts} AS cuts")
@@ -62,7 +63,7 @@ def stint_pace(archive: Archive) -> DataFrame:
             "greatest(get(pit_laps, stint - 2) + 1, 1) AS out_lap",
             "get(pit_laps, stint - 1) AS in_lap",
         )
-        .selectExpr("*", f"sort_array({clean}.milliseconds) AS times")
+        .selectExpr("*", f"sort_array(filter(run, l -> {clean}).milliseconds) AS times")
         .selectExpr(
             *CAR,
             "stint",
@@ -87,7 +88,10 @@ def teammate_race_pace(archive: Archive) -> DataFrame:
     timed = archive.lap_times.where("lap > 1 AND milliseconds IS NOT NULL")
     cars = _timed_cars(timed, archive.pit_stops)
     mates = cars.selectExpr(
-        "race_id", "driver_id AS mate_id", "pit_laps AS mate_stops", "map_from_entries(laps) AS theirs"
+        "race_id",
+        "driver_id AS mate_id",
+        "pit_laps AS mate_stops",
+        "map_from_entries(laps) AS theirs",
     )
     gap = """if(array_contains(stops, l.lap) OR array_contains(stops, l.lap - 1),
         NULL, l.milliseconds - theirs[l.lap])"""

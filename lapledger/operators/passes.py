@@ -21,6 +21,8 @@ def on_track_passes(archive: Archive) -> DataFrame:
     looked at number at most twice the passes (Diaconis and Graham, 1977).
     """
     steps = lap_steps(with_pit_laps(car_laps(archive.lap_times, "position"), archive.pit_stops))
+    # For each slot at the end of the lap, the slot its car began in.
+    origins = "sort_array(transform(began, (car, i) -> struct(car.position, i))).i"
     fields = (
         steps.where(f"{ON_TRACK} AND position IS NOT NULL AND prev_lap = lap - 1L")
         .groupBy("race_id", "lap")
@@ -32,8 +34,7 @@ def on_track_passes(archive: Archive) -> DataFrame:
         )
         .where("changed")
         .selectExpr("race_id", "lap", "sort_array(cars) AS began")
-        # For each slot at the end of the lap, the slot its car began in.
-        .selectExpr("*", "sort_array(transform(began, (car, i) -> struct(car.position, i))).i AS ended")
+        .select("*", *named(ended=origins))
     )
     moved_through = "sequence(least(to_slot, from_slot + 1), greatest(from_slot, to_slot) - 1)"
     passes = (
@@ -49,5 +50,10 @@ def on_track_passes(archive: Archive) -> DataFrame:
         .where("passer.prev_position > passed.prev_position AND passer.position < passed.position")
     )
     return with_calendar(passes, archive.races).selectExpr(
-        "race_id", "lap", "passer.driver_id", "passed.driver_id AS passed_id", "year", "passer.position"
+        "race_id",
+        "lap",
+        "passer.driver_id",
+        "passed.driver_id AS passed_id",
+        "year",
+        "passer.position",
     )

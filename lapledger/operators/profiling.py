@@ -34,19 +34,22 @@ def column_profile(archive: Archive) -> DataFrame:
         )
     )
     # Listing the columns separately keeps the rows of a table that is empty.
-    columns = listed(f"{n}, '{t}', '{name}', '{kind}'" for n, (t, name, kind) in enumerate(_COLUMNS))
+    columns = listed(
+        f"{n}, '{table}', '{name}', '{kind}'" for n, (table, name, kind) in enumerate(_COLUMNS)
+    )
     catalogue = cells.sparkSession.sql(
         f"SELECT stack({len(_COLUMNS)}, {columns}) AS (column_id, table_name, column_name, kind)"
     )
     return (
         catalogue.join(counts, "column_id", "left")
         .fillna(0)
-        .selectExpr("* EXCEPT (column_id, kind, n_chars)", "if(kind = 'string', n_chars, NULL) AS n_chars")
+        .selectExpr("* EXCEPT (n_chars)", "if(kind = 'string', n_chars, NULL) AS n_chars")
+        .drop("column_id", "kind")
     )
 
 
 def _cells(rows: DataFrame, table: str) -> DataFrame:
-    """One row per cell: the `column_id` and the value, as a `number` if it is whole, else as `text`."""
+    """One row per cell: its `column_id`, and its value as a whole `number` or as `text`."""
     cells = [
         f"{n}, bigint(`{name}`), string(NULL)"
         if kind in ("int", "bigint")

@@ -22,7 +22,7 @@ from lapledger.sources.workspace import materialize, store_all
 
 
 class Report(NamedTuple):
-    """A report in two parts, because the timeline grows with the career and the rest barely does."""
+    """A report in two parts, because its timeline is far larger than all the rest."""
 
     # One row with a column for each section but the timeline.
     sections: DataFrame
@@ -34,11 +34,17 @@ class Report(NamedTuple):
         return _side_by_side([self.sections, _as_list(self.timeline, "timeline", "seq")])
 
 
-def assemble_report(spark: SparkSession, archive: Archive, settings: Settings) -> Report:
-    """Compute every section. Lists are in rank or calendar order, and empty rather than null."""
-    builder = _Sections(spark, archive, settings)
+def assemble_report(
+    spark: SparkSession, archive: Archive, settings: Settings, scratch: str
+) -> Report:
+    """Compute every section into the new folder `scratch`, from which the report is then read.
+
+    Lists are in rank or calendar order, and empty rather than null.
+    """
+    builder = _Sections(spark, archive, settings, scratch)
     built = store_all(
         spark,
+        scratch,
         meta=builder.meta,
         personal=builder.personal,
         rivals=builder.rivals,
@@ -55,13 +61,16 @@ def assemble_report(spark: SparkSession, archive: Archive, settings: Settings) -
 class _Sections:
     """Stores what several sections share, then gives each section as a frame of one row."""
 
-    def __init__(self, spark: SparkSession, archive: Archive, settings: Settings) -> None:
+    def __init__(
+        self, spark: SparkSession, archive: Archive, settings: Settings, scratch: str
+    ) -> None:
         self.spark = spark
         self.archive = archive
         self.settings = settings
         entries = race_entries(archive)
         shared = store_all(
             spark,
+            scratch,
             entries=lambda: entries,
             led=lambda: leading.laps_led(archive, settings.start_year),
             moved=self._places_moved,
@@ -77,9 +86,10 @@ class _Sections:
         """Sequence only the laps that are shown: the focus driver's, and one season of the rest."""
         laps = self.archive.lap_times
         season = in_scope(self.archive.races, year=self.settings.overtake_year)
-        rest = laps.where(f"driver_id != {self.settings.focus}").join(season, "race_id", "left_semi")
-        shown = self.archive.replace(lap_times=self.own(laps).unionByName(rest))
-        return overtakes.places_moved(shown, self.settings.start_year)
+        rivals = laps.where(f"driver_id != {self.settings.focus}")
+        shown = self.own(laps).unionByName(rivals.join(season, "race_id", "left_semi"))
+        narrowed = self.archive.replace(lap_times=shown)
+        return overtakes.places_moved(narrowed, self.settings.start_year)
 
     def meta(self) -> DataFrame:
         name = driver_names(self.own(self.archive.drivers)).select("driver")
@@ -102,7 +112,8 @@ class _Sections:
     def rivals(self) -> DataFrame:
         years = scored_years(self.entries, self.settings.start_year).select("year")
         leaders = leading.top_lap_leaders(self.led, years, self.archive.drivers, self.settings)
-        lists = leaders.groupBy("year").agg(*named(top=ordered_list(record(leaders, "year"), "place")))
+        in_order = ordered_list(record(leaders, "year"), "place")
+        lists = leaders.groupBy("year").agg(*named(top=in_order))
         by_year = ordered_list("struct(year, coalesce(top, array()))", "year")
         return years.join(lists, "year", "left").agg(*named(rivals=f"map_from_entries({by_year})"))
 
@@ -168,12 +179,13 @@ class _Sections:
     def grand_slams(self) -> DataFrame:
         leaders = slams.slam_leaders(self.sweeps, self.entries, self.archive, self.settings)
         own = slams.driver_slams(self.own(self.sweeps)).drop("driver_id")
+        excluded = slams.excluded_slams(self.sweeps)
         parts = _side_by_side(
             [
                 slams.slam_summary(self.sweeps, self.entries, self.settings),
                 _as_list(leaders, "leaders", "place"),
                 _as_list(own, "focus_slams", "seq"),
-                _as_list(slams.excluded_slams(self.sweeps), "excluded", "date", "race_id", "result_id"),
+                _as_list(excluded, "excluded", "date", "race_id", "result_id"),
             ]
         )
         return parts.select(*named(grand_slams=record(parts)))

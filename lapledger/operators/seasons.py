@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from lapledger.functions import listed, named, percent, rounded
 from lapledger.keys import CAR, SEASON, TEAM_SEASON
 from lapledger.operators import teammates
-from lapledger.operators.entries import measures, race_entries
+from lapledger.operators.entries import car_teams, measures, race_entries
 from lapledger.operators.leading import car_laps_led, with_season_lead_laps
 from lapledger.operators.lookups import with_calendar
 from lapledger.operators.qualifying import qualifying_rows, qualifying_summary
@@ -50,7 +50,8 @@ def season_table(
 
     `led` and `moved` are `laps_led` and `places_moved`. They come from the lap table, so callers
     that need them elsewhere too compute them once. Every part is reduced to one row per season
-    and driver before it is joined, which leaves the joins neither skewed nor in need of a shuffle.
+    and driver before it is joined, so the joins are not skewed and can merge the parts in place,
+    with neither a shuffle nor a broadcast.
     """
     recent = archive.replace(races=archive.races.where(f"year >= {since}"))
     qualifying = qualifying_rows(recent)
@@ -146,13 +147,15 @@ def season_trends(archive: Archive, since: int) -> DataFrame:
     recent = archive.replace(races=archive.races.where(f"year >= {since}"))
     records = teammates.head_to_head(teammates.seat_places(qualifying_rows(recent)))
     # The window sees one row per year.
-    last_year = "OVER (PARTITION BY driver_id ORDER BY year RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
+    last_year = """OVER (PARTITION BY driver_id ORDER BY year
+        RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"""
+    rates = named(win_pct=percent("wins", "races"), h2h_pct=percent("h2h_won", "h2h_n"))
     return (
         race_entries(recent)
         .groupBy(*SEASON)
         .agg(*measures("races", "wins"))
         .join(records, SEASON, "left")
-        .select(*SEASON, *named(win_pct=percent("wins", "races"), h2h_pct=percent("h2h_won", "h2h_n")))
+        .select(*SEASON, *rates)
         .selectExpr(
             "*",
             f"win_pct - max(win_pct) {last_year} AS win_change",
@@ -167,10 +170,7 @@ def team_season_table(archive: Archive) -> DataFrame:
     Sprint and lap rows name no team. They go to the team of the car's first entry.
     """
     entries = race_entries(archive)
-    seats = entries.groupBy(*CAR).agg(
-        *named(year="min(year)", constructor_id="min_by(constructor_id, result_id)")
-    )
-    extras = _summed_extras(seats.join(_car_extras(archive), CAR), TEAM_SEASON)
+    extras = _summed_extras(car_teams(entries).join(_car_extras(archive), CAR), TEAM_SEASON)
     return (
         entries.groupBy(*TEAM_SEASON, "team")
         .agg(

@@ -27,7 +27,7 @@ def deficit_quantiles(archive: Archive) -> DataFrame:
     quantiles = f"percentile_approx({deficit}, array(0.1D, 0.5D, 0.9D), {QUANTILE_ACCURACY})"
     return (
         timed.join(join_side(fastest, size["races"]), "race_id")
-        # Spark sorts the input of such an aggregate, and is quickest when the first key varies most.
+        # Spark sorts the input of such an aggregate, fastest if the first key varies most.
         .groupBy("driver_id", "year")
         .agg(*named(laps="count(*)", quantiles=quantiles))
         .select(

@@ -58,14 +58,14 @@ def race_lap_records(cars: DataFrame) -> DataFrame:
     counted as they are, so a missing or a resent lead lap rules a driver out.
     """
     best = "struct(best_ms AS milliseconds, best_lap AS lap, driver_id, lead_rows)"
-    unbroken_lead = "first_lead = 1 AND last_lead = lead_rows"
+    unbroken = "FILTER (WHERE first_lead = 1 AND last_lead = lead_rows)"
     return (
         cars.groupBy("race_id")
         .agg(
             *named(
                 n_laps="max(last_lap)",
                 fastest=f"min({best}) FILTER (WHERE best_ms IS NOT NULL)",
-                leaders=f"collect_list(struct(driver_id, last_lead)) FILTER (WHERE {unbroken_lead})",
+                leaders=f"collect_list(struct(driver_id, last_lead)) {unbroken}",
             )
         )
         .selectExpr(

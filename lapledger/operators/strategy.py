@@ -1,0 +1,59 @@
+"""What shapes a race besides pace: pit stops and neutralised laps."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from lapledger.functions import named, runs_in, sorted_median
+from lapledger.keys import CAR, TEAM_SEASON
+from lapledger.operators.entries import car_teams, race_entries
+from lapledger.operators.lookups import with_calendar
+from lapledger.sources.archive import Archive
+
+
+def neutralised_periods(archive: Archive, slower_pct: int) -> DataFrame:
+    """Runs of laps on which the whole field went slowly, as behind a safety car.
+
+    A lap is measured by its quickest car, so a few slow ones do not count. It is neutralised if
+    that time is over `slower_pct` percent above the race's median of such times. The standing
+    start is left out.
+    """
+    slow = f"filter(laps, l -> l.best_ms * 100D > usual_ms * {100 + slower_pct}).lap"
+    periods = (
+        archive.lap_times.where("lap > 1 AND milliseconds IS NOT NULL")
+        .groupBy("race_id", "lap")
+        .agg(*named(best_ms="min(milliseconds)"))
+        .groupBy("race_id")
+        .agg(*named(laps="sort_array(collect_list(struct(best_ms, lap)))"))
+        .select("*", *named(usual_ms=sorted_median("laps.best_ms")))
+        .select("race_id", *named(slow=f"sort_array({slow})"))
+        .selectExpr("race_id", f"posexplode({runs_in('slow')}) AS (earlier, run)")
+    )
+    return with_calendar(periods, archive.races).select(
+        "race_id",
+        *named(period="earlier + 1"),
+        "year",
+        *named(first_lap="run.first", last_lap="run.last", laps="run.last - run.first + 1"),
+    )
+
+
+def pit_crew_pace(archive: Archive) -> DataFrame:
+    """Per season and team, how its stops compare with the median stop of their race.
+
+    Pit lanes differ in length, so only that difference carries over between races. A stop belongs
+    to the team of the car's first entry, and resent stops count once.
+    """
+    stops = archive.pit_stops.where("milliseconds IS NOT NULL").distinct()
+    usual = stops.groupBy("race_id").agg(*named(usual_ms="median(milliseconds)"))
+    return (
+        stops.join(usual, "race_id")
+        .join(car_teams(race_entries(archive)), CAR)
+        .groupBy(*TEAM_SEASON)
+        .agg(
+            *named(
+                stops="count(*)",
+                quicker="count_if(milliseconds < usual_ms)",
+                median_loss_ms="median(milliseconds - usual_ms)",
+            )
+        )
+    )

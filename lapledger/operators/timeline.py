@@ -66,7 +66,9 @@ def longest_streaks(entries: DataFrame) -> DataFrame:
     The entries of one run are those with the same number of failures before them.
     """
     failures = {f"{kind}_breaks": f"if({test}, 0, 1)" for kind, test in STREAK_KINDS.items()}
-    runs = listed(f"'{kind}', if({test}, {kind}_breaks, NULL)" for kind, test in STREAK_KINDS.items())
+    runs = listed(
+        f"'{kind}', if({test}, {kind}_breaks, NULL)" for kind, test in STREAK_KINDS.items()
+    )
     longest = "max_by(struct(length, first_result_id, last_result_id), struct(length, -run))"
     return (
         along_career(entries, **failures)

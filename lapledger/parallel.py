@@ -12,14 +12,15 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 
-def concurrently(spark: SparkSession, tasks: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
+def concurrently(
+    spark: SparkSession, tasks: Mapping[str, Callable[[], Result]]
+) -> dict[str, Result]:
     """Run every task in a thread of its own and return the results by name.
 
     Small jobs then fill the cores that a large one leaves idle. The threads keep the caller's job
     group, so cancelling it cancels them. The first failure is raised once all tasks have ended.
     """
+    in_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(tasks)) as pool:
-        running = {
-            name: pool.submit(inheritable_thread_target(spark)(task)) for name, task in tasks.items()
-        }
+        running = {name: pool.submit(in_job_group(task)) for name, task in tasks.items()}
         return {name: future.result() for name, future in running.items()}

@@ -24,6 +24,7 @@ from lapledger.plans import (
     results,
     seasons,
     slams,
+    strategy,
 )
 
 _TOPICS = (
@@ -31,6 +32,7 @@ _TOPICS = (
     results,
     laps,
     pace,
+    strategy,
     qualifying,
     championship,
     careers,

@@ -11,7 +11,7 @@ from lapledger.plans.slams import FASTEST_LAP_HOLDER_SQL
 from lapledger.settings import DEFAULTS, Settings
 from lapledger.sources.archive import Archive
 from lapledger.sources.versions import publish_table
-from lapledger.sources.workspace import scratch_folder
+from lapledger.sources.workspace import scratch_folder, temporary_folder
 
 
 def source_integrity_audit(
@@ -22,8 +22,9 @@ def source_integrity_audit(
     The failing rows are published to `output` as a quarantine. The source tables stay as they are.
     """
     archive = Archive.from_parquet(spark, data_dir)
-    failures = integrity.failing_rows(archive)
-    quarantine = publish_table(failures, output or scratch_folder(spark, "quarantine"))
+    with temporary_folder(spark, "audit") as scratch:
+        failures = integrity.failing_rows(spark, archive, scratch)
+        quarantine = publish_table(failures, output or scratch_folder(spark, "quarantine"))
     return integrity.failure_counts(archive, quarantine)
 
 
@@ -99,6 +100,23 @@ FROM races LEFT JOIN ({FASTEST_LAP_HOLDER_SQL}) USING (race_id) LEFT JOIN ranks
 WHERE races.year >= 1982 AND (driver_id IS NOT NULL OR ids IS NOT NULL)"""
 
 
+def finish_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finishers classified away from where they last ran, a change no lap metric can see."""
+    return audits.finish_order_audit(Archive.from_parquet(spark, data_dir))
+
+
+FINISH_ORDER_AUDIT_SQL = f"""
+WITH {ENTRIES},
+last_laps AS (
+    SELECT race_id, driver_id, position AS on_road,
+           lap = max(lap) OVER (PARTITION BY race_id) AS full_distance
+    FROM lap_times
+    QUALIFY row_number() OVER (PARTITION BY race_id, driver_id ORDER BY lap DESC) = 1)
+SELECT result_id, race_id, driver_id, year, on_road, finish, on_road - finish AS moved,
+       full_distance
+FROM entries JOIN last_laps USING (race_id, driver_id) WHERE finish != on_road"""
+
+
 def era_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many races each source covers per season, to judge what compares across eras."""
     return audits.era_coverage(Archive.from_parquet(spark, data_dir))

@@ -61,6 +61,34 @@ SELECT driver_id, count(*) AS starts, count(*) FILTER (finish <= 6) AS top_six,
 FROM entries GROUP BY driver_id"""
 
 
+def era_neutral_points(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Every career rescored with one points table, so that totals compare across eras."""
+    entries = race_entries(Archive.from_parquet(spark, data_dir))
+    return careers.rescored_careers(entries, settings.points_table)
+
+
+ERA_NEUTRAL_POINTS_SQL = f"""
+WITH {ENTRIES},
+scale AS (SELECT unnest(range(1, 11)) AS finish, unnest([25, 18, 15, 12, 10, 8, 6, 4, 2, 1]) AS due)
+SELECT driver_id, count(*) AS starts, sum(points) AS awarded,
+       coalesce(sum(due), 0)::BIGINT AS rescored, rescored / starts AS rescored_per_start
+FROM entries LEFT JOIN scale USING (finish) GROUP BY driver_id"""
+
+
+def winner_pool(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The drivers with most race wins of all time, who make up the profile chart."""
+    entries = race_entries(Archive.from_parquet(spark, data_dir))
+    return careers.leading_winners(entries, settings.top_winners).select("driver_id", "wins")
+
+
+WINNER_POOL_SQL = f"""
+WITH {ENTRIES}
+SELECT driver_id, count(*) AS wins FROM entries WHERE finish = 1
+GROUP BY driver_id ORDER BY wins DESC, driver_id LIMIT 30"""
+
+
 def driver_profiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The leading race winners of all time, on measures that exist in every era."""
     archive = Archive.from_parquet(spark, data_dir)

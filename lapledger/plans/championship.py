@@ -11,6 +11,15 @@ from lapledger.settings import DEFAULTS, Settings
 from lapledger.sources.archive import Archive
 
 
+def points_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every award of race or sprint points, from which all championship totals are summed."""
+    ledger = championship.points_ledger(Archive.from_parquet(spark, data_dir))
+    return ledger.select("year", "round", "race_id", "driver_id", "points", "is_sprint")
+
+
+POINTS_LEDGER_SQL = f"WITH {LEDGER} SELECT * FROM ledger"
+
+
 def running_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Race and sprint points per round, accumulated over each driver's season."""
     archive = Archive.from_parquet(spark, data_dir)
@@ -79,3 +88,18 @@ def champion_years(spark: SparkSession, data_dir: str) -> DataFrame:
 CHAMPION_YEARS_SQL = f"""
 SELECT driver_id, count(*) AS titles, list(year ORDER BY year) AS years
 FROM ({FINAL_STANDINGS_SQL}) WHERE position = 1 GROUP BY driver_id"""
+
+
+def standings_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each driver's championship place moved through a season, and how long they led."""
+    return championship.standings_progress(Archive.from_parquet(spark, data_dir))
+
+
+STANDINGS_PROGRESS_SQL = """
+SELECT year, driver_id, count(*) AS rounds_listed, count(*) FILTER (place = 1) AS rounds_led,
+       min(round) FILTER (place = 1) AS first_round_led,
+       max(round) FILTER (place = 1) AS last_round_led,
+       min(place) AS best_place, max(place) AS worst_place, last(place ORDER BY round) AS last_place
+FROM (SELECT year, driver_id, round, min(position) AS place
+      FROM driver_standings JOIN races USING (race_id) GROUP BY year, driver_id, round)
+WHERE place IS NOT NULL GROUP BY year, driver_id"""

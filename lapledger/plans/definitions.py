@@ -1,4 +1,4 @@
-"""Terms that the reference SQL of several plans shares.
+"""Terms that the plain SQL of several plans shares.
 
 Beside most plans stands a `*_SQL` constant: the same result at the default settings, written for
 DuckDB in the plainest form there is, with all pairs listed and no care for scale. The tests hold
@@ -40,6 +40,10 @@ ENTRIES = """entries AS (
     JOIN status_codes USING (status_id)
     JOIN constructors USING (constructor_id))"""
 
+SEATS = f"""{ENTRIES}, seats AS (
+    SELECT race_id, driver_id, year, constructor_id FROM entries
+    QUALIFY row_number() OVER (PARTITION BY race_id, driver_id ORDER BY result_id) = 1)"""
+
 CAREER_ORDER = "PARTITION BY driver_id ORDER BY year, round, race_id, result_id"
 
 LEDGER = """ledger AS (

@@ -33,11 +33,8 @@ WHERE driver_id IN (830, 846, 857) AND year = 2025 AND round BETWEEN 13 AND 24""
 
 def pit_lap_flags(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every lap marked as in-lap or out-lap, with the car's previous position."""
-    archive = Archive.from_parquet(spark, data_dir)
-    steps = laps.flagged_laps(archive.lap_times, archive.pit_stops)
-    return with_calendar(steps, archive.races, settings.start_year).select(
-        "year", *LAP, "position", "pit_in", "pit_out", "prev_position"
-    )
+    steps = laps.flagged_laps(Archive.from_parquet(spark, data_dir), settings.start_year)
+    return steps.select("year", *LAP, "position", "pit_in", "pit_out", "prev_position")
 
 
 PIT_LAP_FLAGS_SQL = f"""
@@ -53,8 +50,7 @@ def clean_lap_deltas(
 ) -> DataFrame:
     """The places gained or lost on each lap, leaving out in-laps and out-laps."""
     archive = Archive.from_parquet(spark, data_dir)
-    deltas = laps.clean_deltas(laps.flagged_laps(archive.lap_times, archive.pit_stops))
-    return with_calendar(deltas, archive.races, settings.start_year).select("year", *deltas.columns)
+    return laps.clean_deltas(laps.flagged_laps(archive, settings.start_year))
 
 
 CLEAN_LAP_DELTAS_SQL = f"""
@@ -177,7 +173,8 @@ OVERTAKES_BY_RATIO_SQL = f"""
 WITH {NAMES}
 SELECT * FROM (
     SELECT year,
-           row_number() OVER (PARTITION BY year ORDER BY p.ratio DESC NULLS LAST, driver_id) AS place,
+           row_number() OVER (PARTITION BY year
+                              ORDER BY p.ratio DESC NULLS LAST, driver_id) AS place,
            {_LEADERBOARD})
 WHERE place <= 8"""
 

@@ -12,7 +12,8 @@ from lapledger.sources.archive import Archive
 
 _LINKS = """links AS (
     SELECT DISTINCT a.driver_id, b.driver_id AS mate_id
-    FROM results a JOIN results b USING (race_id, constructor_id) WHERE a.driver_id != b.driver_id)"""
+    FROM results a JOIN results b USING (race_id, constructor_id)
+    WHERE a.driver_id != b.driver_id)"""
 
 
 def teammate_components(spark: SparkSession, data_dir: str) -> DataFrame:

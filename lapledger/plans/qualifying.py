@@ -21,7 +21,8 @@ def qualifying_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 QUALIFYING_SECONDS_SQL = f"""
-WITH {QUALIFYING_TIMES} SELECT qualify_id, race_id, year, driver_id, q1s, q2s, q3s, best FROM times"""
+WITH {QUALIFYING_TIMES}
+SELECT qualify_id, race_id, year, driver_id, q1s, q2s, q3s, best FROM times"""
 
 
 def qualifying_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ from lapledger.sources.workspace import scratch_folder
 
 def report_payload(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every section of the focus driver's report in one typed, nested row."""
-    return assemble_report(spark, Archive.from_parquet(spark, data_dir), settings).as_row()
+    archive = Archive.from_parquet(spark, data_dir)
+    return assemble_report(spark, archive, settings, scratch_folder(spark, "report")).as_row()
 
 
 def driver_reports_export(

@@ -92,8 +92,9 @@ def comebacks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
 COMEBACKS_SQL = f"""
 WITH {ENTRIES}
 SELECT driver_id,
-       row_number() OVER (PARTITION BY driver_id
-                          ORDER BY grid - finish DESC, year, round, race_id, result_id)::INT AS place,
+       row_number() OVER (
+           PARTITION BY driver_id ORDER BY grid - finish DESC, year, round, race_id, result_id
+       )::INT AS place,
        result_id, year, race, grid, finish, grid - finish AS gain
 FROM entries WHERE grid - finish IS NOT NULL QUALIFY place <= 8"""
 

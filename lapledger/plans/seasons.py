@@ -9,7 +9,7 @@ from lapledger.operators import seasons
 from lapledger.operators.entries import race_entries
 from lapledger.operators.leading import laps_led
 from lapledger.operators.overtakes import places_moved
-from lapledger.plans.definitions import ENTRIES, half_even
+from lapledger.plans.definitions import ENTRIES, SEATS, half_even
 from lapledger.plans.laps import LAPS_LED_SHARE_SQL, PLACES_MOVED_SQL
 from lapledger.plans.qualifying import QUALIFYING_GAP_SQL, QUALIFYING_SUMMARY_SQL, TEAMMATE_H2H_SQL
 from lapledger.settings import DEFAULTS, Settings
@@ -95,7 +95,8 @@ _IN_HALF = """year = h.year AND driver_id = h.driver_id
     AND round BETWEEN h.half * 12 - 11 AND h.half * 12"""
 
 _HALF_POINTS = f"""coalesce(sum(e.points), 0) + (
-    SELECT coalesce(sum(points), 0) FROM sprint_results JOIN races USING (race_id) WHERE {_IN_HALF})"""
+    SELECT coalesce(sum(points), 0) FROM sprint_results JOIN races USING (race_id)
+    WHERE {_IN_HALF})"""
 
 SEASON_SPLIT_SQL = f"""
 WITH {ENTRIES},
@@ -134,10 +135,7 @@ def team_season_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TEAM_SEASON_TABLE_SQL = f"""
-WITH {ENTRIES},
-seats AS (
-    SELECT race_id, driver_id, year, constructor_id FROM entries
-    QUALIFY row_number() OVER (PARTITION BY race_id, driver_id ORDER BY result_id) = 1)
+WITH {SEATS}
 SELECT year, constructor_id, team, count(*) AS entries, count(DISTINCT driver_id) AS drivers,
        count(*) FILTER (finish = 1) AS wins, count(*) FILTER (finish <= 3) AS podiums,
        count(*) FILTER (grid = 1) AS poles, count(*) FILTER (NOT classified) AS dnf,

@@ -1,0 +1,55 @@
+"""Plans over pit stops and neutralised laps."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lapledger.keys import CAR
+from lapledger.operators import strategy
+from lapledger.operators.laps import pit_laps
+from lapledger.plans.definitions import SEATS
+from lapledger.settings import DEFAULTS, Settings
+from lapledger.sources.archive import Archive
+
+
+def distinct_pit_laps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each lap on which a car pitted, once, ready to be joined to laps without doubling them."""
+    stops = pit_laps(Archive.from_parquet(spark, data_dir).pit_stops)
+    return stops.selectExpr(*CAR, "explode(pit_laps) AS lap")
+
+
+DISTINCT_PIT_LAPS_SQL = "SELECT DISTINCT race_id, driver_id, lap FROM pit_stops"
+
+
+def pit_crew_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time each team won or lost in the pits per season, against each race's median stop."""
+    return strategy.pit_crew_pace(Archive.from_parquet(spark, data_dir))
+
+
+PIT_CREW_PACE_SQL = f"""
+WITH {SEATS},
+losses AS (
+    SELECT *, milliseconds - median(milliseconds::DOUBLE) OVER (PARTITION BY race_id) AS loss
+    FROM (SELECT DISTINCT * FROM pit_stops WHERE milliseconds IS NOT NULL))
+SELECT year, constructor_id, count(*) AS stops, count(*) FILTER (loss < 0) AS quicker,
+       median(loss) AS median_loss_ms
+FROM losses JOIN seats USING (race_id, driver_id) GROUP BY year, constructor_id"""
+
+
+def neutralised_periods(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The safety-car and red-flag periods of every race, found from the field's lap times."""
+    archive = Archive.from_parquet(spark, data_dir)
+    return strategy.neutralised_periods(archive, settings.neutralised_pct)
+
+
+NEUTRALISED_PERIODS_SQL = """
+WITH quickest AS (
+    SELECT race_id, lap, min(milliseconds)::DOUBLE AS ms FROM lap_times
+    WHERE lap > 1 GROUP BY race_id, lap),
+slow AS (SELECT * FROM quickest QUALIFY ms * 100 > median(ms) OVER (PARTITION BY race_id) * 120),
+runs AS (SELECT *, lap - row_number() OVER (PARTITION BY race_id ORDER BY lap) AS run FROM slow)
+SELECT race_id, row_number() OVER (PARTITION BY race_id ORDER BY min(lap))::INT AS period, year,
+       min(lap) AS first_lap, max(lap) AS last_lap, count(*)::INT AS laps
+FROM runs JOIN races USING (race_id) GROUP BY race_id, year, run"""

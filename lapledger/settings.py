@@ -46,6 +46,12 @@ class Settings:
     top_slam_holders: int = 8
     top_winners: int = 30
 
+    # Points for first place, second place and so on, with which every era is rescored.
+    points_table: tuple[int, ...] = (25, 18, 15, 12, 10, 8, 6, 4, 2, 1)
+
+    # A lap is neutralised if even its quickest car was this many percent off the race's usual pace.
+    neutralised_pct: int = 20
+
     # Recent form looks at this many entries.
     form_entries: int = 5
 

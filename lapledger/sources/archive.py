@@ -22,7 +22,11 @@ class Archive:
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> Archive:
         """Open a folder that holds `<table>.parquet` for each table, as a file or a folder."""
-        return cls(lambda name: spark.read.schema(schema_of(name)).parquet(table_path(folder, name)))
+
+        def load(table: str) -> DataFrame:
+            return spark.read.schema(schema_of(table)).parquet(table_path(folder, table))
+
+        return cls(load)
 
     def replace(self, **tables: DataFrame) -> Archive:
         """The same archive with some tables swapped, for instance for filtered ones."""

@@ -68,7 +68,9 @@ def header_of(column: str) -> str:
     return first + "".join(word.capitalize() for word in rest)
 
 
-def read_csv_table(spark: SparkSession, path: str, table: str, line_breaks: bool = True) -> DataFrame:
+def read_csv_table(
+    spark: SparkSession, path: str, table: str, line_breaks: bool = True
+) -> DataFrame:
     """Read one table by header name into its declared types.
 
     Columns may come in any order, and extra ones are ignored. A field that does not fit its type

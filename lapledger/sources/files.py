@@ -7,28 +7,30 @@ import re
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
 _GLOB_SYNTAX = re.compile(r"[\\*?\[\]{}]")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under `folder` that match a glob pattern."""
     literal = _GLOB_SYNTAX.sub(r"\\\g<0>", folder)
-    system, location = _resolve(spark, f"{literal}/{pattern}")
+    system, location = resolve(spark, f"{literal}/{pattern}")
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if one exists already."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     system.create(location, False).close()
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds `path`, and the path as that file system takes it."""
+    location = getattr(spark._jvm, _HADOOP_PATH)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

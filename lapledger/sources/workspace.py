@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 from typing import Any
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lapledger.functions import named
 from lapledger.parallel import concurrently
+from lapledger.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -42,6 +44,18 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A `scratch_folder` that is made for a block, and removed with its contents afterwards."""
+    folder = scratch_folder(spark, label)
+    system, location = files.resolve(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared folder and cut its lineage."""
     shared_folder(frame.sparkSession)
@@ -63,18 +77,17 @@ def join_side(frame: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(frame) if rows <= BROADCAST_ROWS else frame
 
 
-def store(frame: DataFrame, label: str) -> DataFrame:
-    """Like `materialize`, but as a Parquet table, whose true size later joins are planned by."""
-    spark = frame.sparkSession
-    path = scratch_folder(spark, label)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+def store_all(
+    spark: SparkSession, folder: str, /, **builders: Callable[[], DataFrame]
+) -> dict[str, DataFrame]:
+    """Build independent frames side by side, each as a new Parquet table in `folder`.
 
+    Unlike a checkpoint, such a table has a known size, by which Spark plans the joins that follow.
+    """
 
-def store_all(spark: SparkSession, **builders: Callable[[], DataFrame]) -> dict[str, DataFrame]:
-    """Build and `store` several independent frames side by side."""
-
-    def build(label: str) -> DataFrame:
-        return store(builders[label](), label)
+    def store(name: str) -> DataFrame:
+        frame = builders[name]()
+        frame.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(frame.schema).parquet(f"{folder}/{name}")
 
-    return concurrently(spark, {label: partial(build, label) for label in builders})
+    return concurrently(spark, {name: partial(store, name) for name in builders})

@@ -15,7 +15,7 @@ from lapledger.streaming.base import LiveJob
 
 
 class LiveLapsLed(LiveJob):
-    """Keeps each season's laps-led table current. The state is one counter per season and leader."""
+    """Keeps the laps-led table current. The state is one counter per season and leader."""
 
     FEEDS = ("lap_times",)
 

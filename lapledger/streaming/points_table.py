@@ -14,7 +14,7 @@ from lapledger.streaming.base import LiveJob
 
 
 class LivePointsTable(LiveJob):
-    """Keeps season points current from race and sprint results. The state is one row of it each."""
+    """Keeps season points current from two feeds. The state is one row per season and driver."""
 
     FEEDS = ("results", "sprint_results")
 

@@ -38,6 +38,13 @@ _USUAL = {
     "stop": 1,
 }
 
+# The last two surnames sort one way by code point and the other way in UTF-16.
+_SURNAMES = ["Orl", "van Orl", "Orl, Jr.", "de\xa0Orl", "Orl ", 'Ø"rl', "orl", "🏁", "\uffe0"]
+_TEAMS = ["Zed", "alto", "Zed", "Éa"]
+_STATUSES = ["Ran", "ran ", 'Spun, "twice"']
+_RACES = ["Orl Grand Prix", "Grand Prix of Orl", "A Grand Prix Grand Prix ", 'B, "b"\ngrand prix']
+_ODD_PLACES = ["R", "R", None, "", " 3", "01", "3.0", "2\n", "٣"]
+
 
 def race(race_id: int, year: int = 2025, **given: Any) -> Row:
     """A calendar row. Unless told otherwise, the round is the id and the date follows from it."""
@@ -76,35 +83,32 @@ def write_archive(folder: Path, **tables: Sequence[Row]) -> str:
         "status_codes": [{"status_id": 1, "status": "Running"}],
     }
     for table in TABLES:
-        write_table(table_path(str(folder), table), table, tables.get(table, lookups.get(table, [])))
+        rows = tables.get(table, lookups.get(table, []))
+        write_table(table_path(str(folder), table), table, rows)
     return str(folder)
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list[Row]]:
     """Random tables that are full of ties, nulls, repeats, gaps, unknown ids and stray text."""
     rng = random.Random(seed)
-    surnames = ["Orl", "van Orl", "Orl, Jr.", "de\xa0Orl", "Orl ", 'Ø"rl', "orl", "\U0001f3c1", "\uffe0"]
     drivers = [FOCUS, 846, *range(1, 13), 2**40]
     tables: dict[str, list[Row]] = defaultdict(list)
     # The last driver, constructor 5 and status 4 take part but are unknown.
     tables["drivers"] = [
-        {"driver_id": n, "forename": rng.choice(["Ana", "Édo"]), "surname": rng.choice(surnames)}
+        {"driver_id": n, "forename": rng.choice(["Ana", "Édo"]), "surname": rng.choice(_SURNAMES)}
         for n in drivers[:-1]
     ]
     tables["constructors"] = [
-        {"constructor_id": n, "name": name} for n, name in enumerate(["Zed", "alto", "Zed", "Éa"], 1)
-    ]
-    tables["status_codes"] = [
-        {"status_id": n, "status": text} for n, text in enumerate(["Ran", "ran ", 'Spun, "twice"'], 1)
+        {"constructor_id": n, "name": name} for n, name in enumerate(_TEAMS, 1)
     ]
-    names = ["Orl Grand Prix", "Grand Prix of Orl", "A Grand Prix Grand Prix ", 'B, "b"\ngrand prix']
+    tables["status_codes"] = [{"status_id": n, "status": s} for n, s in enumerate(_STATUSES, 1)]
     seasons = {1979: 2, 1982: 2, 2014: 2, 2015: 3, 2016: 3, 2023: 18, 2025: 12, 2026: 2, 2027: 2}
     race_ids = rng.sample(range(2**33, 2**33 + 999), sum(seasons.values()))
     for year, races in seasons.items():
         for _ in range(races):
             date = datetime.date(year, rng.randint(4, 9), rng.choice([1, 15]))
             number = rng.choice([1, 2, 12, 13, 20, 24, 25])
-            held = race(race_ids.pop(), year, round=number, date=date, name=rng.choice(names))
+            held = race(race_ids.pop(), year, round=number, date=date, name=rng.choice(_RACES))
             tables["races"].append(held)
             if year < 2027:
                 _hold_race(rng, tables, held["race_id"], drivers)
@@ -131,6 +135,7 @@ def _hold_race(
 
     field = rng.sample(drivers, rng.randint(9, 13))
     n_laps = rng.choice([1, 4, 19, 20, 21, 70])
+    neutralised = {lap for start in rng.sample(range(20), 2) for lap in (start, start + 1)}
     sweeper = rng.choice([FOCUS, FOCUS, 846, 1, None, None])
     for driver_id in field:
         car = {"race_id": race_id, "driver_id": driver_id}
@@ -142,14 +147,16 @@ def _hold_race(
                 "status_id": mostly(1, 2, 3, 4),
                 "grid": 1 if sweeps else mostly(rng.randint(1, 8), 0, None),
                 "position": mostly(place, None),
-                "position_text": mostly(str(place), "R", "R", None, "", " 3", "01", "3.0", "2\n", "٣"),
+                "position_text": mostly(str(place), *_ODD_PLACES),
                 "points": rng.choice([0.0, 0.0, 0.5, 8.0, 25.0]),
                 "rank": mostly(rng.randint(1, 9), 0, None),
             }
             tables["results"].append({**seat, **result})
             times = {session: clock() for session in ("q1", "q2", "q3")}
-            tables["qualifying"].append({**seat, "position": mostly(rng.randint(1, 5), None), **times})
-        for lap in range(1 if sweeps else mostly(1, 0, 2), 1 + (n_laps if sweeps else mostly(n_laps, 0, 1))):
+            qualified = mostly(rng.randint(1, 5), None)
+            tables["qualifying"].append({**seat, "position": qualified, **times})
+        first_lap, last_lap = (1, n_laps) if sweeps else (mostly(1, 0, 2), mostly(n_laps, 0, 1))
+        for lap in range(first_lap, last_lap + 1):
             if sweeps:
                 timing = {"position": 1, "milliseconds": 79_000 + rng.randint(0, 3)}
             else:
@@ -158,6 +165,8 @@ def _hold_race(
                     "position": mostly(rng.randint(1, 9), None, 30),
                     "milliseconds": mostly(time, time, time, None, 3_000_000_000),
                 }
+            if lap in neutralised and timing["milliseconds"]:
+                timing["milliseconds"] += 30_000
             if sweeps or rng.random() < 0.97:
                 tables["lap_times"].append({**car, "lap": lap, "time_text": clock(), **timing})
         for stop in range(1, rng.randint(1, 4)):

@@ -1,4 +1,4 @@
-"""Running reference SQL in DuckDB and comparing its result with Spark's."""
+"""Running plain SQL in DuckDB and comparing its result with Spark's."""
 
 from __future__ import annotations
 
@@ -71,7 +71,7 @@ def _spark_type(kind: object) -> str:
 
 
 def _order(row: tuple) -> list[tuple]:
-    return [(value is None, round(value, 9) if isinstance(value, float) else value) for value in row]
+    return [(cell is None, round(cell, 9) if isinstance(cell, float) else cell) for cell in row]
 
 
 def _close(a: Any, b: Any) -> bool:

@@ -28,7 +28,14 @@ def test_settings_are_read_from_assignments():
 
 @pytest.mark.parametrize(
     "assignment",
-    ["fokus=1", "focus=one", 'focus="1 OR true"', "contenders=[]", "segments=[[9,1]]", "top_winners=0"],
+    [
+        "fokus=1",
+        "focus=one",
+        'focus="1 OR true"',
+        "contenders=[]",
+        "segments=[[9,1]]",
+        "top_winners=0",
+    ],
 )
 def test_bad_settings_are_refused(assignment):
     with pytest.raises(ValueError):

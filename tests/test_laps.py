@@ -46,8 +46,8 @@ def test_a_resent_lap_is_a_step_of_no_places(spark, archive_of):
 def test_a_flood_of_resent_laps_gives_the_same_rows(spark, awkward_dir):
     archive = Archive.from_parquet(spark, awkward_dir)
 
-    gathered = flagged_laps(archive.lap_times, archive.pit_stops)
-    counted = flagged_laps(archive.lap_times, archive.pit_stops, max_rows_per_car=3)
+    gathered = flagged_laps(archive, 2015)
+    counted = flagged_laps(archive, 2015, max_rows_per_car=3)
 
     assert rows_of(counted) == rows_of(gathered)
 

@@ -32,7 +32,7 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
-def test_a_long_chain_of_teammates_is_one_network_without_broadcasts(spark, archive_of, monkeypatch):
+def test_a_long_chain_is_one_network_without_broadcasts(spark, archive_of, monkeypatch):
     monkeypatch.setattr(workspace, "BROADCAST_ROWS", 0)
     chain = random.Random(3).sample(range(-100, 100), 120)
     results = [{"race_id": n // 2, "driver_id": chain[(n + 1) // 2]} for n in range(238)]
@@ -95,8 +95,9 @@ def test_strengths_settle_when_duels_are_one_sided(spark):
 
 def assert_scores_match_the_walk(spark, data_dir):
     places = f"""WITH {ENTRIES}, places AS (
-        SELECT race_id, driver_id, min(finish) AS place FROM entries WHERE classified GROUP BY ALL)"""
-    drivers = sorted(d for (d,) in sql_rows(f"{places} SELECT DISTINCT driver_id FROM places", data_dir))
+        SELECT race_id, driver_id, min(finish) AS place FROM entries
+        WHERE classified GROUP BY ALL)"""
+    drivers = sorted({d for (d,) in sql_rows(f"{places} SELECT driver_id FROM places", data_dir)})
     losses = np.zeros((len(drivers), len(drivers)))
     every_loss = f"""{places} SELECT a.driver_id, b.driver_id, count(*)
         FROM places a JOIN places b USING (race_id) WHERE a.place > b.place GROUP BY ALL"""
@@ -139,7 +140,7 @@ def test_driver_and_car_effects_come_within_a_percent_of_the_least_loss(spark, d
             FROM times WHERE q1s > 0""",
         data_dir,
     )
-    unknowns = {key: None for year, team, driver, _ in observations for key in (driver, (year, team))}
+    unknowns = {key for year, team, driver, _ in observations for key in (driver, (year, team))}
     column = {key: n for n, key in enumerate(unknowns)}
     design = np.zeros((len(observations), len(column)))
     counts = defaultdict(int)
@@ -166,7 +167,7 @@ def assert_nearest(found, profiles, k):
     rates = {driver: rest for driver, *rest in profiles}
     expected = []
     for driver, own in rates.items():
-        others = sorted(math.dist(own, theirs) for other, theirs in rates.items() if other != driver)
+        others = sorted(math.dist(own, rates[other]) for other in rates if other != driver)
         expected += [(driver, place, distance) for place, distance in enumerate(others[:k], 1)]
     assert_same_rows([(driver, place, distance) for driver, place, _, distance in found], expected)
     assert len({(driver, other) for driver, _, other, _ in found if driver != other}) == len(found)
@@ -206,7 +207,8 @@ def test_career_types_fit_better_than_five_bands_of_podium_rate(spark, sample_di
     table = np.array(sorted(rows, key=lambda row: (row[2], row[0])))
     rates, clusters = table[:, 1:5], table[:, 5]
     assert set(clusters) == set(range(5))
-    assert scatter(rates[clusters == n] for n in range(5)) <= 0.9 * scatter(np.array_split(rates, 5))
+    bands = np.array_split(rates, 5)
+    assert scatter(rates[clusters == n] for n in range(5)) <= 0.9 * scatter(bands)
 
 
 def test_fewer_distinct_careers_than_types(spark):
@@ -224,7 +226,8 @@ def test_podium_chances_beat_the_base_rate_on_held_out_years(spark, sample_dir):
 
     rows = rows_of(learning.podium_model(spark, sample_dir))
 
-    assert_same_rows([row[:5] for row in rows], sql_rows(f"{outcomes} WHERE year >= 2025", sample_dir))
+    held_out = sql_rows(f"{outcomes} WHERE year >= 2025", sample_dir)
+    assert_same_rows([row[:5] for row in rows], held_out)
     podiums, chances = np.array([row[4:] for row in rows]).T
     assert 0 <= chances.min() and chances.max() <= 1
     assert ((chances - podiums) ** 2).mean() <= 0.9 * ((base_rate - podiums) ** 2).mean()

@@ -1,4 +1,4 @@
-"""Every plan with an exact result gives what its plain reference SQL gives."""
+"""Every plan with an exact result gives what its plain SQL gives."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import pytest
 from lapledger.plans import PLANS
 from tests.comparing import assert_matches_sql, sql_rows
 
-REFERENCE_SQL = {
+PLAIN_SQL = {
     name: sql
     for name, plan in PLANS.items()
     if (sql := getattr(inspect.getmodule(plan), f"{name.upper()}_SQL", None))
@@ -19,20 +19,20 @@ REFERENCE_SQL = {
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
-@pytest.mark.parametrize("name", REFERENCE_SQL)
+@pytest.mark.parametrize("name", PLAIN_SQL)
 def test_plan_matches_sql_on_awkward_rows(spark, awkward_dir, name, capsys):
     result = PLANS[name](spark, awkward_dir)
 
     result.explain()
     physical_plan = capsys.readouterr().out
     assert not [operator for operator in UNSCALABLE if operator in physical_plan]
-    assert sql_rows(REFERENCE_SQL[name], awkward_dir), "the archive does not exercise this plan"
-    assert_matches_sql(result, REFERENCE_SQL[name], awkward_dir)
+    assert sql_rows(PLAIN_SQL[name], awkward_dir), "the archive does not exercise this plan"
+    assert_matches_sql(result, PLAIN_SQL[name], awkward_dir)
 
 
-@pytest.mark.parametrize("name", REFERENCE_SQL)
+@pytest.mark.parametrize("name", PLAIN_SQL)
 def test_plan_matches_sql_on_an_empty_archive(spark, empty_dir, name):
-    assert_matches_sql(PLANS[name](spark, empty_dir), REFERENCE_SQL[name], empty_dir)
+    assert_matches_sql(PLANS[name](spark, empty_dir), PLAIN_SQL[name], empty_dir)
 
 
 @pytest.mark.parametrize("name", ["season_table", "slam_leaders", "driver_profiles"])
@@ -40,4 +40,4 @@ def test_plan_matches_sql_when_no_table_is_small_enough_to_broadcast(spark, samp
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
-    assert_matches_sql(PLANS[name](session, sample_dir), REFERENCE_SQL[name], sample_dir)
+    assert_matches_sql(PLANS[name](session, sample_dir), PLAIN_SQL[name], sample_dir)

@@ -19,7 +19,7 @@ from tests.comparing import assert_matches_sql, connect, rows_of
 
 
 def records(data_dir, sql, order, where="true", without=()):
-    """The rows of some reference SQL as JSON would hold them."""
+    """The rows of some SQL as JSON would hold them."""
     query = f"SELECT * FROM ({sql}) WHERE {where} ORDER BY {order}"
     with connect(data_dir) as connection:
         relation = connection.sql(query)
@@ -173,7 +173,7 @@ def test_a_missing_source_publishes_nothing(spark, built, tmp_path):
 def test_the_payload_can_be_about_any_driver(spark, awkward_dir):
     payload = reports.report_payload(spark, awkward_dir, Settings(focus=846, overtake_year=2015))
 
-    ((text,),) = payload.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false'))").collect()
+    (text,) = payload.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false'))").first()
 
     report, expected = parse(text), personal_sections(awkward_dir, 846)
     assert len(report) == 18
@@ -199,4 +199,5 @@ def test_long_timelines_carry_on_in_continuations(spark, awkward_dir, tmp_path):
             document["timeline"] += more["timeline"]
         expected = personal_sections(awkward_dir, driver_id)
         assert {section: document[section] for section in expected} == expected
-    assert_matches_sql(export_manifest(spark, output), reports.DRIVER_REPORTS_EXPORT_SQL, awkward_dir)
+    manifest = export_manifest(spark, output)
+    assert_matches_sql(manifest, reports.DRIVER_REPORTS_EXPORT_SQL, awkward_dir)

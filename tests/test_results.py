@@ -92,7 +92,8 @@ def test_a_new_season_table_replaces_the_published_one(spark, archive_of, tmp_pa
     first = archive_of(results=[{"driver_id": 1}], lap_times=laps([1, 1], driver_id=2))
     table = seasons.season_table(spark, first, output=output)
     # A driver who never led still gets the season's total.
-    assert rows_of(table, "laps_led", "season_lead_laps", "h2h_pct", "teammates") == [(0, 2, None, [])]
+    assert rows_of(table, "laps_led", "season_lead_laps") == [(0, 2)]
+    assert rows_of(table, "h2h_pct", "teammates") == [(None, [])]
 
     seasons.season_table(spark, archive_of(results=[{"driver_id": 3}]), output=output)
 

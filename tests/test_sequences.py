@@ -30,7 +30,8 @@ def test_running_totals_carry_across_blocks(spark):
 
 
 def test_trailing_windows_reach_into_the_block_before(spark):
-    rows = [(owner, seq, seq * seq) for owner, n in (("a", 23), ("b", 2)) for seq in range(1, n + 1)]
+    lengths = {"a": 23, "b": 2}
+    rows = [(owner, seq, seq * seq) for owner, n in lengths.items() for seq in range(1, n + 1)]
     frame = frame_of(spark, "owner string, seq bigint, amount int", rows)
 
     recent = trailing_windows(frame, "owner", 3, block_rows=4, total="sum(amount)")

@@ -15,7 +15,7 @@ from lapledger.streaming.slam_watch import SLAM_WATCH_SQL
 from tests.archives import awkward_tables, laps, write_table
 from tests.comparing import assert_matches_sql, rows_of
 
-REFERENCE_SQL = {
+PLAIN_SQL = {
     streaming.LapIngest: INGESTED_LAPS_SQL,
     streaming.LiveLapsLed: LAPS_LED_SHARE_SQL,
     streaming.LivePlacesMoved: CAR_PLACES_MOVED_SQL,
@@ -48,7 +48,7 @@ class Fed:
         return self.job.current()
 
 
-@pytest.mark.parametrize("job_type", REFERENCE_SQL)
+@pytest.mark.parametrize("job_type", PLAIN_SQL)
 def test_a_crash_between_storing_and_saving_progress_changes_nothing(
     spark, awkward_dir, tmp_path, monkeypatch, job_type
 ):
@@ -67,16 +67,16 @@ def test_a_crash_between_storing_and_saving_progress_changes_nothing(
         fed.job.catch_up()
     fed.job.catch_up()
 
-    assert_matches_sql(fed.job.current(), REFERENCE_SQL[job_type], awkward_dir)
+    assert_matches_sql(fed.job.current(), PLAIN_SQL[job_type], awkward_dir)
 
 
-@pytest.mark.parametrize("job_type", REFERENCE_SQL)
+@pytest.mark.parametrize("job_type", PLAIN_SQL)
 def test_a_job_that_has_seen_nothing_has_an_empty_table(spark, empty_dir, tmp_path, job_type):
     job = Fed(spark, job_type, empty_dir, tmp_path).job
 
     job.catch_up()
 
-    assert_matches_sql(job.current(), REFERENCE_SQL[job_type], empty_dir)
+    assert_matches_sql(job.current(), PLAIN_SQL[job_type], empty_dir)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
