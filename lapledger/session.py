@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,12 +29,22 @@ def start_session(master: str | None = None, conf: Mapping[str, str] | None = No
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("lapledger").config(map={**_AT_START, **(conf or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    set_defaults(spark, _PREFERRED)
+    _set_defaults(spark, _PREFERRED)
     return spark
 
 
-def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
-    """Apply those `defaults` that the session has no value for, and return their names."""
+@contextmanager
+def borrowed_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within a block, apply those `defaults` that the session has no value for."""
+    applied = _set_defaults(spark, defaults)
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
+
+
+def _set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])

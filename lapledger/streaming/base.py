@@ -8,7 +8,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from lapledger.session import set_defaults
+from lapledger.session import borrowed_defaults
 from lapledger.settings import DEFAULTS, Settings
 from lapledger.sources.archive import Archive
 from lapledger.sources.schemas import schema_of
@@ -74,12 +74,8 @@ class LiveJob(ABC):
             .foreachBatch(self.store)
         )
         # A query copies the session's settings as it starts, so they can be put back at once.
-        borrowed = set_defaults(self.spark, _STATE_STORE)
-        try:
+        with borrowed_defaults(self.spark, _STATE_STORE):
             return writer.start()
-        finally:
-            for key in borrowed:
-                self.spark.conf.unset(key)
 
     def catch_up(self) -> None:
         """Process everything that has arrived since the saved progress, then stop."""
