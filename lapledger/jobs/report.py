@@ -77,8 +77,9 @@ def build_report(
     """
     raw = open_csv_archive(spark, source, line_breaks)
     with temporary_folder(spark, "report") as scratch:
-        # Several sections read each table, so the text is parsed only once.
-        archive = write_archive(spark, raw, f"{scratch}/tables")
+        # Several sections read each table, so it is parsed only once. None reads the lap clock.
+        needed = raw.replace(lap_times=raw.lap_times.drop("time_text"))
+        archive = write_archive(spark, needed, f"{scratch}/tables")
         summary = publish_report(spark, assemble_report(spark, archive, settings, scratch), output)
     _log.info("published the report on driver %d: %s", settings.focus, summary)
     return summary

@@ -1,7 +1,8 @@
-"""Repeating a distributed step until it settles."""
+"""Solving for one number per driver by repeated sweeps over a distributed table."""
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame
 from lapledger.functions import named
 from lapledger.sources.workspace import join_side, materialize_measuring
 
+_log = logging.getLogger(__name__)
+
 # Lineage is cut, and progress measured, once per this many sweeps.
 SWEEPS_PER_CHECK = 4
 MAX_CHECKS = 500
@@ -18,21 +21,25 @@ MAX_CHECKS = 500
 # Below this, starting a task for each sweep costs more than its share of the facts.
 MIN_ROWS_PER_TASK = 25_000
 
-# Without momentum, going this part of the way to the target never overshoots into divergence.
+# Without momentum, going this part of the way to the target does not overshoot into divergence.
 SAFE_STEP = 0.5
 
-# The columns that a sweep receives for each driver, and groups its result by.
-STATE = ["driver_id", "value", "previous"]
+
+def per_driver(rows: DataFrame, **aggregates: str) -> DataFrame:
+    """Aggregate the rows of a sweep by driver, keeping each driver's `value` and `previous` one."""
+    # The values are not grouping keys: a stage that is rerun may sum to a different last bit.
+    state = named(value="max(value)", previous="max(previous)")
+    return rows.groupBy("driver_id").agg(*state, *named(**aggregates))
 
 
 @dataclass(frozen=True)
 class FixedPoint:
-    """An equation with one unknown `value` per driver, solved by sweeping over a table of facts.
+    """An equation with one unknown `value` per driver.
 
-    `sweep` gets the facts joined to the `STATE`, and relates the drivers of each `group` of facts
-    with a window in the given `order`. It returns one row per driver with the `STATE`, the `target`
-    that the equation asks of the value, and whatever else `error` or the caller needs. `error` is
-    an aggregate over those rows that bounds how far the values are from a solution.
+    `sweep` gets the facts with each driver's value, and relates the drivers of each `group` of
+    facts with a window in the given `order`. It ends in `per_driver`, and adds the `target` that
+    the equation asks of the value. `error` is an aggregate over that result which bounds how far
+    the values are from a solution.
 
     Each value moves `step` times the way to its target, plus `momentum` times its last move.
     Whenever a check shows no progress, both are eased towards the slow but safe iteration.
@@ -48,35 +55,34 @@ class FixedPoint:
 
     def solve(self, facts: DataFrame, start: float) -> DataFrame:
         """Sweep from `start` until `error` is within `tolerance`, and return the last sweep."""
-        facts = self._laid_out(facts).persist()
-        try:
-            first = facts.select("driver_id").distinct()
-            first = first.select("*", *named(value=f"{start}D", previous=f"{start}D"))
-            state, size = materialize_measuring(first, drivers="count(*)")
-            step, momentum, least_error = self.step, self.momentum, math.inf
-            for _ in range(MAX_CHECKS):
-                for _ in range(SWEEPS_PER_CHECK):
-                    swept = self.sweep(facts.join(join_side(state, size["drivers"]), "driver_id"))
-                    state = _advance(swept, step, momentum)
-                swept, measured = materialize_measuring(swept, error=f"coalesce({self.error}, 0)")
-                if measured["error"] <= self.tolerance:
-                    return swept
-                if measured["error"] >= least_error:
-                    step, momentum = (step + SAFE_STEP) / 2, momentum / 2
-                least_error = min(least_error, measured["error"])
-                state = _advance(swept, step, momentum)
-        finally:
-            facts.unpersist()
-        raise RuntimeError(f"the error is still {least_error}, above {self.tolerance}")
-
-    def _laid_out(self, facts: DataFrame) -> DataFrame:
-        """The facts as the sweep's window needs them, so that a broadcast state moves none."""
         facts, size = materialize_measuring(facts, rows="count(*)")
         most = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         tasks = min(2 + size["rows"] // MIN_ROWS_PER_TASK, most)
-        return facts.repartition(tasks, *self.group).sortWithinPartitions(*self.group, *self.order)
-
+        # Cached as the window needs them, the facts do not move while the values are broadcast.
+        facts = facts.repartition(tasks, *self.group).sortWithinPartitions(*self.group, *self.order)
+        try:
+            return self._iterate(facts.persist(), size["rows"], start)
+        finally:
+            facts.unpersist()
 
-def _advance(swept: DataFrame, step: float, momentum: float) -> DataFrame:
-    moved = f"value + {step}D * (target - value) + {momentum}D * (value - previous)"
-    return swept.selectExpr("driver_id", f"{moved} AS value", "value AS previous")
+    def _iterate(self, facts: DataFrame, rows: int, start: float) -> DataFrame:
+        swept = self.sweep(facts.select("*", *named(value=f"{start}D", previous=f"{start}D")))
+        step, momentum, least_error = self.step, self.momentum, math.inf
+        # Until the drivers have been counted, there are at most as many as facts.
+        drivers = rows
+        for _ in range(MAX_CHECKS):
+            for _ in range(SWEEPS_PER_CHECK):
+                moved = f"value + {step}D * (target - value) + {momentum}D * (value - previous)"
+                state = swept.selectExpr("driver_id", f"{moved} AS value", "value AS previous")
+                swept = self.sweep(facts.join(join_side(state, drivers), "driver_id"))
+            swept, seen = materialize_measuring(swept, error=self.error, drivers="count(*)")
+            error, drivers = seen["error"] or 0.0, seen["drivers"]
+            _log.info("error %g, to be brought within %g", error, self.tolerance)
+            if error <= self.tolerance:
+                return swept
+            if not math.isfinite(error):
+                break
+            if error >= least_error:
+                step, momentum = (step + SAFE_STEP) / 2, momentum / 2
+            least_error = min(least_error, error)
+        raise ArithmeticError(f"the sweeps ended with an error of {error}, above {self.tolerance}")

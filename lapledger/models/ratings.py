@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lapledger.functions import clock_seconds, listed, named
 from lapledger.keys import CAR, TEAM, TEAM_SEASON
-from lapledger.models.iteration import STATE, FixedPoint
+from lapledger.models.iteration import FixedPoint, per_driver
 from lapledger.operators.teammates import seat_places
 from lapledger.sources.workspace import materialize
 
@@ -38,26 +38,27 @@ def teammate_strength(duels: DataFrame, tolerance: float = 0.019) -> DataFrame:
     def sweep(sides: DataFrame) -> DataFrame:
         # The window sees the two sides of one pair.
         theirs = "exp(sum(value) OVER (PARTITION BY low_id, high_id) - value)"
+        matched = sides.selectExpr("*", "exp(value) AS own", f"{theirs} AS theirs")
+        totals = per_driver(
+            matched,
+            duels="sum(duels)",
+            wins="sum(wins)",
+            expected="sum(duels * own / (own + theirs))",
+            pull_up="sum(wins * theirs / (own + theirs))",
+            pull_down="sum((duels - wins) / (own + theirs))",
+        )
         imagined = "1 / (exp(value) + 1)"
-        return (
-            sides.selectExpr("*", "exp(value) AS own", f"{theirs} AS theirs")
-            .groupBy(*STATE)
-            .agg(
-                *named(
-                    target=f"""ln((sum(wins * theirs / (own + theirs)) + {imagined})
-                                / (sum((duels - wins) / (own + theirs)) + {imagined}))""",
-                    expected=f"sum(duels * own / (own + theirs)) + 2 * exp(value) * {imagined}",
-                    duels="sum(duels)",
-                    wins="sum(wins)",
-                )
-            )
+        return totals.selectExpr(
+            "*",
+            f"ln((pull_up + {imagined}) / (pull_down + {imagined})) AS target",
+            f"(expected + 2 * exp(value) * {imagined}) / (wins + 1) - 1 AS misfit",
         )
 
     pairs = duels.selectExpr(
         "*", "least(driver_id, mate_id) AS low_id", "greatest(driver_id, mate_id) AS high_id"
     )
-    misfit = "max(abs(expected / (wins + 1) - 1))"
-    solver = FixedPoint(sweep, misfit, tolerance, step=1, momentum=0.3, group=["low_id", "high_id"])
+    worst = "max(abs(misfit))"
+    solver = FixedPoint(sweep, worst, tolerance, step=1, momentum=0.3, group=["low_id", "high_id"])
     solved = solver.solve(pairs, start=0)
     return solved.selectExpr("driver_id", "duels", "wins", "exp(value) AS strength")
 
@@ -89,11 +90,8 @@ def dominance_scores(entries: DataFrame, tolerance: float = 0.0009) -> DataFrame
     )
 
     def sweep(finishers: DataFrame) -> DataFrame:
-        return (
-            finishers.selectExpr(*STATE, f"sum(value * per_defeat) {behind} AS received")
-            .groupBy(*STATE)
-            .agg(*named(target="1 + coalesce(sum(received), 0)"))
-        )
+        paid = finishers.selectExpr("*", f"sum(value * per_defeat) {behind} AS received")
+        return per_driver(paid, target="1 + coalesce(sum(received), 0)")
 
     weighted = places.join(records, "driver_id").selectExpr(
         *CAR, "merit", f"coalesce(try_divide({DAMPING}D, defeats), 0) AS per_defeat"
@@ -138,19 +136,14 @@ def driver_car_effects(qualifying: DataFrame, tolerance: float = 0.009) -> DataF
 
     def sweep(rows: DataFrame) -> DataFrame:
         residuals = "scatter + n * pow(mean - value - car_effect, 2)"
-        return (
-            with_car_effect(rows)
-            .groupBy(*STATE)
-            .agg(
-                *named(
-                    target="sum(n * (mean - car_effect)) / (sum(n) + 1)",
-                    slope="sum(n * (mean - value - car_effect)) - value",
-                    loss=f"sum({residuals} + pow(car_effect, 2) / car_seats) + pow(value, 2)",
-                )
-            )
+        return per_driver(
+            with_car_effect(rows),
+            target="sum(n * (mean - car_effect)) / (sum(n) + 1)",
+            pull="sum(n * (mean - value - car_effect))",
+            loss=f"sum({residuals} + pow(car_effect, 2) / car_seats)",
         )
 
-    excess = "try_divide(sum(pow(slope, 2)), sum(loss))"
+    excess = "try_divide(sum(pow(pull - value, 2)), sum(loss + pow(value, 2)))"
     solver = FixedPoint(sweep, excess, tolerance, step=1.6, momentum=0.5, group=TEAM_SEASON)
     solved = solver.solve(seats, start=0)
     return with_car_effect(seats.join(solved, "driver_id")).selectExpr(

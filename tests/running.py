@@ -1,0 +1,39 @@
+"""Running plans ahead of the tests that check them.
+
+On a small archive a plan spends most of its time being planned on one core, so several fit side
+by side.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lapledger.plans import PLANS
+
+
+@contextmanager
+def running_ahead(
+    spark: SparkSession, runs: Iterable[tuple[str, str]]
+) -> Iterator[Callable[[str, str], DataFrame]]:
+    """Start `runs` of a plan name and an archive folder, and yield a way to get each result."""
+
+    def run(name: str, data_dir: str) -> DataFrame:
+        result = PLANS[name](spark, data_dir)
+        # Collecting the same frame again only repeats its last stage.
+        result.collect()
+        return result
+
+    def result_of(name: str, data_dir: str) -> DataFrame:
+        future = started[name, data_dir]
+        return run(name, data_dir) if future.cancel() else future.result()
+
+    pool = ThreadPoolExecutor(4)
+    started = {key: pool.submit(run, *key) for key in runs}
+    try:
+        yield result_of
+    finally:
+        pool.shutdown(cancel_futures=True)

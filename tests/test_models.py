@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
 from collections import defaultdict
@@ -11,11 +12,25 @@ import pytest
 
 from lapledger import Archive, Settings
 from lapledger.models import lap_time, podium, ratings, similarity
-from lapledger.plans import learning, networks, pace
+from lapledger.plans import learning, networks
 from lapledger.plans.definitions import ENTRIES, PAIRS, QUALIFYING_TIMES
 from lapledger.sources import workspace
 from tests.archives import laps
 from tests.comparing import assert_matches_sql, assert_same_rows, frame_of, rows_of, sql_rows
+from tests.running import running_ahead
+
+# The plans whose result no SQL can state.
+OPEN_PLANS = (
+    "teammate_strength",
+    "driver_dominance_scores",
+    "driver_car_effects",
+    "similar_drivers",
+    "driver_profile_clusters",
+    "podium_model",
+    "lap_time_model",
+    "lap_time_quantiles",
+    "lap_starts_estimate",
+)
 
 PROFILES = "driver_id bigint, points double, podium double, pole double, win double"
 
@@ -32,6 +47,13 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, awkward_dir, sample_dir, empty_dir):
+    runs = itertools.product(OPEN_PLANS, (awkward_dir, sample_dir, empty_dir))
+    with running_ahead(spark, runs) as results:
+        yield results
+
+
 def test_a_long_chain_is_one_network_without_broadcasts(spark, archive_of, monkeypatch):
     monkeypatch.setattr(workspace, "BROADCAST_ROWS", 0)
     chain = random.Random(3).sample(range(-100, 100), 120)
@@ -76,11 +98,11 @@ def assert_strengths_explain(rated, duels):
     assert expected == pytest.approx({driver: won[driver] + 1 for driver in won}, rel=0.02)
 
 
-def test_strengths_explain_every_drivers_wins(spark, data_dir):
+def test_strengths_explain_every_drivers_wins(result_of, data_dir):
     duels = f"""WITH {PAIRS} SELECT driver_id, mate_id, count(*), count(*) FILTER (ahead)
                 FROM pairs WHERE position != mate_position GROUP BY ALL"""
 
-    rated = networks.teammate_strength(spark, data_dir).collect()
+    rated = result_of("teammate_strength", data_dir).collect()
 
     assert_strengths_explain(rated, sql_rows(duels, data_dir))
 
@@ -93,7 +115,7 @@ def test_strengths_settle_when_duels_are_one_sided(spark):
     assert_strengths_explain(ratings.teammate_strength(frame).collect(), duels)
 
 
-def assert_scores_match_the_walk(spark, data_dir):
+def assert_scores_match_the_walk(ranked, data_dir):
     places = f"""WITH {ENTRIES}, places AS (
         SELECT race_id, driver_id, min(finish) AS place FROM entries
         WHERE classified GROUP BY ALL)"""
@@ -108,7 +130,7 @@ def assert_scores_match_the_walk(spark, data_dir):
     walk = np.where(defeats > 0, 0.85 * losses / np.maximum(defeats, 1) + 0.15 * jump, jump)
     shares = np.linalg.matrix_power(walk, 512)[0]
 
-    ids, victories, lost, scores = zip(*rows_of(networks.driver_dominance_scores(spark, data_dir)))
+    ids, victories, lost, scores = zip(*rows_of(ranked))
 
     assert list(ids) == drivers
     assert list(victories) == losses.sum(axis=0).tolist()
@@ -117,8 +139,8 @@ def assert_scores_match_the_walk(spark, data_dir):
     assert sum(scores) == pytest.approx(1)
 
 
-def test_dominance_scores_match_the_walk_over_all_defeats(spark, data_dir):
-    assert_scores_match_the_walk(spark, data_dir)
+def test_dominance_scores_match_the_walk_over_all_defeats(result_of, data_dir):
+    assert_scores_match_the_walk(result_of("driver_dominance_scores", data_dir), data_dir)
 
 
 def test_dominance_scores_settle_on_a_ring_of_defeats(spark, archive_of):
@@ -128,11 +150,12 @@ def test_dominance_scores_settle_on_a_ring_of_defeats(spark, archive_of):
         for n, order in enumerate(races, 1)
         for place, driver in enumerate(order, 1)
     ]
+    data = archive_of(results=results)
 
-    assert_scores_match_the_walk(spark, archive_of(results=results))
+    assert_scores_match_the_walk(networks.driver_dominance_scores(spark, data), data)
 
 
-def test_driver_and_car_effects_come_within_a_percent_of_the_least_loss(spark, data_dir):
+def test_driver_and_car_effects_come_within_a_percent_of_the_least_loss(result_of, data_dir):
     observations = sql_rows(
         f"""WITH {QUALIFYING_TIMES}
             SELECT year, constructor_id, driver_id,
@@ -153,7 +176,7 @@ def test_driver_and_car_effects_come_within_a_percent_of_the_least_loss(spark, d
     def loss(effects):
         return ((deficits - design @ effects) ** 2).sum() + (effects**2).sum()
 
-    rows = rows_of(learning.driver_car_effects(spark, data_dir))
+    rows = rows_of(result_of("driver_car_effects", data_dir))
 
     learned = {}
     for year, team, driver, _, driver_effect, car_effect in rows:
@@ -175,8 +198,8 @@ def assert_nearest(found, profiles, k):
         assert distance == pytest.approx(math.dist(rates[driver], rates[other]))
 
 
-def test_similar_drivers_match_an_exhaustive_search(spark, data_dir):
-    found = rows_of(learning.similar_drivers(spark, data_dir))
+def test_similar_drivers_match_an_exhaustive_search(result_of, data_dir):
+    found = rows_of(result_of("similar_drivers", data_dir))
 
     assert_nearest(found, sql_rows(PROFILES_SQL, data_dir), 5)
 
@@ -197,11 +220,11 @@ def test_neighbours_are_exact_among_crowds_twins_and_outliers(spark, size):
     assert_nearest(found, profiles, 5)
 
 
-def test_career_types_fit_better_than_five_bands_of_podium_rate(spark, sample_dir):
+def test_career_types_fit_better_than_five_bands_of_podium_rate(result_of, sample_dir):
     def scatter(groups):
         return sum(((group - group.mean(axis=0)) ** 2).sum() for group in groups if len(group))
 
-    rows = rows_of(learning.driver_profile_clusters(spark, sample_dir))
+    rows = rows_of(result_of("driver_profile_clusters", sample_dir))
 
     assert_same_rows([row[:5] for row in rows], sql_rows(PROFILES_SQL, sample_dir))
     table = np.array(sorted(rows, key=lambda row: (row[2], row[0])))
@@ -219,12 +242,12 @@ def test_fewer_distinct_careers_than_types(spark):
     assert rows_of(types, "driver_id", "cluster") == [(0, 1), (1, 1), (2, 0), (3, 0)]
 
 
-def test_podium_chances_beat_the_base_rate_on_held_out_years(spark, sample_dir):
+def test_podium_chances_beat_the_base_rate_on_held_out_years(result_of, sample_dir):
     outcomes = f"""WITH {ENTRIES}
         SELECT result_id, race_id, driver_id, year, coalesce(finish <= 3, false) FROM entries"""
     base_rate = np.mean([row[4] for row in sql_rows(f"{outcomes} WHERE year < 2025", sample_dir)])
 
-    rows = rows_of(learning.podium_model(spark, sample_dir))
+    rows = rows_of(result_of("podium_model", sample_dir))
 
     held_out = sql_rows(f"{outcomes} WHERE year >= 2025", sample_dir)
     assert_same_rows([row[:5] for row in rows], held_out)
@@ -255,14 +278,14 @@ def test_podium_chances_without_any_history(spark, archive_of):
     assert rows_of(learning.podium_model(spark, data), "probability") == [(0.5,), (0.5,)]
 
 
-def test_lap_predictions_beat_the_previous_lap_on_held_out_years(spark, data_dir):
+def test_lap_predictions_beat_the_previous_lap_on_held_out_years(result_of, data_dir):
     targets = """
         WITH timed AS (SELECT DISTINCT * FROM lap_times WHERE milliseconds IS NOT NULL)
         SELECT race_id, driver_id, now.lap, earlier.milliseconds, now.milliseconds
         FROM timed now JOIN timed earlier USING (race_id, driver_id) JOIN races USING (race_id)
         WHERE earlier.lap = now.lap - 1 AND year >= 2025"""
 
-    rows = rows_of(learning.lap_time_model(spark, data_dir))
+    rows = rows_of(result_of("lap_time_model", data_dir))
 
     assert_same_rows([row[:5] for row in rows], sql_rows(targets, data_dir))
     previous, actual, predicted = np.array([row[3:] for row in rows], dtype=float).T
@@ -295,7 +318,7 @@ def test_lap_predictions_without_any_history_repeat_the_previous_lap(spark, arch
     assert rows_of(learning.lap_time_model(spark, data), "lap", "predicted_ms") == [(2, 90), (3, 0)]
 
 
-def test_quantiles_are_within_a_percent_by_rank(spark, data_dir):
+def test_quantiles_are_within_a_percent_by_rank(result_of, data_dir):
     deficits = """
         SELECT year, driver_id, list(deficit ORDER BY deficit)
         FROM (SELECT *, milliseconds - min(milliseconds) OVER (PARTITION BY race_id) AS deficit
@@ -303,7 +326,7 @@ def test_quantiles_are_within_a_percent_by_rank(spark, data_dir):
         GROUP BY ALL"""
     exact = {(year, driver): values for year, driver, values in sql_rows(deficits, data_dir)}
 
-    rows = rows_of(pace.lap_time_quantiles(spark, data_dir))
+    rows = rows_of(result_of("lap_time_quantiles", data_dir))
 
     assert [row[:3] for row in rows] == sorted((*key, len(values)) for key, values in exact.items())
     for year, driver, n, *estimates in rows:
@@ -312,7 +335,7 @@ def test_quantiles_are_within_a_percent_by_rank(spark, data_dir):
             assert exact[year, driver][low - 1] <= estimate <= exact[year, driver][high - 1]
 
 
-def test_distinct_counts_merge_across_seasons(spark, data_dir):
+def test_distinct_counts_merge_across_seasons(result_of, data_dir):
     exact = sql_rows(
         """SELECT level, period, count(*), count(DISTINCT driver_id),
                   count(DISTINCT (race_id, driver_id))
@@ -323,26 +346,13 @@ def test_distinct_counts_merge_across_seasons(spark, data_dir):
         data_dir,
     )
 
-    rows = rows_of(pace.lap_starts_estimate(spark, data_dir))
+    rows = rows_of(result_of("lap_starts_estimate", data_dir))
 
     assert [row[:3] for row in rows] == [row[:3] for row in exact]
     for estimated, true in zip(rows, exact):
         assert estimated[3:] == pytest.approx(true[3:], rel=0.05, abs=2)
 
 
-@pytest.mark.parametrize(
-    "plan",
-    [
-        networks.teammate_strength,
-        networks.driver_dominance_scores,
-        learning.driver_car_effects,
-        learning.similar_drivers,
-        learning.driver_profile_clusters,
-        learning.podium_model,
-        learning.lap_time_model,
-        pace.lap_time_quantiles,
-        pace.lap_starts_estimate,
-    ],
-)
-def test_an_empty_archive_gives_no_rows(spark, empty_dir, plan):
-    assert plan(spark, empty_dir).collect() == []
+@pytest.mark.parametrize("name", OPEN_PLANS)
+def test_an_empty_archive_gives_no_rows(result_of, empty_dir, name):
+    assert result_of(name, empty_dir).collect() == []

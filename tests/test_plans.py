@@ -8,6 +8,7 @@ import pytest
 
 from lapledger.plans import PLANS
 from tests.comparing import assert_matches_sql, sql_rows
+from tests.running import running_ahead
 
 PLAIN_SQL = {
     name: sql
@@ -19,9 +20,16 @@ PLAIN_SQL = {
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, awkward_dir, empty_dir):
+    runs = [(name, data_dir) for data_dir in (awkward_dir, empty_dir) for name in PLAIN_SQL]
+    with running_ahead(spark, runs) as results:
+        yield results
+
+
 @pytest.mark.parametrize("name", PLAIN_SQL)
-def test_plan_matches_sql_on_awkward_rows(spark, awkward_dir, name, capsys):
-    result = PLANS[name](spark, awkward_dir)
+def test_plan_matches_sql_on_awkward_rows(result_of, awkward_dir, name, capsys):
+    result = result_of(name, awkward_dir)
 
     result.explain()
     physical_plan = capsys.readouterr().out
@@ -31,8 +39,8 @@ def test_plan_matches_sql_on_awkward_rows(spark, awkward_dir, name, capsys):
 
 
 @pytest.mark.parametrize("name", PLAIN_SQL)
-def test_plan_matches_sql_on_an_empty_archive(spark, empty_dir, name):
-    assert_matches_sql(PLANS[name](spark, empty_dir), PLAIN_SQL[name], empty_dir)
+def test_plan_matches_sql_on_an_empty_archive(result_of, empty_dir, name):
+    assert_matches_sql(result_of(name, empty_dir), PLAIN_SQL[name], empty_dir)
 
 
 @pytest.mark.parametrize("name", ["season_table", "slam_leaders", "driver_profiles"])
