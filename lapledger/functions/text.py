@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-_SPACE = r"\p{IsWhite_Space}"
-_NOT_SPACE = r"\P{IsWhite_Space}"
+# Every white-space character of Unicode, the last being U+3000, as escapes that both SQL strings
+# and regular expressions understand.
+_SPACES = "".join(rf"\u{code:04x}" for code in range(0x3001) if chr(code).isspace())
 
 # \z rather than $, which would also match before a final line break.
 _DIGITS = r"\A[0-9]+\z"
-_CLOCK = rf"\A{_SPACE}*+((?:[0-9]++:)?[0-9]++\.[0-9]++){_SPACE}*+\z"
-_LAST_WORD = rf"(?<!{_NOT_SPACE})({_NOT_SPACE}++){_SPACE}*+\z"
+_CLOCK = r"\A(?:[0-9]++:)?[0-9]++\.[0-9]++\z"
+_LAST_WORD = rf"(?<![^{_SPACES}])([^{_SPACES}]++)[{_SPACES}]*+\z"
 
 # The part of a race name that chart labels leave out.
 _RACE_SUFFIX = " Grand Prix"
@@ -24,11 +25,17 @@ def clock_seconds(text: str) -> str:
 
     The digits after the point are a count of thousandths, so `1:23.4` is 83.004.
     """
-    clock = f"nullif(regexp_extract({text}, r'{_CLOCK}'), '')"
+    trimmed = f"btrim({text}, '{_SPACES}')"
+    # Trimming costs more than parsing, and few times need it.
+    return f"coalesce({_bare_seconds(text)}, {_bare_seconds(trimmed)})"
+
+
+def _bare_seconds(clock: str) -> str:
     minutes = f"substring_index(substring_index('0:' || {clock}, ':', -2), ':', 1)"
     seconds = f"substring_index(substring_index({clock}, '.', 1), ':', -1)"
     thousandths = f"substring_index({clock}, '.', -1)"
-    return f"(double({minutes}) * 60 + double({seconds}) + double({thousandths}) / 1000)"
+    total = f"double({minutes}) * 60 + double({seconds}) + double({thousandths}) / 1000"
+    return f"if({clock} RLIKE r'{_CLOCK}', {total}, NULL)"
 
 
 def last_word(text: str) -> str:

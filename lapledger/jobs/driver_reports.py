@@ -9,9 +9,8 @@ from lapledger.functions import named
 from lapledger.operators.championship import champion_years, final_standings
 from lapledger.operators.documents import PAGE_ENTRIES, personal_sections, timeline_pages
 from lapledger.operators.entries import race_entries
-from lapledger.operators.leading import laps_led
 from lapledger.operators.lookups import driver_names
-from lapledger.operators.overtakes import places_moved
+from lapledger.operators.seasons import SeasonParts, part_builders
 from lapledger.settings import DEFAULTS, Settings
 from lapledger.sources.archive import Archive
 from lapledger.sources.versions import current_build, publishing
@@ -54,20 +53,18 @@ def export_driver_reports(
     reader could hold in memory. It carries on, in order, in the build's `continuations` folder.
     """
     with temporary_folder(spark, "driver-reports") as scratch, publishing(spark, output) as folder:
-        inputs = store_all(
+        stored = store_all(
             spark,
             scratch,
-            entries=lambda: race_entries(archive),
-            led=lambda: laps_led(archive, settings.start_year),
-            moved=lambda: places_moved(archive, settings.start_year),
-            champions=lambda: champion_years(final_standings(archive)),
             pages=lambda: timeline_pages(race_entries(archive), page_entries),
+            champions=lambda: champion_years(final_standings(archive)),
+            **part_builders(archive, settings.start_year),
         )
-        pages = inputs.pop("pages")
+        pages, champions = stored.pop("pages"), stored.pop("champions")
         first_pages = pages.where("page = 0")
         drivers = first_pages.select("driver_id")
         documents = (
-            personal_sections(drivers, archive, settings=settings, **inputs)
+            personal_sections(drivers, SeasonParts(**stored), champions, settings)
             .join(first_pages.hint("merge"), "driver_id")
             .join(driver_names(archive.drivers), "driver_id", "left")
             .select(*StructType.fromDDL(DOCUMENT_SCHEMA).names)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lapledger.functions import named
 from lapledger.keys import CAR
@@ -66,9 +67,9 @@ def podium_chances(features: DataFrame, score_from: int) -> DataFrame:
         features, entries=f"count_if({past})", podiums=f"count_if({past} AND podium)"
     )
     if 0 < seen["podiums"] < seen["entries"]:
-        training = features.where(past).selectExpr(*FEATURES, "double(podium) AS label")
-        assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-        model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(assembler.transform(training))
+        vector = array_to_vector(F.array(*FEATURES)).alias("features")
+        training = features.where(past).select(vector, *named(label="double(podium)"))
+        model = LogisticRegression(regParam=1e-3, tol=1e-3).fit(training)
         terms = [f"{weight}D * {name}" for name, weight in zip(FEATURES, model.coefficients)]
         chance = f"1 / (1 + exp(-({model.intercept}D + {' + '.join(terms)})))"
     else:

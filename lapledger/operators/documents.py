@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from lapledger.functions import listed, named, ordered_list
 from lapledger.operators import careers, seasons, timeline
 from lapledger.settings import Settings
-from lapledger.sources.archive import Archive
 
 # A timeline grows with the career, so it is nested in pages of about 40 MB of JSON at most.
 PAGE_ENTRIES = 250_000
@@ -27,13 +26,7 @@ def timeline_pages(entries: DataFrame, page_entries: int = PAGE_ENTRIES) -> Data
 
 
 def personal_sections(
-    drivers: DataFrame,
-    archive: Archive,
-    entries: DataFrame,
-    led: DataFrame,
-    moved: DataFrame,
-    champions: DataFrame,
-    settings: Settings,
+    drivers: DataFrame, parts: seasons.SeasonParts, champions: DataFrame, settings: Settings
 ) -> DataFrame:
     """For each `driver_id` in `drivers`: career, seasons, comebacks, titles and wins by grid slot.
 
@@ -44,9 +37,10 @@ def personal_sections(
         items = ordered_list(record(rows, "driver_id"), order)
         return rows.groupBy("driver_id").agg(*named(**{name: items}))
 
-    entered = careers.career_totals(entries, seasons.sprint_points(archive), led)
+    entries = parts.entries
+    entered = careers.career_totals(entries, parts.sprints, parts.led)
     totals = drivers.join(entered, "driver_id", "left").fillna(0)
-    table = seasons.season_table(archive, entries, led, moved, settings.start_year)
+    table = seasons.season_table(parts, settings.start_year)
     sections = totals.select("driver_id", *named(career=record(totals, "driver_id")))
     for section in (
         per_driver(table, "seasons", "year"),

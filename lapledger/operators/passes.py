@@ -25,6 +25,8 @@ def on_track_passes(archive: Archive) -> DataFrame:
     origins = "sort_array(transform(began, (car, i) -> struct(car.position, i))).i"
     fields = (
         steps.where(f"{ON_TRACK} AND position IS NOT NULL AND prev_lap = lap - 1L")
+        # A race's cars lie in different partitions, so there is nothing to gather before this.
+        .repartition("race_id", "lap")
         .groupBy("race_id", "lap")
         .agg(
             *named(

@@ -67,29 +67,35 @@ class _Sections:
         self.spark = spark
         self.archive = archive
         self.settings = settings
-        entries = race_entries(archive)
-        shared = store_all(
-            spark,
-            scratch,
-            entries=lambda: entries,
-            led=lambda: leading.laps_led(archive, settings.start_year),
-            moved=self._places_moved,
-            sweeps=lambda: slams.clean_sweeps(entries, archive.lap_times, settings),
-            champions=lambda: championship.champion_years(championship.final_standings(archive)),
-        )
-        self.entries, self.led, self.moved, self.sweeps, self.champions = shared.values()
+        since, laps = settings.start_year, archive.lap_times
+        builders = {
+            **seasons.part_builders(self._narrowed(), since),
+            # Shares of the lead need everyone's laps.
+            "led": lambda: leading.laps_led(archive, since),
+            "sweeps": lambda: slams.clean_sweeps(race_entries(archive), laps, settings),
+            "champions": lambda: championship.champion_years(championship.final_standings(archive)),
+        }
+        stored = store_all(spark, scratch, **builders)
+        self.sweeps, self.champions = stored.pop("sweeps"), stored.pop("champions")
+        self.parts = seasons.SeasonParts(**stored)
+        self.entries = self.parts.entries
 
     def own(self, rows: DataFrame) -> DataFrame:
         return in_scope(rows, drivers=[self.settings.focus])
 
-    def _places_moved(self) -> DataFrame:
-        """Sequence only the laps that are shown: the focus driver's, and one season of the rest."""
-        laps = self.archive.lap_times
+    def _narrowed(self) -> Archive:
+        """The archive with only the sprints, qualifying rows and lap sequences that are shown.
+
+        Those are the focus driver's own, their teams', and everyone's laps of the overtake year.
+        """
+        laps, qualifying = self.archive.lap_times, self.archive.qualifying
         season = in_scope(self.archive.races, year=self.settings.overtake_year)
         rivals = laps.where(f"driver_id != {self.settings.focus}")
-        shown = self.own(laps).unionByName(rivals.join(season, "race_id", "left_semi"))
-        narrowed = self.archive.replace(lap_times=shown)
-        return overtakes.places_moved(narrowed, self.settings.start_year)
+        return self.archive.replace(
+            sprint_results=self.own(self.archive.sprint_results),
+            qualifying=qualifying.join(self.own(qualifying), TEAM, "left_semi"),
+            lap_times=self.own(laps).unionByName(rivals.join(season, "race_id", "left_semi")),
+        )
 
     def meta(self) -> DataFrame:
         name = driver_names(self.own(self.archive.drivers)).select("driver")
@@ -98,20 +104,14 @@ class _Sections:
         return facts.select(F.struct(source, "driver", "through").alias("meta"))
 
     def personal(self) -> DataFrame:
-        qualifying = self.archive.qualifying
-        own_teams = self.archive.replace(
-            qualifying=qualifying.join(self.own(qualifying), TEAM, "left_semi"),
-            sprint_results=self.own(self.archive.sprint_results),
-        )
         focus = self.spark.sql(f"SELECT {self.settings.focus}L AS driver_id")
-        entries, champions = self.own(self.entries), self.champions
-        return personal_sections(
-            focus, own_teams, entries, self.led, self.moved, champions, self.settings
-        ).drop("driver_id")
+        own = self.parts._replace(entries=self.own(self.entries))
+        return personal_sections(focus, own, self.champions, self.settings).drop("driver_id")
 
     def rivals(self) -> DataFrame:
         years = scored_years(self.entries, self.settings.start_year).select("year")
-        leaders = leading.top_lap_leaders(self.led, years, self.archive.drivers, self.settings)
+        drivers = self.archive.drivers
+        leaders = leading.top_lap_leaders(self.parts.led, years, drivers, self.settings)
         in_order = ordered_list(record(leaders, "year"), "place")
         lists = leaders.groupBy("year").agg(*named(top=in_order))
         by_year = ordered_list("struct(year, coalesce(top, array()))", "year")
@@ -156,7 +156,7 @@ class _Sections:
 
     def overtakes(self) -> DataFrame:
         settings, drivers = self.settings, self.archive.drivers
-        moved = in_scope(self.moved, year=settings.overtake_year)
+        moved = in_scope(self.parts.moved, year=settings.overtake_year)
         pool = overtakes.overtake_pool(moved, self.entries, settings.min_starts)
         ranked = materialize(overtakes.ranked_by_gain(pool))
         by_volume = overtakes.leaders_by_volume(ranked, drivers, settings)

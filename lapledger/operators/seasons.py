@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -10,8 +11,9 @@ from lapledger.functions import listed, named, percent, rounded
 from lapledger.keys import CAR, SEASON, TEAM_SEASON
 from lapledger.operators import teammates
 from lapledger.operators.entries import car_teams, measures, race_entries
-from lapledger.operators.leading import car_laps_led, with_season_lead_laps
+from lapledger.operators.leading import car_laps_led, laps_led, with_season_lead_laps
 from lapledger.operators.lookups import with_calendar
+from lapledger.operators.overtakes import places_moved
 from lapledger.operators.qualifying import qualifying_rows, qualifying_summary
 from lapledger.sources.archive import Archive
 
@@ -43,32 +45,41 @@ def season_results(entries: DataFrame) -> DataFrame:
     )
 
 
-def season_table(
-    archive: Archive, entries: DataFrame, led: DataFrame, moved: DataFrame, since: int
-) -> DataFrame:
-    """Results, sprint, lap and teammate measures for every season a driver entered.
+def qualifying_seasons(archive: Archive, since: int) -> DataFrame:
+    """Qualifying places, head-to-head and median gaps per season and driver."""
+    rows = qualifying_rows(archive).where(f"year >= {since}")
+    gaps = teammates.same_session_gaps(teammates.fastest_teammate(rows))
+    records = teammates.teammate_records(rows, archive.drivers)
+    return _side_by_season(qualifying_summary(rows), records, teammates.median_gaps(gaps))
+
+
+class SeasonParts(NamedTuple):
+    """What the season table is made from. Reports store these once and use them several times."""
+
+    entries: DataFrame
+    sprints: DataFrame
+    qualifying: DataFrame
+    led: DataFrame
+    moved: DataFrame
 
-    `led` and `moved` are `laps_led` and `places_moved`. They come from the lap table, so callers
-    that need them elsewhere too compute them once. Every part is reduced to one row per season
-    and driver before it is joined, so the joins are not skewed and can merge the parts in place,
-    with neither a shuffle nor a broadcast.
-    """
-    recent = archive.replace(races=archive.races.where(f"year >= {since}"))
-    qualifying = qualifying_rows(recent)
-    gaps = teammates.same_session_gaps(teammates.fastest_teammate(qualifying))
-    table = season_results(entries.where(f"year >= {since}"))
-    for part in (
-        sprint_points(recent),
-        qualifying_summary(qualifying),
-        teammates.teammate_records(qualifying, archive.drivers),
-        teammates.median_gaps(gaps),
-        led,
-        moved,
-    ):
-        table = table.join(part.hint("merge"), SEASON, "left")
 
+def part_builders(archive: Archive, since: int) -> dict[str, Callable[[], DataFrame]]:
+    """How to compute each of the `SeasonParts`. None depends on another."""
+    return {
+        "entries": lambda: race_entries(archive),
+        "sprints": lambda: sprint_points(archive),
+        "qualifying": lambda: qualifying_seasons(archive, since),
+        "led": lambda: laps_led(archive, since),
+        "moved": lambda: places_moved(archive, since),
+    }
+
+
+def season_table(parts: SeasonParts, since: int) -> DataFrame:
+    """Results, sprint, lap and teammate measures for every season a driver entered."""
+    results = season_results(parts.entries.where(f"year >= {since}"))
+    table = _side_by_season(results, parts.sprints, parts.qualifying, parts.led, parts.moved)
     share_led = rounded(percent("laps_led", "season_lead_laps"), 1)
-    return with_season_lead_laps(table, led).selectExpr(
+    return with_season_lead_laps(table, parts.led).selectExpr(
         *SEASON,
         "team",
         "races",
@@ -182,6 +193,17 @@ def team_season_table(archive: Archive) -> DataFrame:
     )
 
 
+def _side_by_season(table: DataFrame, *others: DataFrame) -> DataFrame:
+    """Left-join frames of one row per season and driver.
+
+    They leave their aggregations partitioned alike, so merging them needs neither a shuffle nor a
+    broadcast.
+    """
+    for other in others:
+        table = table.join(other.hint("merge"), SEASON, "left")
+    return table
+
+
 def _car_extras(archive: Archive) -> DataFrame:
     """What a car earns outside its race result: rows of `sprint_points` or of `laps_led`."""
     sprints = archive.sprint_results.selectExpr(*CAR, "points AS sprint_points")

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lapledger.keys import SEASON
 from lapledger.operators import seasons
 from lapledger.operators.entries import race_entries
-from lapledger.operators.leading import laps_led
-from lapledger.operators.overtakes import places_moved
+from lapledger.parallel import concurrently
 from lapledger.plans.definitions import ENTRIES, SEATS, half_even
 from lapledger.plans.laps import LAPS_LED_SHARE_SQL, PLACES_MOVED_SQL
 from lapledger.plans.qualifying import QUALIFYING_GAP_SQL, QUALIFYING_SUMMARY_SQL, TEAMMATE_H2H_SQL
@@ -53,9 +52,9 @@ def season_table(
 
     The table is published to `output` in place of the earlier build, and returned as stored.
     """
-    archive, since = Archive.from_parquet(spark, data_dir), settings.start_year
-    led, moved = laps_led(archive, since), places_moved(archive, since)
-    table = seasons.season_table(archive, race_entries(archive), led, moved, since)
+    builders = seasons.part_builders(Archive.from_parquet(spark, data_dir), settings.start_year)
+    parts = seasons.SeasonParts(**concurrently(spark, builders))
+    table = seasons.season_table(parts, settings.start_year)
     return publish_table(table, output or scratch_folder(spark, "season-table"))
 
 
