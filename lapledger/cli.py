@@ -95,7 +95,7 @@ def _run(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> N
     result = plan(spark, _archive_folder(spark, args.data), **taken)
     if args.output and "output" not in taken:
         result = versions.publish_table(result, args.output)
-    result.show()
+    result.show(args.rows)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace, _: Settings) -> None:
@@ -144,6 +144,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "data")
     run.add_argument("plan", choices=PLANS, metavar="PLAN")
     run.add_argument("--output", help=_FOLDERS["output"])
+    run.add_argument("--rows", type=int, default=30, help="number of rows to print")
     refresh = command("refresh", _refresh, "data", "output")
     refresh.add_argument("--results", required=True, help="CSV file of new and corrected results")
     refresh.add_argument("--delivery", required=True, type=int, help="rising delivery number")

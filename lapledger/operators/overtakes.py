@@ -51,15 +51,11 @@ def overtake_pool(moved: DataFrame, entries: DataFrame, min_starts: int) -> Data
 
 
 def ranked_by_gain(pool: DataFrame) -> DataFrame:
-    """Add each driver's `place` by places gained, and the size of the season's `pool`.
-
-    `pool` is read more than once, so pass it in materialised.
-    """
+    """Add each driver's `place` by places gained, and the size of the season's `pool`."""
+    ranked = running_totals(pool, "year", ["-gained", "driver_id"], place="1")
     # One row per year, however large the archive.
-    sizes = F.broadcast(pool.groupBy("year").agg(*named(pool="count(*)")))
-    best_first = pool.selectExpr("*", "-gained AS level")
-    ranked = running_totals(best_first, "year", ["level"], ["driver_id"], place="1")
-    return ranked.join(sizes, "year").select(*pool.columns, "place", "pool")
+    sizes = F.broadcast(ranked.groupBy("year").agg(*named(pool="count(*)")))
+    return ranked.join(sizes, "year")
 
 
 def leaders_by_volume(ranked: DataFrame, drivers: DataFrame, settings: Settings) -> DataFrame:

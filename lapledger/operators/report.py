@@ -53,8 +53,9 @@ def assemble_report(
         split=builder.split,
         overtakes=builder.overtakes,
         grand_slams=builder.grand_slams,
+        timeline=lambda: race_timeline(builder.own(builder.entries)).drop("driver_id"),
     )
-    timeline = race_timeline(builder.own(builder.entries)).drop("driver_id")
+    timeline = built.pop("timeline")
     return Report(_side_by_side(built.values()), timeline)
 
 

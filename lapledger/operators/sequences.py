@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lapledger.functions import listed, named
+from lapledger.sources.workspace import materialize
 
 _RUNNING = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
@@ -21,17 +23,26 @@ def top_per_group(rows: DataFrame, group: str, order: str, k: int) -> DataFrame:
     return rows.select("*", *named(place=place)).where(f"place <= {k}")
 
 
-def running_totals(
-    rows: DataFrame, group: str, block: Sequence[str], order: Sequence[str], **amounts: str
-) -> DataFrame:
-    """Add running sums of whole-number `amounts` per group, in order of `block`, then `order`.
+def in_blocks(rows: DataFrame, *order: str) -> DataFrame:
+    """Cut `rows`, taken in `order`, into stretches of about equal size, numbered in `block`.
+
+    The cuts follow the data, so they split even a single key that holds most of the rows. They
+    come from a sample, which is why the result is materialised before anything relies on them.
+    """
+    ranged = rows.repartitionByRange(*map(F.expr, order))
+    return materialize(ranged.selectExpr("*", "spark_partition_id() AS block"))
+
+
+def running_totals(rows: DataFrame, group: str, order: Sequence[str], **amounts: str) -> DataFrame:
+    """Add running sums of whole-number `amounts` per group, in ascending `order`.
 
     A plain window would sort a whole group in one task. Here each block is summed by itself, and
-    only one row per block meets the rest of its group to learn what came before it. The `block`
-    columns must not be null. An amount of "1" numbers the rows.
+    only one row per block meets the rest of its group to learn what came before it. An amount of
+    "1" numbers the rows. All columns of `rows` are materialised, so pass only those needed.
     """
-    keys = [group, *block]
-    across_blocks = f"OVER (PARTITION BY {group} ORDER BY {listed(block)} {_RUNNING})"
+    rows = in_blocks(rows, group, *order)
+    keys = [group, "block"]
+    across_blocks = f"OVER (PARTITION BY {group} ORDER BY block {_RUNNING})"
     within_block = f"OVER (PARTITION BY {listed(keys)} ORDER BY {listed(order)} {_RUNNING})"
     carried = {f"{name}_before": f"sum({name}) {across_blocks} - {name}" for name in amounts}
     totals = {name: f"{name}_before + sum({sql}) {within_block}" for name, sql in amounts.items()}
@@ -40,7 +51,7 @@ def running_totals(
         .agg(*named(**{name: f"sum({sql})" for name, sql in amounts.items()}))
         .select(*keys, *named(**carried))
     )
-    return rows.join(offsets, keys).select("*", *named(**totals)).drop(*carried)
+    return rows.join(offsets, keys).select("*", *named(**totals)).drop("block", *carried)
 
 
 def trailing_windows(

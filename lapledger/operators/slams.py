@@ -113,9 +113,9 @@ def excluded_slams(sweeps: DataFrame) -> DataFrame:
 
 
 def driver_slams(sweeps: DataFrame) -> DataFrame:
-    """Every slam, numbered by date within its driver's career. Reads `sweeps` twice."""
+    """Every slam, numbered by date within its driver's career."""
     slams = sweeps.where("slam")
-    numbered = running_totals(slams, "driver_id", ["date"], ["race_id", "result_id"], seq="1")
+    numbered = running_totals(slams, "driver_id", ["date", "race_id", "result_id"], seq="1")
     return numbered.select("driver_id", "seq", "result_id", "year", "date", "race", "laps")
 
 

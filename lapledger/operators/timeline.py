@@ -7,42 +7,30 @@ from pyspark.sql import DataFrame
 from lapledger.functions import listed, named
 from lapledger.operators.sequences import running_totals, top_per_group, trailing_windows
 
+# Dates play no part, so a postponed race keeps its place in a career.
+CAREER_ORDER = ("year", "round", "race_id", "result_id")
+
 # What an entry must achieve to extend each kind of streak.
 STREAK_KINDS = {"win": "finish = 1", "podium": "finish <= 3", "finish": "classified"}
 
 
-def along_career(entries: DataFrame, **amounts: str) -> DataFrame:
-    """Number each driver's entries in `seq`, and add running sums of `amounts` in that order.
-
-    The order is year, round, race and result. Dates play no part, so a postponed race keeps its
-    place. A long career is worked on one calendar round at a time, never in a single task.
-    """
-    return running_totals(
-        entries, "driver_id", ["year", "round"], ["race_id", "result_id"], seq="1", **amounts
-    )
+def along_career(entries: DataFrame, *columns: str, **amounts: str) -> DataFrame:
+    """Number each driver's entries in `seq`, keeping `columns` and summing `amounts` so far."""
+    needed = entries.select("driver_id", *CAREER_ORDER, *columns)
+    return running_totals(needed, "driver_id", CAREER_ORDER, seq="1", **amounts)
 
 
 def race_timeline(entries: DataFrame) -> DataFrame:
     """Every entry with its number in the driver's career. Points leave out sprints."""
-    return along_career(entries).select(
-        "driver_id",
-        "seq",
-        "result_id",
-        "year",
-        "round",
-        "race",
-        "grid",
-        "finish",
-        "points",
-        "status",
-        "classified",
-    )
+    shown = ("race", "grid", "finish", "points", "status", "classified")
+    numbered = along_career(entries, *shown)
+    return numbered.select("driver_id", "seq", "result_id", "year", "round", *shown)
 
 
 def rolling_form(entries: DataFrame, width: int) -> DataFrame:
     """Points, retirements and mean finish over each entry and the `width - 1` before it."""
     recent = trailing_windows(
-        along_career(entries),
+        along_career(entries, "points", "finish", "classified"),
         "driver_id",
         width,
         n="count(*)",
@@ -71,7 +59,7 @@ def longest_streaks(entries: DataFrame) -> DataFrame:
     )
     longest = "max_by(struct(length, first_result_id, last_result_id), struct(length, -run))"
     return (
-        along_career(entries, **failures)
+        along_career(entries, "finish", "classified", **failures)
         .selectExpr(
             "driver_id", "seq", "result_id", f"stack({len(STREAK_KINDS)}, {runs}) AS (kind, run)"
         )
@@ -93,5 +81,5 @@ def longest_streaks(entries: DataFrame) -> DataFrame:
 def comebacks(entries: DataFrame, k: int) -> DataFrame:
     """Each driver's `k` biggest climbs from grid to finish. A climb need not be positive."""
     climbs = entries.where("gain IS NOT NULL")
-    best = top_per_group(climbs, "driver_id", "gain DESC, year, round, race_id, result_id", k)
+    best = top_per_group(climbs, "driver_id", f"gain DESC, {listed(CAREER_ORDER)}", k)
     return best.select("driver_id", "place", "result_id", "year", "race", "grid", "finish", "gain")

@@ -11,7 +11,6 @@ from lapledger.operators.lookups import in_scope, with_calendar
 from lapledger.plans.definitions import DISTINCT_LAPS, ENTRIES, NAMES, PIT_LAPS, half_even
 from lapledger.settings import DEFAULTS, Settings
 from lapledger.sources.archive import Archive
-from lapledger.sources.workspace import materialize
 
 
 def scoped_laps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -129,7 +128,7 @@ def _pool(archive: Archive, settings: Settings) -> DataFrame:
 
 def overtake_pool(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each season's regular starters ranked by places gained, with ratio and mean grid slot."""
-    pool = materialize(_pool(Archive.from_parquet(spark, data_dir), settings))
+    pool = _pool(Archive.from_parquet(spark, data_dir), settings)
     return overtakes.ranked_by_gain(pool).select(
         *SEASON, "gained", "lost", "starts", "ratio", "avg_grid", "place", "pool"
     )
@@ -153,7 +152,7 @@ def overtakes_by_volume(
 ) -> DataFrame:
     """Each season's biggest gainers of places on track, always showing the focus driver."""
     archive = Archive.from_parquet(spark, data_dir)
-    ranked = overtakes.ranked_by_gain(materialize(_pool(archive, settings)))
+    ranked = overtakes.ranked_by_gain(_pool(archive, settings))
     return overtakes.leaders_by_volume(ranked, archive.drivers, settings)
 
 

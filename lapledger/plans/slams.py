@@ -10,7 +10,6 @@ from lapledger.operators.lookups import with_calendar
 from lapledger.plans.definitions import ENTRIES, NAMES
 from lapledger.settings import DEFAULTS, Settings
 from lapledger.sources.archive import Archive
-from lapledger.sources.workspace import materialize
 
 
 def _race_records(spark: SparkSession, data_dir: str, since: int) -> DataFrame:
@@ -121,7 +120,7 @@ def driver_slams(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     """Every driver's grand slams in date order."""
     archive = Archive.from_parquet(spark, data_dir)
     sweeps = slams.clean_sweeps(race_entries(archive), archive.lap_times, settings)
-    return slams.driver_slams(materialize(sweeps))
+    return slams.driver_slams(sweeps)
 
 
 DRIVER_SLAMS_SQL = f"""

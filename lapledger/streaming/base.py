@@ -5,7 +5,8 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lapledger.session import borrowed_defaults
@@ -33,6 +34,15 @@ def read_feed(
     return reader.parquet(folder)
 
 
+def race_range(rows: DataFrame) -> Column:
+    """A filter to the range of race ids in `rows`.
+
+    Its bounds are literals, so a scan of stored history skips the files of races long over.
+    """
+    low, high = rows.agg(F.min("race_id"), F.max("race_id")).first()
+    return F.col("race_id").between(low, high)
+
+
 class LiveJob(ABC):
     """Follows one or two feeds and keeps a table in `folder` current, along with its progress.
 

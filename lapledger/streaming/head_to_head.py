@@ -11,7 +11,7 @@ from lapledger.keys import SEASON, TEAM
 from lapledger.operators.qualifying import qualifying_rows
 from lapledger.operators.teammates import head_to_head, seat_places
 from lapledger.sources.batch_tables import AppendTable, UpsertTable
-from lapledger.streaming.base import LiveJob
+from lapledger.streaming.base import LiveJob, race_range
 
 
 class LiveHeadToHead(LiveJob):
@@ -43,7 +43,8 @@ class LiveHeadToHead(LiveJob):
 
     def store(self, updates: DataFrame, batch: int) -> None:
         arrived = self.places.write(seat_places(updates), batch)
-        waiting = self.places.read(before=batch).join(arrived, TEAM, "left_semi")
+        nearby = self.places.read(before=batch).where(race_range(arrived))
+        waiting = nearby.join(arrived, TEAM, "left_semi")
         with_batch = head_to_head(waiting.unionByName(arrived)).selectExpr("*", "true AS touched")
         without = head_to_head(waiting).selectExpr(*SEASON, "-h2h_n", "-h2h_won", "true")
         so_far = self.totals.read(before=batch).join(arrived, "year", "left_semi")

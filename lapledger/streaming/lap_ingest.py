@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lapledger.functions import named
 from lapledger.keys import LAP
@@ -13,7 +12,7 @@ from lapledger.operators.repeats import HAS_REPEATS, WORD, bitmaps, with_bits
 from lapledger.sources.batch_tables import AppendTable
 from lapledger.sources.schemas import schema_of
 from lapledger.sources.workspace import join_side
-from lapledger.streaming.base import LiveJob
+from lapledger.streaming.base import LiveJob, race_range
 
 
 class LapIngest(LiveJob):
@@ -55,12 +54,9 @@ class LapIngest(LiveJob):
 
     def _suspects(self, arrived: DataFrame, batch: int) -> DataFrame:
         """The `arrived` words that repeat a lap, with the laps `held` from earlier batches."""
-        extent = named(low="min(race_id)", high="max(race_id)", words="count(*)")
-        low, high, words = arrived.agg(*extent).first()
         held = (
             self.index.read(before=batch)
-            # As literals, the bounds let the scan skip the files of races that are long over.
-            .where(F.col("race_id").between(low, high))
+            .where(race_range(arrived))
             .groupBy(*WORD)
             .agg(*named(held="bit_or(seen)"))
         )
@@ -69,7 +65,7 @@ class LapIngest(LiveJob):
             .where(f"{HAS_REPEATS} OR seen & held != 0")
             .selectExpr(*WORD, "coalesce(held, 0) AS held")
         )
-        return join_side(suspects, words)
+        return join_side(suspects, arrived.count())
 
     def current(self) -> DataFrame:
         """One row per race with what has been written for it, and where."""

@@ -11,7 +11,7 @@ from lapledger.keys import CAR
 from lapledger.operators.lookups import with_calendar
 from lapledger.operators.slams import car_lap_records, race_lap_records
 from lapledger.sources.batch_tables import UpsertTable
-from lapledger.streaming.base import LiveJob
+from lapledger.streaming.base import LiveJob, race_range
 
 
 class SlamWatch(LiveJob):
@@ -46,7 +46,8 @@ class SlamWatch(LiveJob):
 
     def store(self, updates: DataFrame, batch: int) -> None:
         touched = self.cars.write(updates, batch)
-        records = race_lap_records(self.cars.read().join(touched, "race_id", "left_semi"))
+        nearby = self.cars.read().where(race_range(touched))
+        records = race_lap_records(nearby.join(touched, "race_id", "left_semi"))
         on_course = (
             f"n_laps >= {self.settings.slam_min_laps}"
             " AND array_contains(led_throughout, fastest.driver_id)"

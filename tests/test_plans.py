@@ -43,9 +43,12 @@ def test_plan_matches_sql_on_an_empty_archive(result_of, empty_dir, name):
     assert_matches_sql(result_of(name, empty_dir), PLAIN_SQL[name], empty_dir)
 
 
-@pytest.mark.parametrize("name", ["season_table", "slam_leaders", "driver_profiles"])
-def test_plan_matches_sql_when_no_table_is_small_enough_to_broadcast(spark, sample_dir, name):
+@pytest.mark.parametrize(
+    "name", ["season_table", "slam_leaders", "driver_streaks", "rolling_form", "overtake_pool"]
+)
+def test_plan_matches_sql_when_planned_as_for_a_large_archive(spark, sample_dir, name):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
     assert_matches_sql(PLANS[name](session, sample_dir), PLAIN_SQL[name], sample_dir)

@@ -5,7 +5,10 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pytest
+
 from lapledger.operators.sequences import (
+    in_blocks,
     repeat_rows,
     running_totals,
     top_per_group,
@@ -14,17 +17,33 @@ from lapledger.operators.sequences import (
 from tests.comparing import frame_of, rows_of
 
 
-def test_running_totals_carry_across_blocks(spark):
+@pytest.fixture
+def unmerged(spark):
+    """A session that keeps small shuffle partitions apart, as large ones would be."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
+def test_blocks_split_a_key_that_holds_most_rows(unmerged):
+    rows = unmerged.range(8000).selectExpr("least(id, 100) AS owner", "id")
+
+    sizes = in_blocks(rows, "owner", "id").groupBy("block").count()
+
+    assert max(rows_of(sizes, "count")) < (2000,)
+
+
+def test_running_totals_carry_across_blocks(unmerged):
     rng = random.Random(1)
     rows = [(rng.choice("aaab"), rng.randint(-3, 3), n, rng.randint(-5, 5)) for n in range(200)]
     expected, seq, total = [], Counter(), Counter()
-    for owner, block, n, amount in sorted(rows):
+    for owner, level, n, amount in sorted(rows):
         seq[owner] += 1
         total[owner] += amount
-        expected.append((owner, block, n, amount, seq[owner], total[owner]))
+        expected.append((owner, level, n, amount, seq[owner], total[owner]))
 
-    frame = frame_of(spark, "owner string, block int, n int, amount int", rows)
-    totals = running_totals(frame, "owner", ["block"], ["n"], seq="1", total="amount")
+    frame = frame_of(unmerged, "owner string, level int, n int, amount int", rows)
+    totals = running_totals(frame, "owner", ["level", "n"], seq="1", total="amount")
 
     assert rows_of(totals) == expected
 
