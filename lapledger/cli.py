@@ -9,7 +9,8 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 from lapledger import streaming
 from lapledger.jobs.load import load_archive
@@ -54,7 +55,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error(str(error))
     try:
         args.action(start_session(), args, settings)
-    except SourceError as error:
+    except (SourceError, AnalysisException) as error:
         print(error, file=sys.stderr)
         return 1
     return 0
@@ -95,7 +96,7 @@ def _run(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> N
     result = plan(spark, _archive_folder(spark, args.data), **taken)
     if args.output and "output" not in taken:
         result = versions.publish_table(result, args.output)
-    result.show(args.rows)
+    _show(result, args.rows)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace, _: Settings) -> None:
@@ -115,7 +116,12 @@ def _follow(spark: SparkSession, args: argparse.Namespace, settings: Settings) -
     archive = Archive.from_parquet(spark, _archive_folder(spark, args.data)).replace(**feeds)
     job = job_type(spark, archive, args.output, settings)
     job.start(args.every).awaitTermination()
-    job.current().show()
+    _show(job.current(), args.rows)
+
+
+def _show(result: DataFrame, rows: int) -> None:
+    # Results lead with their keys or their rank.
+    result.orderBy(*result.columns[:3]).show(rows)
 
 
 def _archive_folder(spark: SparkSession, folder: str) -> str:
@@ -144,13 +150,14 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "data")
     run.add_argument("plan", choices=PLANS, metavar="PLAN")
     run.add_argument("--output", help=_FOLDERS["output"])
-    run.add_argument("--rows", type=int, default=30, help="number of rows to print")
     refresh = command("refresh", _refresh, "data", "output")
     refresh.add_argument("--results", required=True, help="CSV file of new and corrected results")
     refresh.add_argument("--delivery", required=True, type=int, help="rising delivery number")
     follow = command("follow", _follow, "data", "inbox", "output")
     follow.add_argument("job", choices=LIVE_JOBS)
     follow.add_argument("--every", help='keep running, with a batch every "10 seconds" or so')
+    for options in (run, follow):
+        options.add_argument("--rows", type=int, default=30, help="number of rows to print")
     for options in (report, load):
         options.add_argument(
             "--no-line-breaks",

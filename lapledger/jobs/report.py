@@ -19,6 +19,8 @@ from lapledger.sources.workspace import materialize, temporary_folder
 
 _log = logging.getLogger(__name__)
 
+FILE_NAMES = {"indented": "report.json", "compact": "report.min.json"}
+
 _LIST = "json_array_length({})"
 _MAP = "array_size(json_object_keys({}))"
 
@@ -95,14 +97,15 @@ def publish_report(spark: SparkSession, report: Report, output: str) -> RunSumma
         "career.wins",
         "career.poles",
     ).first()
-    paths = {}
     with publishing(spark, output) as folder:
-        for form in ("indented", "compact"):
+        paths = {form: f"{folder}/{name}" for form, name in FILE_NAMES.items()}
+        for form, path in paths.items():
             # The text writer ends each row with a separator. Every piece ends in a closing brace,
             # so that brace serves as the separator and nothing is added to the JSON.
             unclosed = text.selectExpr(f"left({form}, length({form}) - 1)")
-            unclosed.write.text(f"{folder}/{form}", lineSep="}")
-            (paths[form],) = files.matching(spark, f"{folder}/{form}", "part-*")
+            unclosed.write.text(f"{folder}/_{form}", lineSep="}")
+            (written,) = files.matching(spark, f"{folder}/_{form}", "part-*")
+            files.move(spark, written, path)
     return RunSummary(**figures.asDict(), **paths)
 
 
@@ -145,7 +148,8 @@ def read_report(spark: SparkSession, output: str) -> DataFrame:
     The size of a list or map is its number of elements, and that of a number is the number itself.
     """
     schema = listed(f"{section} string" for section in _SECTION_SIZES)
-    report = spark.read.json(f"{current_build(spark, output)}/compact", schema, mode="FAILFAST")
+    path = f"{current_build(spark, output)}/{FILE_NAMES['compact']}"
+    report = spark.read.json(path, schema, mode="FAILFAST")
     rows = listed(
         f"'{section}', bigint({size.format(section)}), coalesce({section}, 'null')"
         for section, size in _SECTION_SIZES.items()

@@ -81,15 +81,15 @@ def finish_order_audit(archive: Archive) -> DataFrame:
     A positive `moved` is a promotion. For a car that ran the `full_distance`, a move points to a
     penalty after the race or to an error in one of the sources.
     """
-    last_laps = archive.lap_times.groupBy(*CAR).agg(
-        *named(last_lap="max(lap)", on_road="max_by(position, lap)")
+    last_laps = (
+        archive.lap_times.groupBy(*CAR)
+        .agg(*named(last_lap="max(lap)", on_road="max_by(position, lap)"))
+        .selectExpr("*", "max(last_lap) OVER (PARTITION BY race_id) AS n_laps")
     )
-    lengths = archive.lap_times.groupBy("race_id").agg(*named(n_laps="max(lap)"))
     return (
         race_entries(archive)
         .join(last_laps, CAR)
         .where("finish != on_road")
-        .join(lengths, "race_id")
         .select(
             "result_id",
             *CAR,

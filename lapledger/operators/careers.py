@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from lapledger.functions import listed, named, percent, rounded
 from lapledger.keys import SEASON
 from lapledger.operators.entries import measures
+from lapledger.operators.joins import widen
 from lapledger.operators.lookups import with_names
 from lapledger.settings import Settings
 
@@ -44,21 +45,17 @@ def career_totals(entries: DataFrame, sprints: DataFrame, led: DataFrame) -> Dat
     counts = ("races", "wins", "podiums", "poles", "fastest_laps")
     from_entries = (*counts, "race_points", "wins_from_pole")
     sprint_totals = sprints.groupBy("driver_id").agg(*named(sprint_points="sum(sprint_points)"))
-    return (
-        entries.groupBy(*SEASON)
-        .agg(*measures(*from_entries))
-        .join(led, SEASON, "left")
-        .groupBy("driver_id")
-        .agg(*named(**{name: f"sum({name})" for name in (*from_entries, "laps_led")}))
-        .join(sprint_totals, "driver_id", "left")
-        .selectExpr(
-            "driver_id",
-            *counts,
-            "race_points + coalesce(sprint_points, 0) AS points",
-            "coalesce(laps_led, 0) AS laps_led",
-            "wins_from_pole",
-            "wins - wins_from_pole AS wins_off_pole",
-        )
+    seasons = widen(entries.groupBy(*SEASON).agg(*measures(*from_entries)), SEASON, led)
+    totals = seasons.groupBy("driver_id").agg(
+        *named(**{name: f"sum({name})" for name in (*from_entries, "laps_led")})
+    )
+    return widen(totals, ["driver_id"], sprint_totals).selectExpr(
+        "driver_id",
+        *counts,
+        "race_points + coalesce(sprint_points, 0) AS points",
+        "coalesce(laps_led, 0) AS laps_led",
+        "wins_from_pole",
+        "wins - wins_from_pole AS wins_off_pole",
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from lapledger.functions import listed, named, ordered_list
 from lapledger.operators import careers, seasons, timeline
+from lapledger.operators.joins import widen
 from lapledger.settings import Settings
 
 # A timeline grows with the career, so it is nested in pages of about 40 MB of JSON at most.
@@ -41,14 +42,14 @@ def personal_sections(
     entered = careers.career_totals(entries, parts.sprints, parts.led)
     totals = drivers.join(entered, "driver_id", "left").fillna(0)
     table = seasons.season_table(parts, settings.start_year)
-    sections = totals.select("driver_id", *named(career=record(totals, "driver_id")))
-    for section in (
+    sections = widen(
+        totals.select("driver_id", *named(career=record(totals, "driver_id"))),
+        ["driver_id"],
         per_driver(table, "seasons", "year"),
         per_driver(timeline.comebacks(entries, settings.top_comebacks), "comebacks", "place"),
         per_driver(careers.wins_by_grid(entries), "wins_by_grid", "grid"),
         champions,
-    ):
-        sections = sections.join(section.hint("merge"), "driver_id", "left")
+    )
     return sections.select(
         "driver_id",
         "career",

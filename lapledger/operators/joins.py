@@ -1,0 +1,18 @@
+"""Putting aggregates of the same grain side by side."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+
+def widen(table: DataFrame, keys: Sequence[str], *others: DataFrame) -> DataFrame:
+    """Left-join `others`, which like `table` have one row per value of `keys`.
+
+    Such frames leave their aggregations partitioned alike, so they are merged where they lie.
+    Broadcasting one would only add a stage, and its size grows with the archive.
+    """
+    for other in others:
+        table = table.join(other.hint("merge"), list(keys), "left")
+    return table

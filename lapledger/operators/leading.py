@@ -15,7 +15,10 @@ from lapledger.sources.archive import Archive
 
 def car_laps_led(lap_times: DataFrame) -> DataFrame:
     """Lap rows in first place per car. Resent rows and joint leaders all count."""
-    return lap_times.where("position = 1").groupBy(*CAR).agg(*named(laps_led="count(*)"))
+    # A join on the driver pushes this null check into the scan. Stating it here makes all uses of
+    # the result alike, so that Spark reads the laps once for all of them.
+    leading = lap_times.where("position = 1 AND driver_id IS NOT NULL")
+    return leading.groupBy(*CAR).agg(*named(laps_led="count(*)"))
 
 
 def laps_led(archive: Archive, since: int) -> DataFrame:

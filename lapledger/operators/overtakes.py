@@ -7,11 +7,11 @@ leaving out every in-lap and out-lap. A rival's slow lap still looks like a pass
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from lapledger.functions import named, rounded
 from lapledger.keys import CAR, SEASON
 from lapledger.operators.entries import measures
+from lapledger.operators.joins import widen
 from lapledger.operators.laps import ON_TRACK, car_laps, flagged_laps, lap_steps, with_pit_laps
 from lapledger.operators.lookups import with_calendar, with_names
 from lapledger.operators.sequences import running_totals, top_per_group
@@ -43,19 +43,14 @@ def places_moved(archive: Archive, since: int) -> DataFrame:
 def overtake_pool(moved: DataFrame, entries: DataFrame, min_starts: int) -> DataFrame:
     """The regular starters of each season, with places gained per place lost and mean grid slot."""
     grids = entries.groupBy(*SEASON).agg(*measures("avg_grid"))
-    return (
-        moved.where(f"starts >= {min_starts}")
-        .selectExpr("*", "try_divide(gained, lost) AS ratio")
-        .join(grids, SEASON, "left")
-    )
+    regulars = moved.where(f"starts >= {min_starts}")
+    return widen(regulars.selectExpr("*", "try_divide(gained, lost) AS ratio"), SEASON, grids)
 
 
 def ranked_by_gain(pool: DataFrame) -> DataFrame:
     """Add each driver's `place` by places gained, and the size of the season's `pool`."""
     ranked = running_totals(pool, "year", ["-gained", "driver_id"], place="1")
-    # One row per year, however large the archive.
-    sizes = F.broadcast(ranked.groupBy("year").agg(*named(pool="count(*)")))
-    return ranked.join(sizes, "year")
+    return ranked.withColumnRenamed("final_place", "pool")
 
 
 def leaders_by_volume(ranked: DataFrame, drivers: DataFrame, settings: Settings) -> DataFrame:
@@ -96,7 +91,7 @@ def gain_breakdown(archive: Archive, since: int) -> DataFrame:
     )
     grids = archive.results.groupBy(*CAR).agg(*named(grid="min_by(nullif(grid, 0), result_id)"))
     return (
-        with_calendar(cars.join(grids, CAR, "left"), archive.races, since)
+        with_calendar(widen(cars, CAR, grids), archive.races, since)
         .groupBy(*SEASON)
         .agg(
             *named(

@@ -97,8 +97,9 @@ def teammate_race_pace(archive: Archive) -> DataFrame:
         NULL, l.milliseconds - theirs[l.lap])"""
     return (
         cars.join(pairs.where("driver_id < mate_id").hint("shuffle_hash"), CAR)
-        .join(mates, ["race_id", "mate_id"])
+        .join(mates.hint("merge"), ["race_id", "mate_id"])
         .selectExpr("*", "concat(pit_laps, mate_stops) AS stops")
+        # Only races with a shared lap remain, so the first lap of each can count the race.
         .where(f"exists(laps, l -> {gap} IS NOT NULL)")
         .selectExpr("*", "posexplode(laps) AS (nth, l)")
         .selectExpr("year", "driver_id", "mate_id", "nth", f"{gap} AS gap")

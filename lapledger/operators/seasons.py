@@ -11,6 +11,7 @@ from lapledger.functions import listed, named, percent, rounded
 from lapledger.keys import CAR, SEASON, TEAM_SEASON
 from lapledger.operators import teammates
 from lapledger.operators.entries import car_teams, measures, race_entries
+from lapledger.operators.joins import widen
 from lapledger.operators.leading import car_laps_led, laps_led, with_season_lead_laps
 from lapledger.operators.lookups import with_calendar
 from lapledger.operators.overtakes import places_moved
@@ -28,7 +29,7 @@ def season_results(entries: DataFrame) -> DataFrame:
     """Race results per season and driver. `team` names every team they drove for."""
     totals = ("races", "wins", "podiums", "poles", "dnf", "fastest_laps", "race_points")
     return (
-        entries.groupBy("driver_id", "year")
+        entries.groupBy(*SEASON)
         .agg(
             *named(team="array_join(sort_array(collect_set(team)), ' / ')"),
             *measures(*totals, "avg_grid", "avg_finish", "net_gain"),
@@ -50,7 +51,7 @@ def qualifying_seasons(archive: Archive, since: int) -> DataFrame:
     rows = qualifying_rows(archive).where(f"year >= {since}")
     gaps = teammates.same_session_gaps(teammates.fastest_teammate(rows))
     records = teammates.teammate_records(rows, archive.drivers)
-    return _side_by_season(qualifying_summary(rows), records, teammates.median_gaps(gaps))
+    return widen(qualifying_summary(rows), SEASON, records, teammates.median_gaps(gaps))
 
 
 class SeasonParts(NamedTuple):
@@ -77,7 +78,7 @@ def part_builders(archive: Archive, since: int) -> dict[str, Callable[[], DataFr
 def season_table(parts: SeasonParts, since: int) -> DataFrame:
     """Results, sprint, lap and teammate measures for every season a driver entered."""
     results = season_results(parts.entries.where(f"year >= {since}"))
-    table = _side_by_season(results, parts.sprints, parts.qualifying, parts.led, parts.moved)
+    table = widen(results, SEASON, parts.sprints, parts.qualifying, parts.led, parts.moved)
     share_led = rounded(percent("laps_led", "season_lead_laps"), 1)
     return with_season_lead_laps(table, parts.led).selectExpr(
         *SEASON,
@@ -135,9 +136,7 @@ def season_split(
     )
     extras = _summed_extras(by_range(with_calendar(_car_extras(archive), archive.races)), keys)
     return (
-        seasons.selectExpr(*SEASON, each_range)
-        .join(results, keys, "left")
-        .join(extras, keys, "left")
+        widen(seasons.selectExpr(*SEASON, each_range), keys, results, extras)
         .fillna(0, [*counts, "race_points", "sprint_points", "laps_led"])
         .selectExpr(
             *keys,
@@ -156,16 +155,14 @@ def season_trends(archive: Archive, since: int) -> DataFrame:
     Wins that fall while the head-to-head holds point to the car rather than the driver.
     """
     recent = archive.replace(races=archive.races.where(f"year >= {since}"))
+    results = race_entries(recent).groupBy(*SEASON).agg(*measures("races", "wins"))
     records = teammates.head_to_head(teammates.seat_places(qualifying_rows(recent)))
     # The window sees one row per year.
     last_year = """OVER (PARTITION BY driver_id ORDER BY year
         RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"""
     rates = named(win_pct=percent("wins", "races"), h2h_pct=percent("h2h_won", "h2h_n"))
     return (
-        race_entries(recent)
-        .groupBy(*SEASON)
-        .agg(*measures("races", "wins"))
-        .join(records, SEASON, "left")
+        widen(results, SEASON, records)
         .select(*SEASON, *rates)
         .selectExpr(
             "*",
@@ -182,26 +179,11 @@ def team_season_table(archive: Archive) -> DataFrame:
     """
     entries = race_entries(archive)
     extras = _summed_extras(car_teams(entries).join(_car_extras(archive), CAR), TEAM_SEASON)
-    return (
-        entries.groupBy(*TEAM_SEASON, "team")
-        .agg(
-            *named(entries="count(*)", drivers="count(DISTINCT driver_id)"),
-            *measures("wins", "podiums", "poles", "dnf", "race_points"),
-        )
-        .join(extras, TEAM_SEASON, "left")
-        .fillna(0, ["sprint_points", "laps_led"])
+    results = entries.groupBy(*TEAM_SEASON, "team").agg(
+        *named(entries="count(*)", drivers="count(DISTINCT driver_id)"),
+        *measures("wins", "podiums", "poles", "dnf", "race_points"),
     )
-
-
-def _side_by_season(table: DataFrame, *others: DataFrame) -> DataFrame:
-    """Left-join frames of one row per season and driver.
-
-    They leave their aggregations partitioned alike, so merging them needs neither a shuffle nor a
-    broadcast.
-    """
-    for other in others:
-        table = table.join(other.hint("merge"), SEASON, "left")
-    return table
+    return widen(results, TEAM_SEASON, extras).fillna(0, ["sprint_points", "laps_led"])
 
 
 def _car_extras(archive: Archive) -> DataFrame:

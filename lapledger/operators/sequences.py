@@ -36,22 +36,27 @@ def in_blocks(rows: DataFrame, *order: str) -> DataFrame:
 def running_totals(rows: DataFrame, group: str, order: Sequence[str], **amounts: str) -> DataFrame:
     """Add running sums of whole-number `amounts` per group, in ascending `order`.
 
+    Beside each sum, `final_<name>` is the value it ends at. An amount of "1" numbers the rows.
+
     A plain window would sort a whole group in one task. Here each block is summed by itself, and
-    only one row per block meets the rest of its group to learn what came before it. An amount of
-    "1" numbers the rows. All columns of `rows` are materialised, so pass only those needed.
+    only one row per block meets the rest of its group to learn what came before it. All columns of
+    `rows` are materialised, so pass only those needed.
     """
     rows = in_blocks(rows, group, *order)
     keys = [group, "block"]
     across_blocks = f"OVER (PARTITION BY {group} ORDER BY block {_RUNNING})"
     within_block = f"OVER (PARTITION BY {listed(keys)} ORDER BY {listed(order)} {_RUNNING})"
     carried = {f"{name}_before": f"sum({name}) {across_blocks} - {name}" for name in amounts}
+    finals = {f"final_{name}": f"sum({name}) OVER (PARTITION BY {group})" for name in amounts}
     totals = {name: f"{name}_before + sum({sql}) {within_block}" for name, sql in amounts.items()}
     offsets = (
         rows.groupBy(*keys)
         .agg(*named(**{name: f"sum({sql})" for name, sql in amounts.items()}))
-        .select(*keys, *named(**carried))
+        .select(*keys, *named(**carried, **finals))
     )
-    return rows.join(offsets, keys).select("*", *named(**totals)).drop("block", *carried)
+    # The join leaves the rows partitioned as the window needs them.
+    placed = rows.join(offsets.hint("shuffle_hash"), keys)
+    return placed.select("*", *named(**totals)).drop("block", *carried)
 
 
 def trailing_windows(

@@ -43,10 +43,10 @@ def pit_crew_pace(archive: Archive) -> DataFrame:
     Pit lanes differ in length, so only that difference carries over between races. A stop belongs
     to the team of the car's first entry, and resent stops count once.
     """
-    stops = archive.pit_stops.where("milliseconds IS NOT NULL").distinct()
-    usual = stops.groupBy("race_id").agg(*named(usual_ms="median(milliseconds)"))
     return (
-        stops.join(usual, "race_id")
+        archive.pit_stops.where("milliseconds IS NOT NULL")
+        .distinct()
+        .selectExpr("*", "median(milliseconds) OVER (PARTITION BY race_id) AS usual_ms")
         .join(car_teams(race_entries(archive)), CAR)
         .groupBy(*TEAM_SEASON)
         .agg(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from lapledger.functions import listed, named, percent
 from lapledger.keys import CAR, SEASON, TEAM
+from lapledger.operators.joins import widen
 from lapledger.operators.lookups import driver_names
 from lapledger.operators.qualifying import SESSIONS, with_seconds
 
@@ -95,14 +96,10 @@ def teammate_records(rows: DataFrame, drivers: DataFrame) -> DataFrame:
         .groupBy(*SEASON)
         .agg(*named(teammates="sort_array(collect_set(driver))"))
     )
-    return (
-        head_to_head(seat_places(rows))
-        .join(teammates, SEASON, "left")
-        .selectExpr(
-            "* EXCEPT (teammates)",
-            f"int(rint({percent('h2h_won', 'h2h_n')})) AS h2h_pct",
-            "coalesce(teammates, array()) AS teammates",
-        )
+    return widen(head_to_head(seat_places(rows)), SEASON, teammates).selectExpr(
+        "* EXCEPT (teammates)",
+        f"int(rint({percent('h2h_won', 'h2h_n')})) AS h2h_pct",
+        "coalesce(teammates, array()) AS teammates",
     )
 
 

@@ -30,6 +30,13 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path that is not in use."""
+    system, location = resolve(spark, source)
+    if exists(spark, target) or not system.rename(location, resolve(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds `path`, and the path as that file system takes it."""
     location = getattr(spark._jvm, _HADOOP_PATH)(path)

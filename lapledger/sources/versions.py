@@ -2,7 +2,7 @@
 
 Every write goes to a new `version=N/attempt=M` folder and counts only once a marker file has been
 added to it. A run that stops half-way therefore changes nothing that readers see, a rerun
-supersedes it, and no file is ever renamed or removed, which also suits object stores.
+supersedes it, and nothing published is ever moved or removed, which also suits object stores.
 """
 
 from __future__ import annotations

@@ -45,7 +45,8 @@ def test_running_totals_carry_across_blocks(unmerged):
     frame = frame_of(unmerged, "owner string, level int, n int, amount int", rows)
     totals = running_totals(frame, "owner", ["level", "n"], seq="1", total="amount")
 
-    assert rows_of(totals) == expected
+    assert rows_of(totals, *frame.columns, "seq", "total") == expected
+    assert dict(rows_of(totals, "owner", "final_total")) == total
 
 
 def test_trailing_windows_reach_into_the_block_before(spark):
