@@ -20,13 +20,16 @@ _SAME_SEAT = f"{_SAME_TEAM}, driver_id"
 
 
 def teammate_pairs(rows: DataFrame) -> DataFrame:
-    """Every qualifying row beside each row of the team's other drivers, in both directions."""
+    """Every qualifying row beside each row of the team's other drivers, in both directions.
+
+    The rows meet through the links between drivers, so those of one driver are never compared.
+    """
     mates = rows.selectExpr(
         *TEAM, "qualify_id AS mate_qualify_id", "driver_id AS mate_id", "position AS mate_position"
     )
     return (
-        rows.join(mates, TEAM)
-        .where("driver_id != mate_id")
+        rows.join(teammate_links(rows, *TEAM), [*TEAM, "driver_id"])
+        .join(mates, [*TEAM, "mate_id"])
         .selectExpr(
             "qualify_id",
             "mate_qualify_id",

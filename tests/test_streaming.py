@@ -80,6 +80,20 @@ def test_a_job_that_has_seen_nothing_has_an_empty_table(spark, empty_dir, tmp_pa
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_ingested_laps_are_laid_out_by_year_beside_the_quarantine(spark, archive_of, tmp_path):
+    fed = Fed(spark, streaming.LapIngest, archive_of(), tmp_path)
+    rows = laps([1, 1]) + laps([1], race_id=404)
+
+    fed.deliver(lap_times=2 * rows)
+    fed.deliver(lap_times=[])
+    written = fed.after(lap_times=rows)
+
+    assert rows_of(written, "outcome", "laps") == [("quarantined", 1), ("stored", 2)]
+    quarantined, stored = sorted(fed.job.laps.read().inputFiles())
+    assert "/outcome=quarantined/" in quarantined
+    assert "/outcome=stored/year=2025/" in stored
+
+
 def test_a_late_lap_revises_the_places_of_its_car(spark, archive_of, tmp_path):
     fed = Fed(spark, streaming.LivePlacesMoved, archive_of(), tmp_path)
     first, late, last = laps([5, 9, 4])
