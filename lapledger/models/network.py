@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame
 
 from lapledger.functions import named
 from lapledger.operators.teammates import teammate_links
-from lapledger.sources.workspace import join_side, materialize_measuring
+from lapledger.sources.workspace import (
+    join_side,
+    materialize,
+    materialize_measuring,
+    store,
+    temporary_folder,
+)
 
 
 def _links(results: DataFrame) -> tuple[DataFrame, int]:
@@ -30,12 +36,15 @@ def components(results: DataFrame) -> DataFrame:
     """
     links, drivers = _links(results)
     forest = links.groupBy("driver_id").agg(*named(parent="min(mate_id)"))
-    apart = True
-    while apart:
-        forest, seen = materialize_measuring(_hook(links, forest, drivers), apart="bool_or(apart)")
-        apart = seen["apart"]
+    with temporary_folder(results.sparkSession, "networks") as scratch:
+        for number in count():
+            # A checkpoint would keep Spark's estimate of the forest's size, which each pass cubes
+            # until planning is all arithmetic.
+            forest = store(_hook(links, forest, drivers), f"{scratch}/pass-{number}")
+            if forest.where("apart").isEmpty():
+                break
+        members = materialize(forest.selectExpr("driver_id", "parent AS network_id"))
 
-    members = forest.selectExpr("driver_id", "parent AS network_id")
     sizes = members.groupBy("network_id").agg(*named(network_size="count(*)"))
     degrees = links.groupBy("driver_id").agg(*named(teammates="count(*) - 1"))
     return (

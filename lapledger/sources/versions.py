@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from lapledger.sources import files
+from lapledger.sources.workspace import store
 
 # Marker files: the version stands alone, or it adds to the versions before it.
 _WHOLE = "_COMMITTED_WHOLE"
@@ -70,7 +71,5 @@ def current_build(spark: SparkSession, folder: str) -> str:
 
 def publish_table(frame: DataFrame, folder: str) -> DataFrame:
     """Publish `frame` as Parquet in place of the earlier build, and return the stored rows."""
-    spark = frame.sparkSession
-    with publishing(spark, folder) as path:
-        frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    with publishing(frame.sparkSession, folder) as path:
+        return store(frame, path)

@@ -77,17 +77,21 @@ def join_side(frame: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(frame) if rows <= BROADCAST_ROWS else frame
 
 
-def store_all(
-    spark: SparkSession, folder: str, /, **builders: Callable[[], DataFrame]
-) -> dict[str, DataFrame]:
-    """Build independent frames side by side, each as a new Parquet table in `folder`.
+def store(frame: DataFrame, path: str) -> DataFrame:
+    """Write `frame` as a new Parquet table, and return that.
 
     Unlike a checkpoint, such a table has a known size, by which Spark plans the joins that follow.
     """
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def store_all(
+    spark: SparkSession, folder: str, /, **builders: Callable[[], DataFrame]
+) -> dict[str, DataFrame]:
+    """Build independent frames side by side, and `store` each under its name in `folder`."""
 
-    def store(name: str) -> DataFrame:
-        frame = builders[name]()
-        frame.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(frame.schema).parquet(f"{folder}/{name}")
+    def build(name: str) -> DataFrame:
+        return store(builders[name](), f"{folder}/{name}")
 
-    return concurrently(spark, {name: partial(store, name) for name in builders})
+    return concurrently(spark, {name: partial(build, name) for name in builders})

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lapledger.functions import named
 from lapledger.keys import SEASON, TEAM
@@ -47,7 +48,9 @@ class LiveHeadToHead(LiveJob):
         waiting = nearby.join(arrived, TEAM, "left_semi")
         with_batch = head_to_head(waiting.unionByName(arrived)).selectExpr("*", "true AS touched")
         without = head_to_head(waiting).selectExpr(*SEASON, "-h2h_n", "-h2h_won", "true")
-        so_far = self.totals.read(before=batch).join(arrived, "year", "left_semi")
+        # One row per year, however large the batch.
+        years = F.broadcast(arrived.select("year").distinct())
+        so_far = self.totals.read(before=batch).join(years, "year", "left_semi")
         totals = (
             with_batch.union(without)
             .union(so_far.selectExpr("*", "false"))

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from lapledger import Archive, Settings
-from lapledger.models import lap_time, podium, ratings, similarity
+from lapledger.models import lap_time, network, podium, ratings, similarity
 from lapledger.plans import learning, networks
 from lapledger.plans.definitions import ENTRIES, PAIRS, QUALIFYING_TIMES
 from lapledger.sources import workspace
@@ -66,6 +66,17 @@ def test_a_long_chain_is_one_network_without_broadcasts(spark, archive_of, monke
     assert_matches_sql(found, networks.TEAMMATE_COMPONENTS_SQL, data)
 
 
+def test_passes_stay_cheap_on_a_very_long_chain(spark):
+    links = 50_000
+    results = spark.range(2 * links).selectExpr(
+        "id DIV 2 AS race_id", "1L AS constructor_id", "xxhash64((id + 1) DIV 2) AS driver_id"
+    )
+
+    sizes = network.components(results).groupBy("network_size").count()
+
+    assert rows_of(sizes) == [(links + 1, links + 1)]
+
+
 def test_distances_go_through_the_lowest_id(spark, archive_of):
     links = [(5, 3), (5, 2), (3, 1), (2, 1), (1, 4), (3, 2), (8, 9)]
     data = archive_of(
