@@ -103,7 +103,8 @@ def publish_report(spark: SparkSession, report: Report, output: str) -> RunSumma
             # The text writer ends each row with a separator. Every piece ends in a closing brace,
             # so that brace serves as the separator and nothing is added to the JSON.
             unclosed = text.selectExpr(f"left({form}, length({form}) - 1)")
-            unclosed.write.text(f"{folder}/_{form}", lineSep="}")
+            writer = unclosed.write.options(compression="none", maxRecordsPerFile=0)
+            writer.text(f"{folder}/_{form}", lineSep="}")
             (written,) = files.matching(spark, f"{folder}/_{form}", "part-*")
             files.move(spark, written, path)
     return RunSummary(**figures.asDict(), **paths)

@@ -2,7 +2,7 @@
 
 The measures are defined over pairs of rows: two different drivers, one race, one constructor.
 Only `teammate_pairs` lists those pairs. The rest first fold a driver's resent rows into one and
-then look across the team with windows, so their work stays linear in the number of rows.
+then look across the team's few *seats*, a seat being one driver in one team and race.
 """
 
 from __future__ import annotations

@@ -118,7 +118,7 @@ FROM entries JOIN last_laps USING (race_id, driver_id) WHERE finish != on_road""
 
 
 def era_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many races each source covers per season, to judge what compares across eras."""
+    """How many races each source covers per season, to show what compares across eras."""
     return audits.era_coverage(Archive.from_parquet(spark, data_dir))
 
 

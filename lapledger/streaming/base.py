@@ -37,7 +37,7 @@ def read_feed(
 def race_range(rows: DataFrame) -> Column:
     """A filter to the range of race ids in `rows`.
 
-    Its bounds are literals, so a scan of stored history skips the files of races long over.
+    Its bounds are literals, so a scan of history or of a static table skips other races' files.
     """
     low, high = rows.agg(F.min("race_id"), F.max("race_id")).first()
     return F.col("race_id").between(low, high)

@@ -41,32 +41,19 @@ class LapIngest(LiveJob):
         return self.archive.lap_times
 
     def store(self, updates: DataFrame, batch: int) -> None:
-        suspects = self._suspects(self.index.write(bitmaps(updates, "lap"), batch), batch)
+        arrived = self.index.write(bitmaps(updates, "lap"), batch)
+        nearby = race_range(arrived)
+        suspects = _suspects(arrived, self.index.read(before=batch).where(nearby))
         rows = with_bits(updates, "lap")
         checked = rows.join(suspects, WORD).where("held & bit = 0").drop("held").dropDuplicates(LAP)
         new = (
             rows.join(suspects, WORD, "left_anti")
             .unionByName(checked)
-            .join(self.archive.races, "race_id", "left")
+            .join(self.archive.races.where(nearby), "race_id", "left")
             .selectExpr("*", "if(year IS NULL, 'quarantined', 'stored') AS outcome")
         )
         self.laps.write(new, batch)
 
-    def _suspects(self, arrived: DataFrame, batch: int) -> DataFrame:
-        """The `arrived` words that repeat a lap, with the laps `held` from earlier batches."""
-        held = (
-            self.index.read(before=batch)
-            .where(race_range(arrived))
-            .groupBy(*WORD)
-            .agg(*named(held="bit_or(seen)"))
-        )
-        suspects = (
-            arrived.join(held, WORD, "left")
-            .where(f"{HAS_REPEATS} OR seen & held != 0")
-            .selectExpr(*WORD, "coalesce(held, 0) AS held")
-        )
-        return join_side(suspects, arrived.count())
-
     def current(self) -> DataFrame:
         """One row per race with what has been written for it, and where."""
         return (
@@ -83,6 +70,17 @@ class LapIngest(LiveJob):
         )
 
 
+def _suspects(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The `arrived` words that repeat a lap, with the laps `held` from the `earlier` ones."""
+    held = earlier.groupBy(*WORD).agg(*named(held="bit_or(seen)"))
+    suspects = (
+        arrived.join(held, WORD, "left")
+        .where(f"{HAS_REPEATS} OR seen & held != 0")
+        .selectExpr(*WORD, "coalesce(held, 0) AS held")
+    )
+    return join_side(suspects, arrived.count())
+
+
 # What `current` gives once every row has arrived, for DuckDB.
 INGESTED_LAPS_SQL = """
 SELECT race_id, if(year IS NULL, 'quarantined', 'stored') AS outcome, year, count(*) AS laps,

@@ -12,7 +12,7 @@ from lapledger.operators.laps import car_laps, lap_steps, with_pit_laps
 from lapledger.operators.lookups import with_calendar
 from lapledger.operators.overtakes import gained_and_lost
 from lapledger.sources.batch_tables import UpsertTable
-from lapledger.streaming.base import LiveJob
+from lapledger.streaming.base import LiveJob, race_range
 
 
 class LivePlacesMoved(LiveJob):
@@ -37,12 +37,20 @@ class LivePlacesMoved(LiveJob):
         return car_laps(self.archive.lap_times, "position")
 
     def store(self, updates: DataFrame, batch: int) -> None:
+        cars = updates.persist()
+        try:
+            self.cars.write(self._totals(cars), batch)
+        finally:
+            cars.unpersist()
+
+    def _totals(self, cars: DataFrame) -> DataFrame:
+        nearby = race_range(cars)
         totals = (
-            lap_steps(with_pit_laps(updates, self.archive.pit_stops))
+            lap_steps(with_pit_laps(cars, self.archive.pit_stops.where(nearby)))
             .groupBy(*CAR)
             .agg(*gained_and_lost(), *named(laps="count(*)", last_position="max_by(position, lap)"))
         )
-        self.cars.write(with_calendar(totals, self.archive.races, self.settings.start_year), batch)
+        return with_calendar(totals, self.archive.races.where(nearby), self.settings.start_year)
 
     def current(self) -> DataFrame:
         return self.cars.read()

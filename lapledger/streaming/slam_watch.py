@@ -17,8 +17,8 @@ from lapledger.streaming.base import LiveJob, race_range
 class SlamWatch(LiveJob):
     """Flags the races in which the holder of the fastest lap has led every lap so far.
 
-    The state is a few numbers per car. Each race that a batch touches is judged again from all its
-    cars, which withdraws a flag that a later lap disproves.
+    The state is a few numbers per car. Each race that a batch touches is worked out again from all
+    its cars, which withdraws a flag that a later lap disproves.
     """
 
     FEEDS = ("lap_times",)
@@ -46,13 +46,14 @@ class SlamWatch(LiveJob):
 
     def store(self, updates: DataFrame, batch: int) -> None:
         touched = self.cars.write(updates, batch)
-        nearby = self.cars.read().where(race_range(touched))
-        records = race_lap_records(nearby.join(touched, "race_id", "left_semi"))
+        nearby = race_range(touched)
+        cars = self.cars.read().where(nearby).join(touched, "race_id", "left_semi")
+        races = self.archive.races.where(nearby)
         on_course = (
             f"n_laps >= {self.settings.slam_min_laps}"
             " AND array_contains(led_throughout, fastest.driver_id)"
         )
-        verdicts = with_calendar(records, self.archive.races, self.settings.slam_since).select(
+        verdicts = with_calendar(race_lap_records(cars), races, self.settings.slam_since).select(
             "race_id",
             "n_laps",
             *named(
