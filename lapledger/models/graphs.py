@@ -1,0 +1,52 @@
+"""Connected components of a graph of any size."""
+
+from __future__ import annotations
+
+from itertools import count
+
+from pyspark.sql import DataFrame
+
+from lapledger.functions import named
+from lapledger.sources.workspace import materialize, store, temporary_folder
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Each `node` of the two-column `edges`, with the lowest node it can reach as its `root`.
+
+    Edges may repeat and run in either direction. A node without neighbours needs an edge to itself.
+
+    Every node points to a lower `parent`. In each pass, a node and its parent both adopt the lowest
+    grandparent among the node's neighbours (FastSV; Zhang, Azad and Hu, 2020). Chains halve as they
+    go, so the passes grow with the logarithm of a component's length.
+    """
+    both_ways = "stack(4, a, b, b, a, a, a, b, b) AS (node, neighbour)"
+    with temporary_folder(edges.sparkSession, "components") as scratch:
+        # Stored tables have a known size. A checkpoint would keep Spark's estimate of it, which
+        # each pass cubes until planning is all arithmetic.
+        links = store(edges.toDF("a", "b").selectExpr(both_ways).distinct(), f"{scratch}/links")
+        lowest = links.groupBy("node").agg(*named(parent="min(neighbour)"))
+        forest = store(lowest, f"{scratch}/start")
+        for number in count():
+            forest = store(_hook(links, forest), f"{scratch}/pass-{number}")
+            if forest.where("apart").isEmpty():
+                break
+        return materialize(forest.selectExpr("node", "parent AS root"))
+
+
+def _hook(links: DataFrame, forest: DataFrame) -> DataFrame:
+    """One pass. `apart` tells whether a link still joined nodes with different parents.
+
+    Both sides of each join have a shuffle of their own, so adaptive execution splits a hub.
+    """
+
+    def parents(of: str, called: str) -> DataFrame:
+        return forest.selectExpr(f"node AS {of}", f"parent AS {called}")
+
+    return (
+        links.join(parents("node", "own"), "node")
+        .join(parents("neighbour", "theirs"), "neighbour")
+        .join(parents("theirs", "offer"), "theirs")
+        .selectExpr("explode(array(node, own)) AS node", "own", "theirs", "offer")
+        .groupBy("node")
+        .agg(*named(parent="min(offer)", apart="bool_or(own != theirs)"))
+    )

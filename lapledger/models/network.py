@@ -8,14 +8,10 @@ from itertools import count
 from pyspark.sql import DataFrame
 
 from lapledger.functions import named
+from lapledger.models.graphs import connected_components
+from lapledger.operators.joins import with_group_totals
 from lapledger.operators.teammates import teammate_links
-from lapledger.sources.workspace import (
-    join_side,
-    materialize,
-    materialize_measuring,
-    store,
-    temporary_folder,
-)
+from lapledger.sources.workspace import join_side, materialize_measuring
 
 
 def _links(results: DataFrame) -> tuple[DataFrame, int]:
@@ -28,45 +24,15 @@ def _links(results: DataFrame) -> tuple[DataFrame, int]:
 
 
 def components(results: DataFrame) -> DataFrame:
-    """Each driver's network, named by its lowest driver id, and their number of direct teammates.
-
-    Every driver points to a `parent` with a lower id. In each pass, a driver and their parent both
-    adopt the lowest grandparent among the driver's teammates (FastSV; Zhang, Azad and Hu, 2020).
-    Chains halve as they go, so the passes grow with the logarithm of a network's length.
-    """
-    links, drivers = _links(results)
-    forest = links.groupBy("driver_id").agg(*named(parent="min(mate_id)"))
-    with temporary_folder(results.sparkSession, "networks") as scratch:
-        for number in count():
-            # A checkpoint would keep Spark's estimate of the forest's size, which each pass cubes
-            # until planning is all arithmetic.
-            forest = store(_hook(links, forest, drivers), f"{scratch}/pass-{number}")
-            if forest.where("apart").isEmpty():
-                break
-        members = materialize(forest.selectExpr("driver_id", "parent AS network_id"))
-
-    sizes = members.groupBy("network_id").agg(*named(network_size="count(*)"))
-    degrees = links.groupBy("driver_id").agg(*named(teammates="count(*) - 1"))
-    return (
-        members.join(join_side(sizes, drivers), "network_id")
-        .join(join_side(degrees, drivers), "driver_id")
-        .select("driver_id", "network_id", "network_size", "teammates")
+    """Each driver's network, named by its lowest driver id, and their number of teammates."""
+    links, _ = _links(results)
+    roots = connected_components(links.where("driver_id <= mate_id"))
+    members = with_group_totals(
+        roots.toDF("driver_id", "network_id"), ["network_id"], "driver_id", network_size="count(*)"
     )
-
-
-def _hook(links: DataFrame, forest: DataFrame, drivers: int) -> DataFrame:
-    """One pass. `apart` tells whether a link still joined drivers with different parents."""
-
-    def parents(of: str, called: str) -> DataFrame:
-        return join_side(forest.selectExpr(f"driver_id AS {of}", f"parent AS {called}"), drivers)
-
-    return (
-        links.join(parents("driver_id", "own"), "driver_id")
-        .join(parents("mate_id", "theirs"), "mate_id")
-        .join(parents("theirs", "offer"), "theirs")
-        .selectExpr("explode(array(driver_id, own)) AS driver_id", "own", "theirs", "offer")
-        .groupBy("driver_id")
-        .agg(*named(parent="min(offer)", apart="bool_or(own != theirs)"))
+    degrees = links.groupBy("driver_id").agg(*named(teammates="count(*) - 1"))
+    return members.join(degrees, "driver_id").select(
+        "driver_id", "network_id", "network_size", "teammates"
     )
 
 

@@ -1,4 +1,4 @@
-"""Putting aggregates of the same grain side by side."""
+"""Joining aggregates to each other, and back to the rows they came from."""
 
 from __future__ import annotations
 
@@ -6,6 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from lapledger.functions import named
+from lapledger.session import shuffle_partitions
+
 
 def widen(table: DataFrame, keys: Sequence[str], *others: DataFrame) -> DataFrame:
     """Left-join `others`, which like `table` have one row per value of `keys`.
@@ -16,3 +19,30 @@ def widen(table: DataFrame, keys: Sequence[str], *others: DataFrame) -> DataFram
     for other in others:
         table = table.join(other.hint("merge"), list(keys), "left")
     return table
+
+
+def salted(rows: DataFrame, spread_by: str) -> DataFrame:
+    """Add a `salt` that deals the rows of any key over all shuffle partitions.
+
+    It is a hash of `spread_by`, which should vary within a key, so a rerun task deals alike.
+    """
+    salt = f"int(pmod(xxhash64({spread_by}), {shuffle_partitions(rows.sparkSession)}))"
+    return rows.select("*", *named(salt=salt))
+
+
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], spread_by: str, **aggregates: str
+) -> DataFrame:
+    """Add to each row `aggregates` over all rows with its `keys`, which must not be null.
+
+    A window would send a whole group to one task, and so would a join to the aggregate, which
+    adaptive execution cannot split. Here the rows are `salted`, and a group's totals are copied
+    once for each salt that the group holds. `rows` is read twice.
+    """
+    rows = salted(rows, spread_by)
+    totals = (
+        rows.groupBy(*keys)
+        .agg(*named(**aggregates, salts="collect_set(salt)"))
+        .select(*keys, *aggregates, *named(salt="explode(salts)"))
+    )
+    return rows.join(totals, [*keys, "salt"]).drop("salt")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.functions import listed, named
+from lapledger.session import shuffle_partitions
 from lapledger.sources.workspace import materialize
 
 _RUNNING = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -81,10 +82,9 @@ def trailing_windows(
 def repeat_rows(rows: DataFrame, times: str, chunk_rows: int = 10_000) -> DataFrame:
     """Repeat each row as often as its positive `times` column says, spread over many tasks."""
     columns = [column for column in rows.columns if column != times]
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         rows.select("*", *named(chunk=f"explode(sequence(0L, {times} - 1, {chunk_rows}))"))
-        .repartition(partitions, *columns, "chunk")
+        .repartition(shuffle_partitions(rows.sparkSession), *columns, "chunk")
         .select("*", *named(copy=f"explode(sequence(1L, least({times} - chunk, {chunk_rows})))"))
         .select(*columns)
     )

@@ -33,6 +33,11 @@ def start_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def borrowed_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Within a block, apply those `defaults` that the session has no value for."""

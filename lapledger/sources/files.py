@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -24,10 +25,11 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file, failing if one exists already."""
+def create(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Create a small file, failing if one exists already."""
     system, location = resolve(spark, path)
-    system.create(location, False).close()
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -50,7 +50,7 @@ def writing(spark: SparkSession, folder: str, number: int, whole: bool) -> Itera
     attempt = 1 + max((int(_ATTEMPT.search(path).group(2)) for path in earlier), default=0)
     path = f"{folder}/version={number}/attempt={attempt}"
     yield path
-    files.touch(spark, f"{path}/{_WHOLE if whole else _INCREMENT}")
+    files.create(spark, f"{path}/{_WHOLE if whole else _INCREMENT}")
 
 
 @contextmanager
