@@ -1,0 +1,63 @@
+"""Turning one text into arrays, inside a task."""
+
+from __future__ import annotations
+
+import sys
+import unicodedata
+from enum import IntEnum
+from functools import cache
+
+import numpy as np
+
+# The punctuation of running prose. Any other mark counts as a symbol.
+_PROSE_MARKS = ".,;:?'\"()-–—‘’“”«»¿。、，"
+
+# 2^32 divided by the golden ratio, the usual factor of multiplicative hashing.
+_GOLDEN = np.uint32(0x9E3779B1)
+
+
+class CharKind(IntEnum):
+    """What a character is for. Letters without case count as `LOWER`."""
+
+    LOWER = 0
+    UPPER = 1
+    ACCENT = 2
+    DIGIT = 3
+    SPACE = 4
+    PUNCTUATION = 5
+    SYMBOL = 6
+
+
+def code_points(text: str) -> np.ndarray:
+    """The characters of `text` as unsigned 32-bit numbers."""
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
+def char_kinds(codes: np.ndarray) -> np.ndarray:
+    """The `CharKind` of each code point."""
+    return _kind_table().take(codes)
+
+
+def hashed_ngrams(codes: np.ndarray, lengths: range, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which of 2^`bits` buckets the n-grams of `codes` hash to, and how many fall in each."""
+    hashes, buckets = np.ones(len(codes) + 1, np.uint32), []
+    for length in range(1, lengths.stop):
+        hashes = (hashes[:-1] ^ codes[length - 1 :]) * _GOLDEN
+        if length in lengths:
+            buckets.append(hashes >> (32 - bits))
+    return np.unique(np.concatenate(buckets), return_counts=True)
+
+
+@cache
+def _kind_table() -> np.ndarray:
+    by_group = {"L": CharKind.LOWER, "M": CharKind.ACCENT, "N": CharKind.DIGIT}
+
+    def kind(character: str) -> CharKind:
+        category = unicodedata.category(character)
+        if character.isspace():
+            return CharKind.SPACE
+        return CharKind.UPPER if category == "Lu" else by_group.get(category[0], CharKind.SYMBOL)
+
+    table = np.fromiter(map(kind, map(chr, range(sys.maxunicode + 1))), np.uint8)
+    table[code_points(_PROSE_MARKS)] = CharKind.PUNCTUATION
+    return table

@@ -1,0 +1,59 @@
+"""Carrying a caller's columns through an operator, and drawing samples of bounded size."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# ASCII white space, as the inside of a character class. A word is a run of anything else.
+SPACES = r"\x20\x09-\x0D"
+
+
+def whole_text() -> Column:
+    """The `text` column, with null as empty."""
+    return F.coalesce("text", F.lit(""))
+
+
+def readable_text() -> Column:
+    """`whole_text` as Python can decode it: broken UTF-8 becomes replacement characters."""
+    return F.make_valid_utf8(whole_text())
+
+
+def wrap(rows: DataFrame, **columns: Column) -> DataFrame:
+    """The given `columns`, beside the struct `row` that holds all of the caller's.
+
+    From here on an operator can name its columns freely.
+    """
+    return rows.select(F.struct("*").alias("row"), *(c.alias(n) for n, c in columns.items()))
+
+
+def unwrap(wrapped: DataFrame, *results: str | Column) -> DataFrame:
+    """The columns inside `row`, followed by `results`, which replace those of the same name."""
+    wrapped = wrapped.select("row", *results)
+    added = wrapped.columns[1:]
+    replaced = {name.lower() for name in added}
+    own = [name for name in wrapped.schema["row"].dataType.names if name.lower() not in replaced]
+    return wrapped.select(*(F.col("row")[name].alias(name) for name in own), *added)
+
+
+def uniform_hash(*keys: str | Column) -> Column:
+    """A number in [0, 1) that looks random but depends only on `keys`."""
+    return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(2**53)
+
+
+def bounded_sample(rows: DataFrame, size: int, *keys: str | Column) -> DataFrame:
+    """At most `size` rows, chosen by a hash of `keys`, so the same on every run.
+
+    Thinning to about twice that many comes first, so that what reaches the last task does not grow
+    with the number of partitions.
+    """
+    draw = uniform_hash(*keys)
+    return rows.where(draw < 2 * size / max(rows.count(), 1)).orderBy(draw).limit(size)
+
+
+def literal_table(spark: SparkSession, rows: Iterable[tuple], *names: str) -> DataFrame:
+    """A few constant rows, at least one, as a table that executors read without Python."""
+    structs = [F.struct(*(F.lit(v).alias(n) for v, n in zip(row, names))) for row in rows]
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))

@@ -1,0 +1,80 @@
+"""The arithmetic that the small models share."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from itertools import islice
+from typing import TypeVar
+
+import numpy as np
+
+Item = TypeVar("Item")
+
+# The columns of a sparse row, and its values there.
+SparseRow = tuple[np.ndarray, np.ndarray]
+
+
+@dataclass(frozen=True)
+class SparseMatrix:
+    """A matrix given by the coordinates of its entries. Products take time in their number."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    shape: tuple[int, int]
+
+    @classmethod
+    def of(cls, rows: Sequence[SparseRow], width: int) -> SparseMatrix:
+        """Stack one or more sparse rows."""
+        columns, values = zip(*rows)
+        numbers = np.repeat(np.arange(len(rows)), [len(row) for row in columns])
+        flat_columns = np.concatenate(columns).astype(np.intp)
+        return cls(numbers, flat_columns, np.concatenate(values), (len(rows), width))
+
+    def transposed(self) -> SparseMatrix:
+        """The matrix with rows and columns swapped."""
+        return SparseMatrix(self.columns, self.rows, self.values, self.shape[::-1])
+
+    def squared(self) -> SparseMatrix:
+        """The matrix with each entry squared."""
+        return replace(self, values=self.values**2)
+
+    def __matmul__(self, dense: np.ndarray) -> np.ndarray:
+        if dense.ndim == 2:
+            return np.column_stack([self @ column for column in dense.T])
+        return np.bincount(self.rows, self.values * dense[self.columns], self.shape[0])
+
+
+def sigmoid(margins: np.ndarray) -> np.ndarray:
+    """Turn log-odds into probabilities, without overflow."""
+    return (1 + np.tanh(margins / 2)) / 2
+
+
+def unit(vectors: np.ndarray, axis: int = -1) -> np.ndarray:
+    """Scale `vectors` to length 1 along `axis`. Zero vectors stay zero."""
+    norms = np.linalg.norm(vectors, axis=axis, keepdims=True)
+    return vectors / np.where(norms > 0, norms, 1)
+
+
+def minimise(
+    parameters: Sequence[np.ndarray],
+    gradients: Callable[[], Sequence[np.ndarray]],
+    steps: int,
+    rate: float,
+) -> None:
+    """Update `parameters` in place by Adam (Kingma and Ba, 2015), at a `rate` that falls to 0."""
+    moments = [(np.zeros_like(p), np.zeros_like(p)) for p in parameters]
+    for step in range(1, steps + 1):
+        stride = rate * (1 - (step - 1) / steps) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
+        for parameter, gradient, (mean, square) in zip(parameters, gradients(), moments):
+            mean += 0.1 * (gradient - mean)
+            square += 0.001 * (gradient**2 - square)
+            parameter -= stride * mean / (np.sqrt(square) + 1e-8)
+
+
+def in_batches(items: Iterable[Item], size: int) -> Iterator[list[Item]]:
+    """Consume `items` in lists of at most `size`."""
+    remaining = iter(items)
+    while batch := list(islice(remaining, size)):
+        yield batch

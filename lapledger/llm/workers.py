@@ -1,0 +1,33 @@
+"""Making this library importable in the Python workers of the executors."""
+
+from __future__ import annotations
+
+import io
+import zipfile
+from pathlib import Path
+from threading import Lock
+
+from pyspark.sql import SparkSession
+
+import lapledger
+from lapledger.sources import files
+from lapledger.sources.workspace import scratch_folder
+
+_ARCHIVE = "lapledger.zip"
+_shipping = Lock()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send the library's source to the executors, unless it was submitted with `--py-files`."""
+    package = Path(lapledger.__file__).parent
+    with _shipping:
+        sent = any(path.endswith(f"/{_ARCHIVE}") for path in spark.sparkContext.listFiles)
+        if sent or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+            for source in package.rglob("*.py"):
+                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        path = f"{scratch_folder(spark, 'library')}/{_ARCHIVE}"
+        files.create(spark, path, content.getvalue())
+        spark.sparkContext.addPyFile(path)
