@@ -1,0 +1,40 @@
+"""Golomb coding of sorted numbers, with a power of two as the divisor (Rice's variant).
+
+The gaps between evenly scattered numbers are geometric, for which this code is close to optimal:
+about 1.5 bits a number more than the logarithm of the mean gap.
+"""
+
+from __future__ import annotations
+
+import math
+import struct
+
+import numpy as np
+
+# The count of numbers, and the bits in each remainder.
+_HEADER = struct.Struct("<IB")
+
+
+def encode(numbers: np.ndarray) -> bytes:
+    """Compress ascending, non-negative 64-bit `numbers`.
+
+    All remainders come before all unary quotients, so neither side loops over the numbers.
+    """
+    gaps = np.diff(numbers, prepend=0)
+    width = int(math.log2(max(gaps.mean(), 1))) if len(gaps) else 0
+    remainders = [(gaps >> bit & 1).astype(bool) for bit in range(width)]
+    stops = np.cumsum((gaps >> width) + 1)
+    quotients = np.zeros(stops.max(initial=0), bool)
+    quotients[stops - 1] = True
+    bits = np.packbits(np.concatenate([*remainders, quotients]))
+    return _HEADER.pack(len(gaps), width) + bits.tobytes()
+
+
+def decode(code: bytes) -> np.ndarray:
+    """The numbers that `encode` was given."""
+    count, width = _HEADER.unpack_from(code)
+    bits = np.unpackbits(np.frombuffer(code, np.uint8, offset=_HEADER.size))
+    gaps = np.diff(np.flatnonzero(bits[count * width :]), prepend=-1) - 1 << width
+    for bit, plane in enumerate(bits[: count * width].reshape(width, count)):
+        gaps |= plane.astype(np.int64) << bit
+    return np.cumsum(gaps)
