@@ -1,0 +1,61 @@
+"""A starter table of labelled URLs, for corpora that come without one.
+
+The URLs are made up from word lists. Both labels get the same shapes, endings and filler, so that
+only the topic words tell them apart. Replace the table with judged URLs of your own crawl as soon
+as there are some.
+"""
+
+from __future__ import annotations
+
+import random
+import string
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+# Topics that training corpora usually leave out: gambling, adult content, pill and loan spam,
+# advertising and tracking, link farms and piracy.
+_UNWANTED = """
+    casino poker slots roulette jackpot betting bets bookmaker lottery blackjack
+    adult porn xxx escort nude camgirls hookup erotic
+    pills viagra cialis steroids payday replica counterfeit
+    ads adserver adclick track tracker popunder affiliate clickbait
+    spam linkfarm backlinks doorway phishing malware warez keygen torrent
+""".split()
+
+# Ordinary topics.
+_WANTED = """
+    news weather science history library museum university school research journal archive wiki
+    docs manual forum recipes garden travel music cinema theatre books poetry health clinic
+    council court sports racing football cycling market finance software opensource maps
+    language physics biology energy climate family photos design crafts radio education roads
+""".split()
+
+# Words, subdomains, endings and path sections that sites of either kind use.
+_NEUTRAL = "best top free cheap online my the daily world hub zone club win farm city web".split()
+_SUBDOMAINS = ["", "", "www.", "m.", "blog.", "shop."]
+_ENDINGS = ["example.com", "example.org", "example.net", "example", "test"]
+_SECTIONS = ["", "/en", "/de", "/fr", "/es", "/page", "/post", "/2024"]
+
+
+def starter_urls(spark: SparkSession, rows: int = 4_000, seed: int = 0) -> DataFrame:
+    """A table of `url` and `blocked`, in which one URL in four is blocked."""
+    draw = random.Random(seed)
+    blocked = [number % 4 == 0 for number in range(rows)]
+    urls = [_made_up_url(draw, _UNWANTED if unwanted else _WANTED) for unwanted in blocked]
+    return spark.createDataFrame(pa.table({"url": urls, "blocked": blocked}))
+
+
+def _made_up_url(draw: random.Random, topics: list[str]) -> str:
+    def name(*topic: str) -> str:
+        letters = "".join(draw.choices(string.ascii_lowercase, k=draw.randint(3, 8)))
+        words = [*topic, draw.choice([letters, draw.choice(_NEUTRAL), draw.choice(_WANTED)])]
+        return draw.choice(["-", ""]).join(draw.sample(words, len(words)))
+
+    topic, number = draw.choice(topics), str(draw.randrange(10 ** draw.randint(1, 6)))
+    if draw.random() < 0.75:
+        site, page = name(topic), draw.choice([number, number, name()])
+    else:
+        site, page = name(), name(topic)
+    host = f"{draw.choice(_SUBDOMAINS)}{site}.{draw.choice(_ENDINGS)}"
+    return f"https://{host}{draw.choice(_SECTIONS)}/{page}{draw.choice(['', '/', '.html'])}"
