@@ -1,0 +1,139 @@
+"""Learning a partition of vector space from a sample (Dong, Indyk, Razenshteyn and Wagner, 2020).
+
+The sample's neighbour graph is cut into parts of equal size that keep many edges inside. A small
+network then learns to name the part of a vector, which extends the cut to vectors it has not seen.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+
+from lapledger.llm.learning import minimise, unit
+
+_SPECTRAL_PASSES = 40
+_REFINING_PASSES = 10
+_HIDDEN_UNITS = 128
+_BATCH_ROWS = 256
+_STEPS = 800
+
+
+@dataclass(frozen=True)
+class Router:
+    """A classifier with one hidden layer, from the direction of a vector to a partition."""
+
+    hidden: np.ndarray
+    hidden_bias: np.ndarray
+    output: np.ndarray
+    output_bias: np.ndarray
+
+    @property
+    def partitions(self) -> int:
+        """How many partitions there are."""
+        return len(self.output_bias)
+
+    def route(self, vectors: np.ndarray, probes: int) -> np.ndarray:
+        """The `probes` most probable partitions of each vector, best first."""
+        _, logits = self.forward(_directions(vectors))
+        return np.argsort(-logits, axis=1, kind="stable")[:, :probes].astype(np.int32)
+
+    def forward(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The hidden activations and the logits."""
+        active = np.maximum(inputs @ self.hidden + self.hidden_bias, 0)
+        return active, active @ self.output + self.output_bias
+
+
+def fit_router(sample: np.ndarray, partitions: int, degree: int, seed: int) -> Router:
+    """Partition the graph of each vector's `degree` nearest neighbours, and learn the parts.
+
+    The target of a vector is the mix of parts among its neighbours, since that is where a search
+    from it has to look.
+    """
+    random = np.random.default_rng(seed)
+    width = sample.shape[1]
+    layers = [
+        random.normal(0, width**-0.5, (width, _HIDDEN_UNITS)),
+        np.zeros(_HIDDEN_UNITS),
+        np.zeros((_HIDDEN_UNITS, partitions)),
+        np.zeros(partitions),
+    ]
+    router = Router(*layers)
+    if partitions == 1:
+        return router
+    graph = neighbour_graph(sample, degree)
+    parts = balanced_parts(graph, partitions, random)
+    inputs = _directions(sample)
+
+    def gradients() -> list[np.ndarray]:
+        drawn = random.integers(len(sample), size=_BATCH_ROWS)
+        active, logits = router.forward(inputs[drawn])
+        errors = np.exp(logits - logits.max(axis=1, keepdims=True))
+        errors /= errors.sum(axis=1, keepdims=True)
+        targets = (np.arange(_BATCH_ROWS)[:, None], parts[graph[drawn]])
+        np.subtract.at(errors, targets, 1 / graph.shape[1])
+        blame = errors @ router.output.T * (active > 0)
+        return [inputs[drawn].T @ blame, blame.sum(axis=0), active.T @ errors, errors.sum(axis=0)]
+
+    minimise(layers, gradients, _STEPS, rate=0.01)
+    return router
+
+
+def neighbour_graph(vectors: np.ndarray, degree: int) -> np.ndarray:
+    """For each row of `vectors`, the `degree` other rows with the largest inner product."""
+    degree = min(degree, len(vectors) - 1)
+    scaled = (vectors / np.abs(vectors).max()).astype(np.float32)
+    graph = np.empty((len(vectors), degree), np.intp)
+    for start in range(0, len(vectors), _BATCH_ROWS):
+        block = slice(start, start + _BATCH_ROWS)
+        scores = scaled[block] @ scaled.T
+        np.fill_diagonal(scores[:, block], -np.inf)
+        graph[block] = np.argpartition(scores, -degree, axis=1)[:, -degree:]
+    return graph
+
+
+def balanced_parts(graph: np.ndarray, parts: int, random: np.random.Generator) -> np.ndarray:
+    """The part of each node, by recursive bisection. Sizes differ by at most one."""
+    edges = np.stack([np.repeat(np.arange(len(graph)), graph.shape[1]), graph.ravel()])
+    return _split(np.hstack([edges, edges[::-1]]), len(graph), parts, random)
+
+
+def _split(edges: np.ndarray, nodes: int, parts: int, random: np.random.Generator) -> np.ndarray:
+    labels = np.zeros(nodes, np.intp)
+    if parts > 1:
+        half = parts // 2
+        upper = _bisect(edges, nodes, nodes * half // parts, random)
+        for side, first, count in ((~upper, 0, half), (upper, half, parts - half)):
+            inner = (np.cumsum(side) - 1)[edges[:, side[edges].all(axis=0)]]
+            labels[side] = first + _split(inner, int(side.sum()), count, random)
+    return labels
+
+
+def _bisect(edges: np.ndarray, nodes: int, lower: int, random: np.random.Generator) -> np.ndarray:
+    """Flag all but `lower` nodes, cutting few edges.
+
+    Averaging random values over neighbours leaves the slowest-mixing direction of the graph, and
+    the nodes are split by their rank along it. Then they vote on each other's side, and the same
+    split by rank restores the balance after each vote.
+    """
+    degrees = np.bincount(edges[0], minlength=nodes) + 1
+
+    def averaged(values: np.ndarray) -> np.ndarray:
+        return (values + np.bincount(edges[0], values[edges[1]], nodes)) / degrees
+
+    def by_rank(values: np.ndarray) -> np.ndarray:
+        return np.argsort(np.argsort(values, kind="stable")) >= lower
+
+    heights = random.normal(size=nodes)
+    for _ in range(_SPECTRAL_PASSES):
+        heights = unit(averaged(heights - heights.mean()))
+    upper = by_rank(heights)
+    for _ in range(_REFINING_PASSES):
+        upper = by_rank(averaged(upper.astype(float)))
+    return upper
+
+
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    """`vectors` scaled to components of about 1, however large or small they are."""
+    largest = np.abs(vectors).max(axis=1, keepdims=True)
+    return unit(vectors / np.where(largest > 0, largest, 1)) * vectors.shape[1] ** 0.5
