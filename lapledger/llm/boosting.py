@@ -1,0 +1,77 @@
+"""Gradient-boosted trees over small whole-number features, to be scored inside a task.
+
+The trees are oblivious: all nodes of a level ask the same question, so a row's leaf is a few
+comparisons read as a binary number.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+from lapledger.llm.learning import sigmoid
+
+# Every feature is a whole number below this.
+LEVELS = 32
+
+# The L2 penalty on leaf values.
+_PENALTY = 1.0
+
+
+class Tree(NamedTuple):
+    """Level i asks whether feature `features[i]` exceeds `bounds[i]`."""
+
+    features: list[int]
+    bounds: list[int]
+    leaves: np.ndarray
+
+
+def margins(trees: Sequence[Tree], x: np.ndarray) -> np.ndarray:
+    """The log-odds that `trees` give each row of `x`."""
+    total = np.zeros(len(x))
+    for tree in trees:
+        total += tree.leaves[_leaf(x, tree.features, tree.bounds)]
+    return total
+
+
+def boost(
+    x: np.ndarray, labels: np.ndarray, trees: int = 80, depth: int = 5, rate: float = 0.3
+) -> list[Tree]:
+    """Fit `trees` to the log loss, each taking a Newton step shrunk by `rate`."""
+    fitted, total = [], np.zeros(len(x))
+    for _ in range(trees):
+        chances = sigmoid(total)
+        tree = _grow(x, labels - chances, chances * (1 - chances), depth, rate)
+        total += margins([tree], x)
+        fitted.append(tree)
+    return fitted
+
+
+def _grow(
+    x: np.ndarray, residuals: np.ndarray, curvatures: np.ndarray, depth: int, rate: float
+) -> Tree:
+    width = x.shape[1]
+    cells = np.arange(width) * LEVELS + x
+    per_cell = [np.repeat(amounts, width) for amounts in (residuals, curvatures)]
+    features, bounds = [], []
+    for level in range(depth):
+        shape = (2**level, width, LEVELS)
+        places = (_leaf(x, features, bounds)[:, None] * width * LEVELS + cells).ravel()
+        pull, weight = (
+            np.bincount(places, amounts, np.prod(shape)).reshape(shape).cumsum(axis=2)
+            for amounts in per_cell
+        )
+        below = pull**2 / (weight + _PENALTY)
+        above = (pull[..., -1:] - pull) ** 2 / (weight[..., -1:] - weight + _PENALTY)
+        feature, bound = divmod(int((below + above).sum(axis=0).argmax()), LEVELS)
+        features.append(feature)
+        bounds.append(bound)
+    leaf = _leaf(x, features, bounds)
+    pull, weight = (np.bincount(leaf, amounts, 2**depth) for amounts in (residuals, curvatures))
+    return Tree(features, bounds, rate * pull / (weight + _PENALTY))
+
+
+def _leaf(x: np.ndarray, features: list[int], bounds: list[int]) -> np.ndarray:
+    return (x[:, features] > bounds) @ (1 << np.arange(len(features)))

@@ -1,0 +1,81 @@
+"""Starter training texts for the personal-data model, for corpora without annotations.
+
+Each text sets made-up personal data, or something that only looks like it, among filler words.
+Hosts and addresses come from the ranges reserved for documentation, or are random.
+"""
+
+from __future__ import annotations
+
+import random
+import re
+import string
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from lapledger.llm.pii_spans import luhn_sum
+
+# Formats by kind, and under None those of look-alikes. # is a digit, % one from 2 to 9, & a hex
+# digit, ~ a word and ! the digit that completes a Luhn checksum.
+_FORMATS = {
+    "email": "~@~.example.com|~.~#@example.org|~é~@example.de|~ñ~.##@~.example|~@~ü~.example.net"
+    "|~ [at] ~ [dot] com|~(at)~(dot)org|~ at ~ dot net|~.~ AT ~ DOT edu|~[at]example.fr"
+    "|~ @ example.com|~ (at) ~.example",
+    "ip": "192.0.2.1##|1##.%#.1##.#|%#[.]1##[.]#[.]%#|198.51.100[.]%#|2001:db8::&&&&"
+    "|2001:db8:&&&&:&&:&&&&:&&&:&:&&&&|fe80::&&&&:&&&&:&&&&:&&&&",
+    "card": "4##############!|4### #### #### ###!|52##-####-####-###!|37## ###### ####!"
+    "|34############!|4###########!|36## ###### ###!|6011.####.####.###!|55#############!",
+    "phone": "(%##) %##-####|%##-%##-####|%##.%##.####|1-%##-%##-####|+1 (%##) %##-####"
+    "|+%# %# #### ####|+%#%#########|0%# #### ####|0% ## ## ## ##|0%##/#######|0%### ######"
+    "|00%# %## #######|+%#/%##/######",
+    None: "20##-0%-1#|1#/0%/19##|2#.0%.20##|19##-20##|20## 20## 20##|1#:2#:3#|% ### ###|%#.###.###"
+    "|%##.###.###.###|%#####.##|#.#######|978-#-###-#####-#|%####-####|#.#.##|#.#.####.###"
+    "|%# %# %# %# %#|%## %## %## %##|%###############|4###############|%### #### #### ####"
+    "|1#########|1############|%#######|&&&&&&&&-&&&&-&&&&-&&&&-&&&&&&&&&&&&|&&:&&:&&:&&:&&:&&"
+    "|&&&&&&&&&&a#########f&&&&&&&&&&|~=&&&&b0#########|~ at ~.~|~ at ~.##|~ at ~ dot ~"
+    "|~@#.#.#|~@2x.png|~ @ #.##|~ at www.example.com|%#############|%##############",
+}
+
+# Numbers that are personal or not only by the words before them.
+_AMBIGUOUS = "%#########|%##-####|%## ### ###|%### ####|0%########"
+
+_LEAD_INS = {
+    "email": ["Email:", "write to", "contact"],
+    "ip": ["IP", "from host", "client address"],
+    "card": ["card", "Visa", "credit card no."],
+    "phone": ["Tel.", "call", "phone:", "mobile", "fax"],
+    None: ["order", "invoice no.", "ISBN", "version", "serial", "tracking", "total", "ref", "id"],
+}
+
+_SYMBOLS = {"#": string.digits, "%": string.digits[2:], "&": string.hexdigits[:16]}
+
+
+def starter_annotations(spark: SparkSession, rows: int = 6_000, seed: int = 0) -> DataFrame:
+    """A table of `text` and the `spans` of personal data in it."""
+    draw = random.Random(seed)
+    return spark.createDataFrame(pa.Table.from_pylist([_made_up_row(draw) for _ in range(rows)]))
+
+
+def _made_up_row(draw: random.Random) -> dict[str, object]:
+    text, spans = "", []
+    for _ in range(draw.choice([1, 1, 2])):
+        kind = draw.choice([*_FORMATS, "phone", None, None, None])
+        ambiguous = kind in ("phone", None) and draw.random() < 0.2
+        text += _filled(draw, "~ " * draw.choice([0, 2, 6, 6]))
+        if (ambiguous and kind) or draw.random() < 0.3:
+            text += f"{draw.choice(_LEAD_INS[kind])} "
+        value = _filled(draw, draw.choice((_AMBIGUOUS if ambiguous else _FORMATS[kind]).split("|")))
+        if kind:
+            spans.append({"kind": kind, "start": len(text), "end": len(text) + len(value)})
+        text += value + draw.choice([" ", " ", " ", ". ", ", ", "\n", "! ", " | "])
+    return {"text": text + _filled(draw, "~ " * draw.randint(0, 4)), "spans": spans}
+
+
+def _filled(draw: random.Random, template: str) -> str:
+    def symbol(match: re.Match[str]) -> str:
+        if match[0] == "~":
+            return "".join(draw.choices(string.ascii_lowercase, k=draw.randint(2, 8)))
+        return draw.choice(_SYMBOLS[match[0]])
+
+    value = re.sub("[#%&~]", symbol, template)
+    return value.replace("!", str(-luhn_sum(re.sub(r"\D", "", value) + "0") % 10))

@@ -1,0 +1,166 @@
+"""Where personal data may lie in one text: certain spans, candidates and their features."""
+
+from __future__ import annotations
+
+import ipaddress
+import re
+from collections.abc import Iterator
+from typing import NamedTuple
+
+from lapledger.llm.boosting import LEVELS
+
+KINDS = ("email", "ip", "card", "phone")
+
+
+class Span(NamedTuple):
+    """A stretch of a text in code points, `end` excluded."""
+
+    kind: str
+    start: int
+    end: int
+
+
+# The standard formats. So that a search takes linear time, the first consumes a local part even if
+# no domain follows, and the second does not start inside a number.
+_STANDARD = {
+    "email": re.compile(r"[A-Za-z0-9._%+-]+(?:@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?"),
+    "ip": re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}"),
+    "card": re.compile(r"[0-9](?:[ -]?[0-9])+"),
+    "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
+}
+
+# The loose formats that propose candidates.
+_DOT = r"(?:\.| ?[\[(](?:dot|\.)[\])] ?| dot )"
+_AT_DOMAIN = re.compile(rf"(?: ?@ ?| ?[\[(]at[\])] ?| at )[\w-]+(?:{_DOT}[\w-]+)+", re.IGNORECASE)
+_LOCAL_PART = re.compile(r"[\w.%+-]+\Z")
+_IPV6 = re.compile(r"(?<![\w:])(?:[0-9a-f]{0,4}:){2,7}[0-9a-f]{1,4}(?!\w)", re.IGNORECASE)
+_DIGIT_GROUP = re.compile(r"[+(]?[0-9]+")
+_NEXT_GROUP = re.compile(r"[ ().\[\]/-]{1,3}[0-9]+")
+_DIGITS = re.compile(r"[0-9]+")
+_MOST_GROUPS = 6
+
+# Cheap tests that spare most texts the searches above.
+_ANY_DIGIT = re.compile(r"[0-9]")
+_ANY_DOMAIN = re.compile(r"\.[\w\])]")
+
+# Words that announce each kind, and words that announce numbers of other kinds.
+_CUES = {
+    "email": re.compile(r"mail|contact|write|reach|correo|courriel"),
+    "ip": re.compile(r"\bip|host|server|client|address|connect"),
+    "card": re.compile(r"card|visa|amex|credit|debit|karte|carte|tarjeta"),
+    "phone": re.compile(r"phone|\bt[eé]l|call|mobile|fax|\bcell|handy|m[oó]vil"),
+}
+_OTHER_CUES = re.compile(r"order|invoice|isbn|version|serial|tracking|total|\b(?:ref|id|date)\b")
+_CONTEXT = 30
+
+# Frequent top-level domains, and the opening digits of the large card networks.
+_COMMON_DOMAINS = ("com", "org", "net", "edu", "gov", "io", "de", "fr", "es", "uk")
+_CARD_ISSUER = re.compile(r"3[0-8]|4|5[1-5]|2[2-7]|6[0245]")
+_YEAR = re.compile(r"(?:19|20)[0-9]{2}")
+
+
+def base_spans(text: str) -> list[Span]:
+    """The leftmost non-overlapping matches of each standard format that pass its check."""
+    kinds = [*KINDS[: "@" in text], *(KINDS[1:] if _ANY_DIGIT.search(text) else ())]
+    return [
+        Span(kind, *match.span())
+        for kind in kinds
+        for match in _STANDARD[kind].finditer(text)
+        if _is_standard(kind, match[0])
+    ]
+
+
+def candidates(text: str) -> Iterator[Span]:
+    """Everything that could be personal data. The spans overlap, and most are not."""
+    if _ANY_DOMAIN.search(text) or "dot" in text.lower():
+        for domain in _AT_DOMAIN.finditer(text):
+            if local := _LOCAL_PART.search(text, max(domain.start() - 64, 0), domain.start()):
+                yield Span("email", local.start(), domain.end())
+    if ":" in text:
+        yield from (Span("ip", *match.span()) for match in _IPV6.finditer(text))
+    if _ANY_DIGIT.search(text):
+        for group in _DIGIT_GROUP.finditer(text):
+            yield from _numbers_from(text, group)
+
+
+def span_features(text: str, span: Span) -> list[int]:
+    """The format of a candidate and the words around it, as small whole numbers."""
+    value = text[span.start : span.end].lower()
+    before = text[max(span.start - _CONTEXT, 0) : span.start].lower()
+    after = text[span.end : span.end + _CONTEXT].lower()
+    groups = _DIGITS.findall(value) or [""]
+    digits, lengths = "".join(groups), [len(group) for group in groups]
+    ending = re.split(r"\W", value)[-1]
+    form = [
+        *(span.kind == kind for kind in KINDS),
+        *(value.count(mark) for mark in (" ", "-", ".", "(", ")", "[", "/", ":", "@", "dot")),
+        *(len(digits), len(groups), lengths[0], lengths[-1], min(lengths), max(lengths)),
+        value.startswith("+"),
+        digits.startswith("0"),
+        _passes_luhn(digits),
+        _is_address(value.replace("[.]", ".")),
+        bool(_CARD_ISSUER.match(digits)),
+        any(map(_YEAR.fullmatch, groups)),
+        ending.isalpha(),
+        ending in _COMMON_DOMAINS,
+    ]
+    context = [
+        *(_adjoining(side) for side in (before[::-1], after)),
+        *(bool(_CUES[span.kind].search(side)) for side in (before, after)),
+        bool(_OTHER_CUES.search(before)),
+    ]
+    return [min(int(feature), LEVELS - 1) for feature in form + context]
+
+
+def luhn_sum(digits: str) -> int:
+    """The checksum of a card number. It is a multiple of ten if the number is valid."""
+    weighted = (int(digit) << place % 2 for place, digit in enumerate(reversed(digits)))
+    return sum(sum(divmod(number, 10)) for number in weighted)
+
+
+def _passes_luhn(digits: str) -> bool:
+    return luhn_sum(digits) % 10 == 0
+
+
+def _is_standard(kind: str, value: str) -> bool:
+    if kind == "email":
+        return "@" in value
+    groups = _DIGITS.findall(value)
+    if kind == "ip":
+        return all(int(group.lstrip("0")[:4] or 0) <= 255 for group in groups)
+    digits = "".join(groups)
+    if kind == "card":
+        return 16 <= len(digits) <= 19 and _passes_luhn(digits)
+    return 8 <= len(digits) <= 15
+
+
+def _numbers_from(text: str, group: re.Match[str] | None) -> Iterator[Span]:
+    """Each run of digit groups from `group` on, as every kind that has that many digits."""
+    start, digits = group.start(), 0
+    for groups in range(1, _MOST_GROUPS + 1):
+        digits += len(_DIGITS.search(group[0])[0])
+        if 7 <= digits <= 15:
+            yield Span("phone", start, group.end())
+        if 13 <= digits <= 19:
+            yield Span("card", start, group.end())
+        if groups == 4 and digits <= 12 and text.count(".", start, group.end()) == 3:
+            yield Span("ip", start, group.end())
+        if not (group := _NEXT_GROUP.match(text, group.end())):
+            return
+
+
+def _is_address(value: str) -> bool:
+    try:
+        ipaddress.ip_address(value)
+    except ValueError:
+        return False
+    return True
+
+
+def _adjoining(side: str) -> int:
+    """How tightly the text on one `side`, read outwards, clings to a span: 0 (not at all) to 3."""
+    if side[:1].isalnum():
+        return 3
+    if _NEXT_GROUP.match(side):
+        return 1 if side[0] == " " else 2
+    return 0
