@@ -1,0 +1,136 @@
+"""The licence wordings that a scan looks for by default, under their SPDX identifiers."""
+
+from __future__ import annotations
+
+# Stands for a notice that grants nothing. SPDX has no identifier for it.
+ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+
+# The ways in which a one-line notice begins, and the names by which it calls each licence.
+_NOTICE_OPENINGS = (
+    "Licensed under",
+    "Released under",
+    "Distributed under",
+    "This work is licensed under",
+    "This project is licensed under",
+)
+_NAMES = {
+    "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
+    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache 2.0 License"],
+    "BSD-2-Clause": ["the BSD 2-Clause License"],
+    "BSD-3-Clause": ["the BSD 3-Clause License"],
+    "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
+    "CC-BY-NC-4.0": [
+        "CC BY-NC 4.0",
+        "a Creative Commons Attribution-NonCommercial 4.0 International License",
+    ],
+    "CC-BY-NC-ND-4.0": [
+        "CC BY-NC-ND 4.0",
+        "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+    ],
+    "CC-BY-NC-SA-4.0": [
+        "CC BY-NC-SA 4.0",
+        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    ],
+    "CC-BY-ND-4.0": [
+        "CC BY-ND 4.0",
+        "a Creative Commons Attribution-NoDerivatives 4.0 International License",
+    ],
+    "CC-BY-SA-4.0": [
+        "CC BY-SA 4.0",
+        "a Creative Commons Attribution-ShareAlike 4.0 International License",
+    ],
+    "CC0-1.0": ["CC0 1.0 Universal"],
+    "GPL-2.0": ["the GNU General Public License, version 2"],
+    "GPL-3.0": ["the GNU General Public License, version 3"],
+    "ISC": ["the ISC License"],
+    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
+    "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
+    "MIT": ["the MIT License"],
+    "MPL-2.0": ["the Mozilla Public License, version 2.0"],
+}
+
+# The first paragraph of the file header that the GNU licences prescribe.
+_GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the
+terms of the GNU {} Public License as published by the Free Software Foundation, either version {}
+of the License, or (at your option) any later version."""
+
+# The two conditions that the BSD licences share, the third one, and their disclaimer.
+_BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions
+and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions
+and the following disclaimer in the documentation and/or other materials provided with the
+distribution."""
+_BSD_THIRD_CONDITION = """3. Neither the name of the copyright holder nor the names of its
+contributors may be used to endorse or promote products derived from this software without specific
+prior written permission."""
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
+ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT
+HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE)
+ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH
+DAMAGE."""
+
+# The grant of the MIT licence, and the rest of its text.
+_MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
+software and associated documentation files (the "Software"), to deal in the Software without
+restriction, including without limitation the rights to use, copy, modify, merge, publish,
+distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
+Software is furnished to do so, subject to the following conditions:"""
+_MIT_TERMS = """The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES
+OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
+CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+
+# The first paragraph of the Apache file header, and the rest of it.
+_APACHE_GRANT = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
+this file except in compliance with the License. You may obtain a copy of the License at"""
+_APACHE_TERMS = """http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software distributed under the License is
+distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or
+implied. See the License for the specific language governing permissions and limitations under the
+License."""
+
+# The granting paragraphs of three more licences.
+_ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose
+with or without fee is hereby granted, provided that the above copyright notice and this permission
+notice appear in all copies."""
+_MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License,
+v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
+https://mozilla.org/MPL/2.0/."""
+_UNLICENSE_GRANT = "This is free and unencumbered software released into the public domain."
+
+# Pairs of a licence and one of its wordings.
+TEMPLATES: tuple[tuple[str, str], ...] = (
+    *(
+        (licence, f"{opening} {name}.")
+        for licence, names in _NAMES.items()
+        for name in names
+        for opening in _NOTICE_OPENINGS
+    ),
+    ("AGPL-3.0", _GNU_HEADER.format("Affero General", "3")),
+    ("Apache-2.0", _APACHE_GRANT),
+    ("Apache-2.0", f"{_APACHE_GRANT}\n\n{_APACHE_TERMS}"),
+    ("BSD-2-Clause", f"{_BSD_CONDITIONS}\n\n{_BSD_DISCLAIMER}"),
+    ("BSD-3-Clause", f"{_BSD_CONDITIONS}\n{_BSD_THIRD_CONDITION}\n\n{_BSD_DISCLAIMER}"),
+    ("BSD-3-Clause", _BSD_THIRD_CONDITION),
+    ("GPL-2.0", _GNU_HEADER.format("General", "2")),
+    ("GPL-3.0", _GNU_HEADER.format("General", "3")),
+    ("ISC", _ISC_GRANT),
+    ("LGPL-2.1", _GNU_HEADER.format("Lesser General", "2.1")),
+    ("LGPL-3.0", _GNU_HEADER.format("Lesser General", "3")),
+    ("MIT", _MIT_GRANT),
+    ("MIT", f"{_MIT_GRANT}\n\n{_MIT_TERMS}"),
+    ("MPL-2.0", _MPL_HEADER),
+    ("Unlicense", _UNLICENSE_GRANT),
+    (ALL_RIGHTS_RESERVED, "All rights reserved."),
+)
