@@ -1,0 +1,105 @@
+"""Fuzzy hash keys for 64-bit fingerprints, from the (23, 12) Golay code.
+
+The code is perfect: every 23-bit word lies within three bits of exactly one of 4,096 codewords.
+Decoding therefore sends similar words to the same 12-bit index, unless they lie on the two sides of
+a border. A word at a border takes the indices across it too: those of its one-bit neighbours, six
+in all with its own. Two words that differ in up to two bits have a neighbour in common, and so
+they share an index (Berkovich and El-Qawasmeh, 2000).
+
+A fingerprint is cut into three segments, and a key combines what two or three of them give. One
+index alone would put a four-thousandth of the corpus under each key.
+"""
+
+from __future__ import annotations
+
+from functools import cache
+from itertools import combinations
+
+import numpy as np
+
+MAX_DISTANCE = 8
+
+# The generator polynomial x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1.
+_GENERATOR = 0b110001110101
+_WORD_BITS, _CHECK_BITS = 23, 11
+_INDEX_BITS = _WORD_BITS - _CHECK_BITS
+
+# The lowest bit and the width of each segment. Zeros fill it up to a word.
+_SEGMENTS = ((0, 22), (22, 21), (43, 21))
+
+# How many differing bits a kind of key tolerates in each segment. None leaves the segment out.
+Layout = tuple[int | None, int | None, int | None]
+
+
+def layouts(max_distance: int) -> list[Layout]:
+    """Kinds of keys of which one fits however `max_distance` errors fall on the segments."""
+    if not 0 <= max_distance <= MAX_DISTANCE:
+        raise ValueError(f"max_distance must be between 0 and {MAX_DISTANCE}")
+    if max_distance > 5:
+        # The best segment has at most two errors.
+        return [(2, None, None), (None, 2, None), (None, None, 2)]
+    if max_distance > 3:
+        # So has the second best.
+        return [(2, 2, None), (None, 2, 2), (2, None, 2)]
+    # A clean segment is followed by one with at most two errors, or each segment has just one.
+    clean_first: list[Layout] = [(0, 2, None), (None, 0, 2), (2, None, 0)]
+    return clean_first + [(1, 1, 1)] * (max_distance == 3)
+
+
+def fuzzy_keys(fingerprints: np.ndarray, kinds: list[Layout]) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a position in `fingerprints` and a key, as two arrays.
+
+    With the `layouts` of a distance as `kinds`, fingerprints within it always share a key. At a
+    distance of 3, each has about 48 keys of 33 to 36 bits.
+    """
+    positions, keys = [], []
+    for kind, layout in enumerate(kinds):
+        position, key = np.arange(len(fingerprints)), np.zeros(len(fingerprints), np.int64)
+        for (lowest, width), errors in zip(_SEGMENTS, layout):
+            words = fingerprints >> lowest & 2**width - 1
+            if errors == 0:
+                key = key << width | words[position]
+            elif errors:
+                indices = nearby_indices(words, errors)[position]
+                row, slot = np.nonzero(indices >= 0)
+                position, key = position[row], key[row] << _INDEX_BITS | indices[row, slot]
+        positions.append(position)
+        keys.append(key << 2 | kind)
+    return np.concatenate(positions), np.concatenate(keys)
+
+
+def nearby_indices(words: np.ndarray, errors: int) -> np.ndarray:
+    """Six slots per word, each a codeword index or -1. Words within 1 or 2 `errors` share one.
+
+    Codewords on the two sides of a border differ in seven bits, so one of them has even weight.
+    For a single error it is enough to look across the border from the odd side, which halves the
+    indices.
+    """
+    flips = np.array([0, *(1 << bit for bit in range(_WORD_BITS))])
+    near = decode(words[:, None] ^ flips)
+    if errors == 1:
+        near = np.where(np.bitwise_count(near) % 2 == 0, near, near[:, :1])
+    indices = np.sort(near >> _CHECK_BITS)
+    distinct = np.where(np.diff(indices, prepend=-1) > 0, indices, -1)
+    return np.sort(distinct)[:, -6:]
+
+
+def decode(words: np.ndarray) -> np.ndarray:
+    """The codeword nearest to each 23-bit word. Its upper 12 bits are its index."""
+    checks, errors = _tables()
+    return words ^ errors[checks[words >> _CHECK_BITS] ^ words & 2**_CHECK_BITS - 1]
+
+
+@cache
+def _tables() -> tuple[np.ndarray, np.ndarray]:
+    """The check bits of each index, and the error of up to three bits behind each syndrome."""
+
+    def remainders(words: np.ndarray) -> np.ndarray:
+        for shift in reversed(range(_INDEX_BITS)):
+            words = words ^ (words >> (_CHECK_BITS + shift) & 1) * (_GENERATOR << shift)
+        return words
+
+    bits = [1 << bit for bit in range(_WORD_BITS)]
+    errors = np.array([sum(flipped) for n in range(4) for flipped in combinations(bits, n)])
+    checks = remainders(np.arange(2**_INDEX_BITS) << _CHECK_BITS)
+    return checks, errors[np.argsort(remainders(errors))]

@@ -1,0 +1,167 @@
+"""Near duplicates: groups of documents whose SimHash fingerprints differ in few bits.
+
+Equal fingerprints are folded into one. The distinct ones meet under their Golay keys, are verified
+by their true distance, and are grouped by the links that hold. No link is missed.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from functools import partial
+from itertools import islice, repeat
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
+
+from lapledger.functions import named
+from lapledger.llm import golay
+from lapledger.llm.frames import unwrap, whole_text, wrap
+from lapledger.llm.workers import ship_library
+from lapledger.models.graphs import connected_components
+from lapledger.operators.joins import with_group_totals
+from lapledger.session import shuffle_partitions
+from lapledger.sources.workspace import materialize
+
+_SEED = 42
+_HASHES_AT_ONCE = 2**15
+
+
+def near_duplicate_groups(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
+) -> DataFrame:
+    """For each row of `docs`: its `doc_id`, its `fingerprint` and its `component_id`.
+
+    Documents are linked if their fingerprints differ in at most `max_distance` bits, and
+    `component_id` is the smallest id that a chain of links reaches. Null ids are passed over for
+    that. Texts without a word, null ones included, have fingerprint 0 and link like any other.
+    """
+    grouped = _grouped(docs, shingle_words, max_distance)
+    return grouped.selectExpr("identity.doc_id", "fingerprint", "keeper.doc_id AS component_id")
+
+
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
+) -> DataFrame:
+    """One row of `docs` for each of the `near_duplicate_groups`: that with the smallest id.
+
+    A null id counts as the largest. If several rows have the smallest, one of them stays.
+    """
+    grouped = _grouped(docs, shingle_words, max_distance)
+    keepers = grouped.where("identity = keeper").select("identity").distinct()
+    once = wrap(docs, identity=_identity()).dropDuplicates(["identity"])
+    return unwrap(once.join(keepers, "identity"))
+
+
+def simhash(text: Column, shingle_words: int) -> Column:
+    """The fingerprint of `text`, as a signed 64-bit number (Charikar, 2002).
+
+    A bit is set if it is in more than half of the XXH64 hashes of the text's shingles, repeats
+    included. Words are split at ASCII white space and have A-Z lower-cased. A text with fewer
+    words than a shingle is one shingle.
+    """
+    if shingle_words < 1:
+        raise ValueError("a shingle needs at least one word")
+
+    @F.arrow_udf("bigint")
+    def fingerprint(texts: pa.Array) -> pa.Array:
+        return pa.array([_fingerprint(cell.as_py(), shingle_words) for cell in texts], pa.int64())
+
+    return fingerprint(text.cast("binary"))
+
+
+def close_links(fingerprints: DataFrame, max_distance: int, chunk_rows: int = 1_000) -> DataFrame:
+    """Links `a`, `b` that connect all distinct `fingerprints` within `max_distance` of each other.
+
+    The fingerprints under one key are cut into chunks of about `chunk_rows`, and the pairs of
+    chunks are dealt to all tasks, so a crowded key is spread out, not capped. A task reports a
+    spanning forest of the links it verified, never all pairs.
+    """
+    ship_library(fingerprints.sparkSession)
+    tasks = shuffle_partitions(fingerprints.sparkSession)
+    with_keys = partial(_keyed, golay.layouts(max_distance))
+    keyed = fingerprints.mapInArrow(with_keys, "key bigint, member bigint")
+    # Most keys occur once, so counting them before the shuffle would gain nothing.
+    shared = materialize(keyed.repartition(tasks, "key").groupBy("key").count().where("count > 1"))
+    chunks = materialize(
+        keyed.join(shared.selectExpr("key", f"ceil(count / {chunk_rows}) AS chunks"), "key")
+        .selectExpr("*", "pmod(xxhash64(member), chunks) AS chunk")
+        .repartition("key", "chunk")
+        .groupBy("key", "chunk", "chunks")
+        .agg(*named(members="collect_list(member)"))
+    )
+    lower = chunks.selectExpr(
+        "key", "chunk AS low", "explode(sequence(chunk, chunks - 1)) AS high", "members AS lows"
+    )
+    upper = chunks.selectExpr(
+        "key", "explode(sequence(0, chunk)) AS low", "chunk AS high", "members AS highs"
+    )
+    tiles = lower.join(upper.hint("merge"), ["key", "low", "high"]).select("lows", "highs")
+    return tiles.mapInArrow(partial(_verified, max_distance), "a bigint, b bigint")
+
+
+def _identity() -> Column:
+    """Tells rows apart even where ids repeat, and sorts by id with null last."""
+    return F.struct(
+        F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("content")
+    )
+
+
+def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    ship_library(docs.sparkSession)
+    fingerprint = simhash(whole_text(), shingle_words).alias("fingerprint")
+    prints = materialize(docs.select(_identity().alias("identity"), fingerprint))
+    tasks = shuffle_partitions(docs.sparkSession)
+    distinct = prints.select("fingerprint").distinct().repartition(tasks, "fingerprint")
+    roots = connected_components(close_links(distinct, max_distance)).toDF("fingerprint", "root")
+    rooted = prints.join(roots, "fingerprint", "left").withColumn(
+        "root", F.coalesce("root", "fingerprint")
+    )
+    return with_group_totals(rooted, ["root"], spread_by="identity", keeper="min(identity)")
+
+
+def _fingerprint(text: bytes, shingle_words: int) -> int:
+    words = text.lower().split()
+    offsets = range(min(shingle_words, len(words)))
+    shingles = map(b" ".join, zip(*(islice(words, offset, None) for offset in offsets)))
+    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), "<u8")
+    votes = np.zeros(64, np.int64)
+    for start in range(0, len(hashes), _HASHES_AT_ONCE):
+        bits = np.unpackbits(hashes[start : start + _HASHES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+    return int(np.packbits(2 * votes > len(hashes)).view("<i8")[0])
+
+
+def _keyed(
+    layouts: list[golay.Layout], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        fingerprints = batch.column(0).to_numpy()
+        positions, keys = golay.fuzzy_keys(fingerprints, layouts)
+        yield pa.record_batch({"key": keys, "member": fingerprints[positions]})
+
+
+def _verified(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        forests = []
+        for tile in zip(batch["lows"], batch["highs"]):
+            lows, highs = (cell.values.to_numpy() for cell in tile)
+            distances = np.bitwise_count((lows[:, None] ^ highs).view(np.uint64))
+            low, high = np.nonzero((distances > 0) & (distances <= max_distance))
+            links = np.stack([lows[low], highs[high]])
+            forests.append(_spanning_forest(links) if len(low) > len(lows) + len(highs) else links)
+        yield pa.record_batch(list(_spanning_forest(np.hstack(forests))), ["a", "b"])
+
+
+def _spanning_forest(links: np.ndarray) -> np.ndarray:
+    """Links from each node to the lowest it can reach. Links are the columns of a 2-row array."""
+    nodes, ends = np.unique(links, return_inverse=True)
+    ends, roots = ends.reshape(links.shape), np.arange(len(nodes))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    return np.stack([nodes, nodes[roots]])[:, nodes != nodes[roots]]
