@@ -1,0 +1,95 @@
+"""Token ids of whole texts, from a `tokenizers` file, inside a task."""
+
+from __future__ import annotations
+
+import os
+import re
+from collections.abc import Sequence
+from functools import lru_cache
+from itertools import chain, filterfalse
+
+import numpy as np
+from tokenizers import Tokenizer, models, pre_tokenizers
+
+from lapledger.llm.learning import in_batches
+
+# Token ids are kept as little-endian unsigned 32-bit numbers, back to back.
+ID_TYPE = np.dtype("<u4")
+
+# Words that a worker remembers before it starts afresh: about 100 MB.
+_REMEMBERED_WORDS = 600_000
+_REMEMBERED_BYTES = 32 * 2**20
+
+_SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
+
+
+class TextEncoder:
+    """Gives the ids of `Tokenizer.encode` without special tokens added, several times faster.
+
+    Byte-level BPE never merges across the space before a word. So a text's ids are those of its
+    words, and the tokenizer need only see each distinct word once. Other tokenizers, and texts
+    that spell out an added token, are encoded whole.
+    """
+
+    def __init__(self, path: str) -> None:
+        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._by_word = _splits_at_spaces(self._tokenizer)
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary)))
+        self._known: dict[str, bytes] = {}
+        self._known_bytes = 0
+
+    def encode(self, texts: Sequence[str]) -> list[bytes]:
+        """The ids of each text, as `ID_TYPE`."""
+        if len(self._known) > _REMEMBERED_WORDS or self._known_bytes > _REMEMBERED_BYTES:
+            self._known, self._known_bytes = {}, 0
+        tails = [self._split(text) for text in texts]
+        heads = self._encode_whole([words.pop(0) for words in tails])
+        new = set(filterfalse(self._known.__contains__, chain.from_iterable(tails)))
+        for words in in_batches(new, 200):
+            self._learn(words)
+        ids_of = self._known.__getitem__
+        return [head.tobytes() + b"".join(map(ids_of, tail)) for head, tail in zip(heads, tails)]
+
+    def _split(self, text: str) -> list[str]:
+        """The start of a text, and then each word without the space before it."""
+        if self._by_word and not any(token in text for token in self._added):
+            return _SPACE_BEFORE_WORD.split(text)
+        return [text]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode `words` as one text, and cut its ids where their bytes add up to a word."""
+        (ids,) = self._encode_whole([" " + " ".join(words)])
+        word_ends = np.cumsum([len(word.encode()) + 1 for word in words])
+        last_ids = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends)
+        ends, packed = ((last_ids + 1) * ID_TYPE.itemsize).tolist(), ids.tobytes()
+        self._known.update(zip(words, [packed[a:b] for a, b in zip([0, *ends], ends)]))
+        self._known_bytes += len(packed)
+
+    def _encode_whole(self, texts: list[str]) -> list[np.ndarray]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
+
+
+@lru_cache(maxsize=1)
+def encoder_for(path: str) -> TextEncoder:
+    """The worker's encoder for a tokenizer file, kept from task to task."""
+    # Spark already runs one task per core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return TextEncoder(path)
+
+
+def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    return (
+        tokenizer.normalizer is None
+        and isinstance(splitter, pre_tokenizers.ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and isinstance(model, models.BPE)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and None not in map(tokenizer.token_to_id, splitter.alphabet())
+    )
