@@ -1,0 +1,167 @@
+"""Ready-made runs of each corpus operator, with production settings, over a folder of tables.
+
+The folder holds `documents`, `labels`, `pages` and `embeddings` as `<table>.parquet`. The results
+are reports that can be compared between runs: ids, decisions and digests rather than texts.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lapledger.functions import named
+from lapledger.llm import exact_dedup, licences, mixing, neighbours, packing, simhash
+from lapledger.llm.frames import whole_text
+from lapledger.llm.language import fit_language_model
+from lapledger.llm.pii import fit_pii_model
+from lapledger.llm.pii_examples import starter_annotations
+from lapledger.llm.pii_spans import KINDS
+from lapledger.llm.quality import QualityModel, fit_quality_model
+from lapledger.llm.url_examples import starter_urls
+from lapledger.llm.urls import ALLOW, BLOCK, Rule, fit_url_model, judge_urls
+from lapledger.sources.archive import table_path
+
+# Dealt to the sources in turn, in the order of their names.
+SOURCE_WEIGHTS = (5, 2, 1)
+MAX_EPOCHS = 3
+
+URL_RULES = (
+    Rule(ALLOW, "org", "/"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"),
+    Rule(BLOCK, "com", "/de/"),
+)
+
+NEIGHBOURS = 20
+QUERY_EVERY = 20
+
+SHINGLE_WORDS = 3
+MAX_BIT_DISTANCE = 3
+
+TOKENIZER = "byte_bpe_50k.json"
+END_ID = 2
+SEQUENCE_TOKENS = 1024
+
+
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """One table of the corpus folder."""
+    return spark.read.parquet(table_path(data_dir, table))
+
+
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether a document is in one of `folds` equal parts, by the CRC-32 of its id as text."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The classifier learned from the folder's labels, of which fold 0 of 5 is held out."""
+    labels = read_table(spark, data_dir, "labels").where(~in_fold(0, 5))
+    return fit_quality_model(read_table(spark, data_dir, "documents"), labels, ["n_chars"])
+
+
+def tokenizer_file(tokenizer_dir: str | None = None) -> str:
+    """The production tokenizer, in the given folder or else that named by `TOKENIZER_DIR`."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score and verdict, and whether its label was held out."""
+    scored = quality_model(spark, data_dir).score(read_table(spark, data_dir, "documents"))
+    return scored.select("doc_id", in_fold(0, 5).alias("held_out"), "score", "predicted")
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the copy of its text that stays, and the number of copies."""
+    marked = exact_dedup.mark_exact_duplicates(
+        read_table(spark, data_dir, "documents").select("doc_id", "text")
+    )
+    digest = F.sha2(whole_text(), 256).alias("text_sha256")
+    return marked.select("doc_id", "keep_id", "group_size", "kept", digest)
+
+
+EXACT_DUPLICATES_SQL = """
+SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+       doc_id = max(doc_id) OVER copies AS kept, sha256(coalesce(text, '')) AS text_sha256
+FROM documents WINDOW copies AS (PARTITION BY coalesce(text, ''))"""
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words taken from each document for a mix as large as the corpus."""
+    docs = read_table(spark, data_dir, "documents")
+    plan = mixing.plan_mix(docs, mixing.cycled_weights(docs, SOURCE_WEIGHTS), max_epochs=MAX_EPOCHS)
+    return plan.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's nearest language, and whether it is too far from it to be trusted.
+
+    Fold 2 of 4 is held out of the training.
+    """
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)
+    return (
+        fit_language_model(docs.where(~held_out))
+        .identify(docs)
+        .select(
+            "doc_id",
+            held_out.alias("held_out"),
+            *named(lang_pred="nearest", score="score", rejected="language != nearest"),
+        )
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block each page by its URL. The model learns from the starter table."""
+    model = fit_url_model(starter_urls(spark))
+    judged = judge_urls(read_table(spark, data_dir, "pages"), model, URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest vectors among all rows, for each row whose id is a multiple of `QUERY_EVERY`."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    asking = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return neighbours.nearest_neighbours(asking, vectors, NEIGHBOURS)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's base spans, counted by kind and digested, and all its spans as text.
+
+    The model learns from the starter annotations.
+    """
+
+    def joined(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    model = fit_pii_model(starter_annotations(spark))
+    base = "filter(spans, s -> s.base)"
+    counts = {f"n_{k}": f"bigint(size(filter({base}, s -> s.kind = '{k}')))" for k in KINDS}
+    digest = f"sha2({joined(base)}, 256)"
+    return model.find(read_table(spark, data_dir, "documents")).select(
+        "doc_id", *named(**counts, base_sha256=digest, spans=joined("spans"))
+    )
+
+
+def licence_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, comma-joined, and its closest match."""
+    found = licences.scan_licences(read_table(spark, data_dir, "documents"))
+    return found.withColumn("licences", F.array_join("licences", ","))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint in hex, and the smallest id among its near copies."""
+    docs = read_table(spark, data_dir, "documents")
+    groups = simhash.near_duplicate_groups(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a CRC of its ids."""
+    docs = read_table(spark, data_dir, "documents")
+    placed = packing.pack_documents(docs, tokenizer_file(tokenizer_dir), END_ID, SEQUENCE_TOKENS)
+    checked = placed.withColumn("token_ids", F.crc32("token_ids"))
+    return checked.withColumnRenamed("token_ids", "ids_crc32")
