@@ -5,6 +5,25 @@ from __future__ import annotations
 from dataclasses import dataclass, fields
 from typing import Any
 
+# The Spark settings that the jobs run best with. Any other session gives the same results.
+SPARK_CONF = {
+    "spark.ui.enabled": "false",
+    # Lets Spark release the checkpoints of earlier iterations of the rating and network jobs.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Splits a hot join key even where the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A report has thousands of expressions and hundreds of stages. These three keep the time that
+    # goes into building, describing and compiling them down.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No row of a feed is too late, so the live jobs never drop state. RocksDB keeps it on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Settings:

@@ -9,25 +9,39 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from lapledger.session import start_session
+from lapledger.settings import SPARK_CONF
 from tests.archives import awkward_tables, write_archive
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    conf = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    session = start_session("local[*]", conf)
+    session = (
+        SparkSession.builder.master("local[4]")
+        .config(map=SPARK_CONF)
+        .config("spark.sql.shuffle.partitions", "4")
+        .config("spark.driver.memory", "3g")
+        .config("spark.ui.showConsoleProgress", "false")
+        .getOrCreate()
+    )
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+@pytest.fixture
+def cluster_like(spark: SparkSession) -> SparkSession:
+    """A session that plans small tables as it would large ones: shuffled, and in many tasks."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample archives sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample archives")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
