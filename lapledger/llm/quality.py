@@ -7,21 +7,29 @@ than in a short one, without a parameter for every pair.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 from xxhash import xxh3_64_intdigest
 
-from lapledger.llm.features import CharKind, char_kinds, code_points
-from lapledger.llm.frames import bounded_sample, readable_text, unwrap, wrap
-from lapledger.llm.learning import SparseMatrix, SparseRow, in_batches, minimise, sigmoid
-from lapledger.llm.workers import ship_library
+from lapledger.llm.common import (
+    CharKind,
+    SparseMatrix,
+    SparseRow,
+    bounded_sample,
+    char_kinds,
+    code_points,
+    minimise,
+    ship_library,
+    sigmoid,
+)
 
 THRESHOLD = 0.3
 
@@ -37,16 +45,27 @@ _BATCH_ROWS = 128
 _STEPS = 400
 
 
-class _Features(NamedTuple):
-    words: np.ndarray
-    word_weights: np.ndarray
-    metadata: np.ndarray
-    statistics: np.ndarray
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score and verdict, and whether its label was held out.
 
+    A fifth of the ids is kept out of the training, so that the scores can be judged on them.
+    """
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+    model = fit_quality_model(documents, labels.where(~held_out), metadata=["n_chars"])
+    return score_quality(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", "predicted"
+    )
 
-_FEATURES_SCHEMA = (
-    "words array<smallint>, word_weights array<float>, metadata array<int>, statistics array<float>"
-)
+
+class TextFeatures(NamedTuple):
+    """The word buckets that a text uses, their weights, and its structure statistics."""
+
+    words: np.ndarray
+    weights: np.ndarray
+    statistics: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -87,39 +106,14 @@ class QualityModel:
     centre: np.ndarray
     spread: np.ndarray
 
-    def score(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """Add `score`, the chance of label 1, and `predicted`: 1 from `threshold` up, else 0.
-
-        Every row gets a score. An empty text has no words, and null metadata is a value like any
-        other. Nothing is shuffled.
-        """
-        predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
-        return unwrap(wrap(docs, score=self._scores(docs)), "score", predicted)
-
-    def keep(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """The rows of `docs` that score at least `threshold`."""
-        return docs.where(self._scores(docs) >= threshold)
-
-    def encode(self, features: _Features) -> SparseRow:
-        """One document's features as a row of the machine's input."""
-        deviations = (features.statistics - self.centre) / self.spread
+    def encode(self, text: TextFeatures, metadata: np.ndarray) -> SparseRow:
+        """One document as a row of the machine's input."""
+        deviations = (text.statistics - self.centre) / self.spread
         statistics = deviations.clip(-_MAX_DEVIATIONS, _MAX_DEVIATIONS)
-        columns = [features.words, features.metadata, np.arange(_WIDTH - _STATISTICS, _WIDTH)]
-        values = [features.word_weights, np.ones(len(features.metadata)), statistics]
+        columns = [text.words, metadata, np.arange(_WIDTH - _STATISTICS, _WIDTH)]
+        values = [text.weights, np.ones(len(metadata)), statistics]
         return np.concatenate(columns), np.concatenate(values)
 
-    def _scores(self, docs: DataFrame) -> Column:
-        ship_library(docs.sparkSession)
-
-        @F.arrow_udf("double")
-        def quality(texts: pa.Array, metadata: pa.Array) -> pa.Array:
-            margins = []
-            for rows in in_batches(map(self.encode, _features(texts, metadata)), _BATCH_ROWS):
-                margins.extend(self.machine.margins(SparseMatrix.of(rows, _WIDTH)))
-            return pa.array(sigmoid(np.array(margins)))
-
-        return quality(readable_text(), _metadata_buckets(docs, self.metadata))
-
 
 def fit_quality_model(
     docs: DataFrame,
@@ -135,23 +129,53 @@ def fit_quality_model(
     At most `sample_rows` labelled documents are drawn. Executors reduce each whole text to its
     features, typically 2 KB and never over 50 KB, and only those are collected.
 
-    Null labels, null ids and labels without a document are ignored, and a document with several
-    labels gets their mean. Without any label, every score is 0.5.
+    Null labels, null ids and labels without a document are ignored. A document with several labels
+    gets their mean, and of documents with one id, one is used. Without labels every score is 0.5.
     """
-    examples, targets = _labelled_sample(docs, labels, metadata, sample_rows)
-    random = np.random.default_rng(seed)
+    ship_library(docs.sparkSession)
+
+    @F.arrow_udf("words array<smallint>, weights array<float>, statistics array<float>")
+    def featurise(texts: pa.Array) -> pa.Array:
+        columns = zip(*(_text_features(text.as_py()) for text in texts))
+        return pa.StructArray.from_arrays(list(map(pa.array, columns)), TextFeatures._fields)
+
+    known = (
+        labels.where(F.col("quality").isNotNull())
+        .groupBy("doc_id")
+        .agg(F.avg("quality").alias("label"))
+        .join(docs.select("doc_id").distinct(), "doc_id")
+    )
+    texts = docs.select(
+        "doc_id",
+        F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"),
+        _metadata_buckets(docs, metadata).alias("metadata"),
+    )
+    sample = (
+        texts.join(F.broadcast(bounded_sample(known, sample_rows, "doc_id")), "doc_id")
+        .withColumn("features", featurise("text"))
+        .groupBy("doc_id", "label")
+        .agg(F.min(F.struct("features", "metadata")).alias("example"))
+        .select("doc_id", "label", "example.features.*", "example.metadata")
+        .toArrow()
+        .sort_by("doc_id")
+    )
     machine = FactorisationMachine(np.zeros(1), np.zeros(_WIDTH), np.zeros((_WIDTH, rank)))
-    if not examples:
+    if not sample.num_rows:
         return QualityModel(machine, metadata, np.zeros(_STATISTICS), np.ones(_STATISTICS))
 
-    statistics = np.array([example.statistics for example in examples])
+    cells = zip(*sample.select(TextFeatures._fields).columns)
+    features = [TextFeatures(*(cell.values.to_numpy() for cell in row)) for row in cells]
+    buckets = [cell.values.to_numpy() for cell in sample["metadata"]]
+    targets = sample["label"].to_numpy()
+    statistics = np.array([text.statistics for text in features])
     # The floor keeps a statistic that barely varies in the sample from magnifying noise.
     spread = np.maximum(statistics.std(axis=0), 0.05)
     model = QualityModel(machine, metadata, statistics.mean(axis=0), spread)
+    random = np.random.default_rng(seed)
 
     def gradients() -> list[np.ndarray]:
-        drawn = random.integers(len(examples), size=_BATCH_ROWS)
-        x = SparseMatrix.of([model.encode(examples[i]) for i in drawn], _WIDTH)
+        drawn = random.integers(len(features), size=_BATCH_ROWS)
+        x = SparseMatrix.of([model.encode(features[n], buckets[n]) for n in drawn], _WIDTH)
         return machine.gradients(x, targets[drawn], penalty)
 
     machine.factors[:] = random.normal(0, 0.01, machine.factors.shape)
@@ -159,79 +183,73 @@ def fit_quality_model(
     return model
 
 
-def _labelled_sample(
-    docs: DataFrame, labels: DataFrame, metadata: Sequence[str], size: int
-) -> tuple[list[_Features], np.ndarray]:
-    def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = map(pa.array, zip(*_features(batch["text"], batch["metadata"])))
-            yield pa.record_batch([*columns, batch["label"]], [*_Features._fields, "label"])
+def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """Add `score`, the chance of label 1, and `predicted`: 1 from `threshold` up, else 0.
+
+    Every row gets a score, and equal rows the same. A null or empty text has no words, and null
+    metadata is a value like any other. Nothing is shuffled.
+    """
+    scored = docs.withColumn("score", _score(docs, model))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
+
+def drop_low_quality(
+    docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD
+) -> DataFrame:
+    """The rows of `docs` that `score_quality` predicts as 1, with their columns unchanged."""
+    return docs.where(_score(docs, model) >= threshold)
+
+
+def _score(docs: DataFrame, model: QualityModel) -> Column:
     ship_library(docs.sparkSession)
-    known = (
-        labels.where("quality IS NOT NULL")
-        .groupBy("doc_id")
-        .agg(F.avg("quality").alias("label"))
-        .join(docs.select("doc_id").distinct(), "doc_id")
-    )
-    buckets = _metadata_buckets(docs, metadata)
-    table = (
-        docs.select("doc_id", readable_text().alias("text"), buckets.alias("metadata"))
-        .join(F.broadcast(bounded_sample(known, size, "doc_id")), "doc_id")
-        .groupBy("doc_id")
-        .agg(F.min(F.struct("text", "metadata", "label")).alias("example"))
-        .orderBy("doc_id")
-        .select("example.*")
-        .mapInArrow(featurise, f"{_FEATURES_SCHEMA}, label double")
-        .toArrow()
-    )
-    cells = zip(*table.select(_Features._fields).columns)
-    examples = [_Features(*(cell.values.to_numpy() for cell in row)) for row in cells]
-    return examples, table["label"].to_numpy()
+
+    @F.arrow_udf("double")
+    def quality(texts: pa.Array, metadata: pa.Array) -> pa.Array:
+        encoded = (
+            model.encode(_text_features(text.as_py()), buckets.values.to_numpy())
+            for text, buckets in zip(texts, metadata)
+        )
+        margins = []
+        while rows := list(islice(encoded, _BATCH_ROWS)):
+            margins.extend(model.machine.margins(SparseMatrix.of(rows, _WIDTH)))
+        return pa.array(sigmoid(np.array(margins)))
+
+    text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
+    return quality(text, _metadata_buckets(docs, model.metadata))
 
 
 def _metadata_buckets(docs: DataFrame, metadata: Sequence[str]) -> Column:
     """The feature column of each metadata value. Numbers count by their power of two."""
-
-    def bucket(name: str) -> Column:
-        value = docs[name]
+    buckets = []
+    for name in metadata:
+        value = F.col(name)
         if isinstance(docs.schema[name].dataType, NumericType):
             value = F.signum(value) * F.rint(F.log2(F.abs(value.cast("double")) + 1))
-        return F.pmod(F.xxhash64(F.lit(name), value), _METADATA_BUCKETS) + _WORD_BUCKETS
-
-    return F.array(*map(bucket, metadata)).cast("array<int>")
+        buckets.append(F.pmod(F.xxhash64(F.lit(name), value), _METADATA_BUCKETS) + _WORD_BUCKETS)
+    return F.array(*buckets).cast("array<int>")
 
 
-def _features(texts: pa.Array, metadata: pa.Array) -> Iterator[_Features]:
-    for cell, buckets in zip(texts, metadata):
-        text = cell.as_py()
-        words = np.fromiter(map(xxh3_64_intdigest, text.lower().encode().split()), np.uint64)
-        used, counts = np.unique((words % _WORD_BUCKETS).astype(np.int32), return_counts=True)
-        weights = np.sqrt(counts / max(len(words), 1), dtype=np.float32)
-        yield _Features(
-            used.astype(np.int16), weights, buckets.values.to_numpy(), _statistics(text, words)
-        )
-
+def _text_features(text: str) -> TextFeatures:
+    """Hashed word frequencies, the mix of characters, three lengths and five signs of repeats."""
+    words = np.fromiter(map(xxh3_64_intdigest, text.lower().encode().split()), np.uint64)
+    used, counts = np.unique((words % _WORD_BUCKETS).astype(np.int32), return_counts=True)
+    weights = np.sqrt(counts / max(len(words), 1), dtype=np.float32)
 
-def _statistics(text: str, words: np.ndarray) -> np.ndarray:
-    """The mix of characters, three lengths, and five measures of repetition."""
     lines = text.splitlines()
     word_count, line_count = len(words) + 1, len(lines) + 1
-    kinds = np.bincount(char_kinds(code_points(text)), minlength=len(CharKind))
+    kinds = np.bincount(char_kinds().take(code_points(text)), minlength=len(CharKind))
     uses = np.unique(words, return_counts=True)[1]
     pairs = np.sort(words[:-1] * 3 + words[1:])
-    return np.array(
-        [
-            # The added characters keep the shares of a text of one or two words near zero.
-            *(kinds / (len(text) + 20)),
-            np.log(word_count),
-            np.log1p(len(text) / word_count),
-            np.log1p(word_count / line_count),
-            (len(words) - len(uses)) / word_count,
-            (uses.max(initial=1) - 1) / word_count,
-            np.count_nonzero(words[1:] == words[:-1]) / word_count,
-            np.count_nonzero(pairs[1:] == pairs[:-1]) / word_count,
-            (len(lines) - len(set(lines))) / line_count,
-        ],
-        np.float32,
-    )
+    statistics = [
+        # The added characters keep the shares of a text of one or two words near zero.
+        *(kinds / (len(text) + 20)),
+        np.log(word_count),
+        np.log1p(len(text) / word_count),
+        np.log1p(word_count / line_count),
+        (len(words) - len(uses)) / word_count,
+        (uses.max(initial=1) - 1) / word_count,
+        np.count_nonzero(words[1:] == words[:-1]) / word_count,
+        np.count_nonzero(pairs[1:] == pairs[:-1]) / word_count,
+        (len(lines) - len(set(lines))) / line_count,
+    ]
+    return TextFeatures(used.astype(np.int16), weights, np.array(statistics, np.float32))
