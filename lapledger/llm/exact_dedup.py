@@ -13,27 +13,37 @@ once per partition however many copies share it, so a large group of copies burd
 from __future__ import annotations
 
 import math
+import struct
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructType
 
-from lapledger.llm import golomb
-from lapledger.llm.frames import unwrap, whole_text, wrap
-from lapledger.llm.workers import ship_library
-from lapledger.operators.joins import with_group_totals
-from lapledger.session import shuffle_partitions
-from lapledger.sources.workspace import materialize
+from lapledger.llm.common import ship_library
+from lapledger.storage import ensure_checkpoint_dir
 
 # The fingerprints that one sender or owner holds in memory, at 8 bytes each.
 _ROWS_PER_PEER = 4_000_000
 
-_OUTBOX_SCHEMA = "sender int, owner int, rows bigint, code binary, repeated binary"
-_REPLY_SCHEMA = "sender int, owner int, bitmap binary"
+# A Golomb code starts with its count of numbers and the bits in each remainder.
+_HEADER = struct.Struct("<IB")
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the copy of its text that stays, the number of copies and a digest."""
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    return mark_exact_duplicates(documents).select(
+        "doc_id",
+        "keep_id",
+        "group_size",
+        "kept",
+        F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"),
+    )
 
 
 def mark_exact_duplicates(docs: DataFrame, false_suspects: float = 0.001) -> DataFrame:
@@ -42,115 +52,174 @@ def mark_exact_duplicates(docs: DataFrame, false_suspects: float = 0.001) -> Dat
     Exactly one row of each group is `kept`: the one with the largest `doc_id`, which is `keep_id`.
     A null id is the smallest, and of rows that repeat the largest id one is kept. Null and empty
     texts form one group.
-
-    `false_suspects` is the share of unique texts that get shuffled for nothing. Halving it costs
-    one more bit a fingerprint, and no value of it changes the result. `docs` is read three times,
-    so store it first if it is costly to compute or differs from run to run.
     """
+    spark = docs.sparkSession
+    ensure_checkpoint_dir(spark)
     cleared, suspects = split_suspects(docs, false_suspects)
-    alone = cleared.selectExpr("row", "row.doc_id AS keep_id", "1L AS group_size", "true AS kept")
-    return unwrap(alone.unionByName(_verified(suspects)), "keep_id", "group_size", "kept")
+
+    # The serial number tells repeated rows apart. The salt deals a large group over all tasks, and
+    # the group's verdict is copied once for each salt that it holds.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    numbered = (
+        suspects.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("serial"))
+        .checkpoint()
+        .withColumn("content", F.coalesce("row.text", F.lit("")).cast("binary"))
+        .withColumn("salt", F.pmod(F.hash("serial"), tasks))
+    )
+    groups = (
+        numbered.groupBy("content")
+        .agg(
+            F.max(F.struct("row.doc_id", "serial")).alias("keeper"),
+            F.count("*").alias("group_size"),
+            F.collect_set("salt").alias("salts"),
+        )
+        .select("content", "keeper", "group_size", F.explode("salts").alias("salt"))
+    )
+    verdict = (
+        F.col("row")
+        .withField("keep_id", F.col("keeper.doc_id"))
+        .withField("group_size", F.col("group_size"))
+        .withField("kept", F.col("serial") == F.col("keeper.serial"))
+    )
+    verified = numbered.join(groups, ["content", "salt"]).select(verdict.alias("row"))
+    alone = cleared.withColumns(
+        {"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}
+    )
+    return alone.union(verified.select("row.*"))
 
 
 def drop_exact_duplicates(docs: DataFrame, false_suspects: float = 0.001) -> DataFrame:
-    """The rows of `docs` that `mark_exact_duplicates` keeps, with their columns unchanged."""
+    """The rows of `docs` that `mark_exact_duplicates` keeps, with their columns unchanged.
+
+    Each task folds its own copies of a text first, so a large group is never gathered.
+    """
     cleared, suspects = split_suspects(docs, false_suspects)
-    return unwrap(cleared.union(_verified(suspects).where("kept").select("row")))
+    keepers = suspects.groupBy(F.coalesce("text", F.lit("")).cast("binary")).agg(
+        F.max_by(F.struct("*"), F.struct("doc_id")).alias("row")
+    )
+    return cleared.union(keepers.select("row.*"))
 
 
 def split_suspects(docs: DataFrame, false_suspects: float) -> tuple[DataFrame, DataFrame]:
-    """Run the exchange. Returns the rows proven unique and the suspects, each as a struct `row`."""
+    """Run the exchange, and return the rows whose text is proven unique and the suspects.
+
+    `false_suspects` is the share of unique texts that get shuffled for nothing. Halving it costs
+    one more bit a fingerprint, and no value of it changes a result. `docs` is read three times, so
+    store it first if it is costly to compute or differs from run to run.
+    """
     if not 0 < false_suspects <= 1:
         raise ValueError("false_suspects must be above 0 and at most 1")
     spark = docs.sparkSession
+    ensure_checkpoint_dir(spark)
     ship_library(spark)
     total = docs.count()
     if not total:
-        return wrap(docs), wrap(docs)
+        return docs, docs
 
-    peers = max(shuffle_partitions(spark), math.ceil(total / _ROWS_PER_PEER))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    peers = max(tasks, math.ceil(total / _ROWS_PER_PEER))
     owned = min(math.ceil(total / false_suspects / peers), 2**62 // peers)
-    hashed = wrap(docs, fingerprint=F.pmod(F.xxhash64(whole_text()), owned * peers))
+    fingerprint = F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), owned * peers)
     # A DataFrame cannot hand a partition its replies without shuffling it. Zipping RDDs can.
-    rows = hashed.rdd.coalesce(peers)
-    outbox = materialize(rows.mapPartitionsWithIndex(partial(_send, owned)).toDF(_OUTBOX_SCHEMA))
-    inbox = (
-        outbox.select("sender", "owner", "code")
-        .repartition(peers, "owner")
+    rows = docs.select(F.struct("*"), fingerprint).rdd.coalesce(peers)
+
+    messages = spark.createDataFrame(
+        rows.mapPartitionsWithIndex(partial(_send, owned)),
+        "sender int, owner int, rows bigint, code binary, repeated binary",
+    ).checkpoint()
+    replies = (
+        messages.repartition(peers, "owner")
         .groupBy("owner")
-        .applyInArrow(_answer, _REPLY_SCHEMA)
+        .applyInArrow(_answer, messages.schema)
         .repartitionById(rows.getNumPartitions(), "sender")
     )
-    notices = outbox.rdd.glom().zip(inbox.rdd.glom()).flatMap(partial(_receive, owned))
-    notices.checkpoint()
-    notices.count()
-
-    schema = wrap(docs, suspect=F.lit(True)).schema
-    flags = rows.zip(notices).mapPartitions(_flag)
-    flagged = spark.createDataFrame(flags, schema, verifySchema=False)
-    return flagged.where("NOT suspect").select("row"), flagged.where("suspect").select("row")
+    notices = replies.rdd.mapPartitions(partial(_receive, owned))
+    flagged = spark.createDataFrame(
+        rows.zip(notices).mapPartitions(_flag),
+        StructType().add("row", docs.schema).add("unique", BooleanType()),
+        verifySchema=False,
+    )
+    return (
+        flagged.where(F.col("unique")).select("row.*"),
+        flagged.where(~F.col("unique")).select("row.*"),
+    )
 
 
 def _send(owned: int, sender: int, rows: Iterable[Row]) -> Iterator[tuple]:
-    """One message per owner. The sender also notes which fingerprints it holds more than once."""
+    """One message per owner, with a bitmap of the fingerprints that the sender holds repeatedly."""
     held = np.fromiter((fingerprint for _, fingerprint in rows), np.int64)
     fingerprints, copies = np.unique(held, return_counts=True)
     owners, starts = np.unique(fingerprints // owned, return_index=True)
     runs = zip(np.split(fingerprints % owned, starts[1:]), np.split(copies, starts[1:]))
     for owner, (run, counts) in zip(owners.tolist(), runs):
-        yield sender, owner, int(counts.sum()), golomb.encode(run), _bitmap(counts > 1)
+        repeated = np.packbits(counts > 1).tobytes()
+        yield sender, owner, int(counts.sum()), golomb_encode(run), repeated
 
 
 def _answer(messages: pa.Table) -> pa.Table:
-    """For each message to one owner, a bit per fingerprint: did another sender have it too?"""
-    runs = [golomb.decode(code) for code in messages["code"].to_pylist()]
+    """Set in each message to one owner the bits of the fingerprints that another sender has too."""
+    runs = [golomb_decode(code) for code in messages["code"].to_pylist()]
     _, which, senders = np.unique(np.concatenate(runs), return_inverse=True, return_counts=True)
     shared = np.split(senders[which] > 1, np.cumsum([len(run) for run in runs])[:-1])
-    bitmaps = pa.array([_bitmap(flags) for flags in shared])
-    return messages.select(["sender", "owner"]).append_column("bitmap", bitmaps)
-
-
-def _receive(owned: int, mail: tuple[list[Row], list[Row]]) -> Iterator[np.ndarray | None]:
-    """A sender's suspect fingerprints, then blanks, since zipping needs one element per row."""
-    sent, replies = mail
-    bitmaps = {reply.owner: reply.bitmap for reply in replies}
-    suspects = []
-    for message in sent:
-        run = golomb.decode(message.code) + message.owner * owned
-        clashes = _flags(message.repeated, len(run)) | _flags(bitmaps[message.owner], len(run))
-        suspects.append(run[clashes])
-    if sent:
-        yield np.concatenate(suspects)
-        yield from repeat(None, sum(message.rows for message in sent) - 1)
-
-
-def _flag(noticed: Iterator[tuple[Row, np.ndarray | None]]) -> Iterator[tuple[Row, bool]]:
+    bitmaps = [
+        (np.packbits(flags) | np.frombuffer(own, np.uint8)).tobytes()
+        for flags, own in zip(shared, messages["repeated"].to_pylist())
+    ]
+    return messages.drop_columns("repeated").append_column("repeated", pa.array(bitmaps))
+
+
+def _receive(owned: int, replies: Iterable[Row]) -> Iterator[np.ndarray | None]:
+    """A sender's unique fingerprints, then blanks, since zipping needs one element per row."""
+    unique, rows = [], 0
+    for reply in replies:
+        run = golomb_decode(reply.code) + reply.owner * owned
+        repeated = np.unpackbits(np.frombuffer(reply.repeated, np.uint8), count=len(run))
+        unique.append(run[repeated == 0])
+        rows += reply.rows
+    if rows:
+        yield np.sort(np.concatenate(unique))
+        yield from repeat(None, rows - 1)
+
+
+def _flag(noticed: Iterable[tuple[Row, np.ndarray | None]]) -> Iterator[tuple[Row, bool]]:
     """Flag rows by fingerprint rather than position, so a rerun may read them in any order."""
-    first = next(noticed, None)
-    if first is not None:
-        suspects = set(first[1].tolist())
-        for (row, fingerprint), _ in chain([first], noticed):
-            yield row, fingerprint in suspects
-
-
-def _verified(suspects: DataFrame) -> DataFrame:
-    """Group the suspects by their bytes. The serial number tells repeated rows apart."""
-    numbered = materialize(suspects.selectExpr("row", "monotonically_increasing_id() AS serial"))
-    compared = with_group_totals(
-        numbered.selectExpr("*", "binary(coalesce(row.text, '')) AS content"),
-        ["content"],
-        spread_by="serial",
-        keeper="max(struct(row.doc_id AS doc_id, serial))",
-        group_size="count(*)",
-    )
-    return compared.selectExpr(
-        "row", "keeper.doc_id AS keep_id", "group_size", "serial = keeper.serial AS kept"
-    )
-
+    unique = np.empty(0, np.int64)
+    for (row, fingerprint), notice in noticed:
+        if notice is not None:
+            unique = notice
+        place = unique.searchsorted(fingerprint)
+        yield row, bool(place < len(unique) and unique[place] == fingerprint)
 
-def _bitmap(flags: np.ndarray) -> bytes:
-    return np.packbits(flags).tobytes()
 
+def golomb_encode(numbers: np.ndarray) -> bytes:
+    """Compress ascending, non-negative `numbers`, with a power of two as the divisor (Rice).
 
-def _flags(bitmap: bytes, count: int) -> np.ndarray:
-    return np.unpackbits(np.frombuffer(bitmap, np.uint8), count=count).astype(bool)
+    The gaps between evenly scattered numbers are geometric, for which this takes about 1.5 bits a
+    number more than the logarithm of the mean gap. All remainders come before all unary quotients,
+    so neither side loops over the numbers.
+    """
+    gaps = np.diff(numbers, prepend=0)
+    width = int(math.log2(max(gaps.mean(), 1))) if len(gaps) else 0
+    remainders = [((gaps >> bit) & 1).astype(bool) for bit in range(width)]
+    stops = np.cumsum((gaps >> width) + 1)
+    quotients = np.zeros(stops.max(initial=0), bool)
+    quotients[stops - 1] = True
+    bits = np.packbits(np.concatenate([*remainders, quotients]))
+    return _HEADER.pack(len(gaps), width) + bits.tobytes()
+
+
+def golomb_decode(code: bytes) -> np.ndarray:
+    """The numbers that `golomb_encode` was given."""
+    count, width = _HEADER.unpack_from(code)
+    bits = np.unpackbits(np.frombuffer(code, np.uint8, offset=_HEADER.size))
+    gaps = (np.diff(np.flatnonzero(bits[count * width :]), prepend=-1) - 1) << width
+    for bit, plane in enumerate(bits[: count * width].reshape(width, count)):
+        gaps |= plane.astype(np.int64) << bit
+    return np.cumsum(gaps)
+
+
+# The same result in plain DuckDB SQL, which the tests hold the job to.
+EXACT_DUPLICATES_SQL = """
+SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+       doc_id = max(doc_id) OVER copies AS kept, sha256(coalesce(text, '')) AS text_sha256
+FROM documents WINDOW copies AS (PARTITION BY coalesce(text, ''))"""
