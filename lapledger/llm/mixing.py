@@ -8,36 +8,46 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapledger.functions import named
-from lapledger.llm.frames import SPACES, uniform_hash, unwrap, whole_text, wrap
-from lapledger.operators.sequences import running_totals
-from lapledger.session import shuffle_partitions
-from lapledger.sources.workspace import materialize
+from lapledger.algorithms import running_totals
+from lapledger.storage import ensure_checkpoint_dir
+
+# The weights that are dealt to the sources in turn, and how often a document may be repeated.
+SOURCE_WEIGHTS = (5, 2, 1)
+MAX_EPOCHS = 3
+
+# A word is a run of anything but ASCII white space.
+_SPACE = r"[\x20\x09-\x0D]"
+_WORD = r"[^\x20\x09-\x0D]++"
 
 # Several key ranges per task even out the luck with which ranges are dealt to tasks.
 _RANGES_PER_TASK = 4
 
 
-def word_count() -> Column:
-    """The number of words in `text`, 0 if it is null."""
-    return F.regexp_count(whole_text(), F.lit(f"[^{SPACES}]+")).cast("long")
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words taken from each document for a mix that is as large as the corpus."""
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return plan_mix(documents, cycled_weights(documents, SOURCE_WEIGHTS))
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Deal `cycle` again and again to the sources of `docs`, by code point and with null last."""
-    sources = docs.select(F.lit(0).alias("corpus"), "source").distinct()
-    numbered = running_totals(sources, "corpus", ["source IS NULL", "source"], place="1")
-    weight = F.lit([float(w) for w in cycle])[((F.col("place") - 1) % len(cycle)).cast("int")]
-    return numbered.select("source", weight.alias("weight"))
+    sources = docs.select("source").distinct()
+    numbered = running_totals(sources, [], [F.asc_nulls_last("source")], place=F.lit(1))
+    turn = ((F.col("place") - 1) % len(cycle)).cast("int")
+    return numbered.select("source", F.lit([float(w) for w in cycle])[turn].alias("weight"))
 
 
 def plan_mix(
-    docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs: int = 3, seed: int = 0
+    docs: DataFrame,
+    weights: DataFrame,
+    share: float = 1.0,
+    max_epochs: int = MAX_EPOCHS,
+    seed: int = 0,
 ) -> DataFrame:
-    """Add each document's `size`, its `source_size` and `target`, and the words `taken` from it.
+    """Per row: `doc_id`, its `size`, its `source_size` and `target`, and the words `taken` from it.
 
     `weights` has a `source` and a `weight`. Together the sources get `share` times all words of
     `docs`, split by weight. No target exceeds `max_epochs` times its source's size, and what a
@@ -45,87 +55,111 @@ def plan_mix(
     so one of its documents may be taken in part. `taken` counts repeats.
 
     Null is a source like any other. A source without a positive weight, and a document without
-    words, give nothing. Repeated weights add up. The result depends on `seed`, but not on the
-    order or partitioning of the rows.
+    words, give nothing. Repeated weights add up, and repeated documents each count. The result
+    depends on `seed`, but not on the order or partitioning of the rows.
     """
-    planned = _planned(docs, weights, share, max_epochs, seed)
-    return unwrap(planned, "size", "source_size", "target", "taken")
+    ensure_checkpoint_dir(docs.sparkSession)
+    # Without the texts the rows are small, so they are stored and the words counted only once.
+    sized = _keyed(docs, seed).drop("row").checkpoint()
+    return _allocated(sized, weights, share, max_epochs).select(
+        "doc_id", "size", "source_size", "target", "taken"
+    )
 
 
 def mix_sources(
-    docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs: int = 3, seed: int = 0
+    docs: DataFrame,
+    weights: DataFrame,
+    share: float = 1.0,
+    max_epochs: int = MAX_EPOCHS,
+    seed: int = 0,
 ) -> DataFrame:
-    """The mix that `plan_mix` describes: each document once per `epoch`, from 0, that takes it.
+    """The mix that `plan_mix` describes: each row of `docs` once per epoch that takes it.
 
-    The one copy per source that crosses the budget is `cut`: its text ends at the last word taken.
+    The columns stay as they are, except that the one copy per source that crosses the budget has
+    its `text` end at the last word taken.
     """
-    first_words = f"r'\\A(?:[{SPACES}]*+[^{SPACES}]++){{' || wanted || '}}+'"
-    copies = (
-        _planned(docs, weights, share, max_epochs, seed)
-        .where("taken > 0")
-        .selectExpr("row", "size", "posexplode(sequence(taken, 1L, -size)) AS (epoch, wanted)")
+    ensure_checkpoint_dir(docs.sparkSession)
+    still_wanted = F.sequence("taken", F.lit(1), -F.col("size"))
+    first_words = F.format_string(rf"\A(?:{_SPACE}*+{_WORD}){{%d}}+", "wanted")
+    text = F.when(F.col("wanted") < F.col("size"), F.regexp_substr("row.text", first_words))
+    return (
+        _allocated(_keyed(docs, seed), weights, share, max_epochs)
+        .where(F.col("taken") > 0)
+        .select("row", "size", F.explode(still_wanted).alias("wanted"))
+        .select(F.col("row").withField("text", text.otherwise(F.col("row.text"))).alias("row"))
+        .select("row.*")
     )
-    text = f"if(wanted < size, regexp_extract(row.text, {first_words}, 0), row.text)"
-    mixed = copies.withColumn("row", F.col("row").withField("text", F.expr(text)))
-    return unwrap(mixed, "epoch", *named(cut="wanted < size"))
 
 
-def _planned(
-    docs: DataFrame, weights: DataFrame, share: float, max_epochs: int, seed: int
-) -> DataFrame:
+def _keyed(docs: DataFrame, seed: int) -> DataFrame:
+    """Each `row` with its `size`, its random `key` and the `key_range` that holds the key.
+
+    The keys are uniform, so equal ranges hold equal shares of a source, however large it is, and no
+    sample is needed to place their bounds.
+    """
+    ranges = _RANGES_PER_TASK * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / 2.0**53
+    return docs.select(
+        F.struct("*").alias("row"),
+        "doc_id",
+        # Inside a struct, a null source joins like any other.
+        F.struct("source").alias("origin"),
+        F.regexp_count(F.coalesce("text", F.lit("")), F.lit(_WORD)).cast("long").alias("size"),
+        key.alias("key"),
+        F.floor(key * ranges).alias("key_range"),
+    )
+
+
+def _allocated(keyed: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
+    """Add the words `taken` from each row, by a prefix sum over its source in key order."""
     if share < 0 or max_epochs < 1:
         raise ValueError("share must not be negative, and max_epochs must be at least 1")
-    ranges = _RANGES_PER_TASK * shuffle_partitions(docs.sparkSession)
-    key = uniform_hash(F.lit(seed), "doc_id", "text")
-    # Inside a struct, a null source joins like any other. The keys are uniform, so equal ranges
-    # hold equal shares of a source, and no sample is needed to place their bounds.
-    keyed = wrap(
-        docs, origin=F.struct("source"), key=key, key_range=F.floor(key * ranges), size=word_count()
+    ranges = keyed.groupBy("origin", "key_range").agg(F.sum("size").alias("words")).checkpoint()
+    sources = ranges.groupBy("origin").agg(F.sum("words").alias("source_size"))
+
+    earlier_ranges = (
+        Window.partitionBy("origin").orderBy("key_range").rowsBetween(Window.unboundedPreceding, -1)
     )
-    range_sizes = materialize(keyed.groupBy("origin", "key_range").agg(*named(words="sum(size)")))
-    source_sizes = range_sizes.groupBy("origin").agg(*named(source_size="sum(words)"))
-
-    across_ranges = _running(Window.partitionBy("origin").orderBy("key_range"))
-    within_range = _running(Window.partitionBy("origin", "key_range").orderBy("key", "row.doc_id"))
-    offsets = range_sizes.withColumn("offset", F.sum("words").over(across_ranges) - F.col("words"))
-    budgets = offsets.join(_targets(source_sizes, weights, share, max_epochs), "origin")
-    before = F.col("offset") + F.sum("size").over(within_range) - F.col("size")
-    return (
-        keyed.join(budgets, ["origin", "key_range"])
-        .withColumn("before", before)
-        .select("*", *named(taken="epochs * size + least(greatest(rest - before, 0), size)"))
+    earlier_in_range = (
+        Window.partitionBy("origin", "key_range")
+        .orderBy("key", "doc_id")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    budgets = ranges.withColumn("offset", F.sum("words").over(earlier_ranges)).join(
+        _targets(sources, weights, share, max_epochs), "origin"
+    )
+    budget, epoch = F.rint("target").cast("long"), F.greatest("source_size", F.lit(1))
+    words_before = F.zeroifnull("offset") + F.zeroifnull(F.sum("size").over(earlier_in_range))
+    last_epoch = F.least(F.greatest(budget % epoch - words_before, F.lit(0)), "size")
+    return keyed.join(budgets, ["origin", "key_range"]).withColumn(
+        "taken", F.floor(budget / epoch) * F.col("size") + last_epoch
     )
 
 
-def _running(window: Window) -> Window:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
-    """Each source's `target`, and that as whole `epochs` and a `rest` of words.
+def _targets(sources: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
+    """Add each source's `target`.
 
     Sources reach their cap in the order of cap per weight. Suppose that all before a source are
     capped, and share what is left among the others: the highest words per weight that any source
-    gets this way is the true level. So two prefix sums replace resharing in a loop.
+    gets this way is the true level. So prefix sums replace resharing in a loop.
     """
-    positive = weights.where("weight > 0 AND weight < double('inf')")
-    summed = positive.groupBy(F.struct("source").alias("origin")).agg(*named(weight="sum(weight)"))
-    sources = sizes.join(summed, "origin", "left").select(
-        "origin",
-        "source_size",
-        *named(
-            corpus="0",
-            cap=f"if(weight IS NULL, 0, source_size * {max_epochs})",
-            weight="coalesce(double(weight), 0)",
-        ),
+    positive = (
+        weights.where((F.col("weight") > 0) & (F.col("weight") < float("inf")))
+        .groupBy(F.struct("source").alias("origin"))
+        .agg(F.sum("weight").cast("double").alias("weight"))
+    )
+    cap = F.when(F.col("weight").isNull(), 0).otherwise(F.col("source_size") * max_epochs)
+    sums = running_totals(
+        sources.join(positive, "origin", "left").withColumn("cap", cap).fillna(0.0, "weight"),
+        group=[],
+        order=[F.try_divide("cap", "weight"), "origin"],
+        caps=F.col("cap"),
+        load=F.col("weight"),
+        words=F.col("source_size"),
+    )
+    words_left = share * F.col("final_words") - (F.col("caps") - F.col("cap"))
+    weight_left = F.col("final_load") - F.col("load") + F.col("weight")
+    level = sums.agg(F.zeroifnull(F.max(F.try_divide(words_left, weight_left)))).scalar()
+    return sums.select(
+        "origin", "source_size", F.least("cap", level * F.col("weight")).alias("target")
     )
-    order = ["try_divide(cap, weight)", "origin"]
-    sums = running_totals(sources, "corpus", order, caps="cap", load="weight", words="source_size")
-    left = f"{share}D * final_words - (caps - cap)"
-    level = sums.agg(F.max(F.expr(f"try_divide({left}, final_load - load + weight)"))).scalar()
-    budget, epoch = "bigint(rint(target))", "greatest(source_size, 1)"
-    return sources.select(
-        "origin",
-        "source_size",
-        F.least("cap", F.coalesce(level, F.lit(0.0)) * F.col("weight")).alias("target"),
-    ).select("*", *named(epochs=f"{budget} DIV {epoch}", rest=f"{budget} % {epoch}"))
