@@ -8,19 +8,22 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapledger.functions import named
-from lapledger.llm.features import CharKind, char_kinds, code_points, hashed_ngrams
-from lapledger.llm.frames import readable_text, uniform_hash, unwrap, wrap
-from lapledger.llm.learning import SparseMatrix, SparseRow, unit
-from lapledger.llm.workers import ship_library
-from lapledger.operators.sequences import top_per_group
+from lapledger.llm.common import (
+    CharKind,
+    SparseMatrix,
+    SparseRow,
+    char_kinds,
+    code_points,
+    ngram_buckets,
+    ship_library,
+    unit,
+)
 
 UNDETERMINED = "und"
 
@@ -33,6 +36,24 @@ _BUCKETS = 2**_BITS
 _CLUSTERING_PASSES = 8
 
 
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's nearest language, and whether it lies too far from it to be trusted.
+
+    A quarter of the ids is kept out of the training, so that the predictions can be judged on them.
+    """
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+    model = fit_language_model(documents.where(~held_out))
+    return identify_languages(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("nearest").alias("lang_pred"),
+        "score",
+        (F.col("language") != F.col("nearest")).alias("rejected"),
+    )
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Centroids as columns, the language of each, and how far from them its texts lie.
@@ -46,38 +67,6 @@ class LanguageModel:
     languages: Sequence[str]
     reach: dict[tuple[str, int | None], float]
 
-    def identify(self, docs: DataFrame) -> DataFrame:
-        """Add the `nearest` language, its cosine as `score`, and the `language` after rejection.
-
-        `language` is "und" where the text lies further from the centroid than texts of that
-        language and size do. A null text or one without a letter is "und" in both columns with
-        score 0, and so is every text if the model knows no language. Ties go to the language that
-        sorts first. Nothing is shuffled.
-        """
-        matched = wrap(docs, match=self.match(docs))
-        return unwrap(matched, "match.nearest", "match.score", "match.language")
-
-    def match(self, docs: DataFrame) -> Column:
-        """The columns of `identify` and the `size_class` of the text, as one struct."""
-        ship_library(docs.sparkSession)
-
-        @F.arrow_udf("nearest string, score double, language string, size_class bigint")
-        def nearest_centroid(texts: pa.Array) -> pa.Array:
-            return pa.array([self._match_one(text.as_py()) for text in texts])
-
-        return nearest_centroid(readable_text())
-
-    def _match_one(self, text: str) -> dict[str, object]:
-        buckets, weights = _vector(text, self.idf)
-        size_class = len(buckets).bit_length()
-        nearest, score, language = UNDETERMINED, 0.0, UNDETERMINED
-        if len(buckets) and self.languages:
-            cosines = weights @ self.centroids.take(buckets, axis=0)
-            nearest, score = self.languages[cosines.argmax()], min(float(cosines.max()), 1.0)
-            reach = self.reach.get((nearest, size_class), self.reach.get((nearest, None), 1.0))
-            language = nearest if 1 - score <= reach else UNDETERMINED
-        return {"nearest": nearest, "score": score, "language": language, "size_class": size_class}
-
 
 def fit_language_model(
     docs: DataFrame,
@@ -96,18 +85,38 @@ def fit_language_model(
     """
     ship_library(docs.sparkSession)
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
-        "lang", readable_text().alias("text")
+        "lang",
+        F.make_valid_utf8("text").alias("text"),
+        (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / 2**53).alias("draw"),
     )
-    sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
-    if len(sizes) > MAX_LANGUAGES:
+    languages = (
+        labelled.groupBy("lang")
+        .agg(F.count("*").alias("docs"), F.min("draw").alias("first_draw"))
+        .limit(MAX_LANGUAGES + 1)
+        .collect()
+    )
+    if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} distinct values")
-    if not sizes:
+    if not languages:
         return LanguageModel(np.ones(_BUCKETS, np.float32), np.zeros((_BUCKETS, 0)), [], {})
+    idf = _inverse_frequencies(labelled, sum(row.docs for row in languages))
+
+    @F.arrow_udf("buckets array<int>, weights array<float>")
+    def vectorise(texts: pa.Array) -> pa.Array:
+        columns = zip(*(_vector(text.as_py(), idf) for text in texts))
+        return pa.StructArray.from_arrays(list(map(pa.array, columns)), ["buckets", "weights"])
 
-    idf = _inverse_frequencies(labelled, sum(sizes.values()))
+    # Each language is thinned to about twice its sample before anything is shuffled.
+    last_draw = F.map_from_arrays(
+        F.lit([row.lang for row in languages]),
+        F.lit([row.first_draw + 2 * sample_rows / row.docs for row in languages]),
+    )
     found = (
-        _sample(labelled, sizes, sample_rows, seed)
-        .mapInArrow(partial(_vectors, idf), _VECTORS_SCHEMA)
+        labelled.where(F.col("draw") <= last_draw[F.col("lang")])
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+        .where(F.col("place") <= sample_rows)
+        .withColumn("vector", vectorise("text"))
+        .select("lang", "place", "vector.*")
         .groupBy("lang")
         .applyInArrow(lambda rows: _cluster(rows, centroids), "lang string, centroid array<float>")
         .toArrow()
@@ -115,55 +124,75 @@ def fit_language_model(
     )
     columns = np.array([cell.values for cell in found["centroid"]], np.float32).T.copy()
     model = LanguageModel(idf, columns, found["lang"].to_pylist(), {})
-    return replace(model, reach=_reach(model, labelled, outliers))
 
+    # Rounded up to thousandths, the distances of any number of texts fit an exact percentile.
+    thousandths = F.floor((1 - F.col("score")) * 1000) + 1
+    reach = (
+        labelled.select("lang", _nearest_centroid(model).alias("match"))
+        .select("lang", "match.*")
+        .withColumn("distance", F.when(F.col("nearest") == F.col("lang"), thousandths))
+        .groupingSets([["lang", "size_class"], ["lang"]], "lang", "size_class")
+        .agg((F.percentile("distance", 1 - outliers) / 1000).alias("reach"))
+        .where(F.col("reach").isNotNull())
+    )
+    return replace(model, reach={(row.lang, row.size_class): row.reach for row in reach.collect()})
 
-def _ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed n-grams of the lower-cased words, with one space for each run of non-letters."""
-    codes = code_points(f" {text.lower()} ")
-    kinds = char_kinds(codes)
-    in_word = kinds <= CharKind.ACCENT
-    kept = in_word | np.concatenate([[True], in_word[:-1]])
-    has_letter = kinds.min() <= CharKind.UPPER
-    return hashed_ngrams((codes * in_word)[kept & has_letter], _NGRAM_LENGTHS, _BITS)
 
+def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Add the `nearest` language, its cosine as `score`, and the `language` after rejection.
 
-def _vector(text: str, idf: np.ndarray) -> SparseRow:
-    buckets, counts = _ngrams(text)
-    return buckets, unit((1 + np.log(counts, dtype=np.float32)) * idf.take(buckets))
+    `language` is "und" where the text lies further from the centroid than texts of that language
+    and size do. A null text or one without a letter is "und" in both columns with score 0, and so
+    is every text if the model knows no language. Ties go to the language that sorts first. Nothing
+    is shuffled.
+    """
+    ship_library(docs.sparkSession)
+    match = _nearest_centroid(model)
+    return docs.withColumns({name: match[name] for name in ("nearest", "score", "language")})
+
+
+def _nearest_centroid(model: LanguageModel) -> Column:
+    """The columns of `identify_languages` and the `size_class` of the text, as one struct."""
+
+    def match(text: str) -> dict[str, object]:
+        buckets, weights = _vector(text, model.idf)
+        size_class = len(buckets).bit_length()
+        nearest, score, language = UNDETERMINED, 0.0, UNDETERMINED
+        if len(buckets) and model.languages:
+            cosines = weights @ model.centroids.take(buckets, axis=0)
+            nearest, score = model.languages[cosines.argmax()], min(float(cosines.max()), 1.0)
+            reach = model.reach.get((nearest, size_class), model.reach.get((nearest, None), 1.0))
+            language = nearest if 1 - score <= reach else UNDETERMINED
+        return {"nearest": nearest, "score": score, "language": language, "size_class": size_class}
+
+    @F.arrow_udf("nearest string, score double, language string, size_class bigint")
+    def nearest_centroid(texts: pa.Array) -> pa.Array:
+        return pa.array([match(text.as_py()) for text in texts])
+
+    return nearest_centroid(F.make_valid_utf8(F.coalesce("text", F.lit(""))))
 
 
 def _inverse_frequencies(docs: DataFrame, total: int) -> np.ndarray:
+    """The smoothed IDF of each bucket. A task sends one count per bucket, whatever it read."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(_BUCKETS, np.int64)
         for batch in batches:
             for text in batch["text"]:
-                seen[_ngrams(text.as_py())[0]] += 1
+                seen[_ngram_counts(text.as_py())[0]] += 1
         yield pa.record_batch({"bucket": np.flatnonzero(seen), "docs": seen[seen > 0]})
 
-    counted = docs.select("text").mapInArrow(count, "bucket bigint, docs bigint")
-    table = counted.groupBy("bucket").agg(*named(docs="sum(docs)")).toArrow()
-    frequencies = np.bincount(table["bucket"].to_numpy(), table["docs"].to_numpy(), _BUCKETS)
+    counts = (
+        docs.select("text")
+        .mapInArrow(count, "bucket bigint, docs bigint")
+        .groupBy("bucket")
+        .agg(F.sum("docs").alias("docs"))
+        .toArrow()
+    )
+    frequencies = np.bincount(counts["bucket"].to_numpy(), counts["docs"].to_numpy(), _BUCKETS)
     return (1 + np.log((1 + total) / (1 + frequencies))).astype(np.float32)
 
 
-def _sample(docs: DataFrame, sizes: dict[str, int], size: int, seed: int) -> DataFrame:
-    """At most `size` rows per language, thinned before the shuffle to about twice as many."""
-    shares = F.map_from_arrays(F.lit(list(sizes)), F.lit([2 * size / n for n in sizes.values()]))
-    drawn = docs.withColumn("draw", uniform_hash(F.lit(seed), "text"))
-    return top_per_group(drawn.where(F.col("draw") < shares[F.col("lang")]), "lang", "draw", size)
-
-
-_VECTORS_SCHEMA = "lang string, place int, buckets array<int>, weights array<float>"
-
-
-def _vectors(idf: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        buckets, weights = zip(*(_vector(text.as_py(), idf) for text in batch["text"]))
-        columns = {"buckets": [row.astype(np.int32) for row in buckets], "weights": weights}
-        yield pa.record_batch({"lang": batch["lang"], "place": batch["place"], **columns})
-
-
 def _cluster(sample: pa.Table, k: int) -> pa.Table:
     """Spherical k-means over one language's sample, from a random split into `k` parts."""
     sample = sample.sort_by("place")
@@ -178,18 +207,17 @@ def _cluster(sample: pa.Table, k: int) -> pa.Table:
     return pa.table({"lang": sample["lang"][: len(rows)], "centroid": rows})
 
 
-def _reach(
-    model: LanguageModel, docs: DataFrame, outliers: float
-) -> dict[tuple[str, int | None], float]:
-    """The cosine distance within which all but `outliers` of the rightly matched texts lie."""
-    # Rounded up to thousandths, the distances of any number of texts fit an exact percentile.
-    reach = f"percentile(floor((1 - score) * 1000) + 1, {1 - outliers}D) / 1000"
-    matched = docs.select("lang", model.match(docs).alias("match")).select("lang", "match.*")
-    rows = (
-        matched.selectExpr("lang", "size_class", "if(nearest = lang, score, NULL) AS score")
-        .groupingSets([["lang", "size_class"], ["lang"]], "lang", "size_class")
-        .agg(*named(reach=reach))
-        .where("reach IS NOT NULL")
-        .collect()
-    )
-    return {(row.lang, row.size_class): row.reach for row in rows}
+def _vector(text: str, idf: np.ndarray) -> SparseRow:
+    buckets, counts = _ngram_counts(text)
+    return buckets, unit((1 + np.log(counts, dtype=np.float32)) * idf.take(buckets))
+
+
+def _ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed n-grams of the lower-cased words, with one space for each run of non-letters."""
+    codes = code_points(f" {text.lower()} ")
+    kinds = char_kinds().take(codes)
+    in_word = kinds <= CharKind.ACCENT
+    kept = in_word | np.concatenate([[True], in_word[:-1]])
+    has_letter = kinds.min() <= CharKind.UPPER
+    buckets = ngram_buckets((codes * in_word)[kept & has_letter], _NGRAM_LENGTHS, _BITS)
+    return np.unique(np.concatenate(list(buckets)).view(np.int32), return_counts=True)
