@@ -3,28 +3,32 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.llm.features import code_points, hashed_ngrams
-from lapledger.llm.frames import bounded_sample, unwrap, wrap
-from lapledger.llm.learning import SparseMatrix, SparseRow, minimise, sigmoid
-from lapledger.llm.workers import ship_library
+from lapledger.llm.common import (
+    SparseMatrix,
+    bounded_sample,
+    code_points,
+    minimise,
+    ngram_buckets,
+    ship_library,
+    sigmoid,
+)
 
 ALLOW, BLOCK = "allow", "block"
 
+_HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _NGRAM_LENGTHS = range(3, 6)
 # Host and path each get this many bits of buckets, as the same letters weigh differently in each.
 _BITS = 16
-_WIDTH = 2 * 2**_BITS
-_STEPS = 200
-
-_HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
+_URLS_AT_ONCE = 500
+_STEPS = 150
 
 
 @dataclass(frozen=True)
@@ -39,15 +43,15 @@ class Rule:
         if self.verdict not in (ALLOW, BLOCK):
             raise ValueError(f"a rule's verdict is {ALLOW!r} or {BLOCK!r}, not {self.verdict!r}")
 
-    @property
-    def name(self) -> str:
-        """The rule as it is reported, such as `example.org/es/`."""
-        return self.host + self.path
 
-    def fits(self, host: Column, path: Column) -> Column:
-        """Whether the rule applies to a URL's lower-cased host and its path."""
-        own = self.host.lower()
-        return ((host == own) | host.endswith(f".{own}")) & path.startswith(self.path)
+# The crawl's standing decisions.
+RULES = (
+    Rule(ALLOW, "org", "/"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"),
+    Rule(BLOCK, "com", "/de/"),
+)
 
 
 @dataclass(frozen=True)
@@ -57,34 +61,65 @@ class UrlModel:
     bias: np.ndarray
     weights: np.ndarray
 
-    def block_scores(self, host: Column, path: Column) -> Column:
-        """The chance that a URL should be blocked."""
 
-        @F.arrow_udf("double")
-        def block_score(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-            margins = [values @ self.weights[columns] for columns, values in _rows(hosts, paths)]
-            return pa.array(sigmoid(np.array(margins) + self.bias))
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block each page by its URL.
+
+    The crawl has no hand-labelled URLs, so a sample of those that the rules decide serves as the
+    labelled table. The model carries those decisions over to the URLs that no rule covers.
+    """
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    labelled = apply_rules(pages, RULES).select("url", (F.col("verdict") == BLOCK).alias("blocked"))
+
+    model = fit_url_model(labelled)
+    return judge_urls(pages, model, RULES).select(
+        "page_id", "host", "path", "rule", "verdict", "block_score"
+    )
+
+
+def apply_rules(pages: DataFrame, rules: Iterable[Rule]) -> DataFrame:
+    """Add each `url`'s `host` and `path`, and the `rule` that decides it with its `verdict`.
+
+    The host runs from the first `://` to a `/`, `?` or `#`, with A-Z lower-cased, and the path from
+    there to a `?` or `#`. Both are empty for a null URL or one without `://`.
 
-        return block_score(host, path)
+    The longest rule that fits decides, and a block wins a tie. Where none fits, both columns are
+    null. The rules become one expression, so they suit a list of overrides rather than a blocklist
+    of many thousands.
+    """
+    url = F.make_valid_utf8(F.coalesce("url", F.lit("")))
+    raw_host = F.regexp_extract(url, _HOST_AND_PATH, 1)
+    parsed = pages.withColumns(
+        {
+            "host": F.translate(raw_host, string.ascii_uppercase, string.ascii_lowercase),
+            "path": F.regexp_extract(url, _HOST_AND_PATH, 2),
+        }
+    )
+    rulings = []
+    for rule in sorted(rules, key=lambda r: (-len(r.host + r.path), r.verdict != BLOCK, r.host)):
+        on_host = F.concat(F.lit("."), "host").endswith(f".{rule.host.lower()}")
+        fits = on_host & F.col("path").startswith(rule.path)
+        rulings.append(F.when(fits, F.lit([rule.host + rule.path, rule.verdict])))
+    ruling = F.coalesce(*rulings, F.lit(None).cast("array<string>"))
+    return parsed.withColumns({"rule": ruling[0], "verdict": ruling[1]})
 
 
-def fit_url_model(
-    examples: DataFrame, sample_rows: int = 20_000, penalty: float = 1e-5
-) -> UrlModel:
+def fit_url_model(examples: DataFrame, sample_rows: int = 5_000, penalty: float = 1e-5) -> UrlModel:
     """Learn from at most `sample_rows` rows of a `url` and whether it is `blocked`.
 
     Rows with a null label are ignored, and repeated rows count once. Without any example every
     score is 0.5, which the default threshold allows.
     """
-    labelled = examples.where("blocked IS NOT NULL").select(
-        *(part.alias(name) for name, part in _parts().items()), F.col("blocked").cast("int")
+    labelled = (
+        apply_rules(examples.where(F.col("blocked").isNotNull()), rules=[])
+        .select("host", "path", F.col("blocked").cast("int"))
+        .distinct()
     )
-    table = bounded_sample(labelled.distinct(), sample_rows, *labelled.columns).toArrow()
-    model = UrlModel(np.zeros(1), np.zeros(_WIDTH))
-    if not table.num_rows:
+    sample = bounded_sample(labelled, sample_rows, *labelled.columns).toArrow()
+    model = UrlModel(np.zeros(1), np.zeros(2 << _BITS))
+    if not sample.num_rows:
         return model
-    x = SparseMatrix.of(list(_rows(table["host"], table["path"])), _WIDTH)
-    labels = table["blocked"].to_numpy()
+    x, labels = _ngram_matrix(sample["host"], sample["path"]), sample["blocked"].to_numpy()
 
     def gradients() -> list[np.ndarray]:
         errors = (sigmoid(x @ model.weights + model.bias) - labels) / len(labels)
@@ -97,37 +132,40 @@ def fit_url_model(
 def judge_urls(
     pages: DataFrame, model: UrlModel, rules: Iterable[Rule] = (), threshold: float = 0.5
 ) -> DataFrame:
-    """Add each `url`'s `host`, `path`, deciding `rule`, `verdict` and the model's `block_score`.
-
-    The longest rule that fits decides, and a block wins a tie. Where none fits, `rule` is null and
-    a score above `threshold` blocks. The rules become one expression, so they suit a list of
-    overrides rather than a blocklist of many thousands.
+    """`apply_rules`, add the model's `block_score`, and let that decide where no rule fits.
 
-    The host runs from the first `://` to a `/`, `?` or `#`, with A-Z lower-cased, and the path from
-    there to a `?` or `#`. Both are empty for a null URL or one without `://`. Nothing is shuffled.
+    A score above `threshold` blocks. A null or malformed URL has no n-grams, so the model's bias
+    decides it. Nothing is shuffled.
     """
     ship_library(pages.sparkSession)
-    host, path = F.col("host"), F.col("path")
-    ranked = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, rule.name))
-    ruling = F.coalesce(
-        *(F.when(rule.fits(host, path), F.lit([rule.name, rule.verdict])) for rule in ranked),
-        F.array(F.lit(None), F.when(F.col("block_score") > threshold, BLOCK).otherwise(ALLOW)),
+
+    @F.arrow_udf("double")
+    def block_score(hosts: pa.Array, paths: pa.Array) -> pa.Array:
+        chunks = (slice(n, n + _URLS_AT_ONCE) for n in range(0, len(hosts), _URLS_AT_ONCE))
+        margins = [_ngram_matrix(hosts[chunk], paths[chunk]) @ model.weights for chunk in chunks]
+        return pa.array(sigmoid(np.concatenate(margins) + model.bias))
+
+    by_model = F.when(F.col("block_score") > threshold, BLOCK).otherwise(ALLOW)
+    return (
+        apply_rules(pages, rules)
+        .withColumn("block_score", block_score("host", "path"))
+        .withColumn("verdict", F.coalesce("verdict", by_model))
     )
-    scored = wrap(pages, **_parts()).withColumn("block_score", model.block_scores(host, path))
-    judged = scored.withColumns({"rule": ruling[0], "verdict": ruling[1]})
-    return unwrap(judged, "host", "path", "rule", "verdict", "block_score")
 
 
-def _parts() -> dict[str, Column]:
-    url = F.make_valid_utf8(F.coalesce("url", F.lit("")))
-    host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
-    return {"host": F.translate(host, string.ascii_uppercase, string.ascii_lowercase), "path": path}
+def _ngram_matrix(hosts: pa.Array, paths: pa.Array) -> SparseMatrix:
+    """A row of hashed n-grams per URL. Host and path are scaled apart, so neither hides the other.
 
-
-def _rows(hosts: pa.Array, paths: pa.Array) -> Iterator[SparseRow]:
-    """Each URL's n-grams. Host and path have unit length each, so a long path hides no host."""
-    for parts in zip(hosts.to_pylist(), paths.to_pylist()):
-        codes = (code_points(part.lower()) for part in parts)
-        host, path = (hashed_ngrams(part, _NGRAM_LENGTHS, _BITS)[0] for part in codes)
-        sizes = [len(host), len(path)]
-        yield np.concatenate([host, path + 2**_BITS]), np.repeat(sizes, sizes) ** -0.5
+    All parts are hashed as one text, and the n-grams that span two of them are left out.
+    """
+    parts = [part.lower() for part in hosts.to_pylist() + paths.to_pylist()]
+    part_at = np.repeat(np.arange(len(parts)), [len(part) for part in parts])
+    owners, columns = [], []
+    for buckets in ngram_buckets(code_points("".join(parts)), _NGRAM_LENGTHS, _BITS):
+        starts_in, ends_in = part_at[: len(buckets)], part_at[len(part_at) - len(buckets) :]
+        owners.append(starts_in[starts_in == ends_in])
+        columns.append(buckets[starts_in == ends_in])
+    owner = np.concatenate(owners)
+    in_path, row = np.divmod(owner, len(hosts))
+    column = np.concatenate(columns) + (in_path << _BITS)
+    return SparseMatrix(row, column, np.bincount(owner)[owner] ** -0.5, (len(hosts), 2 << _BITS))
