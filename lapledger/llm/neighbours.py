@@ -1,11 +1,13 @@
 """Approximate nearest neighbours by inner product, over learned partitions.
 
-A router, learned from a sample, puts every vector in one partition and sends every query to its
-most probable ones. There the candidates are reranked by their exact score.
+The neighbour graph of a sample is cut into parts of equal size that keep many edges inside, and a
+small network learns to name the part of a vector (Dong, Indyk, Razenshteyn and Wagner, 2020). It
+then puts every vector in one partition and sends every query to its most probable ones, where the
+candidates are reranked by their exact score.
 
 Rows take no part if their `vec_id` is null, or their `embedding` is null, zero or holds a null or
 non-finite component. Rows with the same id count once, with the greatest vector. A vector shorter
-than others is read as padded with zeros.
+than others is read as padded with zeros. Other columns are left behind.
 """
 
 from __future__ import annotations
@@ -17,191 +19,333 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapledger.functions import named
-from lapledger.llm.frames import bounded_sample
-from lapledger.llm.routing import Router, fit_router
-from lapledger.llm.workers import ship_library
-from lapledger.operators.sequences import top_per_group
-from lapledger.session import shuffle_partitions
-from lapledger.sources.workspace import materialize, materialize_measuring
+from lapledger.llm.common import bounded_sample, minimise, ship_library, unit
+from lapledger.storage import ensure_checkpoint_dir
+
+NEIGHBOURS = 20
+QUERY_EVERY = 20
 
 _MATCH_SCHEMA = "query_id bigint, vec_id bigint, score double, part int"
 _QUERIES_AT_ONCE = 128
 
+_SPECTRAL_PASSES = 40
+_REFINING_PASSES = 10
+_HIDDEN_UNITS = 128
+_BATCH_ROWS = 256
+_STEPS = 800
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest vectors among all rows, for each row whose id is a multiple of `QUERY_EVERY`."""
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    queries = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
+
+    index = build_index(embeddings)
+    probes = probes_for_recall(index, queries, NEIGHBOURS, recall=0.95)
+    return search(index, queries, NEIGHBOURS, probes)
+
+
+@dataclass(frozen=True)
+class Router:
+    """A classifier with one hidden layer, from the direction of a vector to a partition."""
+
+    hidden: np.ndarray
+    hidden_bias: np.ndarray
+    output: np.ndarray
+    output_bias: np.ndarray
+
+    def forward(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The hidden activations and the logits."""
+        active = np.maximum(inputs @ self.hidden + self.hidden_bias, 0)
+        return active, active @ self.output + self.output_bias
+
+    def route(self, embeddings: pa.Array, probes: int) -> np.ndarray:
+        """The `probes` most probable partitions of each vector, best first."""
+        _, logits = self.forward(_directions(_matrix(embeddings, len(self.hidden))))
+        return np.argsort(-logits, axis=1, kind="stable")[:, :probes].astype(np.int32)
+
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """All usable `vectors`, each with the `part` that the `router` gave it."""
+    """All usable `vectors` with the `part` that the `router` gave each, and the parts' `sizes`."""
 
     vectors: DataFrame
     router: Router
-
-    def search(self, queries: DataFrame, k: int, probes: int, tile_rows: int = 16_384) -> DataFrame:
-        """Each query's `k` best matches in its `probes` most probable partitions.
-
-        Returns `query_id`, `rank` (from 1), `vec_id` and `score`, the inner product in double
-        precision. Ties go to the smaller id, and a query never matches the row with its own id.
-
-        A partition is cut into shards and its queries into blocks, both of about `tile_rows` at
-        most, and a task meets one shard with one block. So a crowded partition is spread out.
-        """
-        if k < 1 or probes < 1:
-            raise ValueError("k and probes must be at least 1")
-        routes = materialize(_usable(queries).withColumn("parts", _routes(self.router, probes)))
-        routed = routes.selectExpr("vec_id", "embedding", "explode(parts) AS part")
-        shards, blocks = self._slices(self.vectors, tile_rows), self._slices(routed, tile_rows)
-        tasks = shuffle_partitions(queries.sparkSession)
-
-        def tiled(rows: DataFrame, own: tuple[str, Column], other: tuple[str, Column]):
-            dealt = rows.withColumn(own[0], F.pmod(F.hash("vec_id"), own[1]))
-            copied = dealt.withColumn(other[0], F.explode(F.sequence(F.lit(0), other[1] - 1)))
-            tile = ["part", "shard", "block"]
-            return copied.repartition(tasks, *tile).groupBy(*tile)
-
-        by_shard, by_block = ("shard", shards), ("block", blocks)
-        tiles = tiled(routed, by_block, by_shard).cogroup(tiled(self.vectors, by_shard, by_block))
-        matches = tiles.applyInArrow(lambda block, shard: _rerank(block, shard, k), _MATCH_SCHEMA)
-        return _best(matches, k).selectExpr("query_id", "place AS rank", "vec_id", "score")
-
-    def recall_curve(self, queries: DataFrame, k: int, sample_rows: int = 256) -> np.ndarray:
-        """The recall of `search` against brute force, with 1, 2, ... up to all partitions probed.
-
-        It is measured on at most `sample_rows` of the queries, in one scan of the whole index.
-        """
-        sample = bounded_sample(_usable(queries), sample_rows, "vec_id", F.lit("recall")).toArrow()
-
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from _rerank(sample, pa.table(batch), k).to_batches()
-
-        truth = _best(self.vectors.mapInArrow(scan, _MATCH_SCHEMA), k).toArrow()
-        partitions = self.router.partitions
-        if not truth.num_rows:
-            return np.ones(partitions)
-        routes = _route(self.router, sample["embedding"], partitions)
-        asked = pc.index_in(truth["query_id"], sample["vec_id"]).to_numpy()
-        found_at = (routes[asked] == truth["part"].to_numpy()[:, None]).argmax(axis=1)
-        return np.cumsum(np.bincount(found_at, minlength=partitions)) / len(found_at)
-
-    def probes_for(self, queries: DataFrame, k: int, recall: float) -> int:
-        """The fewest probes that reach `recall` and give any query `k` candidates, if there are."""
-        for_recall = np.searchsorted(self.recall_curve(queries, k), recall)
-        for_candidates = np.searchsorted(np.cumsum(np.sort(self._sizes(self.vectors))), k + 1)
-        return int(min(max(for_recall, for_candidates) + 1, self.router.partitions))
-
-    def _sizes(self, rows: DataFrame) -> list[int]:
-        counted = dict(rows.groupBy("part").count().collect())
-        return [counted.get(part, 0) for part in range(self.router.partitions)]
-
-    def _slices(self, rows: DataFrame, tile_rows: int) -> Column:
-        """Into how many slices a row's partition is cut. None is over twice an even share."""
-        sizes = self._sizes(rows)
-        most = max(min(tile_rows, 2 * sum(sizes) / len(sizes)), 1)
-        return F.lit([max(math.ceil(size / most), 1) for size in sizes])[F.col("part")]
+    sizes: list[int]
 
 
 def build_index(
     vectors: DataFrame,
-    partitions: int = 64,
+    partitions: int | None = None,
     sample_rows: int = 16_384,
     degree: int = 20,
     seed: int = 0,
 ) -> VectorIndex:
     """Learn `partitions` from at most `sample_rows` of the `vectors`, and index all of them.
 
-    `degree` is the number of neighbours per vector in the sample's graph. A sample too small to
-    give each partition that many vectors gets fewer partitions.
+    By default the partitions grow with the square root of the table. `degree` is the number of
+    neighbours per vector in the sample's graph. Each partition needs that many sampled vectors, so
+    a table of many millions should be given a larger sample.
     """
+    ensure_checkpoint_dir(vectors.sparkSession)
     ship_library(vectors.sparkSession)
-    usable, seen = materialize_measuring(_usable(vectors), width="max(size(embedding))")
+    usable = _usable(vectors).checkpoint()
+    rows, width = usable.agg(F.count("*"), F.max(F.size("embedding"))).first()
     drawn = bounded_sample(usable, sample_rows, "vec_id", F.lit(seed)).toArrow()
-    sample = _matrix(drawn["embedding"], seen["width"] or 1)
-    router = fit_router(sample, max(min(partitions, len(sample) // degree), 1), degree, seed)
-    return VectorIndex(materialize(usable.withColumn("part", _routes(router, 1)[0])), router)
+    sample = _matrix(drawn["embedding"], width or 1)
+    partitions = max(min(partitions or math.ceil(rows**0.5 / 4), len(sample) // degree), 1)
+
+    random = np.random.default_rng(seed)
+    router = Router(
+        hidden=random.normal(0, sample.shape[1] ** -0.5, (sample.shape[1], _HIDDEN_UNITS)),
+        hidden_bias=np.zeros(_HIDDEN_UNITS),
+        output=np.zeros((_HIDDEN_UNITS, partitions)),
+        output_bias=np.zeros(partitions),
+    )
+    if partitions > 1:
+        graph = neighbour_graph(vectors.sparkSession, sample, degree)
+        parts = balanced_parts(graph, partitions, random)
+        _train(router, _directions(sample), parts[graph], random)
 
+    indexed = usable.withColumn("part", _routes(router, 1)[0]).checkpoint()
+    counted = dict(indexed.groupBy("part").count().collect())
+    return VectorIndex(indexed, router, [counted.get(part, 0) for part in range(partitions)])
 
-def nearest_neighbours(
-    queries: DataFrame, vectors: DataFrame, k: int, recall: float = 0.95
+
+def search(
+    index: VectorIndex, queries: DataFrame, k: int, probes: int, tile_rows: int = 16_384
 ) -> DataFrame:
-    """Index `vectors` and search them with as many probes as a measured `recall` takes.
+    """Each query's `k` best matches in its `probes` most probable partitions.
+
+    Returns `query_id`, `rank` (from 1), `vec_id` and `score`, the inner product in double
+    precision. Ties go to the smaller id, and a query never matches the row with its own id.
+
+    A partition is cut into shards and its queries into blocks, both of about `tile_rows` at most,
+    and a task meets one shard with one block. So a crowded partition is spread out.
+    """
+    if k < 1 or probes < 1:
+        raise ValueError("k and probes must be at least 1")
+    routed = (
+        _usable(queries)
+        .withColumn("parts", _routes(index.router, probes))
+        .checkpoint()
+        .select("vec_id", "embedding", F.explode("parts").alias("part"))
+    )
+    asked = dict(routed.groupBy("part").count().collect())
+
+    def slices(sizes: list[int]) -> Column:
+        """Into how many slices a row's partition is cut. None is over twice an even share."""
+        most = max(min(tile_rows, 2 * sum(sizes) / len(sizes)), 1)
+        return F.lit([max(math.ceil(size / most), 1) for size in sizes])[F.col("part")]
+
+    shards = slices(index.sizes)
+    blocks = slices([asked.get(part, 0) for part in range(len(index.sizes))])
+    tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tile = ["part", "shard", "block"]
+    query_blocks = (
+        routed.withColumn("block", F.pmod(F.hash("vec_id"), blocks))
+        .withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+        .repartition(tasks, *tile)
+        .groupBy(*tile)
+    )
+    vector_shards = (
+        index.vectors.withColumn("shard", F.pmod(F.hash("vec_id"), shards))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .repartition(tasks, *tile)
+        .groupBy(*tile)
+    )
+    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return (
+        query_blocks.cogroup(vector_shards)
+        .applyInArrow(lambda block, shard: _rerank(block, shard, k), _MATCH_SCHEMA)
+        .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
+        .where(F.col("rank") <= k)
+    )
+
+
+def recall_curve(
+    index: VectorIndex, queries: DataFrame, k: int, sample_rows: int = 256
+) -> np.ndarray:
+    """The recall of `search` against brute force, with 1, 2, ... up to all partitions probed.
+
+    It is measured on at most `sample_rows` of the queries, in one scan of the whole index.
+    """
+    sample = bounded_sample(_usable(queries), sample_rows, "vec_id", F.lit("recall")).toArrow()
+
+    def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _rerank(sample, pa.table(batch), k).to_batches()
+
+    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    truth = (
+        index.vectors.mapInArrow(brute_force, _MATCH_SCHEMA)
+        .withColumn("rank", F.row_number().over(nearest_first))
+        .where(F.col("rank") <= k)
+        .toArrow()
+    )
+    partitions = len(index.sizes)
+    if not truth.num_rows:
+        return np.ones(partitions)
+    routes = index.router.route(sample["embedding"], partitions)
+    asker = pc.index_in(truth["query_id"], sample["vec_id"]).to_numpy()
+    found_at = (routes[asker] == truth["part"].to_numpy()[:, None]).argmax(axis=1)
+    return np.cumsum(np.bincount(found_at, minlength=partitions)) / len(found_at)
+
+
+def probes_for_recall(index: VectorIndex, queries: DataFrame, k: int, recall: float) -> int:
+    """The fewest probes that reach `recall` and give any query `k` candidates, if there are.
 
     Clustered vectors need few probes, and evenly scattered ones most partitions.
     """
-    index = build_index(vectors)
-    return index.search(queries, k, index.probes_for(queries, k, recall))
+    for_recall = np.searchsorted(recall_curve(index, queries, k), recall)
+    for_candidates = np.searchsorted(np.cumsum(sorted(index.sizes)), k + 1)
+    return int(min(max(for_recall, for_candidates) + 1, len(index.sizes)))
+
+
+def neighbour_graph(spark: SparkSession, sample: np.ndarray, degree: int) -> np.ndarray:
+    """For each row of the bounded `sample`, the `degree` others with the largest inner product."""
+    shared = spark.sparkContext.broadcast((sample / np.abs(sample).max()).astype(np.float32))
+
+    @F.arrow_udf("array<bigint>")
+    def nearest(rows: pa.Array) -> pa.Array:
+        found = []
+        for block in np.array_split(rows.to_numpy(), len(rows) // _QUERIES_AT_ONCE + 1):
+            scores = shared.value[block] @ shared.value.T
+            scores[np.arange(len(block)), block] = -np.inf
+            found.extend(np.sort(np.argpartition(scores, -degree)[:, -degree:]))
+        return pa.array(found)
+
+    graph = spark.range(len(sample)).withColumn("neighbours", nearest("id")).toArrow().sort_by("id")
+    shared.unpersist()
+    return np.asarray(pc.list_flatten(graph["neighbours"])).reshape(-1, degree)
+
+
+def balanced_parts(graph: np.ndarray, parts: int, random: np.random.Generator) -> np.ndarray:
+    """The part of each node of a `neighbour_graph`, by recursive bisection into equal sizes."""
+
+    def split(edges: np.ndarray, nodes: int, parts: int) -> np.ndarray:
+        labels = np.zeros(nodes, np.intp)
+        if parts > 1:
+            half = parts // 2
+            upper = _bisect(edges, nodes, nodes * half // parts, random)
+            for side, first, count in ((~upper, 0, half), (upper, half, parts - half)):
+                inner = (np.cumsum(side) - 1)[edges[:, side[edges].all(axis=0)]]
+                labels[side] = first + split(inner, int(side.sum()), count)
+        return labels
+
+    edges = np.stack([np.repeat(np.arange(len(graph)), graph.shape[1]), graph.ravel()])
+    return split(np.hstack([edges, edges[::-1]]), len(graph), parts)
+
+
+def _bisect(edges: np.ndarray, nodes: int, lower: int, random: np.random.Generator) -> np.ndarray:
+    """Flag all but `lower` nodes, cutting few edges.
+
+    Averaging random values over neighbours leaves the slowest-mixing direction of the graph, and
+    the nodes are split by their rank along it. Then they vote on each other's side, and the same
+    split by rank restores the balance after each vote.
+    """
+    degrees = np.bincount(edges[0], minlength=nodes) + 1
+
+    def averaged(values: np.ndarray) -> np.ndarray:
+        return (values + np.bincount(edges[0], values[edges[1]], nodes)) / degrees
+
+    def by_rank(values: np.ndarray) -> np.ndarray:
+        return np.argsort(np.argsort(values, kind="stable")) >= lower
+
+    heights = random.normal(size=nodes)
+    for _ in range(_SPECTRAL_PASSES):
+        heights = unit(averaged(heights - heights.mean()))
+    upper = by_rank(heights)
+    for _ in range(_REFINING_PASSES):
+        upper = by_rank(averaged(upper.astype(float)))
+    return upper
+
+
+def _train(
+    router: Router, inputs: np.ndarray, neighbour_parts: np.ndarray, random: np.random.Generator
+) -> None:
+    """Fit `router` to the mix of parts among each vector's neighbours, where a search must look."""
+
+    def gradients() -> list[np.ndarray]:
+        drawn = random.integers(len(inputs), size=_BATCH_ROWS)
+        active, logits = router.forward(inputs[drawn])
+        errors = np.exp(logits - logits.max(axis=1, keepdims=True))
+        errors /= errors.sum(axis=1, keepdims=True)
+        targets = (np.arange(_BATCH_ROWS)[:, None], neighbour_parts[drawn])
+        np.subtract.at(errors, targets, 1 / neighbour_parts.shape[1])
+        blame = errors @ router.output.T * (active > 0)
+        return [inputs[drawn].T @ blame, blame.sum(axis=0), active.T @ errors, errors.sum(axis=0)]
+
+    layers = [router.hidden, router.hidden_bias, router.output, router.output_bias]
+    minimise(layers, gradients, _STEPS, rate=0.01)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    # Spark orders NaN above infinity, so the first test excludes both.
-    sound = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
+    # Spark orders NaN above infinity, so one comparison excludes both.
+    finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
     return (
-        rows.where(f"vec_id IS NOT NULL AND {sound}")
+        rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
         .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-        .agg(*named(embedding="max(embedding)"))
+        .agg(F.max("embedding").alias("embedding"))
     )
 
 
-def _best(matches: DataFrame, k: int) -> DataFrame:
-    return top_per_group(matches, "query_id", "score DESC, vec_id", k)
-
-
 def _routes(router: Router, probes: int) -> Column:
     @F.arrow_udf("array<int>")
     def route(embeddings: pa.Array) -> pa.Array:
-        return pa.array(list(_route(router, embeddings, probes)), pa.list_(pa.int32()))
+        return pa.array(list(router.route(embeddings, probes)), pa.list_(pa.int32()))
 
     return route("embedding")
 
 
-def _route(router: Router, embeddings: pa.Array, probes: int) -> np.ndarray:
-    return router.route(_matrix(embeddings, len(router.hidden)), probes)
-
-
-def _matrix(embeddings: pa.Array, width: int) -> np.ndarray:
-    """The first `width` components of each vector as doubles, with zeros for those it lacks."""
-    leading = pc.list_slice(embeddings, 0, width)
-    matrix = np.zeros((len(embeddings), width))
-    present = np.arange(width) < np.asarray(pc.list_value_length(leading))[:, None]
-    matrix[present] = np.asarray(pc.list_flatten(leading))
-    return matrix
-
-
 def _rerank(queries: pa.Table, shard: pa.Table, k: int) -> pa.Table:
-    """Each query's `k` best rows of `shard`."""
+    """Each query's `k` best rows of `shard`, the smaller id winning a tie.
+
+    A matrix product rounds differently from one cell to the next, which would part equal vectors.
+    It only draws up a shortlist, with a margin for its error, and that is summed in a fixed order.
+    """
     found = [(np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0))]
     if queries.num_rows and shard.num_rows:
         shard = shard.sort_by("vec_id")
         width = pc.max(pc.list_value_length(shard["embedding"])).as_py()
         asking, rows = _matrix(queries["embedding"], width), _matrix(shard["embedding"], width)
         query_ids, row_ids = queries["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
+        margins = np.abs(asking) @ np.abs(rows).max(axis=0) * 4 * width * np.finfo(float).eps
+        place = min(k, len(rows))
         for start in range(0, len(asking), _QUERIES_AT_ONCE):
             block = slice(start, start + _QUERIES_AT_ONCE)
-            query, row, score = _top(asking[block], rows, query_ids[block, None] != row_ids, k)
-            found.append((query + start, row, score))
+            allowed = query_ids[block, None] != row_ids
+            rough = np.where(allowed, asking[block] @ rows.T, -np.inf)
+            floor = np.partition(rough, -place, axis=1)[:, -place] - margins[block]
+            query, row = np.nonzero(allowed & (rough >= floor[:, None]))
+            score = sum(ours[query] * theirs[row] for ours, theirs in zip(asking[block].T, rows.T))
+            order = np.lexsort((row, -score, query))
+            best = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
+            found.append((query[best] + start, row[best], score[best]))
     query, row, score = map(np.concatenate, zip(*found))
-    matched = shard.select(["vec_id", "part"]).take(row)
-    return matched.add_column(0, "query_id", queries["vec_id"].take(query)).add_column(
-        2, "score", pa.array(score)
+    return pa.table(
+        {
+            "query_id": queries["vec_id"].take(query),
+            "vec_id": shard["vec_id"].take(row),
+            "score": score,
+            "part": shard["part"].take(row),
+        }
     )
 
 
-def _top(
-    queries: np.ndarray, rows: np.ndarray, allowed: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Positions and scores of each query's best `allowed` rows, the earlier row winning a tie.
+def _matrix(embeddings: pa.Array, width: int) -> np.ndarray:
+    """The first `width` components of each vector as doubles, with zeros for those it lacks."""
+    leading = pc.list_slice(embeddings, 0, width)
+    matrix = np.zeros((len(embeddings), width))
+    present = np.arange(width) < np.asarray(pc.list_value_length(leading))[:, None]
+    matrix[present] = np.asarray(pc.list_flatten(leading))
+    return matrix
 
-    A matrix product rounds differently from one cell to the next, which would part equal vectors.
-    It only draws up a shortlist, with a margin for its error, and that is summed in a fixed order.
-    """
-    rough = np.where(allowed, queries @ rows.T, -np.inf)
-    place = min(k, len(rows))
-    error = np.abs(queries) @ np.abs(rows).max(axis=0) * rows.shape[1] * np.finfo(float).eps
-    floor = np.partition(rough, -place, axis=1)[:, -place] - 4 * error
-    query, row = np.nonzero(allowed & (rough >= floor[:, None]))
-    score = sum(ours[query] * theirs[row] for ours, theirs in zip(queries.T, rows.T))
-    order = np.lexsort((row, -score, query))
-    best = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
-    return query[best], row[best], score[best]
+
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    """`vectors` scaled to components of about 1, however large or small they are."""
+    largest = np.abs(vectors).max(axis=1, keepdims=True)
+    return unit(vectors / np.where(largest > 0, largest, 1)) * vectors.shape[1] ** 0.5
