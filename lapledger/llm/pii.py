@@ -1,173 +1,415 @@
 """Finding and redacting e-mail addresses, IP addresses, card numbers and phone numbers.
 
-Values in a standard format that pass its check are always found. Loose patterns propose many more
-candidates, such as `name [at] host [dot] org`, IPv6 addresses, 15-digit cards and national phone
-numbers. Boosted trees judge each by its format and context, and a threshold per kind, calibrated on
-held-out annotations, decides which are redacted too.
+Values in a standard format that pass its check are always found; they are the *base* spans. Loose
+patterns propose many more, overlapping candidates, such as `name [at] host [dot] org`, IPv6
+addresses, 15-digit cards and national phone numbers. Boosted trees judge each by its format and
+context, and a threshold per kind, calibrated on held-out annotations, decides which are added.
 """
 
 from __future__ import annotations
 
+import random
 import re
-from collections.abc import Iterator, Mapping, Sequence
+import string
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
-
-from lapledger.llm.boosting import Tree, boost, margins
-from lapledger.llm.frames import bounded_sample, readable_text, uniform_hash, unwrap, wrap
-from lapledger.llm.learning import in_batches, minimise, sigmoid
-from lapledger.llm.pii_spans import KINDS, Span, base_spans, candidates, span_features
-from lapledger.llm.workers import ship_library
-
-_SPAN_FIELDS = {"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}
-_FINDINGS = pa.list_(pa.struct({**_SPAN_FIELDS, "base": pa.bool_(), "chance": pa.float64()}))
-
-_HELD_OUT_SHARE = 0.3
-_CANDIDATES_AT_ONCE = 4_096
-_TEXTS_AT_ONCE = 1_024
+from pyspark.sql.types import StructType
+
+from lapledger.llm.common import bounded_sample, ship_library
+from lapledger.storage import ensure_checkpoint_dir
+
+KINDS = ("email", "ip", "card", "phone")
+
+# The standard formats. So that a search takes linear time, the first consumes a local part even if
+# no domain follows, and the second does not start inside a number.
+_STANDARD_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?")
+_STANDARD_NUMBERS = {
+    "ip": re.compile(r"[0-9](?<![0-9]{2})[0-9]*(?:\.[0-9]+){3}"),
+    "card": re.compile(r"[0-9](?:[ -]?[0-9])+"),
+    "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
+}
+
+# The loose formats that propose candidates.
+_DOT = r"(?:\.| ?[\[(](?:dot|\.)[\])] ?| dot )"
+_AT_DOMAIN = re.compile(rf"(?: ?@ ?| ?[\[(]at[\])] ?| at )[\w-]+(?:{_DOT}[\w-]+)+", re.IGNORECASE)
+_LOCAL_PART = re.compile(r"[\w.%+-]+\Z")
+_IPV6 = re.compile(r"(?<![\w:])(?:[0-9a-f]{0,4}:){2,7}[0-9a-f]{1,4}(?!\w)", re.IGNORECASE)
+_FIRST_GROUP = re.compile(r"[+(]?([0-9]+)")
+_NEXT_GROUP = re.compile(r"[ ().\[\]/-]{1,3}([0-9]+)")
+_MOST_GROUPS = 6
+_CONTEXT_CHARS = 30
+
+# Words that announce each kind, and words that announce numbers of other kinds.
+_CUES = {
+    "email": r"mail|contact|write|reach|correo|courriel",
+    "ip": r"\bip|host|server|client|address|connect",
+    "card": r"card|visa|amex|credit|debit|karte|carte|tarjeta",
+    "phone": r"phone|\bt[eé]l|call|mobile|fax|\bcell|handy|m[oó]vil",
+}
+_OTHER_CUES = r"order|invoice|isbn|version|serial|tracking|total|\b(ref|id|date)\b"
+
+# Frequent top-level domains, and the opening digits of the large card networks.
+_COMMON_DOMAINS = r"\W(com|org|net|edu|gov|io|de|fr|es|uk)\z"
+_CARD_ISSUERS = r"\A(3[0-8]|4|5[1-5]|2[2-7]|6[0245])"
+
+_MATCH_SCHEMA = (
+    "kind string, start bigint, end bigint, standard boolean,"
+    " value string, before string, after string"
+)
+_MATCHES_AT_ONCE = 10_000
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's base spans, counted by kind and digested, and all its spans as text.
+
+    A span is written as `kind:start:end`. Spans are ordered by kind as in `KINDS`, then by start.
+    """
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    model = fit_pii_model(synthetic_annotations(spark))
+
+    span = F.struct(
+        F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("kind_order"),
+        "start",
+        F.concat_ws(":", "kind", "start", "end").alias("label"),
+    )
+    found = (
+        find_personal_data(documents, model)
+        .groupBy("doc_id")
+        .agg(
+            *(F.count_if(F.col("base") & (F.col("kind") == k)).alias(k) for k in KINDS),
+            F.sort_array(F.collect_list(F.when(F.col("base"), span)))["label"].alias("base_spans"),
+            F.sort_array(F.collect_list(span))["label"].alias("spans"),
+        )
+    )
+    ids = documents.select("doc_id")
+    return ids.join(found, "doc_id", "left").select(
+        "doc_id",
+        *(F.zeroifnull(kind).alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(F.concat_ws(",", "base_spans"), 256).alias("base_sha256"),
+        F.concat_ws(",", "spans").alias("spans"),
+    )
 
 
 @dataclass(frozen=True)
 class PiiModel:
-    """Boosted `trees`, the line that turns their margin into log-odds, and a threshold per kind."""
-
-    trees: Sequence[Tree]
-    calibration: np.ndarray
-    thresholds: Mapping[str, float]
-
-    def find(self, docs: DataFrame) -> DataFrame:
-        """Add `spans`, each with a `kind`, `start`, `end`, `base` and `chance`.
-
-        They are ordered by kind as in `KINDS` and then by start, and count code points with the end
-        excluded. `base` spans have a standard format. The others are the model's, cut back to what
-        no likelier span covers already. A null or empty text has none. Nothing is shuffled.
-        """
-        ship_library(docs.sparkSession)
-
-        @F.arrow_udf(from_arrow_type(_FINDINGS))
-        def personal_data(texts: pa.Array) -> pa.Array:
-            return pa.array([spans for _, spans in self._findings(texts)], _FINDINGS)
-
-        return unwrap(wrap(docs, spans=personal_data(readable_text())), "spans")
-
-    def redact(self, docs: DataFrame) -> DataFrame:
-        """`docs` with what `find` finds replaced in `text` by a tag such as `[EMAIL]`.
+    """Boosted `trees`, the curve that turns their score into a chance, and a threshold per kind."""
 
-        Spans that touch or overlap become one tag. A null text stays null.
-        """
-        ship_library(docs.sparkSession)
-
-        @F.arrow_udf("string")
-        def redacted(texts: pa.Array) -> pa.Array:
-            return pa.array([_redacted(*found) for found in self._findings(texts)], pa.string())
-
-        return docs.withColumn("text", F.when(F.isnotnull("text"), redacted(readable_text())))
-
-    def chances(self, features: np.ndarray) -> np.ndarray:
-        """The calibrated chance that each candidate is personal data."""
-        return sigmoid(np.polyval(self.calibration, margins(self.trees, features)))
-
-    def _findings(self, cells: pa.Array) -> Iterator[tuple[str, list[tuple]]]:
-        for texts in in_batches((cell.as_py() for cell in cells), _TEXTS_AT_ONCE):
-            proposed = ((n, span) for n, text in enumerate(texts) for span in candidates(text))
-            accepted: list[list[tuple[float, Span]]] = [[] for _ in texts]
-            for batch in in_batches(proposed, _CANDIDATES_AT_ONCE):
-                features = np.array([span_features(texts[n], span) for n, span in batch])
-                for (n, span), chance in zip(batch, self.chances(features).tolist()):
-                    if chance >= self.thresholds[span.kind]:
-                        accepted[n].append((chance, span))
-            yield from zip(texts, map(_selected, texts, accepted))
+    trees: GBTClassificationModel
+    calibration: IsotonicRegressionModel
+    thresholds: dict[str, float]
 
 
 def fit_pii_model(
-    annotated: DataFrame, precision: float = 0.98, sample_rows: int = 30_000
+    annotated: DataFrame, precision: float = 0.98, sample_rows: int = 30_000, seed: int = 0
 ) -> PiiModel:
     """Learn from rows of a `text` and its true `spans`, each with a `kind`, `start` and `end`.
 
-    Executors propose the candidates of all texts, and the features of at most `sample_rows` of them
-    are collected. Those of three texts in ten are held out. They calibrate the chances, and set
-    each kind's threshold as low as keeps `precision` there, but not below one half.
+    Three texts in ten are held out, and the trees are fitted on at most `sample_rows` candidates of
+    the others. All held-out candidates calibrate the chances, and set each kind's threshold as low
+    as keeps `precision` among them, but not below one half.
 
-    Null spans mean none. A kind without held-out examples is never added to the base spans.
+    Null spans mean none. A kind without held-out candidates is never added to the base spans.
+    """
+    ensure_checkpoint_dir(annotated.sparkSession)
+    texts = annotated.select("text", "spans", (F.pmod(F.hash("text"), 10) < 3).alias("held_out"))
+    is_annotated = F.exists(
+        "spans",
+        lambda s: (s.kind == F.col("kind")) & (s.start == F.col("start")) & (s.end == F.col("end")),
+    )
+    examples = (
+        candidate_spans(texts)
+        .where(~F.col("base"))
+        .withColumn("label", F.when(is_annotated, 1.0).otherwise(0.0))
+        .select("kind", "value", "before", "held_out", "features", "label")
+        .checkpoint()
+    )
+    training, held_out = examples.where(~F.col("held_out")), examples.where(F.col("held_out"))
+    if training.isEmpty() or held_out.isEmpty():
+        raise ValueError("the annotated texts hold too few candidates to learn from")
+
+    sample = bounded_sample(training, sample_rows, "kind", "value", "before")
+    trees = GBTClassifier(maxIter=15, maxDepth=7, stepSize=0.4, seed=seed).fit(sample)
+    scored = trees.transform(held_out)
+    calibration = IsotonicRegression(
+        featuresCol="probability", featureIndex=1, predictionCol="chance"
+    ).fit(scored)
+
+    # The window sees at most a thousand and one levels of chance per kind.
+    down_to_here = Window.partitionBy("kind").orderBy(F.desc("level"))
+    reached = F.sum("right").over(down_to_here) / F.sum("taken").over(down_to_here)
+    thresholds = (
+        calibration.transform(scored)
+        .groupBy("kind", (F.ceil(F.col("chance") * 1000) / 1000).alias("level"))
+        .agg(F.sum("label").alias("right"), F.count("*").alias("taken"))
+        .withColumn("too_low", F.when(reached < precision, F.col("level")))
+        .groupBy("kind")
+        .agg(F.greatest(F.max("too_low"), F.lit(0.5)))
+    )
+    return PiiModel(trees, calibration, dict.fromkeys(KINDS, 1.0) | dict(thresholds.collect()))
+
+
+def find_personal_data(docs: DataFrame, model: PiiModel) -> DataFrame:
+    """One row per span: its `kind`, `start`, `end`, whether it is a `base` span, and its `chance`.
+
+    Spans count code points, with the end excluded. One of the model's that lies inside another span
+    is left out. A null or empty text has none.
+
+    `doc_id` and `text_hash` name the document, so rows that repeat both share their spans, and
+    other columns are left behind. Only the spans that are taken are shuffled.
+    """
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    judged = model.calibration.transform(model.trees.transform(candidate_spans(texts)))
+    kinds, levels = zip(*model.thresholds.items())
+    threshold = F.map_from_arrays(F.lit(list(kinds)), F.lit(list(levels)))[F.col("kind")]
+
+    earlier_spans = (
+        Window.partitionBy("doc_id", "text_hash")
+        .orderBy("start", F.desc("end"), F.desc("base"), F.desc("chance"), "kind")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return (
+        judged.withColumn("chance", F.when(F.col("base"), 1.0).otherwise(F.col("chance")))
+        .where(F.col("base") | (F.col("chance") > threshold))
+        .groupBy("doc_id", "text_hash", "kind", "start", "end")
+        .agg(F.bool_or("base").alias("base"), F.max("chance").alias("chance"))
+        .withColumn("covered_to", F.zeroifnull(F.max("end").over(earlier_spans)))
+        .where(F.col("base") | (F.col("end") > F.col("covered_to")))
+        .drop("covered_to")
+    )
+
+
+def redact(docs: DataFrame, model: PiiModel) -> DataFrame:
+    """`docs` with each span of `find_personal_data` replaced in `text` by a tag such as `[EMAIL]`.
+
+    Spans that touch or overlap become one tag. A null text stays null.
     """
 
-    def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        examples = (example for row in rows for example in _examples(**row))
-        yield from map(pa.RecordBatch.from_pylist, in_batches(examples, _CANDIDATES_AT_ONCE))
-
-    ship_library(annotated.sparkSession)
-    proposed = annotated.select(
-        readable_text().alias("text"), "spans", uniform_hash("text").alias("draw")
-    ).mapInArrow(labelled, _EXAMPLE_SCHEMA)
-    table = bounded_sample(proposed, sample_rows, *proposed.columns).toArrow()
-    held_out = table["draw"].to_numpy() < _HELD_OUT_SHARE
-    if held_out.all() or not held_out.any():
-        return PiiModel([], np.zeros(2), dict.fromkeys(KINDS, np.inf))
-
-    x = table["features"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
-    labels, kinds = table["label"].to_numpy(), table["kind"].to_numpy()[held_out]
-    trees = boost(x[~held_out], labels[~held_out])
-    raw, truth = margins(trees, x[held_out]), labels[held_out]
-    calibration = _calibration(raw, truth)
-    chances = sigmoid(np.polyval(calibration, raw))
-    thresholds = {k: _threshold(chances[kinds == k], truth[kinds == k], precision) for k in KINDS}
-    return PiiModel(trees, calibration, thresholds)
-
-
-_EXAMPLE_SCHEMA = "draw double, kind string, start bigint, features array<bigint>, label double"
-
-
-def _examples(text: str, spans: list[dict] | None, draw: float) -> Iterator[dict[str, object]]:
-    true = {Span(span["kind"], span["start"], span["end"]) for span in spans or () if span}
-    for span in candidates(text):
-        place = {"draw": draw, "kind": span.kind, "start": span.start}
-        yield {**place, "features": span_features(text, span), "label": float(span in true)}
-
-
-def _calibration(raw: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """The slope and intercept that best turn `raw` margins into log-odds (Platt, 1999)."""
-    line = np.array([1.0, 0.0])
-
-    def gradients() -> list[np.ndarray]:
-        errors = sigmoid(np.polyval(line, raw)) - labels
-        return [np.array([np.mean(errors * raw), np.mean(errors)])]
-
-    minimise([line], gradients, steps=200, rate=0.03)
-    return line
-
-
-def _threshold(chances: np.ndarray, labels: np.ndarray, precision: float) -> float:
-    """The lowest chance, from one half up, at which the candidates taken have `precision`."""
-    levels, level_of = np.unique(-chances, return_inverse=True)
-    right, taken = (np.bincount(level_of, weights).cumsum() for weights in (labels, None))
-    return max(float(np.min(-levels[right >= precision * taken], initial=np.inf)), 0.5)
-
-
-def _selected(text: str, accepted: list[tuple[float, Span]]) -> list[tuple]:
-    """The base spans, and the parts of `accepted` ones that no likelier span has covered."""
-    base = base_spans(text)
-    chosen = [(*span, True, 1.0) for span in base]
-    if accepted:
-        free = bytearray(b"\1") * len(text)
-        for _, start, end in base:
-            free[start:end] = bytes(end - start)
-        for chance, (kind, start, end) in sorted(accepted, reverse=True):
-            for part in re.finditer(b"\1+", free[start:end]):
-                chosen.append((kind, start + part.start(), start + part.end(), False, chance))
-            free[start:end] = bytes(end - start)
-    return sorted(chosen, key=lambda span: (KINDS.index(span[0]), span[1]))
-
-
-def _redacted(text: str, spans: list[tuple]) -> str:
-    parts, done = [], 0
-    for kind, start, end, *_ in sorted(spans, key=lambda span: span[1]):
-        if start > done or not parts:
-            parts += [text[done:start], f"[{kind.upper()}]"]
-        done = max(done, end)
-    return "".join([*parts, text[done:]])
+    @F.udf("string", useArrow=True)
+    def tagged(text, spans):
+        if text is None:
+            return None
+        parts, done = [], 0
+        for span in spans:
+            if span["start"] > done or not parts:
+                parts += [text[done : span["start"]], f"[{span['kind'].upper()}]"]
+            done = max(done, span["end"])
+        return "".join([*parts, text[done:]])
+
+    # Inside a struct, a null id joins like any other.
+    spans = (
+        find_personal_data(docs, model)
+        .groupBy(F.struct("doc_id", "text_hash").alias("document"))
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("spans"))
+    )
+    document = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    to_redact = F.when(F.col("spans").isNotNull(), F.make_valid_utf8("row.text"))
+    text = F.coalesce(tagged(to_redact, "spans"), "row.text")
+    return (
+        docs.select(F.struct("*").alias("row"), document.alias("document"))
+        .join(spans, "document", "left")
+        .select(F.col("row").withField("text", text).alias("row"))
+        .select("row.*")
+    )
+
+
+def candidate_spans(texts: DataFrame) -> DataFrame:
+    """The base spans and loose candidates of each `text`, with their `features`.
+
+    The other columns of `texts` are repeated for each. `base` tells the two sorts apart.
+    """
+    ship_library(texts.sparkSession)
+    schema = StructType([*texts.drop("text").schema, *StructType.fromDDL(_MATCH_SCHEMA)])
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matches = (
+                (row, kind, start, end, standard, *_with_context(text, start, end))
+                for row, text in enumerate(cell.as_py() for cell in batch["text"])
+                for kind, start, end, standard in _matches(text)
+            )
+            while chunk := list(islice(matches, _MATCHES_AT_ONCE)):
+                rows, *columns = map(pa.array, zip(*chunk))
+                carried = batch.drop_columns("text").take(rows).columns
+                yield pa.record_batch(carried + columns, schema.names)
+
+    matches = (
+        texts.where(F.col("text").isNotNull())
+        .withColumn("text", F.make_valid_utf8("text"))
+        .mapInArrow(search, schema)
+        .withColumn("groups", F.regexp_extract_all("value", F.lit("[0-9]+"), 0))
+        .withColumn("digits", F.array_join("groups", ""))
+    )
+    kind, value, n_digits = F.col("kind"), F.col("value"), F.length("digits")
+
+    # Luhn's check doubles every second digit from the right, and sums the digits of the products.
+    from_right = F.regexp_extract_all(F.reverse("digits"), F.lit("."), 0).cast("array<int>")
+    weighted = F.transform(from_right, lambda digit, place: digit * (place % 2 + 1))
+    luhn_sum = F.aggregate(weighted, F.lit(0), lambda s, n: s + F.when(n > 9, n - 9).otherwise(n))
+    passes_luhn = luhn_sum % 10 == 0
+    all_bytes = F.forall("groups", lambda group: group.cast("double") <= 255)
+    passes_check = (
+        F.when(kind == "ip", all_bytes)
+        .when(kind == "card", n_digits.between(16, 19) & passes_luhn)
+        .when(kind == "phone", n_digits.between(8, 15))
+        .otherwise(True)
+    )
+
+    def clinging(side: Column) -> Column:
+        """How tightly the text on one side, read outwards, clings to a span."""
+        return (
+            F.when(side.rlike(r"\A[\p{L}\p{N}]"), 3)
+            .when(side.rlike(r"\A[().\[\]/-][ ().\[\]/-]{0,2}[0-9]"), 2)
+            .when(side.rlike(r"\A [ ().\[\]/-]{0,2}[0-9]"), 1)
+            .otherwise(0)
+        )
+
+    lengths = F.transform("groups", lambda group: F.length(group))
+    cues = F.map_from_arrays(F.lit(list(_CUES)), F.lit(list(_CUES.values())))[kind]
+    form = [
+        *(kind == name for name in KINDS),
+        *(F.regexp_count(value, F.lit(re.escape(mark))) for mark in (*" -.()[/:@", "dot")),
+        n_digits,
+        F.size("groups"),
+        F.try_element_at(lengths, F.lit(1)),
+        F.try_element_at(lengths, F.lit(-1)),
+        F.array_min(lengths),
+        F.array_max(lengths),
+        value.startswith("+"),
+        F.col("digits").startswith("0"),
+        passes_luhn,
+        all_bytes,
+        F.col("digits").rlike(_CARD_ISSUERS),
+        value.rlike(r"(?<![0-9])(19|20)[0-9]{2}(?![0-9])"),
+        value.contains("::"),
+        value.rlike(r"\W\p{L}+\z"),
+        value.rlike(_COMMON_DOMAINS),
+    ]
+    context = [
+        clinging(F.reverse("before")),
+        clinging(F.col("after")),
+        F.regexp_like("before", cues),
+        F.regexp_like("after", cues),
+        F.col("before").rlike(_OTHER_CUES),
+    ]
+    features = F.array(*(F.zeroifnull(feature.cast("double")) for feature in form + context))
+    return (
+        matches.where(~F.col("standard") | passes_check)
+        .withColumnRenamed("standard", "base")
+        .withColumn("features", array_to_vector(features))
+    )
+
+
+def _matches(text: str) -> Iterator[tuple[str, int, int, bool]]:
+    """The kind, start and end of each match, and whether it is one of a standard format.
+
+    A cheap test comes before each search, and spares most texts most of them.
+    """
+    if "@" in text:
+        yield from (("email", *m.span(), True) for m in _STANDARD_EMAIL.finditer(text) if m[1])
+    if re.search(r"\.[\w\])]", text) or "dot" in text.lower():
+        for domain in _AT_DOMAIN.finditer(text):
+            if local := _LOCAL_PART.search(text, max(domain.start() - 64, 0), domain.start()):
+                yield "email", local.start(), domain.end(), False
+    if ":" in text:
+        yield from (("ip", *match.span(), False) for match in _IPV6.finditer(text))
+    if not any(digit in text for digit in string.digits):
+        return
+    for kind, pattern in _STANDARD_NUMBERS.items():
+        yield from ((kind, *match.span(), True) for match in pattern.finditer(text))
+    # Every run of a few digit groups is proposed as each kind that has that many digits.
+    for group in _FIRST_GROUP.finditer(text):
+        start, digits = group.start(), 0
+        for groups in range(1, _MOST_GROUPS + 1):
+            digits += len(group[1])
+            if 7 <= digits <= 15:
+                yield "phone", start, group.end(), False
+            if 13 <= digits <= 19:
+                yield "card", start, group.end(), False
+            if groups == 4 and digits <= 12 and text.count(".", start, group.end()) == 3:
+                yield "ip", start, group.end(), False
+            if not (group := _NEXT_GROUP.match(text, group.end())):
+                break
+
+
+def _with_context(text: str, start: int, end: int) -> list[str]:
+    cuts = [(start, end), (max(start - _CONTEXT_CHARS, 0), start), (end, end + _CONTEXT_CHARS)]
+    return [text[a:b].lower() for a, b in cuts]
+
+
+# Formats of made-up values by kind, and under None those of look-alikes. # is a digit, % one from
+# 2 to 9, & a hex digit, ~ a word and ! the digit that completes a Luhn checksum. Hosts and
+# addresses come from the ranges reserved for documentation, or are random.
+_FORMATS = {
+    "email": "~@~.example.com|~.~#@example.org|~é~@example.de|~ñ~.##@~.example|~@~ü~.example.net"
+    "|~ [at] ~ [dot] com|~(at)~(dot)org|~ at ~ dot net|~.~ AT ~ DOT edu|~[at]example.fr"
+    "|~ @ example.com|~ (at) ~.example",
+    "ip": "192.0.2.1##|1##.%#.1##.#|%#[.]1##[.]#[.]%#|198.51.100[.]%#|2001:db8::&&&&"
+    "|2001:db8:&&&&:&&:&&&&:&&&:&:&&&&|fe80::&&&&:&&&&:&&&&:&&&&",
+    "card": "4##############!|4### #### #### ###!|52##-####-####-###!|37## ###### ####!"
+    "|34############!|4###########!|36## ###### ###!|6011.####.####.###!|55#############!",
+    "phone": "(%##) %##-####|%##-%##-####|%##.%##.####|1-%##-%##-####|+1 (%##) %##-####"
+    "|+%# %# #### ####|+%#%#########|0%# #### ####|0% ## ## ## ##|0%##/#######|0%### ######"
+    "|00%# %## #######|+%#/%##/######",
+    None: "20##-0%-1#|1#/0%/19##|2#.0%.20##|19##-20##|20## 20## 20##|1#:2#:3#|% ### ###|%#.###.###"
+    "|%##.###.###.###|%#####.##|#.#######|978-#-###-#####-#|%####-####|#.#.##|#.#.####.###"
+    "|%# %# %# %# %#|%## %## %## %##|%###############|4###############|%### #### #### ####"
+    "|1#########|1############|%#######|&&&&&&&&-&&&&-&&&&-&&&&-&&&&&&&&&&&&|&&:&&:&&:&&:&&:&&"
+    "|&&&&&&&&&&a#########f&&&&&&&&&&|~=&&&&b0#########|~ at ~.~|~ at ~.##|~ at ~ dot ~"
+    "|~@#.#.#|~@2x.png|~ @ #.##|~ at www.example.com|%#############|%##############"
+    "|&&e0###########d&&&&&&&|~=0##############c&&|&&&&&f4############|~=4##############a&&&",
+}
+
+# Numbers that are personal or not only by the words before them, and such words by kind.
+_AMBIGUOUS = "%#########|%##-####|%## ### ###|%### ####|0%########"
+_LEAD_INS = {
+    "email": ["Email:", "write to", "contact"],
+    "ip": ["IP", "from host", "client address"],
+    "card": ["card", "Visa", "credit card no."],
+    "phone": ["Tel.", "call", "phone:", "mobile", "fax"],
+    None: ["order", "invoice no.", "ISBN", "version", "serial", "tracking", "total", "ref", "id"],
+}
+_SYMBOLS = {"#": string.digits, "%": string.digits[2:], "&": string.hexdigits[:16]}
+
+
+def synthetic_annotations(spark: SparkSession, rows: int = 8_000, seed: int = 0) -> DataFrame:
+    """The default training table: made-up personal data and look-alikes among filler words.
+
+    Real personal data cannot be shipped with a library. Add annotated texts of your own corpus to
+    these rows as soon as there are some.
+    """
+    draw = random.Random(seed)
+
+    def symbol(match: re.Match[str]) -> str:
+        if match[0] == "~":
+            return "".join(draw.choices(string.ascii_lowercase, k=draw.randint(2, 8)))
+        return draw.choice(_SYMBOLS[match[0]])
+
+    def filled(template: str) -> str:
+        value = re.sub("[#%&~]", symbol, template)
+        from_right = enumerate(reversed(re.sub(r"\D", "", value)))
+        luhn_sum = sum(sum(divmod(int(digit) * (2 - place % 2), 10)) for place, digit in from_right)
+        return value.replace("!", str(-luhn_sum % 10))
+
+    table = []
+    for _ in range(rows):
+        text, spans = "", []
+        for _ in range(draw.choice([1, 1, 2])):
+            kind = draw.choice([*_FORMATS, "phone", None, None, None])
+            ambiguous = kind in ("phone", None) and draw.random() < 0.2
+            text += filled("~ " * draw.choice([0, 2, 6, 6]))
+            if (ambiguous and kind) or draw.random() < 0.3:
+                text += f"{draw.choice(_LEAD_INS[kind])} "
+            value = filled(draw.choice((_AMBIGUOUS if ambiguous else _FORMATS[kind]).split("|")))
+            if kind:
+                spans.append({"kind": kind, "start": len(text), "end": len(text) + len(value)})
+            text += value + draw.choice([" ", " ", " ", ". ", ", ", "\n", "! ", " | "])
+        table.append({"text": text + filled("~ " * draw.randint(0, 4)), "spans": spans})
+    return spark.createDataFrame(pa.Table.from_pylist(table))
