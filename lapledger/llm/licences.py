@@ -13,23 +13,157 @@ reaches the threshold. Two bounds spare nearly all comparisons, and neither can
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.functions import listed, named
-from lapledger.llm.frames import literal_table, whole_text
-from lapledger.llm.licence_templates import TEMPLATES
-
-_WORD = r"[\p{L}\p{N}]+"
-
 # What ends a paragraph (an empty line, or one of comment marks), a line and a sentence.
 _BREAKS = (r"\n[ \t\r#*/;]*\n", r"\n", r"(?<=[.!?])\s+|\n")
 
 # Keeps rounding from moving a bound past a passage that lies exactly on the threshold.
 _SLACK = 1e-9
 
+# Stands for a notice that grants nothing. SPDX has no identifier for it.
+ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+
+# The ways in which a one-line notice begins, and the names by which it calls each licence.
+_NOTICE_OPENINGS = (
+    "Licensed under",
+    "Released under",
+    "Distributed under",
+    "This work is licensed under",
+    "This project is licensed under",
+)
+_NAMES = {
+    "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
+    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache 2.0 License"],
+    "BSD-2-Clause": ["the BSD 2-Clause License"],
+    "BSD-3-Clause": ["the BSD 3-Clause License"],
+    "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
+    "CC-BY-NC-4.0": [
+        "CC BY-NC 4.0",
+        "a Creative Commons Attribution-NonCommercial 4.0 International License",
+    ],
+    "CC-BY-NC-ND-4.0": [
+        "CC BY-NC-ND 4.0",
+        "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+    ],
+    "CC-BY-NC-SA-4.0": [
+        "CC BY-NC-SA 4.0",
+        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    ],
+    "CC-BY-ND-4.0": [
+        "CC BY-ND 4.0",
+        "a Creative Commons Attribution-NoDerivatives 4.0 International License",
+    ],
+    "CC-BY-SA-4.0": [
+        "CC BY-SA 4.0",
+        "a Creative Commons Attribution-ShareAlike 4.0 International License",
+    ],
+    "CC0-1.0": ["CC0 1.0 Universal"],
+    "GPL-2.0": ["the GNU General Public License, version 2"],
+    "GPL-3.0": ["the GNU General Public License, version 3"],
+    "ISC": ["the ISC License"],
+    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
+    "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
+    "MIT": ["the MIT License"],
+    "MPL-2.0": ["the Mozilla Public License, version 2.0"],
+}
+
+# The first paragraph of the file header that the GNU licences prescribe.
+_GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the
+terms of the GNU {} Public License as published by the Free Software Foundation, either version {}
+of the License, or (at your option) any later version."""
+
+# The two conditions that the BSD licences share, the third one, and their disclaimer.
+_BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions
+and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions
+and the following disclaimer in the documentation and/or other materials provided with the
+distribution."""
+_BSD_THIRD_CONDITION = """3. Neither the name of the copyright holder nor the names of its
+contributors may be used to endorse or promote products derived from this software without specific
+prior written permission."""
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
+ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT
+HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE)
+ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH
+DAMAGE."""
+
+# The grant of the MIT licence, and the rest of its text.
+_MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
+software and associated documentation files (the "Software"), to deal in the Software without
+restriction, including without limitation the rights to use, copy, modify, merge, publish,
+distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
+Software is furnished to do so, subject to the following conditions:"""
+_MIT_TERMS = """The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES
+OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
+CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+
+# The first paragraph of the Apache file header, and the rest of it.
+_APACHE_GRANT = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
+this file except in compliance with the License. You may obtain a copy of the License at"""
+_APACHE_TERMS = """http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software distributed under the License is
+distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or
+implied. See the License for the specific language governing permissions and limitations under the
+License."""
+
+# The granting paragraphs of three more licences.
+_ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose
+with or without fee is hereby granted, provided that the above copyright notice and this permission
+notice appear in all copies."""
+_MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License,
+v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
+https://mozilla.org/MPL/2.0/."""
+_UNLICENSE_GRANT = "This is free and unencumbered software released into the public domain."
+
+# Pairs of a licence and one of its wordings.
+TEMPLATES: tuple[tuple[str, str], ...] = (
+    *(
+        (licence, f"{opening} {name}.")
+        for licence, names in _NAMES.items()
+        for name in names
+        for opening in _NOTICE_OPENINGS
+    ),
+    ("AGPL-3.0", _GNU_HEADER.format("Affero General", "3")),
+    ("Apache-2.0", _APACHE_GRANT),
+    ("Apache-2.0", f"{_APACHE_GRANT}\n\n{_APACHE_TERMS}"),
+    ("BSD-2-Clause", f"{_BSD_CONDITIONS}\n\n{_BSD_DISCLAIMER}"),
+    ("BSD-3-Clause", f"{_BSD_CONDITIONS}\n{_BSD_THIRD_CONDITION}\n\n{_BSD_DISCLAIMER}"),
+    ("BSD-3-Clause", _BSD_THIRD_CONDITION),
+    ("GPL-2.0", _GNU_HEADER.format("General", "2")),
+    ("GPL-3.0", _GNU_HEADER.format("General", "3")),
+    ("ISC", _ISC_GRANT),
+    ("LGPL-2.1", _GNU_HEADER.format("Lesser General", "2.1")),
+    ("LGPL-3.0", _GNU_HEADER.format("Lesser General", "3")),
+    ("MIT", _MIT_GRANT),
+    ("MIT", f"{_MIT_GRANT}\n\n{_MIT_TERMS}"),
+    ("MPL-2.0", _MPL_HEADER),
+    ("Unlicense", _UNLICENSE_GRANT),
+    (ALL_RIGHTS_RESERVED, "All rights reserved."),
+)
+
+
+def licence_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, comma-joined, and its closest match."""
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return scan_licences(documents).withColumn("licences", F.array_join("licences", ","))
+
 
 def scan_licences(
     docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.8
@@ -37,18 +171,18 @@ def scan_licences(
     """One row per `doc_id`: its best `licence`, that match's `dice`, and all `licences` found.
 
     A document without a match, such as a null or empty one, has nulls and an empty list. Ties go
-    to the licence that sorts first. Rows with the same id, or with none, count as one document.
+    to the licence that sorts first. Rows with the same id, or with none, count as one document,
+    and other columns are left behind.
     """
-    matches = licence_matches(docs, templates, threshold)
+    closeness = F.when(F.col("dice").isNotNull(), F.struct(-F.col("dice"), "licence"))
     return (
-        matches.unionByName(docs.select("doc_id"), allowMissingColumns=True)
+        licence_matches(docs, templates, threshold)
+        .unionByName(docs.select("doc_id"), allowMissingColumns=True)
         .groupBy("doc_id")
         .agg(
-            *named(
-                licence="min_by(licence, struct(-dice, licence)) FILTER (WHERE dice IS NOT NULL)",
-                dice="max(dice)",
-                licences="sort_array(collect_set(licence))",
-            )
+            F.min_by("licence", closeness).alias("licence"),
+            F.max("dice").alias("dice"),
+            F.sort_array(F.collect_set("licence")).alias("licences"),
         )
     )
 
@@ -64,60 +198,70 @@ def licence_matches(
     if not templates or not 0 < threshold <= 1:
         raise ValueError("a scan needs a template, and a threshold above 0 and at most 1")
     least_share = threshold / (2 - threshold) - _SLACK
-    wordings = literal_table(docs.sparkSession, templates, "licence", "wording")
-    known = _with_bigrams(wordings, "wording").selectExpr(
-        "licence",
-        "bigrams AS template",
-        f"ceil(size(bigrams) * {least_share}D) AS fewest",
-        f"floor(size(bigrams) / {least_share}D) AS most",
+    # As one literal, the templates reach the executors without a Python worker.
+    pairs = F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
+    wordings = (
+        docs.sparkSession.range(1, numPartitions=1)
+        .select(F.explode(pairs).alias("pair"))
+        .select(F.col("pair")[0].alias("licence"), F.col("pair")[1].alias("passage"))
     )
-    # A size class is a power of two. Listing each template under its few makes the join a lookup.
-    by_size = known.selectExpr(
-        "*", "explode(sequence(floor(log2(fewest)), floor(log2(most)))) AS size_class"
+    known = _with_bigrams(wordings).select(
+        "licence",
+        F.col("bigrams").alias("template"),
+        F.ceil(F.size("bigrams") * least_share).alias("fewest"),
+        F.floor(F.size("bigrams") / least_share).alias("most"),
     )
-    anchors = _anchor_words(known)
-    pieces = listed(f"split(text, r'{pattern}')" for pattern in _BREAKS)
-    passages = (
-        docs.select("doc_id", whole_text().alias("text"))
-        .where(_has_any("text", anchors))
-        .selectExpr("doc_id", f"explode(array_distinct(concat(array(text), {pieces}))) AS passage")
-        .where(_has_any("passage", anchors))
+
+    def longer_word(bigram: Column) -> Column:
+        words = F.split(bigram, " ")
+        return F.array_max(F.transform(words, lambda w: F.struct(F.length(w), w.alias("word"))))
+
+    longest_first = F.sort_array(F.transform("template", longer_word), asc=False)["word"]
+    enough = (F.size("template") - F.col("fewest") + 1).cast("int")
+    listed = known.select(F.explode(F.slice(longest_first, 1, enough))).collect()
+    anchors = sorted({word for (word,) in listed})
+
+    passages = F.concat(F.array("text"), *(F.split("text", pattern) for pattern in _BREAKS))
+    candidates = (
+        docs.where(F.exists(_words("text"), lambda word: word.isin(anchors)))
+        .select("doc_id", F.explode(F.array_distinct(passages)).alias("passage"))
+        .where(F.exists(_words("passage"), lambda word: word.isin(anchors)))
     )
-    dice = "2 * size(array_intersect(bigrams, template)) / (size(bigrams) + size(template))"
+    # A size class is a power of two. Listing each template under its few makes the join a lookup.
+    size_classes = F.sequence(F.floor(F.log2("fewest")), F.floor(F.log2("most")))
+    by_size = known.withColumn("size_class", F.explode(size_classes))
+    shared = F.size(F.array_intersect("bigrams", "template"))
+    dice = 2 * shared / (F.size("bigrams") + F.size("template"))
     return (
-        _with_bigrams(passages, "passage")
-        .select("*", *named(size_class="floor(log2(size(bigrams)))"))
+        _with_bigrams(candidates)
+        .withColumn("size_class", F.floor(F.log2(F.size("bigrams"))))
         .join(F.broadcast(by_size), "size_class")
-        .where(f"size(bigrams) BETWEEN fewest AND most AND {dice} >= {threshold}D")
-        .selectExpr("doc_id", "passage", "licence", f"{dice} AS dice")
+        .where(F.size("bigrams").between(F.col("fewest"), F.col("most")))
+        .withColumn("dice", dice)
+        .where(F.col("dice") >= threshold)
         .groupBy("doc_id", "passage")
-        .agg(*named(licence="min_by(licence, struct(-dice, licence))", dice="max(dice)"))
+        .agg(
+            F.min_by("licence", F.struct(-F.col("dice"), "licence")).alias("licence"),
+            F.max("dice").alias("dice"),
+        )
     )
 
 
-def _words(text: str) -> str:
+def _words(text: str) -> Column:
     """The runs of letters and digits in `text`, lower-cased and with one spelling of "license"."""
-    return f"regexp_extract_all(replace(lower({text}), 'licenc', 'licens'), r'{_WORD}', 0)"
-
-
-def _has_any(text: str, words: Sequence[str]) -> str:
-    return f"exists({_words(text)}, word -> word IN ({listed(map(repr, ['', *words]))}))"
+    spelled_alike = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
+    return F.regexp_extract_all(spelled_alike, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def _with_bigrams(rows: DataFrame, text: str) -> DataFrame:
-    """The rows whose `text` has two words or more, with its distinct `bigrams`."""
-    pairs = "transform(slice(words, 2, size(words)), (word, i) -> words[i] || ' ' || word)"
+def _with_bigrams(rows: DataFrame) -> DataFrame:
+    """The rows whose `passage` has two words or more, with its distinct `bigrams`."""
+    words = F.col("words")
+    bigrams = F.transform(
+        F.slice(words, 2, F.size(words)), lambda word, n: F.concat_ws(" ", words[n], word)
+    )
     # Exploding a single value keeps Spark from copying its expression into every later use.
     return (
-        rows.selectExpr("*", f"explode(array({_words(text)})) AS words")
-        .where("size(words) > 1")
-        .selectExpr(*rows.columns, f"explode(array(array_distinct({pairs}))) AS bigrams")
+        rows.withColumn("words", F.explode(F.array(_words("passage"))))
+        .where(F.size(words) > 1)
+        .select(*rows.columns, F.explode(F.array(F.array_distinct(bigrams))).alias("bigrams"))
     )
-
-
-def _anchor_words(templates: DataFrame) -> list[str]:
-    """Words of which a passage must hold one to match any template."""
-    longer = "array_max(transform(split(bigram, ' '), w -> struct(length(w), w AS word)))"
-    longest_first = f"sort_array(transform(template, bigram -> {longer}), false).word"
-    anchors = f"explode(slice({longest_first}, 1, int(size(template) - fewest) + 1))"
-    return sorted({word for (word,) in templates.selectExpr(anchors).collect()})
