@@ -1,4 +1,4 @@
-"""Packing tokenised documents into sequences of a fixed capacity, by best-two-fit.
+"""Tokenising documents, and packing them into sequences of a fixed capacity by best-two-fit.
 
 A sequence is filled greedily with the longest pieces that fit. Then its shortest piece makes way
 for two unpacked ones, if they fill the gap more tightly (Friesen and Langston, 1991).
@@ -11,119 +11,176 @@ packing the whole corpus in one pass, at any size.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import os
+import re
+from collections.abc import Iterator, Mapping, Sequence
+from functools import lru_cache
+from itertools import chain, filterfalse
+from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer, models, pre_tokenizers
 
-from lapledger.functions import named, ordered_list
-from lapledger.llm.frames import readable_text
-from lapledger.llm.learning import in_batches
-from lapledger.llm.tokens import ID_TYPE, encoder_for
-from lapledger.llm.workers import ship_library
-from lapledger.operators.joins import salted
-from lapledger.sources.workspace import scratch_folder, store
-
-_PIECE = pa.schema(
-    {"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "token_ids": pa.binary()}
-)
-_PIECE_SCHEMA = "piece int, start bigint, length bigint, token_ids binary"
-_TEXTS_AT_ONCE = 64
-
+from lapledger.llm.common import ship_library
+from lapledger.storage import scratch_folder
 
-class Pattern(NamedTuple):
-    """The piece lengths in a sequence, each with its count, and how many sequences are alike."""
-
-    pieces: dict[int, int]
-    sequences: int
+# The tokenizer's file, the id that ends every document, and the tokens in a training sequence.
+TOKENIZER = "byte_bpe_50k.json"
+END_ID = 2
+SEQUENCE_TOKENS = 1024
 
+# Token ids are kept as little-endian unsigned 32-bit numbers, back to back.
+ID_TYPE = np.dtype("<u4")
 
-class _Slots(NamedTuple):
-    """Where the pieces of one length go whose ranks lie in [first_rank, end_rank)."""
-
-    length: int
-    first_rank: int
-    end_rank: int
-    per_sequence: int
-    first_sequence: int
-    first_offset: int
+_TEXTS_AT_ONCE = 64
+_WORDS_AT_ONCE = 200
+# Words that a worker remembers before it starts afresh: about 100 MB.
+_REMEMBERED_WORDS = 600_000
+_REMEMBERED_BYTES = 32 * 2**20
+_SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -> DataFrame:
-    """Tokenise `docs` and give each of their pieces a `sequence_id` and an `offset` there.
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a CRC of its ids.
 
-    Returns the columns of `cut_pieces` and those two. The offsets of a sequence run from 0 without
-    gaps. Sequence ids are distinct but not consecutive. The pieces are stored in the shared folder,
-    and the result is read from there.
+    The tokenizer is in `tokenizer_dir`, or else in the folder that `TOKENIZER_DIR` names.
     """
-    spark = docs.sparkSession
-    cut = cut_pieces(docs, tokenizer_file, end_id, capacity)
-    numbered = cut.withColumn("serial", F.monotonically_increasing_id())
-    pieces = store(numbered, scratch_folder(spark, "pieces"))
-
-    short = pieces.where(f"length < {capacity}")
-    patterns = best_two_fit(dict(short.groupBy("length").count().collect()), capacity)
-    slots = spark.createDataFrame(_slot_table(patterns))
-    nth = "(rank - first_rank)"
-    placed = (
-        _ranked(short)
-        .join(F.broadcast(slots), "length")
-        .where("rank >= first_rank AND rank < end_rank")
-        .selectExpr(
-            *cut.columns,
-            f"first_sequence + {nth} DIV per_sequence AS sequence_id",
-            f"first_offset + {nth} % per_sequence * length AS offset",
-        )
-    )
-    # A full piece is a sequence already, and its ids need no shuffle.
-    shared = sum(pattern.sequences for pattern in patterns)
-    full = pieces.where(f"length = {capacity}")
-    return placed.union(full.selectExpr(*cut.columns, f"{shared}L + serial", "0L"))
-
-
-def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence of `pack_documents`: its `token_ids`, `doc_ids` and piece `lengths`."""
-    return placed.groupBy("sequence_id").agg(
-        *named(
-            token_ids="listagg(token_ids) WITHIN GROUP (ORDER BY offset)",
-            doc_ids=ordered_list("doc_id", "offset"),
-            lengths=ordered_list("length", "offset"),
-        )
-    )
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+    pieces = cut_pieces(documents, tokenizer_file, END_ID, SEQUENCE_TOKENS)
+    digested = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+    return pack_pieces(digested, SEQUENCE_TOKENS)
 
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -> DataFrame:
     """Each document's token ids and `end_id`, in pieces of at most `capacity`.
 
     Only a longer document is cut, into full pieces of which the first may be shorter. A row has
-    `doc_id`, `piece` (from 0), `start` (the ids before it), `length` and `token_ids`, which holds
-    little-endian unsigned 32-bit numbers. A null or empty text is one piece with just `end_id`.
-    Each copy of a repeated row gets its own pieces, and other columns are left behind.
+    `doc_id`, `piece` (from 0), `start` (the ids before it), `length` and `token_ids` as `ID_TYPE`.
+    A null or empty text is one piece with just `end_id`. Each copy of a repeated row gets its own
+    pieces, and other columns are left behind.
 
-    `tokenizer_file` is a `tokenizers` JSON file that every executor has at that path.
+    `tokenizer_file` is a `tokenizers` JSON file of a few megabytes, which is sent to the executors.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
     ship_library(docs.sparkSession)
-    end = np.array([end_id], ID_TYPE).tobytes()
+    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_bytes())
+    end, width = np.array([end_id], ID_TYPE).tobytes(), ID_TYPE.itemsize
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_for(tokenizer_file)
+        encoder = _encoder_for(definition.value)
         for batch in batches:
-            for numbers in in_batches(range(len(batch)), _TEXTS_AT_ONCE):
-                encoded = encoder.encode(batch["text"].take(numbers).to_pylist())
-                cuts = [list(_cut(ids + end, capacity)) for ids in encoded]
-                owners = batch["doc_id"].take(np.repeat(numbers, [len(cut) for cut in cuts]))
-                columns = zip(*(piece for cut in cuts for piece in cut))
-                pieces = pa.record_batch([list(column) for column in columns], schema=_PIECE)
-                yield pieces.add_column(0, "doc_id", owners)
+            for first in range(0, len(batch), _TEXTS_AT_ONCE):
+                texts = batch["text"][first : first + _TEXTS_AT_ONCE].to_pylist()
+                pieces = []
+                for row, ids in enumerate((ids + end for ids in encoder.encode(texts)), first):
+                    count = len(ids) // width
+                    stops = range((count - 1) % capacity + 1, count + 1, capacity)
+                    for start, stop in zip([0, *stops], stops):
+                        pieces.append((row, start, ids[start * width : stop * width]))
+                rows, starts, token_ids = map(pa.array, zip(*pieces))
+                owners = batch["doc_id"].take(rows)
+                yield pa.record_batch({"doc_id": owners, "start": starts, "token_ids": token_ids})
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    texts = docs.select("doc_id", readable_text().alias("text"))
-    return texts.mapInArrow(tokenise, f"doc_id {id_type}, {_PIECE_SCHEMA}")
+    return (
+        docs.select("doc_id", F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
+        .mapInArrow(tokenise, f"doc_id {id_type}, start bigint, token_ids binary")
+        .select(
+            "doc_id",
+            F.ceil(F.col("start") / capacity).cast("int").alias("piece"),
+            "start",
+            (F.octet_length("token_ids") / width).cast("long").alias("length"),
+            "token_ids",
+        )
+    )
+
+
+def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
+    """Add a `sequence_id` and the `offset` there to rows with a `length` from 1 to `capacity`.
+
+    The offsets of a sequence run from 0 without gaps. Sequence ids are distinct but not
+    consecutive. The pieces are stored in the shared folder, and the result is read from there.
+    """
+    spark = pieces.sparkSession
+    numbered = pieces.select(
+        F.struct("*").alias("row"), "length", F.monotonically_increasing_id().alias("serial")
+    )
+    folder = scratch_folder(spark, "pieces")
+    numbered.write.parquet(folder)
+    stored = spark.read.schema(numbered.schema).parquet(folder)
+
+    counts = dict(stored.groupBy("length").count().limit(capacity + 1).collect())
+    if not counts.keys() <= set(range(1, capacity + 1)):
+        raise ValueError(f"every length must be between 1 and {capacity}")
+    counts.pop(capacity, None)
+    patterns = best_two_fit(counts, capacity)
+    # The patterns are bounded by the capacity, and so are their slots.
+    slots = F.broadcast(spark.createDataFrame(_slots(patterns)))
+
+    # One length may hold much of the corpus, so its pieces are numbered in salted parts.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    short = stored.where(F.col("length") < capacity).withColumn(
+        "salt", F.pmod(F.hash("serial"), tasks)
+    )
+    up_to_part = F.sum("count").over(Window.partitionBy("length").orderBy("salt"))
+    parts = short.groupBy("length", "salt").count().withColumn("up_to_part", up_to_part)
+    in_part = F.row_number().over(Window.partitionBy("length", "salt").orderBy("serial"))
+    nth = F.col("rank") - F.col("first_rank")
+    placed = (
+        short.join(parts, ["length", "salt"])
+        .withColumn("rank", F.col("up_to_part") - in_part)
+        .join(slots, "length")
+        .where((nth >= 0) & (F.col("rank") < F.col("end_rank")))
+        .select(
+            "row",
+            (F.col("first_sequence") + F.floor(nth / F.col("per_sequence"))).alias("sequence_id"),
+            (F.col("first_offset") + nth % F.col("per_sequence") * F.col("length")).alias("offset"),
+        )
+    )
+    # A full piece is a sequence already, so it needs no shuffle.
+    first_free = sum(pattern.sequences for pattern in patterns)
+    full = stored.where(F.col("length") == capacity).select(
+        "row", F.col("serial") + first_free, F.lit(0)
+    )
+    with_place = (
+        F.col("row")
+        .withField("sequence_id", F.col("sequence_id"))
+        .withField("offset", F.col("offset"))
+    )
+    return placed.union(full).select(with_place.alias("row")).select("row.*")
+
+
+def assemble_sequences(packed: DataFrame) -> DataFrame:
+    """One row per sequence of `pack_pieces`: its `token_ids`, `doc_ids` and piece `lengths`."""
+    pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "token_ids")))
+    return (
+        packed.groupBy("sequence_id")
+        .agg(pieces.alias("pieces"))
+        .select(
+            "sequence_id",
+            F.reduce("pieces.token_ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias(
+                "token_ids"
+            ),
+            F.col("pieces.doc_id").alias("doc_ids"),
+            F.col("pieces.length").alias("lengths"),
+        )
+    )
+
+
+class Pattern(NamedTuple):
+    """The piece lengths in a sequence, each with its count, and how many sequences are alike."""
+
+    pieces: dict[int, int]
+    sequences: int
 
 
 def best_two_fit(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
@@ -137,8 +194,12 @@ def best_two_fit(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
     stock[list(counts)] = list(counts.values())
     patterns = []
     while stock.any():
-        greedy = _fill_greedily(stock)
-        chosen = _swap_shortest(greedy, stock - greedy)
+        greedy, gap = np.zeros_like(stock), capacity
+        while len(fitting := np.flatnonzero((stock - greedy)[: gap + 1])):
+            length = fitting[-1]
+            greedy[length] = min(stock[length], gap // length)
+            gap -= greedy[length] * length
+        chosen = _swap_shortest(greedy, gap, unpacked=stock - greedy)
         used = np.flatnonzero(chosen)[::-1]
         sequences = int(((stock - np.maximum(greedy, chosen))[used] // chosen[used]).min()) + 1
         stock -= sequences * chosen
@@ -146,17 +207,7 @@ def best_two_fit(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
     return patterns
 
 
-def _fill_greedily(stock: np.ndarray) -> np.ndarray:
-    """The pieces per length that one sequence takes, longest first."""
-    taken, gap = np.zeros_like(stock), len(stock) - 1
-    while len(fitting := np.flatnonzero((stock - taken)[: gap + 1])):
-        length = fitting[-1]
-        taken[length] = min(stock[length], gap // length)
-        gap -= taken[length] * length
-    return taken
-
-
-def _swap_shortest(taken: np.ndarray, unpacked: np.ndarray) -> np.ndarray:
+def _swap_shortest(taken: np.ndarray, gap: int, unpacked: np.ndarray) -> np.ndarray:
     """Trade the shortest of several pieces for the two `unpacked` that fit best, if any do better.
 
     Of equally tight pairs the most even is taken, which saves the short pieces for later gaps.
@@ -164,8 +215,7 @@ def _swap_shortest(taken: np.ndarray, unpacked: np.ndarray) -> np.ndarray:
     if taken.sum() < 2:
         return taken
     shortest = np.flatnonzero(taken)[0]
-    room = len(taken) - 1 - taken @ np.arange(len(taken)) + shortest
-    for total in range(room, shortest, -1):
+    for total in range(shortest + gap, shortest, -1):
         lesser = np.arange(total // 2, 0, -1)
         possible = (unpacked[lesser] > 0) & (unpacked[total - lesser] > (2 * lesser == total))
         if possible.any():
@@ -176,31 +226,84 @@ def _swap_shortest(taken: np.ndarray, unpacked: np.ndarray) -> np.ndarray:
     return taken
 
 
-def _cut(ids: bytes, capacity: int) -> Iterator[tuple[int, int, int, bytes]]:
-    width = ID_TYPE.itemsize
-    count = len(ids) // width
-    for piece, stop in enumerate(range((count - 1) % capacity + 1, count + 1, capacity)):
-        start = max(stop - capacity, 0)
-        yield piece, start, stop - start, ids[start * width : stop * width]
-
-
-def _ranked(pieces: DataFrame) -> DataFrame:
-    """Number the pieces of each length from 0 in `rank`, without gathering a length in one task."""
-    pieces = salted(pieces, "serial")
-    earlier = "sum(count) OVER (PARTITION BY length ORDER BY salt) - count AS earlier"
-    offsets = pieces.groupBy("length", "salt").count().selectExpr("length", "salt", earlier)
-    rank = "earlier + row_number() OVER (PARTITION BY length, salt ORDER BY serial) - 1"
-    return pieces.join(offsets, ["length", "salt"]).select("*", *named(rank=rank))
-
-
-def _slot_table(patterns: list[Pattern]) -> pa.Table:
+def _slots(patterns: list[Pattern]) -> pa.Table:
+    """Where the pieces of each length go whose ranks lie from `first_rank` up to `end_rank`."""
+    names = ["length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset"]
     rows, ranks, sequence = [], {}, 0
     for pieces, sequences in patterns:
         offset = 0
         for length, count in pieces.items():
             rank = ranks.get(length, 0)
             ranks[length] = rank + count * sequences
-            rows.append(_Slots(length, rank, ranks[length], count, sequence, offset)._asdict())
+            rows.append((length, rank, ranks[length], count, sequence, offset))
             offset += count * length
         sequence += sequences
-    return pa.Table.from_pylist(rows, pa.schema(dict.fromkeys(_Slots._fields, pa.int64())))
+    return pa.table(list(np.array(rows, np.int64).reshape(-1, len(names)).T), names)
+
+
+class TextEncoder:
+    """Gives the ids of `Tokenizer.encode` without special tokens added, several times faster.
+
+    Byte-level BPE never merges across the space before a word. So a text's ids are those of its
+    words, and the tokenizer need only see each distinct word once. Other tokenizers, and texts
+    that spell out an added token, are encoded whole.
+    """
+
+    def __init__(self, definition: bytes) -> None:
+        self._tokenizer = tokenizer = Tokenizer.from_buffer(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+        self._by_word = (
+            tokenizer.normalizer is None
+            and isinstance(splitter, pre_tokenizers.ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+            and isinstance(model, models.BPE)
+            and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+            and None not in map(tokenizer.token_to_id, splitter.alphabet())
+        )
+        self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        vocabulary = tokenizer.get_vocab()
+        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary)))
+        self._known: dict[str, bytes] = {}
+        self._known_bytes = 0
+
+    def encode(self, texts: Sequence[str]) -> list[bytes]:
+        """The ids of each text, as `ID_TYPE`."""
+        if len(self._known) > _REMEMBERED_WORDS or self._known_bytes > _REMEMBERED_BYTES:
+            self._known, self._known_bytes = {}, 0
+        tails = [self._split(text) for text in texts]
+        heads = self._encode_whole([words.pop(0) for words in tails])
+        new = list(set(filterfalse(self._known.__contains__, chain.from_iterable(tails))))
+        for first in range(0, len(new), _WORDS_AT_ONCE):
+            self._learn(new[first : first + _WORDS_AT_ONCE])
+        ids_of = self._known.__getitem__
+        return [head.tobytes() + b"".join(map(ids_of, tail)) for head, tail in zip(heads, tails)]
+
+    def _split(self, text: str) -> list[str]:
+        """The start of a text, and then each word without the space before it."""
+        if self._by_word and not any(token in text for token in self._added):
+            return _SPACE_BEFORE_WORD.split(text)
+        return [text]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode `words` as one text, and cut its ids where their bytes add up to a word."""
+        (ids,) = self._encode_whole([" " + " ".join(words)])
+        word_ends = np.cumsum([len(word.encode()) + 1 for word in words])
+        last_ids = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends)
+        ends, packed = ((last_ids + 1) * ID_TYPE.itemsize).tolist(), ids.tobytes()
+        self._known.update(zip(words, [packed[a:b] for a, b in zip([0, *ends], ends)]))
+        self._known_bytes += len(packed)
+
+    def _encode_whole(self, texts: list[str]) -> list[np.ndarray]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
+
+
+@lru_cache(maxsize=1)
+def _encoder_for(definition: bytes) -> TextEncoder:
+    """The worker's encoder, which keeps the words it has learned from task to task."""
+    # Spark already runs one task per core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return TextEncoder(definition)
