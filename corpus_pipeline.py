@@ -6,27 +6,31 @@ The corpus folder holds `documents.parquet` and `labels.parquet`, and `TOKENIZER
 folder of the tokenizer. Each stage gets all that the one before it kept, by way of a Parquet table
 in the shared folder, so a lost executor costs only the tasks of the stage that is running.
 
-Every stage but the last returns the columns it was given. Null texts count as empty, and an empty
-corpus gives an empty result.
+Every stage but the last returns the columns it was given, whatever their names. Null texts count as
+empty, texts are read whole, and an empty corpus gives an empty result.
 """
 
 from __future__ import annotations
 
 import argparse
-from collections.abc import Callable
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.llm import exact_dedup, mixing, packing, queries, simhash
-from lapledger.llm.frames import unwrap, wrap
-from lapledger.session import start_session
-from lapledger.sources.workspace import scratch_folder, store, temporary_folder
+from lapledger.llm import exact_dedup, mixing, near_dedup, packing, quality
+from lapledger.storage import scratch_folder, temporary_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier, learned from the labels in `sf_dir`, rejects."""
-    return queries.quality_model(spark, sf_dir).keep(docs)
+    """Drop the documents that the classifier rejects. It learns from the labelled corpus."""
+    corpus = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    # With the same fifth held out, this is the model that `quality_scores` reports on.
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+    model = quality.fit_quality_model(corpus, labels.where(~held_out), metadata=["n_chars"])
+    return quality.drop_low_quality(docs, model)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,21 +40,18 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of documents with close fingerprints, keep one with the smallest id."""
-    return simhash.drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
+    return near_dedup.drop_near_duplicates(docs, near_dedup.SHINGLE_WORDS, near_dedup.MAX_DISTANCE)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until each source, null included, has its share of the words.
 
     A document appears once per epoch that takes it, under its own id, and one without words not
-    at all. The one copy per source that is cut at the budget gets its `n_chars` corrected.
+    at all. One copy per source is cut at the budget, so `n_chars` is counted again.
     """
-    weights = mixing.cycled_weights(docs, queries.SOURCE_WEIGHTS)
-    carried = wrap(docs, **{name: F.col(name) for name in ("doc_id", "text", "source")})
-    mixed = mixing.mix_sources(carried, weights, max_epochs=queries.MAX_EPOCHS)
-    n_chars = F.when(F.col("cut"), F.length("text")).otherwise(F.col("row.n_chars"))
-    updated = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
-    return unwrap(mixed.withColumn("row", updated))
+    mixed = mixing.mix_sources(docs, mixing.cycled_weights(docs, mixing.SOURCE_WEIGHTS))
+    n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return mixed.withColumn("n_chars", n_chars)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,13 +59,13 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     `packing.assemble_sequences` turns these rows into one per sequence.
     """
-    placed = packing.pack_documents(
-        docs, queries.tokenizer_file(), queries.END_ID, queries.SEQUENCE_TOKENS
-    )
-    return placed.withColumn("ids_crc32", F.crc32("token_ids"))
+    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
+    pieces = packing.cut_pieces(docs, tokenizer_file, packing.END_ID, packing.SEQUENCE_TOKENS)
+    packed = packing.pack_pieces(pieces, packing.SEQUENCE_TOKENS)
+    return packed.withColumn("ids_crc32", F.crc32("token_ids"))
 
 
-STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
+STAGES = [
     ("quality", filter_quality),
     ("exact_dedup", remove_exact_copies),
     ("near_dedup", remove_near_copies),
@@ -79,12 +80,14 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     That table goes to `output`, which must not exist yet, or else to the shared folder. The tables
     of the earlier stages are removed at the end.
     """
-    docs = queries.read_table(spark, sf_dir, "documents")
-    *earlier, (last_name, last_stage) = STAGES
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     with temporary_folder(spark, "corpus") as scratch:
-        for name, stage in earlier:
-            docs = store(stage(spark, docs, sf_dir), f"{scratch}/{name}")
-        return store(last_stage(spark, docs, sf_dir), output or scratch_folder(spark, last_name))
+        paths = [f"{scratch}/{name}" for name, _ in STAGES[:-1]]
+        for (_, stage), path in zip(STAGES, [*paths, output or scratch_folder(spark, "packed")]):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(path)
+            docs = spark.read.schema(result.schema).parquet(path)
+    return docs
 
 
 def main() -> None:
@@ -93,7 +96,8 @@ def main() -> None:
     parser.add_argument("corpus", help="the folder with the documents and their labels")
     parser.add_argument("output", help="a new folder for the packed pieces")
     arguments = parser.parse_args()
-    run(start_session(), arguments.corpus, arguments.output)
+    builder = SparkSession.builder.appName("corpus-pipeline").config("spark.ui.enabled", "false")
+    run(builder.getOrCreate(), arguments.corpus, arguments.output)
 
 
 if __name__ == "__main__":
