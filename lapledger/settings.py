@@ -44,9 +44,11 @@ class Settings:
     overtake_year: int = 2023
     min_starts: int = 10
 
-    # The championship whose contenders are lined up, in this order.
+    # The championship whose contenders are lined up, in this order. They go by their surnames,
+    # unless there is a label for each.
     title_year: int = 2025
     contenders: tuple[int, ...] = (830, 846, 857)
+    contender_labels: tuple[str, ...] = ()
 
     # Grand slams need lap timing, and a race long enough for "led every lap" to mean something.
     slam_since: int = 1982
@@ -71,6 +73,9 @@ class Settings:
     # A lap is neutralised if even its quickest car was this many percent off the race's usual pace.
     neutralised_pct: int = 20
 
+    # A stop is an undercut if the car ahead answers it within this many laps.
+    undercut_laps: int = 5
+
     # Recent form looks at this many entries.
     form_entries: int = 5
 
@@ -84,14 +89,18 @@ class Settings:
 
     def __post_init__(self) -> None:
         for field in fields(self):
-            if field.name != "source_label":
+            if field.name not in ("source_label", "contender_labels"):
                 value = _like(field.default, getattr(self, field.name), field.name)
                 object.__setattr__(self, field.name, value)
+        labels = self.contender_labels
+        if not isinstance(labels, (list, tuple)) or len(labels) not in (0, len(self.contenders)):
+            raise ValueError(f"contender_labels must list one label per contender, not {labels!r}")
+        object.__setattr__(self, "contender_labels", tuple(map(str, labels)))
         for rounds in (*self.segments, self.extract_rounds):
             if len(rounds) != 2 or rounds[0] > rounds[1]:
                 raise ValueError(f"a range of rounds must be (first, last), not {rounds}")
         sizes = [field.name for field in fields(self) if field.name.startswith("top_")]
-        for name in (*sizes, "form_entries", "career_types"):
+        for name in (*sizes, "form_entries", "career_types", "undercut_laps"):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1")
 
