@@ -1,6 +1,5 @@
 """Motor-racing results and lap-timing analytics on Apache Spark."""
 
 from lapledger.settings import Settings
-from lapledger.sources.archive import Archive
 
-__all__ = ["Archive", "Settings"]
+__all__ = ["Settings"]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import datetime
 import inspect
 import json
 import sys
@@ -12,25 +13,53 @@ from dataclasses import fields
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from lapledger import streaming
-from lapledger.jobs.load import load_archive
-from lapledger.jobs.refresh import SeasonTotals
-from lapledger.jobs.report import build_report
-from lapledger.operators.entries import race_entries
-from lapledger.plans import PLANS
-from lapledger.session import start_session
-from lapledger.settings import Settings
-from lapledger.sources import versions
-from lapledger.sources.archive import Archive
-from lapledger.sources.csv_files import SourceError, read_csv_table
+from lapledger import (
+    audits,
+    careers,
+    championship,
+    laps,
+    learning,
+    live,
+    networks,
+    pace,
+    qualifying,
+    reports,
+    results,
+    seasons,
+    slams,
+)
+from lapledger.loading import SourceError, load_archive, read_csv_table
+from lapledger.schemas import TABLES
+from lapledger.settings import SPARK_CONF, Settings
+from lapledger.storage import current_build, finished_versions, publishing
+
+_TOPICS = (
+    *(seasons, results, laps, pace, qualifying, championship, careers, slams),
+    *(audits, networks, learning, reports),
+)
+
+
+def _required(function: Callable) -> list[str]:
+    parameters = inspect.signature(function).parameters.values()
+    return [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+
+
+# A job is any public function that needs only a session and the folder of an archive.
+JOBS: dict[str, Callable[..., DataFrame]] = {
+    name: job
+    for topic in _TOPICS
+    for name, job in vars(topic).items()
+    if inspect.isfunction(job) and inspect.getmodule(job) is topic
+    if not name.startswith("_") and _required(job) == ["spark", "data_dir"]
+}
 
 LIVE_JOBS = {
-    "lap_ingest": streaming.LapIngest,
-    "laps_led": streaming.LiveLapsLed,
-    "places_moved": streaming.LivePlacesMoved,
-    "points_table": streaming.LivePointsTable,
-    "slam_watch": streaming.SlamWatch,
-    "teammate_h2h": streaming.LiveHeadToHead,
+    "lap_ingest": live.ingest_laps,
+    "laps_led": live.follow_laps_led,
+    "places_moved": live.follow_places_moved,
+    "points_table": live.follow_points_table,
+    "slam_watch": live.watch_for_slams,
+    "teammate_h2h": live.follow_head_to_head,
 }
 
 _FOLDERS = {
@@ -46,15 +75,22 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":
-        for name, plan in PLANS.items():
-            print(f"{name:28}{_summary(plan)}")
+        for name, job in JOBS.items():
+            print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
         return 0
     try:
         settings = parse_settings(args.set)
     except ValueError as error:
         parser.error(str(error))
+
+    spark = SparkSession.builder.appName("lapledger").config(map=SPARK_CONF).getOrCreate()
+    if "data" in args and finished_versions(spark, args.data):
+        args.data = current_build(spark, args.data)
     try:
-        args.action(start_session(), args, settings)
+        result = args.action(spark, args, settings)
+        if result is not None:
+            # Results lead with their keys or their rank.
+            result.orderBy(*result.columns[:3]).show(args.rows)
     except (SourceError, AnalysisException) as error:
         print(error, file=sys.stderr)
         return 1
@@ -78,77 +114,69 @@ def parse_settings(assignments: Sequence[str]) -> Settings:
 
 def _report(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Build and publish the JSON report on the focus driver from the CSV files."""
-    summary = build_report(spark, args.source, args.output, settings, not args.no_line_breaks)
+    summary = reports.build_report(spark, args.source, args.output, settings, args.single_line)
     print(summary, summary.indented, summary.compact, sep="\n")
 
 
-def _load(spark: SparkSession, args: argparse.Namespace, _: Settings) -> None:
+def _republish(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
+    """Replace the latest report from a Parquet archive, and print the figures that changed."""
+    figures = reports.republish_report(spark, args.data, args.output, settings, args.before)
+    return figures.where(figures.verdict != "same")
+
+
+def _load(spark: SparkSession, args: argparse.Namespace, _: Settings) -> DataFrame:
     """Load the CSV files into a Parquet archive, and print a profile of it."""
-    profile = load_archive(spark, args.source, args.output, not args.no_line_breaks)
-    profile.orderBy("table_name", "column_name").show(100, truncate=False)
+    return load_archive(spark, args.source, args.output, args.single_line)
 
 
-def _run(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
-    """Run a plan, publish its result if there is an output folder, and print the first rows."""
-    plan = PLANS[args.plan]
+def _run(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
+    """Run a job, publish its result if there is an output folder, and print the first rows."""
+    job = JOBS[args.job]
     offered = {"settings": settings, "output": args.output}
-    taken = {name: offered[name] for name in inspect.signature(plan).parameters if name in offered}
-    result = plan(spark, _archive_folder(spark, args.data), **taken)
-    if args.output and "output" not in taken:
-        result = versions.publish_table(result, args.output)
-    _show(result, args.rows)
+    taken = {name: offered[name] for name in inspect.signature(job).parameters if name in offered}
+    result = job(spark, args.data, **taken)
+    if not args.output or "output" in taken:
+        return result
+    with publishing(spark, args.output) as path:
+        result.write.parquet(path)
+    return spark.read.schema(result.schema).parquet(path)
 
 
-def _refresh(spark: SparkSession, args: argparse.Namespace, _: Settings) -> None:
+def _refresh(spark: SparkSession, args: argparse.Namespace, _: Settings) -> DataFrame:
     """Merge a delivery of results into the stored season totals."""
-    archive = Archive.from_parquet(spark, _archive_folder(spark, args.data))
-    delivered = archive.replace(results=read_csv_table(spark, args.results, "results"))
-    SeasonTotals(spark, args.output).merge(race_entries(delivered), args.delivery)
+    delivered = read_csv_table(spark, args.results, "results")
+    entries = results.race_entries(spark, args.data, delivered)
+    return live.refresh_season_totals(entries, args.delivery, args.output)
 
 
-def _follow(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
+def _follow(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
     """Run a live job from its saved progress, and print the first rows of its table."""
-    job_type = LIVE_JOBS[args.job]
-    feeds = {
-        table: streaming.read_feed(spark, f"{args.inbox}/{table}", table)
-        for table in job_type.FEEDS
-    }
-    archive = Archive.from_parquet(spark, _archive_folder(spark, args.data)).replace(**feeds)
-    job = job_type(spark, archive, args.output, settings)
-    job.start(args.every).awaitTermination()
-    _show(job.current(), args.rows)
-
-
-def _show(result: DataFrame, rows: int) -> None:
-    # Results lead with their keys or their rank.
-    result.orderBy(*result.columns[:3]).show(rows)
-
-
-def _archive_folder(spark: SparkSession, folder: str) -> str:
-    loads = versions.committed(spark, folder)
-    return loads[-1].path if loads else folder
-
-
-def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).splitlines()[0]
+    job = LIVE_JOBS[args.job]
+    trigger = {"processingTime": args.every} if args.every else live.CATCH_UP
+    taken = {"settings": settings} if "settings" in inspect.signature(job).parameters else {}
+    return job(spark, args.inbox, args.data, args.output, trigger, **taken)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lapledger", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="List the plans that `run` takes.")
+    commands.add_parser("list", help="List the jobs that `run` takes.")
 
     def command(name: str, action: Callable, *folders: str) -> argparse.ArgumentParser:
-        options = commands.add_parser(name, help=_summary(action), description=_summary(action))
+        options = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         options.set_defaults(action=action, set=[])
         for folder in folders:
             options.add_argument(f"--{folder}", required=True, help=_FOLDERS[folder])
         return options
 
     report = command("report", _report, "source", "output")
+    republish = command("republish", _republish, "data", "output")
+    republish.add_argument(
+        "--before", type=datetime.date.fromisoformat, help="cover only races before this date"
+    )
     load = command("load", _load, "source", "output")
     run = command("run", _run, "data")
-    run.add_argument("plan", choices=PLANS, metavar="PLAN")
+    run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--output", help=_FOLDERS["output"])
     refresh = command("refresh", _refresh, "data", "output")
     refresh.add_argument("--results", required=True, help="CSV file of new and corrected results")
@@ -156,15 +184,18 @@ def _parser() -> argparse.ArgumentParser:
     follow = command("follow", _follow, "data", "inbox", "output")
     follow.add_argument("job", choices=LIVE_JOBS)
     follow.add_argument("--every", help='keep running, with a batch every "10 seconds" or so')
-    for options in (run, follow):
-        options.add_argument("--rows", type=int, default=30, help="number of rows to print")
+    for options in (republish, load, run, refresh, follow):
+        options.add_argument("--rows", type=int, default=50, help="number of rows to print")
     for options in (report, load):
         options.add_argument(
-            "--no-line-breaks",
-            action="store_true",
-            help="promise that no field holds a line break, so that large files can be split",
+            "--single-line",
+            nargs="+",
+            default=[],
+            choices=TABLES,
+            metavar="TABLE",
+            help="tables in which no field holds a line break, so that their files can be split",
         )
-    for options in (report, run, follow):
+    for options in (report, republish, run, follow):
         options.add_argument(
             "--set", action="append", default=[], metavar="NAME=VALUE", help="change a setting"
         )

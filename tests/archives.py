@@ -11,9 +11,10 @@ from typing import Any
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
-from lapledger.sources.archive import table_path
-from lapledger.sources.schemas import TABLES
+from lapledger.loading import CSV_OPTIONS, FILE_NAMES, NULL_MARKER, header_of
+from lapledger.schemas import COLUMNS, TABLES
 
 Row = dict[str, Any]
 
@@ -66,7 +67,7 @@ def laps(
 
 def write_table(path: Path | str, table: str, rows: Sequence[Row]) -> None:
     """Write rows as a Parquet file, numbering them and filling in the usual values."""
-    schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in TABLES[table].items()])
+    schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in COLUMNS[table].items()])
     filled = [{**_USUAL, **dict.fromkeys(_ROW_IDS, n), **row} for n, row in enumerate(rows, 1)]
     pq.write_table(pa.Table.from_pylist(filled, schema), path)
 
@@ -84,7 +85,20 @@ def write_archive(folder: Path, **tables: Sequence[Row]) -> str:
     }
     for table in TABLES:
         rows = tables.get(table, lookups.get(table, []))
-        write_table(table_path(str(folder), table), table, rows)
+        write_table(folder / f"{table}.parquet", table, rows)
+    return str(folder)
+
+
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write rows in the exchange format."""
+    rows.toDF(*map(header_of, rows.columns)).write.csv(path, **CSV_OPTIONS, nullValue=NULL_MARKER)
+
+
+def write_csv_source(spark: SparkSession, data_dir: str, folder: Path) -> str:
+    """Write the ten tables of an archive in the exchange format."""
+    for table, name in FILE_NAMES.items():
+        rows = spark.read.schema(TABLES[table]).parquet(f"{data_dir}/{table}.parquet")
+        write_csv(rows, str(folder / name))
     return str(folder)
 
 
@@ -115,7 +129,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[Row]]:
     _hold_race(rng, tables, 404, drivers)
 
     for table, rows in tables.items():
-        if "race_id" in TABLES[table] and table != "races":
+        if "race_id" in COLUMNS[table] and table != "races":
             rate = 0.01 if table == "lap_times" else 0.05
             rows += [row for row in rows if rng.random() < rate for _ in range(rng.randint(1, 2))]
         rng.shuffle(rows)

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lapledger.sources.archive import table_path
-from lapledger.sources.schemas import TABLES
+from lapledger.schemas import TABLES
 
 # Spark's names for DuckDB's types, where they differ by more than case.
 _SPARK_TYPES = {"integer": "int", "varchar": "string"}
@@ -23,7 +22,7 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view for each table of the archive in `data_dir`."""
     connection = duckdb.connect()
     for table in TABLES:
-        connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{table_path(data_dir, table)}'")
+        connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
     return connection
 
 

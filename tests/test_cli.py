@@ -4,20 +4,18 @@ from __future__ import annotations
 
 import pytest
 
-from lapledger import Archive, Settings
-from lapledger.cli import main, parse_settings
-from lapledger.jobs.refresh import SeasonTotals
-from lapledger.plans import PLANS
-from lapledger.sources.csv_files import write_csv_archive
-from lapledger.sources.versions import current_build
-from tests.archives import laps, write_table
+from lapledger import Settings
+from lapledger.cli import JOBS, main, parse_settings
+from lapledger.live import SeasonTotals
+from lapledger.storage import current_build
+from tests.archives import laps, write_csv_source, write_table
 from tests.comparing import rows_of
 
 
-def test_list_describes_every_plan(capsys):
+def test_list_describes_every_job(capsys):
     assert main(["list"]) == 0
 
-    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(PLANS)
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
 
 
 def test_settings_are_read_from_assignments():
@@ -33,6 +31,7 @@ def test_settings_are_read_from_assignments():
         "focus=one",
         'focus="1 OR true"',
         "contenders=[]",
+        'contender_labels=["only one"]',
         "segments=[[9,1]]",
         "top_winners=0",
     ],
@@ -43,11 +42,11 @@ def test_bad_settings_are_refused(assignment):
 
 
 def test_load_then_run_then_refresh(spark, archive_of, tmp_path):
-    source, archive, table, totals = (str(tmp_path / name) for name in "abcd")
+    archive, table, totals = (str(tmp_path / name) for name in "abc")
     climbs = [{"race_id": n, "grid": n, "position_text": "1"} for n in (1, 2, 3)]
-    write_csv_archive(spark, Archive.from_parquet(spark, archive_of(results=climbs)), source)
+    source = write_csv_source(spark, archive_of(results=climbs), tmp_path / "csv")
 
-    main(["load", "--source", source, "--output", archive])
+    main(["load", "--source", source, "--output", archive, "--single-line", "lap_times"])
     main(["run", "comebacks", "--data", archive, "--output", table, "--set", "top_comebacks=2"])
     delivery = ["--results", f"{source}/results.csv", "--delivery", "1"]
     main(["refresh", "--data", archive, "--output", totals, *delivery])

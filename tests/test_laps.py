@@ -5,13 +5,13 @@ from __future__ import annotations
 import itertools
 
 import pytest
+from pyspark.sql import functions as F
 
-from lapledger import Archive, Settings
-from lapledger.operators.laps import flagged_laps
-from lapledger.plans import careers, pace, slams
-from lapledger.plans import laps as lap_plans
+from lapledger import Settings, careers, pace, slams
+from lapledger import laps as lap_jobs
 from tests.archives import FOCUS, laps, race
 from tests.comparing import rows_of
+from tests.plans import shuffled_rows
 
 
 def test_in_laps_and_out_laps_are_masked(spark, archive_of):
@@ -20,10 +20,10 @@ def test_in_laps_and_out_laps_are_masked(spark, archive_of):
         pit_stops=[{"stop": 1, "lap": 3}, {"stop": 2, "lap": 3}],
     )
 
-    deltas = lap_plans.clean_lap_deltas(spark, data)
+    deltas = lap_jobs.clean_lap_deltas(spark, data)
 
     assert rows_of(deltas, "lap", "delta") == [(2, 2), (5, 2), (6, -1), (7, 0)]
-    assert rows_of(lap_plans.places_moved(spark, data), "gained", "lost") == [(4, 1)]
+    assert rows_of(lap_jobs.places_moved(spark, data), "gained", "lost") == [(4, 1)]
 
 
 def test_the_out_lap_is_the_next_recorded_lap(spark, archive_of):
@@ -33,27 +33,62 @@ def test_the_out_lap_is_the_next_recorded_lap(spark, archive_of):
         pit_stops=[{"lap": 2}],
     )
 
-    assert rows_of(lap_plans.pit_lap_flags(spark, data).where("pit_out"), "lap") == [(5,)]
-    assert rows_of(lap_plans.places_moved(spark, data), "gained", "lost") == [(1, 0)]
+    assert rows_of(lap_jobs.pit_lap_flags(spark, data).where(F.col("pit_out")), "lap") == [(5,)]
+    assert rows_of(lap_jobs.places_moved(spark, data), "gained", "lost") == [(1, 0)]
 
 
 def test_a_resent_lap_is_a_step_of_no_places(spark, archive_of):
     data = archive_of(lap_times=laps([4], driver_id=1) + 2 * laps([5], driver_id=2))
 
-    assert rows_of(lap_plans.places_moved(spark, data)) == [(2025, 2, 0, 0, 1)]
+    assert rows_of(lap_jobs.places_moved(spark, data)) == [(2025, 2, 0, 0, 1)]
 
 
-def test_a_flood_of_resent_laps_gives_the_same_rows(spark, awkward_dir):
-    archive = Archive.from_parquet(spark, awkward_dir)
+def test_every_copy_in_a_flood_of_resent_laps_follows_the_one_before(spark, archive_of):
+    first, second = laps([5, 3])
 
-    gathered = flagged_laps(archive, 2015)
-    counted = flagged_laps(archive, 2015, max_rows_per_car=3)
+    deltas = lap_jobs.clean_lap_deltas(spark, archive_of(lap_times=[first, *[second] * 60_000]))
 
-    assert rows_of(counted) == rows_of(gathered)
+    assert rows_of(deltas.groupBy("delta").count()) == [(0, 59_999), (2, 1)]
+
+
+@pytest.mark.parametrize(
+    "job", [lap_jobs.pit_lap_flags, lap_jobs.places_moved, lap_jobs.gain_breakdown]
+)
+def test_only_recent_laps_are_shuffled_and_only_once(spark, cluster_like, archive_of, job):
+    data = archive_of(
+        races=[race(1, 2014), race(2, 2015)],
+        lap_times=laps([1] * 700, race_id=1) + laps([1] * 50, race_id=2),
+        pit_stops=[{"race_id": 2, "lap": 9}],
+    )
+
+    assert [rows for rows in shuffled_rows(job(spark, data)) if rows > 2] == [50]
+    # A calendar too large to broadcast is joined in that same shuffle.
+    assert [rows for rows in shuffled_rows(job(cluster_like, data)) if rows > 2] == [750]
+
+
+def test_a_gain_is_split_into_start_track_and_pits(spark, archive_of):
+    data = archive_of(
+        results=[{"grid": 9}, {"grid": 1}],
+        lap_times=laps([6, 4, 10, 8, 7]),
+        pit_stops=[{"lap": 3}],
+    )
+
+    assert rows_of(lap_jobs.gain_breakdown(spark, data)) == [(2025, FOCUS, 3, 3, -4)]
+
+
+def test_a_spell_in_the_lead_ends_when_the_lead_is_lost(spark, archive_of):
+    rows = laps([1, 1, 2, 1], driver_id=1) + 2 * laps([2, 2, 1, 2, 1], driver_id=2)
+
+    assert rows_of(lap_jobs.lead_spells(spark, archive_of(lap_times=rows))) == [
+        (1, 1, 2025, 1, 1, 2, 2, False),
+        (1, 2, 2025, 2, 3, 3, 1, False),
+        (1, 3, 2025, 1, 4, 4, 1, False),
+        (1, 4, 2025, 2, 5, 5, 1, True),
+    ]
 
 
 def test_the_lap_extract_filters_at_the_scans(spark, awkward_dir, capsys):
-    lap_plans.scoped_laps(spark, awkward_dir).explain("formatted")
+    lap_jobs.scoped_laps(spark, awkward_dir).explain("formatted")
 
     plan = capsys.readouterr().out
     assert "In(driver_id, [830,846,857])" in plan
@@ -71,7 +106,7 @@ def season_of(driver_id, starts, gained, lost):
 def test_the_pool_needs_enough_starts_and_ranks_a_missing_ratio_last(spark, archive_of):
     rows = season_of(1, 9, 50, 1) + season_of(2, 10, 5, 0) + season_of(3, 10, 6, 3)
 
-    leaders = lap_plans.overtakes_by_ratio(spark, archive_of(lap_times=rows))
+    leaders = lap_jobs.overtakes_by_ratio(spark, archive_of(lap_times=rows))
 
     assert rows_of(leaders, "place", "driver_id", "ratio") == [(1, 3, 2.0), (2, 2, None)]
 
@@ -80,7 +115,7 @@ def test_the_focus_driver_is_shown_at_their_true_place(spark, archive_of):
     rivals = itertools.chain(*(season_of(n, 10, 20, 1) for n in range(1, 12)))
     data = archive_of(lap_times=[*rivals, *season_of(FOCUS, 10, 1, 1)])
 
-    leaders = lap_plans.overtakes_by_volume(spark, data)
+    leaders = lap_jobs.overtakes_by_volume(spark, data)
 
     assert rows_of(leaders, "place", "driver_id") == [*((n, n) for n in range(1, 11)), (12, FOCUS)]
 
@@ -97,7 +132,7 @@ def test_every_reordering_of_five_cars_gives_exactly_its_passes(spark, archive_o
         ],
     )
 
-    passes = lap_plans.on_track_passes(spark, data)
+    passes = lap_jobs.on_track_passes(spark, data)
 
     assert rows_of(passes, "race_id", "driver_id", "passed_id") == [
         (race_id, car, ahead)
@@ -138,6 +173,66 @@ def test_the_race_trace_stops_at_a_missing_time(spark, archive_of):
     ]
 
 
+def test_teammates_are_compared_on_laps_that_both_ran_cleanly(spark, archive_of):
+    data = archive_of(
+        results=[{"driver_id": 1}, {"driver_id": 2}, {"driver_id": 3, "constructor_id": 2}],
+        lap_times=[
+            *laps([1] * 7, [99, 80, 80, 95, 95, 80, 80], driver_id=1),
+            *laps([2] * 7, [90, 83, 81, 80, 80, None, 78], driver_id=2),
+            *laps([3] * 7, driver_id=3),
+        ],
+        pit_stops=[{"driver_id": 1, "lap": 4}],
+    )
+
+    assert rows_of(pace.teammate_race_pace(spark, data)) == [
+        (2025, 1, 2, 1, 3, 2, -1.0),
+        (2025, 2, 1, 1, 3, 1, 1.0),
+    ]
+
+
+def test_a_lap_is_neutralised_only_if_even_its_quickest_car_is_slow(spark, archive_of):
+    times = [200, 100, 130, 130, 100, 120, 100, 121, 100, 100]
+    spinner = [200, 300, 140, 140, 100, 120, 300, 121, 100, 100]
+    data = archive_of(lap_times=laps([1] * 10, times) + laps([2] * 10, spinner, driver_id=1))
+
+    periods = pace.neutralised_periods(spark, data)
+
+    assert rows_of(periods) == [(1, 1, 2025, 3, 4, 2), (1, 2, 2025, 8, 8, 1)]
+
+
+def test_stops_count_once_and_against_the_median_of_their_race(spark, archive_of):
+    stops = [(1, 1, 9, 20), (1, 1, 9, 20), (1, 2, 9, 22), (2, 1, 7, 30), (2, 2, 8, None)]
+    data = archive_of(
+        results=[{"driver_id": 1}, {"driver_id": 2, "constructor_id": 2}],
+        pit_stops=[dict(zip(["driver_id", "stop", "lap", "milliseconds"], row)) for row in stops],
+    )
+
+    assert rows_of(pace.distinct_pit_laps(spark, data)) == [(1, 1, 9), (1, 2, 7), (1, 2, 8)]
+    assert rows_of(pace.pit_crew_pace(spark, data)) == [(2025, 1, 2, 1, -1.0), (2025, 2, 1, 0, 8.0)]
+
+
+@pytest.mark.parametrize(
+    ("rival_stops", "own_places", "own_times", "expected"),
+    [
+        ([4], [2, 2, 2, 2, 1], [80, 80, 100, 77, 78], [(4, 5, "passed")]),
+        ([4], [2, 2, 2, 2, 2], [80, 80, 100, None, 78], [(4, None, "held")]),
+        ([4], [2, 2, 2, 2], [80, 80, 100, 77], [(4, None, "unknown")]),
+        ([1, 8], [2, 2, 2, 2, 1], [80] * 5, [(8, None, "unknown")]),
+        ([9], [2, 2, 2, 2, 1], [80] * 5, []),
+        ([3, 4], [2, 2, 2, 2, 1], [80] * 5, []),
+        ([4], [3, 3, 3, 2, 1], [80] * 5, []),
+    ],
+)
+def test_an_undercut_on_lap_three(spark, archive_of, rival_stops, own_places, own_times, expected):
+    rival = laps([1, 1, 1, 1, 2], [80, 80, 80, 100, 80], driver_id=1)
+    answers = [{"driver_id": 1, "stop": lap, "lap": lap} for lap in rival_stops]
+    data = archive_of(
+        lap_times=rival + laps(own_places, own_times), pit_stops=[{"lap": 3}, *answers]
+    )
+
+    assert rows_of(pace.pit_undercuts(spark, data), "rival_lap", "gained_ms", "outcome") == expected
+
+
 @pytest.fixture
 def four_wins_from_pole(archive_of):
     """Sweeps of 19 and 20 laps, a win with one lap in second, and one without lap rows."""
@@ -168,20 +263,22 @@ def test_slam_leaders_count_results_but_profiles_count_entries(spark, four_wins_
     assert rows_of(careers.driver_profiles(spark, four_wins_from_pole), "starts") == [(4,)]
 
 
-def test_a_tied_fastest_lap_goes_to_the_earlier_lap_whatever_its_time(spark, archive_of):
-    data = archive_of(
-        lap_times=[
-            *laps([1] * 3, [90, 80, 80], race_id=1, driver_id=2),
-            *laps([2] * 3, [90, 90, 80], race_id=1, driver_id=1),
-            *laps([1] * 3, [2**41, 2**40, 2**42], race_id=2),
-            *laps([1] * 3, [5, -7, -7], race_id=3),
-            *laps([1], [None], race_id=4),
-        ]
-    )
+@pytest.mark.parametrize("direction", [1, -1])
+def test_a_tied_fastest_lap_goes_to_the_earlier_lap_whatever_its_time(spark, archive_of, direction):
+    rows = [
+        *laps([1] * 3, [90, 80, 80], race_id=1, driver_id=2),
+        *laps([2] * 3, [90, 90, 80], race_id=1, driver_id=1),
+        *laps([1] * 3, [2**63 - 1, 2**62, 2**62], race_id=2),
+        *laps([1] * 3, [5, -7, -7], race_id=3),
+        *laps([1], [None], race_id=4),
+        *laps([1] * 3, [2**31] * 3, race_id=5),
+    ]
+    data = archive_of(lap_times=rows[::direction])
 
     assert rows_of(slams.fastest_lap_holder(spark, data).drop("year", "n_laps")) == [
         (1, 2, 2, 80),
-        (2, FOCUS, 2, 2**40),
+        (2, FOCUS, 2, 2**62),
         (3, FOCUS, 2, -7),
         (4, None, None, None),
+        (5, FOCUS, 1, 2**31),
     ]

@@ -6,23 +6,15 @@ import itertools
 
 import pytest
 
-from lapledger import Archive
-from lapledger.jobs.load import load_archive
-from lapledger.sources.csv_files import (
-    NULL_TOKENS,
-    SourceError,
-    open_csv_archive,
-    read_csv_table,
-    write_csv_archive,
-    write_csv_table,
-)
-from lapledger.sources.schemas import TABLES, schema_of
-from lapledger.sources.versions import current_build
+from lapledger.loading import NULL_TOKENS, SourceError, load_archive, read_csv_table
+from lapledger.schemas import COLUMNS, DRIVERS
+from lapledger.storage import current_build
+from tests.archives import laps, write_csv, write_csv_source
 from tests.comparing import assert_same_rows, frame_of, rows_of, sql_rows
 
 
 def as_loaded(value):
-    return None if value in ("", *NULL_TOKENS) else value
+    return None if value in NULL_TOKENS else value
 
 
 def test_any_text_survives_a_round_trip(spark, tmp_path):
@@ -32,7 +24,7 @@ def test_any_text_survives_a_round_trip(spark, tmp_path):
     rows = [(n, text, text) for n, text in enumerate(texts)]
     path = str(tmp_path / "drivers.csv")
 
-    write_csv_table(frame_of(spark, schema_of("drivers"), rows), path)
+    write_csv(frame_of(spark, DRIVERS, rows), path)
 
     assert rows_of(read_csv_table(spark, path, "drivers")) == [
         tuple(map(as_loaded, row)) for row in rows
@@ -51,7 +43,7 @@ def test_columns_are_found_by_header_and_bad_numbers_become_null(spark, tmp_path
 
     table = read_csv_table(spark, str(path), "lap_times", line_breaks)
 
-    assert table.dtypes == list(TABLES["lap_times"].items())
+    assert table.dtypes == list(COLUMNS["lap_times"].items())
     assert rows_of(table) == [
         (5_000_000_000, 830, 1, 3, "1:23.456", 83456),
         (5_000_000_000, 830, 2, None, None, None),
@@ -74,7 +66,7 @@ def test_everything_that_is_missing_is_named_at_once(spark, tmp_path):
     (tmp_path / "races.csv").mkdir()
 
     with pytest.raises(SourceError) as raised:
-        open_csv_archive(spark, str(tmp_path))
+        load_archive(spark, str(tmp_path), str(tmp_path / "archive"))
 
     message = str(raised.value)
     assert "drivers.csv has no column forename" in message
@@ -87,16 +79,15 @@ def test_everything_that_is_missing_is_named_at_once(spark, tmp_path):
 def test_a_load_stores_every_row_and_replaces_the_last(spark, empty_dir, awkward_dir, tmp_path):
     output = str(tmp_path / "archive")
     for name, data_dir in (("first", empty_dir), ("second", awkward_dir)):
-        source = str(tmp_path / name)
-        write_csv_archive(spark, Archive.from_parquet(spark, data_dir), source)
+        source = write_csv_source(spark, data_dir, tmp_path / name)
 
         profile = rows_of(load_archive(spark, source, output))
 
         expected = []
-        for table, columns in TABLES.items():
+        for table, columns in COLUMNS.items():
             everything = f"SELECT * FROM {table}"
             rows = [tuple(map(as_loaded, row)) for row in sql_rows(everything, data_dir)]
-            stored = Archive.from_parquet(spark, current_build(spark, output)).table(table)
+            stored = spark.read.parquet(f"{current_build(spark, output)}/{table}.parquet")
             assert_same_rows(rows_of(stored), rows)
             for n, (column, kind) in enumerate(columns.items()):
                 values = [row[n] for row in rows if row[n] is not None]
@@ -104,3 +95,18 @@ def test_a_load_stores_every_row_and_replaces_the_last(spark, empty_dir, awkward
                 nulls = len(rows) - len(values)
                 expected.append((table, column, len(rows), nulls, len(set(values)), chars))
         assert_same_rows(profile, expected)
+
+
+def test_one_table_can_be_split_while_another_holds_line_breaks(cluster_like, archive_of, tmp_path):
+    data = archive_of(lap_times=laps([1] * 2_000), status_codes=[{"status": "two\nlines"}])
+    source, output = write_csv_source(cluster_like, data, tmp_path), str(tmp_path / "archive")
+    cluster_like.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+
+    load_archive(cluster_like, source, output, single_line=["lap_times"])
+
+    stored = current_build(cluster_like, output)
+    lap_times = cluster_like.read.parquet(f"{stored}/lap_times.parquet")
+    assert len(list(tmp_path.glob("lap_times.csv/part-*"))) == 1
+    assert len(lap_times.inputFiles()) > 4
+    assert lap_times.count() == 2_000
+    assert rows_of(cluster_like.read.parquet(f"{stored}/status_codes.parquet")) == [(1, "two\nlines")]

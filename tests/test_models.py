@@ -9,18 +9,16 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from lapledger import Archive, Settings
-from lapledger.models import lap_time, network, podium, ratings, similarity
-from lapledger.plans import learning, networks
-from lapledger.plans.definitions import ENTRIES, PAIRS, QUALIFYING_TIMES
-from lapledger.sources import workspace
-from tests.archives import laps
+from lapledger import Settings, learning, networks
+from lapledger.sql_terms import ENTRIES, PAIRS, QUALIFYING_TIMES
+from tests.archives import FOCUS, awkward_tables, laps, race
 from tests.comparing import assert_matches_sql, assert_same_rows, frame_of, rows_of, sql_rows
-from tests.running import running_ahead
+from tests.plans import busiest_share, running_ahead, stored_frames
 
-# The plans whose result no SQL can state.
-OPEN_PLANS = (
+# The jobs whose result no SQL can state.
+OPEN_JOBS = (
     "teammate_strength",
     "driver_dominance_scores",
     "driver_car_effects",
@@ -49,32 +47,53 @@ def data_dir(request):
 
 @pytest.fixture(scope="module")
 def result_of(spark, awkward_dir, sample_dir, empty_dir):
-    runs = itertools.product(OPEN_PLANS, (awkward_dir, sample_dir, empty_dir))
+    runs = itertools.product(OPEN_JOBS, (awkward_dir, sample_dir, empty_dir))
     with running_ahead(spark, runs) as results:
         yield results
 
 
-def test_a_long_chain_is_one_network_without_broadcasts(spark, archive_of, monkeypatch):
-    monkeypatch.setattr(workspace, "BROADCAST_ROWS", 0)
+def test_a_long_chain_is_one_network_without_broadcasts(cluster_like, archive_of):
     chain = random.Random(3).sample(range(-100, 100), 120)
     results = [{"race_id": n // 2, "driver_id": chain[(n + 1) // 2]} for n in range(238)]
     data = archive_of(results=[*results, {"race_id": 999, "driver_id": 999}])
 
-    found = networks.teammate_components(spark, data)
+    found = networks.teammate_components(cluster_like, data)
 
     assert set(rows_of(found, "network_id", "network_size")) == {(min(chain), 120), (999, 1)}
     assert_matches_sql(found, networks.TEAMMATE_COMPONENTS_SQL, data)
 
 
-def test_passes_stay_cheap_on_a_very_long_chain(spark):
-    links = 50_000
-    results = spark.range(2 * links).selectExpr(
-        "id DIV 2 AS race_id", "1L AS constructor_id", "xxhash64((id + 1) DIV 2) AS driver_id"
-    )
+@pytest.fixture
+def one_driver_in_every_race(archive_of):
+    """Half of all rows are the focus driver's, who links everyone else into one network."""
+    race_ids = range(1_001, 3_001)
+    cars = [
+        {"race_id": n, "driver_id": driver_id, "position": place, "position_text": str(place)}
+        for n in race_ids
+        for place, driver_id in enumerate((FOCUS, n) if n % 3 else (n, FOCUS), 1)
+    ]
+    return archive_of(races=[race(n, round=1) for n in race_ids], results=cars, qualifying=cars)
+
+
+def test_the_largest_network_is_spread_over_the_tasks(cluster_like, one_driver_in_every_race):
+    found = networks.teammate_components(cluster_like, one_driver_in_every_race)
+
+    assert set(rows_of(found, "network_size")) == {(2_001,)}
+    assert busiest_share([found]) < 0.45
 
-    sizes = network.components(results).groupBy("network_size").count()
 
-    assert rows_of(sizes) == [(links + 1, links + 1)]
+@pytest.mark.parametrize("job", [networks.teammate_strength, networks.driver_dominance_scores])
+def test_without_broadcasts_a_hot_driver_is_spread_over_the_tasks(
+    spark, cluster_like, one_driver_in_every_race, monkeypatch, job
+):
+    expected = rows_of(job(spark, one_driver_in_every_race))
+    monkeypatch.setattr(networks, "BROADCAST_ROWS", 0)
+
+    with stored_frames() as frames:
+        rated = job(cluster_like, one_driver_in_every_race)
+
+    assert busiest_share(frames) < 0.45
+    assert np.array(rows_of(rated)) == pytest.approx(np.array(expected))
 
 
 def test_distances_go_through_the_lowest_id(spark, archive_of):
@@ -123,7 +142,7 @@ def test_strengths_settle_when_duels_are_one_sided(spark):
     duels = ladder + [(mate, driver, n, n - wins) for driver, mate, n, wins in ladder]
     frame = frame_of(spark, "driver_id bigint, mate_id bigint, duels bigint, wins bigint", duels)
 
-    assert_strengths_explain(ratings.teammate_strength(frame).collect(), duels)
+    assert_strengths_explain(networks.fit_strengths(frame).collect(), duels)
 
 
 def assert_scores_match_the_walk(ranked, data_dir):
@@ -226,7 +245,7 @@ def test_neighbours_are_exact_among_crowds_twins_and_outliers(spark, size):
     ]
     profiles = [(n, *kinds[n % 4]()) for n in range(size)]
 
-    found = rows_of(similarity.nearest_profiles(frame_of(spark, PROFILES, profiles), 5))
+    found = rows_of(learning.nearest_profiles(frame_of(spark, PROFILES, profiles), 5))
 
     assert_nearest(found, profiles, 5)
 
@@ -248,7 +267,7 @@ def test_career_types_fit_better_than_five_bands_of_podium_rate(result_of, sampl
 def test_fewer_distinct_careers_than_types(spark):
     profiles = frame_of(spark, PROFILES, [(n, *[50.0 * (n < 2)] * 4) for n in range(4)])
 
-    types = similarity.career_types(profiles, 5)
+    types = learning.career_types(profiles, 5)
 
     assert rows_of(types, "driver_id", "cluster") == [(0, 1), (1, 1), (2, 0), (3, 0)]
 
@@ -267,20 +286,19 @@ def test_podium_chances_beat_the_base_rate_on_held_out_years(result_of, sample_d
     assert ((chances - podiums) ** 2).mean() <= 0.9 * ((base_rate - podiums) ** 2).mean()
 
 
-def test_podium_features_do_not_see_their_own_or_later_rounds(spark, awkward_dir):
-    archive = Archive.from_parquet(spark, awkward_dir)
-    from_the_cut = "year > 2025 OR year = 2025 AND round >= 13"
-    rewritten = archive.results.join(archive.races, "race_id").selectExpr(
-        "* EXCEPT (position_text, year, round, name, date)",
-        f"if({from_the_cut}, '1', position_text) AS position_text",
-    )
-    up_to_the_cut = archive.races.where("year < 2025 OR year = 2025 AND round <= 13")
+def test_podium_features_do_not_see_their_own_or_later_rounds(spark, awkward_dir, archive_of):
+    tables, cut = awkward_tables(), (2025, 13)
+    held = {row["race_id"]: (row["year"], row["round"]) for row in tables["races"]}
+    tables["results"] = [
+        {**row, "position_text": "1"} if held.get(row["race_id"], cut) >= cut else row
+        for row in tables["results"]
+    ]
+    up_to_the_cut = F.col("race_id").isin([race_id for race_id in held if held[race_id] <= cut])
 
-    def features(of):
-        known = podium.podium_features(of).join(up_to_the_cut, "race_id", "left_semi")
-        return rows_of(known.drop("podium"))
+    def features(data_dir):
+        return rows_of(learning.podium_features(spark, data_dir).where(up_to_the_cut).drop("podium"))
 
-    assert features(archive.replace(results=rewritten)) == features(archive)
+    assert features(archive_of(**tables)) == features(awkward_dir)
 
 
 def test_podium_chances_without_any_history(spark, archive_of):
@@ -309,18 +327,16 @@ def test_lap_predictions_beat_the_previous_lap_on_held_out_years(result_of, data
 
 
 def test_lap_features_do_not_see_their_own_or_later_laps(spark, awkward_dir):
-    archive = Archive.from_parquet(spark, awkward_dir)
-    rewritten = archive.replace(
-        lap_times=archive.lap_times.selectExpr(
-            "* EXCEPT (milliseconds)", "milliseconds - if(lap >= 9, 50000, 0) AS milliseconds"
-        ),
-        pit_stops=archive.pit_stops.where("lap <= 9"),
-    )
+    lap_times = spark.read.parquet(f"{awkward_dir}/lap_times.parquet")
+    pit_stops = spark.read.parquet(f"{awkward_dir}/pit_stops.parquet")
+    quicker = F.col("milliseconds") - F.when(F.col("lap") >= 9, 50_000).otherwise(0)
+    early = F.col("lap") <= 9
 
-    def features(of):
-        return rows_of(lap_time.lap_examples(of, of.races).where("lap <= 9").drop("actual_ms"))
+    def features(*tables):
+        return rows_of(learning.lap_examples(*tables).where(early).drop("actual_ms"))
 
-    assert features(rewritten) == features(archive)
+    rewritten = features(lap_times.withColumn("milliseconds", quicker), pit_stops.where(early))
+    assert rewritten == features(lap_times, pit_stops)
 
 
 def test_lap_predictions_without_any_history_repeat_the_previous_lap(spark, archive_of):
@@ -364,6 +380,6 @@ def test_distinct_counts_merge_across_seasons(result_of, data_dir):
         assert estimated[3:] == pytest.approx(true[3:], rel=0.05, abs=2)
 
 
-@pytest.mark.parametrize("name", OPEN_PLANS)
+@pytest.mark.parametrize("name", OPEN_JOBS)
 def test_an_empty_archive_gives_no_rows(result_of, empty_dir, name):
     assert result_of(name, empty_dir).collect() == []

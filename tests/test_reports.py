@@ -7,15 +7,15 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from lapledger import Archive, Settings
-from lapledger.jobs.driver_reports import export_driver_reports, export_manifest
-from lapledger.jobs.report import build_report, read_report
-from lapledger.plans import careers, championship, laps, reports, results, seasons, slams
-from lapledger.sources.csv_files import SourceError, write_csv_archive
-from lapledger.sources.versions import current_build
-from tests.archives import FOCUS
+from lapledger import Settings, careers, championship, laps, reports, results, seasons, slams
+from lapledger.loading import SourceError
+from lapledger.reports import build_report, read_report
+from lapledger.storage import current_build
+from tests.archives import FOCUS, race, write_csv_source
 from tests.comparing import assert_matches_sql, connect, rows_of
+from tests.plans import lap_scans, stored_frames
 
 
 def records(data_dir, sql, order, where="true", without=()):
@@ -64,8 +64,16 @@ def parse(text):
 
 
 def build_from(spark, data_dir, folder, output):
-    write_csv_archive(spark, Archive.from_parquet(spark, data_dir), str(folder / "csv"))
-    return build_report(spark, str(folder / "csv"), output)
+    # With blocks this short, every long list has several.
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(reports, "BLOCK_ITEMS", 3)
+        return build_report(spark, write_csv_source(spark, data_dir, folder), output)
+
+
+def documents_in(spark, output):
+    files = local(current_build(spark, str(output))).glob("part-*")
+    documents = [parse(line) for file in files for line in file.read_bytes().splitlines()]
+    return {document["driver_id"]: document for document in documents}
 
 
 @pytest.fixture(scope="module")
@@ -77,7 +85,7 @@ def built(spark, awkward_dir, empty_dir, tmp_path_factory):
     return output, first, second
 
 
-def test_every_section_holds_the_rows_of_its_plan(built, awkward_dir):
+def test_every_section_holds_the_rows_of_its_job(built, awkward_dir):
     def ranked(sql, where="true", without=()):
         return records(awkward_dir, sql, "place", where, without)
 
@@ -91,6 +99,8 @@ def test_every_section_holds_the_rows_of_its_plan(built, awkward_dir):
     axes = [axis["key"] for axis in report.pop("profile_axes")]
     assert axes == ["starts", "points", "podium", "pole", "win", "titles"]
     assert [half.pop("label") for half in report["split"]] == ["Rounds 1–12", "Rounds 13–24"]
+    excluded = report["grand_slams"]["excluded"]
+    assert [item.pop("seq") for item in excluded] == list(range(1, len(excluded) + 1))
     assert report == {
         **personal_sections(awkward_dir, FOCUS),
         "meta": {
@@ -171,10 +181,12 @@ def test_a_missing_source_publishes_nothing(spark, built, tmp_path):
 
 
 def test_the_payload_can_be_about_any_driver(spark, awkward_dir):
-    payload = reports.report_payload(spark, awkward_dir, Settings(focus=846, overtake_year=2015))
+    with stored_frames() as frames:
+        payload = reports.report_payload(spark, awkward_dir, Settings(846, overtake_year=2015))
 
-    (text,) = payload.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false'))").first()
+    (text,) = payload.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).first()
 
+    assert lap_scans([*frames, payload]) == 2
     report, expected = parse(text), personal_sections(awkward_dir, 846)
     assert len(report) == 18
     assert {section: report[section] for section in expected} == expected
@@ -182,22 +194,72 @@ def test_the_payload_can_be_about_any_driver(spark, awkward_dir):
     assert (report["overtakes_year"], report["overtakes_rank"]) == (2015, None)
 
 
-def test_long_timelines_carry_on_in_continuations(spark, awkward_dir, tmp_path):
-    output = str(tmp_path)
+def test_the_latest_build_is_also_at_a_fixed_path(built):
+    output, _, summary = built
+
+    assert Path(output, "data.json").read_text() == local(summary.indented).read_text()
+    assert not list(Path(output).rglob("_writing-*"))
+
+
+def test_a_new_edition_replaces_the_file_and_shows_what_changed(spark, archive_of, tmp_path):
+    data = archive_of(
+        races=[race(1), race(2), race(3, 2026)],
+        results=[{"race_id": n, "position_text": "1", "points": 10.0} for n in (1, 2, 3)],
+    )
+    settings = Settings(contenders=(FOCUS, 1), contender_labels=("Us", "Them"))
+
+    first = reports.republish_report(spark, data, str(tmp_path), settings, race(2)["date"])
+    second = reports.republish_report(spark, data, str(tmp_path), settings)
+
+    assert set(rows_of(first, "old_value", "verdict")) == {(None, "added")}
+    figures = {row[:3]: row[3:] for row in rows_of(second)}
+    assert len(figures) == 9 + 2 * 27 + 2 * 2
+    assert figures["career", "total", "wins"] == (1, 3, "changed")
+    assert figures["seasons", "2025", "avg_finish"] == (1, 1, "same")
+    assert figures["seasons", "2025", "avg_grid"] == (None, None, "same")
+    assert figures["seasons", "2026", "avg_grid"] == (None, None, "added")
+    assert figures["title", "Us", "2"] == (None, 20, "added")
+    assert figures["title", "Them", "1"] == (0, 0, "same")
+    assert list(parse((tmp_path / "data.json").read_text())) == list(reports.SECTIONS)
+
 
-    export_driver_reports(spark, Archive.from_parquet(spark, awkward_dir), output, page_entries=7)
+def test_every_driver_gets_one_whole_document(cluster_like, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(reports, "BLOCK_ITEMS", 7)
 
-    def lines(folder, driver_id):
-        files = local(current_build(spark, output)).glob(f"{folder}/part-*")
-        parsed = (parse(line) for file in files for line in file.read_bytes().splitlines())
-        return [item for item in parsed if item["driver_id"] == driver_id]
+    manifest = reports.driver_reports_export(cluster_like, awkward_dir, output=str(tmp_path))
 
+    documents = documents_in(cluster_like, tmp_path)
     for driver_id in (FOCUS, 2**40):
-        (document,) = lines("documents", driver_id)
-        assert len(document["timeline"]) == 7
-        for more in sorted(lines("continuations", driver_id), key=lambda item: item["page"]):
-            document["timeline"] += more["timeline"]
         expected = personal_sections(awkward_dir, driver_id)
-        assert {section: document[section] for section in expected} == expected
-    manifest = export_manifest(spark, output)
+        assert {section: documents[driver_id][section] for section in expected} == expected
     assert_matches_sql(manifest, reports.DRIVER_REPORTS_EXPORT_SQL, awkward_dir)
+
+
+def test_a_very_long_career_stays_in_one_document(spark, archive_of, tmp_path):
+    entries = 260_000
+    # The name is made up to look like the place where the timeline goes.
+    data = archive_of(
+        drivers=[{"forename": '"timeline":[', "surname": "]}"}],
+        results=[{"race_id": 24 - n % 24} for n in range(entries)],
+    )
+
+    manifest = reports.driver_reports_export(spark, data, output=str(tmp_path))
+
+    (document,) = documents_in(spark, tmp_path).values()
+    assert [entry["seq"] for entry in document["timeline"]] == list(range(1, entries + 1))
+    assert rows_of(manifest, "driver", "entries", "last_race", "null_finishes") == [
+        ('"timeline":[ ]}', entries, "Town 24 Grand Prix", entries)
+    ]
+
+
+def test_what_is_too_large_to_read_back_is_still_published(
+    spark, built, archive_of, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(reports, "MAX_RECORD_BYTES", 100)
+
+    with pytest.raises(ValueError, match="too large for Spark to read back"):
+        read_report(spark, built[0])
+    with pytest.raises(ValueError, match="driver 830 is too large"):
+        reports.driver_reports_export(spark, archive_of(results=[{}]), output=str(tmp_path))
+
+    assert len(documents_in(spark, tmp_path)[FOCUS]["timeline"]) == 1

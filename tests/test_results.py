@@ -1,14 +1,13 @@
-"""Hand-worked cases for results, seasons, careers and championships."""
+"""Hand-worked cases for results, seasons, careers, championships and audits."""
 
 from __future__ import annotations
 
 import pytest
 
-from lapledger import Settings
-from lapledger.plans import audits, careers, championship, results, seasons
-from lapledger.sources.versions import current_build
+from lapledger import Settings, audits, careers, championship, results, seasons
+from lapledger.storage import current_build
 from tests.archives import FOCUS, laps, race
-from tests.comparing import rows_of
+from tests.comparing import assert_matches_sql, rows_of
 
 
 @pytest.fixture
@@ -128,3 +127,191 @@ def test_the_leader_of_an_unfinished_season_is_its_champion(spark, archive_of):
     )
 
     assert rows_of(championship.champion_years(spark, data)) == [(2, 1, [2025])]
+
+
+def test_a_place_too_large_for_an_int_is_classified_but_has_no_number(spark, archive_of):
+    data = archive_of(results=[{"grid": 3, "position_text": "9" * 12}])
+
+    assert rows_of(results.result_entries(spark, data), "classified", "finish") == [(True, None)]
+    assert rows_of(seasons.season_results(spark, data), "dnf", "avg_finish") == [(0, None)]
+
+
+def test_form_reaches_back_into_the_block_before(cluster_like, awkward_dir):
+    form = results.rolling_form(cluster_like, awkward_dir, block_rows=6)
+
+    assert_matches_sql(form, results.ROLLING_FORM_SQL, awkward_dir)
+
+
+def test_retirements_are_shares_of_their_decade(spark, archive_of):
+    rows = [(1, 1, "1"), (1, 2, "R"), (2, 2, "R"), (2, 3, "D"), (2, 3, "R"), (3, 2, "R")]
+    data = archive_of(
+        races=[race(1, 2010), race(2, 2019), race(3, 2020)],
+        status_codes=[{"status_id": n, "status": f"cause {n}"} for n in (1, 2, 3)],
+        results=[{"race_id": r, "status_id": s, "position_text": text} for r, s, text in rows],
+    )
+
+    assert rows_of(results.retirement_causes(spark, data)) == [
+        (2010, 2, "cause 2", 2, 50.0, 40.0),
+        (2010, 3, "cause 3", 2, 50.0, 40.0),
+        (2020, 2, "cause 2", 1, 100.0, 100.0),
+    ]
+
+
+def test_trends_compare_only_with_the_year_just_before(spark, archive_of):
+    places = {1: (1, 2), 2: (2, 1), 3: (1, 2)}
+    data = archive_of(
+        races=[race(1, 2020), race(2, 2021), race(3, 2021), race(4, 2023)],
+        results=[{"race_id": n, "position_text": text} for n, text in enumerate("1R21", 1)],
+        qualifying=[
+            {"race_id": race_id, "driver_id": driver_id, "position": position}
+            for race_id, pair in places.items()
+            for driver_id, position in zip((FOCUS, 1), pair)
+        ],
+    )
+
+    assert rows_of(seasons.season_trends(spark, data)) == [
+        (2020, FOCUS, 100.0, 100.0, None, None),
+        (2021, FOCUS, 0.0, 50.0, -100.0, -50.0),
+        (2023, FOCUS, 100.0, None, None, None),
+    ]
+
+
+@pytest.fixture
+def shared_drive(archive_of):
+    """One race in which the focus driver retires for team 1 and then wins for team 2."""
+    return archive_of(
+        results=[
+            {"grid": 1, "position_text": "R"},
+            {"constructor_id": 2, "grid": 0, "position_text": "1", "points": 25.0},
+            {"driver_id": 1, "grid": 4, "position_text": "3", "points": 15.0},
+        ],
+        qualifying=[{"position": 3}, {"position": 2}, {"position": None}],
+        sprint_results=[{"points": 8.0}, {"points": 8.0}, {"driver_id": 404, "points": 7.0}],
+        lap_times=[*laps([1, 4, 2, 9, 1], [90, 85, 88, 99, None]), *laps([1], [90])],
+        pit_stops=[{"lap": 4}, {"lap": 4}, {"lap": 4, "stop": 2}],
+    )
+
+
+def test_sprints_and_laps_go_to_the_team_of_the_first_entry(spark, shared_drive):
+    assert rows_of(seasons.team_season_table(spark, shared_drive)) == [
+        (2025, 1, "Team 1", 2, 2, 0, 1, 1, 1, 15.0, 16.0, 3),
+        (2025, 2, "Team 2", 1, 1, 1, 1, 0, 0, 25.0, 0.0, 0),
+    ]
+
+
+def test_a_weekend_gathers_every_source(spark, shared_drive):
+    assert rows_of(seasons.race_weekend_facts(spark, shared_drive)) == [
+        (1, 1, 2025, 1, 1, None, 4, 3, 15.0, 0.0, 0, 0, None, 0, 0, 0),
+        (1, 404, 2025, 1, None, None, None, None, 0.0, 7.0, 0, 0, None, 0, 0, 0),
+        (1, FOCUS, 2025, 1, 1, 2, 1, None, 25.0, 16.0, 5, 3, 85, 2, 2, 3),
+    ]
+
+
+def test_equal_awards_all_stay_in_the_ledger(spark, shared_drive):
+    assert rows_of(championship.points_ledger(spark, shared_drive).drop("year", "round")) == [
+        (1, 1, 15.0, False),
+        (1, 404, 7.0, True),
+        (1, FOCUS, 0.0, False),
+        (1, FOCUS, 8.0, True),
+        (1, FOCUS, 8.0, True),
+        (1, FOCUS, 25.0, False),
+    ]
+
+
+def test_careers_are_rescored_by_finish(spark, five_races):
+    rescored = careers.era_neutral_points(spark, five_races, Settings(points_table=(9, 6)))
+
+    assert rows_of(rescored) == [(FOCUS, 5, 0.0, 18, 3.6)]
+
+
+def test_the_winner_pool_breaks_ties_by_id(spark, archive_of):
+    winners = [{"driver_id": n, "position_text": "1"} for n in (9, 9, 5, 4)]
+    data = archive_of(results=[*winners, {"driver_id": 1, "position_text": "2"}])
+
+    assert rows_of(careers.winner_pool(spark, data, Settings(top_winners=2))) == [(4, 1), (9, 2)]
+
+
+def test_progress_runs_from_the_opening_place_to_the_last(spark, archive_of):
+    places = [None, 4, 1, 6, 1, 2]
+    data = archive_of(
+        driver_standings=[{"race_id": n, "position": place} for n, place in enumerate(places, 1)]
+    )
+
+    progress = championship.standings_progress(spark, data)
+
+    assert rows_of(progress) == [(2025, FOCUS, 5, 2, 3, 5, 4, 1, 6, 2)]
+
+
+def test_championships_are_chained_by_known_teams_and_rebuilt(spark, archive_of):
+    entered = [(1, 1, 1, 10), (1, 2, 404, 4), (2, 2, 1, 6), (2, 3, 2, 1), (3, 3, 2, 0), (4, 1, 404, 5)]
+    published = [(2, 1, 2), (2, 2, 1), (2, 3, 1), (2, 9, 4)]
+    data = archive_of(
+        results=[dict(zip(["race_id", "driver_id", "constructor_id", "points"], r)) for r in entered],
+        driver_standings=[dict(zip(["race_id", "driver_id", "position"], r)) for r in published],
+    )
+
+    assert rows_of(championship.standings_rebuild(spark, data).drop("year", "round")) == [
+        (1, 1, 1, 10.0, 1, 1, None, "unpublished"),
+        (1, 2, 1, 4.0, 2, 2, None, "unpublished"),
+        (2, 1, 1, 10.0, 1, 2, 2, "agree"),
+        (2, 2, 1, 10.0, 1, 2, 1, "agree"),
+        (2, 3, 1, 1.0, 3, 3, 1, "differ"),
+        (2, 9, 1, None, None, None, 4, "unsupported"),
+        (3, 1, 1, 10.0, 1, 2, None, "unpublished"),
+        (3, 2, 1, 10.0, 1, 2, None, "unpublished"),
+        (3, 3, 1, 1.0, 3, 3, None, "unpublished"),
+        (4, 1, 4, 5.0, 1, 1, None, "unpublished"),
+    ]
+
+
+def test_poles_are_kept_forfeited_inherited_or_unrecorded(spark, archive_of):
+    data = archive_of(
+        results=[{"race_id": n, "grid": grid} for n, grid in [(1, 1), (1, 1), (2, 5), (3, 1), (4, 1)]],
+        qualifying=[{"race_id": n, "position": place} for n, place in [(1, 1), (2, 1), (3, None)]],
+    )
+
+    assert rows_of(audits.pole_definition_audit(spark, data)) == [(2025, FOCUS, 3, 2, 1, 1, 1, 1)]
+
+
+def test_the_two_fastest_laps_are_reconciled_race_by_race(spark, archive_of):
+    ranked = [(1, FOCUS), (1, 1), (2, 1), (4, 1)]
+    data = archive_of(
+        results=[{"race_id": n, "driver_id": driver_id, "rank": 1} for n, driver_id in ranked],
+        lap_times=[row for n in (1, 2, 3) for row in laps([1], race_id=n)],
+    )
+
+    assert rows_of(audits.fastest_lap_reconciliation(spark, data).drop("year")) == [
+        (1, FOCUS, [1, FOCUS], "agree"),
+        (2, FOCUS, [1], "differ"),
+        (3, FOCUS, [], "laps_only"),
+        (4, None, [1], "rank_only"),
+    ]
+
+
+def test_finishers_are_listed_if_classified_away_from_their_last_lap(spark, archive_of):
+    on_road = {1: [1, 1], 2: [2, 2], 3: [4], 4: [3, 3], 5: [5]}
+    data = archive_of(
+        results=[{"driver_id": n, "position_text": text} for n, text in enumerate("213D5", 1)],
+        lap_times=[row for n, places in on_road.items() for row in laps(places, driver_id=n)],
+    )
+
+    audit = audits.finish_order_audit(spark, data)
+
+    assert rows_of(audit, "driver_id", "moved", "full_distance") == [
+        (1, -1, True),
+        (2, 1, True),
+        (3, 1, False),
+    ]
+
+
+def test_coverage_counts_races_rather_than_rows(spark, archive_of):
+    data = archive_of(
+        races=[race(1, 1950), race(2, 1950), race(3, 2027)],
+        results=[{"rank": 1}, {"rank": 1}, {"race_id": 2, "rank": 2}, {"race_id": 404}],
+        lap_times=laps([1, 1]),
+    )
+
+    assert rows_of(audits.era_coverage(spark, data)) == [
+        (1950, 2, 2, 0, 1, 0, 0, 0, 1),
+        (2027, 1, 0, 0, 0, 0, 0, 0, 0),
+    ]

@@ -8,10 +8,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from lapledger.plans.audits import source_integrity_audit
-from lapledger.sources.batch_tables import AppendTable, UpsertTable
-from lapledger.sources.versions import current_build, publish_table, publishing
-from lapledger.sources.workspace import shared_folder
+from lapledger.audits import source_integrity_audit
+from lapledger.storage import BatchTable, current_build, ensure_checkpoint_dir, publishing
 from tests.archives import laps
 from tests.comparing import frame_of, rows_of
 
@@ -22,40 +20,42 @@ def test_a_build_that_stops_half_way_is_never_seen(spark, tmp_path):
     folder = str(tmp_path / "out put")
     with pytest.raises(FileNotFoundError):
         current_build(spark, folder)
-    publish_table(spark.range(1), folder)
+    with publishing(spark, folder) as path:
+        spark.range(1).write.parquet(path)
 
     with pytest.raises(RuntimeError), publishing(spark, folder) as path:
         spark.range(2).write.parquet(path)
         raise RuntimeError("stopped")
     assert spark.read.parquet(current_build(spark, folder)).count() == 1
 
-    publish_table(spark.range(3), folder)
+    with publishing(spark, folder) as path:
+        spark.range(3).write.parquet(path)
     assert spark.read.parquet(current_build(spark, folder)).count() == 3
 
 
 def test_a_retried_batch_is_appended_once(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path), SCHEMA, partition_by=["year"])
-    assert rows_of(table.read()) == []
+    table = BatchTable(spark, str(tmp_path), SCHEMA, partition_by=["year"], merge_every=3)
+    assert rows_of(table.current()) == []
 
-    table.write(frame_of(spark, SCHEMA, [(2024, "a", 1)]), 0)
-    table.write(frame_of(spark, SCHEMA, []), 1)
+    table.commit(frame_of(spark, SCHEMA, [(2024, "a", 1)]), 0)
+    table.commit(frame_of(spark, SCHEMA, []), 1)
     for _ in range(2):
-        table.write(frame_of(spark, SCHEMA, [(2025, "a", 2)]), 2)
+        stored = table.commit(frame_of(spark, SCHEMA, [(2025, "a", 2)]), 2)
 
-    assert rows_of(table.read()) == [(2024, "a", 1), (2025, "a", 2)]
-    assert rows_of(table.read(before=2)) == [(2024, "a", 1)]
+    assert rows_of(stored) == [(2025, "a", 2)]
+    assert rows_of(table.current()) == [(2024, "a", 1), (2025, "a", 2)]
+    assert rows_of(table.history(before=2)) == [(2024, "a", 1, 0)]
 
 
-def test_upserts_keep_the_latest_row_and_are_folded_now_and_then(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), SCHEMA, key=["year", "name"], fold_after=2)
+def test_upserts_keep_the_latest_row_and_old_versions_are_merged(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), SCHEMA, key=["year", "name"], merge_every=2)
 
-    for batch, name in enumerate("abac", 8):
-        table.write(frame_of(spark, SCHEMA, [(2025, name, batch)]), batch)
+    for batch, name in enumerate("abacb", 8):
+        table.commit(frame_of(spark, SCHEMA, [(2025, name, batch)]), batch)
 
-    assert rows_of(table.read(), "name", "amount") == [("a", 10), ("b", 9), ("c", 11)]
-    assert rows_of(table.read(before=10), "name", "amount") == [("a", 8), ("b", 9)]
-    in_use = {Path(file).parents[1].name for file in table.read().inputFiles()}
-    assert in_use == {"version=10", "version=11"}
+    assert rows_of(table.current(), "name", "amount") == [("a", 10), ("b", 12), ("c", 11)]
+    assert rows_of(table.history(before=10), "name", "amount") == [("a", 8), ("b", 9)]
+    assert len({Path(file).parent for file in table.current().inputFiles()}) == 2
 
 
 def test_the_quarantine_holds_the_failing_rows(spark, archive_of, tmp_path):
@@ -63,14 +63,13 @@ def test_the_quarantine_holds_the_failing_rows(spark, archive_of, tmp_path):
 
     source_integrity_audit(spark, data, str(tmp_path))
 
-    quarantine = spark.read.parquet(current_build(spark, str(tmp_path)))
-    assert rows_of(quarantine, "table_name", "check_name", "copies") == [
+    quarantine = rows_of(spark.read.parquet(current_build(spark, str(tmp_path))))
+    assert [(table, check, copies) for table, check, _, copies in quarantine] == [
         ("lap_times", "repeated_key", 2),
         ("results", "repeated_key", 1),
         ("results", "unknown_status", 1),
     ]
-    set_aside = rows_of(quarantine.where("table_name = 'results'"), "row")
-    assert [json.loads(row)["result_id"] for (row,) in set_aside] == [2, 2]
+    assert [json.loads(row).get("result_id") for _, _, row, _ in quarantine] == [None, 2, 2]
 
 
 def made_up_session(master, configured):
@@ -85,20 +84,21 @@ def made_up_session(master, configured):
 def test_the_configured_shared_folder_is_used():
     session, chosen = made_up_session("yarn", "hdfs:///shared")
 
-    assert shared_folder(session) == "hdfs:///shared"
+    assert ensure_checkpoint_dir(session) == "hdfs:///shared"
     assert chosen == ["hdfs:///shared"]
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    session, chosen = made_up_session("yarn", None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_to_a_local_folder(master):
+    session, chosen = made_up_session(master, None)
 
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session)
+        ensure_checkpoint_dir(session)
     assert not chosen
 
 
 def test_a_local_session_gets_a_folder_of_its_own():
     session, chosen = made_up_session("local[2]", None)
 
-    assert [shared_folder(session)] == chosen
+    assert [ensure_checkpoint_dir(session)] == chosen
     assert Path(chosen[0]).is_dir()

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from lapledger import Archive
-from lapledger.operators import teammates
-from lapledger.operators.qualifying import qualifying_rows
-from lapledger.plans import qualifying
+from pyspark.sql import functions as F
+
+from lapledger import qualifying
+from lapledger.results import driver_names
 from tests.archives import FOCUS
 from tests.comparing import rows_of
 
-OWN = f"driver_id = {FOCUS}"
+
+def own(rows):
+    return rows.where(F.col("driver_id") == FOCUS)
 
 
 def ran(driver_id, *seconds):
@@ -20,7 +22,7 @@ def ran(driver_id, *seconds):
 def test_the_gap_is_taken_in_the_deepest_session_both_ran(spark, archive_of):
     data = archive_of(qualifying=[ran(FOCUS, 80, 79, 78), ran(1, 80.5)])
 
-    gaps = qualifying.same_session_gap(spark, data).where(OWN)
+    gaps = own(qualifying.same_session_gap(spark, data))
     deeper = qualifying.deeper_session_rate(spark, data)
 
     assert rows_of(gaps, "session", "gap", "gap_best_of_weekend") == [("q1", -0.5, -2.5)]
@@ -36,8 +38,8 @@ def test_a_weekend_without_a_shared_session_is_in_neither_median(spark, archive_
 def test_a_session_the_fastest_teammate_missed_comes_from_a_slower_one(spark, archive_of):
     data = archive_of(qualifying=[ran(FOCUS, 80, 79, 78), ran(1, 79.5, 78.5), ran(2, 81, 80, 79)])
 
-    mate = qualifying.fastest_teammate(spark, data).where(OWN)
-    gaps = qualifying.same_session_gap(spark, data).where(OWN)
+    mate = own(qualifying.fastest_teammate(spark, data))
+    gaps = own(qualifying.same_session_gap(spark, data))
 
     assert rows_of(mate, "mate_id", "mate_q1", "mate_q2", "mate_q3") == [(1, 79.5, 78.5, 79)]
     assert rows_of(gaps, "gap", "gap_best_of_weekend") == [(-1.0, -0.5)]
@@ -47,7 +49,7 @@ def test_a_missing_place_is_a_pair_that_nobody_won(spark, archive_of):
     places = {FOCUS: 3, 1: 5, 2: 2, 404: None}
     data = archive_of(qualifying=[{"driver_id": n, "position": p} for n, p in places.items()])
 
-    record = qualifying.teammate_h2h(spark, data).where(OWN)
+    record = own(qualifying.teammate_h2h(spark, data))
 
     assert rows_of(record) == [(2025, FOCUS, 3, 1, 33, ["Driver No1", "Driver No2"])]
 
@@ -57,11 +59,10 @@ def test_resent_rows_are_counted_without_listing_their_pairs(spark, archive_of):
     data = archive_of(
         qualifying=[{**ran(FOCUS, 80), "position": 1}, {**ran(1, 81), "position": 2}]
     )
-    rows = qualifying_rows(Archive.from_parquet(spark, data)).selectExpr(
-        "* EXCEPT (qualify_id)", f"explode(sequence(qualify_id, {2 * copies}, 2)) AS qualify_id"
-    )
+    new_ids = F.explode(F.sequence("qualify_id", F.lit(2 * copies), F.lit(2)))
+    rows = qualifying.qualifying_rows(spark, data).withColumn("qualify_id", new_ids)
 
-    record = teammates.head_to_head(teammates.seat_places(rows)).where(OWN)
+    record = own(qualifying.teammate_records(rows, driver_names(spark, data)))
 
     assert rows_of(record, "h2h_n", "h2h_won") == [(copies**2, copies**2)]
-    assert rows_of(teammates.fastest_teammate(rows).where(OWN), "mate_best") == [(81,)]
+    assert rows_of(own(qualifying.beside_fastest_teammate(rows)), "mate_best") == [(81,)]
