@@ -1,4 +1,4 @@
-"""Tables that are kept current as rows arrive: six streaming jobs, and merged deliveries of results.
+"""Tables that are kept current as rows arrive, by streaming jobs and by merged deliveries.
 
 A streaming job follows the Parquet files that appear under `inbox`, in one folder per table, and
 takes its static tables from `data_dir`. It keeps its table and its progress in `output`, may be

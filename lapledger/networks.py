@@ -1,8 +1,9 @@
 """The network of teammates and rivals, and ratings that allow for whom a driver was up against.
 
 One driver may hold a large share of all rows, and one network nearly all drivers. Wherever rows
-meet the totals of such a key, they carry a `salt` that deals them over all tasks, and the totals are
-copied once for each salt that the key holds. Adaptive execution cannot split a join to an aggregate.
+meet the totals of such a key, they carry a `salt` that deals them over all tasks, and the totals
+are copied once for each salt that the key holds. Adaptive execution would not do that by itself,
+since it cannot split a join to an aggregate on the same key.
 """
 
 from __future__ import annotations
@@ -221,7 +222,7 @@ def driver_car_effects(spark: SparkSession, data_dir: str, tolerance: float = 0.
     """How much of qualifying pace belongs to each driver, and to each team's car of a season.
 
     Pace is the percentage by which a first-session time exceeds the median of its race. The effects
-    minimise the squared residuals plus their own squares, which shrinks those seen rarely towards 0.
+    minimise the squared residuals plus their own squares, which shrinks rare ones towards 0.
 
     Given the drivers' effects, each car's has a closed form, so only the drivers' are iterated. The
     penalty makes the loss strongly convex, so it exceeds its minimum by at most the sum of squared
@@ -277,10 +278,10 @@ def driver_car_effects(spark: SparkSession, data_dir: str, tolerance: float = 0.
 class FixedPoint:
     """An equation with one unknown `value` per driver, solved by repeated sweeps over some facts.
 
-    In a sweep, each fact gets its driver's value. `relate` then compares the drivers of each `group`
-    of facts, with a window in the given `order`. The aggregates in `per_driver` sum that up, and
-    include the `target` that the equation asks of the value. `error` is an aggregate over their
-    result which bounds how far the values are from a solution.
+    In a sweep, each fact gets its driver's value. `relate` then compares the drivers of each
+    `group` of facts, with a window in the given `order`. The aggregates in `per_driver` sum that
+    up, and include the `target` that the equation asks of the value. `error` is an aggregate over
+    their result which bounds how far the values are from a solution.
     """
 
     group: Sequence[str]

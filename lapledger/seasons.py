@@ -292,8 +292,8 @@ def race_weekend_facts(spark: SparkSession, data_dir: str, output: str | None =
     finish = F.when(text.rlike(DIGITS), text.try_cast("int"))
     # Stacked and grouped, the five sources need one shuffle where full joins would need four.
     facts = (
-        results.select(*CAR, "result_id", "constructor_id", "grid", finish.alias("finish"), "points")
-        .withColumnRenamed("points", "race_points")
+        results.withColumns({"finish": finish, "race_points": F.col("points")})
+        .select(*CAR, "result_id", "constructor_id", "grid", "finish", "race_points")
         .unionByName(sessions.select(*CAR, "position"), allowMissingColumns=True)
         .unionByName(sprints.select(*CAR, "points"), allowMissingColumns=True)
         .unionByName(pit_stops.select(*CAR, "stop"), allowMissingColumns=True)
@@ -422,7 +422,8 @@ lapped AS (
            min(milliseconds) AS best_lap_ms
     FROM lap_times GROUP BY ALL),
 moved AS (
-    SELECT race_id, driver_id, sum(step) FILTER (step > 0) AS up, sum(step) FILTER (step < 0) AS down
+    SELECT race_id, driver_id, sum(step) FILTER (step > 0) AS up,
+           sum(step) FILTER (step < 0) AS down
     FROM (SELECT *, CASE WHEN NOT pit_in AND NOT lag(pit_in) OVER car
                          THEN lag(position) OVER car - position END AS step
           FROM distinct_laps WINDOW car AS (PARTITION BY race_id, driver_id ORDER BY lap))

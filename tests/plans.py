@@ -58,13 +58,14 @@ def shuffled_rows(frame: DataFrame) -> list[int]:
     return [node.metrics().apply("shuffleRecordsWritten").value() for node in shuffles]
 
 
-def busiest_share(frames: Iterable[DataFrame], min_rows: int = 1_000) -> float:
-    """The largest share of its bytes that any shuffle of `min_rows` or more sends to one task."""
+def busiest_share(frames: Iterable[DataFrame], key: str, min_rows: int = 1_000) -> float:
+    """The largest share of its bytes that a shuffle of many rows by `key` sends to one task."""
     stages = [
         list(node.mapStats().get().bytesByPartitionId())
         for frame in frames
         for node in _executed_nodes(frame)
         if node.nodeName() == "ShuffleQueryStage"
+        and key in node.shuffle().outputPartitioning().toString()
         and node.shuffle().metrics().apply("shuffleRecordsWritten").value() >= min_rows
     ]
     return max(max(sizes) / sum(sizes) for sizes in stages)

@@ -64,7 +64,7 @@ def test_running_totals_split_a_group_that_holds_most_rows(cluster_like):
     with stored_frames() as frames:
         numbered = running_totals(rows, ["owner"], ["id"], seq=F.lit(1))
 
-    assert busiest_share([*frames, numbered]) < 0.45
+    assert busiest_share([*frames, numbered], "owner") < 0.45
 
 
 def test_a_very_long_chain_is_one_component(spark):

@@ -109,4 +109,5 @@ def test_one_table_can_be_split_while_another_holds_line_breaks(cluster_like, ar
     assert len(list(tmp_path.glob("lap_times.csv/part-*"))) == 1
     assert len(lap_times.inputFiles()) > 4
     assert lap_times.count() == 2_000
-    assert rows_of(cluster_like.read.parquet(f"{stored}/status_codes.parquet")) == [(1, "two\nlines")]
+    statuses = cluster_like.read.parquet(f"{stored}/status_codes.parquet")
+    assert rows_of(statuses) == [(1, "two\nlines")]

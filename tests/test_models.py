@@ -79,7 +79,7 @@ def test_the_largest_network_is_spread_over_the_tasks(cluster_like, one_driver_i
     found = networks.teammate_components(cluster_like, one_driver_in_every_race)
 
     assert set(rows_of(found, "network_size")) == {(2_001,)}
-    assert busiest_share([found]) < 0.45
+    assert busiest_share([found], "network_id") < 0.45
 
 
 @pytest.mark.parametrize("job", [networks.teammate_strength, networks.driver_dominance_scores])
@@ -88,11 +88,12 @@ def test_without_broadcasts_a_hot_driver_is_spread_over_the_tasks(
 ):
     expected = rows_of(job(spark, one_driver_in_every_race))
     monkeypatch.setattr(networks, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(networks, "_MIN_ROWS_PER_TASK", 1)
 
     with stored_frames() as frames:
         rated = job(cluster_like, one_driver_in_every_race)
 
-    assert busiest_share(frames) < 0.45
+    assert busiest_share(frames, "driver_id") < 0.3
     assert np.array(rows_of(rated)) == pytest.approx(np.array(expected))
 
 
@@ -296,7 +297,8 @@ def test_podium_features_do_not_see_their_own_or_later_rounds(spark, awkward_dir
     up_to_the_cut = F.col("race_id").isin([race_id for race_id in held if held[race_id] <= cut])
 
     def features(data_dir):
-        return rows_of(learning.podium_features(spark, data_dir).where(up_to_the_cut).drop("podium"))
+        known = learning.podium_features(spark, data_dir).where(up_to_the_cut)
+        return rows_of(known.drop("podium"))
 
     assert features(archive_of(**tables)) == features(awkward_dir)
 

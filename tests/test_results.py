@@ -243,10 +243,11 @@ def test_progress_runs_from_the_opening_place_to_the_last(spark, archive_of):
 
 
 def test_championships_are_chained_by_known_teams_and_rebuilt(spark, archive_of):
-    entered = [(1, 1, 1, 10), (1, 2, 404, 4), (2, 2, 1, 6), (2, 3, 2, 1), (3, 3, 2, 0), (4, 1, 404, 5)]
+    # Team 9 is unknown.
+    cars = [(1, 1, 1, 10), (1, 2, 9, 4), (2, 2, 1, 6), (2, 3, 2, 1), (3, 3, 2, 0), (4, 1, 9, 5)]
     published = [(2, 1, 2), (2, 2, 1), (2, 3, 1), (2, 9, 4)]
     data = archive_of(
-        results=[dict(zip(["race_id", "driver_id", "constructor_id", "points"], r)) for r in entered],
+        results=[dict(zip(["race_id", "driver_id", "constructor_id", "points"], r)) for r in cars],
         driver_standings=[dict(zip(["race_id", "driver_id", "position"], r)) for r in published],
     )
 
@@ -265,8 +266,9 @@ def test_championships_are_chained_by_known_teams_and_rebuilt(spark, archive_of)
 
 
 def test_poles_are_kept_forfeited_inherited_or_unrecorded(spark, archive_of):
+    grids = [(1, 1), (1, 1), (2, 5), (3, 1), (4, 1)]
     data = archive_of(
-        results=[{"race_id": n, "grid": grid} for n, grid in [(1, 1), (1, 1), (2, 5), (3, 1), (4, 1)]],
+        results=[{"race_id": n, "grid": grid} for n, grid in grids],
         qualifying=[{"race_id": n, "position": place} for n, place in [(1, 1), (2, 1), (3, None)]],
     )
 
