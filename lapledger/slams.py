@@ -139,12 +139,8 @@ def driver_slams(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     lap_times = spark.read.schema(schemas.LAP_TIMES).parquet(f"{data_dir}/lap_times.parquet")
     ensure_checkpoint_dir(spark)
     sweeps = clean_sweeps(race_entries(spark, data_dir), car_lap_records(lap_times), settings)
-    return number_slams(sweeps.checkpoint())
-
-
-def number_slams(sweeps: DataFrame) -> DataFrame:
-    """The rows of `driver_slams`, from a stored table of `clean_sweeps`."""
-    numbered = running_totals(sweeps.where(F.col("slam")), ["driver_id"], SLAM_ORDER, seq=F.lit(1))
+    slams = sweeps.where(F.col("slam")).checkpoint()
+    numbered = running_totals(slams, ["driver_id"], SLAM_ORDER, seq=F.lit(1))
     return numbered.select("driver_id", "seq", "result_id", "year", "date", "race", "laps")
 
 

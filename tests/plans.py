@@ -25,6 +25,8 @@ def stored_frames() -> Iterator[list[DataFrame]]:
         return checkpoint(frame, *args, **kwargs)
 
     def noting_parquet(writer, *args, **kwargs):
+        # Planned now, the frame still sees the caches that the job drops after writing it.
+        writer._df._jdf.queryExecution().withCachedData()
         frames.append(writer._df)
         return parquet(writer, *args, **kwargs)
 
