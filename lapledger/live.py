@@ -331,11 +331,13 @@ def refresh_season_totals(entries: DataFrame, delivery: int, output: str) -> Dat
         key=[*SEASON, "result_id"],
         partition_by=["year"],
     )
-    merged, begun = totals.last_batch(), stored.last_batch()
-    if merged is not None and delivery <= merged:
+    merged, latest = totals.batches(), max(stored.batches(), default=delivery)
+    if delivery in merged:
         return totals.current().where(F.col("races") > 0)
-    if begun not in (merged, delivery):
-        raise ValueError(f"delivery {begun} was interrupted and must be merged again first")
+    if latest > delivery:
+        raise ValueError(f"delivery {delivery} cannot follow delivery {latest}")
+    if latest < delivery and latest not in merged:
+        raise ValueError(f"delivery {latest} was interrupted and must be merged again first")
 
     # An entry that has moved to another driver or year is withdrawn from its old season.
     delivered = (

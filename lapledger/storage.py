@@ -100,6 +100,10 @@ class _Part(NamedTuple):
     last: int
     level: int
 
+    @classmethod
+    def of(cls, version: str) -> _Part:
+        return cls(version, *map(int, version.split("_")[1:4]))
+
 
 @dataclass(frozen=True)
 class BatchTable:
@@ -118,9 +122,9 @@ class BatchTable:
     sort_by: Sequence[str] = ()
     merge_every: int = 16
 
-    def last_batch(self) -> int | None:
-        """The number of the latest batch, or None if there is none yet."""
-        return max((part.last for part in self._parts(before=None)), default=None)
+    def batches(self) -> set[int]:
+        """The numbers of the batches that have been committed."""
+        return {_Part.of(version).last for version in finished_versions(self.spark, self.folder)}
 
     def history(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those `before` one, each with its `batch`.
@@ -161,8 +165,7 @@ class BatchTable:
     def _parts(self, before: int | None) -> list[_Part]:
         """The versions that make up the table. A merge or a retry supersedes what it covers."""
         parts: list[_Part] = []
-        for version in finished_versions(self.spark, self.folder):
-            part = _Part(version, *map(int, version.split("_")[1:4]))
+        for part in map(_Part.of, finished_versions(self.spark, self.folder)):
             if before is None or part.last < before:
                 parts = [*(kept for kept in parts if kept.last < part.first), part]
         return parts

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import re
 
 import pytest
 
@@ -65,3 +66,10 @@ def test_job_reads_the_laps_once(spark, awkward_dir, name):
         result = JOBS[name](spark, awkward_dir)
 
     assert lap_scans([*frames, result]) == 1
+
+
+@pytest.mark.parametrize(
+    "name", ["comebacks", "top_lap_leaders", "overtakes_by_volume", "overtakes_by_ratio"]
+)
+def test_top_rows_are_limited_before_the_shuffle(spark, awkward_dir, name):
+    assert re.search("WindowGroupLimit .*Partial", physical_plan(JOBS[name](spark, awkward_dir)))

@@ -181,6 +181,8 @@ def test_an_interrupted_delivery_must_be_finished_first(merge, tmp_path):
         merge(2, (4, 2024, 1, 1, 25.0))
     with pytest.raises(ValueError, match="interrupted"):
         merge(3)
+    with pytest.raises(ValueError, match="cannot follow"):
+        merge(0)
 
     totals = merge(2, (4, 2024, 1, 1, 25.0))
 
