@@ -1,10 +1,13 @@
-"""The tables that the corpus tests share."""
+"""The tables and the tokenizer that the corpus tests share."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from lapledger.llm.packing import TOKENIZER
 from tests.llm.corpora import ODD_ROWS, documents
 
 
@@ -18,3 +21,11 @@ def odd_docs(spark: SparkSession) -> DataFrame:
 def no_docs(spark: SparkSession) -> DataFrame:
     """A table of documents without a row."""
     return documents(spark, [])
+
+
+@pytest.fixture(scope="session")
+def tokenizer_file() -> str:
+    """The file of the tokenizer that the jobs use."""
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR does not name the folder of the tokenizers")
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import itertools
-import os
 import random
 import zlib
 from collections import Counter
@@ -21,11 +20,6 @@ from tests.comparing import assert_same_rows, frame_of, rows_of
 from tests.llm.corpora import ODD_ROWS
 
 
-@pytest.fixture(scope="module")
-def tokenizer_file():
-    return os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
-
-
 def one_by_one(lengths, capacity):
     unpacked, sequences = sorted(lengths, reverse=True), []
     while unpacked:

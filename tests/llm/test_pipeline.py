@@ -13,6 +13,8 @@ from tests.llm.corpora import ODD_ROWS, documents
 from tests.llm.test_mixing import reshared_targets, words
 from tests.llm.test_near_dedup import brute_force
 
+pytestmark = pytest.mark.usefixtures("tokenizer_file")
+
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, tmp_path):
     docs = corpus = spark.read.parquet(f"{sample_dir}/documents.parquet")
