@@ -71,6 +71,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's base spans, counted by kind and digested, and all its spans as text.
 
     A span is written as `kind:start:end`. Spans are ordered by kind as in `KINDS`, then by start.
+    Every row gets the spans of its own text, even if its id is null or repeated.
     """
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     model = fit_pii_model(synthetic_annotations(spark))
@@ -82,16 +83,18 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     found = (
         find_personal_data(documents, model)
-        .groupBy("doc_id")
+        .groupBy(F.struct("doc_id", "text_hash").alias("document"))
         .agg(
             *(F.count_if(F.col("base") & (F.col("kind") == k)).alias(k) for k in KINDS),
             F.sort_array(F.collect_list(F.when(F.col("base"), span)))["label"].alias("base_spans"),
             F.sort_array(F.collect_list(span))["label"].alias("spans"),
         )
     )
-    ids = documents.select("doc_id")
-    return ids.join(found, "doc_id", "left").select(
-        "doc_id",
+    # Inside a struct, a null id joins like any other.
+    document = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("document")
+    reported = documents.select(document).join(found, "document", "left")
+    return reported.select(
+        "document.doc_id",
         *(F.zeroifnull(kind).alias(f"n_{kind}") for kind in KINDS),
         F.sha2(F.concat_ws(",", "base_spans"), 256).alias("base_sha256"),
         F.concat_ws(",", "spans").alias("spans"),

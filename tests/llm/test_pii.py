@@ -67,6 +67,16 @@ def test_the_job_reports_the_base_spans_of_the_plain_patterns(spark, model, tmp_
     assert all(sum(row[n] for row in report) for n in range(1, 5))
 
 
+def test_the_job_tells_rows_with_null_or_repeated_ids_apart(spark, model, tmp_path, monkeypatch):
+    monkeypatch.setattr(pii, "fit_pii_model", lambda _: model)
+    rows = [(5, "a@b.org"), (5, "a@b.org"), (5, "nothing"), (None, "x 10.0.0.1")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+
+    report = rows_of(pii.personal_data(spark, str(tmp_path)), "doc_id", "spans")
+
+    assert report == [(5, ""), (5, "email:0:7"), (5, "email:0:7"), (None, "ip:2:10")]
+
+
 def test_held_out_annotations_are_found(spark, model):
     rows = pii.synthetic_annotations(spark, rows=1_000, seed=99).collect()
     truth = {(n, s.kind, s.start, s.end) for n, row in enumerate(rows) for s in row.spans}
