@@ -14,7 +14,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator, Mapping, Sequence
-from functools import lru_cache
 from itertools import chain, filterfalse
 from pathlib import Path
 from typing import NamedTuple
@@ -38,7 +37,7 @@ ID_TYPE = np.dtype("<u4")
 
 _TEXTS_AT_ONCE = 64
 _WORDS_AT_ONCE = 200
-# Words that a worker remembers before it starts afresh: about 100 MB.
+# Words that an encoder remembers before it starts afresh: about 100 MB.
 _REMEMBERED_WORDS = 600_000
 _REMEMBERED_BYTES = 32 * 2**20
 _SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
@@ -76,7 +75,10 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int)
     end, width = np.array([end_id], ID_TYPE).tobytes(), ID_TYPE.itemsize
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder_for(definition.value)
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        # Each task has its own encoder, so an idle worker does not sit on remembered words.
+        encoder = TextEncoder(definition.value)
         for batch in batches:
             for first in range(0, len(batch), _TEXTS_AT_ONCE):
                 texts = batch["text"][first : first + _TEXTS_AT_ONCE].to_pylist()
@@ -299,11 +301,3 @@ class TextEncoder:
     def _encode_whole(self, texts: list[str]) -> list[np.ndarray]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
-
-
-@lru_cache(maxsize=1)
-def _encoder_for(definition: bytes) -> TextEncoder:
-    """The worker's encoder, which keeps the words it has learned from task to task."""
-    # Spark already runs one task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return TextEncoder(definition)
