@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from lapledger.algorithms import connected_components
+from lapledger.algorithms import BROADCAST_ROWS, connected_components
 from lapledger.llm.common import ship_library
 from lapledger.storage import ensure_checkpoint_dir
 
@@ -39,6 +39,9 @@ _HASHES_AT_ONCE = 2**15
 _GENERATOR = 0b110001110101
 _WORD_BITS, _INDEX_BITS, _CHECK_BITS = 23, 12, 11
 
+# A key holds at most three indices, and two bits for its kind.
+_KEY_BITS = 3 * _INDEX_BITS + 2
+
 # The lowest bit and the width of each segment. Zeros fill it up to a word.
 _SEGMENTS = ((0, 22), (22, 21), (43, 21))
 
@@ -153,12 +156,13 @@ def _with_roots(classes: DataFrame, max_distance: int) -> DataFrame:
     )
 
 
-def close_links(fingerprints: DataFrame, max_distance: int, chunk_rows: int = 1_000) -> DataFrame:
+def close_links(fingerprints: DataFrame, max_distance: int, chunk_rows: int = 500) -> DataFrame:
     """Links `a`, `b` that connect all distinct `fingerprints` within `max_distance` of each other.
 
-    The fingerprints under one key are cut into chunks of about `chunk_rows`, and the pairs of
-    chunks are dealt to all tasks, so a crowded key is spread out, not capped. A task reports a
-    spanning forest of the links it verified, never all pairs.
+    The fingerprints under one key form a tile, in which they are verified against each other. A
+    crowded key is cut into chunks of about `chunk_rows`, and each pair of chunks is a tile, so it
+    is spread over the tasks, not capped. A task reports a spanning forest of the links it
+    verified, never all pairs.
     """
     spark = fingerprints.sparkSession
     ensure_checkpoint_dir(spark)
@@ -172,39 +176,49 @@ def close_links(fingerprints: DataFrame, max_distance: int, chunk_rows: int = 1_
             yield pa.record_batch({"key": keys, "member": members[positions]})
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Compare each row with the one before it in its tile, then the one before that, ..."""
+        tiles = members = np.empty(0, np.int64)
         for batch in batches:
-            found = []
-            for tile in batch["tile"]:
-                lows, highs = tile[0].values.to_numpy(), tile[-1].values.to_numpy()
-                distances = np.bitwise_count((lows[:, None] ^ highs).view(np.uint64))
-                low, high = np.nonzero((distances > 0) & (distances <= max_distance))
-                links = np.stack([lows[low], highs[high]])
-                crowded = len(low) > len(lows) + len(highs)
-                found.append(_spanning_forest(links) if crowded else links)
+            unfinished = tiles == tiles[-1:]
+            tiles = np.concatenate([tiles[unfinished], batch["tile"]])
+            members = np.concatenate([members[unfinished], batch["member"]])
+            rows, back, found = np.arange(len(tiles) - len(batch), len(tiles)), 0, []
+            while rows.size:
+                back += 1
+                rows = rows[(rows >= back) & (tiles[rows - back] == tiles[rows])]
+                pairs = members[[rows - back, rows]]
+                distances = np.bitwise_count((pairs[0] ^ pairs[1]).view(np.uint64))
+                found.append(pairs[:, distances <= max_distance])
             yield pa.record_batch(list(_spanning_forest(np.hstack(found))), ["a", "b"])
 
-    # Fingerprints are small and each gets dozens of keys, so they are spread over all tasks first.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = fingerprints.repartition(tasks, *fingerprints.columns).mapInArrow(
-        with_keys, "key bigint, member bigint"
-    )
-    shared_keys = (
-        keyed.groupBy("key")
-        .count()
-        .where(F.col("count") > 1)
-        .select("key", F.ceil(F.col("count") / chunk_rows).alias("chunks"))
+    # Any number of chunks gives the same links. So it is estimated from about ten fingerprints per
+    # chunk, where counting them all would shuffle every key a second time.
+    stride = max(chunk_rows // 10, 1)
+    crowded = (
+        fingerprints.where(F.pmod(F.hash("fingerprint"), stride) == 0)
+        .mapInArrow(with_keys, "key bigint, member bigint")
+        .groupBy("key")
+        .agg(F.ceil(F.count("*") * stride / chunk_rows).alias("chunks"))
+        .where(F.col("chunks") > 1)
         .checkpoint()
     )
+    if crowded.count() <= BROADCAST_ROWS:
+        crowded = F.broadcast(crowded)
+
+    chunks = F.coalesce("chunks", F.lit(1))
+    chunk = F.pmod(F.xxhash64("member"), chunks)
+    pair_of_chunks = F.least(chunk, "other") * chunks + F.greatest(chunk, "other")
+    # Fingerprints are small and each gets dozens of keys, so they are spread over all tasks first.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return (
-        keyed.join(shared_keys, "key")
-        .withColumn("chunk", F.pmod(F.xxhash64("member"), "chunks"))
-        .repartition("key", "chunk")
-        .groupBy("key", "chunk", "chunks")
-        .agg(F.collect_list("member").alias("members"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-        .groupBy("key", F.least("chunk", "other"), F.greatest("chunk", "other"))
-        .agg(F.collect_list("members").alias("tile"))
-        .select("tile")
+        fingerprints.repartition(tasks, "fingerprint")
+        .mapInArrow(with_keys, "key bigint, member bigint")
+        .join(crowded, "key", "left")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), chunks - 1)))
+        .select(F.shiftleft(pair_of_chunks, _KEY_BITS).bitwiseOR(F.col("key")), "member")
+        .toDF("tile", "member")
+        .repartition("tile")
+        .sortWithinPartitions("tile")
         .mapInArrow(verify, "a bigint, b bigint")
     )
 

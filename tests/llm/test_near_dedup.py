@@ -84,6 +84,16 @@ def test_other_distances_keep_a_shared_key(distance):
     assert_share_a_key(prints, prints ^ np.array(errors, np.uint64), distance)
 
 
+def test_a_tile_may_span_several_batches(cluster_like):
+    cluster_like.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    prints = {0, 0b111, 0b111111, 0b1111 << 30, -1, -8}
+    table = frame_of(cluster_like, "fingerprint bigint", [(value,) for value in prints])
+
+    links = rows_of(near_dedup.close_links(table, 3))
+
+    assert set(links) == {(0b111, 0), (0b111111, 0b111), (-1, -8)}
+
+
 def test_crowded_keys_are_cut_into_chunks_without_losing_a_link(spark):
     rng = random.Random(4)
     centres = [rng.getrandbits(64) - 2**63 for _ in range(2)]
