@@ -11,15 +11,18 @@ packing the whole corpus in one pass, at any size.
 
 from __future__ import annotations
 
+import json
 import os
-import re
-from collections.abc import Iterator, Mapping, Sequence
-from itertools import chain, filterfalse
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import suppress
+from functools import lru_cache
+from itertools import islice, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -35,12 +38,10 @@ SEQUENCE_TOKENS = 1024
 # Token ids are kept as little-endian unsigned 32-bit numbers, back to back.
 ID_TYPE = np.dtype("<u4")
 
-_TEXTS_AT_ONCE = 64
-_WORDS_AT_ONCE = 200
-# Words that an encoder remembers before it starts afresh: about 100 MB.
-_REMEMBERED_WORDS = 600_000
-_REMEMBERED_BYTES = 32 * 2**20
-_SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
+_PIECES_AT_ONCE = 500
+
+# The pattern by which a byte-level tokenizer splits a text before it merges.
+_BYTE_LEVEL_SPLIT = r"(?:'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
 
 
 def packed_pieces(
@@ -72,23 +73,20 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int)
         raise ValueError("capacity must be at least 1")
     ship_library(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_bytes())
-    end, width = np.array([end_id], ID_TYPE).tobytes(), ID_TYPE.itemsize
+
+    def pieces_of(texts: pa.Array) -> Iterator[tuple[int, int, bytes]]:
+        encode = text_encoder(definition.value)
+        for row, text in enumerate(texts):
+            ids = np.append(encode(text.as_py()), end_id).astype(ID_TYPE)
+            stops = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
+            for start, stop in pairwise([0, *stops]):
+                yield row, start, ids[start:stop].tobytes()
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        # Each task has its own encoder, so an idle worker does not sit on remembered words.
-        encoder = TextEncoder(definition.value)
         for batch in batches:
-            for first in range(0, len(batch), _TEXTS_AT_ONCE):
-                texts = batch["text"][first : first + _TEXTS_AT_ONCE].to_pylist()
-                pieces = []
-                for row, ids in enumerate((ids + end for ids in encoder.encode(texts)), first):
-                    count = len(ids) // width
-                    stops = range((count - 1) % capacity + 1, count + 1, capacity)
-                    for start, stop in zip([0, *stops], stops):
-                        pieces.append((row, start, ids[start * width : stop * width]))
-                rows, starts, token_ids = map(pa.array, zip(*pieces))
+            pieces = pieces_of(batch["text"])
+            while chunk := list(islice(pieces, _PIECES_AT_ONCE)):
+                rows, starts, token_ids = map(pa.array, zip(*chunk))
                 owners = batch["doc_id"].take(rows)
                 yield pa.record_batch({"doc_id": owners, "start": starts, "token_ids": token_ids})
 
@@ -100,7 +98,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int)
             "doc_id",
             F.ceil(F.col("start") / capacity).cast("int").alias("piece"),
             "start",
-            (F.octet_length("token_ids") / width).cast("long").alias("length"),
+            (F.octet_length("token_ids") / ID_TYPE.itemsize).cast("long").alias("length"),
             "token_ids",
         )
     )
@@ -243,61 +241,48 @@ def _slots(patterns: list[Pattern]) -> pa.Table:
     return pa.table(list(np.array(rows, np.int64).reshape(-1, len(names)).T), names)
 
 
-class TextEncoder:
-    """Gives the ids of `Tokenizer.encode` without special tokens added, several times faster.
+@lru_cache(maxsize=1)
+def text_encoder(definition: bytes) -> Callable[[str], np.ndarray]:
+    """A function that gives the ids of `Tokenizer.encode`, without special tokens added.
 
-    Byte-level BPE never merges across the space before a word. So a text's ids are those of its
-    words, and the tokenizer need only see each distinct word once. Other tokenizers, and texts
-    that spell out an added token, are encoded whole.
+    Where the tokenizer is a plain byte-level BPE, its merges are run by tiktoken, which gives the
+    same ids several times faster. The tokenizer itself takes whatever tiktoken cannot.
     """
+    tokenizer = Tokenizer.from_buffer(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    ranks = _merge_ranks(tokenizer)
+    faster = ranks and tiktoken.Encoding(
+        "byte-level", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}
+    )
 
-    def __init__(self, definition: bytes) -> None:
-        self._tokenizer = tokenizer = Tokenizer.from_buffer(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        splitter, model = tokenizer.pre_tokenizer, tokenizer.model
-        self._by_word = (
-            tokenizer.normalizer is None
-            and isinstance(splitter, pre_tokenizers.ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and isinstance(model, models.BPE)
-            and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
-            and None not in map(tokenizer.token_to_id, splitter.alphabet())
-        )
-        self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        vocabulary = tokenizer.get_vocab()
-        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary)))
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
-
-    def encode(self, texts: Sequence[str]) -> list[bytes]:
-        """The ids of each text, as `ID_TYPE`."""
-        if len(self._known) > _REMEMBERED_WORDS or self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        tails = [self._split(text) for text in texts]
-        heads = self._encode_whole([words.pop(0) for words in tails])
-        new = list(set(filterfalse(self._known.__contains__, chain.from_iterable(tails))))
-        for first in range(0, len(new), _WORDS_AT_ONCE):
-            self._learn(new[first : first + _WORDS_AT_ONCE])
-        ids_of = self._known.__getitem__
-        return [head.tobytes() + b"".join(map(ids_of, tail)) for head, tail in zip(heads, tails)]
-
-    def _split(self, text: str) -> list[str]:
-        """The start of a text, and then each word without the space before it."""
-        if self._by_word and not any(token in text for token in self._added):
-            return _SPACE_BEFORE_WORD.split(text)
-        return [text]
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode `words` as one text, and cut its ids where their bytes add up to a word."""
-        (ids,) = self._encode_whole([" " + " ".join(words)])
-        word_ends = np.cumsum([len(word.encode()) + 1 for word in words])
-        last_ids = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends)
-        ends, packed = ((last_ids + 1) * ID_TYPE.itemsize).tolist(), ids.tobytes()
-        self._known.update(zip(words, [packed[a:b] for a, b in zip([0, *ends], ends)]))
-        self._known_bytes += len(packed)
-
-    def _encode_whole(self, texts: list[str]) -> list[np.ndarray]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
+    def encode(text: str) -> np.ndarray:
+        if faster and not any(token in text for token in added):
+            # Its regular expression gives up on a run of about a million white-space characters.
+            with suppress(ValueError):
+                return faster.encode_to_numpy(text)
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
+
+    return encode
+
+
+def _merge_ranks(tokenizer: Tokenizer) -> dict[bytes, int] | None:
+    """The id of each token's bytes, if `tokenizer` is a byte-level BPE numbered in merge order."""
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    if not (
+        tokenizer.normalizer is None
+        and isinstance(splitter, pre_tokenizers.ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and isinstance(model, models.BPE)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+    ):
+        return None
+    ids, alphabet = tokenizer.get_vocab(), set(splitter.alphabet())
+    merged = ["".join(pair) for pair in json.loads(tokenizer.to_str())["model"]["merges"]]
+    if not alphabet <= ids.keys() or any(ids[a] >= ids[b] for a, b in pairwise(merged)):
+        return None
+    # The vocabulary writes the unprintable bytes, in order, as the characters from U+0100 on.
+    unprintable = dict(enumerate((byte for byte in range(256) if chr(byte) not in alphabet), 256))
+    return {t.translate(unprintable).encode("latin-1"): ids[t] for t in (*alphabet, *merged)}

@@ -79,16 +79,18 @@ def test_the_patterns_do_not_grow_with_the_corpus():
 
 
 @pytest.mark.parametrize("name", [packing.TOKENIZER, "word_bpe_49k.json"])
-def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(tokenizer_file, name):
+def test_the_encoder_gives_the_ids_of_the_tokenizer(tokenizer_file, name):
     path, rng = Path(tokenizer_file).with_name(name), random.Random(5)
     parts = [*"   \n\t\xa0\x1c\x85\u2003'sA1.é🏁", "the", "'ll", "\r\n", "  "]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(4000)]
-    texts.append("a <|endoftext|> b")
+    texts += ["a <|endoftext|> b", " " * 1_100_000 + "a"]
+    # Whether a character counts as a letter, a digit or white space decides where a text splits.
+    texts.append("".join(f"{chr(code)}'s\n\n" for code in range(0xD800)))
     tokenizer = Tokenizer.from_file(str(path))
 
-    encoded = packing.TextEncoder(path.read_bytes()).encode(texts)
+    encoded = map(packing.text_encoder(path.read_bytes()), texts)
 
-    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == [
+    assert [ids.tolist() for ids in encoded] == [
         tokenizer.encode(text, add_special_tokens=False).ids for text in texts
     ]
 
