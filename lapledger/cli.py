@@ -34,8 +34,18 @@ from lapledger.settings import SPARK_CONF, Settings
 from lapledger.storage import current_build, finished_versions, publishing
 
 _TOPICS = (
-    *(seasons, results, laps, pace, qualifying, championship, careers, slams),
-    *(audits, networks, learning, reports),
+    seasons,
+    results,
+    laps,
+    pace,
+    qualifying,
+    championship,
+    careers,
+    slams,
+    audits,
+    networks,
+    learning,
+    reports,
 )
 
 

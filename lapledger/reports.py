@@ -386,8 +386,8 @@ def _personal_sections(
     A section without rows is empty, never null. A list sorts by the first field of its items.
     """
     totals = careers.sum_careers(entries, sprints, lap_totals)
-    recent = entries.where(F.col("year") >= settings.start_year)
-    table = seasons.combine_seasons(recent, sprints, qualified, lap_totals)
+    raced = seasons.summarise_results(entries.where(F.col("year") >= settings.start_year))
+    table = seasons.combine_seasons(raced, sprints, qualified, lap_totals)
     climbs = results.biggest_climbs(entries, settings.top_comebacks)
     wins = (
         entries.where((F.col("finish") == 1) & F.col("grid").isNotNull())
@@ -410,12 +410,14 @@ def _personal_sections(
 
 
 def _timeline(entries: DataFrame) -> DataFrame:
+    """The blocks of one driver's timeline."""
     return _in_blocks(results.number_entries(entries).drop("driver_id"), "timeline").checkpoint()
 
 
 def _rivals_and_coverage(
     entries: DataFrame, led: DataFrame, names: DataFrame, settings: Settings
 ) -> DataFrame:
+    """The lap leaders of each season that has results, and how far those seasons reach."""
     leaders = laps.rank_lap_leaders(led, names, settings)
     leader = F.struct(*leaders.drop("year").columns)
     lists = leaders.groupBy("year").agg(F.sort_array(F.collect_list(leader)).alias("leaders"))
@@ -438,6 +440,7 @@ def _rivals_and_coverage(
 def _profiles(
     entries: DataFrame, champions: DataFrame, names: DataFrame, settings: Settings
 ) -> DataFrame:
+    """The profiles of the leading winners, and the axes to draw them on."""
     axes = [
         F.struct(*(F.lit(text).alias(name) for name, text in axis.items()))
         for axis in careers.PROFILE_AXES
@@ -453,6 +456,7 @@ def _profiles(
 def _title(
     ledger: DataFrame, races: DataFrame, drivers: DataFrame, settings: Settings
 ) -> DataFrame:
+    """The title fight, with the rounds and their labels stated once for all contenders."""
     contender = F.struct("slot", "driver_id", "driver", "is_focus", "cum")
     title = F.struct(
         F.lit(settings.title_year).alias("year"),
@@ -467,6 +471,7 @@ def _title(
 def _split(
     entries: DataFrame, sprints: DataFrame, cars: DataFrame, races: DataFrame, settings: Settings
 ) -> DataFrame:
+    """The focus driver's season in ranges of rounds."""
     # One row that counts for nothing gives every range its item, even in a season sat out.
     season = entries.sparkSession.range(1).select(
         F.lit(settings.split_year).alias("year"), F.lit(settings.focus).alias("driver_id")
@@ -486,6 +491,7 @@ def _split(
 def _overtakes(
     moved: DataFrame, entries: DataFrame, names: DataFrame, settings: Settings
 ) -> DataFrame:
+    """The two leaderboards of the overtake year, and where the focus driver stands in its pool."""
     in_season = moved.where((F.col("year") == settings.overtake_year) & F.col("raced"))
     pool = laps.regular_starters(in_season, entries, settings.min_starts).checkpoint()
     by_volume = laps.rank_by_volume(pool, names, settings).select(F.struct("*").alias("by_volume"))
@@ -509,6 +515,7 @@ def _overtakes(
 def _grand_slams(
     entries: DataFrame, cars: DataFrame, starts: DataFrame, names: DataFrame, settings: Settings
 ) -> DataFrame:
+    """A row with the count of slams and their leaders, and the blocks of the two long lists."""
     sweeps = slams.clean_sweeps(entries, cars, settings).checkpoint()
     leaders = slams.rank_slam_holders(sweeps, entries, starts, names, settings)
     summary = (

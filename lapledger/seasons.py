@@ -7,6 +7,7 @@ lie. Broadcasting one would only add a stage, and its size grows with the archiv
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from lapledger.results import DIGITS, driver_names, race_entries
 from lapledger.schemas import CAR, SEASON, TEAM, TEAM_SEASON
 from lapledger.settings import DEFAULTS, Settings
 from lapledger.sql_terms import DISTINCT_LAPS, ENTRIES, SEATS, half_even
-from lapledger.storage import publishing, scratch_folder
+from lapledger.storage import ensure_checkpoint_dir, publishing, scratch_folder
 
 
 def sprint_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,19 +68,22 @@ def season_table(
 
     The table is published to `output` in place of the earlier build, and returned as stored.
     """
+    ensure_checkpoint_dir(spark)
     recent = F.col("year") >= settings.start_year
-    entries = race_entries(spark, data_dir).where(recent)
-    sessions = qualifying.qualifying_rows(spark, data_dir).where(recent)
-    # These give both a driver's figures and the season's lead laps, from one pass over the laps.
-    lap_totals = laps.season_lap_totals(laps.flagged_laps(spark, data_dir, settings)).persist()
-
-    qualified = summarise_qualifying(sessions, driver_names(spark, data_dir))
-    table = combine_seasons(entries, sprint_points(spark, data_dir), qualified, lap_totals)
-    try:
-        with publishing(spark, output or scratch_folder(spark, "season-table")) as path:
-            table.write.parquet(path)
-    finally:
-        lap_totals.unpersist()
+    # The lap totals give both a driver's figures and the season's lead laps, so they are stored.
+    # The other parts are computed beside that one pass over the laps.
+    with ThreadPoolExecutor() as pool:
+        steps = laps.flagged_laps(spark, data_dir, settings)
+        lap_totals = pool.submit(laps.season_lap_totals(steps).checkpoint)
+        entries = race_entries(spark, data_dir).where(recent)
+        raced = pool.submit(summarise_results(entries).checkpoint)
+        sessions = qualifying.qualifying_rows(spark, data_dir).where(recent)
+        qualified = summarise_qualifying(sessions, driver_names(spark, data_dir)).checkpoint()
+
+    sprints = sprint_points(spark, data_dir)
+    table = combine_seasons(raced.result(), sprints, qualified, lap_totals.result())
+    with publishing(spark, output or scratch_folder(spark, "season-table")) as path:
+        table.write.parquet(path)
     return spark.read.schema(table.schema).parquet(path)
 
 
@@ -98,9 +102,9 @@ def summarise_qualifying(sessions: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def combine_seasons(
-    entries: DataFrame, sprints: DataFrame, qualified: DataFrame, lap_totals: DataFrame
+    raced: DataFrame, sprints: DataFrame, qualified: DataFrame, lap_totals: DataFrame
 ) -> DataFrame:
-    """The rows of `season_table` for the seasons in `entries`.
+    """The rows of `season_table`, for the `season_results` in `raced`.
 
     `lap_totals` needs a row for everyone who led a lap, as it also gives each season's total.
     """
@@ -108,8 +112,7 @@ def combine_seasons(
     lead_laps = lap_totals.groupBy("year").agg(F.sum("laps_led").alias("season_lead_laps"))
     lap_counts = ["laps_led", "season_lead_laps", "gained", "lost"]
     return (
-        summarise_results(entries)
-        .join(sprints.hint("merge"), SEASON, "left")
+        raced.join(sprints.hint("merge"), SEASON, "left")
         .join(qualified.hint("merge"), SEASON, "left")
         .join(lap_totals.hint("merge"), SEASON, "left")
         .join(F.broadcast(lead_laps), "year", "left")
