@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapledger.algorithms import running_totals
+from lapledger.algorithms import BROADCAST_ROWS, running_totals
 from lapledger.storage import ensure_checkpoint_dir
 
 # The weights that are dealt to the sources in turn, and how often a document may be repeated.
@@ -58,11 +58,9 @@ def plan_mix(
     words, give nothing. Repeated weights add up, and repeated documents each count. The result
     depends on `seed`, but not on the order or partitioning of the rows.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    # Without the texts the rows are small, so they are stored and the words counted only once.
-    sized = _keyed(docs, seed).drop("row").checkpoint()
-    return _allocated(sized, weights, share, max_epochs).select(
-        "doc_id", "size", "source_size", "target", "taken"
+    taken = F.col("epochs") * F.col("size") + F.col("last_epoch")
+    return _allocated(_keyed(docs, seed), weights, share, max_epochs).select(
+        "doc_id", "size", "source_size", "target", taken.alias("taken")
     )
 
 
@@ -77,22 +75,41 @@ def mix_sources(
 
     The columns stay as they are, except that the one copy per source that crosses the budget has
     its `text` end at the last word taken.
+
+    A source's plan comes down to its whole epochs and the key at which the last one is cut. While
+    the sources are few enough to broadcast that, no text is shuffled but the one at each cut.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    still_wanted = F.sequence("taken", F.lit(1), -F.col("size"))
+    keyed = _keyed(docs, seed)
+    # Repeated rows share their key, so they are summed before the cut is looked for.
+    cuts = (
+        _allocated(keyed, weights, share, max_epochs)
+        .groupBy("origin", "key_range", "key", "epochs")
+        .agg(F.sum("last_epoch").alias("words"), F.sum("size").alias("size"))
+        .where(F.col("words") < F.col("size"))
+        .groupBy("origin", "epochs")
+        .agg(F.min("key").alias("cut"), F.min_by("words", "key").alias("words_at_cut"))
+        .checkpoint()
+    )
+    placed = keyed.join(F.broadcast(cuts) if cuts.count() <= BROADCAST_ROWS else cuts, "origin")
+
+    copies = F.col("epochs").cast("int") + (F.col("key") < F.col("cut")).cast("int")
+    whole = placed.where(F.col("row.text").rlike(_WORD)).select(
+        F.explode(F.array_repeat("row", copies)).alias("row")
+    )
     first_words = F.format_string(rf"\A(?:{_SPACE}*+{_WORD}){{%d}}+", "wanted")
     text = F.when(F.col("wanted") < F.col("size"), F.regexp_substr("row.text", first_words))
-    return (
-        _allocated(_keyed(docs, seed), weights, share, max_epochs)
-        .where(F.col("taken") > 0)
-        .select("row", "size", F.explode(still_wanted).alias("wanted"))
-        .select(F.col("row").withField("text", text.otherwise(F.col("row.text"))).alias("row"))
-        .select("row.*")
+    at_cut = (
+        placed.where((F.col("key") == F.col("cut")) & (F.col("words_at_cut") > 0))
+        .dropDuplicates(["origin"])
+        .withColumn("size", F.regexp_count("row.text", F.lit(_WORD)))
+        .withColumn("wanted", F.explode(F.sequence("words_at_cut", F.lit(1), -F.col("size"))))
+        .select(F.col("row").withField("text", text.otherwise(F.col("row.text"))))
     )
+    return whole.union(at_cut).select("row.*")
 
 
 def _keyed(docs: DataFrame, seed: int) -> DataFrame:
-    """Each `row` with its `size`, its random `key` and the `key_range` that holds the key.
+    """Each `row` with its random `key` and the `key_range` that holds the key.
 
     The keys are uniform, so equal ranges hold equal shares of a source, however large it is, and no
     sample is needed to place their bounds.
@@ -101,20 +118,25 @@ def _keyed(docs: DataFrame, seed: int) -> DataFrame:
     key = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / 2.0**53
     return docs.select(
         F.struct("*").alias("row"),
-        "doc_id",
         # Inside a struct, a null source joins like any other.
         F.struct("source").alias("origin"),
-        F.regexp_count(F.coalesce("text", F.lit("")), F.lit(_WORD)).cast("long").alias("size"),
         key.alias("key"),
         F.floor(key * ranges).alias("key_range"),
     )
 
 
 def _allocated(keyed: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
-    """Add the words `taken` from each row, by a prefix sum over its source in key order."""
+    """Each row's `size`, its whole `epochs` and the words that the `last_epoch` takes from it.
+
+    That epoch ends where the prefix sum over the source, in key order, reaches the budget.
+    """
     if share < 0 or max_epochs < 1:
         raise ValueError("share must not be negative, and max_epochs must be at least 1")
-    ranges = keyed.groupBy("origin", "key_range").agg(F.sum("size").alias("words")).checkpoint()
+    ensure_checkpoint_dir(keyed.sparkSession)
+    # Without the texts the rows are small, so they are stored and the words counted only once.
+    size = F.regexp_count(F.coalesce("row.text", F.lit("")), F.lit(_WORD)).cast("long")
+    sized = keyed.select("*", "row.doc_id", size.alias("size")).drop("row").checkpoint()
+    ranges = sized.groupBy("origin", "key_range").agg(F.sum("size").alias("words")).checkpoint()
     sources = ranges.groupBy("origin").agg(F.sum("words").alias("source_size"))
 
     earlier_ranges = (
@@ -131,8 +153,8 @@ def _allocated(keyed: DataFrame, weights: DataFrame, share: float, max_epochs: i
     budget, epoch = F.rint("target").cast("long"), F.greatest("source_size", F.lit(1))
     words_before = F.zeroifnull("offset") + F.zeroifnull(F.sum("size").over(earlier_in_range))
     last_epoch = F.least(F.greatest(budget % epoch - words_before, F.lit(0)), "size")
-    return keyed.join(budgets, ["origin", "key_range"]).withColumn(
-        "taken", F.floor(budget / epoch) * F.col("size") + last_epoch
+    return sized.join(budgets, ["origin", "key_range"]).withColumns(
+        {"epochs": F.floor(budget / epoch), "last_epoch": last_epoch}
     )
 
 

@@ -64,6 +64,25 @@ def test_the_mix_of_odd_rows_holds_the_words_of_each_target(odd_docs):
     assert mixed.dtypes == odd_docs.dtypes
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_the_mix_follows_the_plan_even_among_repeated_rows(
+    cluster_like, monkeypatch, broadcast_rows
+):
+    monkeypatch.setattr(mixing, "BROADCAST_ROWS", broadcast_rows)
+    rows = [(n, prose(n, n % 9), None, f"source {n % 3}") for n in range(90)]
+    docs = documents(cluster_like, rows + 40 * [(100, prose(100, 7), None, "copies")])
+    weights = mixing.cycled_weights(docs, mixing.SOURCE_WEIGHTS)
+
+    mixed, planned = Counter(), Counter()
+    for doc_id, text in rows_of(mixing.mix_sources(docs, weights), "doc_id", "text"):
+        mixed[doc_id] += words(text)
+    for doc_id, taken in rows_of(mixing.plan_mix(docs, weights), "doc_id", "taken"):
+        planned[doc_id] += taken
+
+    assert mixed == planned
+    assert planned[100] % 7 > 0
+
+
 def test_a_hot_source_is_spread_and_the_partitioning_changes_nothing(spark, cluster_like):
     rows = [(n, prose(n, n % 9), None, "hot" if n % 10 else f"rare{n % 20}") for n in range(800)]
     weights = [("hot", 1.0), ("rare0", 0.25), ("rare0", 0.25), ("rare10", -1.0), ("absent", 9.0)]
