@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 import lapledger
 from lapledger.storage import hadoop_path, scratch_folder
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LIBRARY_FILE = "lapledger.zip"
 _shipping = Lock()
 
@@ -34,8 +35,14 @@ _GOLDEN = np.uint32(0x9E3779B1)
 SparseRow = tuple[np.ndarray, np.ndarray]
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, unless it came with `--py-files`."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Get the executors' Python workers ready for texts, where the session has not seen to it.
+
+    They are sent this library, unless it came with `--py-files`, and get their rows in small
+    batches. A worker holds several copies of a batch, and keeps that memory between its tasks.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "2m")
     package = Path(lapledger.__file__).parent
     with _shipping:
         sent = any(path.endswith(f"/{_LIBRARY_FILE}") for path in spark.sparkContext.listFiles)

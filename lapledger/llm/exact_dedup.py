@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from lapledger.llm.common import ship_library
+from lapledger.llm.common import prepare_workers
 from lapledger.storage import ensure_checkpoint_dir
 
 # The fingerprints that one sender or owner holds in memory, at 8 bytes each.
@@ -111,7 +111,7 @@ def split_suspects(docs: DataFrame, false_suspects: float) -> tuple[DataFrame, D
         raise ValueError("false_suspects must be above 0 and at most 1")
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
-    ship_library(spark)
+    prepare_workers(spark)
     total = docs.count()
     if not total:
         return docs, docs

@@ -21,7 +21,7 @@ from lapledger.llm.common import (
     char_kinds,
     code_points,
     ngram_buckets,
-    ship_library,
+    prepare_workers,
     unit,
 )
 
@@ -83,7 +83,7 @@ def fit_language_model(
 
     Rows with a null `lang` or without a letter teach nothing. Repeated rows count each time.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
         "lang",
         F.make_valid_utf8("text").alias("text"),
@@ -146,7 +146,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     is every text if the model knows no language. Ties go to the language that sorts first. Nothing
     is shuffled.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     match = _nearest_centroid(model)
     return docs.withColumns({name: match[name] for name in ("nearest", "score", "language")})
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from lapledger.algorithms import BROADCAST_ROWS, connected_components
-from lapledger.llm.common import ship_library
+from lapledger.llm.common import prepare_workers
 from lapledger.storage import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 3
@@ -67,7 +67,7 @@ def near_duplicate_groups(
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
-    ship_library(spark)
+    prepare_workers(spark)
     # The salt deals the copies of a common fingerprint over all tasks, and their component is
     # copied once for each salt that they hold.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -96,7 +96,7 @@ def drop_near_duplicates(
     A null id counts as the largest. If several rows have the smallest, one of them stays.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     # This tells rows apart even where ids repeat, and sorts by id with null last.
     identity = F.struct(
         F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash")
@@ -166,7 +166,7 @@ def close_links(fingerprints: DataFrame, max_distance: int, chunk_rows: int = 50
     """
     spark = fingerprints.sparkSession
     ensure_checkpoint_dir(spark)
-    ship_library(spark)
+    prepare_workers(spark)
     kinds = key_layouts(max_distance)
 
     def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapledger.llm.common import bounded_sample, minimise, ship_library, unit
+from lapledger.llm.common import bounded_sample, minimise, prepare_workers, unit
 from lapledger.storage import ensure_checkpoint_dir
 
 NEIGHBOURS = 20
@@ -91,7 +91,7 @@ def build_index(
     a table of many millions should be given a larger sample.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
-    ship_library(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     usable = _usable(vectors).checkpoint()
     rows, width = usable.agg(F.count("*"), F.max(F.size("embedding"))).first()
     drawn = bounded_sample(usable, sample_rows, "vec_id", F.lit(seed)).toArrow()

@@ -15,7 +15,7 @@ import json
 import os
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import suppress
-from functools import lru_cache
+from functools import cache, lru_cache
 from itertools import islice, pairwise
 from pathlib import Path
 from typing import NamedTuple
@@ -25,9 +25,9 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, models, pre_tokenizers
+from tokenizers import Tokenizer, pre_tokenizers
 
-from lapledger.llm.common import ship_library
+from lapledger.llm.common import prepare_workers
 from lapledger.storage import scratch_folder
 
 # The tokenizer's file, the id that ends every document, and the tokens in a training sequence.
@@ -71,7 +71,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int)
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_bytes())
 
     def pieces_of(texts: pa.Array) -> Iterator[tuple[int, int, bytes]]:
@@ -248,39 +248,45 @@ def text_encoder(definition: bytes) -> Callable[[str], np.ndarray]:
     Where the tokenizer is a plain byte-level BPE, its merges are run by tiktoken, which gives the
     same ids several times faster. The tokenizer itself takes whatever tiktoken cannot.
     """
-    tokenizer = Tokenizer.from_buffer(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    ranks = _merge_ranks(tokenizer)
+    spec = json.loads(definition)
+    added, ranks = [token["content"] for token in spec["added_tokens"]], _merge_ranks(spec)
     faster = ranks and tiktoken.Encoding(
         "byte-level", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}
     )
 
+    @cache
+    def tokenizer() -> Tokenizer:
+        loaded = Tokenizer.from_buffer(definition)
+        loaded.no_truncation()
+        loaded.no_padding()
+        return loaded
+
     def encode(text: str) -> np.ndarray:
         if faster and not any(token in text for token in added):
             # Its regular expression gives up on a run of about a million white-space characters.
             with suppress(ValueError):
                 return faster.encode_to_numpy(text)
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
+        return np.array(tokenizer().encode(text, add_special_tokens=False).ids, ID_TYPE)
 
     return encode
 
 
-def _merge_ranks(tokenizer: Tokenizer) -> dict[bytes, int] | None:
-    """The id of each token's bytes, if `tokenizer` is a byte-level BPE numbered in merge order."""
-    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+def _merge_ranks(spec: dict) -> dict[bytes, int] | None:
+    """The id of each token's bytes, if `spec` defines a byte-level BPE numbered in merge order."""
+    splitter, model = spec["pre_tokenizer"] or {}, spec["model"]
+    variations = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
     if not (
-        tokenizer.normalizer is None
-        and isinstance(splitter, pre_tokenizers.ByteLevel)
-        and splitter.use_regex
-        and not splitter.add_prefix_space
-        and isinstance(model, models.BPE)
-        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        spec["normalizer"] is None
+        and splitter.get("type") == "ByteLevel"
+        and splitter.get("use_regex", True)
+        and not splitter["add_prefix_space"]
+        and "merges" in model
+        and not any(map(model.get, variations))
     ):
         return None
-    ids, alphabet = tokenizer.get_vocab(), set(splitter.alphabet())
-    merged = ["".join(pair) for pair in json.loads(tokenizer.to_str())["model"]["merges"]]
+    ids, alphabet = model["vocab"], set(pre_tokenizers.ByteLevel.alphabet())
+    # A merge is written as a pair, or as one text with a space between the two.
+    merged = ["".join(merge).replace(" ", "") for merge in model["merges"]]
     if not alphabet <= ids.keys() or any(ids[a] >= ids[b] for a, b in pairwise(merged)):
         return None
     # The vocabulary writes the unprintable bytes, in order, as the characters from U+0100 on.

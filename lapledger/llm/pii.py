@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lapledger.llm.common import bounded_sample, ship_library
+from lapledger.llm.common import bounded_sample, prepare_workers
 from lapledger.storage import ensure_checkpoint_dir
 
 KINDS = ("email", "ip", "card", "phone")
@@ -228,7 +228,7 @@ def candidate_spans(texts: DataFrame) -> DataFrame:
 
     The other columns of `texts` are repeated for each. `base` tells the two sorts apart.
     """
-    ship_library(texts.sparkSession)
+    prepare_workers(texts.sparkSession)
     schema = StructType([*texts.drop("text").schema, *StructType.fromDDL(_MATCH_SCHEMA)])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -27,7 +27,7 @@ from lapledger.llm.common import (
     char_kinds,
     code_points,
     minimise,
-    ship_library,
+    prepare_workers,
     sigmoid,
 )
 
@@ -132,7 +132,7 @@ def fit_quality_model(
     Null labels, null ids and labels without a document are ignored. A document with several labels
     gets their mean, and of documents with one id, one is used. Without labels every score is 0.5.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf("words array<smallint>, weights array<float>, statistics array<float>")
     def featurise(texts: pa.Array) -> pa.Array:
@@ -201,7 +201,7 @@ def drop_low_quality(
 
 
 def _score(docs: DataFrame, model: QualityModel) -> Column:
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf("double")
     def quality(texts: pa.Array, metadata: pa.Array) -> pa.Array:

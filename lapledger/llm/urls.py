@@ -17,7 +17,7 @@ from lapledger.llm.common import (
     code_points,
     minimise,
     ngram_buckets,
-    ship_library,
+    prepare_workers,
     sigmoid,
 )
 
@@ -137,7 +137,7 @@ def judge_urls(
     A score above `threshold` blocks. A null or malformed URL has no n-grams, so the model's bias
     decides it. Nothing is shuffled.
     """
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
 
     @F.arrow_udf("double")
     def block_score(hosts: pa.Array, paths: pa.Array) -> pa.Array:
