@@ -140,6 +140,7 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
         for name in names
         for opening in _NOTICE_OPENINGS
     ),
+    *((licence, f"SPDX-License-Identifier: {licence}") for licence in (*_NAMES, "Unlicense")),
     ("AGPL-3.0", _GNU_HEADER.format("Affero General", "3")),
     ("Apache-2.0", _APACHE_GRANT),
     ("Apache-2.0", f"{_APACHE_GRANT}\n\n{_APACHE_TERMS}"),
