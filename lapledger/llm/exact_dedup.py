@@ -51,7 +51,8 @@ def mark_exact_duplicates(docs: DataFrame, false_suspects: float = 0.001) -> Dat
 
     Exactly one row of each group is `kept`: the one with the largest `doc_id`, which is `keep_id`.
     A null id is the smallest, and of rows that repeat the largest id one is kept. Null and empty
-    texts form one group.
+    texts form one group, and long texts are compared to their last byte. Existing columns of those
+    three names are replaced, all others pass through, and an empty table stays empty.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)

@@ -143,8 +143,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     `language` is "und" where the text lies further from the centroid than texts of that language
     and size do. A null text or one without a letter is "und" in both columns with score 0, and so
-    is every text if the model knows no language. Ties go to the language that sorts first. Nothing
-    is shuffled.
+    is every text if the model knows no language. Ties go to the language that sorts first.
+
+    A long text is read whole, and repeated rows get the same answer. Existing columns of those
+    three names are replaced, and an empty table stays empty. Nothing is shuffled.
     """
     prepare_workers(docs.sparkSession)
     match = _nearest_centroid(model)

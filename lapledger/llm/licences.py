@@ -173,7 +173,7 @@ def scan_licences(
 
     A document without a match, such as a null or empty one, has nulls and an empty list. Ties go
     to the licence that sorts first. Rows with the same id, or with none, count as one document,
-    and other columns are left behind.
+    and other columns are left behind. A long text is scanned whole, and an empty table has no rows.
     """
     closeness = F.when(F.col("dice").isNotNull(), F.struct(-F.col("dice"), "licence"))
     return (

@@ -56,7 +56,8 @@ def plan_mix(
 
     Null is a source like any other. A source without a positive weight, and a document without
     words, give nothing. Repeated weights add up, and repeated documents each count. The result
-    depends on `seed`, but not on the order or partitioning of the rows.
+    depends on `seed`, but not on the order or partitioning of the rows. A long text is counted
+    whole, other columns are left behind whatever their names, and an empty table has no plan rows.
     """
     taken = F.col("epochs") * F.col("size") + F.col("last_epoch")
     return _allocated(_keyed(docs, seed), weights, share, max_epochs).select(

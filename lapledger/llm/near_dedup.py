@@ -64,6 +64,9 @@ def near_duplicate_groups(
     Documents are linked if their fingerprints differ in at most `max_distance` bits, and
     `component_id` is the smallest id that a chain of links reaches. Null ids are passed over for
     that. Texts without a word, null ones included, have fingerprint 0 and link like any other.
+
+    Every shingle of a long text votes, and a tied vote leaves its bit 0. Each copy of a repeated
+    row is returned, other columns are left behind, and an empty table stays empty.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)

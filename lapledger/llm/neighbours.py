@@ -121,7 +121,8 @@ def search(
     """Each query's `k` best matches in its `probes` most probable partitions.
 
     Returns `query_id`, `rank` (from 1), `vec_id` and `score`, the inner product in double
-    precision. Ties go to the smaller id, and a query never matches the row with its own id.
+    precision. Ties go to the smaller id, and a query never matches the row with its own id. Without
+    a usable query, or without another vector in the index, the result is empty.
 
     A partition is cut into shards and its queries into blocks, both of about `tile_rows` at most,
     and a task meets one shard with one block. So a crowded partition is spread out.

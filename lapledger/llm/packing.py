@@ -65,7 +65,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int)
     Only a longer document is cut, into full pieces of which the first may be shorter. A row has
     `doc_id`, `piece` (from 0), `start` (the ids before it), `length` and `token_ids` as `ID_TYPE`.
     A null or empty text is one piece with just `end_id`. Each copy of a repeated row gets its own
-    pieces, and other columns are left behind.
+    pieces, other columns are left behind, and an empty table has no pieces.
 
     `tokenizer_file` is a `tokenizers` JSON file of a few megabytes, which is sent to the executors.
     """
@@ -109,6 +109,9 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     The offsets of a sequence run from 0 without gaps. Sequence ids are distinct but not
     consecutive. The pieces are stored in the shared folder, and the result is read from there.
+
+    Pieces of equal length, repeated rows too, each get one of that length's slots. Existing columns
+    of those two names are replaced, and an empty table stays empty.
     """
     spark = pieces.sparkSession
     numbered = pieces.select(

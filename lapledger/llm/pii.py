@@ -163,7 +163,8 @@ def find_personal_data(docs: DataFrame, model: PiiModel) -> DataFrame:
     """One row per span: its `kind`, `start`, `end`, whether it is a `base` span, and its `chance`.
 
     Spans count code points, with the end excluded. One of the model's that lies inside another span
-    is left out. A null or empty text has none.
+    is left out. A null or empty text has none, nor has an empty table. A long text is searched to
+    its end.
 
     `doc_id` and `text_hash` name the document, so rows that repeat both share their spans, and
     other columns are left behind. Only the spans that are taken are shuffled.

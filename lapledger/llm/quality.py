@@ -187,7 +187,8 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRES
     """Add `score`, the chance of label 1, and `predicted`: 1 from `threshold` up, else 0.
 
     Every row gets a score, and equal rows the same. A null or empty text has no words, and null
-    metadata is a value like any other. Nothing is shuffled.
+    metadata is a value like any other. A long text is read whole, existing columns of those two
+    names are replaced, and an empty table stays empty. Nothing is shuffled.
     """
     scored = docs.withColumn("score", _score(docs, model))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

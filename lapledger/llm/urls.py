@@ -135,7 +135,8 @@ def judge_urls(
     """`apply_rules`, add the model's `block_score`, and let that decide where no rule fits.
 
     A score above `threshold` blocks. A null or malformed URL has no n-grams, so the model's bias
-    decides it. Nothing is shuffled.
+    decides it. A long URL is read whole, and repeated rows get the same verdict. Existing columns
+    named like the added ones are replaced, and an empty table stays empty. Nothing is shuffled.
     """
     prepare_workers(pages.sparkSession)
 

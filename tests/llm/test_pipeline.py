@@ -39,6 +39,50 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, tmp_path
     assert [row.doc_id for row in kept["packing"] if row.piece == 0] == ids["mixing"]
 
 
+@pytest.fixture(scope="module")
+def unlabelled_dir(spark, odd_docs, tmp_path_factory):
+    """The odd corpus without labels, on which the classifier rejects nothing."""
+    folder = tmp_path_factory.mktemp("unlabelled")
+    odd_docs.write.parquet(f"{folder}/documents.parquet")
+    frame_of(spark, "doc_id bigint, quality int", []).write.parquet(f"{folder}/labels.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("name", "kept_ids"),
+    [
+        ("quality", [-7, 1, 2, 3, 4, 5, 5, 6, 6, 9, 2**62, None, None]),
+        ("exact_dedup", [-7, 2, 3, 4, 5, 6, 6, 9, 2**62, None]),
+        ("near_dedup", [-7, 1, 4, 5, 6, 6, 9, None]),
+    ],
+)
+def test_each_filter_passes_on_odd_rows_unchanged(spark, odd_docs, unlabelled_dir, name, kept_ids):
+    kept = dict(corpus_pipeline.STAGES)[name](spark, odd_docs, unlabelled_dir)
+
+    rows = rows_of(kept)
+    assert kept.dtypes == odd_docs.dtypes
+    assert [row[0] for row in rows] == kept_ids
+    assert set(rows) <= set(rows_of(odd_docs))
+
+
+def test_the_mix_of_odd_rows_meets_each_target(spark, odd_docs, unlabelled_dir):
+    mixed = corpus_pipeline.mix_to_weights(spark, odd_docs, unlabelled_dir)
+
+    taken = Counter()
+    for row in mixed.collect():
+        assert (row.n_chars, row.taken) == (len(row.text), "theirs")
+        taken[row.source] += words(row.text)
+    assert mixed.dtypes == odd_docs.dtypes
+    assert taken == pytest.approx(reshared_targets(odd_docs.collect()), abs=0.5)
+
+
+def test_every_odd_row_is_packed(spark, odd_docs, unlabelled_dir):
+    pieces = corpus_pipeline.pack_sequences(spark, odd_docs, unlabelled_dir).collect()
+
+    assert Counter(p.doc_id for p in pieces if p.piece == 0) == Counter(row[0] for row in ODD_ROWS)
+    assert [p.length for p in pieces if p.doc_id in (1, 2)] == [1, 1]
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_the_whole_pipeline_takes_odd_and_empty_corpora(spark, tmp_path, rows):
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
