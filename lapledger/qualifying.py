@@ -171,43 +171,50 @@ def beside_fastest_teammate(rows: DataFrame) -> DataFrame:
     """
     times, seat = [*SESSIONS, "best"], [*TEAM, "driver_id", "year"]
     # Of the rows that repeat a seat's times, only the first can ever rank first. Once they are
-    # folded, one shuffle by race serves the seats, the teams and the cars.
+    # folded, one shuffle by race serves the seats, the teams and the cars. With the ranking as a
+    # plain number, Spark aggregates them by hashing rather than by sorting.
+    fastest_first = Window.partitionBy("race_id").orderBy("best", "driver_id", "qualify_id")
     timed = (
         rows.groupBy(*seat, *SESSIONS)
         .agg(F.min("qualify_id").alias("qualify_id"))
-        .withColumns({session: clock_seconds(session) for session in SESSIONS})
         .repartition("race_id")
+        .withColumns({session: clock_seconds(session) for session in SESSIONS})
         .withColumn("best", F.least(*SESSIONS))
+        .withColumn("rank", F.row_number().over(fastest_first))
     )
 
-    # Per seat and time: the driver's own value, and what the seat offers its teammates.
+    # Per seat and time: the driver's own value, what the seat offers its teammates, and its rank.
     per_seat = []
     for time in times:
         is_set = F.col(time).isNotNull()
-        offer = F.struct("best", "driver_id", "qualify_id", F.col(time).alias("seconds"))
         per_seat.append(F.min_by(time, F.when(is_set, F.col("qualify_id"))).alias(f"own_{time}"))
-        per_seat.append(F.min(F.when(is_set, offer)).alias(f"offer_{time}"))
+        per_seat.append(F.min_by(time, F.when(is_set, F.col("rank"))).alias(time))
+        per_seat.append(F.min(F.when(is_set, F.col("rank"))).alias(f"rank_{time}"))
 
+    # A seat gets two rows: the best offers of the team's seats before it, and of those after it.
     team = Window.partitionBy(*TEAM).rowsBetween(Window.unboundedPreceding, -1)
-    other_seats = [team.orderBy("driver_id"), team.orderBy(F.desc("driver_id"))]
-    best_offers = {
-        f"mate_{time}": F.least(*(F.min(f"offer_{time}").over(side) for side in other_seats))
-        for time in times
-    }
+    sides = []
+    for side in (team.orderBy("driver_id"), team.orderBy(F.desc("driver_id"))):
+        offers = [F.min_by("driver_id", "rank_best").over(side).alias("mate_id")]
+        for time in times:
+            offers.append(F.min_by(time, f"rank_{time}").over(side).alias(f"mate_{time}"))
+            offers.append(F.min(f"rank_{time}").over(side).alias(f"mate_rank_{time}"))
+        sides.append(F.struct(*offers))
 
     # A driver may be listed for two teams in one race.
     own, mate = [], []
     for time in times:
-        ranking = F.when(F.col(f"own_{time}").isNotNull(), F.col("mate_best"))
+        ranking = F.when(F.col(f"own_{time}").isNotNull(), F.col("mate_rank_best"))
         own.append(F.min_by(f"own_{time}", ranking).alias(f"own_{time}"))
-        mate.append(F.min(f"mate_{time}")["seconds"].alias(f"mate_{time}"))
+        mate.append(F.min_by(f"mate_{time}", f"mate_rank_{time}").alias(f"mate_{time}"))
     return (
         timed.groupBy(*seat)
         .agg(*per_seat)
-        .withColumns(best_offers)
+        .withColumn("sides", F.array(*sides))
+        .select("*", F.inline("sides"))
         .dropna(subset=["own_best", "mate_best"])
         .groupBy(*CAR, "year")
-        .agg(F.min("mate_best")["driver_id"].alias("mate_id"), *own, *mate)
+        .agg(F.min_by("mate_id", "mate_rank_best").alias("mate_id"), *own, *mate)
     )
 
 
