@@ -17,6 +17,10 @@ SPARK_CONF = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, executors ask the driver for each name that they compile.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A megabyte of laps is over a hundred thousand rows, which is worth a task if cores are idle.
+    "spark.sql.files.openCostInBytes": "1m",
     # No row of a feed is too late, so the live jobs never drop state. RocksDB keeps it on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
