@@ -25,7 +25,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from lapledger.llm.common import prepare_workers
 from lapledger.storage import scratch_folder
@@ -275,7 +275,11 @@ def text_encoder(definition: bytes) -> Callable[[str], np.ndarray]:
 
 
 def _merge_ranks(spec: dict) -> dict[bytes, int] | None:
-    """The id of each token's bytes, if `spec` defines a byte-level BPE numbered in merge order."""
+    """The id of each token's bytes, if `spec` defines a byte-level BPE that tiktoken can run.
+
+    tiktoken joins any two neighbours that spell a token, lowest id first. That equals following the
+    list of merges only if the ids are in merge order and the merges turn each token into itself.
+    """
     splitter, model = spec["pre_tokenizer"] or {}, spec["model"]
     variations = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
     if not (
@@ -289,9 +293,12 @@ def _merge_ranks(spec: dict) -> dict[bytes, int] | None:
         return None
     ids, alphabet = model["vocab"], set(pre_tokenizers.ByteLevel.alphabet())
     # A merge is written as a pair, or as one text with a space between the two.
-    merged = ["".join(merge).replace(" ", "") for merge in model["merges"]]
+    merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
+    merged = ["".join(merge) for merge in merges]
     if not alphabet <= ids.keys() or any(ids[a] >= ids[b] for a, b in pairwise(merged)):
         return None
+    if any(len(parts) != 1 for parts in map(models.BPE(ids, merges).tokenize, merged)):
+        return None
     # The vocabulary writes the unprintable bytes, in order, as the characters from U+0100 on.
     unprintable = dict(enumerate((byte for byte in range(256) if chr(byte) not in alphabet), 256))
     return {t.translate(unprintable).encode("latin-1"): ids[t] for t in (*alphabet, *merged)}

@@ -13,7 +13,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from lapledger.llm import packing
 from tests.comparing import assert_same_rows, frame_of, rows_of
@@ -95,6 +95,18 @@ def test_the_encoder_gives_the_ids_of_the_tokenizer(tokenizer_file, name):
     ]
 
 
+def test_a_token_that_the_merges_never_reach_is_not_used():
+    # "b" and "c" merge first, so "ab" and "c" never meet although "abc" is a token.
+    merges = [("b", "c"), ("a", "b"), ("ab", "c")]
+    tokens = [*sorted(pre_tokenizers.ByteLevel.alphabet()), "bc", "ab", "abc"]
+    tokenizer = Tokenizer(models.BPE({token: n for n, token in enumerate(tokens)}, merges))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+
+    ids = packing.text_encoder(tokenizer.to_str().encode())("abc")
+
+    assert [tokens[n] for n in ids] == ["a", "bc"]
+
+
 def test_the_job_cuts_every_document_and_wastes_little(spark, sample_dir, tokenizer_file):
     rows = spark.read.parquet(f"{sample_dir}/documents.parquet").collect()
     expected = [(*p[:4], zlib.crc32(p[4])) for p in expected_pieces(rows, tokenizer_file, 1024)]
