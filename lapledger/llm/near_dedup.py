@@ -97,6 +97,9 @@ def drop_near_duplicates(
     """One row of `docs` for each of the `near_duplicate_groups`: that with the smallest id.
 
     A null id counts as the largest. If several rows have the smallest, one of them stays.
+
+    The texts meet only the list of rows that go or repeat. While that is short enough to broadcast,
+    the texts stay where they were read. Beyond that they are shuffled to it.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     prepare_workers(docs.sparkSession)
@@ -104,22 +107,35 @@ def drop_near_duplicates(
     identity = F.struct(
         F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash")
     ).alias("identity")
-    classes = (
+    prints = (
         docs.select(identity, simhash(F.col("text"), shingle_words).alias("fingerprint"))
-        .groupBy("fingerprint")
-        .agg(F.min("identity").alias("identity"))
+        .groupBy("identity", "fingerprint")
+        .count()
+        .checkpoint()
     )
+    classes = prints.groupBy("fingerprint").agg(F.min("identity").alias("identity"))
     keepers = (
         _with_roots(classes.checkpoint(), max_distance)
         .groupBy("root")
         .agg(F.min("identity").alias("identity"))
     )
-    return (
-        docs.select(identity, F.struct("*").alias("row"))
-        .dropDuplicates(["identity"])
-        .join(keepers, "identity")
-        .select("row.*")
+    stays = F.col("root").isNotNull()
+    surplus = (
+        prints.join(keepers, "identity", "left")
+        .where(~stays | (F.col("count") > 1))
+        .select("identity", stays.alias("stays"))
+        .checkpoint()
     )
+    repeated = surplus.where(F.col("stays"))
+    n_surplus, n_repeated = surplus.agg(F.count("*"), F.count_if("stays")).first()
+    if n_surplus <= BROADCAST_ROWS:
+        surplus = F.broadcast(surplus)
+    if n_repeated <= BROADCAST_ROWS:
+        repeated = F.broadcast(repeated)
+
+    rows = docs.select(identity, F.struct("*").alias("row"))
+    one_of_each = rows.join(repeated, "identity", "left_semi").dropDuplicates(["identity"])
+    return rows.join(surplus, "identity", "left_anti").union(one_of_each).select("row.*")
 
 
 def simhash(text: Column, shingle_words: int) -> Column:

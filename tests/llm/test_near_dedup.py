@@ -13,6 +13,7 @@ import xxhash
 from lapledger.llm import near_dedup
 from tests.comparing import assert_same_rows, frame_of, rows_of
 from tests.llm.corpora import ODD_ROWS, documents, prose
+from tests.plans import shuffled_rows
 
 
 def fingerprint(text):
@@ -127,6 +128,19 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(odd_docs):
     assert remaining.dtypes == odd_docs.dtypes
 
 
+@pytest.mark.parametrize("broadcast_rows", [100, 0])
+def test_texts_are_shuffled_only_if_too_many_go(cluster_like, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(near_dedup, "BROADCAST_ROWS", broadcast_rows)
+    originals = [*((n, prose(n, 30)) for n in range(200)), (None, prose(200, 30))]
+    copies = [(1000 + n, text.upper()) for n, text in originals[:20]]
+    docs = documents(cluster_like, [*originals, *copies, *originals[-2:], copies[0]])
+
+    remaining = near_dedup.drop_near_duplicates(docs)
+
+    assert_same_rows(rows_of(remaining, "doc_id", "text"), originals)
+    assert (sum(shuffled_rows(remaining)) <= 4) == bool(broadcast_rows)
+
+
 def test_an_empty_table_has_no_groups(no_docs):
     assert rows_of(near_dedup.near_duplicate_groups(no_docs)) == []
     assert rows_of(near_dedup.drop_near_duplicates(no_docs)) == []
