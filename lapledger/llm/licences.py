@@ -1,14 +1,16 @@
 """Finding licence texts and notices in documents, with built-in Spark operators only.
 
-A notice is a small part of most documents, so every sentence, line and paragraph is compared as
-well as the whole text. Each such passage is lower-cased, stripped of punctuation and turned into
-its set of word bigrams. It matches a template if their Dice coefficient, 2 |A ∩ B| / (|A| + |B|),
-reaches the threshold. Two bounds spare nearly all comparisons, and neither can lose a match:
-
-- Size. The smaller set must be at least t / (2 - t) of the larger at threshold t.
-- Anchor words. A match shares that same part of the template's bigrams, so it holds at least one
-  of any list of them that is longer than the rest. The bigrams with the longest words are listed,
-  and a text with none of those words is not looked at further.
+A notice is a small part of most documents, and may span lines and paragraphs. So a text is cut into
+pieces at every line and sentence end, and every run of consecutive pieces is a passage. A passage
+is lower-cased, stripped of punctuation and turned into its set of word bigrams. It matches a
+template if their Dice coefficient, 2 |A ∩ B| / (|A| + |B|), reaches the threshold t. The two then
+share at least t / (2 - t) of either set. That gives three bounds, which spare nearly all
+comparisons and cannot lose a match:
+
+- Size. The smaller set must be at least that part of the larger.
+- Vocabulary. At least that part of a passage's bigrams must occur in some template.
+- Anchors. A match holds at least one of any list of the template's bigrams that is longer than the
+  part it may lack. The longest bigrams are listed, and text without one is not looked at further.
 """
 
 from __future__ import annotations
@@ -19,8 +21,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# What ends a paragraph (an empty line, or one of comment marks), a line and a sentence.
-_BREAKS = (r"\n[ \t\r#*/;]*\n", r"\n", r"(?<=[.!?])\s+|\n")
+# The place after the end of a sentence or a line. Splitting there loses no character.
+_BREAK = r"(?<=[.!?]\s|\n)"
+
+# A long text is worked through in stretches of this many words. Any length gives the same matches.
+_STRETCH = 400
 
 # Keeps rounding from moving a bound past a passage that lies exactly on the threshold.
 _SLACK = 1e-9
@@ -193,76 +198,161 @@ def licence_matches(
 ) -> DataFrame:
     """Each distinct `passage` of a `doc_id` that matches, with its closest `licence` and `dice`.
 
-    `templates` are pairs of a licence and a wording of two words or more. They are broadcast, and
-    only matching passages are shuffled.
+    A fragment of one licence's notice often resembles another licence, so a passage that lies
+    mostly within closer matches does not count again. `templates` are pairs of a licence and a
+    wording of two words or more. They are broadcast, and only matching passages are shuffled.
     """
     if not templates or not 0 < threshold <= 1:
         raise ValueError("a scan needs a template, and a threshold above 0 and at most 1")
     least_share = threshold / (2 - threshold) - _SLACK
     # As one literal, the templates reach the executors without a Python worker.
     pairs = F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
-    wordings = (
+    known = (
         docs.sparkSession.range(1, numPartitions=1)
         .select(F.explode(pairs).alias("pair"))
-        .select(F.col("pair")[0].alias("licence"), F.col("pair")[1].alias("passage"))
-    )
-    known = _with_bigrams(wordings).select(
-        "licence",
-        F.col("bigrams").alias("template"),
-        F.ceil(F.size("bigrams") * least_share).alias("fewest"),
-        F.floor(F.size("bigrams") / least_share).alias("most"),
+        .select(F.col("pair")[0].alias("licence"), _words(F.col("pair")[1]).alias("words"))
+        .where(F.size("words") > 1)
+        .select("licence", F.array_distinct(_bigrams(F.col("words"))).alias("template"))
+        .withColumn("fewest", F.ceil(F.size("template") * least_share))
+        .withColumn("most", F.floor(F.size("template") / least_share))
     )
 
-    def longer_word(bigram: Column) -> Column:
-        words = F.split(bigram, " ")
-        return F.array_max(F.transform(words, lambda w: F.struct(F.length(w), w.alias("word"))))
-
-    longest_first = F.sort_array(F.transform("template", longer_word), asc=False)["word"]
-    enough = (F.size("template") - F.col("fewest") + 1).cast("int")
-    listed = known.select(F.explode(F.slice(longest_first, 1, enough))).collect()
-    anchors = sorted({word for (word,) in listed})
+    anchors, vocabulary, longest = set(), set(), 0
+    for _, template, fewest, most in known.collect():
+        anchors.update(sorted(template, key=len)[fewest - 1 :])
+        vocabulary.update(template)
+        longest = max(longest, most)
+    stretches = _anchored_stretches(docs, sorted(anchors), longest)
+    passages = _likely_passages(stretches, sorted(vocabulary), longest, least_share)
 
-    passages = F.concat(F.array("text"), *(F.split("text", pattern) for pattern in _BREAKS))
-    candidates = (
-        docs.where(F.exists(_words("text"), lambda word: word.isin(anchors)))
-        .select("doc_id", F.explode(F.array_distinct(passages)).alias("passage"))
-        .where(F.exists(_words("passage"), lambda word: word.isin(anchors)))
-    )
     # A size class is a power of two. Listing each template under its few makes the join a lookup.
     size_classes = F.sequence(F.floor(F.log2("fewest")), F.floor(F.log2("most")))
     by_size = known.withColumn("size_class", F.explode(size_classes))
     shared = F.size(F.array_intersect("bigrams", "template"))
-    dice = 2 * shared / (F.size("bigrams") + F.size("template"))
-    return (
-        _with_bigrams(candidates)
-        .withColumn("size_class", F.floor(F.log2(F.size("bigrams"))))
+    matches = (
+        passages.withColumn("size_class", F.floor(F.log2(F.size("bigrams"))))
         .join(F.broadcast(by_size), "size_class")
         .where(F.size("bigrams").between(F.col("fewest"), F.col("most")))
-        .withColumn("dice", dice)
+        .withColumn("dice", 2 * shared / (F.size("bigrams") + F.size("template")))
         .where(F.col("dice") >= threshold)
-        .groupBy("doc_id", "passage")
-        .agg(
-            F.min_by("licence", F.struct(-F.col("dice"), "licence")).alias("licence"),
-            F.max("dice").alias("dice"),
+    )
+
+    def keep_unless_covered(kept: Column, match: Column) -> Column:
+        def add_overlap(total: Column, other: Column) -> Column:
+            overlap = F.least(match.stop, other.stop) - F.greatest(match.start, other.start)
+            return total + F.greatest(overlap, F.lit(0))
+
+        covered = 2 * F.aggregate(kept, F.lit(0), add_overlap) > match.stop - match.start
+        return F.when(covered, kept).otherwise(F.concat(kept, F.array(match)))
+
+    # The closest match goes first, then the licence that sorts first, then the longer passage.
+    order = F.struct(-F.col("dice"), "licence", F.col("start") - F.col("stop")).alias("order")
+    match = F.struct(order, "start", "stop", "passage", "licence", "dice")
+    return (
+        matches.groupBy("doc_id", "digest")
+        .agg(F.sort_array(F.collect_set(match)).alias("ranked"))
+        .withColumn("kept", F.aggregate("ranked", F.slice("ranked", 1, 0), keep_unless_covered))
+        .select("doc_id", F.inline("kept"))
+        .select("doc_id", "passage", "licence", "dice")
+        .distinct()
+    )
+
+
+def _anchored_stretches(docs: DataFrame, anchors: list[str], longest: int) -> DataFrame:
+    """The stretches of text from which a passage of up to `longest` bigrams may reach an anchor.
+
+    `starts` are the places, counted in words, where a piece begins in the stretch. `steps` hold its
+    bigrams, each with its place and the `pieces` of its two words. They go on past the stretch with
+    the first occurrences of more than `longest` bigrams, so no repetition cuts a passage short.
+    """
+    bigrams, piece_of, offset = F.col("bigrams"), F.col("piece_of"), F.col("offset")
+    numbers = F.transform("pieces", lambda piece, n: F.array_repeat(n, F.size(_words(piece))))
+    # Exploding a single value keeps Spark from copying its expression into every later use.
+    texts = (
+        docs.select("doc_id", "text", F.explode(F.array(_words(F.col("text")))).alias("words"))
+        .where(F.size("words") > 1)
+        .withColumn("bigrams", F.explode(F.array(_bigrams(F.col("words")))))
+        .where(F.exists(bigrams, lambda bigram: bigram.isin(anchors)))
+        .withColumn("digest", F.sha2("text", 256))
+        .withColumn("pieces", F.split("text", _BREAK))
+        .withColumn("piece_of", F.explode(F.array(F.flatten(numbers))))
+    )
+
+    def step_at(place: Column) -> Column:
+        return F.struct(
+            bigrams[place].alias("bigram"),
+            place.alias("place"),
+            (piece_of[place] - piece_of[offset]).alias("first_piece"),
+            (piece_of[place + 1] - piece_of[offset]).alias("last_piece"),
         )
+
+    within = F.sequence(offset, F.least(offset + _STRETCH, F.size(bigrams)) - 1)
+    beyond = F.transform(
+        F.slice(F.array_distinct("rest"), 1, longest + 1),
+        lambda bigram: offset + _STRETCH + F.array_position("rest", bigram).cast("int") - 1,
+    )
+    starts = F.filter(within, lambda place: ~piece_of[place].eqNullSafe(F.get(piece_of, place - 1)))
+    pieces = F.slice("pieces", piece_of[offset] + 1, F.element_at("steps", -1).last_piece + 1)
+    return (
+        texts.withColumn(
+            "offset", F.explode(F.sequence(F.lit(0), F.size(bigrams) - 1, F.lit(_STRETCH)))
+        )
+        .withColumn("rest", F.slice(bigrams, offset + _STRETCH + 1, F.size(bigrams)))
+        .withColumn("steps", F.explode(F.array(F.transform(F.concat(within, beyond), step_at))))
+        .where(F.exists("steps", lambda step: step.bigram.isin(anchors)))
+        .withColumns({"starts": starts, "pieces": pieces})
+        .select("doc_id", "digest", "offset", "starts", "steps", "pieces")
+    )
+
+
+def _likely_passages(
+    stretches: DataFrame, vocabulary: list[str], longest: int, least_share: float
+) -> DataFrame:
+    """Each `passage` within the bounds, with its distinct `bigrams`, from word `start` to `stop`.
+
+    Taken in the order of their first occurrence, the bigrams of a passage are a prefix of all those
+    from its start on. A piece that adds no bigram to a passage makes no new one.
+    """
+    skipped, firsts, size = F.col("start") - F.col("offset"), F.col("firsts"), F.col("size")
+    onward = F.slice("steps.bigram", skipped + 1, F.size("steps"))
+    fresh = F.slice(F.array_distinct("onward"), 1, longest + 1)
+    familiar = F.size(F.filter("bigrams", lambda bigram: bigram.isin(vocabulary)))
+    most = F.least(F.floor(familiar / least_share), F.lit(longest)).cast("int")
+    # One bigram more than a passage can hold shows whether the one before it is its piece's last.
+    first_steps = F.transform(
+        F.slice("bigrams", 1, F.col("most") + 1),
+        lambda bigram: F.col("steps")[skipped + F.array_position("onward", bigram) - 1],
+    )
+    sizes = F.filter(
+        F.sequence(F.lit(1), F.least("most", F.size(firsts))),
+        lambda n: ~firsts[n - 1].last_piece.eqNullSafe(F.get(firsts, n).last_piece),
+    )
+    first, last = firsts[0], firsts[size - 1]
+    pieces = F.slice("pieces", first.first_piece + 1, last.last_piece - first.first_piece + 1)
+    return (
+        stretches.withColumn("start", F.explode("starts"))
+        .withColumn("onward", onward)
+        .withColumn("bigrams", F.explode(F.array(fresh)))
+        .withColumn("most", F.explode(F.array(most)))
+        .where(F.col("most") > 0)
+        .withColumn("firsts", F.explode(F.array(first_steps)))
+        .withColumn("size", F.explode(sizes))
+        .withColumn("bigrams", F.explode(F.array(F.slice("firsts.bigram", 1, size))))
+        .where(familiar >= size * least_share)
+        .withColumn("stop", last.place + 2)
+        .withColumn("passage", F.btrim(F.array_join(pieces, ""), F.lit(" \t\r\n")))
+        .select("doc_id", "digest", "start", "stop", "passage", "bigrams")
     )
 
 
-def _words(text: str) -> Column:
+def _words(text: Column) -> Column:
     """The runs of letters and digits in `text`, lower-cased and with one spelling of "license"."""
     spelled_alike = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
     return F.regexp_extract_all(spelled_alike, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def _with_bigrams(rows: DataFrame) -> DataFrame:
-    """The rows whose `passage` has two words or more, with its distinct `bigrams`."""
-    words = F.col("words")
-    bigrams = F.transform(
+def _bigrams(words: Column) -> Column:
+    """Each pair of neighbouring `words`, in order and with repeats."""
+    return F.transform(
         F.slice(words, 2, F.size(words)), lambda word, n: F.concat_ws(" ", words[n], word)
     )
-    # Exploding a single value keeps Spark from copying its expression into every later use.
-    return (
-        rows.withColumn("words", F.explode(F.array(_words("passage"))))
-        .where(F.size(words) > 1)
-        .select(*rows.columns, F.explode(F.array(F.array_distinct(bigrams))).alias("bigrams"))
-    )
