@@ -13,6 +13,7 @@ import logging
 import uuid
 from collections.abc import Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -125,8 +126,13 @@ def build_report(
         parts = _report_parts(spark, data_dir, settings)
     outline = _as_one_row(parts.where(F.col("block").isNull())).checkpoint()
 
-    for_reading = _json_pieces(outline, parts, LONG_LISTS, pretty=True).checkpoint()
-    for_pages = _json_pieces(outline, parts, LONG_LISTS).checkpoint()
+    for_reading, for_pages = (
+        _json_pieces(outline, parts, LONG_LISTS, pretty=pretty)
+        .repartitionByRange("part", "block")
+        .sortWithinPartitions("part", "block")
+        .checkpoint()
+        for pretty in (True, False)
+    )
     with publishing(spark, output) as folder:
         files = {"indented": f"{folder}/report.json", "compact": f"{folder}/report.min.json"}
         _join_into_file(for_reading, files["indented"])
@@ -187,7 +193,13 @@ def republish_report(
 
     parts = _report_parts(spark, data_dir, settings, before)
     outline = _as_one_row(parts.where(F.col("block").isNull()))
-    _join_into_file(_json_pieces(outline, parts, LONG_LISTS, pretty=True).checkpoint(), path)
+    pieces = (
+        _json_pieces(outline, parts, LONG_LISTS, pretty=True)
+        .repartitionByRange("part", "block")
+        .sortWithinPartitions("part", "block")
+        .checkpoint()
+    )
+    _join_into_file(pieces, path)
     new = _figures(spark, [path]).checkpoint()
 
     figure, was, now = ["section", "item", "field"], F.col("old_value"), F.col("new_value")
@@ -590,21 +602,31 @@ def _json_pieces(
 
 
 def _join_into_file(pieces: DataFrame, path: str) -> None:
-    """String stored `_json_pieces` together, and put the finished file at `path` in one step."""
+    """String `_json_pieces` together, and put the finished file at `path` in one step.
+
+    The pieces are stored in order, within and across partitions. Each task writes its own range,
+    and those files are streamed one after another, as `coalesce` promises no order of partitions.
+    """
     spark = pieces.sparkSession
     staging = f"{path.rpartition('/')[0]}/_writing-{uuid.uuid4().hex}"
-    text = pieces.coalesce(1).sortWithinPartitions("part", "block").select("text")
+    text = pieces.select("text")
     text.write.option("maxRecordsPerFile", 0).text(staging, compression="none", lineSep=" ")
 
     system, target = hadoop_path(spark, path)
-    (written,) = system.globStatus(hadoop_path(spark, f"{staging}/part-*")[1])
-    if not system.rename(written.getPath(), target):
+    written = hadoop_path(spark, f"{staging}/whole")[1]
+    listed = system.globStatus(hadoop_path(spark, f"{staging}/part-*")[1])
+    ranges = [status.getPath() for status in listed]
+    with closing(system.create(written, False)) as whole:
+        for file in sorted(ranges, key=lambda file: int(file.getName().split("-")[1])):
+            with closing(system.open(file)) as stream:
+                stream.transferTo(whole)
+    if not system.rename(written, target):
         # HDFS and object stores replace an existing file only when told to.
         files = spark._jvm.org.apache.hadoop.fs
         overwrite = spark.sparkContext._gateway.new_array(files.Options.Rename, 1)
         overwrite[0] = files.Options.Rename.OVERWRITE
         context = files.FileContext.getFileContext(system.getUri(), system.getConf())
-        context.rename(written.getPath(), target, overwrite)
+        context.rename(written, target, overwrite)
     system.delete(hadoop_path(spark, staging)[1], True)
 
 

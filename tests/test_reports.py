@@ -223,6 +223,27 @@ def test_a_new_edition_replaces_the_file_and_shows_what_changed(spark, archive_o
     assert list(parse((tmp_path / "data.json").read_text())) == list(reports.SECTIONS)
 
 
+def test_several_tasks_put_a_report_in_order(cluster_like, archive_of, tmp_path, monkeypatch):
+    data = archive_of(results=[{"race_id": 24 - n % 24} for n in range(100)])
+    layouts, join_into_file = [], reports._join_into_file
+
+    def noting_layout(pieces, path):
+        places = pieces.select(F.spark_partition_id(), "part", F.coalesce("block", F.lit(-1)))
+        layouts.append(places.collect())
+        join_into_file(pieces, path)
+
+    monkeypatch.setattr(reports, "BLOCK_ITEMS", 3)
+    monkeypatch.setattr(reports, "_join_into_file", noting_layout)
+
+    reports.republish_report(cluster_like, data, str(tmp_path))
+
+    (layout,) = layouts
+    assert [row[1:] for row in layout] == sorted(row[1:] for row in layout)
+    assert len({row[0] for row in layout}) > 1
+    timeline = parse((tmp_path / "data.json").read_text())["timeline"]
+    assert [entry["seq"] for entry in timeline] == list(range(1, 101))
+
+
 def test_every_driver_gets_one_whole_document(cluster_like, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(reports, "BLOCK_ITEMS", 7)
 
