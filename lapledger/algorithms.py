@@ -1,4 +1,4 @@
-"""What several jobs need and Spark lacks: exact rounding, prefix sums and connected components."""
+"""What several jobs need and Spark lacks, from exact rounding to connected components."""
 
 from __future__ import annotations
 
@@ -14,6 +14,33 @@ from lapledger.storage import ensure_checkpoint_dir, temporary_folder
 BROADCAST_ROWS = 500_000
 
 
+def computed_once(value: Column) -> Column:
+    """`value` as a column that later expressions read, rather than work out again.
+
+    Spark copies a column's expression into the place where it is used, even into a function that
+    runs for every element of an array. It cannot copy the result of a generator.
+    """
+    return F.explode(F.array(value))
+
+
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], spread: Column) -> DataFrame:
+    """Left-join a `table` that grows with the data to `rows` in which one key may be very common.
+
+    The table must have a few numbers per row. It is stored and counted, and broadcast if it is
+    small. Otherwise the rows of a key are dealt over all tasks by a hash of `spread`, and the
+    table's rows are copied once for each task that asks for them, which reads `rows` twice.
+    """
+    spark = rows.sparkSession
+    ensure_checkpoint_dir(spark)
+    table = table.checkpoint()
+    if table.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), list(on), "left")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("lookup_salt", F.pmod(F.xxhash64(spread), tasks))
+    copies = salted.select(*on, "lookup_salt").distinct().join(table, list(on))
+    return salted.join(copies.hint("merge"), [*on, "lookup_salt"], "left").drop("lookup_salt")
+
+
 def round_half_even(value: Column, places: int) -> Column:
     """Round a double to 0 to 7 places by its exact binary value, as Python's `round` does.
 
