@@ -109,6 +109,30 @@ def running_totals(
     )
 
 
+def as_of_join(
+    rows: DataFrame, updates: DataFrame, by: Sequence[str], time: str, state: str
+) -> DataFrame:
+    """Add to `rows` the `state` of their key's last update at a strictly earlier `time`, or null.
+
+    Of several updates at one time the greatest state counts, so a struct should lead with the
+    fields that break such ties.
+
+    A join on "earlier than" would pair each row with all of its key's history. Here both sides are
+    folded into one timeline, with a single row per key and time however many rows share it. The
+    state is carried forward along that, and the rows fetch theirs by an equi-join.
+    """
+    before = Window.partitionBy(*by).orderBy(time).rowsBetween(Window.unboundedPreceding, -1)
+    timeline = (
+        updates.select(*by, time, state)
+        .unionByName(rows.select(*by, time), allowMissingColumns=True)
+        .where(F.col(time).isNotNull())
+        .groupBy(*by, time)
+        .agg(F.max(state).alias(state))
+        .withColumn(state, F.last(state, ignorenulls=True).over(before))
+    )
+    return rows.join(timeline, [*by, time], "left")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` of the two-column `edges`, with the lowest node it can reach as its `root`.
 

@@ -120,8 +120,8 @@ def read_csv_table(
 
     present, typed, missing = set(raw.columns), [], []
     for column, kind in COLUMNS[table].items():
-        header = header_of(column) if header_of(column) in present else _OTHER_HEADERS.get(column)
-        if header not in present:
+        header = find_header(column, present)
+        if header is None:
             missing.append(header_of(column))
             continue
         value = raw[header].try_cast(kind)
@@ -142,6 +142,12 @@ def header_of(column: str) -> str:
     return first + "".join(word.capitalize() for word in rest)
 
 
+def find_header(column: str, headers: Collection[str]) -> str | None:
+    """The one of a file's `headers` that stands for `column`, if any does."""
+    names = (header_of(column), _OTHER_HEADERS.get(column))
+    return next((name for name in names if name in headers), None)
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table and column: rows, nulls, exact distinct values and, for text, characters.
 

@@ -15,7 +15,7 @@ from lapledger.results import race_entries
 from lapledger.schemas import CAR, LAP, SEASON, TEAM_SEASON
 from lapledger.settings import DEFAULTS, Settings
 from lapledger.sql_terms import DISTINCT_LAPS, SEATS
-from lapledger.storage import publishing, scratch_folder
+from lapledger.storage import publishing, scratch_folder, scratch_table
 
 # A quantile is off by at most one part in this many, measured by rank.
 QUANTILE_ACCURACY = 250
@@ -288,9 +288,7 @@ def lap_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(races.select("race_id", "year"), "race_id")
     )
     # Once stored its size is known, and while that is small the laps need no shuffle.
-    path = scratch_folder(spark, "fastest-laps")
-    fastest.write.parquet(path)
-    fastest = spark.read.schema(fastest.schema).parquet(path)
+    fastest = scratch_table(fastest, "fastest-laps")
 
     deficit = (F.col("milliseconds") - F.col("fastest_ms")).cast("double")
     return (

@@ -30,6 +30,20 @@ TABLES = {
 # Per table, the type of each column.
 COLUMNS = {table: dict(map(str.split, schema.split(","))) for table, schema in TABLES.items()}
 
+# Per table, the columns without which a row is of no use.
+REQUIRED = {
+    "races": ("race_id", "year", "round", "name", "date"),
+    "drivers": ("driver_id", "forename", "surname"),
+    "constructors": ("constructor_id", "name"),
+    "status_codes": ("status_id", "status"),
+    "results": ("result_id", "race_id", "driver_id", "constructor_id", "status_id", "points"),
+    "qualifying": ("qualify_id", "race_id", "driver_id", "constructor_id"),
+    "lap_times": ("race_id", "driver_id", "lap"),
+    "pit_stops": ("race_id", "driver_id", "stop", "lap"),
+    "sprint_results": ("sprint_id", "race_id", "driver_id", "points"),
+    "driver_standings": ("standing_id", "race_id", "driver_id"),
+}
+
 # A car is one driver in one race, and a team the cars that one constructor runs in it.
 CAR = ["race_id", "driver_id"]
 LAP = ["race_id", "driver_id", "lap"]

@@ -80,6 +80,31 @@ class Settings:
     # A stop is an undercut if the car ahead answers it within this many laps.
     undercut_laps: int = 5
 
+    # A battle is at least this many laps within this many milliseconds of the same car.
+    battle_laps: int = 3
+    battle_ms: int = 1_000
+
+    # A stint is medium from the first of these numbers of laps, and long from the second. A pattern
+    # of stints is common if this share of a season's cars shows it.
+    stint_laps: tuple[int, int] = (10, 20)
+    pattern_support_pct: int = 1
+
+    # Tyre wear is measured on laps that are at most this many percent off the car's best.
+    wear_margin_pct: int = 7
+
+    # Reliability needs lap timing, to tell how far a retired car got.
+    reliability_since: int = 1982
+
+    # An interval around a median covers this share of the medians of so many redrawn seasons.
+    interval_pct: int = 95
+    redraws: int = 1_000
+
+    # A phase of a season lasts at least this many rounds.
+    phase_rounds: int = 3
+
+    # Two names match if they share this much of their letter triples.
+    name_similarity_pct: int = 60
+
     # Recent form looks at this many entries.
     form_entries: int = 5
 
@@ -104,9 +129,15 @@ class Settings:
             if len(rounds) != 2 or rounds[0] > rounds[1]:
                 raise ValueError(f"a range of rounds must be (first, last), not {rounds}")
         sizes = [field.name for field in fields(self) if field.name.startswith("top_")]
-        for name in (*sizes, "form_entries", "career_types", "undercut_laps"):
+        lengths = ["form_entries", "undercut_laps", "battle_laps", "phase_rounds"]
+        for name in (*sizes, *lengths, "career_types", "redraws"):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1")
+        for name in ("pattern_support_pct", "interval_pct", "name_similarity_pct"):
+            if not 1 <= getattr(self, name) <= 100:
+                raise ValueError(f"{name} must be from 1 to 100")
+        if len(self.stint_laps) != 2 or self.stint_laps[0] > self.stint_laps[1]:
+            raise ValueError(f"stint_laps must be (medium, long), not {self.stint_laps}")
 
 
 def _like(default: Any, value: Any, name: str) -> Any:

@@ -8,12 +8,14 @@ has to be renamed, which an object store cannot do in one step.
 from __future__ import annotations
 
 import atexit
+import hashlib
 import re
 import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -22,6 +24,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# The innermost `temporary_folder` that is open in this thread.
+_open_folder: ContextVar[str | None] = ContextVar("open_folder", default=None)
+
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds `path`, and the path as that file system takes it."""
@@ -29,6 +34,31 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short `text` as a new file."""
+    system, location = hadoop_path(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a short text file."""
+    system, location = hadoop_path(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def files_signature(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A short text that changes when one of the files or folders in `paths` is written again."""
+    facts = []
+    for path in paths:
+        system, location = hadoop_path(spark, path)
+        content = system.getContentSummary(location)
+        written = system.getFileStatus(location).getModificationTime()
+        facts.append((path, content.getFileCount(), content.getLength(), written))
+    return hashlib.sha256(repr(facts).encode()).hexdigest()[:16]
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the folder in `spark.checkpoint.dir`, and see to it that checkpoints go there.
 
@@ -59,12 +89,30 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
     folder = scratch_folder(spark, label)
     system, location = hadoop_path(spark, folder)
     system.mkdirs(location)
+    opened = _open_folder.set(folder)
     try:
         yield folder
     finally:
+        _open_folder.reset(opened)
         system.delete(location, True)
 
 
+def scratch_table(rows: DataFrame, label: str) -> DataFrame:
+    """`rows` as a Parquet table in the shared folder. Unlike a checkpoint, it has a known size.
+
+    The table lasts until the `temporary_folder` block around this call ends, or else until Spark
+    does.
+    """
+    spark = rows.sparkSession
+    enclosing = _open_folder.get()
+    path = f"{enclosing}/{label}-{uuid.uuid4().hex}" if enclosing else scratch_folder(spark, label)
+    rows.write.parquet(path)
+    if not enclosing:
+        system, location = hadoop_path(spark, path)
+        system.deleteOnExit(location)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def publishing(spark: SparkSession, output: str, label: str = "build") -> Iterator[str]:
     """Yield an unused path, which becomes the latest version of `output` if the block succeeds."""

@@ -54,6 +54,16 @@ def lap_scans(frames: Iterable[DataFrame]) -> int:
     return len(scans)
 
 
+def rows_read(frame: DataFrame, folder: str) -> int:
+    """Run `frame`, and return the rows that its scans took from paths that contain `folder`."""
+    return sum(
+        node.metrics().apply("numOutputRows").value()
+        for node in _executed_nodes(frame)
+        if node.nodeName().startswith("Scan parquet")
+        and folder in node.relation().location().rootPaths().toString()
+    )
+
+
 def shuffled_rows(frame: DataFrame) -> list[int]:
     """Run `frame`, and return the number of rows that each of its shuffles moved."""
     shuffles = (node for node in _executed_nodes(frame) if node.nodeName() == "Exchange")

@@ -11,7 +11,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from lapledger.algorithms import connected_components, round_half_even, running_totals
+from lapledger import algorithms
+from lapledger.algorithms import (
+    as_of_join,
+    connected_components,
+    lookup,
+    round_half_even,
+    running_totals,
+)
 from tests.comparing import frame_of, rows_of
 from tests.plans import busiest_share, stored_frames
 
@@ -74,3 +81,39 @@ def test_a_very_long_chain_is_one_component(spark):
     sizes = connected_components(edges.toDF("a", "b")).groupBy("root").count()
 
     assert rows_of(sizes, "count") == [(links + 1,)]
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_a_lookup_spreads_a_hot_key_whatever_the_size_of_its_table(
+    cluster_like, monkeypatch, broadcast_rows
+):
+    monkeypatch.setattr(algorithms, "BROADCAST_ROWS", broadcast_rows)
+    rows = cluster_like.range(0, 4_000, 1, 8).selectExpr("id", "greatest(id - 3990, 0) AS key")
+    table = frame_of(cluster_like, "key bigint, value int", [(0, 10), (1, 11), (99, 12)])
+
+    joined = lookup(rows, table, ["key"], spread=F.col("id"))
+
+    found = rows_of(joined.select("id", "value", F.spark_partition_id()))
+    assert [value for _, value, _ in found] == [10] * 3_991 + [11] + [None] * 8
+    assert max(Counter(task for *_, task in found).values()) < 2_000
+
+
+def test_an_as_of_join_takes_the_greatest_state_of_the_last_earlier_time(spark):
+    rng = random.Random(2)
+    rows = [(rng.randint(1, 4), rng.choice([None, *range(12)]), n) for n in range(200)]
+    updates = [(rng.randint(1, 3), rng.choice([None, *range(2, 12)]), n) for n in range(30)]
+
+    def in_force(key, time):
+        own = [(at, state) for of, at, state in updates if of == key and None not in (time, at)]
+        earlier = [update for update in own if update[0] < time]
+        return max(earlier, default=(None, None))[1]
+
+    joined = as_of_join(
+        frame_of(spark, "key int, time int, n int", rows),
+        frame_of(spark, "key int, time int, state int", updates),
+        ["key"],
+        "time",
+        "state",
+    )
+
+    assert rows_of(joined, "n", "state") == [(n, in_force(key, time)) for key, time, n in rows]

@@ -5,11 +5,19 @@ from __future__ import annotations
 import json
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from lapledger.audits import source_integrity_audit
-from lapledger.storage import BatchTable, current_build, ensure_checkpoint_dir, publishing
+from lapledger.storage import (
+    BatchTable,
+    current_build,
+    ensure_checkpoint_dir,
+    publishing,
+    scratch_table,
+    temporary_folder,
+)
 from tests.archives import laps
 from tests.comparing import frame_of, rows_of
 
@@ -102,3 +110,15 @@ def test_a_local_session_gets_a_folder_of_its_own():
 
     assert [ensure_checkpoint_dir(session)] == chosen
     assert Path(chosen[0]).is_dir()
+
+
+def test_a_scratch_table_goes_with_the_temporary_folder_around_it(spark):
+    def files_of(table):
+        return [Path(urlparse(file).path) for file in table.inputFiles()]
+
+    with temporary_folder(spark, "block"):
+        inside = files_of(scratch_table(spark.range(3), "inside"))
+    outside = files_of(scratch_table(spark.range(3), "outside"))
+
+    assert inside and not any(file.exists() for file in inside)
+    assert outside and all(file.exists() for file in outside)
