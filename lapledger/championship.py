@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapledger import schemas
-from lapledger.algorithms import connected_components
+from lapledger.algorithms import as_of_join, connected_components
 from lapledger.results import RACE_LABELS_SQL, RACE_SUFFIX
 from lapledger.schemas import CAR, SEASON, TEAM, TEAM_SEASON
 from lapledger.settings import DEFAULTS, Settings
@@ -181,12 +181,11 @@ def standings_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def standings_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each championship's table after every race, rebuilt from points, against the published one.
+def race_championships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The championship of each race that has results or standings, with its place in the calendar.
 
     No column names a championship. It is recovered as the races of one year that are chained by
-    shared constructors, and goes by its lowest race id. Drivers level on points may stand anywhere
-    from `best_place` to `worst_place`, since the archive does not hold the tie-breaks.
+    shared constructors, and goes by its lowest race id.
     """
     results = spark.read.schema(schemas.RESULTS).parquet(f"{data_dir}/results.parquet")
     standings = spark.read.schema(schemas.STANDINGS).parquet(f"{data_dir}/driver_standings.parquet")
@@ -203,16 +202,62 @@ def standings_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     openers = entered.groupBy(*TEAM_SEASON).agg(F.min("race_id").alias("opener")).checkpoint()
     chains = connected_components(entered.join(openers, TEAM_SEASON).select("race_id", "opener"))
-    held = (
+    return (
         results.select("race_id")
         .union(standings.select("race_id"))
         .distinct()
-        .join(races.select("race_id", "year", "round"), "race_id")
+        .join(races.drop("name"), "race_id")
         .join(chains.toDF("race_id", "championship_id"), "race_id", "left")
         .withColumn("championship_id", F.coalesce("championship_id", "race_id"))
         .checkpoint()
     )
 
+
+def standings_before_race(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every result with the championship table that was in force when its race day began.
+
+    That is the table of the championship's latest race on an earlier date that has one, so a
+    postponed race may start from a later round's. Of two on one date the higher round counts, and
+    then the higher race id. A driver whom that table lacks has no `position`, whatever older ones
+    say.
+    """
+    results = spark.read.schema(schemas.RESULTS).parquet(f"{data_dir}/results.parquet")
+    standings = spark.read.schema(schemas.STANDINGS).parquet(f"{data_dir}/driver_standings.parquet")
+    held = race_championships(spark, data_dir)
+
+    table = F.struct(
+        "round",
+        F.col("race_id").alias("table_race_id"),
+        F.col("date").alias("table_date"),
+        "leader_id",
+    )
+    tables = (
+        standings.groupBy("race_id")
+        .agg(F.min(F.when(F.col("position") == 1, F.col("driver_id"))).alias("leader_id"))
+        .join(held, "race_id")
+        .withColumn("table", table)
+    )
+    in_force = as_of_join(held, tables, ["championship_id"], "date", "table")
+    places = standings.groupBy(F.col("race_id").alias("table_race_id"), "driver_id").agg(
+        F.min("position").alias("position")
+    )
+    return (
+        results.select("result_id", *CAR)
+        .join(in_force.select("race_id", "date", "table.*"), "race_id")
+        .join(places, ["table_race_id", "driver_id"], "left")
+        .select("result_id", *CAR, "date", "table_race_id", "table_date", "position", "leader_id")
+    )
+
+
+def standings_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each championship's table after every race, rebuilt from points, against the published one.
+
+    Drivers level on points may stand anywhere from `best_place` to `worst_place`, since the archive
+    does not hold the tie-breaks.
+    """
+    standings = spark.read.schema(schemas.STANDINGS).parquet(f"{data_dir}/driver_standings.parquet")
+    held = race_championships(spark, data_dir)
+
     rounds = held.groupBy("championship_id").agg(F.collect_set("round").alias("rounds"))
     so_far = Window.partitionBy("championship_id", "driver_id").orderBy("round")
     # This window sees the field of one championship.
@@ -301,9 +346,7 @@ FROM (SELECT year, driver_id, round, min(position) AS place
       FROM driver_standings JOIN races USING (race_id) GROUP BY year, driver_id, round)
 WHERE place IS NOT NULL GROUP BY year, driver_id"""
 
-STANDINGS_REBUILD_SQL = f"""
-WITH RECURSIVE {LEDGER},
-entered AS (
+_CHAINS = """entered AS (
     SELECT DISTINCT year, constructor_id, race_id
     FROM results JOIN races USING (race_id) JOIN constructors USING (constructor_id)),
 links AS (
@@ -312,7 +355,32 @@ links AS (
 reach(race_id, other_id) AS (
     SELECT race_id, race_id FROM races
     UNION SELECT reach.race_id, next_id FROM reach JOIN links ON links.race_id = other_id),
-chains AS (SELECT race_id, min(other_id) AS championship_id FROM reach GROUP BY race_id),
+chains AS (SELECT race_id, min(other_id) AS championship_id FROM reach GROUP BY race_id)"""
+
+STANDINGS_BEFORE_RACE_SQL = f"""
+WITH RECURSIVE {_CHAINS},
+held AS (SELECT * FROM races JOIN chains USING (race_id)),
+in_force AS (
+    SELECT now.race_id, earlier.race_id AS table_race_id, earlier.date AS table_date
+    FROM held now JOIN held earlier USING (championship_id)
+    WHERE earlier.date < now.date AND earlier.race_id IN (SELECT race_id FROM driver_standings)
+    QUALIFY row_number() OVER (PARTITION BY now.race_id ORDER BY earlier.date DESC,
+                               earlier.round DESC, earlier.race_id DESC) = 1)
+SELECT result_id, race_id, driver_id, date, table_race_id, table_date,
+       (SELECT min(s.position) FROM driver_standings s
+        WHERE s.race_id = table_race_id AND s.driver_id = results.driver_id) AS position,
+       (SELECT min(s.driver_id) FROM driver_standings s
+        WHERE s.race_id = table_race_id AND s.position = 1) AS leader_id
+FROM results JOIN races USING (race_id) LEFT JOIN in_force USING (race_id)"""
+
+RACE_CHAMPIONSHIPS_SQL = f"""
+WITH RECURSIVE {_CHAINS}
+SELECT race_id, year, round, date, championship_id FROM races JOIN chains USING (race_id)
+WHERE race_id IN (SELECT race_id FROM results UNION SELECT race_id FROM driver_standings)"""
+
+STANDINGS_REBUILD_SQL = f"""
+WITH RECURSIVE {LEDGER},
+{_CHAINS},
 held AS (
     SELECT race_id, championship_id, year, round FROM races JOIN chains USING (race_id)
     WHERE race_id IN (SELECT race_id FROM results UNION SELECT race_id FROM driver_standings)),
