@@ -14,35 +14,50 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from lapledger import (
+    archive,
     audits,
+    battles,
     careers,
     championship,
+    intervals,
     laps,
     learning,
     live,
+    names,
     networks,
     pace,
+    phases,
     qualifying,
+    reliability,
     reports,
     results,
     seasons,
     slams,
+    strategy,
 )
 from lapledger.loading import SourceError, load_archive, read_csv_table
+from lapledger.salvage import salvage_csv
 from lapledger.schemas import TABLES
 from lapledger.settings import SPARK_CONF, Settings
 from lapledger.storage import current_build, finished_versions, publishing
 
 _TOPICS = (
     seasons,
+    phases,
     results,
+    reliability,
     laps,
+    archive,
     pace,
+    battles,
+    strategy,
     qualifying,
+    intervals,
     championship,
     careers,
     slams,
     audits,
+    names,
     networks,
     learning,
     reports,
@@ -139,6 +154,17 @@ def _load(spark: SparkSession, args: argparse.Namespace, _: Settings) -> DataFra
     return load_archive(spark, args.source, args.output, args.single_line)
 
 
+def _salvage(spark: SparkSession, args: argparse.Namespace, _: Settings) -> DataFrame:
+    """Load what is usable of a damaged CSV file, quarantine the rest, and print the damage."""
+    return salvage_csv(spark, args.file, args.table, args.output, args.max_quarantined)
+
+
+def _sync(spark: SparkSession, args: argparse.Namespace, _: Settings) -> DataFrame:
+    """Bring a stored archive of laps and pit stops to a download, and print what changed."""
+    log = archive.sync_from(spark, args.data, args.output, args.buckets).changes()
+    return log.groupBy("year", "table_name", "change").count()
+
+
 def _run(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
     """Run a job, publish its result if there is an output folder, and print the first rows."""
     job = JOBS[args.job]
@@ -185,6 +211,14 @@ def _parser() -> argparse.ArgumentParser:
         "--before", type=datetime.date.fromisoformat, help="cover only races before this date"
     )
     load = command("load", _load, "source", "output")
+    salvage = command("salvage", _salvage, "output")
+    salvage.add_argument("table", choices=TABLES, metavar="TABLE")
+    salvage.add_argument("--file", required=True, help="the table's CSV file or folder of parts")
+    salvage.add_argument(
+        "--max-quarantined", type=float, default=1.0, help="give up beyond this share of the lines"
+    )
+    sync = command("sync", _sync, "data", "output")
+    sync.add_argument("--buckets", type=int, help="files per season; by default it fits the size")
     run = command("run", _run, "data")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--output", help=_FOLDERS["output"])
@@ -194,7 +228,7 @@ def _parser() -> argparse.ArgumentParser:
     follow = command("follow", _follow, "data", "inbox", "output")
     follow.add_argument("job", choices=LIVE_JOBS)
     follow.add_argument("--every", help='keep running, with a batch every "10 seconds" or so')
-    for options in (republish, load, run, refresh, follow):
+    for options in (republish, load, salvage, sync, run, refresh, follow):
         options.add_argument("--rows", type=int, default=50, help="number of rows to print")
     for options in (report, load):
         options.add_argument(

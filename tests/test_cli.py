@@ -66,6 +66,20 @@ def test_follow_catches_up_and_prints_the_table(archive_of, tmp_path, capsys):
     assert "|2025|830|2|2|100.0|" in capsys.readouterr().out.replace(" ", "")
 
 
+@pytest.mark.usefixtures("spark")
+def test_sync_and_salvage_print_what_they_found(archive_of, tmp_path, capsys):
+    # The second line is cut short on purpose.
+    (download := tmp_path / "laps.csv").write_text("raceId,driverId,lap\n1,830,1\n1,830\n")
+    data = archive_of(lap_times=laps([1, 2]))
+
+    main(["sync", "--data", data, "--output", str(tmp_path / "archive")])
+    main(["salvage", "lap_times", "--file", str(download), "--output", str(tmp_path / "laps")])
+
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "|2025|lap_times|inserted|2|" in printed
+    assert "|quarantined|lap|1|1|0|0|0|" in printed
+
+
 @pytest.mark.usefixtures("spark")
 def test_a_missing_source_is_reported_without_a_traceback(tmp_path, capsys):
     status = main(["report", "--source", str(tmp_path), "--output", str(tmp_path / "out")])
