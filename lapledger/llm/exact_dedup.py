@@ -8,21 +8,23 @@
 
 This is the single-shot Bloom filter of Sanders, Schlag and Müller (2013). A fingerprint is sent
 once per partition however many copies share it, so a large group of copies burdens no owner.
+Python sees only fingerprints, in batches, and never a text.
 """
 
 from __future__ import annotations
 
 import math
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from lapledger.llm.common import prepare_workers
 from lapledger.storage import ensure_checkpoint_dir
@@ -30,6 +32,17 @@ from lapledger.storage import ensure_checkpoint_dir
 # The fingerprints that one sender or owner holds in memory, at 8 bytes each.
 _ROWS_PER_PEER = 4_000_000
 
+# What a sender tells an owner about its `rows`. The answer has the same form.
+_MESSAGE = pa.schema(
+    {
+        "sender": pa.int32(),
+        "owner": pa.int32(),
+        "rows": pa.int64(),
+        "code": pa.binary(),
+        "repeated": pa.binary(),
+    }
+)
+
 # A Golomb code starts with its count of numbers and the bits in each remainder.
 _HEADER = struct.Struct("<IB")
 
@@ -121,40 +134,76 @@ def split_suspects(docs: DataFrame, false_suspects: float) -> tuple[DataFrame, D
     peers = max(tasks, math.ceil(total / _ROWS_PER_PEER))
     owned = min(math.ceil(total / false_suspects / peers), 2**62 // peers)
     fingerprint = F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), owned * peers)
-    # A DataFrame cannot hand a partition its replies without shuffling it. Zipping RDDs can.
-    rows = docs.select(F.struct("*"), fingerprint).rdd.coalesce(peers)
-
-    messages = spark.createDataFrame(
-        rows.mapPartitionsWithIndex(partial(_send, owned)),
-        "sender int, owner int, rows bigint, code binary, repeated binary",
-    ).checkpoint()
-    replies = (
+    senders = docs.select(F.struct("*").alias("row"), fingerprint.alias("fingerprint"))
+    partitions = _Partitions(senders.coalesce(peers))
+
+    messages = (
+        partitions.rows()
+        .select("fingerprint")
+        .mapInArrow(partial(_send, owned), from_arrow_schema(_MESSAGE))
+        .checkpoint()
+    )
+    notices = (
         messages.repartition(peers, "owner")
         .groupBy("owner")
         .applyInArrow(_answer, messages.schema)
-        .repartitionById(rows.getNumPartitions(), "sender")
-    )
-    notices = replies.rdd.mapPartitions(partial(_receive, owned))
-    flagged = spark.createDataFrame(
-        rows.zip(notices).mapPartitions(_flag),
-        StructType().add("row", docs.schema).add("unique", BooleanType()),
-        verifySchema=False,
-    )
-    return (
-        flagged.where(F.col("unique")).select("row.*"),
-        flagged.where(~F.col("unique")).select("row.*"),
+        .repartitionById(partitions.count, "sender")
+        .mapInArrow(partial(_receive, owned), "notice binary")
     )
+    is_unique = F.arrow_udf(_flag, "boolean").asNondeterministic()("fingerprint", "notice")
+    flagged = partitions.rows_beside(notices).withColumn("unique", is_unique)
+
+    def rows_where(chosen: Column) -> DataFrame:
+        # Through a generator, no later filter can be moved ahead of the flags and drop a notice.
+        return flagged.select(F.inline(F.when(chosen, F.array("row"))))
+
+    return rows_where(F.col("unique")), rows_where(~F.col("unique"))
+
 
+class _Partitions:
+    """The partitions of a DataFrame, fixed so that each can later be handed its replies.
 
-def _send(owned: int, sender: int, rows: Iterable[Row]) -> Iterator[tuple]:
+    A DataFrame cannot meet another without a shuffle or a broadcast, but Spark's Java API can zip
+    two. The rows never leave the JVM for that.
+    """
+
+    def __init__(self, frame: DataFrame) -> None:
+        self._frame = frame
+        self._rdd = frame._jdf.javaRDD()
+        self.count = self._rdd.getNumPartitions()
+
+    def rows(self) -> DataFrame:
+        """The rows, in these partitions."""
+        return self._as_frame(self._rdd, self._frame._jdf.encoder())
+
+    def rows_beside(self, other: DataFrame) -> DataFrame:
+        """Each row beside one of `other`, which must have as many rows in each partition."""
+        encoders = getattr(other.sparkSession._jvm, "org.apache.spark.sql.Encoders")
+        pair = encoders.tuple(self._frame._jdf.encoder(), other._jdf.encoder())
+        return self._as_frame(self._rdd.zip(other._jdf.javaRDD()), pair).select("_1.*", "_2.*")
+
+    def _as_frame(self, rdd: JavaObject, encoder: JavaObject) -> DataFrame:
+        spark = self._frame.sparkSession
+        return DataFrame(spark._jsparkSession.createDataset(rdd.rdd(), encoder).toDF(), spark)
+
+
+def _send(owned: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One message per owner, with a bitmap of the fingerprints that the sender holds repeatedly."""
-    held = np.fromiter((fingerprint for _, fingerprint in rows), np.int64)
+    held = pa.chunked_array([batch["fingerprint"] for batch in batches], pa.int64()).to_numpy()
     fingerprints, copies = np.unique(held, return_counts=True)
     owners, starts = np.unique(fingerprints // owned, return_index=True)
     runs = zip(np.split(fingerprints % owned, starts[1:]), np.split(copies, starts[1:]))
-    for owner, (run, counts) in zip(owners.tolist(), runs):
-        repeated = np.packbits(counts > 1).tobytes()
-        yield sender, owner, int(counts.sum()), golomb_encode(run), repeated
+    messages = [
+        {
+            "sender": TaskContext.get().partitionId(),
+            "owner": owner,
+            "rows": int(counts.sum()),
+            "code": golomb_encode(run),
+            "repeated": np.packbits(counts > 1).tobytes(),
+        }
+        for owner, (run, counts) in zip(owners.tolist(), runs)
+    ]
+    yield pa.RecordBatch.from_pylist(messages, _MESSAGE)
 
 
 def _answer(messages: pa.Table) -> pa.Table:
@@ -169,27 +218,27 @@ def _answer(messages: pa.Table) -> pa.Table:
     return messages.drop_columns("repeated").append_column("repeated", pa.array(bitmaps))
 
 
-def _receive(owned: int, replies: Iterable[Row]) -> Iterator[np.ndarray | None]:
-    """A sender's unique fingerprints, then blanks, since zipping needs one element per row."""
+def _receive(owned: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A notice of a sender's unique fingerprints, then blanks, as zipping needs one per row."""
     unique, rows = [], 0
-    for reply in replies:
-        run = golomb_decode(reply.code) + reply.owner * owned
-        repeated = np.unpackbits(np.frombuffer(reply.repeated, np.uint8), count=len(run))
+    for reply in (reply for batch in batches for reply in batch.to_pylist()):
+        run = golomb_decode(reply["code"]) + reply["owner"] * owned
+        repeated = np.unpackbits(np.frombuffer(reply["repeated"], np.uint8), count=len(run))
         unique.append(run[repeated == 0])
-        rows += reply.rows
+        rows += reply["rows"]
     if rows:
-        yield np.sort(np.concatenate(unique))
-        yield from repeat(None, rows - 1)
+        yield pa.record_batch({"notice": [np.sort(np.concatenate(unique)).tobytes()]})
+        yield pa.record_batch({"notice": pa.nulls(rows - 1, pa.binary())})
 
 
-def _flag(noticed: Iterable[tuple[Row, np.ndarray | None]]) -> Iterator[tuple[Row, bool]]:
+def _flag(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     """Flag rows by fingerprint rather than position, so a rerun may read them in any order."""
-    unique = np.empty(0, np.int64)
-    for (row, fingerprint), notice in noticed:
-        if notice is not None:
-            unique = notice
-        place = unique.searchsorted(fingerprint)
-        yield row, bool(place < len(unique) and unique[place] == fingerprint)
+    unique = None
+    for fingerprints, notices in batches:
+        if unique is None:
+            unique = np.frombuffer(notices[0].as_py(), np.int64)
+        held = fingerprints.to_numpy()
+        yield pa.array(unique.searchsorted(held, "right") > unique.searchsorted(held, "left"))
 
 
 def golomb_encode(numbers: np.ndarray) -> bytes:

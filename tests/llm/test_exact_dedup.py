@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 
 import duckdb
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from lapledger.llm import exact_dedup
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_ROWS
+from tests.plans import physical_plan, stored_frames
 
 
 @settings(deadline=None, database=None)
@@ -86,3 +88,16 @@ def test_the_job_matches_its_sql(spark, sample_dir):
 
     assert found.columns == expected.columns
     assert_same_rows(rows_of(found), expected.fetchall())
+
+
+def test_python_sees_no_text_and_a_later_filter_loses_no_row(spark):
+    docs = spark.range(0, 300, 1, 3).withColumn("text", (F.col("id") % 290).cast("string"))
+
+    with stored_frames() as stored:
+        cleared, suspects = exact_dedup.split_suspects(docs, false_suspects=1e-9)
+
+    steps = "".join(map(physical_plan, [*stored, cleared])).splitlines()
+    in_python = [step for step in steps if "Arrow" in step]
+    assert len(in_python) == 2 and not re.search("text#|row#", "".join(in_python))
+    assert rows_of(cleared.where(F.col("id").isin(5, 150, 250)), "id") == [(150,), (250,)]
+    assert suspects.count() == 20
