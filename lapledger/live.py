@@ -29,10 +29,19 @@ from lapledger.qualifying import TEAMMATE_H2H_SQL, head_to_head
 from lapledger.schemas import CAR, LAP, SEASON, TEAM
 from lapledger.settings import DEFAULTS, Settings
 from lapledger.slams import car_lap_records, race_lap_records
-from lapledger.storage import BatchTable
+from lapledger.storage import (
+    BatchTable,
+    current_build,
+    files_signature,
+    finished_versions,
+    publishing,
+)
 
 CATCH_UP = MappingProxyType({"availableNow": True})
 
+# The index of stored entries has this many folders, by a hash of the result id.
+_INDEX_BUCKETS = 32
+
 # The table of each job. While a job runs, another session can read it as, for instance,
 # `PointsTable(spark, output).current()`.
 IngestedLaps = partial(
@@ -154,7 +163,7 @@ def follow_places_moved(
     """
     feed = spark.readStream.schema(schemas.LAP_TIMES).parquet(f"{inbox}/lap_times")
     races = spark.read.schema(schemas.RACES).parquet(f"{data_dir}/races.parquet")
-    pit_stops = spark.read.schema(schemas.PIT_STOPS).parquet(f"{data_dir}/pit_stops.parquet")
+    pit_stops = _stops_by_round(spark, data_dir, f"{output}/stops", settings.start_year)
     table = CarPlaces(spark, output)
 
     def store(cars: DataFrame, batch: int) -> None:
@@ -177,7 +186,7 @@ def follow_places_moved(
 
     (
         feed.join(races.where(F.col("year") >= settings.start_year), "race_id")
-        .groupBy(*CAR, "year")
+        .groupBy(*CAR, "year", "round")
         .agg(F.collect_set(F.struct("lap", "position")).alias("laps"))
         .writeStream.outputMode("update")
         .foreachBatch(store)
@@ -188,6 +197,22 @@ def follow_places_moved(
     return table.current()
 
 
+def _stops_by_round(spark: SparkSession, data_dir: str, folder: str, start_year: int) -> DataFrame:
+    """The static pit stops, laid out in `folder` by year and round anew if they have changed."""
+    sources = [f"{data_dir}/pit_stops.parquet", f"{data_dir}/races.parquet"]
+    pit_stops = spark.read.schema(schemas.PIT_STOPS).parquet(sources[0])
+    races = spark.read.schema(schemas.RACES).parquet(sources[1])
+    recent = races.where(F.col("year") >= start_year)
+    stops = pit_stops.join(recent, "race_id").select(*LAP, "year", "round")
+
+    edition = f"{start_year}-{files_signature(spark, sources)}"
+    if not any(edition in version for version in finished_versions(spark, folder)[-1:]):
+        by_round = stops.hint("rebalance", "year", "round")
+        with publishing(spark, folder, edition) as path:
+            by_round.write.partitionBy("year", "round").parquet(path)
+    return spark.read.schema(stops.schema).parquet(current_build(spark, folder))
+
+
 def follow_points_table(
     spark: SparkSession, inbox: str, data_dir: str, output: str, trigger: Mapping = CATCH_UP
 ) -> DataFrame:
@@ -331,6 +356,14 @@ def refresh_season_totals(entries: DataFrame, delivery: int, output: str) -> Dat
         key=[*SEASON, "result_id"],
         partition_by=["year"],
     )
+    index = BatchTable(
+        entries.sparkSession,
+        f"{output}/index",
+        "result_id bigint, year int, driver_id bigint, bucket int",
+        key=["result_id"],
+        partition_by=["bucket"],
+        sort_by=["result_id"],
+    )
     merged, latest = totals.batches(), max(stored.batches(), default=delivery)
     if delivery in merged:
         return totals.current().where(F.col("races") > 0)
@@ -345,17 +378,17 @@ def refresh_season_totals(entries: DataFrame, delivery: int, output: str) -> Dat
         .dropDuplicates(["result_id"])
         .withColumn("withdrawn", F.lit(False))
     )
-    resent = _touched_by(entries.select("result_id"), stored.history(delivery), ["result_id"])
+    bucket = F.pmod(F.hash(F.col("result_id").cast("long")), _INDEX_BUCKETS).alias("bucket")
+    ids = entries.select("result_id", bucket)
     withdrawals = (
-        stored.latest(resent)
-        .where(~F.col("withdrawn"))
+        index.latest(_touched_by(ids, index.history(delivery), ["result_id"]))
         .join(delivered, [*SEASON, "result_id"], "left_anti")
-        .withColumn("withdrawn", F.lit(True))
-        .drop("batch")
+        .select(*SEASON, "result_id", F.lit(True).alias("withdrawn"))
     )
-    changes = stored.commit(delivered.unionByName(withdrawals), delivery)
-
+    changes = stored.commit(delivered.unionByName(withdrawals, allowMissingColumns=True), delivery)
     counts = ~F.col("withdrawn")
+    index.commit(changes.where(counts).select("result_id", *SEASON, bucket), delivery)
+
     updated = (
         stored.latest(_touched_by(changes, stored.history(), SEASON))
         .groupBy(*SEASON)
@@ -375,14 +408,17 @@ def refresh_season_totals(entries: DataFrame, delivery: int, output: str) -> Dat
 def _touched_by(batch: DataFrame, history: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of `history` that share their `key` with a row of `batch`.
 
-    Where both have a year or a round, the batch's few values become literal filters, so that the
-    folders and row groups of all others stay unread. The keys are broadcast if their count allows,
-    and then no row that the batch does not touch is shuffled.
+    Where both have a year, a round or a bucket, the batch's few values become literal filters, and
+    so does the range of its keys. The folders and row groups of all others stay unread. The keys
+    are broadcast if their count allows, and then no row that the batch does not touch is shuffled.
     """
-    periods = [name for name in ("year", "round") if name in {*batch.columns} & {*history.columns}]
-    keys = batch.select(*dict.fromkeys([*key, *periods])).distinct()
-    n_keys, *touched = keys.agg(F.count("*"), *map(F.collect_set, periods)).first()
-    for name, values in zip(periods, touched):
+    shared = {*batch.columns} & {*history.columns}
+    layout = [name for name in ("year", "round", "bucket") if name in shared]
+    keys = batch.select(*dict.fromkeys([*key, *layout])).distinct()
+    extent = [F.count("*"), F.min(key[0]), F.max(key[0]), *map(F.collect_set, layout)]
+    n_keys, lowest, highest, *touched = keys.agg(*extent).first()
+    history = history.where(F.col(key[0]).between(lowest, highest))
+    for name, values in zip(layout, touched):
         # Rows of a race that was unknown when they came have no year or round.
         history = history.where(F.col(name).isNull() | F.col(name).isin(values))
     keys = F.broadcast(keys) if n_keys <= BROADCAST_ROWS else keys

@@ -14,7 +14,7 @@ from lapledger.laps import LAPS_LED_SHARE_SQL
 from lapledger.storage import BatchTable
 from tests.archives import awkward_tables, laps, race, write_table
 from tests.comparing import assert_matches_sql, frame_of, rows_of
-from tests.plans import shuffled_rows
+from tests.plans import rows_read, shuffled_rows
 
 PLAIN_SQL = {
     live.ingest_laps: live.INGESTED_LAPS_SQL,
@@ -62,6 +62,14 @@ def counting_shuffled_rows(into):
     return patch.object(BatchTable, "commit", commit)
 
 
+def counting_rows_read(folder, into):
+    def commit(table, rows, batch):
+        into.append(rows_read(rows, folder))
+        return COMMIT(table, rows, batch)
+
+    return patch.object(BatchTable, "commit", commit)
+
+
 @pytest.mark.parametrize("job", PLAIN_SQL)
 def test_a_crash_between_storing_and_saving_progress_changes_nothing(
     feed, awkward_dir, tmp_path, job
@@ -106,6 +114,25 @@ def test_a_batch_shuffles_only_rows_of_the_races_it_touches(feed, archive_of, jo
     assert 0 < max(shuffles) <= 2 * len(latest)
 
 
+def test_a_batch_reads_only_the_stops_of_its_round_as_they_are_now(feed, archive_of):
+    calendar = itertools.product(range(2015, 2025), (1, 2, 3))
+    races = [race(n * 100 + year % 100, year, round=n) for year, n in calendar]
+    stops = [{"race_id": row["race_id"], "lap": 2} for row in races]
+    data = archive_of(races=races, pit_stops=stops)
+
+    def gained_after(*race_ids):
+        rows = [row for n in race_ids for row in laps([5, 4], race_id=n)]
+        table = feed(live.follow_places_moved, data, {"lap_times": rows})
+        return rows_of(table, "race_id", "gained")
+
+    with counting_rows_read("stops", read := []):
+        assert gained_after(120, 320) == [(120, 0), (320, 0)]
+    write_table(f"{data}/pit_stops.parquet", "pit_stops", stops[:1])
+
+    assert read == [2]
+    assert (221, 1) in gained_after(221)
+
+
 def test_ingested_laps_are_laid_out_by_year_beside_the_quarantine(feed, archive_of):
     data, rows = archive_of(), laps([1, 1]) + laps([1], race_id=404)
 
@@ -198,3 +225,16 @@ def test_a_delivery_shuffles_only_entries_of_the_seasons_it_touches(merge):
 
     assert 0 < max(shuffles) <= 4
     assert rows_of(totals.where(F.col("last_delivery") == 3)) == [(2000, 10, 3, 1, 1, 0, 27.0, 3)]
+
+
+def test_a_delivery_reads_a_small_part_of_the_stored_entries(merge, tmp_path):
+    seasons = itertools.product(range(1980, 2020), range(10, 60))
+    merge(2, *((100 + n, year, driver, 5, 1.0) for n, (year, driver) in enumerate(seasons)))
+
+    with counting_rows_read(tmp_path.name, read := []):
+        totals = merge(3, (100, 2019, 10, 1, 25.0), (2_099, 2019, 59, 1, 25.0))
+
+    # Of 2,000 entries: two buckets of the index, and then the two years that are touched.
+    assert 0 < max(read) <= 200
+    touched = totals.where(F.col("last_delivery") == 3)
+    assert rows_of(touched, "year", "driver_id", "races") == [(2019, 10, 2), (2019, 59, 1)]
