@@ -44,6 +44,9 @@ _FOLD = bytes(b if b > 127 or bytes([b]).isalnum() else ord(" ") for b in range(
 # Documents are scored in groups that meet at most about this many postings.
 _POSTINGS_AT_ONCE = 2**20
 
+# A hit is a score and an id.
+_HIT_BYTES = 16
+
 # The heaps of this many tasks are merged first, so that no item's last merge grows large.
 _HEAPS_PER_MERGE = 1_000
 
@@ -90,9 +93,9 @@ def rank_documents(
 ) -> DataFrame:
     """Each item's `k` best documents that score above 0: `item_id`, `rank`, `doc_id` and `score`.
 
-    `items` have an `item_id` and a `text`. They are indexed in blocks of at most `block_bytes` of
-    text plus one item, which bounds the broadcast. Each block reads the corpus, and any size gives
-    the same result.
+    `items` have an `item_id` and a `text`. They are indexed in blocks whose texts and hits take at
+    most `block_bytes` plus one item's, which bounds the broadcast and a task's heaps. Each block
+    reads the corpus, and any size gives the same result.
 
     Equal scores go to the smaller `doc_id`. A null or empty text has no terms, and a long one is
     read whole. Every row of `docs` is a document, a repeated one too; one with a null id counts in
@@ -108,7 +111,8 @@ def rank_documents(
     corpus = docs.select(F.col("doc_id").cast("long").alias("doc_id"), content)
 
     texts = items.select(F.struct("item_id").alias("item"), content).distinct().checkpoint()
-    sizes = texts.groupBy("item").agg(F.sum(F.octet_length("text") + 1).alias("bytes"))
+    item_bytes = F.sum(F.octet_length("text")) + k * _HIT_BYTES
+    sizes = texts.groupBy("item").agg(item_bytes.alias("bytes"))
     laid_out = running_totals(sizes.withColumn("all", F.lit(0)), ["all"], ["item"], end=sizes.bytes)
     places = laid_out.select("item", F.floor((F.col("end") - F.col("bytes")) / block_bytes))
     blocked = texts.join(places.toDF("item", "block"), "item").checkpoint()
