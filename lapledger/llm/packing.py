@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from lapledger.llm.common import prepare_workers
-from lapledger.storage import scratch_folder
+from lapledger.storage import scratch_table
 
 # The tokenizer's file, the id that ends every document, and the tokens in a training sequence.
 TOKENIZER = "byte_bpe_50k.json"
@@ -108,7 +108,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add a `sequence_id` and the `offset` there to rows with a `length` from 1 to `capacity`.
 
     The offsets of a sequence run from 0 without gaps. Sequence ids are distinct but not
-    consecutive. The pieces are stored in the shared folder, and the result is read from there.
+    consecutive. The result is read from a `scratch_table` of the pieces, and lasts as long as that.
 
     Pieces of equal length, repeated rows too, each get one of that length's slots. Existing columns
     of those two names are replaced, and an empty table stays empty.
@@ -117,9 +117,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     numbered = pieces.select(
         F.struct("*").alias("row"), "length", F.monotonically_increasing_id().alias("serial")
     )
-    folder = scratch_folder(spark, "pieces")
-    numbered.write.parquet(folder)
-    stored = spark.read.schema(numbered.schema).parquet(folder)
+    stored = scratch_table(numbered, "pieces")
 
     counts = dict(stored.groupBy("length").count().limit(capacity + 1).collect())
     if not counts.keys() <= set(range(1, capacity + 1)):
