@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.llm import exact_dedup, mixing, near_dedup, packing, quality
+from lapledger.settings import SPARK_CONF
 from lapledger.storage import scratch_folder, temporary_folder
 
 
@@ -77,15 +78,16 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to the documents in `sf_dir`, and return the table that the last one wrote.
 
-    That table goes to `output`, which must not exist yet, or else to the shared folder. The tables
-    of the earlier stages are removed at the end.
+    That table goes to `output`, which must not exist yet, or else to the shared folder. A stage's
+    own scratch tables are removed when it ends, and the tables of the earlier stages at the end.
     """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     with temporary_folder(spark, "corpus") as scratch:
         paths = [f"{scratch}/{name}" for name, _ in STAGES[:-1]]
-        for (_, stage), path in zip(STAGES, [*paths, output or scratch_folder(spark, "packed")]):
-            result = stage(spark, docs, sf_dir)
-            result.write.parquet(path)
+        for (name, stage), path in zip(STAGES, [*paths, output or scratch_folder(spark, "packed")]):
+            with temporary_folder(spark, name):
+                result = stage(spark, docs, sf_dir)
+                result.write.parquet(path)
             docs = spark.read.schema(result.schema).parquet(path)
     return docs
 
@@ -96,7 +98,8 @@ def main() -> None:
     parser.add_argument("corpus", help="the folder with the documents and their labels")
     parser.add_argument("output", help="a new folder for the packed pieces")
     arguments = parser.parse_args()
-    builder = SparkSession.builder.appName("corpus-pipeline").config("spark.ui.enabled", "false")
+    # Among other things, these settings let Spark delete the checkpoints of finished stages.
+    builder = SparkSession.builder.appName("corpus-pipeline").config(map=SPARK_CONF)
     run(builder.getOrCreate(), arguments.corpus, arguments.output)
 
 
