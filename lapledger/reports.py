@@ -11,12 +11,13 @@ from __future__ import annotations
 import datetime
 import logging
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -137,7 +138,9 @@ def build_report(
         files = {"indented": f"{folder}/report.json", "compact": f"{folder}/report.min.json"}
         _join_into_file(for_reading, files["indented"])
         _join_into_file(for_pages, files["compact"])
-    _join_into_file(for_reading, f"{output}/{LATEST_REPORT}")
+    latest = f"{output}/{LATEST_REPORT}"
+    with _staging_beside(spark, latest) as staging:
+        _concatenate(spark, [hadoop_path(spark, files["indented"])[1]], staging, latest)
 
     span = [F.array_min("seasons.year"), F.array_max("seasons.year")]
     figures = outline.select(*span, "career.races", "career.wins", "career.poles").first()
@@ -608,16 +611,32 @@ def _join_into_file(pieces: DataFrame, path: str) -> None:
     and those files are streamed one after another, as `coalesce` promises no order of partitions.
     """
     spark = pieces.sparkSession
+    with _staging_beside(spark, path) as staging:
+        text = pieces.select("text")
+        text.write.option("maxRecordsPerFile", 0).text(staging, compression="none", lineSep=" ")
+        system, pattern = hadoop_path(spark, f"{staging}/part-*")
+        ranges = [status.getPath() for status in system.globStatus(pattern)]
+        ranges.sort(key=lambda file: int(file.getName().split("-")[1]))
+        _concatenate(spark, ranges, staging, path)
+
+
+@contextmanager
+def _staging_beside(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new folder on the file system of `path`, which is removed however the block ends."""
     staging = f"{path.rpartition('/')[0]}/_writing-{uuid.uuid4().hex}"
-    text = pieces.select("text")
-    text.write.option("maxRecordsPerFile", 0).text(staging, compression="none", lineSep=" ")
+    system, location = hadoop_path(spark, staging)
+    try:
+        yield staging
+    finally:
+        system.delete(location, True)
 
+
+def _concatenate(spark: SparkSession, sources: list[JavaObject], staging: str, path: str) -> None:
+    """Stream the files `sources` into one in `staging`, and rename that onto `path`."""
     system, target = hadoop_path(spark, path)
     written = hadoop_path(spark, f"{staging}/whole")[1]
-    listed = system.globStatus(hadoop_path(spark, f"{staging}/part-*")[1])
-    ranges = [status.getPath() for status in listed]
     with closing(system.create(written, False)) as whole:
-        for file in sorted(ranges, key=lambda file: int(file.getName().split("-")[1])):
+        for file in sources:
             with closing(system.open(file)) as stream:
                 stream.transferTo(whole)
     if not system.rename(written, target):
@@ -627,7 +646,6 @@ def _join_into_file(pieces: DataFrame, path: str) -> None:
         overwrite[0] = files.Options.Rename.OVERWRITE
         context = files.FileContext.getFileContext(system.getUri(), system.getConf())
         context.rename(written, target, overwrite)
-    system.delete(hadoop_path(spark, staging)[1], True)
 
 
 # The same results at the default settings in plain DuckDB SQL, which the tests hold the jobs to.
