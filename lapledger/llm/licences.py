@@ -1,7 +1,8 @@
 """Finding licence texts and notices in documents, with built-in Spark operators only.
 
-A notice is a small part of most documents, and may span lines and paragraphs. So a text is cut into
-pieces at every line and sentence end, and every run of consecutive pieces is a passage. A passage
+A notice is a small part of most documents, may span lines and paragraphs, and may be only part of
+a sentence. So a text is cut into pieces at every line and sentence end, before the first two words
+of any template and after its last two. Every run of consecutive pieces is a passage. A passage
 is lower-cased, stripped of punctuation and turned into its set of word bigrams. It matches a
 template if their Dice coefficient, 2 |A ∩ B| / (|A| + |B|), reaches the threshold t. The two then
 share at least t / (2 - t) of either set. That gives three bounds, which spare nearly all
@@ -16,14 +17,24 @@ comparisons and cannot lose a match:
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lapledger.algorithms import computed_once
+
 # The place after the end of a sentence or a line. Splitting there loses no character.
 _BREAK = r"(?<=[.!?]\s|\n)"
 
+_WORD_CHARACTER = r"\p{L}\p{M}\p{N}"
+
+# The tag of a source file may join several licences by AND and OR. This finds the tag with its
+# first one, and then each further one that still has an operator after it.
+_TAG = "SPDX-License-Identifier:"
+_TAG_OPERAND = rf"(?i)((?:{_TAG}|\G(?!\A))[ \t(]*+[\w.+-]++(?: WITH [\w.+-]++)?\)*+) +(?:AND|OR) "
+
 # A long text is worked through in stretches of this many words. Any length gives the same matches.
 _STRETCH = 400
 
@@ -42,41 +53,62 @@ _NOTICE_OPENINGS = (
     "This project is licensed under",
 )
 _NAMES = {
+    "AGPL-1.0": ["the Affero General Public License, version 1"],
     "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
+    "Apache-1.0": ["the Apache License, Version 1.0"],
+    "Apache-1.1": ["the Apache License, Version 1.1"],
     "Apache-2.0": ["the Apache License, Version 2.0", "the Apache 2.0 License"],
     "BSD-2-Clause": ["the BSD 2-Clause License"],
     "BSD-3-Clause": ["the BSD 3-Clause License"],
-    "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": [
-        "CC BY-NC 4.0",
-        "a Creative Commons Attribution-NonCommercial 4.0 International License",
-    ],
-    "CC-BY-NC-ND-4.0": [
-        "CC BY-NC-ND 4.0",
-        "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
-    ],
-    "CC-BY-NC-SA-4.0": [
-        "CC BY-NC-SA 4.0",
-        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
-    ],
-    "CC-BY-ND-4.0": [
-        "CC BY-ND 4.0",
-        "a Creative Commons Attribution-NoDerivatives 4.0 International License",
-    ],
-    "CC-BY-SA-4.0": [
-        "CC BY-SA 4.0",
-        "a Creative Commons Attribution-ShareAlike 4.0 International License",
-    ],
+    "BSD-4-Clause": ["the BSD 4-Clause License"],
     "CC0-1.0": ["CC0 1.0 Universal"],
+    "GPL-1.0": ["the GNU General Public License, version 1"],
     "GPL-2.0": ["the GNU General Public License, version 2"],
     "GPL-3.0": ["the GNU General Public License, version 3"],
     "ISC": ["the ISC License"],
+    "LGPL-2.0": [
+        "the GNU Lesser General Public License, version 2",
+        "the GNU Library General Public License, version 2",
+    ],
     "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
     "MIT": ["the MIT License"],
+    "MIT-0": ["the MIT-0 License", "the MIT No Attribution License"],
+    "MPL-1.0": ["the Mozilla Public License, version 1.0"],
+    "MPL-1.1": ["the Mozilla Public License, version 1.1"],
     "MPL-2.0": ["the Mozilla Public License, version 2.0"],
 }
 
+# The six Creative Commons licences, and the scope that each version has in its name.
+_COMMONS_TERMS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+_COMMONS_VERSIONS = {
+    "1.0": "Generic",
+    "2.0": "Generic",
+    "2.5": "Generic",
+    "3.0": "Unported",
+    "4.0": "International",
+}
+_NAMES |= {
+    f"CC-{code}-{version}": [
+        f"CC {code} {version}",
+        f"a Creative Commons {terms} {version} {scope} License".replace(
+            "NoDerivatives", "NoDerivatives" if version == "4.0" else "NoDerivs"
+        ),
+    ]
+    for code, terms in _COMMONS_TERMS.items()
+    for version, scope in _COMMONS_VERSIONS.items()
+}
+
+# Licences that are known only by their tag. The first two would else pass for their namesakes.
+_TAGGED_ONLY = ("BSD-2-Clause-Patent", "BSD-3-Clause-Clear", "Unlicense")
+
 # The first paragraph of the file header that the GNU licences prescribe.
 _GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the
 terms of the GNU {} Public License as published by the Free Software Foundation, either version {}
@@ -145,16 +177,19 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
         for name in names
         for opening in _NOTICE_OPENINGS
     ),
-    *((licence, f"SPDX-License-Identifier: {licence}") for licence in (*_NAMES, "Unlicense")),
+    *((licence, f"{_TAG} {licence}") for licence in (*_NAMES, *_TAGGED_ONLY)),
     ("AGPL-3.0", _GNU_HEADER.format("Affero General", "3")),
     ("Apache-2.0", _APACHE_GRANT),
     ("Apache-2.0", f"{_APACHE_GRANT}\n\n{_APACHE_TERMS}"),
     ("BSD-2-Clause", f"{_BSD_CONDITIONS}\n\n{_BSD_DISCLAIMER}"),
     ("BSD-3-Clause", f"{_BSD_CONDITIONS}\n{_BSD_THIRD_CONDITION}\n\n{_BSD_DISCLAIMER}"),
     ("BSD-3-Clause", _BSD_THIRD_CONDITION),
+    ("GPL-1.0", _GNU_HEADER.format("General", "1")),
     ("GPL-2.0", _GNU_HEADER.format("General", "2")),
     ("GPL-3.0", _GNU_HEADER.format("General", "3")),
     ("ISC", _ISC_GRANT),
+    ("LGPL-2.0", _GNU_HEADER.format("Lesser General", "2")),
+    ("LGPL-2.0", _GNU_HEADER.format("Library General", "2")),
     ("LGPL-2.1", _GNU_HEADER.format("Lesser General", "2.1")),
     ("LGPL-3.0", _GNU_HEADER.format("Lesser General", "3")),
     ("MIT", _MIT_GRANT),
@@ -180,9 +215,11 @@ def scan_licences(
     to the licence that sorts first. Rows with the same id, or with none, count as one document,
     and other columns are left behind. A long text is scanned whole, and an empty table has no rows.
     """
+    lexicon = _lexicon(docs.sparkSession, templates, threshold)
     closeness = F.when(F.col("dice").isNotNull(), F.struct(-F.col("dice"), "licence"))
     return (
-        licence_matches(docs, templates, threshold)
+        _closest_spans(_anchored_texts(docs, lexicon), lexicon)
+        .select("source.doc_id", "licence", "dice")
         .unionByName(docs.select("doc_id"), allowMissingColumns=True)
         .groupBy("doc_id")
         .agg(
@@ -200,124 +237,222 @@ def licence_matches(
 
     A fragment of one licence's notice often resembles another licence, so a passage that lies
     mostly within closer matches does not count again. `templates` are pairs of a licence and a
-    wording of two words or more. They are broadcast, and only matching passages are shuffled.
+    wording of two words or more. A tag that names several licences is quoted as one tag for each.
+    To quote them, the texts are read again, and those with an anchor are shuffled.
     """
+    lexicon = _lexicon(docs.sparkSession, templates, threshold)
+    texts = _anchored_texts(docs, lexicon)
+    spans = _closest_spans(texts, lexicon)
+    # A text's matches hardly overlap, so their list is never much longer than the text itself.
+    found = spans.groupBy("source").agg(
+        F.collect_list(F.struct("start", "stop", "licence", "dice")).alias("matches")
+    )
+    spelled = F.regexp_extract_all("text", F.lit(f"[{_WORD_CHARACTER}]+[^{_WORD_CHARACTER}]*"), 0)
+
+    def quoted(match: Column) -> Column:
+        leading = F.transform(
+            F.sequence(match.start, match.stop - 2), lambda place: F.col("spelled")[place]
+        )
+        last = F.regexp_substr(F.col("spelled")[match.stop - 1], F.lit(r"\S+"))
+        passage = F.concat(F.array_join(leading, ""), last)
+        return match.dropFields("start", "stop").withField("passage", passage)
+
+    return (
+        texts.join(found, "source")
+        .withColumn("spelled", computed_once(spelled))
+        .select("source.doc_id", F.inline(F.transform("matches", quoted)))
+        .select("doc_id", "passage", "licence", "dice")
+        .distinct()
+    )
+
+
+@dataclass
+class _Lexicon:
+    """The `known` templates, their bigrams by role, and the most bigrams that a match can have."""
+
+    known: DataFrame
+    threshold: float
+    least_share: float
+    vocabulary: set[str] = field(default_factory=set)
+    anchors: set[str] = field(default_factory=set)
+    openings: set[str] = field(default_factory=set)
+    closings: set[str] = field(default_factory=set)
+    longest: int = 0
+
+
+def _lexicon(
+    spark: SparkSession, templates: Sequence[tuple[str, str]], threshold: float
+) -> _Lexicon:
     if not templates or not 0 < threshold <= 1:
         raise ValueError("a scan needs a template, and a threshold above 0 and at most 1")
     least_share = threshold / (2 - threshold) - _SLACK
     # As one literal, the templates reach the executors without a Python worker.
     pairs = F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
     known = (
-        docs.sparkSession.range(1, numPartitions=1)
+        spark.range(1, numPartitions=1)
         .select(F.explode(pairs).alias("pair"))
         .select(F.col("pair")[0].alias("licence"), _words(F.col("pair")[1]).alias("words"))
         .where(F.size("words") > 1)
-        .select("licence", F.array_distinct(_bigrams(F.col("words"))).alias("template"))
+        .select("licence", _bigrams(F.col("words")).alias("wording"))
+        .withColumn("template", F.array_distinct("wording"))
         .withColumn("fewest", F.ceil(F.size("template") * least_share))
         .withColumn("most", F.floor(F.size("template") / least_share))
     )
+    lexicon = _Lexicon(known.drop("wording"), threshold, least_share)
+    for _, wording, template, fewest, most in known.collect():
+        lexicon.vocabulary.update(template)
+        lexicon.anchors.update(sorted(template, key=len)[fewest - 1 :])
+        lexicon.openings.add(wording[0])
+        lexicon.closings.add(wording[-1])
+        lexicon.longest = max(lexicon.longest, most)
+    return lexicon
+
 
-    anchors, vocabulary, longest = set(), set(), 0
-    for _, template, fewest, most in known.collect():
-        anchors.update(sorted(template, key=len)[fewest - 1 :])
-        vocabulary.update(template)
-        longest = max(longest, most)
-    stretches = _anchored_stretches(docs, sorted(anchors), longest)
-    passages = _likely_passages(stretches, sorted(vocabulary), longest, least_share)
+def _closest_spans(texts: DataFrame, lexicon: _Lexicon) -> DataFrame:
+    """The matches that count in each `source` text, from word `start` to `stop`.
 
+    The templates are broadcast, and only the places of matching passages are shuffled.
+    """
+    passages = _likely_passages(_anchored_stretches(texts, lexicon), lexicon)
     # A size class is a power of two. Listing each template under its few makes the join a lookup.
     size_classes = F.sequence(F.floor(F.log2("fewest")), F.floor(F.log2("most")))
-    by_size = known.withColumn("size_class", F.explode(size_classes))
+    by_size = lexicon.known.withColumn("size_class", F.explode(size_classes))
     shared = F.size(F.array_intersect("bigrams", "template"))
     matches = (
         passages.withColumn("size_class", F.floor(F.log2(F.size("bigrams"))))
         .join(F.broadcast(by_size), "size_class")
         .where(F.size("bigrams").between(F.col("fewest"), F.col("most")))
         .withColumn("dice", 2 * shared / (F.size("bigrams") + F.size("template")))
-        .where(F.col("dice") >= threshold)
+        .where(F.col("dice") >= lexicon.threshold)
     )
+    return _not_covered(matches)
 
-    def keep_unless_covered(kept: Column, match: Column) -> Column:
-        def add_overlap(total: Column, other: Column) -> Column:
-            overlap = F.least(match.stop, other.stop) - F.greatest(match.start, other.start)
-            return total + F.greatest(overlap, F.lit(0))
 
-        covered = 2 * F.aggregate(kept, F.lit(0), add_overlap) > match.stop - match.start
-        return F.when(covered, kept).otherwise(F.concat(kept, F.array(match)))
+def _not_covered(matches: DataFrame) -> DataFrame:
+    """The `matches` that are the closest on at least half of their words.
 
-    # The closest match goes first, then the licence that sorts first, then the longer passage.
-    order = F.struct(-F.col("dice"), "licence", F.col("start") - F.col("stop")).alias("order")
-    match = F.struct(order, "start", "stop", "passage", "licence", "dice")
+    A longer passage wins a tie, and then the licence that sorts first. Of one licence's matches
+    with the same start or the same end only the closest takes part, so that a notice does not claim
+    its neighbour's words. No text's matches are ever gathered in one place.
+    """
+    span, length = ["source", "start", "stop", "licence"], F.col("stop") - F.col("start")
+    order = F.struct(-F.col("dice"), -length, "licence", "start")
+    from_start, to_stop = (
+        F.row_number().over(Window.partitionBy("source", "licence", end).orderBy(order))
+        for end in ("start", "stop")
+    )
     return (
-        matches.groupBy("doc_id", "digest")
-        .agg(F.sort_array(F.collect_set(match)).alias("ranked"))
-        .withColumn("kept", F.aggregate("ranked", F.slice("ranked", 1, 0), keep_unless_covered))
-        .select("doc_id", F.inline("kept"))
-        .select("doc_id", "passage", "licence", "dice")
-        .distinct()
+        matches.groupBy(*span)
+        .agg(F.max("dice").alias("dice"))
+        .withColumn("outdone", F.greatest(from_start, to_stop) > 1)
+        .where(~F.col("outdone"))
+        .withColumn("word", F.explode(F.sequence("start", F.col("stop") - 1)))
+        .groupBy("source", "word")
+        .agg(F.min_by(F.struct(*span, "dice"), order).alias("closest"))
+        .select("closest.*")
+        .groupBy(*span, "dice")
+        .count()
+        .where(2 * F.col("count") >= length)
+        .drop("count")
     )
 
 
-def _anchored_stretches(docs: DataFrame, anchors: list[str], longest: int) -> DataFrame:
-    """The stretches of text from which a passage of up to `longest` bigrams may reach an anchor.
+def _anchored_texts(docs: DataFrame, lexicon: _Lexicon) -> DataFrame:
+    """Each `text` that holds an anchor, with one tag per licence, and its `bigrams`.
 
-    `starts` are the places, counted in words, where a piece begins in the stretch. `steps` hold its
-    bigrams, each with its place and the `pieces` of its two words. They go on past the stretch with
-    the first occurrences of more than `longest` bigrams, so no repetition cuts a passage short.
+    Its `source` tells it from other texts under the same id.
     """
-    bigrams, piece_of, offset = F.col("bigrams"), F.col("piece_of"), F.col("offset")
-    numbers = F.transform("pieces", lambda piece, n: F.array_repeat(n, F.size(_words(piece))))
-    # Exploding a single value keeps Spark from copying its expression into every later use.
-    texts = (
-        docs.select("doc_id", "text", F.explode(F.array(_words(F.col("text")))).alias("words"))
+    text = F.col("text")
+    untangled = F.when(text.contains(_TAG), F.regexp_replace(text, _TAG_OPERAND, f"$1\n{_TAG} "))
+    source = F.struct("doc_id", F.xxhash64(text).alias("digest"))
+    return (
+        docs.select("doc_id", untangled.otherwise(text).alias("text"))
+        .withColumn("words", computed_once(_words(text)))
         .where(F.size("words") > 1)
-        .withColumn("bigrams", F.explode(F.array(_bigrams(F.col("words")))))
-        .where(F.exists(bigrams, lambda bigram: bigram.isin(anchors)))
-        .withColumn("digest", F.sha2("text", 256))
-        .withColumn("pieces", F.split("text", _BREAK))
-        .withColumn("piece_of", F.explode(F.array(F.flatten(numbers))))
+        .withColumn("bigrams", computed_once(_bigrams(F.col("words"))))
+        .where(F.exists("bigrams", lambda bigram: _among(bigram, lexicon.anchors)))
+        .select(source.alias("source"), "text", "bigrams")
     )
 
-    def step_at(place: Column) -> Column:
-        return F.struct(
-            bigrams[place].alias("bigram"),
-            place.alias("place"),
-            (piece_of[place] - piece_of[offset]).alias("first_piece"),
-            (piece_of[place + 1] - piece_of[offset]).alias("last_piece"),
+
+def _anchored_stretches(texts: DataFrame, lexicon: _Lexicon) -> DataFrame:
+    """The stretches of `texts` from which a passage may reach an anchor.
+
+    `starts` are the places, counted in words, where a piece begins in the stretch. `steps` hold its
+    bigrams, each with its place and the `piece` of its second word. They go on past the stretch
+    with the first occurrences of more bigrams than a match can have, so no repetition cuts a
+    passage short. In prose the next stretch has enough of them, and elsewhere the outlook doubles
+    until it has. A stretch leaves its text behind, so the work grows in step with a text's length.
+    """
+    bigrams, sentence_of, cuts = F.col("bigrams"), F.col("sentence_of"), F.col("cuts")
+    sentences = F.transform(
+        F.split("text", _BREAK), lambda sentence, n: F.array_repeat(n, F.size(_words(sentence)))
+    )
+
+    def starts_piece(place: Column) -> Column:
+        return (
+            ~F.get(sentence_of, place).eqNullSafe(F.get(sentence_of, place - 1))
+            | _among(F.get(bigrams, place), lexicon.openings)
+            | _among(F.get(bigrams, place - 2), lexicon.closings)
         )
 
-    within = F.sequence(offset, F.least(offset + _STRETCH, F.size(bigrams)) - 1)
-    beyond = F.transform(
-        F.slice(F.array_distinct("rest"), 1, longest + 1),
-        lambda bigram: offset + _STRETCH + F.array_position("rest", bigram).cast("int") - 1,
+    def places_from(offset: Column) -> Column:
+        return F.sequence(offset, F.least(offset + _STRETCH, F.size(bigrams)) - 1)
+
+    def firsts_among(places: Column) -> Column:
+        spelled = F.transform(places, lambda place: bigrams[place])
+        return _let(spelled, lambda seen: _firsts(seen, lexicon.longest + 1, places))
+
+    def look_further(outlooks: Column, doublings: Column) -> Column:
+        def extended(own: Column, n: Column) -> Column:
+            onward = F.get(outlooks, n + F.pow(2, doublings).cast("int"))
+            enough = (F.size(own) > lexicon.longest) | onward.isNull()
+            return F.when(enough, own).otherwise(_let(F.concat(own, onward), firsts_among))
+
+        return F.transform(outlooks, extended)
+
+    def stretch_at(offset: Column, n: Column) -> Column:
+        def step_at(place: Column) -> Column:
+            piece = F.col("piece_of")[place + 1].alias("piece")
+            return F.struct(bigrams[place].alias("bigram"), place.alias("place"), piece)
+
+        starts = F.filter(places_from(offset), lambda place: F.col("piece_of")[place] == place)
+        places = F.concat(places_from(offset), F.coalesce(F.get("outlooks", n + 1), F.array()))
+        steps = F.transform(places, step_at)
+        anchored = F.exists(places, lambda place: _among(bigrams[place], lexicon.anchors))
+        stretch = F.struct(offset.alias("offset"), starts.alias("starts"), steps.alias("steps"))
+        return F.when(anchored, stretch)
+
+    # A piece goes by the place of its first word. The last cut is the end of the text.
+    pieces = F.transform(
+        F.slice(cuts, 2, F.size(cuts)), lambda end, n: F.array_repeat(cuts[n], end - cuts[n])
+    )
+    offsets = F.sequence(F.lit(0), F.size(bigrams) - 1, F.lit(_STRETCH))
+    own_firsts = F.transform(F.transform(offsets, places_from), firsts_among)
+    outlooks = F.reduce(
+        F.sequence(F.lit(0), F.log2(F.size(offsets)).cast("int")), own_firsts, look_further
     )
-    starts = F.filter(within, lambda place: ~piece_of[place].eqNullSafe(F.get(piece_of, place - 1)))
-    pieces = F.slice("pieces", piece_of[offset] + 1, F.element_at("steps", -1).last_piece + 1)
     return (
-        texts.withColumn(
-            "offset", F.explode(F.sequence(F.lit(0), F.size(bigrams) - 1, F.lit(_STRETCH)))
-        )
-        .withColumn("rest", F.slice(bigrams, offset + _STRETCH + 1, F.size(bigrams)))
-        .withColumn("steps", F.explode(F.array(F.transform(F.concat(within, beyond), step_at))))
-        .where(F.exists("steps", lambda step: step.bigram.isin(anchors)))
-        .withColumns({"starts": starts, "pieces": pieces})
-        .select("doc_id", "digest", "offset", "starts", "steps", "pieces")
+        texts.withColumn("sentence_of", computed_once(F.flatten(sentences)))
+        .withColumn("places", F.sequence(F.lit(0), F.size(sentence_of)))
+        .withColumn("cuts", computed_once(F.filter("places", starts_piece)))
+        .withColumn("piece_of", computed_once(F.flatten(pieces)))
+        .withColumn("outlooks", computed_once(outlooks))
+        .select("source", F.inline(F.array_compact(F.transform(offsets, stretch_at))))
     )
 
 
-def _likely_passages(
-    stretches: DataFrame, vocabulary: list[str], longest: int, least_share: float
-) -> DataFrame:
-    """Each `passage` within the bounds, with its distinct `bigrams`, from word `start` to `stop`.
+def _likely_passages(stretches: DataFrame, lexicon: _Lexicon) -> DataFrame:
+    """Each passage within the bounds, with its distinct `bigrams`, from word `start` to `stop`.
 
     Taken in the order of their first occurrence, the bigrams of a passage are a prefix of all those
     from its start on. A piece that adds no bigram to a passage makes no new one.
     """
     skipped, firsts, size = F.col("start") - F.col("offset"), F.col("firsts"), F.col("size")
     onward = F.slice("steps.bigram", skipped + 1, F.size("steps"))
-    fresh = F.slice(F.array_distinct("onward"), 1, longest + 1)
-    familiar = F.size(F.filter("bigrams", lambda bigram: bigram.isin(vocabulary)))
-    most = F.least(F.floor(familiar / least_share), F.lit(longest)).cast("int")
+    fresh = F.slice(F.array_distinct("onward"), 1, lexicon.longest + 1)
+    familiar = F.size(F.filter("bigrams", lambda bigram: _among(bigram, lexicon.vocabulary)))
+    most = F.least(F.floor(familiar / lexicon.least_share), F.lit(lexicon.longest)).cast("int")
     # One bigram more than a passage can hold shows whether the one before it is its piece's last.
     first_steps = F.transform(
         F.slice("bigrams", 1, F.col("most") + 1),
@@ -325,30 +460,41 @@ def _likely_passages(
     )
     sizes = F.filter(
         F.sequence(F.lit(1), F.least("most", F.size(firsts))),
-        lambda n: ~firsts[n - 1].last_piece.eqNullSafe(F.get(firsts, n).last_piece),
+        lambda n: ~firsts[n - 1].piece.eqNullSafe(F.get(firsts, n).piece),
     )
-    first, last = firsts[0], firsts[size - 1]
-    pieces = F.slice("pieces", first.first_piece + 1, last.last_piece - first.first_piece + 1)
     return (
         stretches.withColumn("start", F.explode("starts"))
         .withColumn("onward", onward)
-        .withColumn("bigrams", F.explode(F.array(fresh)))
-        .withColumn("most", F.explode(F.array(most)))
+        .withColumn("bigrams", computed_once(fresh))
+        .withColumn("most", computed_once(most))
         .where(F.col("most") > 0)
-        .withColumn("firsts", F.explode(F.array(first_steps)))
+        .withColumn("firsts", computed_once(first_steps))
         .withColumn("size", F.explode(sizes))
-        .withColumn("bigrams", F.explode(F.array(F.slice("firsts.bigram", 1, size))))
-        .where(familiar >= size * least_share)
-        .withColumn("stop", last.place + 2)
-        .withColumn("passage", F.btrim(F.array_join(pieces, ""), F.lit(" \t\r\n")))
-        .select("doc_id", "digest", "start", "stop", "passage", "bigrams")
+        .withColumn("bigrams", computed_once(F.slice("firsts.bigram", 1, size)))
+        .where(familiar >= size * lexicon.least_share)
+        .select("source", "start", (firsts[size - 1].place + 2).alias("stop"), "bigrams")
     )
 
 
+def _firsts(values: Column, most: int, places: Column) -> Column:
+    """The `places` at which the first `most` distinct `values` first occur."""
+    fresh = F.slice(F.array_distinct(values), 1, most)
+    return F.transform(fresh, lambda value: places[F.array_position(values, value) - 1])
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """What `use` makes of `value`, which is worked out once however often it is read."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _among(bigram: Column, bigrams: Collection[str]) -> Column:
+    return bigram.isin(sorted(bigrams))
+
+
 def _words(text: Column) -> Column:
     """The runs of letters and digits in `text`, lower-cased and with one spelling of "license"."""
     spelled_alike = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
-    return F.regexp_extract_all(spelled_alike, F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.regexp_extract_all(spelled_alike, F.lit(f"[{_WORD_CHARACTER}]+"), 0)
 
 
 def _bigrams(words: Column) -> Column:
