@@ -1,8 +1,9 @@
 """Jobs that prepare a text corpus for training a language model.
 
-Each module starts with a job that reads its table from a folder and reports on every row. The
+Most modules start with a job that reads its table from a folder and reports on every row. The
 operators below it take DataFrames with conventional column names: `doc_id`, `text`, `lang` and
-`source` for documents, `url` for pages, and `vec_id` and `embedding` for vectors.
+`source` for documents, `page_id`, `url` and `html` for pages, `item_id` and `text` for benchmark
+items, and `vec_id` and `embedding` for vectors.
 
 Unless an operator says otherwise, it treats odd input alike:
 

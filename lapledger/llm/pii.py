@@ -193,7 +193,9 @@ def find_personal_data(docs: DataFrame, model: PiiModel) -> DataFrame:
 def redact(docs: DataFrame, model: PiiModel) -> DataFrame:
     """`docs` with each span of `find_personal_data` replaced in `text` by a tag such as `[EMAIL]`.
 
-    Spans that touch or overlap become one tag. A null text stays null.
+    Touching or overlapping spans are one tag. A null text stays null, and a long one is read whole.
+    Repeated rows, and rows with a null or repeated id, all stay and are each redacted by their own
+    text. Other columns pass through whatever their names, and an empty table stays empty.
     """
 
     @F.udf("string", useArrow=True)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from lapledger.llm.packing import TOKENIZER
-from tests.llm.corpora import ODD_ROWS, documents
+from tests.llm.corpora import ODD_ROWS, documents, write_corpus
 
 
 @pytest.fixture(scope="session")
@@ -29,3 +31,20 @@ def tokenizer_file() -> str:
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR does not name the folder of the tokenizers")
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+
+@pytest.fixture(scope="session")
+def corpus_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A small generated corpus with every table that the jobs read."""
+    return write_corpus(spark, tmp_path_factory.mktemp("corpus"))
+
+
+@pytest.fixture
+def any_tokenizer(tmp_path: Path, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Where no tokenizer is named, names one that has a token for each byte and no merges."""
+    if "TOKENIZER_DIR" not in os.environ:
+        alphabet = sorted(pre_tokenizers.ByteLevel.alphabet())
+        tokenizer = Tokenizer(models.BPE({symbol: n for n, symbol in enumerate(alphabet)}, []))
+        tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+        tokenizer.save(str(tmp_path / TOKENIZER))
+        monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))

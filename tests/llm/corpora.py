@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,14 @@ def prose(seed: int, words: int, letters: str = "aeinrst") -> str:
     return " ".join("".join(rng.choices(letters, k=rng.randint(2, 7))) for _ in range(words))
 
 
+def ngram_hash(ngram: str) -> int:
+    """The 32-bit hash from which the models take an n-gram's bucket, character by character."""
+    value = 1
+    for character in ngram:
+        value = (value ^ ord(character)) * 0x9E3779B1 % 2**32
+    return value
+
+
 LONG_TEXT = prose(0, 60_000)
 
 # Nulls in every column, empty, blank and very long texts, repeated rows and repeated ids.
@@ -48,3 +57,31 @@ ODD_ROWS = [
 def documents(spark: SparkSession, rows: Sequence[tuple]) -> DataFrame:
     """A table of documents with the `CLASHING` columns. Short rows are filled up with nulls."""
     return frame_of(spark, DOCUMENTS, rows).withColumns(dict.fromkeys(CLASHING, F.lit("theirs")))
+
+
+def write_corpus(spark: SparkSession, folder: Path) -> str:
+    """Write small tables for all jobs: two languages, with junk, copies, notices and addresses."""
+    rng, docs = random.Random(0), []
+    endings = ["", "", "", ". Released under the MIT License.", " ana@example.test"]
+    for n in range(200):
+        lang, letters = [("xx", "aeinrst"), ("yy", "klmoupb")][n % 2]
+        text = prose(n % 180, 30 + n % 180, letters) + endings[n % 5] if n % 7 else "$$$ " * (n + 9)
+        docs.append((n, text, lang, ["web", "books", "news"][n % 3], len(text)))
+    sites = ["example.org/es", "example.org/fr", "example.com/de", "example.net/en"]
+    page = "<div>A menu that all the pages of the site have</div><article><p>{}</article>"
+    tables = {
+        "documents": (DOCUMENTS, docs),
+        "labels": ("doc_id bigint, quality int", [(n, int(n % 7 > 0)) for n in range(200)]),
+        "benchmark": ("item_id bigint, text string", [(n, prose(n, 9)) for n in range(5)]),
+        "pages": (
+            "page_id bigint, url string, html string",
+            [(n, f"http://{sites[n % 4]}/{n}", page.format(text)) for n, text, *_ in docs[:60]],
+        ),
+        "embeddings": (
+            "vec_id bigint, embedding array<float>",
+            [(n, [rng.gauss(n % 4 == axis, 0.2) for axis in range(8)]) for n in range(300)],
+        ),
+    }
+    for name, (schema, rows) in tables.items():
+        frame_of(spark, schema, rows).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)

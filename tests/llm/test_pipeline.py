@@ -3,27 +3,32 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from lapledger.storage import ensure_checkpoint_dir
 from tests.comparing import frame_of, rows_of
 from tests.llm.corpora import ODD_ROWS, documents
 from tests.llm.test_mixing import reshared_targets, words
 from tests.llm.test_near_dedup import brute_force
 
-pytestmark = pytest.mark.usefixtures("tokenizer_file")
+pytestmark = pytest.mark.usefixtures("any_tokenizer")
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, tmp_path):
-    docs = corpus = spark.read.parquet(f"{sample_dir}/documents.parquet")
-    labels = rows_of(spark.read.parquet(f"{sample_dir}/labels.parquet"), "doc_id", "quality")
+@pytest.mark.parametrize("tables", ["corpus_dir", "sample_dir"])
+def test_each_stage_acts_on_what_the_one_before_kept(spark, request, tmp_path, tables):
+    folder = request.getfixturevalue(tables)
+    docs = corpus = spark.read.parquet(f"{folder}/documents.parquet")
+    labels = rows_of(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id", "quality")
 
     kept = {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == corpus.dtypes
-        stage(spark, docs, sample_dir).write.parquet(f"{tmp_path}/{name}")
+        stage(spark, docs, folder).write.parquet(f"{tmp_path}/{name}")
         docs = spark.read.parquet(f"{tmp_path}/{name}")
         kept[name] = sorted(docs.collect(), key=lambda row: row.doc_id)
 
@@ -87,9 +92,12 @@ def test_every_odd_row_is_packed(spark, odd_docs, unlabelled_dir):
 def test_the_whole_pipeline_takes_odd_and_empty_corpora(spark, tmp_path, rows):
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     frame_of(spark, "doc_id bigint, quality int", []).write.parquet(f"{tmp_path}/labels.parquet")
+    shared = Path(urlparse(ensure_checkpoint_dir(spark)).path)
+    tables_before = set(shared.rglob("*.parquet"))
 
     packed = corpus_pipeline.run(spark, str(tmp_path), output=f"{tmp_path}/packed")
 
+    assert set(shared.rglob("*.parquet")) == tables_before
     sizes = [size for _, size in rows_of(packed.groupBy("sequence_id").agg(F.sum("length")))]
     assert max(sizes, default=0) == (1024 if rows else 0)
     assert packed.where(F.col("doc_id").isin(1, 2, 3, 2**62)).isEmpty()

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import itertools
+import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lapledger.llm import quality
 from lapledger.llm.common import SparseMatrix, bounded_sample, sigmoid
@@ -107,3 +109,43 @@ def test_a_sample_is_bounded_and_ignores_the_partitioning(spark):
     samples = [rows_of(bounded_sample(spark.range(0, 900, 1, n), 50, "id")) for n in (1, 7)]
 
     assert samples[0] == samples[1] and len(samples[0]) == 50
+
+
+def test_the_jobs_scores_equal_the_sum_over_all_pairs_of_features(spark, corpus_dir):
+    docs = spark.read.parquet(f"{corpus_dir}/documents.parquet")
+    labels = rows_of(spark.read.parquet(f"{corpus_dir}/labels.parquet"))
+    taught = [row for row in labels if zlib.crc32(str(row[0]).encode()) % 5]
+    model = quality.fit_quality_model(docs, frame_of(spark, LABELS, taught), ["n_chars"])
+    machine, expected = model.machine, []
+    buckets = quality._metadata_buckets(docs, ["n_chars"])
+    for _, text, metadata in rows_of(docs.select("doc_id", "text", buckets)):
+        columns, values = model.encode(quality._text_features(text), np.array(metadata))
+        pairs = machine.factors[columns] @ machine.factors[columns].T * np.outer(values, values)
+        margin = machine.bias[0] + values @ machine.weights[columns] + np.triu(pairs, 1).sum()
+        expected.append(1 / (1 + np.exp(-margin)))
+
+    found = rows_of(quality.quality_scores(spark, corpus_dir))
+
+    assert [row[0] for row in found if not row[1]] == [doc_id for doc_id, _ in taught]
+    assert [row[2] for row in found] == pytest.approx(expected, abs=1e-9)
+
+
+def test_held_out_labels_languages_and_sources_change_no_score(spark, corpus_dir, tmp_path):
+    docs = spark.read.parquet(f"{corpus_dir}/documents.parquet")
+    labels = rows_of(spark.read.parquet(f"{corpus_dir}/labels.parquet"))
+    flipped = [(n, good if zlib.crc32(str(n).encode()) % 5 else 1 - good) for n, good in labels]
+    frame_of(spark, LABELS, flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    relabelled = docs.withColumns({"lang": F.lit("qq"), "source": F.col("lang")})
+    relabelled.write.parquet(f"{tmp_path}/documents.parquet")
+
+    altered = quality.quality_scores(spark, str(tmp_path))
+
+    assert rows_of(altered) == rows_of(quality.quality_scores(spark, corpus_dir))
+
+
+def test_a_score_exactly_at_the_threshold_is_kept(spark, no_docs):
+    docs = documents(spark, [(1, "One")])
+    model = quality.fit_quality_model(no_docs, frame_of(spark, LABELS, []))
+
+    assert rows_of(quality.score_quality(docs, model, 0.5), "score", "predicted") == [(0.5, 1)]
+    assert quality.drop_low_quality(docs, model, 0.5).count() == 1

@@ -10,7 +10,7 @@ import pytest
 
 from lapledger.llm import urls
 from tests.comparing import frame_of, rows_of
-from tests.llm.corpora import prose
+from tests.llm.corpora import ngram_hash, prose
 
 PAGES = "page_id bigint, url string, host int, Verdict int, extra string"
 EXAMPLES = "url string, blocked boolean"
@@ -92,3 +92,19 @@ def test_the_job_follows_the_rules_and_else_the_model(spark, sample_dir):
     for page_id, *found, score in verdicts:
         *parts, verdict = by_hand(pages[page_id])
         assert found == [*parts, verdict or ("block" if score > 0.5 else "allow")]
+
+
+def test_the_jobs_scores_equal_a_sum_over_each_urls_ngrams(spark, corpus_dir):
+    pages = rows_of(spark.read.parquet(f"{corpus_dir}/pages.parquet"), "page_id", "url")
+    ruled = [(url, verdict == "block") for _, url in pages if (verdict := by_hand(url)[3])]
+    model, expected = urls.fit_url_model(frame_of(spark, EXAMPLES, ruled)), []
+    for _, url in pages:
+        margin = model.bias[0]
+        for part, weights in zip(by_hand(url), np.split(model.weights, 2)):
+            ngrams = [part[at : at + n] for n in (3, 4, 5) for at in range(len(part) - n + 1)]
+            margin += sum(weights[ngram_hash(g) >> 16] for g in ngrams) / len(ngrams) ** 0.5
+        expected.append(1 / (1 + np.exp(-margin)))
+
+    found = rows_of(urls.url_verdicts(spark, corpus_dir), "page_id", "block_score")
+
+    assert [score for _, score in found] == pytest.approx(expected, abs=1e-9)
