@@ -6,14 +6,18 @@ clustered, so that its scripts, genres and very short texts can each have a cent
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lapledger.algorithms import lookup, running_totals
 from lapledger.llm.common import (
     CharKind,
     SparseMatrix,
@@ -24,11 +28,12 @@ from lapledger.llm.common import (
     prepare_workers,
     unit,
 )
+from lapledger.storage import ensure_checkpoint_dir
 
 UNDETERMINED = "und"
 
-# Bounds the model: a centroid takes 128 KB. More labels than this suggest a wrong column.
-MAX_LANGUAGES = 500
+# The size class that stands for those in which a language was not seen.
+_ANY_SIZE = -1
 
 _NGRAM_LENGTHS = range(1, 4)
 _BITS = 15
@@ -56,16 +61,24 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Centroids as columns, the language of each, and how far from them its texts lie.
+    """The weight of each n-gram, and a stored table with a row for each of any number of languages.
 
-    Short texts lie further out than long ones, so `reach` is keyed by language and size class.
-    The size class None stands for those that the language was not seen in.
+    A row has the `lang`, its `number` from 1, its `centroids`, and the `reach` within which its
+    texts lie. Short texts lie further out than long ones, so that is a map by size class.
     """
 
     idf: np.ndarray
+    languages: DataFrame
+    count: int
+    per_block: int
+
+
+class _Block(NamedTuple):
+    """The centroids that are broadcast at once, as columns, with each one's language and reach."""
+
     centroids: np.ndarray
-    languages: Sequence[str]
-    reach: dict[tuple[str, int | None], float]
+    languages: list[str]
+    reach: dict[str, dict[int, float]]
 
 
 def fit_language_model(
@@ -74,6 +87,7 @@ def fit_language_model(
     sample_rows: int = 1_000,
     outliers: float = 0.01,
     seed: int = 0,
+    block_centroids: int = 512,
 ) -> LanguageModel:
     """Learn up to `centroids` centroids for each `lang` from `text`.
 
@@ -81,61 +95,65 @@ def fit_language_model(
     each. Document frequencies and rejection distances come from all labelled documents; the
     distances are set so that a share of `outliers` of them would be rejected.
 
+    Texts are compared with `block_centroids` at a time, of 128 KB each, which bounds the broadcast.
     Rows with a null `lang` or without a letter teach nothing. Repeated rows count each time.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     prepare_workers(docs.sparkSession)
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
+        "doc_id",
         "lang",
         F.make_valid_utf8("text").alias("text"),
         (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / 2**53).alias("draw"),
     )
-    languages = (
+    sizes = (
         labelled.groupBy("lang")
         .agg(F.count("*").alias("docs"), F.min("draw").alias("first_draw"))
-        .limit(MAX_LANGUAGES + 1)
-        .collect()
+        .checkpoint()
     )
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} distinct values")
-    if not languages:
-        return LanguageModel(np.ones(_BUCKETS, np.float32), np.zeros((_BUCKETS, 0)), [], {})
-    idf = _inverse_frequencies(labelled, sum(row.docs for row in languages))
+    count, total = sizes.agg(F.count("*"), F.zeroifnull(F.sum("docs"))).first()
+    idf = _inverse_frequencies(labelled, total)
 
     @F.arrow_udf("buckets array<int>, weights array<float>")
     def vectorise(texts: pa.Array) -> pa.Array:
         columns = zip(*(_vector(text.as_py(), idf) for text in texts))
         return pa.StructArray.from_arrays(list(map(pa.array, columns)), ["buckets", "weights"])
 
-    # Each language is thinned to about twice its sample before anything is shuffled.
-    last_draw = F.map_from_arrays(
-        F.lit([row.lang for row in languages]),
-        F.lit([row.first_draw + 2 * sample_rows / row.docs for row in languages]),
-    )
+    # Each language is thinned to about twice its sample before its texts are gathered.
     found = (
-        labelled.where(F.col("draw") <= last_draw[F.col("lang")])
+        lookup(labelled, sizes, ["lang"], spread=F.col("draw"))
+        .where(F.col("draw") <= F.col("first_draw") + 2 * sample_rows / F.col("docs"))
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
         .where(F.col("place") <= sample_rows)
         .withColumn("vector", vectorise("text"))
         .select("lang", "place", "vector.*")
         .groupBy("lang")
-        .applyInArrow(lambda rows: _cluster(rows, centroids), "lang string, centroid array<float>")
-        .toArrow()
-        .sort_by("lang")
+        .applyInArrow(
+            lambda rows: _cluster(rows, centroids), "lang string, centroids array<array<float>>"
+        )
     )
-    columns = np.array([cell.values for cell in found["centroid"]], np.float32).T.copy()
-    model = LanguageModel(idf, columns, found["lang"].to_pylist(), {})
+    numbers = running_totals(
+        sizes.select("lang", F.lit(0).alias("all")), ["all"], ["lang"], number=F.lit(1)
+    )
+    languages = found.join(numbers.select("lang", "number").hint("merge"), "lang").checkpoint()
+    no_reach = F.lit(None).cast("map<bigint, double>")
+    per_block = max(block_centroids // centroids, 1)
+    model = LanguageModel(idf, languages.withColumn("reach", no_reach), count, per_block)
 
     # Rounded up to thousandths, the distances of any number of texts fit an exact percentile.
     thousandths = F.floor((1 - F.col("score")) * 1000) + 1
+    by_size = F.struct(F.coalesce("size_class", F.lit(_ANY_SIZE)), "reach")
     reach = (
-        labelled.select("lang", _nearest_centroid(model).alias("match"))
-        .select("lang", "match.*")
+        _nearest_centroids(labelled, model)
+        .select("row.lang", "match.*")
         .withColumn("distance", F.when(F.col("nearest") == F.col("lang"), thousandths))
         .groupingSets([["lang", "size_class"], ["lang"]], "lang", "size_class")
         .agg((F.percentile("distance", 1 - outliers) / 1000).alias("reach"))
         .where(F.col("reach").isNotNull())
+        .groupBy("lang")
+        .agg(F.map_from_entries(F.collect_list(by_size)).alias("reach"))
     )
-    return replace(model, reach={(row.lang, row.size_class): row.reach for row in reach.collect()})
+    return replace(model, languages=languages.join(reach, "lang", "left").checkpoint())
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -146,32 +164,79 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     is every text if the model knows no language. Ties go to the language that sorts first.
 
     A long text is read whole, and repeated rows get the same answer. Existing columns of those
-    three names are replaced, and an empty table stays empty. Nothing is shuffled.
+    three names are replaced, and an empty table stays empty. Nothing is shuffled if the model is
+    one block. A larger one reads the texts once per block, and joins the best answers to the rows.
     """
     prepare_workers(docs.sparkSession)
-    match = _nearest_centroid(model)
-    return docs.withColumns({name: match[name] for name in ("nearest", "score", "language")})
-
-
-def _nearest_centroid(model: LanguageModel) -> Column:
-    """The columns of `identify_languages` and the `size_class` of the text, as one struct."""
-
-    def match(text: str) -> dict[str, object]:
-        buckets, weights = _vector(text, model.idf)
+    row = F.col("row")
+    for name in ("nearest", "score", "language"):
+        row = row.withField(name, F.col("match")[name])
+    return _nearest_centroids(docs, model).select(row.alias("row")).select("row.*")
+
+
+def _nearest_centroids(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each `row` of `docs` with its best `match` in all blocks of the model."""
+    rows = docs.select(F.struct("*").alias("row"))
+    text = F.make_valid_utf8(F.coalesce("row.text", F.lit("")))
+    matches = [
+        _nearest_in_block(text, model, first).alias("match")
+        for first in range(1, max(model.count, 1) + 1, model.per_block)
+    ]
+    if len(matches) == 1:
+        return rows.select("row", *matches)
+
+    # With the id in the key, the copies of one text do not meet in one task.
+    keyed = rows.withColumn("key", F.struct(F.sha2(text, 256), "row.doc_id"))
+    best = (
+        reduce(DataFrame.union, (keyed.select("key", match) for match in matches))
+        .groupBy("key")
+        .agg(F.min_by("match", F.struct(-F.col("match.score"), "match.nearest")).alias("match"))
+    )
+    return keyed.join(best, "key").drop("key")
+
+
+def _nearest_in_block(text: Column, model: LanguageModel, first: int) -> Column:
+    """The columns of `identify_languages` and the text's `size_class`, for one block."""
+    rows = model.languages.where(F.col("number").between(first, first + model.per_block - 1))
+    table = rows.toArrow().sort_by("number")
+    owners = table["lang"].take(pc.list_parent_indices(table["centroids"])).to_pylist()
+    columns = pc.list_flatten(table["centroids"], recursive=True).to_numpy().reshape(-1, _BUCKETS).T
+    reach = {
+        lang: dict(by_size or ())
+        for lang, by_size in zip(table["lang"].to_pylist(), table["reach"].to_pylist())
+    }
+    shared = rows.sparkSession.sparkContext.broadcast(_Block(columns.copy(), owners, reach))
+    idf = model.idf
+
+    def match(text: str, block: _Block) -> dict[str, object]:
+        buckets, weights = _vector(text, idf)
         size_class = len(buckets).bit_length()
         nearest, score, language = UNDETERMINED, 0.0, UNDETERMINED
-        if len(buckets) and model.languages:
-            cosines = weights @ model.centroids.take(buckets, axis=0)
-            nearest, score = model.languages[cosines.argmax()], min(float(cosines.max()), 1.0)
-            reach = model.reach.get((nearest, size_class), model.reach.get((nearest, None), 1.0))
-            language = nearest if 1 - score <= reach else UNDETERMINED
+        if len(buckets) and block.languages:
+            best, score = _closest(weights, block.centroids.take(buckets, axis=0))
+            nearest = block.languages[best]
+            by_size = block.reach[nearest]
+            if 1 - score <= by_size.get(size_class, by_size.get(_ANY_SIZE, 1.0)):
+                language = nearest
         return {"nearest": nearest, "score": score, "language": language, "size_class": size_class}
 
     @F.arrow_udf("nearest string, score double, language string, size_class bigint")
     def nearest_centroid(texts: pa.Array) -> pa.Array:
-        return pa.array([match(text.as_py()) for text in texts])
+        return pa.array([match(text.as_py(), shared.value) for text in texts])
 
-    return nearest_centroid(F.make_valid_utf8(F.coalesce("text", F.lit(""))))
+    return nearest_centroid(text)
+
+
+def _closest(weights: np.ndarray, centroids: np.ndarray) -> tuple[int, float]:
+    """The first of the columns of `centroids` with the largest cosine, and that cosine.
+
+    A matrix product rounds differently from one column to the next, which would part equal
+    centroids. It only draws up a shortlist, and that is summed in a fixed order.
+    """
+    rough = weights @ centroids
+    shortlist = np.flatnonzero(rough >= rough.max() - 1e-4).tolist()
+    cosines = [float((weights * centroids[:, n]).sum(dtype=np.float64)) for n in shortlist]
+    return shortlist[cosines.index(max(cosines))], min(max(cosines), 1.0)
 
 
 def _inverse_frequencies(docs: DataFrame, total: int) -> np.ndarray:
@@ -206,7 +271,7 @@ def _cluster(sample: pa.Table, k: int) -> pa.Table:
         centroids = unit(x.transposed() @ members, axis=0)
         clusters = (x @ centroids).argmax(axis=1)
     rows = list(centroids.T.astype(np.float32))
-    return pa.table({"lang": sample["lang"][: len(rows)], "centroid": rows})
+    return pa.table({"lang": sample["lang"][:1], "centroids": [rows]})
 
 
 def _vector(text: str, idf: np.ndarray) -> SparseRow:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
+import zlib
+
 import numpy as np
 import pytest
 
 from lapledger.llm import language
-from tests.comparing import rows_of
-from tests.llm.corpora import ODD_ROWS, documents, prose
+from tests.comparing import assert_same_rows, rows_of
+from tests.llm.corpora import ODD_ROWS, documents, ngram_hash, prose
 
 # Two made-up languages, of which the first is written in two scripts.
 ALPHABETS = [("xx", "aeinrst"), ("xx", "аеинрст"), ("yy", "klmoupb")]
@@ -71,3 +74,64 @@ def test_a_model_of_nothing_knows_no_language(odd_docs, no_docs):
 
     assert set(rows_of(language.identify_languages(odd_docs, model), "nearest")) == {("und",)}
     assert rows_of(language.identify_languages(no_docs, model)) == []
+
+
+def dense_counts(texts):
+    """A row per text with the count of every bucket, its n-grams hashed one by one."""
+    counts = np.zeros((len(texts), 2**15))
+    for row, text in zip(counts, texts):
+        letters = "\0".join(["", *re.findall(r"[^\W\d_]+", text.lower()), ""])
+        for length in (1, 2, 3):
+            for start in range(len(letters) - length + 1):
+                row[ngram_hash(letters[start : start + length]) >> 17] += 1
+    return counts
+
+
+def test_predictions_equal_dense_cosines_and_a_tie_goes_to_the_first_language(spark):
+    taught = [(prose(n, 30, letters), lang) for n in range(4) for lang, letters in ALPHABETS]
+    taught += [(prose(9, 30, "cdfgh"), lang) for lang in ("zz", "tt")]
+    texts = [prose(20, 9, letters) + "! 7" for letters in ("aEin", "klmа", "cdfgh")]
+    frequencies = (dense_counts([text for text, _ in taught]) > 0).sum(axis=0)
+    idf = 1 + np.log((1 + len(taught)) / (1 + frequencies))
+
+    def vectors(texts):
+        counts = dense_counts(texts)
+        weights = (1 + np.log(np.maximum(counts, 1))) * (counts > 0) * idf
+        return weights / np.linalg.norm(weights, axis=1, keepdims=True)
+
+    langs = sorted({lang for _, lang in taught})
+    sums = np.array([vectors([t for t, of in taught if of == lang]).sum(axis=0) for lang in langs])
+    cosines = (vectors(texts) @ sums.T / np.linalg.norm(sums, axis=1)).round(9)
+
+    rows = [(n, *pair) for n, pair in enumerate(taught)]
+    found = identified(spark, language.fit_language_model(documents(spark, rows), 1), texts)
+
+    assert [row[0] for row in found] == [langs[n] for n in cosines.argmax(axis=1)]
+    assert [row[0] for row in found] == ["xx", "yy", "tt"]
+    assert [row[2] for row in found] == pytest.approx(cosines.max(axis=1), abs=1e-6)
+
+
+def test_hundreds_of_languages_are_scored_in_blocks(spark):
+    rows = [(n, prose(n, 12, "abcdefghijklmnop"), f"l{n:03}") for n in range(600)]
+    rows.append((600, rows[0][1], "zz"))
+
+    model = language.fit_language_model(documents(spark, rows), centroids=2)
+    found = language.identify_languages(documents(spark, rows + ODD_ROWS[:3] * 2), model)
+
+    assert model.count > 2 * model.per_block
+    assert_same_rows(
+        rows_of(found, "doc_id", "nearest"),
+        [*((n, f"l{n % 600:03}") for n in range(601)), *((n, "und") for n in (1, 2, 3) * 2)],
+    )
+
+
+def test_held_out_languages_and_sources_change_no_prediction(spark, corpus_dir, tmp_path):
+    rows = rows_of(spark.read.parquet(f"{corpus_dir}/documents.parquet"))
+    held_out = [zlib.crc32(str(row[0]).encode()) % 4 == 2 for row in rows]
+    altered = [(*row[:2], "qq" if held else row[2], row[2]) for row, held in zip(rows, held_out)]
+    documents(spark, altered).write.parquet(f"{tmp_path}/documents.parquet")
+
+    found = rows_of(language.language_predictions(spark, corpus_dir))
+
+    assert [row[1] for row in found] == held_out
+    assert rows_of(language.language_predictions(spark, str(tmp_path))) == found
