@@ -5,6 +5,10 @@ small network learns to name the part of a vector (Dong, Indyk, Razenshteyn and
 then puts every vector in one partition and sends every query to its most probable ones, where the
 candidates are reranked by their exact score.
 
+A bounded sample can teach only so many partitions. Where more are wanted, each is cut again in the
+same way, by a task of its own and from a sample of its own, for as many levels as it takes. Only
+the top network passes through the driver. The others stay in a table, and vectors are sent to them.
+
 Rows take no part if their `vec_id` is null, or their `embedding` is null, zero or holds a null or
 non-finite component. Rows with the same id count once, with the greatest vector. A vector shorter
 than others is read as padded with zeros. Other columns are left behind.
@@ -12,9 +16,12 @@ than others is read as padded with zeros. Other columns are left behind.
 
 from __future__ import annotations
 
+import io
+import json
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import astuple, dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +36,9 @@ NEIGHBOURS = 20
 QUERY_EVERY = 20
 
 _MATCH_SCHEMA = "query_id bigint, vec_id bigint, score double, part int"
+_ROUTES = "array<struct<cost: double, part: int>>"
 _QUERIES_AT_ONCE = 128
+_ROUTED_AT_ONCE = 4_096
 
 _SPECTRAL_PASSES = 40
 _REFINING_PASSES = 10
@@ -62,18 +71,46 @@ class Router:
         active = np.maximum(inputs @ self.hidden + self.hidden_bias, 0)
         return active, active @ self.output + self.output_bias
 
-    def route(self, embeddings: pa.Array, probes: int) -> np.ndarray:
-        """The `probes` most probable partitions of each vector, best first."""
+    def route(self, embeddings: pa.Array, probes: int) -> tuple[np.ndarray, np.ndarray]:
+        """The costs and numbers of each vector's `probes` most probable partitions, best first.
+
+        A cost is the log of the odds against the best partition. So costs add up over levels and
+        the best child costs what its parent did, which lets each level keep just `probes` routes
+        and still end with the cheapest of all.
+        """
         _, logits = self.forward(_directions(_matrix(embeddings, len(self.hidden))))
-        return np.argsort(-logits, axis=1, kind="stable")[:, :probes].astype(np.int32)
+        parts = np.argsort(-logits, axis=1, kind="stable")[:, :probes]
+        chosen = np.take_along_axis(logits, parts, axis=1)
+        return chosen[:, :1] - chosen, parts
+
+    def to_bytes(self) -> bytes:
+        """The weights, as a cell of a table."""
+        buffer = io.BytesIO()
+        np.savez(buffer, *astuple(self))
+        return buffer.getvalue()
+
+    @classmethod
+    def from_bytes(cls, cell: bytes) -> Router:
+        """The router that `to_bytes` wrote."""
+        return cls(*np.load(io.BytesIO(cell)).values())
+
+
+@dataclass(frozen=True)
+class Level:
+    """A further cut of so many `parents` into `parts`, by a table with a `router` per `part`."""
+
+    routers: DataFrame
+    parents: int
+    parts: int
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """All usable `vectors` with the `part` that the `router` gave each, and the parts' `sizes`."""
+    """All usable `vectors` with their `part`, the routers to it, and the parts' `sizes`."""
 
     vectors: DataFrame
     router: Router
+    levels: Sequence[Level]
     sizes: list[int]
 
 
@@ -84,35 +121,48 @@ def build_index(
     degree: int = 20,
     seed: int = 0,
 ) -> VectorIndex:
-    """Learn `partitions` from at most `sample_rows` of the `vectors`, and index all of them.
+    """Learn exactly so many `partitions` of the `vectors`, and index all of them.
 
-    By default the partitions grow with the square root of the table. `degree` is the number of
-    neighbours per vector in the sample's graph. Each partition needs that many sampled vectors, so
-    a table of many millions should be given a larger sample.
+    By default the partitions grow with the square root of the table. Each router learns from at
+    most `sample_rows` vectors, in whose graph each has `degree` neighbours. It needs that many per
+    partition, so beyond `sample_rows // degree` partitions the index gets further levels. More
+    partitions than the vectors can fill leave some empty.
     """
-    ensure_checkpoint_dir(vectors.sparkSession)
-    prepare_workers(vectors.sparkSession)
+    if min(1 if partitions is None else partitions, sample_rows, degree) < 1:
+        raise ValueError("partitions, sample_rows and degree must be at least 1")
+    spark = vectors.sparkSession
+    ensure_checkpoint_dir(spark)
+    prepare_workers(spark)
     usable = _usable(vectors).checkpoint()
-    rows, width = usable.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    drawn = bounded_sample(usable, sample_rows, "vec_id", F.lit(seed)).toArrow()
-    sample = _matrix(drawn["embedding"], width or 1)
-    partitions = max(min(partitions or math.ceil(rows**0.5 / 4), len(sample) // degree), 1)
-
-    random = np.random.default_rng(seed)
-    router = Router(
-        hidden=random.normal(0, sample.shape[1] ** -0.5, (sample.shape[1], _HIDDEN_UNITS)),
-        hidden_bias=np.zeros(_HIDDEN_UNITS),
-        output=np.zeros((_HIDDEN_UNITS, partitions)),
-        output_bias=np.zeros(partitions),
-    )
-    if partitions > 1:
-        graph = neighbour_graph(vectors.sparkSession, sample, degree)
-        parts = balanced_parts(graph, partitions, random)
-        _train(router, _directions(sample), parts[graph], random)
+    rows, width = usable.agg(F.count("*"), F.greatest(F.max(F.size("embedding")), F.lit(1))).first()
+    partitions = partitions or max(min(math.ceil(rows**0.5 / 4), rows // degree), 1)
+    counts = _parts_per_level(partitions, max(sample_rows // degree, 2))
 
-    indexed = usable.withColumn("part", _routes(router, 1)[0]).checkpoint()
-    counted = dict(indexed.groupBy("part").count().collect())
-    return VectorIndex(indexed, router, [counted.get(part, 0) for part in range(partitions)])
+    drawn = bounded_sample(usable, sample_rows, "vec_id", F.lit(seed)).toArrow()
+    router = _fit_router(_matrix(drawn["embedding"], width), counts[0], degree, [seed], spark)
+    indexed = usable.withColumn("part", _routes(router, 1)[0].part).checkpoint()
+    levels = []
+    for parents, parts in pairwise(counts):
+        samples = _sample_each_part(indexed, parents, sample_rows, F.xxhash64(F.lit([seed, parts])))
+        levels.append(_fit_level(samples, parents, parts, width, degree, seed))
+        here = F.array(F.struct(F.lit(0.0).alias("cost"), "part"))
+        placed = _descend(indexed.withColumn("routes", here), levels[-1], probes=1)
+        indexed = placed.withColumn("part", F.col("routes")[0].part).drop("routes").checkpoint()
+    return VectorIndex(indexed, router, levels, _part_sizes(indexed, partitions))
+
+
+def route_queries(index: VectorIndex, queries: DataFrame, probes: int) -> DataFrame:
+    """Each usable query with the `routes` to its `probes` most probable partitions, best first."""
+    routed = _usable(queries).withColumn("routes", _routes(index.router, probes)).checkpoint()
+    cheapest = F.slice(F.sort_array(F.flatten(F.collect_list("routes"))), 1, probes)
+    for level in index.levels:
+        routed = (
+            _descend(routed, level, probes)
+            .groupBy("vec_id")
+            .agg(F.first("embedding").alias("embedding"), cheapest.alias("routes"))
+            .checkpoint()
+        )
+    return routed
 
 
 def search(
@@ -129,21 +179,11 @@ def search(
     """
     if k < 1 or probes < 1:
         raise ValueError("k and probes must be at least 1")
-    routed = (
-        _usable(queries)
-        .withColumn("parts", _routes(index.router, probes))
-        .checkpoint()
-        .select("vec_id", "embedding", F.explode("parts").alias("part"))
+    routed = route_queries(index, queries, probes).select(
+        "vec_id", "embedding", F.explode("routes.part").alias("part")
     )
-    asked = dict(routed.groupBy("part").count().collect())
-
-    def slices(sizes: list[int]) -> Column:
-        """Into how many slices a row's partition is cut. None is over twice an even share."""
-        most = max(min(tile_rows, 2 * sum(sizes) / len(sizes)), 1)
-        return F.lit([max(math.ceil(size / most), 1) for size in sizes])[F.col("part")]
-
-    shards = slices(index.sizes)
-    blocks = slices([asked.get(part, 0) for part in range(len(index.sizes))])
+    shards = _slices(index.sizes, tile_rows)
+    blocks = _slices(_part_sizes(routed, len(index.sizes)), tile_rows)
     tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tile = ["part", "shard", "block"]
     query_blocks = (
@@ -174,26 +214,26 @@ def recall_curve(
 
     It is measured on at most `sample_rows` of the queries, in one scan of the whole index.
     """
-    sample = bounded_sample(_usable(queries), sample_rows, "vec_id", F.lit("recall")).toArrow()
+    drawn = bounded_sample(_usable(queries), sample_rows, "vec_id", F.lit("recall")).checkpoint()
+    sample, partitions = drawn.toArrow(), len(index.sizes)
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from _rerank(sample, pa.table(batch), k).to_batches()
 
+    routes = route_queries(index, drawn, partitions).select("vec_id", "routes.part")
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     truth = (
         index.vectors.mapInArrow(brute_force, _MATCH_SCHEMA)
         .withColumn("rank", F.row_number().over(nearest_first))
         .where(F.col("rank") <= k)
+        .join(routes.toDF("query_id", "parts").hint("merge"), "query_id")
+        .select((F.array_position("parts", F.col("part")) - 1).alias("found_at"))
         .toArrow()
     )
-    partitions = len(index.sizes)
     if not truth.num_rows:
         return np.ones(partitions)
-    routes = index.router.route(sample["embedding"], partitions)
-    asker = pc.index_in(truth["query_id"], sample["vec_id"]).to_numpy()
-    found_at = (routes[asker] == truth["part"].to_numpy()[:, None]).argmax(axis=1)
-    return np.cumsum(np.bincount(found_at, minlength=partitions)) / len(found_at)
+    return np.cumsum(np.bincount(truth["found_at"], minlength=partitions)) / truth.num_rows
 
 
 def probes_for_recall(index: VectorIndex, queries: DataFrame, k: int, recall: float) -> int:
@@ -206,24 +246,131 @@ def probes_for_recall(index: VectorIndex, queries: DataFrame, k: int, recall: fl
     return int(min(max(for_recall, for_candidates) + 1, len(index.sizes)))
 
 
-def neighbour_graph(spark: SparkSession, sample: np.ndarray, degree: int) -> np.ndarray:
+def _parts_per_level(partitions: int, most_per_router: int) -> list[int]:
+    """The partitions on each of the fewest levels that reach `partitions`, growing evenly."""
+    depth = 1
+    while most_per_router**depth < partitions:
+        depth += 1
+    branches = min(math.ceil(partitions ** (1 / depth)), most_per_router)
+    return [math.ceil(partitions / branches**below) for below in reversed(range(depth))]
+
+
+def _children(part: int, parents: int, parts: int) -> range:
+    """Which of a level's `parts` come from one of its `parents`."""
+    return range(part * parts // parents, (part + 1) * parts // parents)
+
+
+def _sample_each_part(indexed: DataFrame, parts: int, sample_rows: int, seed: Column) -> DataFrame:
+    """At most `sample_rows` vectors per part, thinned to about twice that before the shuffle."""
+    draw = F.shiftrightunsigned(F.xxhash64("vec_id", seed), 11) / 2.0**53
+    return (
+        indexed.where(draw * _of_part(_part_sizes(indexed, parts)) < 2 * sample_rows)
+        .withColumn("place", F.row_number().over(Window.partitionBy("part").orderBy(draw)))
+        .where(F.col("place") <= sample_rows)
+    )
+
+
+def _fit_level(
+    samples: DataFrame, parents: int, parts: int, width: int, degree: int, seed: int
+) -> Level:
+    """Fit the routers of all `parents` side by side, each in the task that holds its sample."""
+
+    def fit(sample: pa.Table) -> pa.Table:
+        part = sample["part"][0].as_py()
+        vectors = _matrix(sample.sort_by("place")["embedding"], width)
+        router = _fit_router(vectors, len(_children(part, parents, parts)), degree, [seed, part])
+        return pa.table({"part": sample["part"][:1], "router": [router.to_bytes()]})
+
+    routers = samples.repartitionById(parents, "part").groupBy("part")
+    return Level(routers.applyInArrow(fit, "part int, router binary").checkpoint(), parents, parts)
+
+
+def _descend(rows: DataFrame, level: Level, probes: int) -> DataFrame:
+    """One row for each of the `routes` of the stored `rows`, with its best routes a level down."""
+    parents, parts = level.parents, level.parts
+
+    def onward(visitors: pa.Table, routers: pa.Table) -> pa.Table:
+        # A part without a vector to learn from has no router, and only its first child is used.
+        costs = children = np.zeros((visitors.num_rows, 1), np.int32)
+        if visitors.num_rows:
+            if routers.num_rows:
+                router = Router.from_bytes(routers["router"][0].as_py())
+                costs, children = router.route(visitors["embedding"], probes)
+            children = children + _children(visitors["part"][0].as_py(), parents, parts).start
+        routes = _route_lists(costs + visitors["cost"].to_numpy()[:, None], children)
+        return visitors.select(["vec_id", "embedding"]).append_column("routes", routes)
+
+    visits = rows.select("vec_id", "embedding", F.inline("routes"))
+    slices = _slices(_part_sizes(visits, parents), _ROUTED_AT_ONCE)
+    copies = level.routers.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    embedding = rows.schema["embedding"].dataType.simpleString()
+    return (
+        visits.withColumn("slice", F.pmod(F.hash("vec_id"), slices))
+        .groupBy("part", "slice")
+        .cogroup(copies.groupBy("part", "slice"))
+        .applyInArrow(onward, f"vec_id bigint, embedding {embedding}, routes {_ROUTES}")
+    )
+
+
+def _part_sizes(rows: DataFrame, parts: int) -> list[int]:
+    counted = dict(rows.groupBy("part").count().collect())
+    return [counted.get(part, 0) for part in range(parts)]
+
+
+def _slices(sizes: list[int], rows: int) -> Column:
+    """Into how many slices a row's part is cut. None is over `rows`, or twice an even share."""
+    most = max(min(rows, 2 * sum(sizes) / len(sizes)), 1)
+    return _of_part([max(math.ceil(size / most), 1) for size in sizes])
+
+
+def _of_part(numbers: list[int]) -> Column:
+    """The one of `numbers` that belongs to a row's `part`. As JSON, they are a single literal."""
+    return F.from_json(F.lit(json.dumps(numbers)), "array<bigint>")[F.col("part")]
+
+
+def _fit_router(
+    sample: np.ndarray, parts: int, degree: int, seed: list[int], spark: SparkSession | None = None
+) -> Router:
+    """Cut the graph of `sample` into `parts` and learn them. `spark` spreads the graph's work."""
+    random = np.random.default_rng(seed)
+    router = Router(
+        hidden=random.normal(0, sample.shape[1] ** -0.5, (sample.shape[1], _HIDDEN_UNITS)),
+        hidden_bias=np.zeros(_HIDDEN_UNITS),
+        output=np.zeros((_HIDDEN_UNITS, parts)),
+        output_bias=np.zeros(parts),
+    )
+    if parts > 1 and len(sample) > 1:
+        graph = neighbour_graph(sample, min(degree, len(sample) - 1), spark)
+        labels = balanced_parts(graph, min(parts, len(sample)), random)
+        _train(router, _directions(sample), labels[graph], random)
+    return router
+
+
+def neighbour_graph(sample: np.ndarray, degree: int, spark: SparkSession | None) -> np.ndarray:
     """For each row of the bounded `sample`, the `degree` others with the largest inner product."""
-    shared = spark.sparkContext.broadcast((sample / np.abs(sample).max()).astype(np.float32))
+    scaled = (sample / np.abs(sample).max()).astype(np.float32)
+    if spark is None:
+        return np.array(_nearest_rows(scaled, np.arange(len(sample)), degree))
+    shared = spark.sparkContext.broadcast(scaled)
 
     @F.arrow_udf("array<bigint>")
     def nearest(rows: pa.Array) -> pa.Array:
-        found = []
-        for block in np.array_split(rows.to_numpy(), len(rows) // _QUERIES_AT_ONCE + 1):
-            scores = shared.value[block] @ shared.value.T
-            scores[np.arange(len(block)), block] = -np.inf
-            found.extend(np.sort(np.argpartition(scores, -degree)[:, -degree:]))
-        return pa.array(found)
+        return pa.array(_nearest_rows(shared.value, rows.to_numpy(), degree))
 
     graph = spark.range(len(sample)).withColumn("neighbours", nearest("id")).toArrow().sort_by("id")
     shared.unpersist()
     return np.asarray(pc.list_flatten(graph["neighbours"])).reshape(-1, degree)
 
 
+def _nearest_rows(sample: np.ndarray, rows: np.ndarray, degree: int) -> list[np.ndarray]:
+    found = []
+    for block in np.array_split(rows, len(rows) // _QUERIES_AT_ONCE + 1):
+        scores = sample[block] @ sample.T
+        scores[np.arange(len(block)), block] = -np.inf
+        found.extend(np.sort(np.argpartition(scores, -degree)[:, -degree:]))
+    return found
+
+
 def balanced_parts(graph: np.ndarray, parts: int, random: np.random.Generator) -> np.ndarray:
     """The part of each node of a `neighbour_graph`, by recursive bisection into equal sizes."""
 
@@ -295,13 +442,19 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 def _routes(router: Router, probes: int) -> Column:
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf(_ROUTES)
     def route(embeddings: pa.Array) -> pa.Array:
-        return pa.array(list(router.route(embeddings, probes)), pa.list_(pa.int32()))
+        return _route_lists(*router.route(embeddings, probes))
 
     return route("embedding")
 
 
+def _route_lists(costs: np.ndarray, parts: np.ndarray) -> pa.Array:
+    fields = [pa.array(costs.ravel()), pa.array(parts.ravel().astype(np.int32))]
+    offsets = np.arange(0, parts.size + 1, parts.shape[1], dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["cost", "part"]))
+
+
 def _rerank(queries: pa.Table, shard: pa.Table, k: int) -> pa.Table:
     """Each query's `k` best rows of `shard`, the smaller id winning a tie.
 

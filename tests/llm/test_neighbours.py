@@ -94,3 +94,37 @@ def test_unusable_and_repeated_vectors_take_no_part(spark, usable):
     found = neighbours.search(index, table, 20, neighbours.probes_for_recall(index, table, 20, 0.9))
 
     assert_same_rows(rows_of(found), brute_force(usable, usable, 20))
+
+
+def test_partitions_outgrow_the_sample_and_ever_fewer_rows_are_compared(spark):
+    shares = []
+    for size, partitions in [(1_000, 8), (6_000, 60)]:
+        rng = np.random.default_rng(size)
+        centres = rng.normal(size=(8, 16))[np.arange(64) % 8] + rng.normal(0, 0.5, (64, 16))
+        points = centres[np.arange(size) % 64] + rng.normal(0, 0.05, (size, 16))
+        points = (points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32)
+        vectors = dict(enumerate(points.tolist()))
+        table = frame_of(spark, VECTORS, list(vectors.items()))
+        queries = table.where(F.col("vec_id") % 37 == 0)
+
+        index = neighbours.build_index(table, partitions, sample_rows=400, degree=20)
+        probes = neighbours.probes_for_recall(index, queries, 10, 0.95)
+        found = rows_of(neighbours.search(index, queries, 10, probes))
+
+        assert (len(index.sizes), sum(index.sizes)) == (partitions, size)
+        assert recall(found, brute_force(vectors, range(0, size, 37), 10)) >= 0.95
+        routes = rows_of(neighbours.route_queries(index, queries, probes), "routes.part")
+        shares.append(np.mean([sum(index.sizes[p] for p in parts) / size for (parts,) in routes]))
+    assert np.count_nonzero(index.sizes) > 400 // 20 and len(index.levels) == 1
+    assert shares[1] < shares[0] / 2
+
+
+def test_more_partitions_than_vectors_on_three_levels_still_find_everything(spark):
+    vectors = dict(enumerate(np.random.default_rng(1).integers(1, 9, (9, 3)).tolist()))
+    table = frame_of(spark, VECTORS, list(vectors.items()))
+
+    index = neighbours.build_index(table, partitions=20, sample_rows=6, degree=2)
+    found = neighbours.search(index, table, k=3, probes=20)
+
+    assert (len(index.levels), len(index.sizes)) == (2, 20)
+    assert_same_rows(rows_of(found), brute_force(vectors, vectors, 3))
