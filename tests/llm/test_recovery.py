@@ -2,10 +2,28 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.classic.dataframe import DataFrame
 
-from lapledger.llm import exact_dedup, mixing, near_dedup, neighbours, packing
+import corpus_pipeline
+from lapledger.llm import (
+    exact_dedup,
+    extraction,
+    language,
+    lexical_search,
+    licences,
+    manifest,
+    mixing,
+    near_dedup,
+    neighbours,
+    packing,
+    pii,
+    quality,
+    urls,
+)
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -17,6 +35,16 @@ def lose_executors(spark):
         environment.blockManager().master().removeRdd(rdd_id, True)
 
 
+def verified_corpus(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return manifest.verify_documents(docs, manifest.build_manifest(docs))
+
+
+def packed_corpus(spark, folder):
+    # Pieces of equal length may swap sequences from one run to the next.
+    return corpus_pipeline.run(spark, folder).drop("sequence_id", "offset")
+
+
 def test_a_loss_makes_spark_run_a_finished_stage_again(spark):
     runs = spark.sparkContext.accumulator(0)
     shuffled = spark.sparkContext.parallelize([1], 1).keyBy(runs.add).groupByKey(1)
@@ -30,29 +58,44 @@ def test_a_loss_makes_spark_run_a_finished_stage_again(spark):
     assert runs.value == 2
 
 
-@pytest.mark.usefixtures("tokenizer_file")
+@pytest.mark.usefixtures("any_tokenizer")
 @pytest.mark.parametrize(
     "job",
     [
+        quality.quality_scores,
         exact_dedup.exact_duplicates,
         near_dedup.near_duplicates,
         mixing.source_mix,
+        language.language_predictions,
+        urls.url_verdicts,
+        pii.personal_data,
+        licences.licence_findings,
         packing.packed_pieces,
         neighbours.embedding_neighbours,
+        verified_corpus,
+        lexical_search.benchmark_hits,
+        extraction.page_texts,
+        packed_corpus,
     ],
 )
-def test_a_job_survives_a_loss_after_each_checkpoint(spark, sample_dir, monkeypatch, job):
-    expected = rows_of(job(spark, sample_dir))
-    checkpoint = DataFrame.checkpoint
+def test_a_job_survives_a_loss_after_each_stored_step(spark, request, monkeypatch, job):
+    tables = "sample_dir" if "TEST_DATA_DIR" in os.environ else "corpus_dir"
+    folder = request.getfixturevalue(tables)
+    expected = rows_of(job(spark, folder))
+
+    def then_lose(store):
+        def stored_then_lost(*args, **kwargs):
+            stored = store(*args, **kwargs)
+            lose_executors(spark)
+            return stored
 
-    def checkpoint_then_lose(frame, *args, **kwargs):
-        stored = checkpoint(frame, *args, **kwargs)
-        lose_executors(spark)
-        return stored
+        return stored_then_lost
 
-    monkeypatch.setattr(DataFrame, "checkpoint", checkpoint_then_lose)
-    result = job(spark, sample_dir)
+    monkeypatch.setattr(DataFrame, "checkpoint", then_lose(DataFrame.checkpoint))
+    monkeypatch.setattr(DataFrameWriter, "parquet", then_lose(DataFrameWriter.parquet))
+    result = job(spark, folder)
 
+    assert expected
     assert_same_rows(rows_of(result), expected)
     lose_executors(spark)
     assert_same_rows(rows_of(result), expected)
