@@ -20,11 +20,12 @@ from __future__ import annotations
 
 import hashlib
 import json
+import logging
 import math
 import uuid
 from collections.abc import Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +46,8 @@ from lapledger.storage import (
     write_text,
 )
 
+_log = logging.getLogger(__name__)
+
 # The archived tables, each with the column that numbers a car's rows.
 NUMBERED_BY = {"lap_times": "lap", "pit_stops": "stop"}
 
@@ -127,6 +130,22 @@ class LapArchive:
         """
         return self._own_table("changes", _LOG)
 
+    def changes_since(self, version: str) -> DataFrame:
+        """The logs of all syncs after an earlier `version` up to this one, each with its `version`.
+
+        A job that remembers the version it last read finds here all the races it must redo.
+        """
+        versions = finished_versions(self.spark, self.folder)
+        if version not in versions:
+            raise FileNotFoundError(f"{self.folder} holds no archive of version {version}")
+        logs = [
+            replace(self, version=later).changes().withColumn("version", F.lit(later))
+            for later in versions
+            if version < later <= self.version
+        ]
+        nothing = self.changes().withColumn("version", F.lit("")).limit(0)
+        return reduce(DataFrame.union, logs, nothing)
+
     def race_summary(self) -> DataFrame:
         """Per stored race its laps, stops and places gained, and what this version changed."""
         laps, stops, race = self.table("lap_times"), self.table("pit_stops"), ["race_id", "year"]
@@ -215,8 +234,7 @@ def sync_archive(
             .agg(F.sum("new_rows").alias("rows"), F.bool_or("differs").alias("differs"))
             .collect()
         )
-        fitting = math.ceil(sum(total.rows for total in totals) / _ROWS_PER_BUCKET)
-        buckets = buckets or old.buckets or min(max(fitting, _FEWEST_BUCKETS), _MOST_BUCKETS)
+        buckets = buckets or _buckets_for(sum(total.rows for total in totals), old)
 
         version = build.rpartition("version=")[2]
         seasons: dict[str, dict[int, str]] = {name: {} for name in NUMBERED_BY}
@@ -333,6 +351,14 @@ def _compare(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def _buckets_for(rows: int, old: LapArchive) -> int:
+    """The buckets that the archive has, or for a new one as many as suit its `rows`."""
+    fitting = min(max(math.ceil(rows / _ROWS_PER_BUCKET), _FEWEST_BUCKETS), _MOST_BUCKETS)
+    if 0 < 4 * old.buckets < fitting:
+        _log.warning("%s has outgrown its buckets; sync it with %d", old.folder, fitting)
+    return old.buckets or fitting
+
+
 def _write_seasons(rows: DataFrame, key: list[str], buckets: int, path: str) -> None:
     """Write the distinct `rows` as one sorted file per year and bucket, with one shuffle."""
     spark, entry = rows.sparkSession, f"lapledger_writing_{uuid.uuid4().hex}"

@@ -61,10 +61,11 @@ def qualifying_gap_intervals(
 def median_intervals(
     rows: DataFrame, group: Sequence[str], value: str, level: float, redraws: int, seed: int = 0
 ) -> DataFrame:
-    """Per `group`, the count `n` and exact `median` of its non-null values, and an interval.
+    """Per `group`, the count `n` and exact `median` of its values, and an interval.
 
-    `low` and `high` enclose the middle `level` of the medians of so many `redraws`. No group is
-    gathered in one task: it is ranked in blocks, and at most two rows per redraw go further.
+    `low` and `high` enclose the middle `level` of the medians of so many `redraws`. Rows with a
+    null group or value are left out. No group is gathered in one task: it is ranked in blocks, and
+    at most two rows per redraw go further.
     """
     ensure_checkpoint_dir(rows.sparkSession)
     values = (

@@ -53,7 +53,8 @@ def salvage_csv(
 
     Columns are found by their header. Unknown ones are ignored, and optional ones may be missing.
     A line is quarantined if it has more fields than the header, or if one that the table requires
-    is not valid. Any other is stored, with its absent and failed fields null.
+    is not valid. Any other is stored, with its absent and failed fields null. Only a line that
+    repeats the header, as where parts were strung together, is neither.
 
     The `stored_rows`, the `quarantined_lines` and the counts replace those of an earlier run
     together or not at all. Nothing is published if a part lacks the header of the others, or if

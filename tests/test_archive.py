@@ -134,6 +134,11 @@ def test_a_stopped_sync_is_not_seen_and_its_rerun_logs_everything(spark, archive
         (4, 2025, 0, 1, 0, 1, 0, 0, True, 0),
     ]
     assert again.seasons == new.seasons and rows_of(again.changes()) == []
+    assert rows_of(again.changes_since(old.version), "race_id", "number", "change", "version") == [
+        (2, 2, "updated", new.version),
+        (2, 3, "deleted", new.version),
+        (4, 1, "inserted", new.version),
+    ]
 
 
 def test_a_moved_race_empties_its_season_and_the_buckets_can_change(spark, archive_of, tmp_path):
