@@ -284,3 +284,13 @@ def test_what_is_too_large_to_read_back_is_still_published(
         reports.driver_reports_export(spark, archive_of(results=[{}]), output=str(tmp_path))
 
     assert len(documents_in(spark, tmp_path)[FOCUS]["timeline"]) == 1
+
+
+def test_a_failed_write_leaves_nothing_beside_the_last_report(spark, tmp_path):
+    (latest := tmp_path / reports.LATEST_REPORT).write_text("{}")
+    pieces = spark.range(1).select(F.raise_error("made-up failure").cast("string").alias("text"))
+
+    with pytest.raises(Exception, match="made-up failure"):
+        reports._join_into_file(pieces, str(latest))
+
+    assert list(tmp_path.iterdir()) == [latest] and latest.read_text() == "{}"

@@ -47,7 +47,8 @@ def state_of(fields, place, bits):
 
 def test_every_line_of_a_split_file_is_accounted_for_in_one_pass(cluster_like, load, output):
     rng = random.Random(4)
-    texts = [*["7", "-3", str(2**31 - 1)] * 8, r"\N", "", "PIT", "1.5", str(2**31), str(2**63), "٣"]
+    odd = [r"\N", "", "PIT", "1.5", str(2**31), str(2**63), "٣"]
+    texts = ["7", "-3", str(2**31 - 1)] * 8 + odd
     lines = [rng.choices(texts, k=rng.choice([1, 2, 3, 4, 5, 5, 5, 5, 6])) for _ in range(600)]
     tally, stored, quarantined = Counter(), [], []
     for fields in lines:
