@@ -2,11 +2,11 @@
 
 A notice is a small part of most documents, may span lines and paragraphs, and may be only part of
 a sentence. So a text is cut into pieces at every line and sentence end, before the first two words
-of any template and after its last two. Every run of consecutive pieces is a passage. A passage
-is lower-cased, stripped of punctuation and turned into its set of word bigrams. It matches a
-template if their Dice coefficient, 2 |A ∩ B| / (|A| + |B|), reaches the threshold t. The two then
-share at least t / (2 - t) of either set. That gives three bounds, which spare nearly all
-comparisons and cannot lose a match:
+of any template and after its last two. Every run of consecutive pieces is a passage. A passage is
+lower-cased, stripped of punctuation and turned into its set of word bigrams. It matches a template
+if their Dice coefficient, 2 |A ∩ B| / (|A| + |B|), reaches the threshold t. The two then share at
+least t / (2 - t) of either set. That gives three bounds, which spare nearly all comparisons and
+cannot lose a match:
 
 - Size. The smaller set must be at least that part of the larger.
 - Vocabulary. At least that part of a passage's bigrams must occur in some template.
