@@ -143,12 +143,17 @@ def split_suspects(docs: DataFrame, false_suspects: float) -> tuple[DataFrame, D
         .mapInArrow(partial(_send, owned), from_arrow_schema(_MESSAGE))
         .checkpoint()
     )
+    # Zipping needs as many notices as rows, so blanks follow a sender's one. Stored, the notices
+    # need no Python worker beside the one that sets the flags.
     notices = (
         messages.repartition(peers, "owner")
         .groupBy("owner")
         .applyInArrow(_answer, messages.schema)
         .repartitionById(partitions.count, "sender")
-        .mapInArrow(partial(_receive, owned), "notice binary")
+        .mapInArrow(partial(_receive, owned), "notice binary, rows bigint")
+        .checkpoint()
+        .withColumn("nth", F.explode(F.sequence(F.lit(1), "rows")))
+        .select(F.when(F.col("nth") == 1, F.col("notice")).alias("notice"))
     )
     is_unique = F.arrow_udf(_flag, "boolean").asNondeterministic()("fingerprint", "notice")
     flagged = partitions.rows_beside(notices).withColumn("unique", is_unique)
@@ -219,7 +224,7 @@ def _answer(messages: pa.Table) -> pa.Table:
 
 
 def _receive(owned: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A notice of a sender's unique fingerprints, then blanks, as zipping needs one per row."""
+    """From the replies to one sender, a notice of its unique fingerprints, and its row count."""
     unique, rows = [], 0
     for reply in (reply for batch in batches for reply in batch.to_pylist()):
         run = golomb_decode(reply["code"]) + reply["owner"] * owned
@@ -227,8 +232,8 @@ def _receive(owned: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         unique.append(run[repeated == 0])
         rows += reply["rows"]
     if rows:
-        yield pa.record_batch({"notice": [np.sort(np.concatenate(unique)).tobytes()]})
-        yield pa.record_batch({"notice": pa.nulls(rows - 1, pa.binary())})
+        notice = np.sort(np.concatenate(unique)).tobytes()
+        yield pa.record_batch({"notice": [notice], "rows": [rows]})
 
 
 def _flag(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:

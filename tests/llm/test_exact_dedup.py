@@ -96,8 +96,8 @@ def test_python_sees_no_text_and_a_later_filter_loses_no_row(spark):
     with stored_frames() as stored:
         cleared, suspects = exact_dedup.split_suspects(docs, false_suspects=1e-9)
 
-    steps = "".join(map(physical_plan, [*stored, cleared])).splitlines()
-    in_python = [step for step in steps if "Arrow" in step]
-    assert len(in_python) == 2 and not re.search("text#|row#", "".join(in_python))
+    in_python = re.findall(r"(\w*Arrow\w*) (.*)", "".join(map(physical_plan, [*stored, cleared])))
+    assert dict(in_python).keys() == {"MapInArrow", "FlatMapGroupsInArrow", "ArrowEvalPython"}
+    assert not any(re.search("text|row[#.,)]", arguments) for _, arguments in in_python)
     assert rows_of(cleared.where(F.col("id").isin(5, 150, 250)), "id") == [(150,), (250,)]
     assert suspects.count() == 20
