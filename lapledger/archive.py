@@ -1,4 +1,4 @@
-"""A stored archive of laps and pit stops, kept in step with full downloads of the two tables.
+"""A stored archive of laps and pit stops, kept in step with downloads of the two tables.
 
 The raw tables are in no order, so every job on them reads all seasons and shuffles the laps. The
 archive pays for that once. Each season has a folder of its own, so a job reads only the years it
@@ -28,7 +28,8 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger import schemas
@@ -61,6 +62,10 @@ _DIGESTS = "table_name string, race_id bigint, year int, rows bigint, digest big
 _LOG = "table_name string, race_id bigint, driver_id bigint, number int, year int, change string"
 
 
+class ConflictError(RuntimeError):
+    """Another writer has changed the archive meanwhile. Running again builds on its version."""
+
+
 @dataclass(frozen=True)
 class LapArchive:
     """One `version` of the archive in `folder`.
@@ -170,6 +175,29 @@ class LapArchive:
             .select(*race, "laps", "stops", "pit_ms", *CHANGES, "season_changed", "gained")
         )
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of seasons that neither this version nor any later one reads.
+
+        They were replaced, or left by a sync that stopped. A retention policy may expire them once
+        no reader has an earlier version open. Logs, and the work of a running sync, are not listed.
+        """
+        system, home = hadoop_path(self.spark, self.folder)
+
+        def inside(folder: JavaObject, prefix: str) -> list[JavaObject]:
+            paths = (status.getPath() for status in system.listStatus(folder))
+            return [path for path in paths if path.getName().startswith(prefix)]
+
+        number = f"version={self.version}".partition("_")[0]
+        written = {
+            f"{self.folder}/{build.getName()}/{table.getName()}/{season.getName()}"
+            for build in inside(home, "version=")
+            if build.getName().partition("_")[0] <= number
+            for table in inside(build, "table=")
+            for season in inside(table, "year=")
+        }
+        used = (self._folders(name, years) for name, years in self.seasons.items())
+        return sorted(written.difference(*used))
+
     def close(self) -> None:
         """Take this version's tables out of Spark's catalog. Their files stay."""
         for name in NUMBERED_BY:
@@ -208,67 +236,53 @@ def sync_archive(
 ) -> LapArchive:
     """Bring the archive in `output` to a full download, and return the new version.
 
-    The archive holds the distinct rows of known races. The download is first reduced to one digest
-    per table and race, and those are compared with the stored ones. Only a season in which one
-    differs is written again, and only such races are compared row by row for the log. So a season
-    that has not changed is neither read nor touched, and syncing the same download twice logs
-    nothing. A race whose rows differ has the same 64-bit digest once in 2^64 times.
+    The archive holds the distinct rows of known races. The download is first reduced, where it is
+    read, to one digest per table and race. Only the races whose digests differ from the stored ones
+    are compared row by row, and only a season in which that finds a change is written again. So
+    syncing the same download twice reads it once, shuffles none of its rows and logs nothing. A
+    race whose rows differ has the same 64-bit digest about once in 2^63 times.
 
     The first sync chooses the number of buckets by the size of the download. Giving another number
-    later writes all seasons again.
+    later writes all seasons again. If another writer finishes first, this one raises
+    `ConflictError` and publishes nothing. That is checked just before publishing, without a lock.
     """
     spark, output = races.sparkSession, _in_full(races.sparkSession, output)
-    download = {"lap_times": lap_times, "pit_stops": pit_stops}
-    calendar = races.select("race_id", "year")
     old = LapArchive(spark, output, None, 0, {name: {} for name in NUMBERED_BY})
     if finished_versions(spark, output):
         old = LapArchive.open(spark, output)
+    return _next_version(old, _typed(lap_times, pit_stops), races, buckets, keep_others=False)
 
-    with publishing(spark, output, "sync") as build, temporary_folder(spark, "sync"):
-        _race_digests(download, calendar).write.parquet(f"{build}/digests")
-        digests = spark.read.schema(_DIGESTS).parquet(f"{build}/digests")
-        compared = scratch_table(_compare(old._own_table("digests", _DIGESTS), digests), "races")
-        # One row per table and year, however large the archive.
-        totals = (
-            compared.groupBy("table_name", "year")
-            .agg(F.sum("new_rows").alias("rows"), F.bool_or("differs").alias("differs"))
-            .collect()
-        )
-        buckets = buckets or _buckets_for(sum(total.rows for total in totals), old)
 
-        version = build.rpartition("version=")[2]
-        seasons: dict[str, dict[int, str]] = {name: {} for name in NUMBERED_BY}
-        for name, year, rows, differs in totals:
-            if rows:
-                stays = buckets == old.buckets and not differs
-                seasons[name][year] = old.seasons[name][year] if stays else version
-        new = LapArchive(spark, output, version, buckets, seasons)
-
-        def replace_seasons(name: str) -> DataFrame:
-            if years := [year for year, holder in seasons[name].items() if holder == version]:
-                renewed = calendar.where(F.col("year").isin(years))
-                rows = download[name].select(*COLUMNS[name]).join(renewed, "race_id")
-                _write_seasons(rows, _key(name), buckets, f"{build}/table={name}")
-            changed = [total.year for total in totals if total.differs and total.table_name == name]
-            touched = compared.where(F.col("differs") & (F.col("table_name") == name))
-            return _changed_keys(name, old, new, changed, touched.select("race_id"))
-
-        with ThreadPoolExecutor(len(NUMBERED_BY)) as pool:
-            logs = list(pool.map(replace_seasons, NUMBERED_BY))
-        reduce(DataFrame.union, logs).write.parquet(f"{build}/changes")
-        contents = {"buckets": buckets, "seasons": seasons}
-        write_text(spark, f"{build}/contents.json", json.dumps(contents, indent=1, sort_keys=True))
-    return new
+def amend_archive(
+    lap_times: DataFrame,
+    pit_stops: DataFrame,
+    races: DataFrame,
+    output: str,
+    buckets: int | None = None,
+) -> LapArchive:
+    """Like `sync_archive`, for a delivery that covers only `races`, such as the last weekend's.
+
+    The delivered rows replace all that is stored of those races, in whichever season, so a race
+    without rows is withdrawn. All other races stay as they are, and rows delivered for them are
+    ignored. No laps or stops are read but the delivery's and those of the seasons that it touches.
+    """
+    old = LapArchive.open(races.sparkSession, output)
+    return _next_version(old, _typed(lap_times, pit_stops), races, buckets, keep_others=True)
+
+
+def read_download(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The laps, stops and races in `data_dir`, as `sync_archive` and `amend_archive` take them."""
+    return [
+        spark.read.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+        for name in (*NUMBERED_BY, "races")
+    ]
 
 
 def sync_from(
     spark: SparkSession, data_dir: str, output: str, buckets: int | None = None
 ) -> LapArchive:
     """`sync_archive` with the tables in `data_dir` as the download."""
-    lap_times = spark.read.schema(schemas.LAP_TIMES).parquet(f"{data_dir}/lap_times.parquet")
-    pit_stops = spark.read.schema(schemas.PIT_STOPS).parquet(f"{data_dir}/pit_stops.parquet")
-    races = spark.read.schema(schemas.RACES).parquet(f"{data_dir}/races.parquet")
-    return sync_archive(lap_times, pit_stops, races, output, buckets)
+    return sync_archive(*read_download(spark, data_dir), output, buckets)
 
 
 def archived_lap_extract(
@@ -302,8 +316,13 @@ def archived_places_moved(
 
 def total_places_moved(archive: LapArchive, settings: Settings = DEFAULTS) -> DataFrame:
     """The places each driver gained and lost on track per season. Only the totals are shuffled."""
+    return sum_places_moved(*map(archive.table, NUMBERED_BY), settings)
+
+
+def sum_places_moved(laps: DataFrame, stops: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """`total_places_moved` over any seasons of the archive's two tables."""
     recent = F.col("year") >= settings.start_year
-    steps = lap_steps(*(archive.table(name).where(recent) for name in NUMBERED_BY))
+    steps = lap_steps(laps.where(recent), stops.where(recent))
     totals = season_lap_totals(steps).where(F.col("raced"))
     return totals.select(*SEASON, "gained", "lost", "starts")
 
@@ -318,39 +337,119 @@ def _key(name: str) -> list[str]:
     return [*CAR, NUMBERED_BY[name]]
 
 
+def _typed(*tables: DataFrame) -> dict[str, DataFrame]:
+    """The laps and stops in the archive's own types, on which digests and buckets depend."""
+    return {
+        name: rows.select(*(F.col(column).cast(kind) for column, kind in COLUMNS[name].items()))
+        for name, rows in zip(NUMBERED_BY, tables)
+    }
+
+
+def _next_version(
+    old: LapArchive,
+    download: Mapping[str, DataFrame],
+    races: DataFrame,
+    buckets: int | None,
+    keep_others: bool,
+) -> LapArchive:
+    """Publish the `download` of `races` as the version after `old`, with or without its others."""
+    spark, calendar = old.spark, races.select("race_id", F.col("year").cast("int"))
+
+    def with_others(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+        others = stored.join(calendar, "race_id", "left_anti")
+        return delivered.unionByName(others) if keep_others else delivered
+
+    with publishing(spark, old.folder, "sync") as build:
+        stored = old._own_table("digests", _DIGESTS)
+        with_others(_race_digests(download, calendar), stored).write.parquet(f"{build}/digests")
+        digests = spark.read.schema(_DIGESTS).parquet(f"{build}/digests")
+        # One row per table and year, however large the archive.
+        sizes = digests.groupBy("table_name", "year").agg(F.sum("rows")).collect()
+        buckets = buckets or _buckets_for(sum(rows for _, _, rows in sizes), old)
+        version = build.rpartition("version=")[2]
+
+        with temporary_folder(spark, "sync"):
+            revisions = _revisions(old, download, _differing(stored, digests))
+            revised = _years_by_table(revisions)
+            seasons: dict[str, dict[int, str]] = {name: {} for name in NUMBERED_BY}
+            for name, year, _ in sizes:
+                stays = buckets == old.buckets and year not in revised[name]
+                seasons[name][year] = old.seasons[name].get(year, version) if stays else version
+            new = LapArchive(spark, old.folder, version, buckets, seasons)
+
+            def replace_seasons(name: str) -> DataFrame:
+                if years := [year for year, holder in seasons[name].items() if holder == version]:
+                    rows = download[name].join(calendar.where(F.col("year").isin(years)), "race_id")
+                    rows = with_others(rows, old._files(name, years))
+                    _write_seasons(rows, _key(name), buckets, f"{build}/table={name}")
+                # All of a new season is inserted, so nothing needs to be shuffled and compared.
+                added = new._files(name, seasons[name].keys() - old.seasons[name].keys())
+                return _as_log(name, added, F.lit("inserted"))
+
+            with ThreadPoolExecutor(len(NUMBERED_BY)) as pool:
+                logs = list(pool.map(replace_seasons, NUMBERED_BY))
+            reduce(DataFrame.union, logs, revisions).write.parquet(f"{build}/changes")
+
+        contents = {"buckets": buckets, "seasons": seasons}
+        write_text(spark, f"{build}/contents.json", json.dumps(contents, indent=1, sort_keys=True))
+        if (latest := max(finished_versions(spark, old.folder), default=None)) != old.version:
+            raise ConflictError(f"{old.folder} has moved on to version {latest}; run this again")
+    return new
+
+
 def _race_digests(download: Mapping[str, DataFrame], calendar: DataFrame) -> DataFrame:
-    """Per table and known race, the number of distinct rows and a hash of them in any order."""
+    """Per table and known race, the number of rows and a hash of them in any order.
+
+    Copies count, so that a task can add up its own rows and send on just one per race.
+    """
     digests = []
     for name, rows in download.items():
-        values = [F.col(column).cast(kind) for column, kind in COLUMNS[name].items()]
         # The hash skips nulls, so it is also told where they are.
-        row_hash = F.xxhash64(*values, *(value.isNull() for value in values))
+        row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+        digest = F.xxhash64(F.sum(row_hash.cast("decimal(28, 0)")))
         digests.append(
-            rows.select("race_id", row_hash.alias("row_hash"))
-            .distinct()
-            .groupBy("race_id")
-            .agg(F.count("*").alias("rows"), F.bit_xor("row_hash").alias("digest"))
+            rows.groupBy("race_id")
+            .agg(F.count("*").alias("rows"), digest.alias("digest"))
             .withColumn("table_name", F.lit(name))
         )
     known = reduce(DataFrame.union, digests).join(calendar, "race_id")
     return known.select("table_name", "race_id", "year", "rows", "digest")
 
 
-def _compare(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Per table, race and year of either set of digests: its `new_rows`, and if it `differs`."""
+def _differing(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each table, race and year in which two sets of digests differ, and if it was `delivered`."""
     race = ["table_name", "race_id", "year"]
     was, now = (side.select(*race, F.struct("rows", "digest")) for side in (old, new))
     return (
         was.toDF(*race, "was")
         .join(now.toDF(*race, "now"), race, "full")
-        .select(
-            *race,
-            F.zeroifnull("now.rows").alias("new_rows"),
-            (~F.col("was").eqNullSafe(F.col("now"))).alias("differs"),
-        )
+        .where(~F.col("was").eqNullSafe(F.col("now")))
+        .select(*race, F.col("now").isNotNull().alias("delivered"))
     )
 
 
+def _revisions(old: LapArchive, download: Mapping[str, DataFrame], races: DataFrame) -> DataFrame:
+    """The log of the seasons that `old` holds, from the rows of the differing `races` alone."""
+    nothing = old.spark.read.schema(_LOG).parquet()
+    if not old.version:
+        return nothing
+    # Stored, the races have a known size, and while they are few the download is not shuffled.
+    races, logs = scratch_table(races, "races"), []
+    for name, years in _years_by_table(races).items():
+        if years := years & old.seasons[name].keys():
+            own = races.where((F.col("table_name") == name) & F.col("year").isin(years))
+            was = old._files(name, years).join(own, ["race_id", "year"], "left_semi")
+            now = download[name].join(own.where("delivered").select("race_id", "year"), "race_id")
+            logs.append(_changed_keys(name, was, now.distinct()))
+    return scratch_table(reduce(DataFrame.union, logs), "revisions") if logs else nothing
+
+
+def _years_by_table(rows: DataFrame) -> dict[str, set[int]]:
+    # One row per table and year, however large the archive.
+    seasons = rows.select("table_name", "year").distinct().collect()
+    return {name: {year for table, year in seasons if table == name} for name in NUMBERED_BY}
+
+
 def _buckets_for(rows: int, old: LapArchive) -> int:
     """The buckets that the archive has, or for a new one as many as suit its `rows`."""
     fitting = min(max(math.ceil(rows / _ROWS_PER_BUCKET), _FEWEST_BUCKETS), _MOST_BUCKETS)
@@ -376,33 +475,23 @@ def _write_seasons(rows: DataFrame, key: list[str], buckets: int, path: str) ->
         spark.sql(f"DROP TABLE IF EXISTS {entry}")
 
 
-def _changed_keys(
-    name: str, old: LapArchive, new: LapArchive, years: list[int], races: DataFrame
-) -> DataFrame:
-    """The log of one table, from the rows of the `races` that differ in those `years`."""
+def _changed_keys(name: str, old: DataFrame, new: DataFrame) -> DataFrame:
+    """The log that leads from the `old` to the `new` rows of one table."""
     key = [*_key(name), "year"]
     values = F.struct(*(column for column in COLUMNS[name] if column not in key))
-    if old.seasons[name].keys().isdisjoint(years):
-        # All is new, as on the first sync, so nothing needs to be shuffled and compared.
-        changed = new._files(name, years).withColumn("change", F.lit("inserted"))
-    else:
-        was, now = (
-            side._files(name, years).join(races, "race_id", "left_semi").select(*key, values)
-            for side in (old, new)
-        )
-        change = (
-            F.when(F.col("was").isNull(), "inserted")
-            .when(F.col("now").isNull(), "deleted")
-            .otherwise("updated")
-        )
-        changed = (
-            was.toDF(*key, "was")
-            .join(now.toDF(*key, "now"), key, "full")
-            .where(~F.col("was").eqNullSafe(F.col("now")))
-            .withColumn("change", change)
-        )
-    number = F.col(NUMBERED_BY[name]).alias("number")
-    return changed.select(F.lit(name).alias("table_name"), *CAR, number, "year", "change")
+    was, now = old.select(*key, values.alias("was")), new.select(*key, values.alias("now"))
+    change = (
+        F.when(F.col("was").isNull(), "inserted")
+        .when(F.col("now").isNull(), "deleted")
+        .otherwise("updated")
+    )
+    changed = was.join(now, key, "full").where(~F.col("was").eqNullSafe(F.col("now")))
+    return _as_log(name, changed, change)
+
+
+def _as_log(name: str, rows: DataFrame, change: Column) -> DataFrame:
+    table, number = F.lit(name).alias("table_name"), F.col(NUMBERED_BY[name]).alias("number")
+    return rows.select(table, *CAR, number, "year", change.alias("change"))
 
 
 # The same results at the default settings in plain DuckDB SQL, which the tests hold the jobs to.

@@ -38,6 +38,7 @@ from lapledger import (
 from lapledger.loading import SourceError, load_archive, read_csv_table
 from lapledger.salvage import salvage_csv
 from lapledger.schemas import TABLES
+from lapledger.season_views import refresh_places_moved
 from lapledger.settings import SPARK_CONF, Settings
 from lapledger.storage import current_build, finished_versions, publishing
 
@@ -116,7 +117,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         if result is not None:
             # Results lead with their keys or their rank.
             result.orderBy(*result.columns[:3]).show(args.rows)
-    except (SourceError, AnalysisException) as error:
+    except (SourceError, archive.ConflictError, AnalysisException) as error:
         print(error, file=sys.stderr)
         return 1
     return 0
@@ -159,10 +160,13 @@ def _salvage(spark: SparkSession, args: argparse.Namespace, _: Settings) -> Data
     return salvage_csv(spark, args.file, args.table, args.output, args.max_quarantined)
 
 
-def _sync(spark: SparkSession, args: argparse.Namespace, _: Settings) -> DataFrame:
+def _sync(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
     """Bring a stored archive of laps and pit stops to a download, and print what changed."""
-    log = archive.sync_from(spark, args.data, args.output, args.buckets).changes()
-    return log.groupBy("year", "table_name", "change").count()
+    update = archive.amend_archive if args.amend else archive.sync_archive
+    stored = update(*archive.read_download(spark, args.data), args.output, args.buckets)
+    if args.places_moved:
+        refresh_places_moved(stored, args.places_moved, settings)
+    return stored.changes().groupBy("year", "table_name", "change").count()
 
 
 def _run(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
@@ -219,6 +223,8 @@ def _parser() -> argparse.ArgumentParser:
     )
     sync = command("sync", _sync, "data", "output")
     sync.add_argument("--buckets", type=int, help="files per season; by default it fits the size")
+    sync.add_argument("--amend", action="store_true", help="keep the races that the data leaves out")
+    sync.add_argument("--places-moved", help="folder of season totals to keep in step")
     run = command("run", _run, "data")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--output", help=_FOLDERS["output"])
@@ -239,7 +245,7 @@ def _parser() -> argparse.ArgumentParser:
             metavar="TABLE",
             help="tables in which no field holds a line break, so that their files can be split",
         )
-    for options in (report, republish, run, follow):
+    for options in (report, republish, sync, run, follow):
         options.add_argument(
             "--set", action="append", default=[], metavar="NAME=VALUE", help="change a setting"
         )

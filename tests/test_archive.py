@@ -10,12 +10,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapledger import archive
-from lapledger.archive import NUMBERED_BY, LapArchive, sync_from
+from lapledger.archive import (
+    NUMBERED_BY,
+    ConflictError,
+    LapArchive,
+    amend_archive,
+    read_download,
+    sync_archive,
+    sync_from,
+)
 from lapledger.laps import PLACES_MOVED_SQL, lap_steps
 from lapledger.storage import finished_versions
 from tests.archives import FOCUS, awkward_tables, laps, race, write_archive
 from tests.comparing import assert_same_rows, rows_of, sql_rows
-from tests.plans import physical_plan, rows_read
+from tests.plans import lap_scans, physical_plan, rows_read, shuffled_rows, stored_frames
 
 RACES = [race(1, 2023), race(2, 2024), race(3, 2024), race(4, 2025)]
 
@@ -158,6 +166,109 @@ def test_a_moved_race_empties_its_season_and_the_buckets_can_change(spark, archi
         new.close()
 
 
-def test_an_archive_that_was_never_synced_cannot_be_opened(spark, tmp_path):
+def test_an_unchanged_download_is_read_once_and_not_shuffled(cluster_like, archive_of, tmp_path):
+    rows = [lap for n in (1, 2, 3, 4) for lap in laps(50 * [1], race_id=n)]
+    download = archive_of(races=RACES, lap_times=rows)
+    sync_from(cluster_like, download, str(tmp_path))
+
+    with stored_frames() as frames:
+        sync_from(cluster_like, download, str(tmp_path))
+
+    assert lap_scans(frames) == 1
+    assert max(moved for frame in frames for moved in shuffled_rows(frame)) == len(RACES)
+
+
+def test_more_copies_of_a_row_leave_its_season_alone(spark, archive_of, tmp_path):
+    rows = laps([3, 2], race_id=1)
+    old = sync_from(spark, archive_of(races=RACES, lap_times=2 * rows), str(tmp_path))
+    before = files_of(tmp_path)
+
+    resent = sync_from(spark, archive_of(races=RACES, lap_times=4 * rows), str(tmp_path))
+    assert resent.seasons == old.seasons and files_of(tmp_path) == before
+
+    # An even number of copies must not cancel out and hide a correction.
+    corrected = archive_of(races=RACES, lap_times=4 * laps([3, 1], race_id=1))
+    new = sync_from(spark, corrected, str(tmp_path))
+    assert rows_of(new.changes_since(old.version), "number", "change") == [(2, "updated")]
+
+
+def test_an_amendment_replaces_its_races_and_keeps_the_others(spark, archive_of, tmp_path):
+    stored = [lap for n in (1, 2, 3, 4, 5) for lap in laps([3, 2], race_id=n)]
+    stops = [{"race_id": n, "lap": 1} for n in (2, 3)]
+    whole = archive_of(races=[*RACES, race(5, 2022)], lap_times=stored, pit_stops=stops)
+    old = sync_from(spark, whole, str(tmp_path))
+    # Race 2 is corrected, 4 withdrawn, 5 moved to 2024 and 6 new. Race 3 is not in this calendar.
+    delivery = archive_of(
+        races=[race(2, 2024), race(4, 2025), race(5, 2024), race(6, 2026)],
+        lap_times=2 * laps([3, 1, 1], race_id=2)
+        + laps([9], race_id=3)
+        + laps([3, 2], race_id=5)
+        + laps([7], race_id=6),
+        pit_stops=stops[:1],
+    )
+
+    new = amend_archive(*read_download(spark, delivery), str(tmp_path))
+    again = amend_archive(*read_download(spark, delivery), str(tmp_path))
+
+    places = F.sort_array(F.collect_list(F.struct("lap", "position"))).position
+    assert rows_of(new.table("lap_times").groupBy("race_id", "year").agg(places)) == [
+        (1, 2023, [3, 2]),
+        (2, 2024, [3, 1, 1]),
+        (3, 2024, [3, 2]),
+        (5, 2024, [3, 2]),
+        (6, 2026, [7]),
+    ]
+    assert rows_of(new.changes().groupBy("race_id", "year", "change").count()) == [
+        (2, 2024, "inserted", 1),
+        (2, 2024, "updated", 1),
+        (4, 2025, "deleted", 2),
+        (5, 2022, "deleted", 2),
+        (5, 2024, "inserted", 2),
+        (6, 2026, "inserted", 1),
+    ]
+    assert new.seasons == {
+        "lap_times": {2023: old.version, 2024: new.version, 2026: new.version},
+        "pit_stops": {2024: old.version},
+    }
+    assert again.seasons == new.seasons and rows_of(again.changes()) == []
+
+
+def test_amendments_add_up_to_the_full_download(cluster_like, awkward_dir, tmp_path):
+    lap_times, pit_stops, races = read_download(cluster_like, awkward_dir)
+    odd = F.col("round") % 2 == 1
+    sync_archive(lap_times, pit_stops, races.where(odd), str(tmp_path))
+    wider = lap_times.withColumns({"lap": F.col("lap").cast("long"), "year": F.lit("unknown")})
+
+    amended = amend_archive(wider, pit_stops, races.where(~odd), str(tmp_path), buckets=2)
+
+    for table in NUMBERED_BY:
+        expected = stored_rows(awkward_dir, table).values()
+        assert_same_rows(rows_of(amended.table(table)), list(expected))
+    assert sync_from(cluster_like, awkward_dir, str(tmp_path)).seasons == amended.seasons
+
+
+def test_the_slower_of_two_writers_publishes_nothing(spark, archive_of, tmp_path):
+    kept, output = laps([1], race_id=1), str(tmp_path)
+    first, quick, slow = (
+        archive_of(races=RACES, lap_times=kept + laps([place], race_id=2)) for place in (1, 2, 3)
+    )
+    old = sync_from(spark, first, output)
+    new = sync_from(spark, quick, output)
+
+    # This writer opened the archive before the quicker one had finished.
+    with patch.object(LapArchive, "open", return_value=old), pytest.raises(ConflictError):
+        sync_from(spark, slow, output)
+
+    assert LapArchive.open(spark, output) == new
+    replaced = f"{new.folder}/version={old.version}/table=lap_times/year=2024"
+    assert old.superseded_folders() == [] and new.superseded_folders() == [replaced]
+    rerun = sync_from(spark, slow, output)
+    assert rows_of(rerun.table("lap_times"), "race_id", "position") == [(1, 1), (2, 3)]
+    assert [folder[-9:] for folder in rerun.superseded_folders()] == 3 * ["year=2024"]
+
+
+def test_an_archive_that_was_never_synced_cannot_be_opened(spark, empty_dir, tmp_path):
     with pytest.raises(FileNotFoundError):
         LapArchive.open(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        amend_archive(*read_download(spark, empty_dir), str(tmp_path))

@@ -7,8 +7,9 @@ import pytest
 from lapledger import Settings
 from lapledger.cli import JOBS, main, parse_settings
 from lapledger.live import SeasonTotals
+from lapledger.season_views import read_view
 from lapledger.storage import current_build
-from tests.archives import laps, write_csv_source, write_table
+from tests.archives import laps, race, write_csv_source, write_table
 from tests.comparing import rows_of
 
 
@@ -80,6 +81,18 @@ def test_sync_and_salvage_print_what_they_found(archive_of, tmp_path, capsys):
     assert "|quarantined|lap|1|1|0|0|0|" in printed
 
 
+def test_sync_takes_an_amendment_and_keeps_totals_in_step(spark, archive_of, tmp_path):
+    folders = ["--output", str(tmp_path / "archive"), "--places-moved", str(tmp_path / "moved")]
+    whole = archive_of(races=[race(1, 2024)], lap_times=laps([3, 2], race_id=1))
+    weekend = archive_of(races=[race(2, 2025)], lap_times=laps([5, 1], race_id=2))
+
+    main(["sync", "--data", whole, *folders])
+    main(["sync", "--data", weekend, "--amend", *folders])
+
+    moved = read_view(spark, str(tmp_path / "moved"))
+    assert rows_of(moved, "year", "gained", "refresh") == [(2024, 1, 1), (2025, 4, 2)]
+
+
 @pytest.mark.usefixtures("spark")
 def test_a_missing_source_is_reported_without_a_traceback(tmp_path, capsys):
     status = main(["report", "--source", str(tmp_path), "--output", str(tmp_path / "out")])
