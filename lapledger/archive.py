@@ -270,10 +270,10 @@ def amend_archive(
     return _next_version(old, _typed(lap_times, pit_stops), races, buckets, keep_others=True)
 
 
-def read_download(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """The laps, stops and races in `data_dir`, as `sync_archive` and `amend_archive` take them."""
+def read_download(spark: SparkSession, folder: str) -> list[DataFrame]:
+    """The laps, stops and races in `folder`, as `sync_archive` and `amend_archive` take them."""
     return [
-        spark.read.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+        spark.read.schema(schemas.TABLES[name]).parquet(f"{folder}/{name}.parquet")
         for name in (*NUMBERED_BY, "races")
     ]
 

@@ -223,7 +223,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     sync = command("sync", _sync, "data", "output")
     sync.add_argument("--buckets", type=int, help="files per season; by default it fits the size")
-    sync.add_argument("--amend", action="store_true", help="keep the races that the data leaves out")
+    sync.add_argument("--amend", action="store_true", help="keep the races the data leaves out")
     sync.add_argument("--places-moved", help="folder of season totals to keep in step")
     run = command("run", _run, "data")
     run.add_argument("job", choices=JOBS, metavar="JOB")

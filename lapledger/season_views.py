@@ -1,9 +1,9 @@
 """Stored tables that are worked out from the lap archive, and follow it season by season.
 
 A new race changes one season, yet a job on the archive would go through all of them again. A view
-remembers for each season from which files of laps and stops its rows came. The archive never changes
-a file, so a season needs to be worked out again exactly if the archive now names other files for it.
-That is decided without reading a row, however many syncs lie between two refreshes.
+remembers for each season from which files of laps and stops its rows came. The archive never
+changes a file, so a season is stale exactly if the archive now names other files for it. That is
+decided without reading a row, however many syncs lie between two refreshes.
 
     version=00000001_.../year=2024/
     version=00000001_.../year=2025/
@@ -49,10 +49,10 @@ def refresh_view(
 ) -> DataFrame:
     """Bring the view in `output` to any version of an `archive`, and return it as `read_view` does.
 
-    `compute` gets the laps and the stops of the stale seasons, still bucketed by race. Its rows must
-    have a `year` and depend on that season alone, and no column may be named `version` or `refresh`.
-    Give another `definition` whenever its meaning changes: that, like other columns, makes every
-    season stale. A refresh that stops half-way is not seen.
+    `compute` gets the laps and the stops of the stale seasons, still bucketed by race. Its rows
+    must have a `year` and depend on that season alone, and no column may be named `version` or
+    `refresh`. Give another `definition` whenever its meaning changes: that, like other columns,
+    makes every season stale. A refresh that stops half-way is not seen.
     """
     spark = archive.spark
     sources = {
@@ -74,7 +74,8 @@ def refresh_view(
     with publishing(spark, output, "refresh") as build:
         if stale:
             chosen = F.col("year").isin(*map(int, stale))
-            compute(laps.where(chosen), stops.where(chosen)).write.partitionBy("year").parquet(build)
+            rows = compute(laps.where(chosen), stops.where(chosen))
+            rows.write.partitionBy("year").parquet(build)
         for year in stale:
             # A season that gives no rows has no folder, but is up to date all the same.
             system, folder = hadoop_path(spark, f"{build}/year={year}")
