@@ -287,12 +287,7 @@ def driver_reports_export(
     with publishing(spark, output or scratch_folder(spark, "driver-reports")) as path:
         lines.write.option("maxRecordsPerFile", 0).text(path, lineSep=" ")
 
-    sizes = pieces.groupBy("driver_id").agg(F.sum(F.octet_length("text") + 1).alias("bytes"))
-    if giant := sizes.where(F.col("bytes") > MAX_RECORD_BYTES).first():
-        raise ValueError(
-            f"the documents in {path} are whole, but that of driver {giant.driver_id} is too large"
-            f" for Spark to read back, at {giant.bytes} bytes"
-        )
+    _check_readable(pieces, path)
     unfinished = F.filter("timeline", lambda entry: entry.finish.isNull())
     return spark.read.json(path, DOCUMENT_SCHEMA, mode="FAILFAST").select(
         "driver_id",
@@ -308,6 +303,19 @@ def driver_reports_export(
     )
 
 
+def _check_readable(pieces: DataFrame, path: str) -> None:
+    """Refuse a document that Spark cannot read. Only a file that is as large can hold one."""
+    system, folder = hadoop_path(pieces.sparkSession, path)
+    if all(file.getLen() <= MAX_RECORD_BYTES for file in system.listStatus(folder)):
+        return
+    sizes = pieces.groupBy("driver_id").agg(F.sum(F.octet_length("text") + 1).alias("bytes"))
+    if giant := sizes.where(F.col("bytes") > MAX_RECORD_BYTES).first():
+        raise ValueError(
+            f"the documents in {path} are whole, but that of driver {giant.driver_id} is too large"
+            f" for Spark to read back, at {giant.bytes} bytes"
+        )
+
+
 def _report_parts(
     spark: SparkSession, data_dir: str, settings: Settings, before: datetime.date | None = None
 ) -> DataFrame:
