@@ -4,7 +4,8 @@
    and most attributes never reach the shuffle.
 2. The streams of a host are concatenated, and their suffixes sorted. Neighbours in that suffix
    array that agree for `min_tokens` and lie on different pages are a long repeat. A large host is
-   dealt into shards of bounded size, each of which still shows its template many times.
+   dealt into shards of bounded size. They add up what their suffix arrays found, so each page is
+   held against all pages of its host, however many shards that takes.
 3. A block of text that such repeats cover is boilerplate, and the unique runs are kept.
 
 Repetition errs in two ways, and a check follows for each. An article may be copied or quoted on
@@ -20,24 +21,27 @@ import json
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import groupby
-from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapledger.algorithms import lookup
 from lapledger.llm.common import prepare_workers
 from lapledger.llm.html_blocks import Block, Element, Page, read_page
 
-# What a page takes in memory even if it is empty.
-_ROW_BYTES = 100
+# A window is `min_tokens` successive tokens, and goes by a 64-bit key. The first of these keys
+# stands for any window that runs past its page, and the second counts the pages themselves.
+_CUT_OFF, _EVERY_PAGE = 0, 1
+_KEY_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
+_COUNTS = "host long, shard long, bucket long, keys array<long>, counts array<int>"
+_SLOTS = "host long, shard long, slot long, words long, unique_words long"
 
 _FIGURES = pa.schema(
     {"text": pa.string(), "repeated_chars": pa.int64(), "marked_chars": pa.int64()}
@@ -78,6 +82,23 @@ class Cover(NamedTuple):
     pervasive: int
 
 
+class Windows(NamedTuple):
+    """The `keys` of some windows, and the `counts` of distinct pages that have each."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+
+
+class _Stream(NamedTuple):
+    """Per token of some pages its code, page and window, and per block where its words lie."""
+
+    tokens: np.ndarray
+    page_of: np.ndarray
+    keys: np.ndarray
+    starts: np.ndarray
+    stops: np.ndarray
+
+
 def extract_main_text(
     pages: DataFrame,
     rule: RepeatRule = RepeatRule(),
@@ -88,7 +109,7 @@ def extract_main_text(
 
     `repeated_chars` counts the text that went as a repeat, and `marked_chars` the unique text that
     went for its markup or its place. A shard has about `shard_pages` of one host's pages at most,
-    and about `shard_bytes` of their HTML.
+    and about `shard_bytes` of their HTML. Those two bound a task's memory and change no result.
 
     Null or empty HTML gives an empty text, and a long page is read whole. Pages whose URL is null
     or has no host count as one host. Each repeated row gets its result, whatever its id, but equal
@@ -103,9 +124,15 @@ def extract_main_text(
         F.coalesce("html", F.lit("")).alias("html"),
         F.xxhash64(F.lower(F.regexp_substr("url", F.lit("(?<=://)[^/?#]+")))).alias("host"),
         F.xxhash64("page_id", "url", "html").alias("draw"),
+        F.xxhash64("html").alias("version"),
     )
     load = F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("html")) / shard_bytes)
     hosts = located.groupBy("host").agg(F.ceil(load).alias("shards"))
+    versions = located.groupBy("host", "version").agg(
+        F.ceil(load).alias("echoes"), F.pmod(F.min("draw"), F.ceil(load)).alias("first")
+    )
+    sized = lookup(located, hosts.where(F.col("shards") > 1), ["host"], spread=F.col("draw"))
+    sized = lookup(sized, versions.where(F.col("echoes") > 1), ["host", "version"], F.col("draw"))
 
     @F.arrow_udf("binary")
     def parsed(htmls: pa.Array) -> pa.Array:
@@ -113,58 +140,114 @@ def extract_main_text(
         texts = (json.dumps(read_page(html.as_py()), ensure_ascii=False) for html in htmls)
         return pa.array([pack(text.encode()) for text in texts], pa.binary())
 
+    # Equal pages meet in one shard and count once. Where one has more copies than a shard holds,
+    # the rest go to echoes of that shard, numbered from `shards` on, which add to no count.
+    echo = F.zeroifnull(F.pmod(F.pmod("draw", "echoes") - F.col("first"), "echoes"))
+    shard = F.pmod(F.xxhash64("page"), "shards") + echo * F.col("shards")
+    shards = (
+        sized.withColumn("shards", F.coalesce("shards", F.lit(1)))
+        .withColumn("page", parsed(F.make_valid_utf8("html")))
+        .select("page_id", "url", "host", "shards", shard.alias("shard"), "page")
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "host", "shard")
+        .groupBy("host", "shard")
+    )
+    repeats = (
+        shards.applyInArrow(lambda rows: _shard_windows(rule, rows), _COUNTS)
+        .groupBy("host", "bucket")
+        .applyInArrow(_host_repeats, _COUNTS)
+    )
+    # The window sees one row per shard.
+    slot = Window.partitionBy("host", "slot")
+    novelty = F.sum("unique_words").over(slot) / F.sum("words").over(slot)
+    slots = (
+        shards.cogroup(repeats.groupBy("host", "shard"))
+        .applyInArrow(lambda rows, known: _shard_slots(rule, rows, known), _SLOTS)
+        .select("host", "shard", "slot", novelty.alias("novelty"))
+    )
+    evidence = repeats.unionByName(slots, allowMissingColumns=True)
+
     id_type = pages.schema["page_id"].dataType.simpleString()
     found = f"page_id {id_type}, url string, text string, repeated_chars long, marked_chars long"
     return (
-        lookup(located, hosts.where(F.col("shards") > 1), ["host"], spread=F.col("draw"))
-        .select(
-            "page_id",
-            "url",
-            "host",
-            "draw",
-            F.pmod("draw", F.coalesce("shards", F.lit(1))).alias("shard"),
-            (F.octet_length("html") + _ROW_BYTES).alias("bytes"),
-            parsed(F.make_valid_utf8("html")).alias("page"),
-        )
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "host", "shard")
-        .sortWithinPartitions("host", "shard", "draw")
-        .mapInArrow(partial(_extract, rule, shard_bytes), found)
+        shards.cogroup(evidence.groupBy("host", "shard"))
+        .applyInArrow(lambda rows, known: _extract(rule, rows, known), found)
         .withColumn("n_chars", F.length("text").cast("long"))
         .select("page_id", "url", "text", "n_chars", "repeated_chars", "marked_chars")
     )
 
 
-def _extract(
-    rule: RepeatRule, shard_bytes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for shard in _shards(batches, 2 * shard_bytes):
-        distinct = shard["page"].combine_chunks().dictionary_encode()
-        pages = [_unpack(packed) for packed in distinct.dictionary.to_pylist()]
-        found = pa.table(list(map(list, zip(*_main_texts(pages, rule)))), schema=_FIGURES)
-        found = found.take(distinct.indices).add_column(0, "url", shard["url"])
-        yield from found.add_column(0, "page_id", shard["page_id"]).to_batches()
+def _shard_windows(rule: RepeatRule, rows: pa.Table) -> pa.Table:
+    """The windows of a shard, in one bucket per shard of its host. A lone shard keeps them."""
+    host, shard, shards = (rows[name][0].as_py() for name in ("host", "shard", "shards"))
+    keys = counts = np.empty(0, np.int64)
+    if shards > 1:
+        stream = _stream(_distinct_pages(rows)[0], rule.min_tokens)
+        keys, counts = _count_windows(stream, rule.min_tokens)
+    votes = counts * (shard < shards)
+    return _in_lists(host, np.full(len(keys), shard), keys % shards, keys, votes)
+
+
+def _host_repeats(bucket: pa.Table) -> pa.Table:
+    """For each shard, those of its windows in `bucket` that several pages of the host have."""
+    keys, counts = _windows_in(bucket)
+    shard = np.repeat(bucket["shard"].to_numpy(), pc.list_value_length(bucket["keys"]).to_numpy())
+    window = pa.array(keys).dictionary_encode().indices.to_numpy()
+    totals = np.bincount(window, counts)[window]
+    shared = totals >= 2
+    keys = keys[shared]
+    return _in_lists(bucket["host"][0].as_py(), shard[shared], 0 * keys, keys, totals[shared])
+
+
+def _in_lists(
+    host: int, shard: np.ndarray, bucket: np.ndarray, keys: np.ndarray, counts: np.ndarray
+) -> pa.Table:
+    windows = {"shard": shard, "bucket": bucket, "keys": keys, "counts": counts.astype(np.int32)}
+    lists = (
+        pa.table(windows)
+        .group_by(["shard", "bucket"], use_threads=False)
+        .aggregate([("keys", "list"), ("counts", "list")])
+        .select(["shard", "bucket", "keys_list", "counts_list"])
+        .rename_columns(list(windows))
+    )
+    return lists.add_column(0, "host", pa.array(np.full(len(lists), host, np.int64)))
+
+
+def _windows_in(lists: pa.Table) -> Windows:
+    return Windows(*(pc.list_flatten(lists[name]).to_numpy() for name in Windows._fields))
 
 
-def _shards(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[pa.Table]:
-    """The sorted rows by shard. One that repeated rows swell past `most_bytes` comes in parts."""
+def _shard_slots(rule: RepeatRule, rows: pa.Table, repeats: pa.Table) -> pa.Table:
+    """What a shard adds to the words and the unique words in each slot of its host's template."""
+    host, shard, shards = (rows[name][0].as_py() for name in ("host", "shard", "shards"))
+    words = unique_words = Counter()
+    if shards > 1:
+        pages, _ = _distinct_pages(rows)
+        words, unique_words = _slot_words(pages, repeat_cover(pages, rule, _windows_in(repeats)))
+    columns = {
+        "host": [host] * len(words),
+        "shard": [shard] * len(words),
+        "slot": list(words),
+        "words": [words[slot] * (shard < shards) for slot in words],
+        "unique_words": [unique_words[slot] * (shard < shards) for slot in words],
+    }
+    return pa.table({name: pa.array(values, pa.int64()) for name, values in columns.items()})
 
-    def runs() -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
-        for batch in batches:
-            start = 0
-            for key, rows in groupby(zip(batch["host"].to_pylist(), batch["shard"].to_pylist())):
-                run = batch.slice(start, len(list(rows)))
-                start += len(run)
-                yield key, run
 
-    for _, shard in groupby(runs(), itemgetter(0)):
-        held, size = [], 0
-        for _, run in shard:
-            if size > most_bytes:
-                yield pa.Table.from_batches(held)
-                held, size = [], 0
-            held.append(run)
-            size += pc.sum(run["bytes"]).as_py()
-        yield pa.Table.from_batches(held)
+def _extract(rule: RepeatRule, rows: pa.Table, evidence: pa.Table) -> pa.Table:
+    pages, numbers = _distinct_pages(rows)
+    repeats = novelty = None
+    if rows["shards"][0].as_py() > 1:
+        slots = evidence.select(["slot", "novelty"]).drop_null().to_pydict()
+        repeats, novelty = _windows_in(evidence), dict(zip(slots["slot"], slots["novelty"]))
+    texts = _main_texts(pages, rule, repeats, novelty)
+    found = pa.table(list(map(list, zip(*texts))), schema=_FIGURES).take(numbers)
+    return found.add_column(0, "url", rows["url"]).add_column(0, "page_id", rows["page_id"])
+
+
+def _distinct_pages(rows: pa.Table) -> tuple[list[Page], pa.Array]:
+    """The distinct pages of a shard, and which of them each row has."""
+    distinct = rows["page"].combine_chunks().dictionary_encode()
+    return [_unpack(packed) for packed in distinct.dictionary.to_pylist()], distinct.indices
 
 
 def _unpack(packed: bytes) -> Page:
@@ -172,16 +255,20 @@ def _unpack(packed: bytes) -> Page:
     return Page(list(map(Element._make, elements)), list(map(Block._make, blocks)), ending)
 
 
-def _main_texts(pages: Sequence[Page], rule: RepeatRule) -> Iterator[tuple[str, int, int]]:
-    """For each of a host's distinct `pages`, its text and the two counts of removed characters."""
-    covers = repeat_cover(pages, rule)
-    words, unique_words = Counter(), Counter()
-    for page, page_covers in zip(pages, covers):
-        for block, cover in zip(page.blocks, page_covers):
-            slot = page.elements[block.element].slot
-            words[slot] += cover.words
-            unique_words[slot] += cover.words - cover.repeated
-    novelty = {slot: unique_words[slot] / total for slot, total in words.items()}
+def _main_texts(
+    pages: Sequence[Page],
+    rule: RepeatRule,
+    repeats: Windows | None = None,
+    novelty: dict[int, float] | None = None,
+) -> Iterator[tuple[str, int, int]]:
+    """For each of a host's distinct `pages`, its text and the two counts of removed characters.
+
+    If the host has other pages too, `repeats` and `novelty` are those of all of them.
+    """
+    covers = repeat_cover(pages, rule, repeats)
+    if novelty is None:
+        words, unique_words = _slot_words(pages, covers)
+        novelty = {slot: unique_words[slot] / total for slot, total in words.items()}
 
     for page, page_covers in zip(pages, covers):
         repeated = [cover.repeated >= rule.min_cover * cover.words for cover in page_covers]
@@ -193,8 +280,46 @@ def _main_texts(pages: Sequence[Page], rule: RepeatRule) -> Iterator[tuple[str,
         yield text, removed[True], removed[False]
 
 
-def repeat_cover(pages: Sequence[Page], rule: RepeatRule) -> list[list[Cover]]:
-    """For each block of each page, how far long repeats across `pages` cover it."""
+def _slot_words(pages: Sequence[Page], covers: list[list[Cover]]) -> tuple[Counter, Counter]:
+    """Per slot of the template, the words of `pages` and those of them that lie in no repeat."""
+    words, unique_words = Counter(), Counter()
+    for page, page_covers in zip(pages, covers):
+        for block, cover in zip(page.blocks, page_covers):
+            slot = page.elements[block.element].slot
+            words[slot] += cover.words
+            unique_words[slot] += cover.words - cover.repeated
+    return words, unique_words
+
+
+def repeat_cover(
+    pages: Sequence[Page], rule: RepeatRule, repeats: Windows | None = None
+) -> list[list[Cover]]:
+    """For each block of each page, how far long repeats cover it.
+
+    Those are the repeats across `pages`, unless the `repeats` of a larger host are given.
+    """
+    stream = _stream(pages, rule.min_tokens)
+    keys, counts = repeats or _count_windows(stream, rule.min_tokens)
+    shared = counts >= 2
+    # A window that is not listed takes the last count: it is on its own page only.
+    found = pc.index_in(np.append(stream.keys, _EVERY_PAGE), pa.array(keys[shared])).fill_null(-1)
+    pages_with = np.append(counts[shared], 1)[found.to_numpy()]
+    sharing, host_pages = pages_with[:-1], pages_with[-1]
+
+    def covered_words(least_pages: float) -> list[int]:
+        places = np.arange(len(sharing))
+        reach = np.maximum.accumulate((places + rule.min_tokens) * (sharing >= least_pages))
+        before = np.concatenate([[0], np.cumsum(reach > places)])
+        return (before[stream.stops] - before[stream.starts]).tolist()
+
+    most_pages = max(rule.template_pages, rule.template_share * host_pages)
+    words = (stream.stops - stream.starts).tolist()
+    covers = map(Cover, words, covered_words(2), covered_words(most_pages))
+    return [[next(covers) for _ in page.blocks] for page in pages]
+
+
+def _stream(pages: Sequence[Page], min_tokens: int) -> _Stream:
+    """The tokens of `pages`, one page after another."""
     segments, text_segments, first_segments = [], [], []
     for number, page in enumerate(pages):
         first_segments.append(len(segments))
@@ -204,30 +329,33 @@ def repeat_cover(pages: Sequence[Page], rule: RepeatRule) -> list[list[Cover]]:
         # No text holds a line break, so this token is unique and no repeat runs into the next page.
         segments.append(f"{page.ending} \n{number}")
     split = pc.split_pattern(pa.array(segments, pa.large_string()), " ")
-    tokens = split.flatten().dictionary_encode().indices.to_numpy()
+    coded = split.flatten().dictionary_encode()
+    tokens = coded.indices.to_numpy()
     bounds = split.offsets.to_numpy()
     page_sizes = np.diff(bounds[first_segments], append=len(tokens))
     page_of = np.repeat(np.arange(len(pages), dtype=np.int32), page_sizes)
 
-    # Suffixes that agree for `min_tokens` are neighbours, and among themselves in page order.
-    order, differs = suffix_array(tokens, rule.min_tokens)
-    new_page = differs | (np.diff(page_of[order], prepend=-1) != 0)
-    interval = np.cumsum(differs) - 1
-    sharing = np.empty(len(tokens), np.int32)
-    sharing[order] = np.bincount(interval[new_page])[interval]
+    # Unlike its code, the hash of a token is the same in every shard.
+    spellings = coded.dictionary.cast(pa.large_binary()).to_pylist()
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[tokens]
+    keys = np.zeros(len(tokens), np.uint64)
+    for step in range(min(min_tokens, len(tokens))):
+        keys *= _KEY_FACTOR
+        keys[: len(keys) - step] += hashes[step:]
+    keys[np.arange(len(keys)) + min_tokens >= np.cumsum(page_sizes)[page_of]] = _CUT_OFF
 
     texts = np.array(text_segments, np.intp)
-    starts, stops = bounds[texts], bounds[texts + 1]
+    return _Stream(tokens, page_of, keys.view(np.int64), bounds[texts], bounds[texts + 1])
 
-    def covered_words(least_pages: float) -> list[int]:
-        places = np.arange(len(tokens))
-        reach = np.maximum.accumulate((places + rule.min_tokens) * (sharing >= least_pages))
-        before = np.concatenate([[0], np.cumsum(reach > places)])
-        return (before[stops] - before[starts]).tolist()
 
-    most_pages = max(rule.template_pages, rule.template_share * len(pages))
-    covers = map(Cover, (stops - starts).tolist(), covered_words(2), covered_words(most_pages))
-    return [[next(covers) for _ in page.blocks] for page in pages]
+def _count_windows(stream: _Stream, min_tokens: int) -> Windows:
+    """Each distinct window of `stream`, with the number of its pages that have it."""
+    # Suffixes that agree for `min_tokens` are neighbours, and among themselves in page order.
+    order, differs = suffix_array(stream.tokens, min_tokens)
+    new_page = differs | (np.diff(stream.page_of[order], prepend=-1) != 0)
+    keys, counts = stream.keys[order[differs]], np.bincount(np.cumsum(differs)[new_page] - 1)
+    whole, pages = keys != _CUT_OFF, stream.page_of[-1] + 1
+    return Windows(np.append(keys[whole], _EVERY_PAGE), np.append(counts[whole], pages))
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:

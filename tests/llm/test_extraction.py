@@ -123,6 +123,22 @@ def test_repeats_alone_tell_each_hosts_template_in_every_shard(cluster_like):
     assert max(Counter(row[3] for row in rows).values()) < 250
 
 
+@pytest.mark.parametrize("size", [{"shard_pages": 1}, {"shard_pages": 5}, {"shard_bytes": 9_000}])
+def test_the_size_of_the_shards_changes_no_result(spark, size):
+    plug = "Thank you for reading, and do tell all your friends about us."
+    # Each notice stands on two pages only, and one page has more copies than a shard holds.
+    notice = '<div class="f"><p>{}</div>'.format
+    pages = [unmarked_page([*article(n), plug]) + notice(prose(n // 2, 30)) for n in range(10, 22)]
+    pages += [unmarked_page([*article(5), plug]) + notice(prose(99, 30))] * 30
+    pages += [f"{pages[0]}<script>{n}</script>" for n in range(3)] + [None, ""]
+    table = frame_of(spark, PAGES, [(n, f"https://a.test/{n}", p) for n, p in enumerate(pages)])
+
+    found = rows_of(extraction.extract_main_text(table, **size))
+
+    assert found == rows_of(extraction.extract_main_text(table))
+    assert [row[2] for row in found[:12]] == [" ".join(article(n)) for n in range(10, 22)]
+
+
 def test_copied_and_quoted_articles_stay_while_a_standing_line_goes(spark):
     quote, plug = prose(77, 60), "Thank you for reading, and do tell all your friends about us."
     articles = [
