@@ -16,6 +16,9 @@ from lapledger.storage import ensure_checkpoint_dir
 # A set has keys of two tokens up to this size. Their number grows with its square.
 _PAIRED_UP_TO = 48
 
+# The tokens after a key are sketched in these columns of 64 bits.
+_SKETCH = ("low_bits", "high_bits")
+
 
 def driver_name_matches(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
@@ -88,7 +91,9 @@ def candidate_pairs(ordered: DataFrame, min_pct: int, shard_rows: int) -> DataFr
     and their second one place later at most (Wang, Li and Feng, 2012). So a set is listed only
     under the pairs of tokens in that prefix. With the rarest first, a common token is seldom in a
     key, and never the whole key of a short set. A pair of sets under one key still goes if too few
-    tokens follow the key on either side (Xiao, Wang, Lin and Yu, 2008).
+    tokens follow the key on either side (Xiao, Wang, Lin and Yu, 2008), or if those tokens are too
+    unlike. Each sets one bit of a sketch, and a bit that only one side has proves a token that the
+    other lacks (Sandes, Teodoro and Melo, 2020). So hardly any but similar pairs leave the join.
 
     A key that many sets have all the same is split into shards of about `shard_rows` of them.
     """
@@ -103,18 +108,21 @@ def candidate_pairs(ordered: DataFrame, min_pct: int, shard_rows: int) -> DataFr
     crowded = listed.groupBy("key").agg(F.ceil(F.count("*") / shard_rows).alias("shards"))
     sides = listed.withColumn("smaller", F.lit(True)).union(probes.select("*", F.lit(False)))
     keyed = lookup(sides, crowded.where(F.col("shards") > 1), ["key"], spread=F.col("id"))
-    shards, entry = F.coalesce("shards", F.lit(1)), F.struct("size", "id", "reach")
+    shards, entry = F.coalesce("shards", F.lit(1)), F.struct("size", "id", "reach", *_SKETCH)
     smaller = keyed.where(F.col("smaller")).select(
         key, F.pmod(F.xxhash64("id"), shards).alias("shard"), entry.alias("small")
     )
     larger = keyed.where(~F.col("smaller")).select(
         key, F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"), entry.alias("large")
     )
-    sizes = F.col("small.size") + F.col("large.size")
+    small, large = F.col("small"), F.col("large")
+    least_shared = (small.size + large.size) * min_pct
+    unshared = sum(F.bit_count(small[bits].bitwiseXOR(large[bits])) for bits in _SKETCH)
     return (
         smaller.join(larger.hint("merge"), ["key", "shard"])
-        .where(F.least("small.reach", "large.reach") * (100 + min_pct) >= sizes * min_pct)
-        .where(F.col("small").dropFields("reach") < F.col("large").dropFields("reach"))
+        .where((small.reach + large.reach - unshared) * (100 + min_pct) >= 2 * least_shared)
+        .where(F.least(small.reach, large.reach) * (100 + min_pct) >= least_shared)
+        .where(F.struct(small.size, small.id) < F.struct(large.size, large.id))
         .select(F.col("small.id"), F.col("large.id").alias("other_id"))
         .distinct()
     )
@@ -134,22 +142,35 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
 def _prefix_keys(ordered: DataFrame, shared: Column, singles: Column, pairs: Column) -> DataFrame:
     """The keys of sets that share at least `shared` tokens with any match.
 
-    `reach` is the most tokens a set can share if those of the `key` are the first shared ones.
+    `reach` is the most tokens a set can share if those of the `key` are the first shared ones. The
+    columns of `_SKETCH` stand for the tokens that follow them.
     """
     size, place = F.size("tokens"), F.col("place")
     spare = (size - shared).cast("int")
     # The place before the first stands for no other token.
     first_partner = F.when(singles & (place <= spare), -1).otherwise(0)
     last_partner = F.when(pairs, place - 1).otherwise(-1)
+    slots = F.transform("tokens", lambda token: F.pmod(F.hash(token), 64 * len(_SKETCH)))
+
+    def sketch(word: int) -> Column:
+        def marked(bits: Column, slot: Column) -> Column:
+            bit = F.call_function("shiftleft", (F.shiftright(slot, 6) == word).cast("long"), slot)
+            return bits.bitwiseOR(bit)
+
+        return F.aggregate(F.slice("slots", place + 2, size), F.lit(0).cast("long"), marked)
+
     return (
-        ordered.select("*", F.posexplode(F.slice("tokens", 1, spare + 2)).alias("place", "token"))
+        ordered.withColumn("slots", slots)
+        .select("*", F.posexplode(F.slice("tokens", 1, spare + 2)).alias("place", "token"))
         .where(first_partner <= last_partner)
+        .withColumns({bits: sketch(word) for word, bits in enumerate(_SKETCH)})
         .withColumn("partner", F.explode(F.sequence(first_partner, last_partner)))
         .select(
             F.xxhash64(F.get("tokens", "partner"), "token").alias("key"),
             "id",
             size.alias("size"),
             (size - place + (F.col("partner") >= 0).cast("int")).alias("reach"),
+            *_SKETCH,
         )
     )
 

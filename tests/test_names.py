@@ -41,6 +41,12 @@ def test_tokens_that_all_sets_share_make_no_candidates(spark):
     assert candidate_pairs(frame_of(spark, SETS, ordered), 60, shard_rows=50).isEmpty()
 
 
+def test_sets_that_share_only_their_rarest_tokens_make_no_candidates(spark):
+    ordered = [(n, [0, 1, *range(100 + 18 * n, 118 + 18 * n)]) for n in range(200)]
+
+    assert candidate_pairs(frame_of(spark, SETS, ordered), 60, shard_rows=50).isEmpty()
+
+
 def test_names_are_compared_without_case_accents_ligatures_or_stray_spaces(spark, archive_of):
     names = [
         ("Édo", "Orlfin"),
