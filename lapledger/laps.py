@@ -3,12 +3,14 @@
 The archive records no overtakes. Changes of position between a car's successive laps stand in for
 them, leaving out every in-lap and out-lap. A rival's slow lap still looks like a pass.
 
-The lap table is by far the largest. Each job narrows it to the races it needs first, and then
-either reduces it before the shuffle or shuffles it once.
+The lap table is by far the largest. Each job either reduces it before the shuffle, or shuffles it
+once, `by_race`, into as many tasks as its size calls for.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,25 @@ from lapledger.settings import DEFAULTS, Settings
 from lapledger.sql_terms import DISTINCT_LAPS, ENTRIES, NAMES, PIT_LAPS, half_even
 from lapledger.storage import ensure_checkpoint_dir
 
+# A task sorts this many laps in about a hundred megabytes.
+TASK_LAPS = 1_000_000
+
+
+def by_race(laps: DataFrame, *tables: DataFrame) -> list[DataFrame]:
+    """`laps` and smaller `tables`, all cut alike by race into parts of about `TASK_LAPS` laps.
+
+    Joins by race among them, and windows or groups within a race, then need no further shuffle, and
+    more laps make more tasks rather than larger ones. Such a join hashes the smaller table's part,
+    so it sorts no laps. The laps are counted, which a Parquet table answers from its footers.
+    """
+    spark = laps.sparkSession
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    needed = math.ceil(laps.count() / TASK_LAPS)
+    # Adaptive execution may merge the parts of a table so small that it leaves enough of them.
+    few = needed <= min(usual, spark.sparkContext.defaultParallelism)
+    parts = ["race_id"] if few else [max(needed, usual), "race_id"]
+    return [laps.repartition(*parts), *(t.repartition(*parts).hint("shuffle_hash") for t in tables)]
+
 
 def scoped_laps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The laps of chosen drivers in one season and range of rounds, with calendar details."""

@@ -15,7 +15,8 @@ the batch's own races or seasons before any of it is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
 from types import MappingProxyType
 
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from lapledger import schemas
 from lapledger.algorithms import BROADCAST_ROWS
-from lapledger.laps import lap_steps, lead_shares
+from lapledger.laps import by_race, lap_steps, lead_shares
 from lapledger.qualifying import TEAMMATE_H2H_SQL, head_to_head
 from lapledger.schemas import CAR, LAP, SEASON, TEAM
 from lapledger.settings import DEFAULTS, Settings
@@ -54,8 +55,11 @@ LapsLed = partial(BatchTable, schema="year int, driver_id bigint, laps_led bigin
 CarPlaces = partial(
     BatchTable,
     schema="""race_id bigint, driver_id bigint, year int, laps bigint, gained bigint, lost bigint,
-        last_position int""",
+        last_position int, round int, positions array<struct<lap: int, position: int>>""",
     key=CAR,
+    partition_by=["year"],
+    sort_by=["round"],
+    spread=True,
 )
 PointsTable = partial(
     BatchTable,
@@ -158,43 +162,60 @@ def follow_places_moved(
 ) -> DataFrame:
     """Keep each car's on-track places current from laps that come late and out of order.
 
-    The state holds each car's distinct laps. A late lap turns one step into two, so a car's totals
-    are worked out again from all its laps whenever one arrives.
+    A late lap turns one step into two, so a car's totals are worked out again from all its laps
+    whenever one arrives. Its distinct `positions` are stored beside the totals for that. Streaming
+    state would tie all later batches to the number of tasks that the first one had.
     """
     feed = spark.readStream.schema(schemas.LAP_TIMES).parquet(f"{inbox}/lap_times")
     races = spark.read.schema(schemas.RACES).parquet(f"{data_dir}/races.parquet")
     pit_stops = _stops_by_round(spark, data_dir, f"{output}/stops", settings.start_year)
+    recent = races.where(F.col("year") >= settings.start_year)
     table = CarPlaces(spark, output)
 
-    def store(cars: DataFrame, batch: int) -> None:
-        cars.persist()
-        try:
-            stops = _touched_by(cars, pit_stops, ["race_id"])
+    def store(arrived: DataFrame, batch: int) -> None:
+        with _races_in(arrived, recent, "inner") as touched:
+            held = _touched_by(touched, table.history(before=batch), ["race_id"])
+            laps, stops, calendar = by_race(
+                arrived.withColumn("new", F.lit(True)).union(
+                    held.select(*CAR, F.inline("positions"), F.lit(False))
+                ),
+                _touched_by(touched, pit_stops, ["race_id"]),
+                touched,
+            )
+            distinct = laps.groupBy(*LAP, "position").agg(F.bool_or("new").alias("new"))
             totals = (
-                lap_steps(cars.select(*CAR, "year", F.inline("laps")), stops)
-                .groupBy(*CAR, "year")
+                lap_steps(distinct.join(calendar, "race_id"), stops)
+                .groupBy(*CAR, "year", "round")
                 .agg(
                     F.count("*").alias("laps"),
                     F.sum("gained").alias("gained"),
                     F.sum("lost").alias("lost"),
                     F.max_by("position", "lap").alias("last_position"),
+                    F.collect_list(F.struct("lap", "position")).alias("positions"),
+                    F.bool_or("new").alias("new"),
                 )
             )
-            table.commit(totals, batch)
-        finally:
-            cars.unpersist()
+            table.commit(totals.where(F.col("new")), batch)
 
     (
-        feed.join(races.where(F.col("year") >= settings.start_year), "race_id")
-        .groupBy(*CAR, "year", "round")
-        .agg(F.collect_set(F.struct("lap", "position")).alias("laps"))
-        .writeStream.outputMode("update")
-        .foreachBatch(store)
+        feed.select(*LAP, "position")
+        .writeStream.foreachBatch(store)
         .trigger(**trigger)
         .start(checkpointLocation=f"{output}/progress")
         .awaitTermination()
     )
-    return table.current()
+    return table.current().drop("round", "positions")
+
+
+@contextmanager
+def _races_in(laps: DataFrame, races: DataFrame, how: str) -> Iterator[DataFrame]:
+    """The races of `laps`, joined to their year and round and cached while the block runs."""
+    calendar = races.select("race_id", "year", "round")
+    touched = laps.select("race_id").distinct().join(calendar, "race_id", how).distinct().persist()
+    try:
+        yield touched
+    finally:
+        touched.unpersist()
 
 
 def _stops_by_round(spark: SparkSession, data_dir: str, folder: str, start_year: int) -> DataFrame:
@@ -411,6 +432,7 @@ def _touched_by(batch: DataFrame, history: DataFrame, key: Sequence[str]) -> Dat
     Where both have a year, a round or a bucket, the batch's few values become literal filters, and
     so does the range of its keys. The folders and row groups of all others stay unread. The keys
     are broadcast if their count allows, and then no row that the batch does not touch is shuffled.
+    Otherwise they are hashed, so that the history is at least never sorted.
     """
     shared = {*batch.columns} & {*history.columns}
     layout = [name for name in ("year", "round", "bucket") if name in shared]
@@ -421,7 +443,7 @@ def _touched_by(batch: DataFrame, history: DataFrame, key: Sequence[str]) -> Dat
     for name, values in zip(layout, touched):
         # Rows of a race that was unknown when they came have no year or round.
         history = history.where(F.col(name).isNull() | F.col(name).isin(values))
-    keys = F.broadcast(keys) if n_keys <= BROADCAST_ROWS else keys
+    keys = F.broadcast(keys) if n_keys <= BROADCAST_ROWS else keys.hint("shuffle_hash")
     return history.join(keys, list(key), "left_semi")
 
 

@@ -160,6 +160,8 @@ class BatchTable:
     With a `key`, a row replaces the one that an earlier batch wrote under that key. Without one,
     rows are only added. Every `merge_every` versions of a size are written again as one, so both
     the folders to read and the times a row is rewritten grow with the logarithm of the batches.
+
+    Rows that come `spread` over tasks of a good size are written where they are, until that merge.
     """
 
     spark: SparkSession
@@ -169,6 +171,7 @@ class BatchTable:
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     merge_every: int = 16
+    spread: bool = False
 
     def batches(self) -> set[int]:
         """The numbers of the batches that have been committed."""
@@ -204,7 +207,9 @@ class BatchTable:
             rows = self.latest(rows.union(old))
         if layout := [*self.partition_by, *self.sort_by]:
             # Rebalancing gives few files per folder, yet spreads a large folder over many tasks.
-            rows = rows.hint("rebalance", *layout).sortWithinPartitions(*layout)
+            if merged or not self.spread:
+                rows = rows.hint("rebalance", *layout)
+            rows = rows.sortWithinPartitions(*layout)
         first = merged[0].first if merged else batch
         with publishing(self.spark, self.folder, f"{first}_{batch}_{level}") as path:
             rows.write.partitionBy(*self.partition_by).parquet(path)

@@ -70,6 +70,16 @@ def shuffled_rows(frame: DataFrame) -> list[int]:
     return [node.metrics().apply("shuffleRecordsWritten").value() for node in shuffles]
 
 
+def rows_per_task(frames: Iterable[DataFrame]) -> float:
+    """Run `frames`, and return the most rows that one of their shuffles gives an average task."""
+    return max(
+        node.metrics().apply("shuffleRecordsWritten").value() / node.numPartitions()
+        for frame in frames
+        for node in _executed_nodes(frame)
+        if node.nodeName() == "Exchange"
+    )
+
+
 def busiest_share(frames: Iterable[DataFrame], key: str, min_rows: int = 1_000) -> float:
     """The largest share of its bytes that a shuffle of many rows by `key` sends to one task."""
     stages = [
