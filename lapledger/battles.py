@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapledger import schemas
+from lapledger.laps import by_race
 from lapledger.pace import GAP_TO_LEADER_SQL
 from lapledger.schemas import CAR, LAP
 from lapledger.settings import DEFAULTS, Settings
@@ -21,6 +22,7 @@ def close_battles(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     lap_times = spark.read.schema(schemas.LAP_TIMES).parquet(f"{data_dir}/lap_times.parquet")
     pit_stops = spark.read.schema(schemas.PIT_STOPS).parquet(f"{data_dir}/pit_stops.parquet")
     races = spark.read.schema(schemas.RACES).parquet(f"{data_dir}/races.parquet")
+    lap_times, pit_stops, races = by_race(lap_times, pit_stops, races)
 
     # A lap carries what happens on the next one, so no spell has to look its ending up.
     car = F.struct("driver_id", "elapsed_ms", "next_ms", "near_pits", "pits_next")
@@ -59,7 +61,7 @@ def close_battles(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def _race_trace(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     """The laps up to each car's first gap in the timing, with the time elapsed and its pit flags.
 
-    They are shuffled once, by race, which serves every later window by car or by lap.
+    Both tables come `by_race`, which serves every later window by car or by lap.
     """
     lap = F.col("lap")
     stops = pit_stops.groupBy("race_id").agg(
@@ -76,7 +78,6 @@ def _race_trace(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     return (
         lap_times.where((lap >= 1) & F.col("milliseconds").isNotNull())
         .select(*LAP, "milliseconds")
-        .repartition("race_id")
         .distinct()
         .select(
             *LAP,

@@ -7,10 +7,12 @@ from unittest.mock import patch
 import pytest
 
 from lapledger import live
+from lapledger.cli import JOBS
 from lapledger.storage import BatchTable
 from tests.archives import FOCUS, laps, write_archive, write_table
 from tests.comparing import assert_matches_sql
-from tests.plans import rows_per_task
+from tests.plans import rows_per_task, stored_frames
+from tests.test_jobs import PLAIN_SQL
 
 TASK_LAPS = 200
 CARS = [{"race_id": n, "driver_id": driver} for n in range(1, 25) for driver in (1, FOCUS)]
@@ -56,3 +58,21 @@ def test_a_large_batch_is_cut_into_small_tasks(spark, long_races, tmp_path, monk
 
     assert 0 < max(sizes) <= TASK_LAPS
     assert_matches_sql(table, sql, long_races)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "close_battles",
+    ],
+)
+def test_a_job_cuts_the_laps_into_small_tasks(spark, long_races, name):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    with stored_frames() as frames:
+        result = JOBS[name](session, long_races)
+
+    assert 0 < rows_per_task([*frames, result]) <= TASK_LAPS
+    if name in PLAIN_SQL:
+        assert_matches_sql(result, PLAIN_SQL[name], long_races)
