@@ -50,6 +50,7 @@ IngestedLaps = partial(
     schema=f"{schemas.LAP_TIMES}, round int, outcome string, year int",
     partition_by=["outcome", "year"],
     sort_by=["round"],
+    spread=True,
 )
 LapsLed = partial(BatchTable, schema="year int, driver_id bigint, laps_led bigint", key=SEASON)
 CarPlaces = partial(
@@ -94,21 +95,37 @@ def ingest_laps(
 
     Returns per race what has been written, and where. A copy may come at any time, so remembering
     laps in streaming state would grow a second table as large as the first. Each batch is instead
-    checked against the stored laps of its own races.
+    checked against the stored laps of its own races. Those travel as one bit per lap, and the
+    batch's own rows are shuffled once.
     """
     feed = spark.readStream.schema(schemas.LAP_TIMES).parquet(f"{inbox}/lap_times")
     races = spark.read.schema(schemas.RACES).parquet(f"{data_dir}/races.parquet")
     table = IngestedLaps(spark, output)
 
+    # A word of 64 bits stands for as many successive laps of a car.
+    word = F.struct("driver_id", F.shiftright("lap", 6).alias("word"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("lap"))
+    stored_before = F.zeroifnull(F.try_element_at("held", word)).bitwiseAND(bit) != 0
+    outcome = F.when(F.col("year").isNull(), "quarantined").otherwise("stored")
+
     def store(arrived: DataFrame, batch: int) -> None:
-        held = _touched_by(arrived, table.history(before=batch), ["race_id"])
-        table.commit(arrived.distinct().join(held, LAP, "left_anti"), batch)
+        with _races_in(arrived, races, "left") as touched:
+            words = (
+                _touched_by(touched, table.history(before=batch), ["race_id"])
+                .dropna(subset=LAP)
+                .groupBy("race_id", word.alias("word"))
+                .agg(F.bit_or(bit).alias("bits"))
+            )
+            laps, words, calendar = by_race(arrived, words, touched)
+            held = words.groupBy("race_id").agg(
+                F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("held")
+            )
+            fresh = laps.join(held, "race_id", "left").where(~stored_before).drop("held").distinct()
+            dated = fresh.join(calendar, "race_id", "left").withColumn("outcome", outcome)
+            table.commit(dated, batch)
 
-    outcome = F.when(F.col("year").isNull(), "quarantined").otherwise("stored")
     (
-        feed.join(races.select("race_id", "year", "round"), "race_id", "left")
-        .withColumn("outcome", outcome)
-        .writeStream.foreachBatch(store)
+        feed.writeStream.foreachBatch(store)
         .trigger(**trigger)
         .start(checkpointLocation=f"{output}/progress")
         .awaitTermination()

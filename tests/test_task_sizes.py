@@ -40,6 +40,7 @@ def small_tasks(monkeypatch):
     ("job", "sql"),
     [
         pytest.param(live.follow_places_moved, live.CAR_PLACES_MOVED_SQL, id="places"),
+        pytest.param(live.ingest_laps, live.INGESTED_LAPS_SQL, id="ingest"),
     ],
 )
 def test_a_large_batch_is_cut_into_small_tasks(spark, long_races, tmp_path, monkeypatch, job, sql):
