@@ -143,6 +143,7 @@ def flagged_laps(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     races = spark.read.schema(schemas.RACES).parquet(f"{data_dir}/races.parquet")
 
     recent = races.where(F.col("year") >= settings.start_year).select("race_id", "year")
+    lap_times, pit_stops, recent = by_race(lap_times, pit_stops, recent)
     return lap_steps(lap_times.join(recent, "race_id"), pit_stops)
 
 

@@ -281,7 +281,7 @@ def race_weekend_facts(spark: SparkSession, data_dir: str, output: str | None =
     pit_stops = spark.read.schema(schemas.PIT_STOPS).parquet(f"{data_dir}/pit_stops.parquet")
 
     cars = (
-        laps.lap_steps(lap_times, pit_stops)
+        laps.lap_steps(*laps.by_race(lap_times, pit_stops))
         .groupBy(*CAR)
         .agg(
             F.count_if(~F.col("prev_lap").eqNullSafe(F.col("lap"))).alias("laps"),

@@ -65,6 +65,8 @@ def test_a_large_batch_is_cut_into_small_tasks(spark, long_races, tmp_path, monk
     "name",
     [
         "close_battles",
+        "clean_lap_deltas",
+        "race_weekend_facts",
     ],
 )
 def test_a_job_cuts_the_laps_into_small_tasks(spark, long_races, name):
