@@ -69,6 +69,7 @@ def test_a_large_batch_is_cut_into_small_tasks(spark, long_races, tmp_path, monk
         "race_weekend_facts",
         "pit_lap_flags",
         "driver_reports_export",
+        "overtake_pool",
     ],
 )
 def test_a_job_cuts_the_laps_into_small_tasks(spark, long_races, name):
