@@ -349,8 +349,9 @@ def on_track_passes(spark: SparkSession, data_dir: str) -> DataFrame:
     races = spark.read.schema(schemas.RACES).parquet(f"{data_dir}/races.parquet")
 
     # One shuffle by race serves both the window by car and the grouping by lap.
+    lap_times, pit_stops, races = by_race(lap_times, pit_stops, races)
     racing = (
-        lap_steps(lap_times.repartition("race_id"), pit_stops)
+        lap_steps(lap_times, pit_stops)
         .where(F.col("on_track") & F.col("position").isNotNull())
         .where(F.col("prev_lap") == F.col("lap").cast("long") - 1)
     )

@@ -74,6 +74,7 @@ def test_a_large_batch_is_cut_into_small_tasks(spark, long_races, tmp_path, monk
         "overtakes_by_volume",
         "places_moved",
         "season_table",
+        "on_track_passes",
     ],
 )
 def test_a_job_cuts_the_laps_into_small_tasks(spark, long_races, name):
