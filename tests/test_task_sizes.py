@@ -75,6 +75,7 @@ def test_a_large_batch_is_cut_into_small_tasks(spark, long_races, tmp_path, monk
         "places_moved",
         "season_table",
         "on_track_passes",
+        "gain_breakdown",
     ],
 )
 def test_a_job_cuts_the_laps_into_small_tasks(spark, long_races, name):
