@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapledger import schemas
-from lapledger.algorithms import round_half_even, running_totals
+from lapledger.algorithms import BROADCAST_ROWS, round_half_even, running_totals
 from lapledger.results import driver_names, race_entries, scored_years
 from lapledger.schemas import CAR, LAP, SEASON
 from lapledger.settings import DEFAULTS, Settings
@@ -143,6 +143,10 @@ def flagged_laps(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     races = spark.read.schema(schemas.RACES).parquet(f"{data_dir}/races.parquet")
 
     recent = races.where(F.col("year") >= settings.start_year).select("race_id", "year")
+    # A calendar that can be broadcast keeps the laps of earlier seasons out of the shuffle.
+    broadcasts = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    if broadcasts and recent.count() <= BROADCAST_ROWS:
+        lap_times = lap_times.join(F.broadcast(recent), "race_id", "left_semi")
     lap_times, pit_stops, recent = by_race(lap_times, pit_stops, recent)
     return lap_steps(lap_times.join(recent, "race_id"), pit_stops)
 
