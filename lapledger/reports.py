@@ -337,12 +337,11 @@ def _report_parts(
 
     # The parts are many small Spark jobs, which fill the cores only if they run side by side.
     with ThreadPoolExecutor(16) as pool:
-        shown_laps = (
-            tables["lap_times"]
-            .join(years, "race_id")
-            .where(own | (F.col("year") == settings.overtake_year))
+        lap_times, pit_stops, calendar = laps.by_race(
+            tables["lap_times"], tables["pit_stops"], years
         )
-        steps = laps.lap_steps(shown_laps, tables["pit_stops"])
+        shown = own | (F.col("year") == settings.overtake_year)
+        steps = laps.lap_steps(lap_times.join(calendar, "race_id").where(shown), pit_stops)
         shared = [
             pool.submit(slams.car_lap_records(tables["lap_times"]).checkpoint),
             pool.submit(laps.season_lap_totals(steps).drop("laps_led").checkpoint),

@@ -76,6 +76,7 @@ def test_a_large_batch_is_cut_into_small_tasks(spark, long_races, tmp_path, monk
         "season_table",
         "on_track_passes",
         "gain_breakdown",
+        "report_payload",
     ],
 )
 def test_a_job_cuts_the_laps_into_small_tasks(spark, long_races, name):
