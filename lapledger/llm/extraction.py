@@ -5,7 +5,9 @@
 2. The streams of a host are concatenated, and their suffixes sorted. Neighbours in that suffix
    array that agree for `min_tokens` and lie on different pages are a long repeat. A large host is
    dealt into shards of bounded size. They add up what their suffix arrays found, so each page is
-   held against all pages of its host, however many shards that takes.
+   held against all pages of its host, however many shards that takes. Most text is on one page
+   only, so they first compare short fingerprints, and then add up only what may be shared
+   (Sanders, Schlag and Müller, 2013). Chance agreement costs a few bytes and changes no count.
 3. A block of text that such repeats cover is boilerplate, and the unique runs are kept.
 
 Repetition errs in two ways, and a check follows for each. An article may be copied or quoted on
@@ -19,29 +21,47 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice, pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
-import zstandard
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapledger.algorithms import lookup
-from lapledger.llm.common import prepare_workers
+from lapledger.llm import compact
+from lapledger.llm.common import bounded_sample, prepare_workers
 from lapledger.llm.html_blocks import Block, Element, Page, read_page
 
 # A window is `min_tokens` successive tokens, and goes by a 64-bit key. The first of these keys
 # stands for any window that runs past its page, and the second counts the pages themselves.
-_CUT_OFF, _EVERY_PAGE = 0, 1
+_CUT_OFF, _EVERY_PAGE = np.uint64(0), np.uint64(1)
 _KEY_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
-_COUNTS = "host long, shard long, bucket long, keys array<long>, counts array<int>"
-_SLOTS = "host long, shard long, slot long, words long, unique_words long"
+# The windows of a host meet in buckets, each of which takes those of this many full shards.
+_BUCKET_SHARDS = 8
+
+# The dictionary that pages are compressed with learns from the start of this many of them.
+_SAMPLE_PAGES, _SAMPLE_BYTES = 1_000, 2**14
+
+# What a shard and a bucket tell each other. `ranks` number the shard's distinct keys in order.
+_LISTS = "host long, shard long, bucket long, ranks binary, keys binary, counts binary"
+_LIST_FIELDS = pa.schema(
+    dict.fromkeys(["host", "shard", "bucket"], pa.int64())
+    | dict.fromkeys(["ranks", "keys", "counts"], pa.binary())
+)
+
+# A shard has a row for each slot, and one without a slot for the `covers` of all its blocks.
+_SLOTS = "host long, shard long, slot long, words long, unique_words long, covers binary"
+_SLOT_FIELDS = pa.schema(
+    dict.fromkeys(["host", "shard", "slot", "words", "unique_words"], pa.int64())
+    | {"covers": pa.binary()}
+)
 
 _FIGURES = pa.schema(
     {"text": pa.string(), "repeated_chars": pa.int64(), "marked_chars": pa.int64()}
@@ -90,7 +110,7 @@ class Windows(NamedTuple):
 
 
 class _Stream(NamedTuple):
-    """Per token of some pages its code, page and window, and per block where its words lie."""
+    """Per token of some pages its hash, page and window, and per block where its words lie."""
 
     tokens: np.ndarray
     page_of: np.ndarray
@@ -99,6 +119,46 @@ class _Stream(NamedTuple):
     stops: np.ndarray
 
 
+@dataclass(frozen=True)
+class _Shard:
+    """The `rows` of one shard, with the `dictionary` that their pages are compressed with."""
+
+    rows: pa.Table
+    dictionary: Broadcast[bytes]
+
+    def __getitem__(self, column: str) -> int:
+        return self.rows[column][0].as_py()
+
+    @property
+    def weight(self) -> int:
+        """How often its pages count. Those of an echo have counted in another shard."""
+        return int(self["shard"] < self["shards"])
+
+    @property
+    def sender(self) -> dict[str, int]:
+        """The columns by which an answer finds its way back."""
+        return {"host": self["host"], "shard": self["shard"]}
+
+    def records(self) -> tuple[list[bytes], pa.Array]:
+        """The distinct pages, in the same order however the rows came, and each row's page."""
+        distinct = pc.unique(self.rows["page"]).sort()
+        expand = compact.decompressor(self.dictionary.value).decompress
+        return list(map(expand, distinct.to_pylist())), pc.index_in(self.rows["page"], distinct)
+
+    def read(self, min_tokens: int) -> tuple[Sequence[bytes], _Stream]:
+        """The structure of each distinct page, still as text, and the tokens of them all."""
+        structures, lines = zip(*(record.split(b"\n", 1) for record in self.records()[0]))
+        return structures, _stream(lines, min_tokens)
+
+    def by_bucket(self, keys: np.ndarray) -> Iterator[tuple[dict[str, int], slice]]:
+        """For each bucket that gets some of the ascending `keys`, its address and its stretch."""
+        buckets = (keys >> 32) * self["buckets"] >> 32
+        cuts = np.flatnonzero(np.diff(buckets.view(np.int64), prepend=-1, append=-1))
+        sender = self.sender
+        for start, stop in pairwise(cuts.tolist()):
+            yield sender | {"bucket": int(buckets[start])}, slice(start, stop)
+
+
 def extract_main_text(
     pages: DataFrame,
     rule: RepeatRule = RepeatRule(),
@@ -127,18 +187,23 @@ def extract_main_text(
         F.xxhash64("html").alias("version"),
     )
     load = F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("html")) / shard_bytes)
-    hosts = located.groupBy("host").agg(F.ceil(load).alias("shards"))
+    size = F.sum(F.octet_length("html")) + 1
+    # A fingerprint has four values or more for each byte of its host, so few agree by chance.
+    hosts = located.groupBy("host").agg(
+        F.ceil(load).alias("shards"),
+        F.ceil(size / (_BUCKET_SHARDS * shard_bytes)).alias("buckets"),
+        (F.ceil(F.log2(size)) + 2).alias("bits"),
+    )
     versions = located.groupBy("host", "version").agg(
         F.ceil(load).alias("echoes"), F.pmod(F.min("draw"), F.ceil(load)).alias("first")
     )
     sized = lookup(located, hosts.where(F.col("shards") > 1), ["host"], spread=F.col("draw"))
     sized = lookup(sized, versions.where(F.col("echoes") > 1), ["host", "version"], F.col("draw"))
 
-    @F.arrow_udf("binary")
-    def parsed(htmls: pa.Array) -> pa.Array:
-        pack = zstandard.ZstdCompressor().compress
-        texts = (json.dumps(read_page(html.as_py()), ensure_ascii=False) for html in htmls)
-        return pa.array([pack(text.encode()) for text in texts], pa.binary())
+    html = F.make_valid_utf8("html")
+    openings = located.select("draw", F.substring(_parsed(html), 1, _SAMPLE_BYTES).alias("page"))
+    sample = [bytes(row.page) for row in bounded_sample(openings, _SAMPLE_PAGES, "draw").collect()]
+    dictionary = spark.sparkContext.broadcast(compact.train_dictionary(sample))
 
     # Equal pages meet in one shard and count once. Where one has more copies than a shard holds,
     # the rest go to echoes of that shard, numbered from `shards` on, which add to no count.
@@ -146,216 +211,315 @@ def extract_main_text(
     shard = F.pmod(F.xxhash64("page"), "shards") + echo * F.col("shards")
     shards = (
         sized.withColumn("shards", F.coalesce("shards", F.lit(1)))
-        .withColumn("page", parsed(F.make_valid_utf8("html")))
-        .select("page_id", "url", "host", "shards", shard.alias("shard"), "page")
+        .withColumn("page", _parsed(html, dictionary))
+        .select("page_id", "url", "host", "shards", "buckets", "bits", shard.alias("shard"), "page")
         .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "host", "shard")
         .groupBy("host", "shard")
     )
-    repeats = (
-        shards.applyInArrow(lambda rows: _shard_windows(rule, rows), _COUNTS)
+
+    def told(known: DataFrame, step: Callable[..., pa.Table], schema: str) -> DataFrame:
+        return shards.cogroup(known.groupBy("host", "shard")).applyInArrow(
+            lambda rows, lists: step(rule, _Shard(rows, dictionary), lists), schema
+        )
+
+    suspects = (
+        shards.applyInArrow(lambda rows: _fingerprints(rule, _Shard(rows, dictionary)), _LISTS)
         .groupBy("host", "bucket")
-        .applyInArrow(_host_repeats, _COUNTS)
+        .applyInArrow(_host_suspects, _LISTS)
     )
-    # The window sees one row per shard.
-    slot = Window.partitionBy("host", "slot")
+    windows = told(suspects, _shard_windows, _LISTS)
+    repeats = windows.groupBy("host", "bucket").applyInArrow(_host_repeats, _LISTS)
+    # The window sees one row per shard, and the covers of each shard pass it by themselves.
+    slot = Window.partitionBy("host", "slot", F.when(F.col("slot").isNull(), F.col("shard")))
     novelty = F.sum("unique_words").over(slot) / F.sum("words").over(slot)
-    slots = (
-        shards.cogroup(repeats.groupBy("host", "shard"))
-        .applyInArrow(lambda rows, known: _shard_slots(rule, rows, known), _SLOTS)
-        .select("host", "shard", "slot", novelty.alias("novelty"))
+    evidence = told(repeats, _shard_slots, _SLOTS).select(
+        "host", "shard", "slot", novelty.alias("novelty"), "covers"
     )
-    evidence = repeats.unionByName(slots, allowMissingColumns=True)
 
     id_type = pages.schema["page_id"].dataType.simpleString()
     found = f"page_id {id_type}, url string, text string, repeated_chars long, marked_chars long"
     return (
-        shards.cogroup(evidence.groupBy("host", "shard"))
-        .applyInArrow(lambda rows, known: _extract(rule, rows, known), found)
+        told(evidence, _extract, found)
         .withColumn("n_chars", F.length("text").cast("long"))
         .select("page_id", "url", "text", "n_chars", "repeated_chars", "marked_chars")
     )
 
 
-def _shard_windows(rule: RepeatRule, rows: pa.Table) -> pa.Table:
-    """The windows of a shard, in one bucket per shard of its host. A lone shard keeps them."""
-    host, shard, shards = (rows[name][0].as_py() for name in ("host", "shard", "shards"))
-    keys = counts = np.empty(0, np.int64)
-    if shards > 1:
-        stream = _stream(_distinct_pages(rows)[0], rule.min_tokens)
-        keys, counts = _count_windows(stream, rule.min_tokens)
-    votes = counts * (shard < shards)
-    return _in_lists(host, np.full(len(keys), shard), keys % shards, keys, votes)
+def _parsed(html: Column, dictionary: Broadcast[bytes] | None = None) -> Column:
+    """Each page as a record, which is compressed if there is a `dictionary`."""
+
+    @F.arrow_udf("binary")
+    def parsed(htmls: pa.Array) -> pa.Array:
+        records = (_record(read_page(page.as_py())) for page in htmls)
+        if dictionary is not None:
+            records = map(compact.compressor(dictionary.value).compress, records)
+        return pa.array(list(records), pa.binary())
+
+    return parsed(html)
+
+
+def _record(page: Page) -> bytes:
+    """A line for the structure of `page`, and then its `_lines`."""
+    structure = [page.elements, [(block.element, block.linked) for block in page.blocks]]
+    return json.dumps(structure, separators=(",", ":")).encode() + b"\n" + _lines(page)
+
+
+def _lines(page: Page) -> bytes:
+    """The markup and the text of each block, and then the ending. None holds a line break."""
+    return "".join([*(f"{b.markup}\n{b.text}\n" for b in page.blocks), page.ending]).encode()
+
+
+def _page(record: bytes) -> Page:
+    structure, *lines, ending = record.decode().split("\n")
+    elements, places = json.loads(structure)
+    blocks = map(Block, lines[::2], lines[1::2], *zip(*places))
+    return Page(list(starmap(Element, elements)), list(blocks), ending)
+
+
+def _block_slots(structure: bytes) -> list[int]:
+    elements, places = json.loads(structure)
+    slot = Element._fields.index("slot")
+    return [elements[element][slot] for element, _ in places]
+
+
+def _fingerprints(rule: RepeatRule, shard: _Shard) -> pa.Table:
+    """The leading bits of a shard's keys, with the first rank of each list. A lone one has none."""
+    if shard["shards"] == 1:
+        return _lists([])
+    keys = _distinct_keys(shard.read(rule.min_tokens)[1])
+    fingerprints = keys >> 64 - shard["bits"]
+    return _lists(
+        (address, np.array([part.start]), fingerprints[part], None)
+        for address, part in shard.by_bucket(keys)
+    )
+
+
+def _host_suspects(bucket: pa.Table) -> pa.Table:
+    """For each shard, the ranks of its windows in `bucket` whose fingerprint came twice or more."""
+    fingerprints = _unpacked(bucket, "keys")
+    ordered = np.sort(np.concatenate(fingerprints))
+    twice = pa.array(ordered[1:][ordered[1:] == ordered[:-1]])
+    suspect = pc.is_in(pa.chunked_array(fingerprints), twice).to_numpy()
+    return _lists(
+        (address, int(first[0]) + np.flatnonzero(flags), None, None)
+        for address, first, flags in _replies(bucket, fingerprints, suspect)
+    )
+
+
+def _shard_windows(rule: RepeatRule, shard: _Shard, suspects: pa.Table) -> pa.Table:
+    """The whole keys and the counts of those windows that repeat in a shard or may do beyond it."""
+    if shard["shards"] == 1:
+        return _lists([])
+    keys, counts = _count_windows(shard.read(rule.min_tokens)[1], rule.min_tokens)
+    listed = counts >= 2
+    listed[_joined(suspects, "ranks")] = True
+    ranks, keys, counts = np.flatnonzero(listed), keys[listed], counts[listed] * shard.weight
+    return _lists(
+        (address, ranks[part], keys[part], counts[part]) for address, part in shard.by_bucket(keys)
+    )
 
 
 def _host_repeats(bucket: pa.Table) -> pa.Table:
     """For each shard, those of its windows in `bucket` that several pages of the host have."""
-    keys, counts = _windows_in(bucket)
-    shard = np.repeat(bucket["shard"].to_numpy(), pc.list_value_length(bucket["keys"]).to_numpy())
-    window = pa.array(keys).dictionary_encode().indices.to_numpy()
-    totals = np.bincount(window, counts)[window]
-    shared = totals >= 2
-    keys = keys[shared]
-    return _in_lists(bucket["host"][0].as_py(), shard[shared], 0 * keys, keys, totals[shared])
-
-
-def _in_lists(
-    host: int, shard: np.ndarray, bucket: np.ndarray, keys: np.ndarray, counts: np.ndarray
-) -> pa.Table:
-    windows = {"shard": shard, "bucket": bucket, "keys": keys, "counts": counts.astype(np.int32)}
-    lists = (
-        pa.table(windows)
-        .group_by(["shard", "bucket"], use_threads=False)
-        .aggregate([("keys", "list"), ("counts", "list")])
-        .select(["shard", "bucket", "keys_list", "counts_list"])
-        .rename_columns(list(windows))
+    keys = _unpacked(bucket, "keys")
+    window = pa.array(np.concatenate(keys)).dictionary_encode().indices.to_numpy()
+    totals = np.bincount(window, _joined(bucket, "counts"))[window]
+    return _lists(
+        (address, ranks[counts >= 2], None, counts[counts >= 2])
+        for address, ranks, counts in _replies(bucket, keys, totals)
     )
-    return lists.add_column(0, "host", pa.array(np.full(len(lists), host, np.int64)))
-
-
-def _windows_in(lists: pa.Table) -> Windows:
-    return Windows(*(pc.list_flatten(lists[name]).to_numpy() for name in Windows._fields))
-
-
-def _shard_slots(rule: RepeatRule, rows: pa.Table, repeats: pa.Table) -> pa.Table:
-    """What a shard adds to the words and the unique words in each slot of its host's template."""
-    host, shard, shards = (rows[name][0].as_py() for name in ("host", "shard", "shards"))
-    words = unique_words = Counter()
-    if shards > 1:
-        pages, _ = _distinct_pages(rows)
-        words, unique_words = _slot_words(pages, repeat_cover(pages, rule, _windows_in(repeats)))
-    columns = {
-        "host": [host] * len(words),
-        "shard": [shard] * len(words),
-        "slot": list(words),
-        "words": [words[slot] * (shard < shards) for slot in words],
-        "unique_words": [unique_words[slot] * (shard < shards) for slot in words],
-    }
-    return pa.table({name: pa.array(values, pa.int64()) for name, values in columns.items()})
-
-
-def _extract(rule: RepeatRule, rows: pa.Table, evidence: pa.Table) -> pa.Table:
-    pages, numbers = _distinct_pages(rows)
-    repeats = novelty = None
-    if rows["shards"][0].as_py() > 1:
+
+
+def _replies(
+    bucket: pa.Table, keys: Sequence[np.ndarray], answers: np.ndarray
+) -> Iterator[tuple[dict[str, int], np.ndarray, np.ndarray]]:
+    """For each list in `bucket` its address, its ranks and the `answers` to its `keys`."""
+    addresses = bucket.select(["host", "shard", "bucket"]).to_pylist()
+    cuts = np.cumsum([len(part) for part in keys[:-1]], dtype=np.intp)
+    return zip(addresses, _unpacked(bucket, "ranks"), np.split(answers, cuts))
+
+
+def _lists(lists: Iterable[tuple]) -> pa.Table:
+    """A row for each address with its ranks, keys and counts, unless it has no ranks."""
+    rows = [
+        {
+            **address,
+            "ranks": compact.pack_ascending(ranks),
+            "keys": None if keys is None else compact.pack_ascending(keys),
+            "counts": None if counts is None else compact.pack_counts(counts),
+        }
+        for address, ranks, keys, counts in lists
+        if len(ranks)
+    ]
+    return pa.Table.from_pylist(rows, _LIST_FIELDS)
+
+
+def _unpacked(lists: pa.Table, name: str) -> list[np.ndarray]:
+    unpack = compact.unpack_counts if name == "counts" else compact.unpack_ascending
+    return list(map(unpack, lists[name].to_pylist()))
+
+
+def _joined(lists: pa.Table, name: str) -> np.ndarray:
+    return np.concatenate([np.empty(0, np.intp), *_unpacked(lists, name)], dtype=np.intp)
+
+
+def _shard_slots(rule: RepeatRule, shard: _Shard, repeats: pa.Table) -> pa.Table:
+    """How far its host's `repeats` cover a shard, and what that adds to each slot's words."""
+    if shard["shards"] == 1:
+        return _SLOT_FIELDS.empty_table()
+    structures, stream = shard.read(rule.min_tokens)
+    keys = _distinct_keys(stream)[_joined(repeats, "ranks")]
+    covers = _covers(stream, rule, Windows(keys, _joined(repeats, "counts")))
+    slots = [slot for structure in structures for slot in _block_slots(structure)]
+    sender = shard.sender
+    rows = [
+        sender | {"slot": slot, "words": words, "unique_words": unique_words}
+        for slot, words, unique_words in _slot_words(slots, covers * shard.weight)
+    ]
+    rows.append(sender | {"covers": compact.pack_counts(covers.ravel())})
+    return pa.Table.from_pylist(rows, _SLOT_FIELDS)
+
+
+def _extract(rule: RepeatRule, shard: _Shard, evidence: pa.Table) -> pa.Table:
+    rows, (records, numbers) = shard.rows, shard.records()
+    pages, covers, novelty = list(map(_page, records)), None, None
+    if shard["shards"] > 1:
+        covers = compact.unpack_counts(evidence["covers"].drop_null()[0].as_py()).reshape(3, -1)
         slots = evidence.select(["slot", "novelty"]).drop_null().to_pydict()
-        repeats, novelty = _windows_in(evidence), dict(zip(slots["slot"], slots["novelty"]))
-    texts = _main_texts(pages, rule, repeats, novelty)
+        covers, novelty = _by_page(covers, pages), dict(zip(slots["slot"], slots["novelty"]))
+    texts = _main_texts(pages, rule, covers, novelty)
     found = pa.table(list(map(list, zip(*texts))), schema=_FIGURES).take(numbers)
     return found.add_column(0, "url", rows["url"]).add_column(0, "page_id", rows["page_id"])
 
 
-def _distinct_pages(rows: pa.Table) -> tuple[list[Page], pa.Array]:
-    """The distinct pages of a shard, and which of them each row has."""
-    distinct = rows["page"].combine_chunks().dictionary_encode()
-    return [_unpack(packed) for packed in distinct.dictionary.to_pylist()], distinct.indices
-
-
-def _unpack(packed: bytes) -> Page:
-    elements, blocks, ending = json.loads(zstandard.decompress(packed))
-    return Page(list(map(Element._make, elements)), list(map(Block._make, blocks)), ending)
-
-
 def _main_texts(
     pages: Sequence[Page],
     rule: RepeatRule,
-    repeats: Windows | None = None,
+    covers: list[list[Cover]] | None = None,
     novelty: dict[int, float] | None = None,
 ) -> Iterator[tuple[str, int, int]]:
     """For each of a host's distinct `pages`, its text and the two counts of removed characters.
 
-    If the host has other pages too, `repeats` and `novelty` are those of all of them.
+    If the host has other pages too, `covers` and `novelty` are those against all of them.
     """
-    covers = repeat_cover(pages, rule, repeats)
-    if novelty is None:
-        words, unique_words = _slot_words(pages, covers)
-        novelty = {slot: unique_words[slot] / total for slot, total in words.items()}
+    if covers is None:
+        covers = repeat_cover(pages, rule)
+        slots = [page.elements[block.element].slot for page in pages for block in page.blocks]
+        figures = np.array([cover for page in covers for cover in page]).reshape(-1, 3).T
+        novelty = {slot: unique / words for slot, words, unique in _slot_words(slots, figures)}
 
     for page, page_covers in zip(pages, covers):
         repeated = [cover.repeated >= rule.min_cover * cover.words for cover in page_covers]
         kept = _choose_blocks(page, page_covers, repeated, novelty, rule)
-        removed = Counter()
+        removed = [0, 0]
         for block, is_repeated, is_kept in zip(page.blocks, repeated, kept):
             removed[is_repeated] += 0 if is_kept else len(block.text)
         text = " ".join(block.text for block, is_kept in zip(page.blocks, kept) if is_kept)
         yield text, removed[True], removed[False]
 
 
-def _slot_words(pages: Sequence[Page], covers: list[list[Cover]]) -> tuple[Counter, Counter]:
-    """Per slot of the template, the words of `pages` and those of them that lie in no repeat."""
-    words, unique_words = Counter(), Counter()
-    for page, page_covers in zip(pages, covers):
-        for block, cover in zip(page.blocks, page_covers):
-            slot = page.elements[block.element].slot
-            words[slot] += cover.words
-            unique_words[slot] += cover.words - cover.repeated
-    return words, unique_words
+def _slot_words(slots: Sequence[int], covers: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Each of the `slots` of some blocks, with its words and those of them in no repeat."""
+    distinct, numbers = np.unique(slots, return_inverse=True)
+    words, repeated = (np.bincount(numbers, row).astype(np.int64) for row in covers[:2])
+    return zip(distinct.tolist(), words.tolist(), (words - repeated).tolist())
 
 
-def repeat_cover(
-    pages: Sequence[Page], rule: RepeatRule, repeats: Windows | None = None
-) -> list[list[Cover]]:
-    """For each block of each page, how far long repeats cover it.
+def repeat_cover(pages: Sequence[Page], rule: RepeatRule) -> list[list[Cover]]:
+    """For each block of each page, how far long repeats across `pages` cover it."""
+    stream = _stream(list(map(_lines, pages)), rule.min_tokens)
+    return _by_page(_covers(stream, rule, _count_windows(stream, rule.min_tokens)), pages)
 
-    Those are the repeats across `pages`, unless the `repeats` of a larger host are given.
-    """
-    stream = _stream(pages, rule.min_tokens)
-    keys, counts = repeats or _count_windows(stream, rule.min_tokens)
+
+def _by_page(covers: np.ndarray, pages: Sequence[Page]) -> list[list[Cover]]:
+    blocks = map(Cover, *covers.tolist())
+    return [list(islice(blocks, len(page.blocks))) for page in pages]
+
+
+def _covers(stream: _Stream, rule: RepeatRule, windows: Windows) -> np.ndarray:
+    """A row for each figure of `Cover` and a column for each block, given the host's `windows`."""
+    keys, counts = windows
     shared = counts >= 2
     # A window that is not listed takes the last count: it is on its own page only.
     found = pc.index_in(np.append(stream.keys, _EVERY_PAGE), pa.array(keys[shared])).fill_null(-1)
     pages_with = np.append(counts[shared], 1)[found.to_numpy()]
     sharing, host_pages = pages_with[:-1], pages_with[-1]
 
-    def covered_words(least_pages: float) -> list[int]:
+    def covered_words(least_pages: float) -> np.ndarray:
         places = np.arange(len(sharing))
         reach = np.maximum.accumulate((places + rule.min_tokens) * (sharing >= least_pages))
         before = np.concatenate([[0], np.cumsum(reach > places)])
-        return (before[stream.stops] - before[stream.starts]).tolist()
+        return before[stream.stops] - before[stream.starts]
 
     most_pages = max(rule.template_pages, rule.template_share * host_pages)
-    words = (stream.stops - stream.starts).tolist()
-    covers = map(Cover, words, covered_words(2), covered_words(most_pages))
-    return [[next(covers) for _ in page.blocks] for page in pages]
-
-
-def _stream(pages: Sequence[Page], min_tokens: int) -> _Stream:
-    """The tokens of `pages`, one page after another."""
-    segments, text_segments, first_segments = [], [], []
-    for number, page in enumerate(pages):
-        first_segments.append(len(segments))
-        for block in page.blocks:
-            text_segments.append(len(segments) + 1)
-            segments += [block.markup, block.text]
-        # No text holds a line break, so this token is unique and no repeat runs into the next page.
-        segments.append(f"{page.ending} \n{number}")
-    split = pc.split_pattern(pa.array(segments, pa.large_string()), " ")
-    coded = split.flatten().dictionary_encode()
-    tokens = coded.indices.to_numpy()
-    bounds = split.offsets.to_numpy()
-    page_sizes = np.diff(bounds[first_segments], append=len(tokens))
-    page_of = np.repeat(np.arange(len(pages), dtype=np.int32), page_sizes)
-
-    # Unlike its code, the hash of a token is the same in every shard.
-    spellings = coded.dictionary.cast(pa.large_binary()).to_pylist()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[tokens]
+    return np.stack([stream.stops - stream.starts, covered_words(2), covered_words(most_pages)])
+
+
+def _stream(pages: Sequence[bytes], min_tokens: int) -> _Stream:
+    """The tokens in the `_lines` of `pages`, one page after another."""
+    # An empty line closes each page, and its token belongs to no whole window.
+    text = np.frombuffer(b"\n\n".join([*pages, bytes(8)]), np.uint8)
+    ends = np.flatnonzero((text == ord(" ")) | (text == ord("\n")))
+    tokens = _token_hashes(text, ends)
+    line_stops = np.flatnonzero(text[ends] == ord("\n")) + 1
+    page_stops = np.searchsorted(ends, np.cumsum([len(page) + 2 for page in pages]))
+    page_of = np.repeat(np.arange(len(pages), dtype=np.int32), np.diff(page_stops, prepend=0))
+
     keys = np.zeros(len(tokens), np.uint64)
     for step in range(min(min_tokens, len(tokens))):
         keys *= _KEY_FACTOR
-        keys[: len(keys) - step] += hashes[step:]
-    keys[np.arange(len(keys)) + min_tokens >= np.cumsum(page_sizes)[page_of]] = _CUT_OFF
+        keys[: len(keys) - step] += tokens[step:]
+    keys[np.arange(min_tokens, len(keys) + min_tokens) >= page_stops[page_of]] = _CUT_OFF
+
+    # Every second line is a text, or else the one that closes its page.
+    starts, stops = line_stops[::2], line_stops[1::2]
+    is_text = stops != page_stops[page_of[starts]]
+    return _Stream(tokens, page_of, keys, starts[is_text], stops[is_text])
 
-    texts = np.array(text_segments, np.intp)
-    return _Stream(tokens, page_of, keys.view(np.int64), bounds[texts], bounds[texts + 1])
+
+def _token_hashes(text: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each token of `text`, given the separators at which they end.
+
+    A token is read in pieces of eight bytes, so the text must run on that far past the last.
+    """
+    lengths = np.diff(ends, prepend=-1) - 1
+    pieces = (lengths >> 3) + 1
+    stops = np.cumsum(pieces)
+    offsets = np.arange(stops[-1]) - np.repeat(stops - pieces, pieces) << 3
+    eights = np.ndarray(len(text) - 7, "<u8", text, strides=1)
+    mixed = eights[np.repeat(ends - lengths, pieces) + offsets]
+    # One bit marks where the token ends in its last piece.
+    mark = np.uint64(1) << ((lengths & 7) << 3).view(np.uint64)
+    mixed[stops - 1] = mixed[stops - 1] & mark - 1 | mark
+    # Each piece goes with its place through SplitMix64 (Steele, Lea and Flood, 2014).
+    mixed += (offsets + 1).view(np.uint64) * _KEY_FACTOR
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed ^= mixed >> shift
+        mixed *= factor
+    mixed ^= mixed >> 31
+    return np.diff(np.cumsum(mixed)[stops - 1], prepend=np.uint64(0))
+
+
+def _distinct_keys(stream: _Stream) -> np.ndarray:
+    """The keys that `_count_windows` gives, without the work of counting."""
+    keys = np.sort(np.append(stream.keys, [_CUT_OFF, _EVERY_PAGE]))
+    return keys[1:][keys[1:] != keys[:-1]]
 
 
 def _count_windows(stream: _Stream, min_tokens: int) -> Windows:
-    """Each distinct window of `stream`, with the number of its pages that have it."""
+    """Each distinct window of `stream` by ascending key, with the number of pages that have it."""
+    codes = pa.array(stream.tokens).dictionary_encode().indices.to_numpy().astype(np.int64)
+    # The token that closes a page gets a code of its own, so no repeat runs into the next page.
+    closing = np.flatnonzero(np.diff(stream.page_of, append=-1))
+    codes[closing] = len(codes) + np.arange(len(closing))
     # Suffixes that agree for `min_tokens` are neighbours, and among themselves in page order.
-    order, differs = suffix_array(stream.tokens, min_tokens)
+    order, differs = suffix_array(codes, min_tokens)
     new_page = differs | (np.diff(stream.page_of[order], prepend=-1) != 0)
     keys, counts = stream.keys[order[differs]], np.bincount(np.cumsum(differs)[new_page] - 1)
-    whole, pages = keys != _CUT_OFF, stream.page_of[-1] + 1
-    return Windows(np.append(keys[whole], _EVERY_PAGE), np.append(counts[whole], pages))
+    whole = keys != _CUT_OFF
+    keys, ranks = np.unique(np.append(keys[whole], _EVERY_PAGE), return_inverse=True)
+    counts = np.bincount(ranks, np.append(counts[whole], len(closing)))
+    return Windows(keys, counts.astype(np.int64))
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:

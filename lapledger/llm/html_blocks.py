@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections import Counter
+from collections import defaultdict
+from dataclasses import dataclass
 from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -47,6 +48,15 @@ _INCIDENTAL_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]
 
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# A plain tag is in lower case, and its values are quoted and need no decoding. After the start tag
+# of a raw text, the parser has to change how it reads.
+_PLAIN_START = re.compile('<([a-z][a-z0-9]*)((?: [a-z][a-z-]*="[^"&<>]*")*)>')
+_PLAIN_ATTRIBUTE = re.compile(' ([^=]+)="([^"]*)"')
+_PLAIN_END = re.compile("</([a-z][a-z0-9]*)>")
+_RAW_TEXT = frozenset(
+    "iframe noembed noframes noscript plaintext script style textarea title xmp".split()
+)
+
 # Python refuses to read a number of thousands of digits. Eight already name no character.
 _LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
@@ -98,7 +108,8 @@ def read_page(html: str) -> Page:
     return Page(reader.elements, reader.blocks, " ".join(reader.markup))
 
 
-class _Open(NamedTuple):
+@dataclass(slots=True)
+class _Open:
     """An open tag, and what holds for the text inside it."""
 
     tag: str
@@ -114,18 +125,37 @@ class _Reader(HTMLParser):
         self.blocks: list[Block] = []
         self.markup: list[str] = []
         self._stack = [_Open("", 0, False, False)]
-        self._open_tags: Counter[str] = Counter()
+        self._open_tags: defaultdict[str, int] = defaultdict(int)
         self._pieces: list[str] = []
         self._link_chars = 0
 
+    def updatepos(self, i: int, j: int) -> int:
+        """Move on without counting lines, which nothing here asks for."""
+        return j
+
+    def parse_starttag(self, i: int) -> int:
+        """Take a plain start tag in one step, and leave any other to the parser."""
+        if not (plain := _PLAIN_START.match(self.rawdata, i)) or plain[1] in _RAW_TEXT:
+            return super().parse_starttag(i)
+        self.handle_starttag(plain[1], _PLAIN_ATTRIBUTE.findall(plain[2]) if plain[2] else [])
+        return plain.end()
+
+    def parse_endtag(self, i: int) -> int:
+        """Take a plain end tag in one step, and leave any other to the parser."""
+        if self.cdata_elem or not (plain := _PLAIN_END.match(self.rawdata, i)):
+            return super().parse_endtag(i)
+        self.handle_endtag(plain[1])
+        return plain.end()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _VOID:
             if tag not in _INLINE:
                 self.handle_data(" ")
             return
         given = dict(attrs)
-        token, marked = _describe(tag, *map(given.get, ("class", "id", "role", "itemprop")))
-        hidden = "hidden" in given or bool(_HIDING_STYLE.search(given.get("style") or ""))
+        get = given.get
+        token, marked = _describe(tag, get("class"), get("id"), get("role"), get("itemprop"))
+        hidden = "hidden" in given or bool((style := get("style")) and _HIDING_STYLE.search(style))
         if tag in _INLINE or tag in _UNSEEN:
             # In a listing, a class like "comment" only colours the code.
             hidden |= tag in _UNSEEN or marked and not self._open_tags["pre"]
@@ -158,6 +188,8 @@ class _Reader(HTMLParser):
                 self._link_chars += len(data.strip())
 
     def end_block(self) -> None:
+        if not self._pieces:
+            return
         if text := " ".join("".join(self._pieces).split()):
             linked = 2 * self._link_chars > len(text)
             self.blocks.append(Block(" ".join(self.markup), text, self._stack[-1].element, linked))

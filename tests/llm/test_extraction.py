@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 from itertools import pairwise
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -14,10 +15,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from lapledger.llm import extraction
+from lapledger.llm import extraction, html_blocks
 from lapledger.llm.html_blocks import read_page
 from tests.comparing import assert_same_rows, frame_of, rows_of
 from tests.llm.corpora import LONG_TEXT, prose
+from tests.plans import shuffled_bytes
 
 PAGES = "page_id bigint, url string, html string, text int, host int, page int, n_chars string"
 
@@ -28,6 +30,12 @@ SCRAPS = [
     *["<div class=ad>", "<b hidden>", "<p class>", " ", "\n", "\x00", " other words "],
 ]
 
+TAGS = [
+    *"<P> </P> <title> </title> <style> </style> <textarea> </textarea> <xmp> </xmp> <x-y>".split(),
+    *['<div class="ad" class="a b">', '<p id="" hidden="">', '<b style="display:none">', '"'],
+    *['<div class="a&#100;">', '<a href="/?a=1" title="a=\n">', '<div role="search" >', "</p >"],
+]
+
 
 def article(seed, paragraphs=3):
     return [prose(seed, 6), *(prose(seed * 10 + n + 1_000, 40) for n in range(paragraphs))]
@@ -99,6 +107,16 @@ def test_a_page_is_read_as_blocks_of_visible_text(markup, blocks):
     assert [block.text for block in read_page(markup).blocks] == blocks
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.sampled_from([*SCRAPS, *TAGS]), max_size=40).map("".join))
+def test_plain_tags_are_read_as_the_parser_reads_them(soup):
+    never = re.compile("(?!)")
+    with patch.multiple(html_blocks, _PLAIN_START=never, _PLAIN_END=never):
+        expected = read_page(soup)
+
+    assert read_page(soup) == expected
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from(SCRAPS), max_size=40).map("".join), min_size=1))
 def test_any_soup_of_tags_gives_a_text_and_accounts_for_the_rest(soups):
@@ -139,6 +157,36 @@ def test_the_size_of_the_shards_changes_no_result(spark, size):
     assert [row[2] for row in found[:12]] == [" ".join(article(n)) for n in range(10, 22)]
 
 
+def test_shards_exchange_a_few_bytes_for_each_word_that_never_repeats(spark):
+    articles = [article(n, paragraphs=9) for n in range(400)]
+    rows = [(n, f"https://a.test/{n}", unmarked_page(blocks)) for n, blocks in enumerate(articles)]
+    words = sum(len(block.split()) for blocks in articles for block in blocks)
+    whole, sharded = (
+        extraction.extract_main_text(frame_of(spark, PAGES, rows), shard_pages=size)
+        for size in (400, 50)
+    )
+
+    assert shuffled_bytes(sharded) - shuffled_bytes(whole) < 4 * words
+    assert rows_of(sharded) == rows_of(whole)
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.sampled_from(SCRAPS), max_size=40).map("".join))
+def test_a_page_comes_back_whole_from_its_record(soup):
+    page = read_page(soup)
+
+    assert extraction._page(extraction._record(page)) == page
+
+
+def test_tokens_have_equal_hashes_only_if_they_are_spelled_alike():
+    halves = ["", "a", "\x00", "\x01", "seven__", "eight___", "12345678", "é" * 20]
+    tokens = [(first + second).encode() for first in halves for second in halves]
+
+    hashes = extraction._stream([b" ".join(tokens)], 1).tokens[:-1].tolist()
+
+    assert len(set(zip(tokens, hashes, strict=True))) == len(set(tokens)) == len(set(hashes))
+
+
 def test_copied_and_quoted_articles_stay_while_a_standing_line_goes(spark):
     quote, plug = prose(77, 60), "Thank you for reading, and do tell all your friends about us."
     articles = [

@@ -70,6 +70,12 @@ def shuffled_rows(frame: DataFrame) -> list[int]:
     return [node.metrics().apply("shuffleRecordsWritten").value() for node in shuffles]
 
 
+def shuffled_bytes(frame: DataFrame) -> int:
+    """Run `frame`, and return the bytes that its shuffles wrote."""
+    shuffles = {node.id(): node for node in _executed_nodes(frame) if node.nodeName() == "Exchange"}
+    return sum(node.metrics().apply("shuffleBytesWritten").value() for node in shuffles.values())
+
+
 def rows_per_task(frames: Iterable[DataFrame]) -> float:
     """Run `frames`, and return the most rows that one of their shuffles gives an average task."""
     return max(
