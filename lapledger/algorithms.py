@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import count
 
@@ -23,6 +24,19 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def tasks_for(rows: DataFrame, task_rows: int) -> list[int]:
+    """What to pass to `repartition` before its keys, so that a task gets about `task_rows` rows.
+
+    The rows are counted, and more of them make more tasks rather than larger ones.
+    """
+    spark = rows.sparkSession
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    needed = math.ceil(rows.count() / task_rows)
+    # Adaptive execution may merge the parts of a table so small that it leaves enough of them.
+    few = needed <= min(usual, spark.sparkContext.defaultParallelism)
+    return [] if few else [max(needed, usual)]
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], spread: Column) -> DataFrame:
     """Left-join a `table` that grows with the data to `rows` in which one key may be very common.
 
@@ -61,7 +75,11 @@ def round_half_even(value: Column, places: int) -> Column:
 
 
 def running_totals(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], **amounts: Column
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str | Column],
+    task_rows: int | None = None,
+    **amounts: Column,
 ) -> DataFrame:
     """Add the running sum of each of the `amounts` per `group`, taken in `order`.
 
@@ -71,11 +89,14 @@ def running_totals(
     equal size, wherever the keys fall. Each block is summed by itself, and only one row per block
     meets the rest of its group to learn what came before it. All columns of `rows` are
     checkpointed, so pass only those needed.
+
+    There is a block per shuffle partition, or more if one would hold over `task_rows` rows.
     """
     ensure_checkpoint_dir(rows.sparkSession)
+    tasks = tasks_for(rows, task_rows) if task_rows else []
     # The cuts come from a sample, so they are fixed before anything relies on them.
     blocks = (
-        rows.repartitionByRange(*group, *order)
+        rows.repartitionByRange(*tasks, *group, *order)
         .withColumn("block", F.spark_partition_id())
         .checkpoint()
     )
@@ -101,6 +122,8 @@ def running_totals(
         name: F.zeroifnull(f"before_{name}") + F.sum(amount).over(within_block)
         for name, amount in amounts.items()
     }
+    if tasks:
+        blocks, offsets = (t.repartition(*tasks, *group, "block") for t in (blocks, offsets))
     # A merge join leaves the rows partitioned as the window needs them.
     return (
         blocks.join(offsets.hint("merge"), [*group, "block"])

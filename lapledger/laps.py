@@ -9,13 +9,11 @@ once, `by_race`, into as many tasks as its size calls for.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapledger import schemas
-from lapledger.algorithms import BROADCAST_ROWS, round_half_even, running_totals
+from lapledger.algorithms import BROADCAST_ROWS, round_half_even, running_totals, tasks_for
 from lapledger.results import driver_names, race_entries, scored_years
 from lapledger.schemas import CAR, LAP, SEASON
 from lapledger.settings import DEFAULTS, Settings
@@ -33,12 +31,7 @@ def by_race(laps: DataFrame, *tables: DataFrame) -> list[DataFrame]:
     more laps make more tasks rather than larger ones. Such a join hashes the smaller table's part,
     so it sorts no laps. The laps are counted, which a Parquet table answers from its footers.
     """
-    spark = laps.sparkSession
-    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    needed = math.ceil(laps.count() / TASK_LAPS)
-    # Adaptive execution may merge the parts of a table so small that it leaves enough of them.
-    few = needed <= min(usual, spark.sparkContext.defaultParallelism)
-    parts = ["race_id"] if few else [max(needed, usual), "race_id"]
+    parts = [*tasks_for(laps, TASK_LAPS), "race_id"]
     return [laps.repartition(*parts), *(t.repartition(*parts).hint("shuffle_hash") for t in tables)]
 
 

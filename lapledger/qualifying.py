@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapledger import schemas
+from lapledger.algorithms import tasks_for
 from lapledger.results import SPACES, driver_names
 from lapledger.schemas import CAR, SEASON, TEAM
 from lapledger.sql_terms import NAMES, PAIRS, QUALIFYING_TIMES, half_even
@@ -18,6 +19,9 @@ from lapledger.sql_terms import NAMES, PAIRS, QUALIFYING_TIMES, half_even
 # The knock-out sessions, in the order they are run.
 SESSIONS = ("q1", "q2", "q3")
 
+# Comparing teammates takes up to nine sorts and aggregations, which one task holds all at once.
+TASK_ROWS = 250_000
+
 _CLOCK = rf"\A[{SPACES}]*+((?:[0-9]++:)?[0-9]++\.[0-9]++)[{SPACES}]*+\z"
 
 
@@ -28,6 +32,11 @@ def qualifying_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return qualifying.join(races.select("race_id", "year", "date"), "race_id")
 
 
+def by_weekend(rows: DataFrame) -> DataFrame:
+    """`rows` cut by race into parts of about `TASK_ROWS`, each with whole teams and seats."""
+    return rows.repartition(*tasks_for(rows, TASK_ROWS), "race_id")
+
+
 def qualifying_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The qualifying time texts as seconds, with each car's best of the weekend."""
     seconds = [clock_seconds(session).alias(f"{session}s") for session in SESSIONS]
@@ -114,6 +123,7 @@ def teammate_h2h(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def teammate_records(rows: DataFrame, names: DataFrame) -> DataFrame:
     """The `head_to_head` with its whole percentage and the sorted, distinct teammate names."""
+    rows = by_weekend(rows)
     places = rows.groupBy("year", *TEAM, "driver_id", "position").count()
     teammates = (
         teammate_links(rows, "year")
@@ -170,14 +180,14 @@ def beside_fastest_teammate(rows: DataFrame) -> DataFrame:
     slower one. A driver's own rows rank by the fastest teammate they had, then by row id.
     """
     times, seat = [*SESSIONS, "best"], [*TEAM, "driver_id", "year"]
-    # Of the rows that repeat a seat's times, only the first can ever rank first. Once they are
-    # folded, one shuffle by race serves the seats, the teams and the cars. With the ranking as a
-    # plain number, Spark aggregates them by hashing rather than by sorting.
+    # Of the rows that repeat a seat's times, only the first can ever rank first, so they are
+    # folded. One shuffle by race serves that, the seats, the teams and the cars. With the ranking
+    # as a plain number, Spark aggregates them by hashing rather than by sorting.
     fastest_first = Window.partitionBy("race_id").orderBy("best", "driver_id", "qualify_id")
     timed = (
-        rows.groupBy(*seat, *SESSIONS)
+        by_weekend(rows)
+        .groupBy(*seat, *SESSIONS)
         .agg(F.min("qualify_id").alias("qualify_id"))
-        .repartition("race_id")
         .withColumns({session: clock_seconds(session) for session in SESSIONS})
         .withColumn("best", F.least(*SESSIONS))
         .withColumn("rank", F.row_number().over(fastest_first))

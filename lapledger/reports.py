@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger import careers, championship, laps, results, schemas, seasons, slams
-from lapledger.algorithms import running_totals
+from lapledger.algorithms import running_totals, tasks_for
 from lapledger.championship import CHAMPION_YEARS_SQL
 from lapledger.loading import convert_to_parquet
 from lapledger.qualifying import qualifying_rows
@@ -279,7 +279,7 @@ def driver_reports_export(
     # document but the first of a file; the id's lower 33 bits count the rows of a partition.
     starts_document = (F.col("part") == 0) & F.col("block").isNull()
     lines = (
-        pieces.repartition("driver_id")
+        pieces.repartition(*tasks_for(entries, results.TASK_ENTRIES), "driver_id")
         .sortWithinPartitions("driver_id", "part", "block")
         .withColumn("row", F.monotonically_increasing_id() % 2**33)
         .select(F.concat_ws("", F.when(starts_document & (F.col("row") > 0), "\n"), "text"))

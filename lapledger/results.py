@@ -7,7 +7,7 @@ Spark broadcasts them while they are under its size threshold and shuffles them
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapledger import schemas
@@ -18,6 +18,9 @@ from lapledger.sql_terms import BY_CAREER, ENTRIES, NAMES
 # Dates play no part, so a postponed race keeps its place in a career.
 CAREER_ORDER = ["year", "round", "race_id", "result_id"]
 
+# A task sorts this many entries in about fifty megabytes.
+TASK_ENTRIES = 250_000
+
 # The part of a race name that chart labels leave out.
 RACE_SUFFIX = " Grand Prix"
 
@@ -108,10 +111,17 @@ def number_entries(entries: DataFrame) -> DataFrame:
     """The rows of `race_timeline`. Even the longest career is sorted and numbered in parallel."""
     shown = ["race", "grid", "finish", "points", "status", "classified"]
     needed = entries.select("driver_id", *CAREER_ORDER, *shown)
-    numbered = running_totals(needed, ["driver_id"], CAREER_ORDER, seq=F.lit(1))
+    numbered = _along_careers(needed)
     return numbered.select("driver_id", "seq", "result_id", "year", "round", *shown)
 
 
+def _along_careers(entries: DataFrame, **amounts: Column) -> DataFrame:
+    """Number each driver's entries in `seq`, and add the running sums of `amounts`."""
+    return running_totals(
+        entries, ["driver_id"], CAREER_ORDER, task_rows=TASK_ENTRIES, seq=F.lit(1), **amounts
+    )
+
+
 def comebacks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each driver's biggest climbs from grid to finish. A climb need not be positive."""
     return biggest_climbs(race_entries(spark, data_dir), settings.top_comebacks)
@@ -141,7 +151,7 @@ def driver_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # The entries of one run are those with the same number of failures before them.
     breaks = {f"{kind}_breaks": F.when(test, 0).otherwise(1) for kind, test in extends.items()}
-    numbered = running_totals(entries, ["driver_id"], CAREER_ORDER, seq=F.lit(1), **breaks)
+    numbered = _along_careers(entries, **breaks)
     runs = [F.when(test, F.col(f"{kind}_breaks")).alias(kind) for kind, test in extends.items()]
     streak = F.struct("length", "first_result_id", "last_result_id")
     return (
@@ -177,7 +187,7 @@ def rolling_form(
     blocks = F.sequence(own_block, F.floor((F.col("seq") + lead_in) / size))
     recent = Window.partitionBy("driver_id", "block").orderBy("seq").rowsBetween(-lead_in, 0)
     return (
-        running_totals(entries, ["driver_id"], CAREER_ORDER, seq=F.lit(1))
+        _along_careers(entries)
         .withColumn("block", F.explode(blocks))
         .withColumns(
             {

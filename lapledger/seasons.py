@@ -219,7 +219,7 @@ def season_trends(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     entries = race_entries(spark, data_dir).where(recent)
     sessions = qualifying.qualifying_rows(spark, data_dir).where(recent)
 
-    places = sessions.groupBy("year", *TEAM, "driver_id", "position").count()
+    places = qualifying.by_weekend(sessions).groupBy("year", *TEAM, "driver_id", "position").count()
     # The window sees one row per year.
     last_year = Window.partitionBy("driver_id").orderBy("year").rangeBetween(-1, -1)
     return (

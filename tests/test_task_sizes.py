@@ -1,20 +1,22 @@
-"""More laps make more tasks, not larger ones, and the results stay the same."""
+"""More rows make more tasks, not larger ones, and the results stay the same."""
 
 from __future__ import annotations
 
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 
-from lapledger import live
+from lapledger import live, reports
 from lapledger.cli import JOBS
-from lapledger.storage import BatchTable
-from tests.archives import FOCUS, laps, write_archive, write_table
+from lapledger.storage import BatchTable, current_build
+from tests.archives import FOCUS, laps, race, write_archive, write_table
 from tests.comparing import assert_matches_sql
 from tests.plans import rows_per_task, stored_frames
 from tests.test_jobs import PLAIN_SQL
 
 TASK_LAPS = 200
+TASK_ROWS = 200
 CARS = [{"race_id": n, "driver_id": driver} for n in range(1, 25) for driver in (1, FOCUS)]
 LAPS = [
     row
@@ -31,9 +33,30 @@ def long_races(tmp_path_factory):
     return write_archive(folder, lap_times=LAPS, pit_stops=stops, results=results)
 
 
+@pytest.fixture(scope="module")
+def full_grids(tmp_path_factory):
+    races = [race(n, round=1 + n % 24) for n in range(1, 201)]
+    cars = [
+        {"race_id": n, "driver_id": driver, "constructor_id": 1 + slot % 3}
+        for n in range(1, 201)
+        for slot, driver in enumerate((*range(1, 12), FOCUS))
+    ]
+    results = [
+        {**car, "grid": 1 + n % 11, "position_text": "1R5"[n % 7 % 3]} for n, car in enumerate(cars)
+    ]
+    sessions = [
+        {**car, "position": 1 + n % 13, "q1": f"1:2{n % 7}.{n % 991:03}"}
+        for n, car in enumerate(cars)
+    ]
+    folder = tmp_path_factory.mktemp("grids")
+    return write_archive(folder, races=races, results=results, qualifying=sessions)
+
+
 @pytest.fixture(autouse=True)
 def small_tasks(monkeypatch):
     monkeypatch.setattr("lapledger.laps.TASK_LAPS", TASK_LAPS)
+    monkeypatch.setattr("lapledger.qualifying.TASK_ROWS", TASK_ROWS)
+    monkeypatch.setattr("lapledger.results.TASK_ENTRIES", TASK_ROWS)
 
 
 @pytest.mark.parametrize(
@@ -89,3 +112,38 @@ def test_a_job_cuts_the_laps_into_small_tasks(spark, long_races, name):
     assert 0 < rows_per_task([*frames, result]) <= TASK_LAPS
     if name in PLAIN_SQL:
         assert_matches_sql(result, PLAIN_SQL[name], long_races)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "driver_reports_export",
+        "race_timeline",
+        "season_table",
+        "season_trends",
+        "teammate_h2h",
+        "qualifying_gap",
+    ],
+)
+def test_a_job_cuts_entries_and_qualifying_into_small_tasks(spark, full_grids, name):
+    with stored_frames() as frames:
+        result = JOBS[name](spark, full_grids)
+
+    assert 0 < rows_per_task([*frames, result]) <= TASK_ROWS
+    assert_matches_sql(result, PLAIN_SQL[name], full_grids)
+
+
+@pytest.mark.parametrize("name", ["driver_streaks", "rolling_form"])
+def test_careers_are_summed_across_small_blocks(spark, full_grids, name):
+    with stored_frames() as frames:
+        result = JOBS[name](spark, full_grids)
+
+    assert 0 < rows_per_task(frames) <= TASK_ROWS
+    assert_matches_sql(result, PLAIN_SQL[name], full_grids)
+
+
+def test_more_entries_are_exported_by_more_tasks(spark, full_grids, tmp_path):
+    reports.driver_reports_export(spark, full_grids, output=str(tmp_path))
+
+    files = list(Path(current_build(spark, str(tmp_path))).glob("part-*"))
+    assert len(files) > int(spark.conf.get("spark.sql.shuffle.partitions"))
